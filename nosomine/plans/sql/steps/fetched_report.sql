@@ -1,0 +1 @@
+SELECT * FROM {{report_of gene_paper_links article_extract}}
