@@ -130,6 +130,11 @@ class Corpus:
             return read_generic_terms_file(self.spark, self.generic_terms_file)
         return self.table("generic_terms")
 
+    @cached_property
+    def sentences(self) -> DataFrame:
+        """The hand-labelled sentences."""
+        return use_all_cores(self.table("annotated_sentences"), "sentence_id")
+
     @cached_property
     def word_lists(self) -> WordLists:
         """Stop words and lemmas."""

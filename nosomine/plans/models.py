@@ -1,15 +1,21 @@
 """Queries that train models, or that mine papers with models in place of the lexicons."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nosomine.learning import annotators, embeddings, ranker, recommender, topics
 from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_tagger
+from nosomine.learning.word_classifier import WordClassifier
 from nosomine.operators.miner import Miner, Reader
 from nosomine.operators.plugins import EntityModel, TagModel, plugged_recognizer, plugged_tagger
 from nosomine.plans.corpus import Corpus
+from nosomine.plans.reports import deliver
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
+from nosomine.sinks.tables import publish, report_figures
+from nosomine.storage import materialize, output_folder
 
 
 def plugged_model_candidates(
@@ -24,3 +30,143 @@ def plugged_model_candidates(
     reader = Reader(corpus.word_lists, plugged_tagger(load_tagger), settings)
     miner = Miner(reader, plugged_recognizer(load_recognizer))
     return Study(corpus, find_mentions=miner.mentions).candidates.drop("slot")
+
+
+def learned_pos_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a word-class tagger that uses context, and tag the held-out sentences with it.
+
+    Writes the model ``tagger`` and the table ``tagger_quality``.
+    """
+    folder = output_folder(spark, output_dir)
+    training, held_out = annotators.split_sentences(Corpus(spark, data_dir).sentences)
+    WordClassifier.train(training, "tag").save(spark, f"{folder}/tagger")
+    predicted = WordClassifier.load(spark, f"{folder}/tagger").predict(held_out, "predicted_tag")
+    report_figures(annotators.tag_accuracy(predicted), folder, "tagger_quality")
+    return predicted.select("sentence_id", "pos", "token", "predicted_tag")
+
+
+def learned_entity_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a recognizer of disease and chemical names, and label the held-out sentences with it.
+
+    Writes the model ``recognizer`` and the table ``recognizer_quality``.
+    """
+    folder = output_folder(spark, output_dir)
+    training, held_out = annotators.split_sentences(Corpus(spark, data_dir).sentences)
+    annotators.train_recognizer(training).save(spark, f"{folder}/recognizer")
+    model = WordClassifier.load(spark, f"{folder}/recognizer")
+    predicted = annotators.predict_entities(model, held_out)
+    report_figures(annotators.disease_f1(predicted), folder, "recognizer_quality")
+    return predicted.select("sentence_id", "pos", "token", "predicted_entity")
+
+
+def learned_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    gene_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The main job with a tagger and a recognizer trained on all labelled sentences.
+
+    It needs neither lexicon, and writes the same outputs as ``association_report``.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    tagger = WordClassifier.train(annotators.sentence_words(corpus.sentences), "tag")
+    reader = Reader(corpus.word_lists, annotators.as_tagger(tagger), settings)
+    miner = _learned_miner(corpus, reader)
+    study = Study(corpus, corpus.genes_to_report(gene_ids), find_mentions=miner.mentions)
+    return deliver(study, output_dir)
+
+
+def new_disease_name_discovery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank the disease names that a trained recognizer finds in the corpus and the lexicon lacks."""
+    corpus = Corpus(spark, data_dir, settings)
+    mentions = _learned_miner(corpus, corpus.reader).mentions(corpus.papers)
+    return annotators.unlisted_names(mentions, corpus.miner)
+
+
+def learned_confirmation_ranker(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Learn which findings tend to be confirmed, and score those of the held-out genes.
+
+    Writes the tables ``ranker_weights``, which is the model, and ``ranker_quality``.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir)
+    examples = ranker.labelled_features(
+        corpus.evidence_with_totals, corpus.curated_names, settings.threshold
+    )
+    weights = ranker.fit_weights(examples.where("NOT is_held_out"))
+    publish(_one_row(spark, weights), folder, "ranker_weights")
+    scored = ranker.add_probability(examples.where("is_held_out"), weights)
+    scored = materialize(scored.select("gene_id", "disease", "is_confirmed", "probability"))
+    quality = {"area_under_curve": ranker.area_under_curve(scored)}
+    report_figures(_one_row(spark, quality), folder, "ranker_quality")
+    return scored
+
+
+def learned_disease_recommender(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_from: int = 2024
+) -> DataFrame:
+    """Predict the ten diseases that curators will most likely add to each gene next.
+
+    Claims from the year ``held_out_from`` on only serve to count hits. Writes the model as the
+    tables ``gene_factors`` and ``disease_factors``, and the table ``recommender_quality``.
+    """
+    folder = output_folder(spark, output_dir)
+    training, held_out = recommender.split_claims(Corpus(spark, data_dir).curated, held_out_from)
+    trained = recommender.factorize(training)
+    factors = recommender.Factors(
+        publish(trained.genes, folder, "gene_factors"),
+        publish(trained.diseases, folder, "disease_factors"),
+    )
+    recommended = materialize(recommender.recommend(factors))
+    hits = recommender.hit_counts(recommended, held_out, factors)
+    report_figures(hits, folder, "recommender_quality")
+    return recommended
+
+
+def paper_topics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Sort the corpus into twenty topics, so that a gene's literature can be read by theme.
+
+    Writes the tables ``topic_words`` and ``topic_agreement``.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir)
+    learned = topics.learn_topics(corpus.reader.content(corpus.papers))
+    publish(learned.words, folder, "topic_words")
+    report_figures(topics.agreement(learned.papers, corpus.links), folder, "topic_agreement")
+    return learned.papers
+
+
+def disease_embedding_neighbours(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """For each mined disease, the five that papers use most alike, as possible synonyms.
+
+    Writes the table ``disease_vectors``.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    counts = embeddings.context_counts(corpus.papers, corpus.miner, corpus.generic_terms)
+    vectors = publish(embeddings.embed(counts), output_dir, "disease_vectors")
+    return embeddings.possible_synonyms(vectors)
+
+
+def _learned_miner(corpus: Corpus, reader: Reader) -> Miner:
+    sentences = annotators.content_only(corpus.sentences, corpus.settings.kept_tags)
+    model = annotators.train_recognizer(annotators.sentence_words(sentences))
+    return Miner(reader, annotators.as_recognizer(model))
+
+
+def _one_row(spark: SparkSession, numbers: Mapping[str, float | None]) -> DataFrame:
+    columns = (F.lit(value).cast("double").alias(name) for name, value in numbers.items())
+    return spark.sql("SELECT 1").select(*columns)

@@ -4,11 +4,10 @@ WITH spelled AS (
     FROM paper_diseases
     GROUP BY disease
 ), near AS MATERIALIZED (
-    -- The edit distance never exceeds the number of letters outside the common subsequence.
     SELECT a.node, b.node AS neighbour, a.form AS x, b.form AS y
     FROM spelled AS a, spelled AS b
     WHERE 10 * abs(length(x) - length(y)) <= length(x) + length(y)
-      AND 10 * levenshtein(x, y) <= length(x) + length(y)
+      AND 10 * {{fewest_edits x y}} <= length(x) + length(y)
 ), variants AS (
     SELECT node, neighbour FROM near WHERE 20 * {{common_length x y}} >= 9 * (length(x) + length(y))
 )

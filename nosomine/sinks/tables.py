@@ -104,15 +104,11 @@ class StoredTable:
         return current
 
     def _add_version(self, rows: DataFrame, kind: str) -> None:
+        """Write to a number after all earlier ones, finished or not."""
+        taken = matching_paths(self._spark, f"{self._path}/[0-9]*-*")
+        number = int(taken[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(next_version(self._spark, self._path, kind))
-
-
-def next_version(spark: SparkSession, folder: str, kind: str) -> str:
-    """An unused path in ``folder`` that sorts after all earlier ones, finished or not."""
-    names = [path.rsplit("/", 1)[1] for path in matching_paths(spark, f"{folder}/[0-9]*-*")]
-    number = max((int(name.split("-")[0]) for name in names), default=0) + 1
-    return f"{folder}/{number:09d}-{kind}"
+        writer.parquet(f"{self._path}/{number:09d}-{kind}")
 
 
 def publish(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
