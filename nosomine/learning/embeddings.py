@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.similarity import name_form
 from nosomine.learning.vectors import nearest_neighbours, unit_vectors
-from nosomine.operators.entities import specific_diseases
+from nosomine.operators.entities import GenericTerms
 from nosomine.operators.joins import fan_out, join_lookup
 from nosomine.operators.matching import describe_forms, score_forms
 from nosomine.operators.miner import Miner
@@ -15,7 +15,7 @@ N_DIMS = 1024
 
 
 def context_counts(
-    papers: DataFrame, miner: Miner, generic_terms: DataFrame, reach: int = 10
+    papers: DataFrame, miner: Miner, generic_terms: GenericTerms, reach: int = 10
 ) -> DataFrame:
     """How often, ``n``, each ``word`` stands within ``reach`` content words of each ``disease``."""
     texts = (
@@ -31,7 +31,7 @@ def context_counts(
     before = f"slice(words, start_word - {n_before}, {n_before})"
     after = f"slice(words, start_word + size(split(mention, ' ')), {reach})"
     return (
-        specific_diseases(miner.mentions_in(words), generic_terms)
+        generic_terms.specific_diseases(miner.mentions_in(words))
         .join(texts.hint("merge"), "paper_id")
         .selectExpr("disease", f"explode({before} || {after}) AS word")
         .groupBy("disease", "word")

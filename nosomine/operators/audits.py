@@ -45,6 +45,15 @@ def diseases_beyond_first_section(articles: DataFrame, find_diseases: Step) -> D
     return find_diseases(whole).join(find_diseases(first), ["paper_id", "disease"], "left_anti")
 
 
+def phrase_usage(entity_lexicon: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each distinct lexicon entry with the papers and occurrences that it has, possibly none."""
+    entry = ["phrase", "label"]
+    used = hits.groupBy(*entry).agg(
+        F.expr("count(DISTINCT paper_id) AS n_papers"), F.expr("count(*) AS n_hits")
+    )
+    return entity_lexicon.select(*entry).distinct().join(used, entry, "left").fillna(0)
+
+
 def phrases_of_names(names: DataFrame, entity_lexicon: DataFrame, reader: Reader) -> DataFrame:
     """Clean distinct ``disease_name`` values like paper text, and see which the lexicon has."""
     titles = names.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.statistics import percent
-from nosomine.operators.entities import specific_diseases
+from nosomine.operators.entities import GenericTerms
 from nosomine.operators.joins import fan_out, join_lookup
 
 
@@ -46,14 +46,14 @@ def number_entries(entries: DataFrame, order: str = "slot, start_word, mention")
 
 
 def candidate_lists(
-    gene_mentions: DataFrame, generic_terms: DataFrame, distinct: bool = False
+    gene_mentions: DataFrame, generic_terms: GenericTerms, distinct: bool = False
 ) -> DataFrame:
     """The list of candidates of each gene, with the ``slot`` that gave each entry.
 
     Mentions are made distinct before their repeated words go, so ``asthma asthma`` and ``asthma``
     give two equal entries, unless ``distinct`` is set.
     """
-    entries = number_entries(specific_diseases(first_seen(gene_mentions), generic_terms))
+    entries = number_entries(generic_terms.specific_diseases(first_seen(gene_mentions)))
     entries = entries.select("gene_id", "ord", "disease", "slot")
     return first_entries(entries) if distinct else entries
 
@@ -81,18 +81,17 @@ def list_sizes(lists: DataFrame) -> DataFrame:
     )
 
 
-def gene_report(genes: DataFrame, resolved_slots: DataFrame, lists: DataFrame) -> DataFrame:
-    """The ``status``, list sizes and precision of each gene; an unknown one has a null ``symbol``."""
-    read = resolved_slots.groupBy("gene_id").agg(F.expr("count(*) AS n_papers"))
+def gene_report(genes: DataFrame, mined_genes: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``status``, list sizes and precision of each gene; an unknown one has no ``symbol``."""
     return (
-        genes.join(read, "gene_id", "left")
+        genes.join(mined_genes.selectExpr("gene_id", "true AS has_papers"), "gene_id", "left")
         .join(list_sizes(lists), "gene_id", "left")
         .selectExpr(
             "gene_id",
             "symbol",
             """CASE WHEN symbol IS NULL THEN 'unknown_gene'
-                    WHEN n_papers IS NULL THEN 'no_papers'
-                    ELSE 'ok'
+                    WHEN has_papers THEN 'ok'
+                    ELSE 'no_papers'
                END AS status""",
             "coalesce(n_candidates, 0) AS n_candidates",
             "coalesce(n_matches, 0) AS n_matches",

@@ -32,11 +32,15 @@ class LexiconRecognizer:
         )
 
     def __call__(self, words: DataFrame) -> DataFrame:
-        hits = join_lookup(self._runs(words), self._phrases, ["phrase"], is_small=self._is_small)
-        covered = hits.selectExpr(
-            "paper_id", "label", "word_no", "posexplode(split(phrase, ' ')) AS (step, token)"
-        ).selectExpr("paper_id", "label", "word_no + step AS word_no", "token", "false AS begins")
-        return join_adjacent_words(covered)
+        return join_adjacent_words(
+            self.hits(words)
+            .selectExpr("*", "posexplode(split(phrase, ' ')) AS (at, token)")
+            .selectExpr("paper_id", "label", "word_no + at AS word_no", "token", "false AS begins")
+        )
+
+    def hits(self, words: DataFrame) -> DataFrame:
+        """Every occurrence of a ``phrase``, unmerged: ``paper_id``, ``word_no`` and ``label``."""
+        return join_lookup(self._runs(words), self._phrases, ["phrase"], is_small=self._is_small)
 
     def _runs(self, words: DataFrame) -> DataFrame:
         """The runs of consecutive words that might be phrases, each with its first ``word_no``."""
@@ -90,16 +94,22 @@ def disease_mentions(entities: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def specific_diseases(mentions: DataFrame, generic_terms: DataFrame) -> DataFrame:
-    """Add ``disease``, the mention without repeated words, and drop it if that is a generic term."""
-    named = mentions.withColumn("disease", without_repeated_words("mention"))
-    return join_lookup(named, generic_terms.selectExpr("term AS disease"), ["disease"], "left_anti")
+class GenericTerms:
+    """Turns mentions into diseases, given a table of each ``term`` that is too general for one."""
 
+    def __init__(self, terms: DataFrame) -> None:
+        self._terms = terms.selectExpr("term AS disease")
+        self._is_small = fits_broadcast(self._terms)
 
-def diseases_per_paper(mentions: DataFrame, generic_terms: DataFrame) -> DataFrame:
-    """One row per ``paper_id`` and specific ``disease``, with its ``n_mentions``."""
-    return (
-        specific_diseases(mentions, generic_terms)
-        .groupBy("paper_id", "disease")
-        .agg(F.expr("count(*) AS n_mentions"))
-    )
+    def specific_diseases(self, mentions: DataFrame) -> DataFrame:
+        """Add ``disease``, the mention without repeated words; drop it if all of it is a term."""
+        named = mentions.withColumn("disease", without_repeated_words("mention"))
+        return join_lookup(named, self._terms, ["disease"], "left_anti", self._is_small)
+
+    def diseases_per_paper(self, mentions: DataFrame) -> DataFrame:
+        """One row per ``paper_id`` and specific ``disease``, with its ``n_mentions``."""
+        return (
+            self.specific_diseases(mentions)
+            .groupBy("paper_id", "disease")
+            .agg(F.expr("count(*) AS n_mentions"))
+        )

@@ -1,8 +1,10 @@
 """The gene catalog, requests for genes, and the curated claims about them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nosomine.operators.joins import join_lookup
+from nosomine.operators.counting import count_by
+from nosomine.operators.joins import join_lookup, join_tiled
 from nosomine.operators.ranking import latest_per_key, number_rows
 from nosomine.sources.tables import require_columns
 from nosomine.storage import materialize
@@ -53,6 +55,37 @@ def validate_requests(requests: DataFrame, genes: DataFrame) -> DataFrame:
     )
 
 
+def suggest_genes(requests: DataFrame, gene_records: DataFrame) -> DataFrame:
+    """For each unknown id that was ``typed``, the genes that may have been meant, and why.
+
+    The ``reason`` is ``padding`` for a known id with spaces or leading zeros, ``symbol`` for a
+    gene's present symbol in any case, and ``former_symbol`` for one from an earlier record.
+    """
+    records = materialize(gene_records)
+    present = materialize(catalog(records))
+    spellings = (
+        present.selectExpr("gene_id AS spelling", "gene_id", "0 AS kind")
+        .union(present.selectExpr("upper(symbol)", "gene_id", "1"))
+        .union(records.selectExpr("upper(symbol)", "gene_id", "2"))
+        .where("spelling != ''")
+        .distinct()
+    )
+    unknown = materialize(
+        count_by(requests.select("request_id", "gene_id").distinct(), "gene_id", "n_requests")
+        .join(present, "gene_id", "left_anti")
+        .selectExpr(
+            "gene_id AS typed",
+            "n_requests",
+            "regexp_replace(upper(trim(gene_id)), '^0+', '') AS spelling",
+        )
+    )
+    return (
+        join_tiled(unknown, spellings, ["spelling"])
+        .groupBy("typed", "n_requests", "gene_id")
+        .agg(F.expr("array('padding', 'symbol', 'former_symbol')[min(kind)] AS reason"))
+    )
+
+
 def normalize_curated(curated: DataFrame) -> DataFrame:
     """Strip the spaces that pad gene ids on the left, and drop claims without a gene or a name."""
     require_columns(curated, "The curated table", "gene_id", "disease_name")

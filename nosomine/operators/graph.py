@@ -1,31 +1,39 @@
 """Algorithms on undirected graphs, as iterated joins and aggregations."""
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import SaltedFacts, fits_broadcast, join_lookup
-from nosomine.operators.overlap import attach_both
+from nosomine.operators.joins import SaltedFacts, attach_both, fits_broadcast, join_lookup
 from nosomine.storage import materialize, materialize_as_table
 
+_ROOT_SCHEMA = "node string, hash bigint, target string"
 _STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, chunk_size: int = 200_000
+) -> DataFrame:
     """Add to ``nodes`` a ``component``, which is one and the same ``node`` for all connected ones.
 
-    ``edges`` has two columns of nodes. Each pass merges every node into the neighbour, or itself,
-    with the lowest hash (randomized contraction, Bögeholz et al. 2020). That shrinks any graph by a
-    constant factor, so even a long chain takes only logarithmically many passes.
+    ``edges`` has two string columns of nodes. In each pass, every node merges into the node of
+    lowest hash that it reaches within some chunk of edges, and the edges between merged nodes go
+    (randomized contraction, Bögeholz et al. 2020). That shrinks any graph by a constant factor, so
+    even a long chain takes only logarithmically many passes. No task holds more than a chunk.
     """
-    edges = materialize_as_table(edges.toDF("node_a", "node_b"))
+    edges = materialize(edges.toDF("node_a", "node_b"))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
         seed = len(passes)
-        lower = f"IF(xxhash64({seed}, node_a) < xxhash64({seed}, node_b), node_a, node_b)"
+        hashed = edges.selectExpr("*", f"xxhash64({seed}, node_a)", f"xxhash64({seed}, node_b)")
         merges = materialize(
-            edges.selectExpr("explode(array(node_a, node_b)) AS node", f"{lower} AS target")
+            hashed.mapInArrow(partial(_local_roots, chunk_size), _ROOT_SCHEMA)
             .groupBy("node")
-            .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
+            .agg(F.expr("min(struct(hash, target)).target AS target"))
         )
         passes.append(merges)
         edges = materialize_as_table(
@@ -77,3 +85,23 @@ def walk_with_restart(
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores
+
+
+def _local_roots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on each chunk of edges, with nodes as pairs of hash and name."""
+    edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
+    for chunk in batched(edges, chunk_size):
+        parents: dict[tuple, tuple] = {}
+        for node_a, node_b, hash_a, hash_b in chunk:
+            roots = _root(parents, (hash_a, node_a)), _root(parents, (hash_b, node_b))
+            parents[max(roots)] = min(roots)
+        hashes, targets = zip(*(_root(parents, node) for node in parents))
+        names = [name for _, name in parents]
+        yield pa.record_batch({"node": names, "hash": hashes, "target": targets})
+
+
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parents[node]
+    return node

@@ -49,6 +49,14 @@ def join_lookup(
     return SaltedFacts(facts, keys).join(lookup, how)
 
 
+def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Look up ``details`` for both ``KEY_a`` and ``KEY_b`` of each pair, with the same suffixes."""
+    is_small = fits_broadcast(details)
+    for side in "ab":
+        pairs = join_lookup(pairs, suffixed(details, side), [f"{key}_{side}"], is_small=is_small)
+    return pairs
+
+
 class SaltedFacts:
     """Rows whose frequent keys are cut into slices, ready for any number of lookups."""
 

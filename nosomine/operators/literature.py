@@ -46,12 +46,12 @@ def attach_text(slots: DataFrame, papers: DataFrame) -> DataFrame:
 
 
 def genes_without_literature(
-    genes: DataFrame, links: DataFrame, resolved_slots: DataFrame
+    genes: DataFrame, links: DataFrame, mined_genes: DataFrame
 ) -> DataFrame:
     """The catalog's genes with nothing to read, and how many papers they are linked to."""
     n_links = distinct_links(links).groupBy("gene_id").agg(F.expr("count(*) AS n_links"))
     return (
-        genes.join(resolved_slots.select("gene_id").distinct(), "gene_id", "left_anti")
+        genes.join(mined_genes, "gene_id", "left_anti")
         .join(n_links, "gene_id", "left")
         .selectExpr("gene_id", "symbol", "coalesce(n_links, 0) AS n_links")
     )

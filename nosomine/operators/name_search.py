@@ -17,9 +17,16 @@ from nosomine.functions.similarity import (
 )
 from nosomine.functions.subsequence import common_subsequence
 from nosomine.operators.counting import sum_by
-from nosomine.operators.joins import fan_out, fits_broadcast, join_lookup, join_tiled, suffixed
+from nosomine.operators.joins import (
+    attach_both,
+    fan_out,
+    fits_broadcast,
+    join_lookup,
+    join_tiled,
+    suffixed,
+)
 from nosomine.operators.matching import describe_forms, score_forms, score_within
-from nosomine.operators.overlap import attach_both, rarest_first
+from nosomine.operators.overlap import rarest_first
 from nosomine.storage import materialize
 
 _SIGNATURE_WIDTH = 3
@@ -112,7 +119,7 @@ def _index(forms: DataFrame) -> DataFrame:
 
 
 def _with_forms(pairs: DataFrame, forms: DataFrame) -> DataFrame:
-    distinct = fan_out(pairs.distinct(), "owner_a", "owner_b")
+    distinct = fan_out(pairs.distinct(), F.xxhash64("owner_a", "owner_b"))
     return attach_both(distinct, forms.drop("is_left", "is_right"), "owner")
 
 

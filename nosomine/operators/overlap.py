@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.similarity import most_shared, set_signature
 from nosomine.operators.counting import count_by
-from nosomine.operators.joins import fan_out, fits_broadcast, join_lookup, join_tiled, suffixed
+from nosomine.operators.joins import attach_both, fan_out, join_lookup, join_tiled, suffixed
 from nosomine.operators.ranking import top_per_group
 from nosomine.storage import materialize
 
@@ -66,14 +66,6 @@ def overlapping_pairs(members: DataFrame, min_shared: int, hub_size: int = 32) -
     )
 
 
-def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Look up ``details`` for both ``KEY_a`` and ``KEY_b`` of each pair, with the same suffixes."""
-    is_small = fits_broadcast(details)
-    for side in "ab":
-        pairs = join_lookup(pairs, suffixed(details, side), [f"{key}_{side}"], is_small=is_small)
-    return pairs
-
-
 def rarest_first(members: DataFrame, weight: str = "1") -> DataFrame:
     """Add ``remaining``: the weight of an owner's items from this one on, in order of rarity.
 

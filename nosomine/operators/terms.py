@@ -1,7 +1,7 @@
 """The words and phrases that characterize a disease list: the data behind a word cloud.
 
 Counts are over the entries of a list, not over mentions. The paper limit bounds the size of a
-list, and all windows and aggregations after the plural lookup share one partitioning by list.
+list, and all windows and aggregations share one shuffle by list.
 """
 
 from pyspark.sql import DataFrame
@@ -49,32 +49,36 @@ def weighted_terms(lists: DataFrame, word_lists: WordLists, limit: int = MAX_TER
 
 
 def _word_sequence(lists: DataFrame, word_lists: WordLists) -> DataFrame:
-    """The words of each list without stop words and numbers; plurals join a present singular."""
-    words = word_lists.remove_stop_words(
-        lists.selectExpr("gene_id", "kind", "ord", "posexplode(split(disease, ' ')) AS (at, token)")
-    ).where("NOT token RLIKE '^[0-9]+$'")
-    plurals = (
-        words.where("NOT endswith(token, 's')")
-        .selectExpr("gene_id", "kind", "token || 's' AS token", "token AS singular")
-        .distinct()
+    """The words of each list with their counts, leaving out stop words and numbers.
+
+    A plural counts as its singular if the list has that too.
+    """
+    words = fan_out(lists, "gene_id", "kind").selectExpr(
+        "gene_id", "kind", "ord", "posexplode(split(disease, ' ')) AS (at, token)"
     )
-    return words.join(plurals, ["gene_id", "kind", "token"], "left").selectExpr(
-        "gene_id", "kind", "ord", "at", "coalesce(singular, token) AS word"
+    same_stem = "OVER (PARTITION BY gene_id, kind, stem)"
+    return (
+        word_lists.remove_stop_words(words.where("NOT token RLIKE '^[0-9]+$'"))
+        .selectExpr("*", "regexp_replace(token, '(?<!s)s$', '') AS stem")
+        .selectExpr(
+            "* EXCEPT (token, stem)",
+            f"IF(bool_or(token = stem) {same_stem}, stem, token) AS word",
+            f"count(*) {same_stem} AS n_word",
+        )
     )
 
 
 def _word_pairs(lists: DataFrame, word_lists: WordLists) -> DataFrame:
     """Count and score each word with its follower, which is null after a list's last word."""
-    in_order = "OVER (PARTITION BY gene_id, kind ORDER BY ord, at)"
+    in_order = "PARTITION BY gene_id, kind ORDER BY ord, at"
+    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        fan_out(_word_sequence(lists, word_lists), "gene_id", "kind")
+        _word_sequence(lists, word_lists)
         .selectExpr(
             "*",
-            "count(*) OVER (PARTITION BY gene_id, kind, word) AS n_word",
-            "count(*) OVER (PARTITION BY gene_id, kind) AS n_all",
-        )
-        .selectExpr(
-            "*", f"lead(word) {in_order} AS follower", f"lead(n_word) {in_order} AS n_follower"
+            f"lead(word) OVER ({in_order}) AS follower",
+            f"lead(n_word) OVER ({in_order}) AS n_follower",
+            f"count(*) OVER ({in_order} {whole}) AS n_all",
         )
         .groupBy("gene_id", "kind", "word", "follower", "n_word", "n_follower", "n_all")
         .agg(F.expr("count(*) AS n"))

@@ -63,6 +63,7 @@ class WordLists:
 
     def __init__(self, word_lists: DataFrame) -> None:
         self._words = word_lists
+        self._lemmas = self._lemma_table()
         # A listed word gives at most three rows of the lemma table, each with two such words.
         self._is_small = fits_broadcast(word_lists, growth=6)
 
@@ -77,7 +78,7 @@ class WordLists:
         """Lower-case ``token``, drop stop words and add ``lemma``, all in one lookup."""
         lowered = rows.withColumn("token", F.expr("lower(token)"))
         return (
-            join_lookup(lowered, self._lemma_table(), ["token"], "left", self._is_small)
+            join_lookup(lowered, self._lemmas, ["token"], "left", self._is_small)
             .where("is_stop IS NOT TRUE")
             .selectExpr(*rows.columns, "coalesce(lemma, token) AS lemma")
         )

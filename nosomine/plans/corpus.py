@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import genes
-from nosomine.operators.entities import LexiconRecognizer, diseases_per_paper
+from nosomine.operators.entities import GenericTerms, LexiconRecognizer
 from nosomine.operators.evidence import gene_evidence, with_totals
 from nosomine.operators.joins import use_all_cores
 from nosomine.operators.matching import curated_names
@@ -47,22 +47,22 @@ class Corpus:
         """A table of fetched replies, spread out for parsing."""
         return use_all_cores(self.table(name), "record_id")
 
-    @cached_property
+    @computed_once
     def papers(self) -> DataFrame:
         """Each paper's title and abstract, once."""
         return conform_papers(read_table_as_stored(self.spark, self.folder, "papers"))
 
-    @cached_property
+    @computed_once
     def paper_dates(self) -> DataFrame:
         """Each paper's ``published_on``, once."""
         return self.table("papers").select("paper_id", "published_on").dropDuplicates(["paper_id"])
 
-    @cached_property
+    @computed_once
     def links(self) -> DataFrame:
         """The links from genes to papers, with their repeats."""
         return self.table("gene_links")
 
-    @cached_property
+    @computed_once
     def requested_genes(self) -> DataFrame:
         """The distinct ids that users asked for."""
         return genes.requested_ids(self.table("gene_requests"))
@@ -74,103 +74,114 @@ class Corpus:
         given = self.spark.createDataFrame([(gene_id,) for gene_id in gene_ids], "gene_id string")
         return genes.requested_ids(given)
 
-    @cached_property
+    @computed_once
     def gene_records(self) -> DataFrame:
         """All usable gene records."""
         return usable(parse_genes(self.fetch_log("gene_records")))
 
-    @cached_property
+    @computed_once
     def catalog(self) -> DataFrame:
         """The known genes with their present names."""
         return materialize(genes.catalog(self.gene_records))
 
-    @cached_property
+    @computed_once
     def link_responses(self) -> DataFrame:
         """The latest fetched list of ``paper_ids`` of each gene that has one, even if empty."""
         responses = usable(parse_links(self.fetch_log("link_records")))
         return latest_per_key(responses, "gene_id").select("gene_id", "paper_ids")
 
-    @cached_property
+    @computed_once
     def articles(self) -> DataFrame:
         """The latest fetched version of each paper."""
         versions = usable(parse_articles(self.fetch_log("article_records")))
         return latest_per_key(versions, "paper_id")
 
-    @cached_property
+    @computed_once
     def curated_rows(self) -> DataFrame:
         """The curated associations as delivered."""
         if self.curated_file:
             return materialize(read_curated_file(self.spark, self.curated_file))
         return read_table_as_stored(self.spark, self.folder, "curated_associations")
 
-    @cached_property
+    @computed_once
     def curated(self) -> DataFrame:
         """The curated claims that have a gene and a name, with normalized gene ids."""
         return genes.normalize_curated(self.curated_rows)
 
-    @cached_property
+    @computed_once
     def curated_names(self) -> DataFrame:
         """Each gene's distinct curated names."""
-        return curated_names(self.curated)
+        return materialize(curated_names(self.curated))
 
-    @cached_property
+    @computed_once
     def all_names(self) -> DataFrame:
         """Each curated ``disease_name`` once, whatever its gene."""
         return self.curated_rows.select("disease_name").dropna().distinct()
 
-    @cached_property
+    @computed_once
     def curated_vocabulary(self) -> DataFrame:
         """The distinct pairs of ``disease_id`` and ``disease_name``, whatever their gene."""
         return self.curated_rows.select("disease_id", "disease_name").dropna().distinct()
 
-    @cached_property
-    def generic_terms(self) -> DataFrame:
+    @computed_once
+    def generic_terms(self) -> GenericTerms:
         """The terms that are too general to count as a disease."""
         if self.generic_terms_file:
-            return read_generic_terms_file(self.spark, self.generic_terms_file)
-        return self.table("generic_terms")
+            return GenericTerms(read_generic_terms_file(self.spark, self.generic_terms_file))
+        return GenericTerms(self.table("generic_terms"))
 
-    @cached_property
+    @computed_once
     def sentences(self) -> DataFrame:
         """The hand-labelled sentences."""
         return use_all_cores(self.table("annotated_sentences"), "sentence_id")
 
-    @cached_property
+    @computed_once
     def word_lists(self) -> WordLists:
         """Stop words and lemmas."""
         return WordLists(self.table("word_lists"))
 
-    @cached_property
+    @computed_once
     def reader(self) -> Reader:
         """Finds content words with the tag lexicon."""
-        return Reader(self.word_lists, LexiconTagger(self.table("tag_lexicon")), self.settings)
+        word_lists, tagger = concurrently(
+            self.spark, lambda: self.word_lists, lambda: LexiconTagger(self.table("tag_lexicon"))
+        )
+        return Reader(word_lists, tagger, self.settings)
 
-    @cached_property
+    @computed_once
+    def recognizer(self) -> LexiconRecognizer:
+        """Finds the phrases of the entity lexicon."""
+        return LexiconRecognizer(self.table("entity_lexicon"))
+
+    @computed_once
     def miner(self) -> Miner:
-        """Finds names with the entity lexicon."""
-        return Miner(self.reader, LexiconRecognizer(self.table("entity_lexicon")))
+        """Finds names in papers with both lexicons."""
+        return Miner(*concurrently(self.spark, lambda: self.reader, lambda: self.recognizer))
 
     def diseases_in(self, papers: DataFrame) -> DataFrame:
         """The specific diseases of the given papers, with their ``n_mentions``."""
-        return diseases_per_paper(self.miner.mentions(papers), self.generic_terms)
+        mentions, generic_terms = concurrently(
+            self.spark, lambda: self.miner.mentions(papers), lambda: self.generic_terms
+        )
+        return generic_terms.diseases_per_paper(mentions)
 
-    @cached_property
+    @computed_once
     def paper_diseases(self) -> DataFrame:
         """The specific diseases of all papers."""
         return materialize(self.diseases_in(self.papers))
 
-    @cached_property
+    @computed_once
     def dated_diseases(self) -> DataFrame:
         """The specific diseases of all papers, with ``published_on``."""
         dates = self.paper_dates.hint("merge")
         return materialize(self.diseases_in(self.papers).join(dates, "paper_id"))
 
-    @cached_property
+    @computed_once
     def evidence(self) -> DataFrame:
         """What all the papers of each gene, without the paper limit, say about each disease."""
         return gene_evidence(self.links, self.dated_diseases)
 
-    @cached_property
+    @computed_once
     def evidence_with_totals(self) -> DataFrame:
         """The evidence with the number of papers of each gene and of each disease."""
         return with_totals(self.evidence, self.links, self.papers, self.dated_diseases)

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import concurrently
 from nosomine.operators import genes, literature
 from nosomine.operators.counting import sum_by
 from nosomine.plans.corpus import Corpus
@@ -72,6 +73,12 @@ def validate_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return genes.validate_requests(corpus.table("gene_requests"), corpus.catalog)
 
 
+def request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genes that users probably meant when they typed a padded id or a symbol."""
+    corpus = Corpus(spark, data_dir)
+    return genes.suggest_genes(corpus.table("gene_requests"), corpus.gene_records)
+
+
 def known_for_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated disease names of the requested genes, with their repeats."""
     corpus = Corpus(spark, data_dir)
@@ -98,8 +105,8 @@ def genes_without_papers(
 ) -> DataFrame:
     """The known genes that have no literature to mine."""
     corpus = Corpus(spark, data_dir, settings)
-    resolved = Study(corpus).resolved_slots
-    return literature.genes_without_literature(corpus.catalog, corpus.links, resolved)
+    catalog, mined = concurrently(spark, lambda: corpus.catalog, lambda: Study(corpus).mined_genes)
+    return literature.genes_without_literature(catalog, corpus.links, mined)
 
 
 def missing_papers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import concurrently
 from nosomine.operators.candidates import display_names
 from nosomine.operators.literature import listed_links
 from nosomine.operators.terms import weighted_terms
@@ -91,16 +92,20 @@ def deliver(study: Study, output_dir: str | None = None) -> DataFrame:
 
     The report is written last, so its presence means that the run is complete, and is returned.
     """
-    folder = output_folder(study.corpus.spark, output_dir)
-    report = materialize(study.report)
-    write_lists(study.lists, report.where("status = 'ok'"), f"{folder}/lists")
-    publish(weighted_terms(study.lists, study.corpus.word_lists), folder, "term_weights")
+    corpus = study.corpus
+    folder = output_folder(corpus.spark, output_dir)
+    report, _, _ = concurrently(
+        corpus.spark,
+        lambda: materialize(study.report),
+        lambda: write_lists(study.lists, study.mined_genes, f"{folder}/lists"),
+        lambda: publish(weighted_terms(study.lists, corpus.word_lists), folder, "term_weights"),
+    )
     return publish(report, folder, "report")
 
 
 def _export_requested(corpus: Corpus, folder: str) -> None:
     study = Study(corpus, corpus.requested_genes)
-    write_lists(study.lists, study.resolved_slots.select("gene_id").distinct(), folder)
+    write_lists(study.lists, study.mined_genes, folder)
 
 
 def _fetched_study(corpus: Corpus, genes: DataFrame) -> Study:

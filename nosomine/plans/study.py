@@ -1,9 +1,8 @@
 """The main computation: from the links of genes to their disease lists and precision."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
+from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import candidates, literature
 from nosomine.operators.genes import of_genes
 from nosomine.operators.matching import score_within
@@ -15,6 +14,8 @@ from nosomine.storage import materialize
 class Study:
     """The stages of one run. Each is computed when first asked for, and at most once.
 
+    A stage that needs two independent inputs has them prepared side by side.
+
     Args:
         corpus: The inputs and settings.
         genes: Distinct ``gene_id`` values to report on; only those in the catalog are mined. By
@@ -39,7 +40,7 @@ class Study:
         self._papers = corpus.papers if papers is None else papers
         self._find_mentions = find_mentions
 
-    @cached_property
+    @computed_once
     def genes(self) -> DataFrame:
         """The requested ids with their ``symbol``, which is null for an unknown id."""
         if self._requested is None:
@@ -47,7 +48,7 @@ class Study:
         symbols = self.corpus.catalog.select("gene_id", "symbol")
         return materialize(self._requested.select("gene_id").join(symbols, "gene_id", "left"))
 
-    @cached_property
+    @computed_once
     def slots(self) -> DataFrame:
         """The papers chosen for each gene."""
         links = self._links.select("gene_id", "paper_id", "link_rank")
@@ -55,60 +56,73 @@ class Study:
             links = of_genes(links, self.genes.where("symbol IS NOT NULL"))
         return materialize(literature.choose_papers(links, self.corpus.settings.max_papers))
 
-    @cached_property
+    @computed_once
     def resolved_slots(self) -> DataFrame:
         """The slots whose paper is present."""
         return literature.resolved_links(self.slots, self._papers)
 
-    @cached_property
+    @computed_once
+    def mined_genes(self) -> DataFrame:
+        """The distinct genes that have a paper to read."""
+        return materialize(self.resolved_slots.select("gene_id").distinct())
+
+    @computed_once
     def chosen_papers(self) -> DataFrame:
         """The papers to read, once each."""
         return literature.linked_papers(self._papers, self.slots)
 
-    @cached_property
+    @computed_once
     def gene_mentions(self) -> DataFrame:
         """Every disease mention in each gene's papers."""
-        find_mentions = self._find_mentions or self.corpus.miner.mentions
-        mentions = materialize(find_mentions(self.chosen_papers))
-        return candidates.mentions_per_gene(self.slots, mentions)
+        papers, find_mentions = concurrently(
+            self.corpus.spark,
+            lambda: self.chosen_papers,
+            lambda: self._find_mentions or self.corpus.miner.mentions,
+        )
+        return candidates.mentions_per_gene(self.slots, materialize(find_mentions(papers)))
 
-    @cached_property
+    @computed_once
     def candidates(self) -> DataFrame:
         """Each gene's list of mined diseases."""
-        distinct = self.corpus.settings.distinct_candidates
-        return materialize(
-            candidates.candidate_lists(self.gene_mentions, self.corpus.generic_terms, distinct)
+        mentions, generic_terms = concurrently(
+            self.corpus.spark, lambda: self.gene_mentions, lambda: self.corpus.generic_terms
         )
+        distinct = self.corpus.settings.distinct_candidates
+        return materialize(candidates.candidate_lists(mentions, generic_terms, distinct))
 
-    @cached_property
+    @computed_once
     def findings(self) -> DataFrame:
         """The distinct pairs of ``gene_id`` and mined ``disease``."""
         return self.candidates.select("gene_id", "disease").distinct()
 
-    @cached_property
+    @computed_once
     def scores(self) -> DataFrame:
         """Each finding with every curated name of its gene, and their score."""
-        return score_within(self.findings, self.corpus.curated_names, ["gene_id"])
+        findings, names = concurrently(
+            self.corpus.spark, lambda: self.findings, lambda: self.corpus.curated_names
+        )
+        return score_within(findings, names, ["gene_id"])
 
-    @cached_property
+    @computed_once
     def confirmations(self) -> DataFrame:
         """Each candidate with every curated name of its gene that reaches the threshold."""
-        threshold = self.corpus.settings.threshold
-        return score_within(
-            self.candidates, self.corpus.curated_names, ["gene_id"], threshold=threshold
+        entries, names = concurrently(
+            self.corpus.spark, lambda: self.candidates, lambda: self.corpus.curated_names
         )
+        return score_within(entries, names, ["gene_id"], threshold=self.corpus.settings.threshold)
 
-    @cached_property
+    @computed_once
     def matches(self) -> DataFrame:
         """Each gene's list of confirmed diseases."""
         return materialize(candidates.first_entries(self.confirmations))
 
-    @cached_property
+    @computed_once
     def lists(self) -> DataFrame:
         """Candidates and matches together, told apart by ``kind``."""
         return candidates.both_lists(self.candidates, self.matches)
 
-    @cached_property
+    @computed_once
     def report(self) -> DataFrame:
         """One row for each requested id."""
-        return candidates.gene_report(self.genes, self.resolved_slots, self.lists)
+        lists, mined = concurrently(self.corpus.spark, lambda: self.lists, lambda: self.mined_genes)
+        return candidates.gene_report(self.genes, mined, lists)

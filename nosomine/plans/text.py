@@ -110,3 +110,10 @@ def lexicon_from_curated(
     phrases = materialize(audits.phrases_of_names(corpus.all_names, lexicon, corpus.reader))
     publish(audits.extend_lexicon(lexicon, phrases), output_dir, "extended_lexicon")
     return phrases
+
+
+def lexicon_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each lexicon phrase occurs, to spot dead entries and those that match too much."""
+    corpus = Corpus(spark, data_dir, settings)
+    hits = corpus.recognizer.hits(corpus.reader.words(corpus.papers))
+    return audits.phrase_usage(corpus.table("entity_lexicon"), hits)

@@ -30,12 +30,13 @@ def write_lists(lists: DataFrame, genes: DataFrame, folder: str) -> None:
     header, so no line of an earlier run survives. The paper limit bounds the length of a list.
     """
     wanted = genes.select("gene_id", F.explode(F.lit(list(KINDS))).alias("kind"))
+    in_order = "sort_array(collect_list(struct(ord, disease))).disease"
     files = (
-        fan_out(wanted, "gene_id", "kind")
-        .join(lists, ["gene_id", "kind"], "left")
+        fan_out(lists.unionByName(wanted, allowMissingColumns=True), "gene_id", "kind")
         .groupBy("gene_id", "kind")
-        .agg(F.expr("sort_array(collect_list(struct(ord, disease))).disease AS entries"))
-        .selectExpr("gene_id", "kind", "array_compact(entries) AS entries")
+        .agg(F.expr(f"array_compact({in_order})"), F.expr("bool_or(ord IS NULL) AS is_wanted"))
+        .where("is_wanted")
+        .drop("is_wanted")
     )
     files.foreachPartition(partial(_write_files, qualified_path(lists.sparkSession, folder)))
 
@@ -44,17 +45,14 @@ def read_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of lists back, with ``ord`` as the position of a line after the header."""
     kind_folders = matching_paths(spark, f"{folder}/{{{','.join(KINDS)}}}")
     return (
-        spark.read.schema("value string")
-        .text(kind_folders, wholetext=True, pathGlobFilter="gene-*.csv")
+        spark.read.load(kind_folders, format="binaryFile", pathGlobFilter="gene-*.csv")
         .selectExpr(
-            "split(_metadata.file_path, '/') AS path",
-            r"posexplode(split(value, '\n')) AS (ord, line)",
+            "split(path, '/') AS path",
+            r"posexplode(split(string(content), '\n')) AS (ord, line)",
         )
         .where("ord > 0 AND line != ''")
         .selectExpr(
-            # The id is percent-encoded in the file name, and the name again in the path.
-            r"""url_decode(url_decode(regexp_extract(element_at(path, -1), r'^gene-(.*)\.csv$')))
-                AS gene_id""",
+            r"url_decode(regexp_extract(element_at(path, -1), r'^gene-(.*)\.csv$')) AS gene_id",
             "element_at(path, -2) AS kind",
             "ord",
             """from_csv(line, 'disease string', map('escape', '"')).disease AS disease""",

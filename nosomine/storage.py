@@ -3,26 +3,31 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
 
     Only a local session may leave it unset. It then gets a temporary folder until Python exits.
+    The folder also becomes Spark's checkpoint directory if there is none yet.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="nosomine-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return folder
+    with _choosing_folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="nosomine-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -31,10 +36,8 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, so that reuse or a lost executor repeats nothing."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    """Compute rows into the shared folder, so that neither reuse nor a lost executor repeats it."""
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.entities import diseases_per_paper
 from nosomine.operators.evidence import FINDING, unconfirmed
 from nosomine.operators.joins import join_lookup
 from nosomine.operators.literature import linked_papers
@@ -66,7 +65,7 @@ class NovelAlerts(StreamJob):
         corpus = self.corpus
         links = materialize(_earliest(batch, "gene_id", "paper_id"))
         mentions = self.mention_store.mentions(linked_papers(corpus.papers, links))
-        diseases = diseases_per_paper(mentions, corpus.generic_terms).drop("n_mentions")
+        diseases = corpus.generic_terms.diseases_per_paper(mentions).drop("n_mentions")
         support = self._add_support(join_lookup(links, materialize(diseases), ["paper_id"]))
 
         second = top_per_group(support, FINDING, ["linked_at", "paper_id"], 2).where("place = 2")

@@ -1,0 +1,21 @@
+"""Lets the cases of a slow parametrized test run ahead, several at a time."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+import pytest
+
+
+@contextmanager
+def run_ahead(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for the ``name`` of every selected test that uses the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(work, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)

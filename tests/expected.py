@@ -3,8 +3,8 @@
 from collections.abc import Iterable, Mapping
 
 import duckdb
+import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from nosomine.plans.definitions import SQL_FOLDER, dependencies, load_definitions
 from nosomine.sources.tables import SCHEMAS
@@ -35,11 +35,11 @@ class Expected:
         """The rows of ``query``."""
         return self.query(sql).fetchall()
 
-    def check(self, actual: DataFrame, name: str) -> None:
-        """Assert that a result has the columns and rows of the definition ``name``."""
-        wanted = self.query(f"SELECT * FROM {name}")
-        assert actual.columns == wanted.columns
-        assert_same_rows(actual.collect(), wanted.fetchall())
+    def check(self, actual: pa.Table, name: str) -> None:
+        """Assert that a result has the columns, types and rows of the definition ``name``."""
+        wanted = pa.table(self.query(f"SELECT * FROM {name}"))
+        assert _columns(actual) == _columns(wanted), f"{actual.schema} instead of {wanted.schema}"
+        assert_same_rows(zip(*actual.to_pydict().values()), zip(*wanted.to_pydict().values()))
 
 
 def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
@@ -50,6 +50,10 @@ def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def _columns(table: pa.Table) -> list[tuple[str, int]]:
+    return [(field.name, field.type.id) for field in table.schema]
+
+
 def _roughly(value: object) -> object:
     return pytest.approx(value, rel=1e-7, abs=1e-10) if isinstance(value, float) else value
 
