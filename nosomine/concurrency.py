@@ -23,5 +23,5 @@ class computed_once(cached_property):
     def __get__(self, instance: object, owner: type | None = None) -> Any:
         if instance is None:
             return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.RLock()):
             return super().__get__(instance, owner)

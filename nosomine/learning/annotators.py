@@ -1,14 +1,14 @@
 """A word-class tagger and a name recognizer, learned from hand-labelled sentences."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.functions.text import without_repeated_words
 from nosomine.learning.word_classifier import WordClassifier, with_neighbours
 from nosomine.operators.entities import join_adjacent_words
-from nosomine.operators.miner import Miner, Step
+from nosomine.operators.miner import Miner, Reader, Step
 from nosomine.operators.ranking import number_rows
+from nosomine.operators.text import keep_tags
 from nosomine.storage import materialize
 
 ENTITY_LABELS = ("O", "B-DISEASE", "I-DISEASE", "B-CHEMICAL", "I-CHEMICAL")
@@ -38,9 +38,20 @@ def sentence_words(sentences: DataFrame) -> DataFrame:
     )
 
 
-def content_only(sentences: DataFrame, kept_tags: Sequence[str]) -> DataFrame:
-    """The sentences as the tag filter would leave them, which is what a miner's recognizer sees."""
-    return sentences.withColumn("words", F.filter("words", lambda word: word.tag.isin(*kept_tags)))
+def as_filtered(words: DataFrame, reader: Reader) -> DataFrame:
+    """Sentence words as the reader's tag filter leaves them, which is what a recognizer will see.
+
+    If the first word of a name is dropped, the next one begins the name.
+    """
+    window = "OVER (PARTITION BY paper_id ORDER BY seq)"
+    rows = words.selectExpr(
+        "sentence_id AS paper_id", "0 AS field", "pos AS seq", "token", "entity"
+    ).selectExpr("*", f"count_if(NOT startswith(entity, 'I-')) {window} AS name_no")
+    kept = keep_tags(reader.tagger(rows), reader.settings.kept_tags)
+    entity = f"IF(lag(name_no) {window} = name_no, entity, replace(entity, 'I-', 'B-')) AS entity"
+    return materialize(
+        with_neighbours(kept, "paper_id", "seq").selectExpr("token", "before", "after", entity)
+    )
 
 
 def train_recognizer(words: DataFrame) -> WordClassifier:
@@ -110,9 +121,10 @@ def unlisted_names(mentions: DataFrame, lexicon_miner: Miner) -> DataFrame:
 
     ``partly_known`` says that the lexicon finds a disease in a part of the name.
     """
-    per_paper = mentions.groupBy("mention", "paper_id").agg(F.expr("count(*) AS n"))
+    name = without_repeated_words("mention").alias("name")
+    per_paper = mentions.groupBy(name, "paper_id").agg(F.expr("count(*) AS n"))
     names = materialize(
-        per_paper.groupBy(F.expr("mention AS name")).agg(
+        per_paper.groupBy("name").agg(
             F.expr("count(*) AS n_papers"),
             F.expr("sum(n) AS n_mentions"),
             F.expr("min(paper_id) AS example_paper_id"),

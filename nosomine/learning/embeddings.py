@@ -11,7 +11,7 @@ from nosomine.operators.matching import describe_forms, score_forms
 from nosomine.operators.miner import Miner
 from nosomine.storage import materialize
 
-N_DIMS = 1024
+N_DIMS = 1 << 18
 
 
 def context_counts(
@@ -64,7 +64,7 @@ def possible_synonyms(vectors: DataFrame, limit: int = 5) -> DataFrame:
     A high ``cosine`` with a low token-set ``spelling_score`` marks a pair that no comparison of the
     names themselves would bring together.
     """
-    pairs = nearest_neighbours(vectors, N_DIMS, limit).withColumnRenamed("key", "disease")
+    pairs = nearest_neighbours(vectors, limit).withColumnRenamed("key", "disease")
     pairs = pairs.withColumns({"form_a": name_form("disease"), "form_b": name_form("neighbour")})
     described = describe_forms(describe_forms(pairs, "_a"), "_b")
     scored = score_forms(described, ["disease", "place", "neighbour", "cosine"])

@@ -20,6 +20,7 @@ from nosomine.storage import materialize
 
 # The most numbers in a matrix that is broadcast, or built at once inside a task.
 _MAX_CELLS = 1 << 22
+_INDEX_DIMS = 2048
 
 # Centroids are summed as integers in this unit, so the order of the rows cannot change them.
 _UNIT = 1e-6
@@ -47,7 +48,8 @@ def fit_centroids(vectors: DataFrame, n_dims: int, n_clusters: int, passes: int)
     """Spherical k-means, starting from clusters chosen by a hash of the key.
 
     Each pass is one scan in which tasks sum their vectors by cluster. Only those sums are shuffled,
-    and the result has the size of the model: a unit column per cluster.
+    and the result has the size of the model: a unit column per cluster. Dimensions beyond
+    ``n_dims`` wrap around.
     """
     context = vectors.sparkSession.sparkContext
     started = vectors.selectExpr("dims", "weights", f"pmod(xxhash64(key), {n_clusters}) AS start")
@@ -81,15 +83,15 @@ def assign_clusters(vectors: DataFrame, centroids: np.ndarray, n_nearest: int =
 
 
 def nearest_neighbours(
-    vectors: DataFrame, n_dims: int, limit: int, cluster_size: int = 400, n_probes: int = 8
+    vectors: DataFrame, limit: int, cluster_size: int = 400, n_probes: int = 8
 ) -> DataFrame:
     """Each ``key`` with its closest other vectors: ``place``, ``neighbour`` and exact ``cosine``.
 
     A vector is compared with the members of its ``n_probes`` nearest clusters (an inverted-file
     index). That is exhaustive for up to ``cluster_size * n_probes`` vectors and approximate beyond.
     """
-    n_clusters = min(math.ceil(max(vectors.count(), 1) / cluster_size), _MAX_CELLS // n_dims)
-    centroids = fit_centroids(vectors, n_dims, n_clusters, passes=3)
+    n_clusters = min(math.ceil(max(vectors.count(), 1) / cluster_size), _MAX_CELLS // _INDEX_DIMS)
+    centroids = fit_centroids(vectors, _INDEX_DIMS, n_clusters, passes=3)
     placed = materialize(assign_clusters(vectors, centroids, n_probes))
     # The aliases give each side columns of its own, as cogroup requires.
     vector = [f"{name} AS {name}" for name in ("key", "dims", "weights")]
@@ -102,7 +104,7 @@ def nearest_neighbours(
         seekers.groupBy("cluster", *TILE)
         .cogroup(members.groupBy("cluster", *TILE))
         .applyInArrow(
-            lambda left, right: _closest(left, right, n_dims, limit),
+            lambda left, right: _closest(left, right, limit),
             "key string, neighbour string, cosine double",
         )
     )
@@ -134,6 +136,7 @@ def _entries(dims: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray,
 
 def _similarities(dims: pa.Array, weights: pa.Array, centroids: np.ndarray) -> np.ndarray:
     rows, columns, values = _entries(dims, weights)
+    columns = columns % len(centroids)
     sums = [np.bincount(rows, values * centroid[columns], len(dims)) for centroid in centroids.T]
     return np.stack(sums, axis=1)
 
@@ -146,25 +149,40 @@ def _cluster_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         if centroids.any():
             clusters = _similarities(batch["dims"], batch["weights"], centroids).argmax(axis=1)
         rows, columns, values = _entries(batch["dims"], batch["weights"])
-        np.add.at(totals, (columns, clusters[rows]), np.rint(values / _UNIT).astype(np.int64))
+        units = np.rint(values / _UNIT).astype(np.int64)
+        np.add.at(totals, (columns % len(totals), clusters[rows]), units)
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
 
 
-def _dense(vectors: pa.RecordBatch, n_dims: int) -> np.ndarray:
-    rows, columns, values = _entries(vectors["dims"], vectors["weights"])
-    matrix = np.zeros((len(vectors), n_dims))
-    matrix[rows, columns] = values
-    return matrix
+def _cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+    """Multiply two sets of vectors as dense blocks of the dimensions that both use."""
+    sides = [(len(side), *_entries(side["dims"], side["weights"])) for side in (left, right)]
+    shared = np.intersect1d(*(columns for _, _, columns, _ in sides))
+    step = max(1, _MAX_CELLS // max(len(left), len(right)))
+    total = np.zeros((len(left), len(right)))
+    for start in range(0, len(shared), step):
+        first, second = (_dense(*side, shared[start : start + step]) for side in sides)
+        total += first @ second.T
+    return np.round(total, 6)
 
 
-def _closest(seekers: pa.Table, members: pa.Table, n_dims: int, limit: int) -> pa.Table:
+def _dense(
+    n_rows: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dims: np.ndarray
+) -> np.ndarray:
+    used = np.isin(columns, dims)
+    block = np.zeros((n_rows, len(dims)))
+    block[rows[used], np.searchsorted(dims, columns[used])] = values[used]
+    return block
+
+
+def _closest(seekers: pa.Table, members: pa.Table, limit: int) -> pa.Table:
     """The best partners of each seeker within one tile; unrelated vectors are no neighbours."""
     schema = pa.schema({"key": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()})
     found = []
-    for right in row_chunks(members.sort_by("key").to_batches(), n_dims):
-        for left in row_chunks(seekers.to_batches(), max(n_dims, len(right))):
-            cosine = np.round(_dense(left, n_dims) @ _dense(right, n_dims).T, 6)
+    for right in row_chunks(members.sort_by("key").to_batches(), _INDEX_DIMS):
+        for left in row_chunks(seekers.to_batches(), len(right)):
+            cosine = _cosines(left, right)
             cosine[cosine <= 0] = -np.inf
             rows, columns = best_columns(cosine, limit + 1)
             pairs = [left["key"].take(rows), right["key"].take(columns), cosine[rows, columns]]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,13 +11,14 @@ from nosomine.operators import genes
 from nosomine.operators.entities import GenericTerms, LexiconRecognizer
 from nosomine.operators.evidence import gene_evidence, with_totals
 from nosomine.operators.joins import use_all_cores
+from nosomine.operators.literature import listed_links
 from nosomine.operators.matching import curated_names
 from nosomine.operators.miner import Miner, Reader
 from nosomine.operators.ranking import latest_per_key
 from nosomine.operators.text import LexiconTagger, WordLists, conform_papers
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sources.files import read_curated_file, read_generic_terms_file
-from nosomine.sources.records import parse_articles, parse_genes, parse_links, usable
+from nosomine.sources.records import PARSERS, keep_rejected_bodies, usable
 from nosomine.sources.tables import read_table, read_table_as_stored
 from nosomine.storage import materialize
 
@@ -29,23 +31,19 @@ class Corpus:
         spark: The session to run in.
         folder: Holds the input tables.
         settings: Parameters of the run.
-        curated_file: Tab-separated curated associations, in place of their table.
-        generic_terms_file: A CSV of generic terms, in place of their table.
     """
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
-    curated_file: str | None = None
-    generic_terms_file: str | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table, unchanged."""
         return read_table(self.spark, self.folder, name)
 
-    def fetch_log(self, name: str) -> DataFrame:
-        """A table of fetched replies, spread out for parsing."""
-        return use_all_cores(self.table(name), "record_id")
+    def parsed(self, feed: str) -> DataFrame:
+        """All records of the ``gene``, ``link`` or ``article`` fetch log, parsed."""
+        return PARSERS[feed](use_all_cores(self.table(f"{feed}_records"), "record_id"))
 
     @computed_once
     def papers(self) -> DataFrame:
@@ -77,7 +75,7 @@ class Corpus:
     @computed_once
     def gene_records(self) -> DataFrame:
         """All usable gene records."""
-        return usable(parse_genes(self.fetch_log("gene_records")))
+        return usable(self.parsed("gene"))
 
     @computed_once
     def catalog(self) -> DataFrame:
@@ -87,20 +85,22 @@ class Corpus:
     @computed_once
     def link_responses(self) -> DataFrame:
         """The latest fetched list of ``paper_ids`` of each gene that has one, even if empty."""
-        responses = usable(parse_links(self.fetch_log("link_records")))
+        responses = usable(self.parsed("link"))
         return latest_per_key(responses, "gene_id").select("gene_id", "paper_ids")
 
     @computed_once
     def articles(self) -> DataFrame:
         """The latest fetched version of each paper."""
-        versions = usable(parse_articles(self.fetch_log("article_records")))
-        return latest_per_key(versions, "paper_id")
+        return latest_per_key(usable(self.parsed("article")), "paper_id")
+
+    @computed_once
+    def fetched_papers(self) -> DataFrame:
+        """The titles and abstracts of those articles, for jobs that read them more than once."""
+        return materialize(self.articles.select("paper_id", "title", "abstract"))
 
     @computed_once
     def curated_rows(self) -> DataFrame:
         """The curated associations as delivered."""
-        if self.curated_file:
-            return materialize(read_curated_file(self.spark, self.curated_file))
         return read_table_as_stored(self.spark, self.folder, "curated_associations")
 
     @computed_once
@@ -126,8 +126,6 @@ class Corpus:
     @computed_once
     def generic_terms(self) -> GenericTerms:
         """The terms that are too general to count as a disease."""
-        if self.generic_terms_file:
-            return GenericTerms(read_generic_terms_file(self.spark, self.generic_terms_file))
         return GenericTerms(self.table("generic_terms"))
 
     @computed_once
@@ -185,3 +183,47 @@ class Corpus:
     def evidence_with_totals(self) -> DataFrame:
         """The evidence with the number of papers of each gene and of each disease."""
         return with_totals(self.evidence, self.links, self.papers, self.dated_diseases)
+
+
+@dataclass(frozen=True)
+class RawCorpus(Corpus):
+    """A corpus whose papers and links are only what was fetched. Each log is parsed once.
+
+    Attributes:
+        curated_file: Tab-separated curated associations, in place of their table.
+        generic_terms_file: A CSV of generic terms, in place of their table.
+    """
+
+    curated_file: str | None = None
+    generic_terms_file: str | None = None
+
+    def parsed(self, feed: str) -> DataFrame:
+        return self._parsed_logs[feed]
+
+    @computed_once
+    def papers(self) -> DataFrame:
+        return self.fetched_papers
+
+    @computed_once
+    def links(self) -> DataFrame:
+        return listed_links(self.link_responses)
+
+    @computed_once
+    def curated_rows(self) -> DataFrame:
+        if self.curated_file is None:
+            return super().curated_rows
+        return read_curated_file(self.spark, self.curated_file)
+
+    @computed_once
+    def generic_terms(self) -> GenericTerms:
+        if self.generic_terms_file is None:
+            return super().generic_terms
+        return GenericTerms(read_generic_terms_file(self.spark, self.generic_terms_file))
+
+    @computed_once
+    def _parsed_logs(self) -> dict[str, DataFrame]:
+        parses = (partial(self._parse_once, feed) for feed in PARSERS)
+        return dict(zip(PARSERS, concurrently(self.spark, *parses)))
+
+    def _parse_once(self, feed: str) -> DataFrame:
+        return materialize(keep_rejected_bodies(super().parsed(feed)))

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import concurrently
 from nosomine.operators import evaluation
 from nosomine.operators.audits import words_per_stage
 from nosomine.operators.counting import sum_by
@@ -61,8 +62,9 @@ def precision_by_taxonomy(
 ) -> DataFrame:
     """Literature coverage and precision for each species."""
     study = Study(Corpus(spark, data_dir, settings))
-    precision = evaluation.precision_per_gene(study.candidates, study.matches)
-    return evaluation.precision_per_taxonomy(study.corpus.catalog, precision)
+    matches, genes = concurrently(spark, lambda: study.matches, lambda: study.corpus.catalog)
+    precision = evaluation.precision_per_gene(study.candidates, matches)
+    return evaluation.precision_per_taxonomy(genes, precision)
 
 
 def precision_by_source(
@@ -86,7 +88,11 @@ def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """How much of each gene's literature survives each stage, from links to matches."""
     corpus = Corpus(spark, data_dir, settings)
     study = Study(corpus)
-    words = materialize(words_per_stage(study.chosen_papers, corpus.reader))
+    matches, words = concurrently(
+        spark,
+        lambda: study.matches,
+        lambda: materialize(words_per_stage(study.chosen_papers, corpus.reader)),
+    )
     papers = join_lookup(study.slots, words, ["paper_id"])
     return sum_by(
         "gene_id",
@@ -94,5 +100,5 @@ def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         papers.selectExpr("gene_id", "1 AS n_papers", "n_tokens", "n_clean", "n_content"),
         study.gene_mentions.selectExpr("gene_id", "1 AS n_mentions"),
         study.candidates.selectExpr("gene_id", "1 AS n_candidates"),
-        study.matches.selectExpr("gene_id", "1 AS n_matches"),
+        matches.selectExpr("gene_id", "1 AS n_matches"),
     )

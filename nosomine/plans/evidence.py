@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import concurrently
 from nosomine.operators import evidence, themes
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
@@ -22,7 +23,8 @@ def novel_candidates(
 ) -> DataFrame:
     """A queue for curators: diseases that several papers tie to a gene but no name confirms."""
     corpus = Corpus(spark, data_dir, settings)
-    return evidence.review_queue(corpus.evidence, corpus.curated_names, settings.threshold)
+    findings, names = concurrently(spark, lambda: corpus.evidence, lambda: corpus.curated_names)
+    return evidence.review_queue(findings, names, settings.threshold)
 
 
 def evidence_enrichment(
@@ -30,7 +32,8 @@ def evidence_enrichment(
 ) -> DataFrame:
     """The diseases that are specific to a gene's literature rather than common everywhere."""
     corpus = Corpus(spark, data_dir, settings)
-    return evidence.enriched(corpus.evidence_with_totals, corpus.papers.count())
+    totals, n_corpus = concurrently(spark, lambda: corpus.evidence_with_totals, corpus.papers.count)
+    return evidence.enriched(totals, n_corpus)
 
 
 def top_genes_per_disease(
@@ -38,7 +41,8 @@ def top_genes_per_disease(
 ) -> DataFrame:
     """The ten genes that the literature ties most often to each disease."""
     corpus = Corpus(spark, data_dir, settings)
-    return evidence.leading_genes(corpus.evidence, corpus.catalog)
+    findings, genes = concurrently(spark, lambda: corpus.evidence, lambda: corpus.catalog)
+    return evidence.leading_genes(findings, genes)
 
 
 def symbol_backed_evidence(
@@ -46,9 +50,8 @@ def symbol_backed_evidence(
 ) -> DataFrame:
     """How much of the evidence comes from papers that name the gene, and are not just linked."""
     corpus = Corpus(spark, data_dir, settings)
-    return evidence.naming_support(
-        corpus.links, corpus.catalog, corpus.papers, corpus.paper_diseases
-    )
+    diseases, genes = concurrently(spark, lambda: corpus.paper_diseases, lambda: corpus.catalog)
+    return evidence.naming_support(corpus.links, genes, corpus.papers, diseases)
 
 
 def curation_lead_time(

@@ -11,7 +11,7 @@ from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.tables import publish, report_figures
-from nosomine.sources.records import parse_articles, parse_genes, parse_links
+from nosomine.sources.records import PARSERS, rejected
 from nosomine.storage import output_folder
 
 
@@ -46,25 +46,24 @@ def record_quarantine(
 
     Writes the tables ``quarantine``, which includes the bodies, and ``feed_counts``.
     """
-    corpus = Corpus(spark, data_dir)
-    folder = output_folder(spark, output_dir)
-    parsers = {"gene": parse_genes, "link": parse_links, "article": parse_articles}
-    logs = {feed: corpus.fetch_log(f"{feed}_records") for feed in parsers}
-    checked = reduce(
-        DataFrame.union,
-        (
-            parse(logs[feed]).selectExpr(f"'{feed}' AS feed", "record_id", "reason", "body")
-            for feed, parse in parsers.items()
-        ),
+    return quarantine(Corpus(spark, data_dir), output_folder(spark, output_dir))
+
+
+def quarantine(corpus: Corpus, folder: str) -> DataFrame:
+    """Write the rejected records and the counts per feed, and return the records without bodies."""
+    per_feed = (
+        rejected(corpus.parsed(feed)).selectExpr(f"'{feed}' AS feed", "*") for feed in PARSERS
+    )
+    stored = publish(reduce(DataFrame.union, per_feed), folder, "quarantine")
+    fetched = (
+        corpus.table(f"{feed}_records").selectExpr(f"'{feed}' AS feed", "1 AS n_fetched")
+        for feed in PARSERS
     )
-    rejected = publish(checked.where("reason IS NOT NULL"), folder, "quarantine")
-    counts = sum_by(
-        "feed",
-        *(log.selectExpr(f"'{feed}' AS feed", "1 AS n_accepted") for feed, log in logs.items()),
-        rejected.selectExpr("feed", "-1 AS n_accepted", "1 AS n_rejected"),
+    counts = sum_by("feed", *fetched, stored.selectExpr("feed", "1 AS n_rejected")).selectExpr(
+        "feed", "n_fetched - n_rejected AS n_accepted", "n_rejected"
     )
     report_figures(counts, folder, "feed_counts")
-    return rejected.drop("body")
+    return stored.drop("body")
 
 
 def validate_genes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nosomine.concurrency import concurrently
 from nosomine.operators.genes import of_genes
 from nosomine.operators.literature import (
     choose_papers,
@@ -109,21 +110,29 @@ class Archive:
         """Apply the corpus's fetch logs; return the report, with recomputed genes ``refreshed``."""
         corpus = self._corpus
         mentions = MentionStore(corpus.spark, self._folder, corpus.miner.mentions)
-        if not self._report.exists():
-            mentions.mine(corpus.papers)
-            first = Study(corpus, corpus.requested_genes, find_mentions=mentions.stored)
-            self._report.write(first.report.selectExpr("*", "false AS refreshed"))
-
-        articles = materialize(corpus.articles.select("paper_id", "title", "abstract"))
         responses = materialize(corpus.link_responses)
-        papers, links = self.upsert_papers(articles), self.replace_links(responses)
-        mentions.mine(articles)
-
-        stale = self._stale(links, articles, responses)
+        _, papers, links = concurrently(
+            corpus.spark,
+            lambda: self._start_report(mentions),
+            lambda: self.upsert_papers(corpus.fetched_papers),
+            lambda: self.replace_links(responses),
+        )
+        _, stale = concurrently(
+            corpus.spark,
+            lambda: mentions.mine(corpus.fetched_papers),
+            lambda: self._stale(links, corpus.fetched_papers, responses),
+        )
         study = Study(corpus, stale, links=links, papers=papers, find_mentions=mentions.stored)
         self._report.merge(study.report.selectExpr("*", "true AS refreshed"))
         return self._report.read()
 
+    def _start_report(self, mentions: MentionStore) -> None:
+        """On first use, store the mentions of the snapshot and the report that they give."""
+        if not self._report.exists():
+            mentions.mine(self._corpus.papers)
+            study = Study(self._corpus, self._corpus.requested_genes, find_mentions=mentions.stored)
+            self._report.write(study.report.selectExpr("*", "false AS refreshed"))
+
     def _stale(self, links: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
         """Requested genes with a new list, a fetched paper among their chosen ones, or no row."""
         touched = materialize(resolved_links(links, articles).select("gene_id").distinct())

@@ -162,9 +162,8 @@ def disease_embedding_neighbours(
 
 
 def _learned_miner(corpus: Corpus, reader: Reader) -> Miner:
-    sentences = annotators.content_only(corpus.sentences, corpus.settings.kept_tags)
-    model = annotators.train_recognizer(annotators.sentence_words(sentences))
-    return Miner(reader, annotators.as_recognizer(model))
+    words = annotators.as_filtered(annotators.sentence_words(corpus.sentences), reader)
+    return Miner(reader, annotators.as_recognizer(annotators.train_recognizer(words)))
 
 
 def _one_row(spark: SparkSession, numbers: Mapping[str, float | None]) -> DataFrame:

@@ -8,8 +8,8 @@ from nosomine.concurrency import concurrently
 from nosomine.operators.candidates import display_names
 from nosomine.operators.literature import listed_links
 from nosomine.operators.terms import weighted_terms
-from nosomine.plans.corpus import Corpus
-from nosomine.plans.ingest import record_quarantine
+from nosomine.plans.corpus import Corpus, RawCorpus
+from nosomine.plans.ingest import quarantine
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.lists import read_lists, write_lists
@@ -47,10 +47,11 @@ def raw_records_report(
 
     Unusable records are set aside in the table ``quarantine`` and change no result.
     """
-    corpus = Corpus(spark, data_dir, settings, curated_file, generic_terms_file)
+    corpus = RawCorpus(spark, data_dir, settings, curated_file, generic_terms_file)
     folder = output_folder(spark, output_dir)
-    record_quarantine(spark, data_dir, folder)
-    return deliver(_fetched_study(corpus, corpus.genes_to_report(gene_ids)), folder)
+    study = Study(corpus, corpus.genes_to_report(gene_ids))
+    concurrently(spark, lambda: quarantine(corpus, folder), lambda: study.lists)
+    return deliver(study, folder)
 
 
 def disease_csv_sink(
@@ -71,10 +72,11 @@ def export_rerun(
     """
     corpus = Corpus(spark, data_dir, settings)
     folder = f"{output_folder(spark, output_dir)}/lists"
-    _export_requested(corpus, folder)
-    refetched = corpus.requested_genes.join(corpus.link_responses, "gene_id", "left_semi")
-    rerun = _fetched_study(corpus, refetched)
-    write_lists(rerun.lists, rerun.genes, folder)
+    responses = materialize(corpus.link_responses)
+    refetched = corpus.requested_genes.join(responses, "gene_id", "left_semi")
+    rerun = Study(corpus, refetched, links=listed_links(responses), papers=corpus.fetched_papers)
+    _, lists = concurrently(spark, lambda: _export_requested(corpus, folder), lambda: rerun.lists)
+    write_lists(lists, rerun.genes, folder)
     return read_lists(spark, folder)
 
 
@@ -106,7 +108,3 @@ def deliver(study: Study, output_dir: str | None = None) -> DataFrame:
 def _export_requested(corpus: Corpus, folder: str) -> None:
     study = Study(corpus, corpus.requested_genes)
     write_lists(study.lists, study.mined_genes, folder)
-
-
-def _fetched_study(corpus: Corpus, genes: DataFrame) -> Study:
-    return Study(corpus, genes, links=listed_links(corpus.link_responses), papers=corpus.articles)

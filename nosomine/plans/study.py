@@ -51,15 +51,14 @@ class Study:
     @computed_once
     def slots(self) -> DataFrame:
         """The papers chosen for each gene."""
-        links = self._links.select("gene_id", "paper_id", "link_rank")
-        if self._requested is not None:
-            links = of_genes(links, self.genes.where("symbol IS NOT NULL"))
+        links = self._of_studied_genes(self._links.select("gene_id", "paper_id", "link_rank"))
         return materialize(literature.choose_papers(links, self.corpus.settings.max_papers))
 
     @computed_once
     def resolved_slots(self) -> DataFrame:
         """The slots whose paper is present."""
-        return literature.resolved_links(self.slots, self._papers)
+        present = materialize(self.chosen_papers.select("paper_id"))
+        return literature.resolved_links(self.slots, present)
 
     @computed_once
     def mined_genes(self) -> DataFrame:
@@ -95,11 +94,16 @@ class Study:
         """The distinct pairs of ``gene_id`` and mined ``disease``."""
         return self.candidates.select("gene_id", "disease").distinct()
 
+    @computed_once
+    def curated_names(self) -> DataFrame:
+        """The distinct curated names of the genes under study."""
+        return self._of_studied_genes(self.corpus.curated_names)
+
     @computed_once
     def scores(self) -> DataFrame:
         """Each finding with every curated name of its gene, and their score."""
         findings, names = concurrently(
-            self.corpus.spark, lambda: self.findings, lambda: self.corpus.curated_names
+            self.corpus.spark, lambda: self.findings, lambda: self.curated_names
         )
         return score_within(findings, names, ["gene_id"])
 
@@ -107,7 +111,7 @@ class Study:
     def confirmations(self) -> DataFrame:
         """Each candidate with every curated name of its gene that reaches the threshold."""
         entries, names = concurrently(
-            self.corpus.spark, lambda: self.candidates, lambda: self.corpus.curated_names
+            self.corpus.spark, lambda: self.candidates, lambda: self.curated_names
         )
         return score_within(entries, names, ["gene_id"], threshold=self.corpus.settings.threshold)
 
@@ -126,3 +130,8 @@ class Study:
         """One row for each requested id."""
         lists, mined = concurrently(self.corpus.spark, lambda: self.lists, lambda: self.mined_genes)
         return candidates.gene_report(self.genes, mined, lists)
+
+    def _of_studied_genes(self, rows: DataFrame) -> DataFrame:
+        if self._requested is None:
+            return rows
+        return of_genes(rows, self.genes.where("symbol IS NOT NULL"))

@@ -23,13 +23,13 @@ class MentionStore:
 
     def stored(self, papers: DataFrame) -> DataFrame:
         """The stored mentions of these papers."""
-        mentions = self._table.read().where("mention IS NOT NULL")
-        return mentions.join(papers.select("paper_id"), "paper_id", "left_semi")
+        return self._table.lookup(papers).where("mention IS NOT NULL")
 
     def mentions(self, papers: DataFrame) -> DataFrame:
         """The mentions of these papers, after mining those that are new to the store."""
         new = papers
         if self._table.exists():
-            new = papers.join(self._table.read().where("mention IS NULL"), "paper_id", "left_anti")
+            mined = self._table.lookup(papers).where("mention IS NULL")
+            new = papers.join(mined, "paper_id", "left_anti")
         self.mine(new)
         return self.stored(papers)

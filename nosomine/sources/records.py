@@ -37,10 +37,10 @@ ARTICLE_FIELDS = (
 
 # Spark's parser stops at the end of the root element, so what follows it is checked separately.
 _ENDS_WITH_ROOT = r"""(?sx)
-    \A (?: [^<]++ | <!--.*?--> | <[?!] )*+                  # declaration, DOCTYPE, comments
-    < ([^\s/>]++) [^>]*+ >                                  # the start tag of the root
+    \A (?: [^<]++ | <!--.*?--> | <!DOCTYPE [^\[>]*+ \[ .*? \] \s*> | <[?!] )*+  # the prolog
+    < ([^\s/>]++) [^>]*+ >                                     # the start tag of the root
     (?> (?<=/>) | .*? (?: </\1\s*> | <\1[\s>] .* </\1\s*> ) )  # up to its end tag
-    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                # only blanks and comments remain
+    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                   # only blanks and comments remain
 """
 
 
@@ -83,6 +83,19 @@ def parse_articles(records: DataFrame) -> DataFrame:
     return _parse(records, "PubmedArticle", ARTICLE_SCHEMA, ARTICLE_FIELDS, "paper_id")
 
 
+PARSERS = {"gene": parse_genes, "link": parse_links, "article": parse_articles}
+
+
+def keep_rejected_bodies(parsed: DataFrame) -> DataFrame:
+    """Drop the bodies of usable records, which nothing needs once they are parsed."""
+    return parsed.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The ``record_id``, ``reason`` and ``body`` of the parsed records that cannot be used."""
+    return parsed.where("reason IS NOT NULL").select("record_id", "reason", "body")
+
+
 def usable(parsed: DataFrame) -> DataFrame:
     """The parsed records that can be used, without their bodies."""
     return parsed.where("reason IS NULL").drop("body", "reason")
@@ -91,13 +104,16 @@ def usable(parsed: DataFrame) -> DataFrame:
 def _parse(
     records: DataFrame, element: str, schema: str, fields: tuple[str, ...], id_field: str
 ) -> DataFrame:
-    """Read ``fields`` from the first ``element`` under the root of each body."""
+    """Read ``fields`` from the first ``element`` of each body, which is usually below the root."""
     log = ("record_id", "fetched_at", "body")
     reply = F.from_xml("body", f"{element} array<struct<{schema}>>, unparsed string", XML_OPTIONS)
-    # Behind a generator, the parse is not copied into every filter that reads one of its fields.
+    from_there = F.expr(rf"regexp_substr(body, r'(?s)<{element}[\s/>].*')")
+    elsewhere = F.when(F.expr("unparsed IS NULL"), F.from_xml(from_there, schema, XML_OPTIONS))
+    found = F.coalesce(F.expr(f"get({element}, 0)"), elsewhere)
+    # Behind a generator, a parse is not copied into every filter that reads one of its fields.
     return (
         records.select(*log, F.inline_outer(F.array(reply)))
-        .selectExpr(*log, "unparsed", f"get({element}, 0) AS found")
+        .select(*log, "unparsed", F.explode_outer(F.array(found)).alias("found"))
         .select("*", "found.*")
         .selectExpr(*log, "unparsed", "found", *fields)
         .selectExpr(

@@ -9,7 +9,7 @@ from nosomine.operators.joins import join_lookup, use_all_cores
 from nosomine.operators.ranking import latest_per_key
 from nosomine.operators.text import conform_papers
 from nosomine.sinks.tables import StoredTable
-from nosomine.sources.records import parse_articles, usable
+from nosomine.sources.records import keep_rejected_bodies, parse_articles, rejected, usable
 from nosomine.storage import materialize
 from nosomine.streaming.job import StreamJob
 
@@ -29,9 +29,8 @@ class ArticleMentions(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_articles(use_all_cores(batch, "record_id")).drop("sections")
-        parsed = materialize(parsed.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
-        rejected = parsed.where("reason IS NOT NULL").select("record_id", "reason", "body")
-        self.table("quarantine", "record_id").merge(rejected)
+        parsed = materialize(keep_rejected_bodies(parsed))
+        self.table("quarantine", "record_id").merge(rejected(parsed))
 
         articles = latest_per_key(usable(parsed), "paper_id")
         if self._mentions.exists():
@@ -115,7 +114,7 @@ class FreshGenePapers(StreamJob):
 
     @cached_property
     def _waiting(self) -> StoredTable:
-        return self.table("waiting_links")
+        return self.table("waiting_links", "gene_id", "paper_id", "linked_at")
 
     @cached_property
     def _pairs(self) -> StoredTable:
@@ -134,8 +133,10 @@ class FreshGenePapers(StreamJob):
 
         link = ["gene_id", "paper_id", "linked_at"]
         links = batch.where("linked_at IS NOT NULL").select(*link)
+        released = None
         if self._waiting.exists():
-            links = links.union(self._waiting.read())
+            released = self._waiting.lookup(papers, ["paper_id"])
+            links = links.unionByName(released)
         links = materialize(links.distinct())
         joined = materialize(join_lookup(links, self._papers.lookup(links), ["paper_id"], "left"))
 
@@ -145,7 +146,7 @@ class FreshGenePapers(StreamJob):
             fresh = fresh.unionByName(self._pairs.lookup(fresh))
         earliest = F.expr("min(linked_at) AS linked_at")
         self._pairs.merge(fresh.groupBy("gene_id", "paper_id", "title").agg(earliest))
-        self._waiting.write(joined.where("loaded_at IS NULL").select(*link))
+        self._waiting.merge(joined.where("loaded_at IS NULL").select(*link), cleared=released)
 
     def result(self) -> DataFrame:
         return self._pairs.read().select("gene_id", "paper_id", "linked_at", "title")

@@ -19,3 +19,8 @@ def run_ahead(
         yield {name: pool.submit(work, name) for name in names}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def of_job(name: str) -> pytest.MarkDecorator:
+    """Say which job the ``run`` fixture of a test stands for."""
+    return pytest.mark.parametrize("name", [name])

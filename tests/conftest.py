@@ -1,14 +1,20 @@
 """Sessions and data shared by all tests."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from nosomine.cli import JOBS
 from nosomine.operators.joins import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from nosomine.session import build_session
+from nosomine.sinks.tables import StoredTable
 from tests import small_corpus
+from tests.background import run_ahead
 from tests.expected import Expected
 
 TEST_OPTIONS = {
@@ -16,9 +22,8 @@ TEST_OPTIONS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "4",
     "spark.driver.memory": "6g",
-    # Tests run many plans once on few rows, which never repays the optimizing compiler.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
     ),
     "spark.log.level": "ERROR",
 }
@@ -59,3 +64,25 @@ def sample() -> Expected:
 def small(tmp_path_factory: pytest.TempPathFactory) -> Expected:
     """The hand-written tables."""
     return Expected(small_corpus.write(tmp_path_factory.mktemp("small")))
+
+
+@pytest.fixture(scope="session")
+def sample_runs(request, spark, sample, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    root = tmp_path_factory.mktemp("runs")
+
+    def run_job(name: str) -> SimpleNamespace:
+        writes = "output_dir" in inspect.signature(JOBS[name]).parameters
+        options = {"output_dir": f"{root}/{name}"} if writes else {}
+        return SimpleNamespace(
+            rows=JOBS[name](spark, sample.folder, **options).collect(),
+            table=lambda table: StoredTable(spark, f"{root}/{name}/{table}").read().collect(),
+        )
+
+    with run_ahead(request, run_job) as runs:
+        yield runs
+
+
+@pytest.fixture
+def run(sample_runs: dict[str, Future], name: str) -> SimpleNamespace:
+    """The ``rows`` of the job ``name`` on the sample, and each ``table`` that it wrote."""
+    return sample_runs[name].result()

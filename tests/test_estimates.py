@@ -3,32 +3,34 @@
 from collections import Counter
 
 from nosomine.operators.sketches import frequent_pairs
-from nosomine.plans import estimates
+from tests.background import of_job
 
 
-def test_reach_is_close_to_the_true_counts(spark, sample):
+@of_job("approx_disease_reach")
+def test_reach_is_close_to_the_true_counts(run, sample):
     exact = sample.rows(
         """SELECT disease, count(DISTINCT gene_id), count(DISTINCT paper_id)
            FROM paper_diseases JOIN gene_links USING (paper_id) GROUP BY disease"""
     )
-    estimated = estimates.approx_disease_reach(spark, sample.folder).collect()
-    for (name, *counts), (disease, *truth) in zip(sorted(estimated), sorted(exact), strict=True):
+    for (name, *counts), (disease, *truth) in zip(sorted(run.rows), sorted(exact), strict=True):
         assert name == disease
         assert all(abs(count - true) <= max(2, true / 20) for count, true in zip(counts, truth))
 
 
-def test_frequent_phrases_are_all_found_and_none_is_in_the_lexicon(spark, sample):
+@of_job("approx_frequent_phrases")
+def test_frequent_phrases_are_all_found_and_none_is_in_the_lexicon(run, sample):
     exact = Counter(
         f"{first} {second}"
         for (content,) in sample.rows("SELECT content FROM assemble_text")
         for first, second in zip(content.split(), content.split()[1:])
     )
+    total = exact.total()
     known = {phrase for (phrase,) in sample.rows("SELECT phrase FROM entity_lexicon")}
-    found = dict(estimates.approx_frequent_phrases(spark, sample.folder).collect())
-    required = {phrase for phrase, n in exact.items() if n >= exact.total() / 2000} - known
-    allowed = {phrase for phrase, n in exact.items() if n >= exact.total() / 4000} - known
+    found = dict(run.rows)
+    required = {phrase for phrase, n in exact.items() if n >= total / 2000} - known
+    allowed = {phrase for phrase, n in exact.items() if n >= total / 4000} - known
     assert required and required <= set(found) <= allowed
-    assert all(0 <= exact[phrase] - n <= exact.total() / 16000 for phrase, n in found.items())
+    assert all(0 <= exact[phrase] - n <= total / 16000 for phrase, n in found.items())
 
 
 def test_a_small_summary_keeps_a_frequent_phrase_among_many_rare_ones(spark):
@@ -43,13 +45,14 @@ def test_a_small_summary_keeps_a_frequent_phrase_among_many_rare_ones(spark):
     assert 4500 * 7 / 8 <= n <= 4500
 
 
-def test_quantiles_stand_at_the_right_ranks(spark, sample):
+@of_job("approx_literature_quantiles")
+def test_quantiles_stand_at_the_right_ranks(run, sample):
     values = {
         "papers_per_gene": "SELECT count(*) FROM link_pairs GROUP BY gene_id",
         "genes_per_paper": "SELECT count(*) FROM link_pairs GROUP BY paper_id",
         "tokens_per_paper": "SELECT len(title_tokens) + len(abstract_tokens) FROM tokenize",
     }
-    found = estimates.approx_literature_quantiles(spark, sample.folder).collect()
+    found = run.rows
     assert len(found) == 18
     for metric, per_mille, amount in found:
         ordered = sorted(value for (value,) in sample.rows(values[metric]))
@@ -57,16 +60,18 @@ def test_quantiles_stand_at_the_right_ranks(spark, sample):
         assert amount in [v for rank, v in enumerate(ordered, 1) if abs(rank - target) <= slack]
 
 
-def test_most_similar_genes_are_found_and_no_others(spark, sample):
+@of_job("approx_similar_genes")
+def test_most_similar_genes_are_found_and_no_others(run, sample):
     exact = set(sample.rows("SELECT gene_a, gene_b, jaccard FROM similar_genes"))
-    found = estimates.approx_similar_genes(spark, sample.folder).collect()
+    found = run.rows
     assert set(found) <= exact
     assert len(found) == len(set(found)) >= 0.9 * len(exact)
 
 
-def test_nearly_all_name_matches_are_found_and_no_others(spark, sample):
+@of_job("approx_name_matches")
+def test_nearly_all_name_matches_are_found_and_no_others(run, sample):
     exact = set(sample.rows("SELECT * FROM name_matches"))
-    found = set(estimates.approx_name_matches(spark, sample.folder).collect())
+    found = set(run.rows)
     by_letters = {row for row in exact if not any(w in row[1].lower() for w in row[0].split())}
     assert found <= exact
     assert len(found) >= 0.95 * len(exact)

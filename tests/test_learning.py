@@ -1,5 +1,6 @@
 """Learned models, judged on held-out data by figures that the tests compute themselves."""
 
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,10 +11,10 @@ from nosomine.learning.vectors import nearest_neighbours
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.plans import models
 from nosomine.plans.corpus import Corpus
-from nosomine.sinks.tables import StoredTable
 from nosomine.storage import materialize
 from tests import small_corpus
-from tests.expected import assert_same_rows
+from tests.background import of_job
+from tests.expected import Expected, assert_same_rows
 
 HELD_OUT_WORDS = """
     SELECT * FROM (
@@ -22,10 +23,6 @@ HELD_OUT_WORDS = """
     WHERE token IS NOT NULL ORDER BY sentence_id, pos"""
 
 
-def stored(spark, folder, name):
-    return StoredTable(spark, f"{folder}/{name}").read().collect()
-
-
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:
@@ -33,17 +30,19 @@ def grouped(pairs):
     return groups
 
 
-def test_tagger_accuracy(spark, sample, tmp_path):
-    predicted = sorted(models.learned_pos_tagger(spark, sample.folder, str(tmp_path)).collect())
+@of_job("learned_pos_tagger")
+def test_tagger_accuracy(run, sample):
+    predicted = sorted(run.rows)
     truth = sample.rows(HELD_OUT_WORDS)
     assert [row[:3] for row in predicted] == [row[:3] for row in truth]
     accuracy = np.mean([said[3] == word[3] for said, word in zip(predicted, truth) if word[3]])
     assert accuracy >= 0.94
-    assert stored(spark, tmp_path, "tagger_quality")[0].accuracy == pytest.approx(accuracy)
+    assert run.table("tagger_quality")[0].accuracy == pytest.approx(accuracy)
 
 
-def test_recognizer_f1_and_well_formed_labels(spark, sample, tmp_path):
-    predicted = sorted(models.learned_entity_tagger(spark, sample.folder, str(tmp_path)).collect())
+@of_job("learned_entity_tagger")
+def test_recognizer_f1_and_well_formed_labels(run, sample):
+    predicted = sorted(run.rows)
     labels = {(row.sentence_id, row.pos): row.predicted_entity for row in predicted}
     for (sentence, pos), label in labels.items():
         assert label in annotators.ENTITY_LABELS
@@ -56,15 +55,16 @@ def test_recognizer_f1_and_well_formed_labels(spark, sample, tmp_path):
     hits = 2 * outcomes[True, True]
     f1 = hits / (hits + outcomes[True, False] + outcomes[False, True])
     assert f1 >= 0.8
-    assert stored(spark, tmp_path, "recognizer_quality")[0].f1 == pytest.approx(f1)
+    assert run.table("recognizer_quality")[0].f1 == pytest.approx(f1)
 
 
-def test_null_words_and_labels_are_skipped(spark, small):
+def test_null_words_and_labels_are_skipped_and_break_a_name(spark, small):
     training, held_out = annotators.split_sentences(Corpus(spark, small.folder).sentences)
-    predicted = annotators.predict_entities(annotators.train_recognizer(training), held_out)
+    always_inside = annotators.train_recognizer(training.where("entity IS NULL OR token = 'asthma'"))
+    assert always_inside.labels == ["I-DISEASE"]
+    predicted = annotators.predict_entities(always_inside, held_out)
     labels = dict(predicted.select("pos", "predicted_entity").collect())
-    assert set(labels) == {1, 3, 4}
-    assert labels[1] == labels[3] == "B-DISEASE"
+    assert labels == {1: "B-DISEASE", 3: "B-DISEASE", 4: "I-DISEASE"}
 
 
 def test_context_decides_between_the_labels_of_one_token(spark, tmp_path):
@@ -75,28 +75,34 @@ def test_context_decides_between_the_labels_of_one_token(spark, tmp_path):
     assert_same_rows(predicted.collect(), rows)
 
 
-def test_learned_models_confirm_about_as_much_as_the_lexicons(spark, sample):
-    report = models.learned_model_report(spark, sample.folder).collect()
+@of_job("learned_model_report")
+def test_learned_models_confirm_about_as_much_as_the_lexicons(run, sample):
+    report = run.rows
     with_lexicons = sample.rows("SELECT * FROM association_report")
     assert_same_rows([row[:3] for row in report], [row[:3] for row in with_lexicons])
     assert sum(row.n_matches for row in report) >= 0.7 * sum(row[4] for row in with_lexicons)
     assert sum(row.n_candidates for row in report) <= 1.5 * sum(row[3] for row in with_lexicons)
 
 
-def test_discovered_names_are_new_to_the_lexicon_and_mostly_known_to_curators(spark, sample):
-    found = models.new_disease_name_discovery(spark, sample.folder).orderBy("place").collect()
+@of_job("new_disease_name_discovery")
+def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(run, sample):
+    found = sorted(run.rows, key=lambda row: row.place)
     listed = sample.rows("SELECT phrase FROM entity_lexicon WHERE label != 'CHEMICAL'")
     assert not {row.name for row in found} & {phrase for (phrase,) in listed}
     assert [row.place for row in found] == list(range(1, len(found) + 1))
     assert [row.n_papers for row in found] == sorted((row.n_papers for row in found), reverse=True)
-    phrases = sample.rows("SELECT phrase FROM lexicon_from_curated")
-    curated = {frozenset(phrase.split()) for (phrase,) in phrases}
-    assert sum(frozenset(row.name.split()) in curated for row in found[:30]) > 15
+    # The larger sample's sentences label most diseases; the curated table names only a few.
+    labelled = Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.1").rows(
+        """SELECT token FROM (SELECT unnest(words, recursive := true) FROM annotated_sentences)
+           GROUP BY token HAVING avg((entity LIKE '%DISEASE')::INTEGER) > 0.5"""
+    )
+    disease_words = {token for (token,) in labelled}
+    assert sum(disease_words.issuperset(row.name.split()) for row in found[:30]) >= 24
 
 
-def test_ranker_separates_confirmed_findings(spark, sample, tmp_path):
-    rows = models.learned_confirmation_ranker(spark, sample.folder, output_dir=str(tmp_path))
-    scored = rows.collect()
+@of_job("learned_confirmation_ranker")
+def test_ranker_separates_confirmed_findings(run, sample):
+    scored = run.rows
     labelled = sample.rows(
         """SELECT gene_id, disease, bool_or(score IS NOT NULL)
            FROM literature_evidence LEFT JOIN confirmed_evidence USING (gene_id, disease)
@@ -106,7 +112,7 @@ def test_ranker_separates_confirmed_findings(spark, sample, tmp_path):
     chances = grouped(row[2:] for row in scored)
     area = (np.sign(np.subtract.outer(chances[True], chances[False])).mean() + 1) / 2
     assert area >= 0.65
-    assert stored(spark, tmp_path, "ranker_quality") == [(pytest.approx(area),)]
+    assert run.table("ranker_quality") == [(pytest.approx(area),)]
 
 
 def test_ranker_features_ignore_the_names_of_held_out_genes(spark):
@@ -125,8 +131,9 @@ def test_ranker_features_ignore_the_names_of_held_out_genes(spark):
     assert_same_rows(features("1"), features("105"))
 
 
-def test_recommender_beats_popularity(spark, sample, tmp_path):
-    rows = models.learned_disease_recommender(spark, sample.folder, str(tmp_path)).collect()
+@of_job("learned_disease_recommender")
+def test_recommender_beats_popularity(run, sample):
+    rows = run.rows
     pairs = sample.rows(
         """SELECT gene_id, disease_id, bool_and(coalesce(first_year, 0) >= 2024)
            FROM curated_claims WHERE disease_id IS NOT NULL GROUP BY ALL"""
@@ -146,7 +153,7 @@ def test_recommender_beats_popularity(spark, sample, tmp_path):
         for disease in [other for other in popular if other not in seen[gene]][:10]
     )
     assert hits >= 2 * baseline
-    assert stored(spark, tmp_path, "recommender_quality") == [(len(later), hits, baseline)]
+    assert run.table("recommender_quality") == [(len(later), hits, baseline)]
 
 
 def test_recommendations_are_the_best_of_all_blocks(spark):
@@ -166,8 +173,9 @@ def test_recommendations_are_the_best_of_all_blocks(spark):
     )
 
 
-def test_the_papers_of_a_gene_share_topics(spark, sample, tmp_path):
-    rows = models.paper_topics(spark, sample.folder, output_dir=str(tmp_path)).collect()
+@of_job("paper_topics")
+def test_the_papers_of_a_gene_share_topics(run, sample):
+    rows = run.rows
     sizes = sample.rows("SELECT paper_id, n_words FROM assemble_text WHERE n_words > 0")
     assert_same_rows([row[:2] for row in rows], sizes)
     topic_of = {row.paper_id: row.topic for row in rows}
@@ -181,9 +189,9 @@ def test_the_papers_of_a_gene_share_topics(spark, sample, tmp_path):
     within = np.mean([agreement(topics) for topics in per_gene.values() if len(topics) >= 5])
     overall = agreement(topic_of.values())
     assert within >= 3 * overall
-    reported = stored(spark, tmp_path, "topic_agreement")
+    reported = run.table("topic_agreement")
     assert_same_rows(reported, [("gene", within), ("corpus", overall)])
-    assert {row.topic for row in stored(spark, tmp_path, "topic_words")} >= set(topic_of.values())
+    assert {row.topic for row in run.table("topic_words")} >= set(topic_of.values())
 
 
 def test_diseases_used_alike_are_neighbours_whatever_their_spelling(spark, tmp_path):
@@ -214,7 +222,7 @@ def test_the_neighbour_index_finds_nearly_all_true_neighbours(spark):
         [(str(key), list(range(16)), point.tolist()) for key, point in enumerate(points)],
         "key string, dims array<int>, weights array<double>",
     )
-    found = nearest_neighbours(materialize(vectors), 16, 3, cluster_size=30, n_probes=4)
+    found = nearest_neighbours(materialize(vectors), 3, cluster_size=30, n_probes=4)
     nearest = np.argsort(-points @ points.T)[:, 1:4]
     wanted = {(str(key), str(other)) for key, others in enumerate(nearest) for other in others}
     assert len(wanted & set(found.select("key", "neighbour").collect())) >= 0.95 * len(wanted)

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition gives the same rows as that definition."""
 
+import shutil
+
 import pytest
 
 from nosomine.cli import JOBS
@@ -36,6 +38,17 @@ NEED_CARE_WHEN_EMPTY = [
 ]
 
 
+@pytest.fixture(scope="module")
+def mixed(sample, tmp_path_factory):
+    """The generated tables together with the hand-written rows, whose numeric ids are moved up."""
+    folder = tmp_path_factory.mktemp("mixed")
+    for table, rows in small_corpus.TABLES.items():
+        moved = [(key + 10**9 if isinstance(key, int) else key, *rest) for key, *rest in rows]
+        small_corpus.add_file(folder, table, moved)
+        shutil.copy(f"{sample.folder}/{table}.parquet", folder / f"{table}.parquet")
+    return Expected(str(folder))
+
+
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     no_rows = dict.fromkeys(small_corpus.TABLES, [])
@@ -47,14 +60,8 @@ def running(request, spark, tables):
 
 
 @pytest.fixture(scope="module")
-def on_sample(request, spark, sample):
-    with running(request, spark, sample) as results:
-        yield results
-
-
-@pytest.fixture(scope="module")
-def on_small(request, spark, small):
-    with running(request, spark, small) as results:
+def on_mixed(request, spark, mixed):
+    with running(request, spark, mixed) as results:
         yield results
 
 
@@ -71,15 +78,10 @@ def on_empty(request, spark, empty):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_generated_tables(on_sample, sample, name):
-    result = on_sample[name].result()
+def test_on_generated_and_odd_rows(on_mixed, mixed, name):
+    result = on_mixed[name].result()
     assert len(result) > 0
-    sample.check(result, name)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(on_small, small, name):
-    small.check(on_small[name].result(), name)
+    mixed.check(result, name)
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
