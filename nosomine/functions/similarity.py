@@ -12,7 +12,7 @@ from nosomine.functions.text import SEPARATORS
 
 
 def name_form(name: str) -> Column:
-    """The form of a name. Code points 128 to 255 are deleted first, so accents do not split words."""
+    """The form of a name. Code points 128 to 255 are deleted before it is split."""
     spaced = rf"regexp_replace(regexp_replace({name}, r'[\x80-\xff]', ''), r'{SEPARATORS}', ' ')"
     return F.expr(f"array_join(sort_array(array_distinct(split(lower(trim({spaced})), ' '))), ' ')")
 
@@ -34,7 +34,7 @@ def letter_signature(form: str) -> Column:
 
 
 def lowest_ratio(threshold: int) -> float:
-    """The least ``2 * common / (length_a + length_b)`` that can round up to a score."""
+    """The least ``2 * common / (length_a + length_b)`` that still gives this score."""
     return (threshold - 0.5) / 100
 
 

@@ -25,7 +25,7 @@ class Factors:
     """A trained model, as two tables.
 
     Attributes:
-        genes: ``gene_id``, ``features`` and the numbers of the diseases that the gene has, ``seen``.
+        genes: ``gene_id``, ``features`` and ``seen``, the numbers of the gene's diseases.
         diseases: ``disease_id``, ``features`` and ``disease_no``, from 1 by falling popularity.
     """
 
@@ -91,7 +91,7 @@ def recommend(factors: Factors, limit: int = 10, block_size: int = 100_000) -> D
 def hit_counts(
     recommended: DataFrame, held_out: DataFrame, factors: Factors, limit: int = 10
 ) -> DataFrame:
-    """How many held-out pairs the model recommends, and how many the most popular diseases would."""
+    """How many held-out pairs the model recommends, and how many popularity alone would."""
     numbered = join_lookup(held_out, factors.diseases.drop("features"), ["disease_id"], "left")
     unseen_place = "disease_no - size(filter(seen, other -> other < disease_no))"
     return (

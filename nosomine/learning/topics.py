@@ -65,7 +65,7 @@ def learn_topics(
 
 
 def agreement(topics: DataFrame, links: DataFrame, min_papers: int = 5) -> DataFrame:
-    """How often two papers have the same topic: within a ``gene`` on average, and in the ``corpus``.
+    """How often two papers share their topic: within a ``gene`` on average, and in the ``corpus``.
 
     Links play no part in learning, so a high first figure shows that the topics mean something.
     """

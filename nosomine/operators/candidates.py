@@ -20,7 +20,7 @@ def mentions_per_gene(slots: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def first_seen(gene_mentions: DataFrame) -> DataFrame:
-    """Each gene's distinct mentions, with the ``slot`` and ``start_word`` where they first occur."""
+    """Each gene's distinct mentions, with the ``slot`` and ``start_word`` of the first."""
     # One number instead of a struct keeps this a hash aggregation.
     return (
         gene_mentions.groupBy("gene_id", "mention")

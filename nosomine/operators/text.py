@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.text import SEPARATORS, tokens
+from nosomine.operators.counting import count_by
 from nosomine.operators.joins import fits_broadcast, join_lookup
 from nosomine.sources.tables import require_columns
 
@@ -30,7 +31,7 @@ NOUN_ENDINGS = (
 
 
 def conform_papers(papers: DataFrame, *extra: str) -> DataFrame:
-    """One row per paper: ``paper_id``, never-null ``title`` and ``abstract``, and ``extra`` columns."""
+    """One row per ``paper_id``: never-null ``title`` and ``abstract``, and ``extra`` columns."""
     require_columns(papers, "The paper table", "paper_id", "title", "abstract", *extra)
     return papers.selectExpr(
         "string(paper_id) AS paper_id",
@@ -53,7 +54,7 @@ def token_rows(papers: DataFrame) -> DataFrame:
     """Split titles and abstracts into token rows."""
     return (
         papers.selectExpr("paper_id", "posexplode(array(title, abstract)) AS (field, text)")
-        .selectExpr("paper_id", "field", f"posexplode(split(text, r'{SEPARATORS}')) AS (seq, token)")
+        .selectExpr("* EXCEPT (text)", f"posexplode(split(text, r'{SEPARATORS}')) AS (seq, token)")
         .where("token != ''")
     )
 
@@ -202,5 +203,5 @@ def assemble(arrays: DataFrame) -> DataFrame:
 
 def vocabulary(papers: DataFrame, word_lists: WordLists) -> DataFrame:
     """Each lower-cased ``token`` that is no stop word, its ``lemma`` and its occurrences ``n``."""
-    counts = token_rows(papers).groupBy(F.expr("lower(token) AS token")).agg(F.expr("count(*) AS n"))
+    counts = count_by(token_rows(papers).selectExpr("lower(token) AS token"), "token", "n")
     return word_lists.add_lemmas(counts).select("token", "lemma", "n")

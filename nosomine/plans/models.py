@@ -85,7 +85,7 @@ def learned_model_report(
 def new_disease_name_discovery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Rank the disease names that a trained recognizer finds in the corpus and the lexicon lacks."""
+    """Rank the disease names that a trained recognizer finds in papers and the lexicon lacks."""
     corpus = Corpus(spark, data_dir, settings)
     mentions = _learned_miner(corpus, corpus.reader).mentions(corpus.papers)
     return annotators.unlisted_names(mentions, corpus.miner)

@@ -1,8 +1,8 @@
 WITH tested AS (
     SELECT gene_id, disease, n_papers AS k, a, b, total
     FROM literature_evidence
-    JOIN (SELECT gene_id, count(*) AS a FROM link_pairs JOIN paper_times USING (paper_id) GROUP BY 1)
-        USING (gene_id)
+    JOIN (SELECT gene_id, count(*) AS a
+          FROM link_pairs JOIN paper_times USING (paper_id) GROUP BY 1) USING (gene_id)
     JOIN (SELECT disease, count(*) AS b FROM paper_diseases GROUP BY 1) USING (disease)
     JOIN (SELECT count(*) AS total FROM paper_times) ON n_papers >= 3 AND n_papers * total > a * b
 ), terms AS (

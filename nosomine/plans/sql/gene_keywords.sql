@@ -7,7 +7,8 @@ WITH counted AS (
     FROM counted JOIN (SELECT count(DISTINCT gene_id) AS n_genes FROM counted) ON n_with < n_genes
 )
 SELECT gene_id,
-       row_number() OVER (PARTITION BY gene_id ORDER BY round(weight, 6) DESC, word)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY gene_id ORDER BY round(weight, 6) DESC, word)::INTEGER AS place,
        word, n, weight
 FROM weighted
 QUALIFY place <= 10

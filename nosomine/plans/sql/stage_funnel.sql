@@ -1,7 +1,8 @@
 WITH stages AS (
     SELECT gene_id, 1 AS stage FROM link_pairs
     UNION ALL SELECT gene_id, 2 FROM papers_for_genes
-    UNION ALL SELECT gene_id, 3 FROM papers_for_genes JOIN {{tokens_of papers_conform}} USING (paper_id)
+    UNION ALL SELECT gene_id, 3 FROM papers_for_genes
+        JOIN {{tokens_of papers_conform}} USING (paper_id)
     UNION ALL SELECT gene_id, 4 FROM papers_for_genes JOIN cleaned_tokens USING (paper_id)
     UNION ALL SELECT gene_id, 5 FROM papers_for_genes JOIN content_tokens USING (paper_id)
     UNION ALL SELECT gene_id, 6 FROM gene_mentions

@@ -1,7 +1,8 @@
 WITH naming AS (
     SELECT gene_id, paper_id,
            len(name) > 0 AND len(list_filter(
-               range(1, len(words) + 1), lambda i: words[i:i + len(name) - 1] = name)) > 0 AS is_named
+               range(1, len(words) + 1),
+               lambda i: words[i:i + len(name) - 1] = name)) > 0 AS is_named
     FROM link_pairs
     JOIN (SELECT gene_id, regexp_extract_all(symbol, '[\p{L}\p{N}_]+') AS name FROM gene_catalog)
         USING (gene_id)

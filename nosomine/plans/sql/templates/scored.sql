@@ -13,7 +13,8 @@ WITH sets AS (
            len(a) = 0 OR len(b) = 0 AS is_blank
     FROM (SELECT *, list_filter(a, lambda word: word IN b) AS shared FROM sets)
 ), possible AS MATERIALIZED (
-    SELECT *, length(x) + length(y) AS total, 200 * i / (i + least(length(x), length(y))) AS by_words
+    SELECT *, length(x) + length(y) AS total,
+           200 * i / (i + least(length(x), length(y))) AS by_words
     FROM rewritten
     WHERE is_blank OR greatest(by_words, 100 - 100 * {{fewest_edits x y}} / total) >= $2 - 1
 ), exact AS MATERIALIZED (

@@ -28,7 +28,7 @@ def token_set_score(left: str, right: str) -> int:
 
 
 def lookalike_names(seed: int, count: int) -> list[str]:
-    """Distinct names made of a few misspelled words, so that many pairs score near any threshold."""
+    """Distinct names of a few misspelled words, so that many pairs score near any threshold."""
     chance = random.Random(seed)
     words = ["tumor", "sarcoma", "carcinoma", "acute", "lung", "β", "2", "aaaa", "Leukemia"]
 

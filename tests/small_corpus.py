@@ -182,7 +182,8 @@ TABLES = {
     ],
     "tag_lexicon": [("acute", "JJ"), ("protein", "NN")],
     "entity_lexicon": [
-        *((word, "DISEASE") for word in "cancer cancer tumour inflammation asthma melanoma".split()),
+        *((word, "DISEASE") for word in "cancer tumour inflammation asthma melanoma".split()),
+        ("cancer", "DISEASE"),
         ("breast cancer", "DISEASE"),
         ("acute asthma", "DISEASE"),
         ("obesity", "DESEASE"),

@@ -60,7 +60,8 @@ def test_recognizer_f1_and_well_formed_labels(run, sample):
 
 def test_null_words_and_labels_are_skipped_and_break_a_name(spark, small):
     training, held_out = annotators.split_sentences(Corpus(spark, small.folder).sentences)
-    always_inside = annotators.train_recognizer(training.where("entity IS NULL OR token = 'asthma'"))
+    few = training.where("entity IS NULL OR token = 'asthma'")
+    always_inside = annotators.train_recognizer(few)
     assert always_inside.labels == ["I-DISEASE"]
     predicted = annotators.predict_entities(always_inside, held_out)
     labels = dict(predicted.select("pos", "predicted_entity").collect())

@@ -104,6 +104,7 @@ def test_crowded_genes_are_searched_and_keep_to_their_own_names(spark):
 def test_close_spellings_are_found_once_each(spark):
     forms = [name for name in lookalike_names(3, 300) if name]
     found = close_spellings(of_gene(spark, "form", a=forms), 0.9).collect()
-    wanted = [(a, b) for a, b in combinations(forms, 2) if 20 * common_length(a, b) >= 9 * len(a + b)]
+    pairs = combinations(forms, 2)
+    wanted = [(a, b) for a, b in pairs if 20 * common_length(a, b) >= 9 * len(a + b)]
     assert len(wanted) > 20
     assert_same_rows(map(sorted, found), wanted)

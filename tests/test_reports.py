@@ -18,7 +18,7 @@ def delivered(spark, small, tmp_path_factory):
 
 
 def test_report_has_a_row_for_every_typed_id(spark, delivered):
-    unknown = [(typed, None, "unknown_gene", 0, 0, None) for typed in ("999", " 1", "01", "", "old1")]
+    unknown = ("999", " 1", "01", "", "old1")
     assert_same_rows(
         StoredTable(spark, f"{delivered}/report").read().collect(),
         [
@@ -26,7 +26,7 @@ def test_report_has_a_row_for_every_typed_id(spark, delivered):
             ("2", "C/Dβ", "ok", 4, 1, 25.0),
             ("3", "", "no_papers", 0, 0, None),
             ("4", "", "ok", 0, 0, None),
-            *unknown,
+            *((typed, None, "unknown_gene", 0, 0, None) for typed in unknown),
         ],
     )
 

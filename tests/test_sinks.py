@@ -87,5 +87,5 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
-    assert [shared_folder(configured)] == chosen == ["hdfs:///work"]
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
+    assert [shared_folder(session)] == chosen == ["hdfs:///work"]

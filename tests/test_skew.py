@@ -35,9 +35,8 @@ def plan_of(capsys):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(sides, how):
     facts, details = sides
-    assert_same_rows(
-        join_lookup(facts, details, ["key"], how).collect(), facts.join(details, "key", how).collect()
-    )
+    plain = facts.join(details, "key", how)
+    assert_same_rows(join_lookup(facts, details, ["key"], how).collect(), plain.collect())
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(sides):

@@ -136,5 +136,5 @@ def test_a_collocation_takes_its_count_from_both_words(spark):
     assert found.collect() == [("breast cancer", 12)]
     assert_same_rows(
         weighted_terms(lists, stop_words, limit=5).select("term", "weight").collect(),
-        [("breast cancer", 1.0), *((w, 1 / 12) for w in ("abscess", "abscesss", "cancer", "cysts"))],
+        [("breast cancer", 1.0), *((w, 1 / 12) for w in "abscess abscesss cancer cysts".split())],
     )
