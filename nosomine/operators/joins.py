@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.session import shuffle_partitions
 from nosomine.storage import materialize
 
 BROADCAST_BYTES = "spark.nosomine.broadcastBytes"
@@ -98,7 +99,7 @@ def fan_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     The explicit count keeps adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
@@ -107,11 +108,6 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename the columns, apart from ``keep``, for one side of a self-join."""
     return rows.toDF(*(name if name in keep else f"{name}_{suffix}" for name in rows.columns))
@@ -131,7 +127,7 @@ def _key_counts(rows: DataFrame, keys: Sequence[str], n_left: int, n_right: int)
 
 def _grid(counts: DataFrame, side_rows: int) -> DataFrame:
     """How many tile rows and tile columns each large key gets: 16 bytes per key."""
-    most = 4 * shuffle_partitions(counts)
+    most = 4 * shuffle_partitions(counts.sparkSession)
 
     def cuts(count: str) -> str:
         return f"int(greatest(1, least(ceil(sum({count}) / {side_rows}), {most})))"

@@ -32,9 +32,9 @@ from nosomine.storage import materialize
 _SIGNATURE_WIDTH = 3
 _LENGTH_BAND_RATIO = 1.15
 
-# In practice, matching names have this much more of their summed length in common grams than
+# Nearly all matching names have this much more of their summed length in common grams than
 # their score guarantees, because differing letters tend to stand together.
-_USUAL_SURPLUS = 0.08
+_USUAL_SURPLUS = 0.06
 
 
 def search_names(

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import shuffle_partitions
+from nosomine.session import shuffle_partitions
 from nosomine.storage import materialize
 
 
@@ -26,7 +26,7 @@ def top_per_group(
         return numbered.where(f"{name} <= {limit}")
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = f"pmod(xxhash64({', '.join(order)}), {shuffle_partitions(rows)})"
+        salt = f"pmod(xxhash64({', '.join(order)}), {shuffle_partitions(rows.sparkSession)})"
         rows = cut(rows, [*keys, salt]).drop(name)
     return cut(rows, keys)
 

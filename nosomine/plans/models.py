@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nosomine.concurrency import concurrently
 from nosomine.learning import annotators, embeddings, ranker, recommender, topics
 from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_tagger
 from nosomine.learning.word_classifier import WordClassifier
@@ -72,14 +73,23 @@ def learned_model_report(
 ) -> DataFrame:
     """The main job with a tagger and a recognizer trained on all labelled sentences.
 
-    It needs neither lexicon, and writes the same outputs as ``association_report``.
+    It needs neither lexicon. Writes the outputs of ``association_report`` and the models ``tagger``
+    and ``recognizer``.
     """
     corpus = Corpus(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir)
     tagger = WordClassifier.train(annotators.sentence_words(corpus.sentences), "tag")
     reader = Reader(corpus.word_lists, annotators.as_tagger(tagger), settings)
-    miner = _learned_miner(corpus, reader)
+    recognizer = _recognizer_for(reader, corpus.sentences)
+    miner = Miner(reader, annotators.as_recognizer(recognizer))
     study = Study(corpus, corpus.genes_to_report(gene_ids), find_mentions=miner.mentions)
-    return deliver(study, output_dir)
+    report, _, _ = concurrently(
+        spark,
+        lambda: deliver(study, folder),
+        lambda: tagger.save(spark, f"{folder}/tagger"),
+        lambda: recognizer.save(spark, f"{folder}/recognizer"),
+    )
+    return report
 
 
 def new_disease_name_discovery(
@@ -87,7 +97,8 @@ def new_disease_name_discovery(
 ) -> DataFrame:
     """Rank the disease names that a trained recognizer finds in papers and the lexicon lacks."""
     corpus = Corpus(spark, data_dir, settings)
-    mentions = _learned_miner(corpus, corpus.reader).mentions(corpus.papers)
+    recognizer = annotators.as_recognizer(_recognizer_for(corpus.reader, corpus.sentences))
+    mentions = Miner(corpus.reader, recognizer).mentions(corpus.papers)
     return annotators.unlisted_names(mentions, corpus.miner)
 
 
@@ -161,9 +172,9 @@ def disease_embedding_neighbours(
     return embeddings.possible_synonyms(vectors)
 
 
-def _learned_miner(corpus: Corpus, reader: Reader) -> Miner:
-    words = annotators.as_filtered(annotators.sentence_words(corpus.sentences), reader)
-    return Miner(reader, annotators.as_recognizer(annotators.train_recognizer(words)))
+def _recognizer_for(reader: Reader, sentences: DataFrame) -> WordClassifier:
+    words = annotators.as_filtered(annotators.sentence_words(sentences), reader)
+    return annotators.train_recognizer(words)
 
 
 def _one_row(spark: SparkSession, numbers: Mapping[str, float | None]) -> DataFrame:

@@ -57,7 +57,7 @@ def raw_records_report(
 def disease_csv_sink(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write both lists of each requested gene that has papers as CSV, and read the folder back."""
+    """Write both lists of each requested, known gene as CSV, and read the folder back."""
     folder = f"{output_folder(spark, output_dir)}/lists"
     _export_requested(Corpus(spark, data_dir, settings), folder)
     return read_lists(spark, folder)
@@ -99,7 +99,7 @@ def deliver(study: Study, output_dir: str | None = None) -> DataFrame:
     report, _, _ = concurrently(
         corpus.spark,
         lambda: materialize(study.report),
-        lambda: write_lists(study.lists, study.mined_genes, f"{folder}/lists"),
+        lambda: write_lists(study.lists, study.known_genes, f"{folder}/lists"),
         lambda: publish(weighted_terms(study.lists, corpus.word_lists), folder, "term_weights"),
     )
     return publish(report, folder, "report")
@@ -107,4 +107,4 @@ def deliver(study: Study, output_dir: str | None = None) -> DataFrame:
 
 def _export_requested(corpus: Corpus, folder: str) -> None:
     study = Study(corpus, corpus.requested_genes)
-    write_lists(study.lists, study.mined_genes, folder)
+    write_lists(study.lists, study.known_genes, folder)

@@ -48,6 +48,11 @@ class Study:
         symbols = self.corpus.catalog.select("gene_id", "symbol")
         return materialize(self._requested.select("gene_id").join(symbols, "gene_id", "left"))
 
+    @computed_once
+    def known_genes(self) -> DataFrame:
+        """The requested genes that are in the catalog."""
+        return self.genes.where("symbol IS NOT NULL")
+
     @computed_once
     def slots(self) -> DataFrame:
         """The papers chosen for each gene."""
@@ -132,6 +137,4 @@ class Study:
         return candidates.gene_report(self.genes, mined, lists)
 
     def _of_studied_genes(self, rows: DataFrame) -> DataFrame:
-        if self._requested is None:
-            return rows
-        return of_genes(rows, self.genes.where("symbol IS NOT NULL"))
+        return rows if self._requested is None else of_genes(rows, self.known_genes)

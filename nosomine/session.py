@@ -4,10 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # None of these changes a result; the library also runs in a session built elsewhere.
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -20,4 +23,13 @@ SESSION_OPTIONS = {
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master, sizing and shared folder are left to the launcher."""
     merged = {**SESSION_OPTIONS, **(options or {})}
-    return SparkSession.builder.appName("nosomine").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("nosomine").config(map=merged).getOrCreate()
+    spark.conf.set(_PARTITIONS, shuffle_partitions(spark))
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of shuffle partitions, or the cores of a local session that has set none."""
+    if spark.conf.get(_PARTITIONS, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))

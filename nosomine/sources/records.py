@@ -18,9 +18,8 @@ _GENE_SCHEMA = """
         `Gene-commentary_properties` struct<`Gene-commentary` array<struct<
             `Gene-commentary_label` string, `Gene-commentary_text` string>>>>>>"""
 
-_LINK_SCHEMA = """
-    IdList array<struct<Id array<string>>>,
-    LinkSetDb array<struct<Link array<struct<Id array<string>>>>>"""
+# A link set stays markup: Spark's reader takes quadratic time to build a long array of elements.
+_LINK_SCHEMA = "IdList array<struct<Id array<string>>>, LinkSetDb array<string>"
 
 # Titles and sections are declared as strings, which keeps inline markup such as <i> in the text.
 ARTICLE_SCHEMA = """
@@ -38,9 +37,10 @@ ARTICLE_FIELDS = (
 # Spark's parser stops at the end of the root element, so what follows it is checked separately.
 _ENDS_WITH_ROOT = r"""(?sx)
     \A (?: [^<]++ | <!--.*?--> | <!DOCTYPE [^\[>]*+ \[ .*? \] \s*> | <[?!] )*+  # the prolog
-    < ([^\s/>]++) [^>]*+ >                                     # the start tag of the root
-    (?> (?<=/>) | .*? (?: </\1\s*> | <\1[\s>] .* </\1\s*> ) )  # up to its end tag
-    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                   # only blanks and comments remain
+    < ([^\s/>]++) [^>]*+ >                                                      # the root opens
+    (?> (?<=/>)                                                                 # and is empty,
+      | (?: [^<]++ | <(?! /? \1 [\s>] ) )*+ (?: </\1\s*> | .* </\1\s*> ) )      # or closes later
+    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                                    # nothing follows
 """
 
 
@@ -70,7 +70,12 @@ def parse_genes(records: DataFrame) -> DataFrame:
 
 def parse_links(records: DataFrame) -> DataFrame:
     """Add ``gene_id`` and ``paper_ids``: the first link set, most relevant paper first."""
-    linked = "flatten(array_compact(get(LinkSetDb, 0).Link.Id))"
+
+    def contents(tag: str, markup: str) -> str:
+        return f"regexp_extract_all({markup}, '(?s)<{tag}(?: [^>]*)?>(.*?)</{tag}>')"
+
+    links = contents("Link", "get(LinkSetDb, 0)")
+    linked = f"flatten(transform({links}, link -> {contents('Id', 'link')}))"
     fields = (
         "get(flatten(array_compact(IdList.Id)), 0) AS gene_id",
         f"coalesce(array_remove({linked}, ''), array()) AS paper_ids",

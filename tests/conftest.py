@@ -1,26 +1,23 @@
 """Sessions and data shared by all tests."""
 
-import inspect
 import os
+import shutil
 from collections.abc import Iterator
-from concurrent.futures import Future
-from types import SimpleNamespace
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from nosomine.cli import JOBS
 from nosomine.operators.joins import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from nosomine.session import build_session
-from nosomine.sinks.tables import StoredTable
 from tests import small_corpus
-from tests.background import run_ahead
 from tests.expected import Expected
+from tests.side_by_side import start_module_tests
 
 TEST_OPTIONS = {
     "spark.master": "local[*]",
-    "spark.sql.shuffle.partitions": "4",
-    "spark.default.parallelism": "4",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.default.parallelism": "2",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
@@ -40,6 +37,7 @@ def spark() -> Iterator[SparkSession]:
 def crowded_spark(spark: SparkSession) -> SparkSession:
     """A session in which nothing counts as small, so that few rows take the paths for many."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(SLICE_ROWS, "2")
     session.conf.set(TILE_ROWS, "2")
@@ -54,12 +52,6 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(scope="session")
-def sample() -> Expected:
-    """The generated tables at a small scale."""
-    return Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
-
-
 @pytest.fixture(scope="session")
 def small(tmp_path_factory: pytest.TempPathFactory) -> Expected:
     """The hand-written tables."""
@@ -67,22 +59,25 @@ def small(tmp_path_factory: pytest.TempPathFactory) -> Expected:
 
 
 @pytest.fixture(scope="session")
-def sample_runs(request, spark, sample, tmp_path_factory) -> Iterator[dict[str, Future]]:
-    root = tmp_path_factory.mktemp("runs")
-
-    def run_job(name: str) -> SimpleNamespace:
-        writes = "output_dir" in inspect.signature(JOBS[name]).parameters
-        options = {"output_dir": f"{root}/{name}"} if writes else {}
-        return SimpleNamespace(
-            rows=JOBS[name](spark, sample.folder, **options).collect(),
-            table=lambda table: StoredTable(spark, f"{root}/{name}/{table}").read().collect(),
-        )
-
-    with run_ahead(request, run_job) as runs:
-        yield runs
-
-
-@pytest.fixture
-def run(sample_runs: dict[str, Future], name: str) -> SimpleNamespace:
-    """The ``rows`` of the job ``name`` on the sample, and each ``table`` that it wrote."""
-    return sample_runs[name].result()
+def sample(tmp_path_factory: pytest.TempPathFactory) -> Expected:
+    """Generated tables together with the odd hand-written rows, whose numeric ids are moved up."""
+    generated = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    folder = tmp_path_factory.mktemp("sample")
+    for table, rows in small_corpus.TABLES.items():
+        moved = [(key + 10**9 if isinstance(key, int) else key, *rest) for key, *rest in rows]
+        small_corpus.add_file(folder, table, moved)
+        shutil.copy(f"{generated}/{table}.parquet", folder / f"{table}.parquet")
+    return Expected(str(folder))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[None]:
+    pool = ThreadPoolExecutor(8)
+    if not request.config.getoption("--one-at-a-time"):
+        start_module_tests(request, pool)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--one-at-a-time", action="store_true", help="run no tests in threads")

@@ -1,10 +1,12 @@
 """Expected rows from the SQL definitions, and comparison of unordered results."""
 
+import threading
 from collections.abc import Iterable, Mapping
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from nosomine.plans.definitions import SQL_FOLDER, dependencies, load_definitions
 from nosomine.sources.tables import SCHEMAS
@@ -19,27 +21,30 @@ class Expected:
         self.folder = folder
         self._definitions = definitions
         self._database = duckdb.connect()
+        self._lock = threading.Lock()
         self._computed: set[str] = set()
         for table in SCHEMAS:
             self._database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
 
-    def query(self, sql: str) -> duckdb.DuckDBPyRelation:
+    def table(self, sql: str) -> pa.Table:
         """Run SQL that may read any input table or definition."""
-        for name in dependencies("", {**self._definitions, "": sql}):
-            if name not in self._computed:
-                self._database.execute(f"CREATE TABLE {name} AS {self._definitions[name]}")
-                self._computed.add(name)
-        return self._database.sql(sql)
+        with self._lock:
+            for name in dependencies("", {**self._definitions, "": sql}):
+                if name not in self._computed:
+                    self._database.execute(f"CREATE TABLE {name} AS {self._definitions[name]}")
+                    self._computed.add(name)
+            return pa.table(self._database.sql(sql))
 
     def rows(self, sql: str) -> list[tuple]:
-        """The rows of ``query``."""
-        return self.query(sql).fetchall()
+        """The rows of ``table``."""
+        return _rows(self.table(sql))
 
-    def check(self, actual: pa.Table, name: str) -> None:
-        """Assert that a result has the columns, types and rows of the definition ``name``."""
-        wanted = pa.table(self.query(f"SELECT * FROM {name}"))
+    def check(self, result: DataFrame, name: str) -> int:
+        """Assert that a result has the columns, types and rows of a definition; count the rows."""
+        actual, wanted = result.toArrow(), self.table(f"SELECT * FROM {name}")
         assert _columns(actual) == _columns(wanted), f"{actual.schema} instead of {wanted.schema}"
-        assert_same_rows(zip(*actual.to_pydict().values()), zip(*wanted.to_pydict().values()))
+        assert_same_rows(_rows(actual), _rows(wanted))
+        return len(actual)
 
 
 def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
@@ -50,6 +55,10 @@ def assert_same_rows(actual: Iterable[tuple], wanted: Iterable[tuple]) -> None:
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -3,22 +3,23 @@
 from collections import Counter
 
 from nosomine.operators.sketches import frequent_pairs
-from tests.background import of_job
+from nosomine.plans import estimates
 
 
-@of_job("approx_disease_reach")
-def test_reach_is_close_to_the_true_counts(run, sample):
+def test_reach_is_close_to_the_true_counts(spark, sample):
+    result = estimates.approx_disease_reach(spark, sample.folder)
     exact = sample.rows(
         """SELECT disease, count(DISTINCT gene_id), count(DISTINCT paper_id)
            FROM paper_diseases JOIN gene_links USING (paper_id) GROUP BY disease"""
     )
-    for (name, *counts), (disease, *truth) in zip(sorted(run.rows), sorted(exact), strict=True):
+    estimated = sorted(result.collect())
+    for (name, *counts), (disease, *truth) in zip(estimated, sorted(exact), strict=True):
         assert name == disease
         assert all(abs(count - true) <= max(2, true / 20) for count, true in zip(counts, truth))
 
 
-@of_job("approx_frequent_phrases")
-def test_frequent_phrases_are_all_found_and_none_is_in_the_lexicon(run, sample):
+def test_frequent_phrases_are_all_found_and_none_is_in_the_lexicon(spark, sample):
+    result = estimates.approx_frequent_phrases(spark, sample.folder)
     exact = Counter(
         f"{first} {second}"
         for (content,) in sample.rows("SELECT content FROM assemble_text")
@@ -26,7 +27,7 @@ def test_frequent_phrases_are_all_found_and_none_is_in_the_lexicon(run, sample):
     )
     total = exact.total()
     known = {phrase for (phrase,) in sample.rows("SELECT phrase FROM entity_lexicon")}
-    found = dict(run.rows)
+    found = dict(result.collect())
     required = {phrase for phrase, n in exact.items() if n >= total / 2000} - known
     allowed = {phrase for phrase, n in exact.items() if n >= total / 4000} - known
     assert required and required <= set(found) <= allowed
@@ -45,14 +46,14 @@ def test_a_small_summary_keeps_a_frequent_phrase_among_many_rare_ones(spark):
     assert 4500 * 7 / 8 <= n <= 4500
 
 
-@of_job("approx_literature_quantiles")
-def test_quantiles_stand_at_the_right_ranks(run, sample):
+def test_quantiles_stand_at_the_right_ranks(spark, sample):
+    result = estimates.approx_literature_quantiles(spark, sample.folder)
     values = {
         "papers_per_gene": "SELECT count(*) FROM link_pairs GROUP BY gene_id",
         "genes_per_paper": "SELECT count(*) FROM link_pairs GROUP BY paper_id",
         "tokens_per_paper": "SELECT len(title_tokens) + len(abstract_tokens) FROM tokenize",
     }
-    found = run.rows
+    found = result.collect()
     assert len(found) == 18
     for metric, per_mille, amount in found:
         ordered = sorted(value for (value,) in sample.rows(values[metric]))
@@ -60,18 +61,18 @@ def test_quantiles_stand_at_the_right_ranks(run, sample):
         assert amount in [v for rank, v in enumerate(ordered, 1) if abs(rank - target) <= slack]
 
 
-@of_job("approx_similar_genes")
-def test_most_similar_genes_are_found_and_no_others(run, sample):
+def test_most_similar_genes_are_found_and_no_others(spark, sample):
+    result = estimates.approx_similar_genes(spark, sample.folder)
     exact = set(sample.rows("SELECT gene_a, gene_b, jaccard FROM similar_genes"))
-    found = run.rows
+    found = result.collect()
     assert set(found) <= exact
     assert len(found) == len(set(found)) >= 0.9 * len(exact)
 
 
-@of_job("approx_name_matches")
-def test_nearly_all_name_matches_are_found_and_no_others(run, sample):
+def test_nearly_all_name_matches_are_found_and_no_others(spark, sample):
+    result = estimates.approx_name_matches(spark, sample.folder)
     exact = set(sample.rows("SELECT * FROM name_matches"))
-    found = set(run.rows)
+    found = set(result.collect())
     by_letters = {row for row in exact if not any(w in row[1].lower() for w in row[0].split())}
     assert found <= exact
     assert len(found) >= 0.95 * len(exact)

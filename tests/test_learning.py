@@ -11,9 +11,9 @@ from nosomine.learning.vectors import nearest_neighbours
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.plans import models
 from nosomine.plans.corpus import Corpus
+from nosomine.sinks.tables import StoredTable
 from nosomine.storage import materialize
 from tests import small_corpus
-from tests.background import of_job
 from tests.expected import Expected, assert_same_rows
 
 HELD_OUT_WORDS = """
@@ -23,6 +23,10 @@ HELD_OUT_WORDS = """
     WHERE token IS NOT NULL ORDER BY sentence_id, pos"""
 
 
+def stored(spark, folder, name):
+    return StoredTable(spark, f"{folder}/{name}").read().collect()
+
+
 def grouped(pairs):
     groups = defaultdict(list)
     for key, value in pairs:
@@ -30,19 +34,19 @@ def grouped(pairs):
     return groups
 
 
-@of_job("learned_pos_tagger")
-def test_tagger_accuracy(run, sample):
-    predicted = sorted(run.rows)
+def test_tagger_accuracy(spark, sample, tmp_path):
+    result = models.learned_pos_tagger(spark, sample.folder, output_dir=str(tmp_path))
+    predicted = sorted(result.collect())
     truth = sample.rows(HELD_OUT_WORDS)
     assert [row[:3] for row in predicted] == [row[:3] for row in truth]
     accuracy = np.mean([said[3] == word[3] for said, word in zip(predicted, truth) if word[3]])
     assert accuracy >= 0.94
-    assert run.table("tagger_quality")[0].accuracy == pytest.approx(accuracy)
+    assert stored(spark, tmp_path, "tagger_quality")[0].accuracy == pytest.approx(accuracy)
 
 
-@of_job("learned_entity_tagger")
-def test_recognizer_f1_and_well_formed_labels(run, sample):
-    predicted = sorted(run.rows)
+def test_recognizer_f1_and_well_formed_labels(spark, sample, tmp_path):
+    result = models.learned_entity_tagger(spark, sample.folder, output_dir=str(tmp_path))
+    predicted = sorted(result.collect())
     labels = {(row.sentence_id, row.pos): row.predicted_entity for row in predicted}
     for (sentence, pos), label in labels.items():
         assert label in annotators.ENTITY_LABELS
@@ -55,7 +59,7 @@ def test_recognizer_f1_and_well_formed_labels(run, sample):
     hits = 2 * outcomes[True, True]
     f1 = hits / (hits + outcomes[True, False] + outcomes[False, True])
     assert f1 >= 0.8
-    assert run.table("recognizer_quality")[0].f1 == pytest.approx(f1)
+    assert stored(spark, tmp_path, "recognizer_quality")[0].f1 == pytest.approx(f1)
 
 
 def test_null_words_and_labels_are_skipped_and_break_a_name(spark, small):
@@ -76,18 +80,18 @@ def test_context_decides_between_the_labels_of_one_token(spark, tmp_path):
     assert_same_rows(predicted.collect(), rows)
 
 
-@of_job("learned_model_report")
-def test_learned_models_confirm_about_as_much_as_the_lexicons(run, sample):
-    report = run.rows
+def test_learned_models_confirm_about_as_much_as_the_lexicons(spark, sample):
+    result = models.learned_model_report(spark, sample.folder)
+    report = result.collect()
     with_lexicons = sample.rows("SELECT * FROM association_report")
     assert_same_rows([row[:3] for row in report], [row[:3] for row in with_lexicons])
     assert sum(row.n_matches for row in report) >= 0.7 * sum(row[4] for row in with_lexicons)
     assert sum(row.n_candidates for row in report) <= 1.5 * sum(row[3] for row in with_lexicons)
 
 
-@of_job("new_disease_name_discovery")
-def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(run, sample):
-    found = sorted(run.rows, key=lambda row: row.place)
+def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(spark, sample):
+    result = models.new_disease_name_discovery(spark, sample.folder)
+    found = sorted(result.collect(), key=lambda row: row.place)
     listed = sample.rows("SELECT phrase FROM entity_lexicon WHERE label != 'CHEMICAL'")
     assert not {row.name for row in found} & {phrase for (phrase,) in listed}
     assert [row.place for row in found] == list(range(1, len(found) + 1))
@@ -101,9 +105,9 @@ def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(run, sample):
     assert sum(disease_words.issuperset(row.name.split()) for row in found[:30]) >= 24
 
 
-@of_job("learned_confirmation_ranker")
-def test_ranker_separates_confirmed_findings(run, sample):
-    scored = run.rows
+def test_ranker_separates_confirmed_findings(spark, sample, tmp_path):
+    result = models.learned_confirmation_ranker(spark, sample.folder, output_dir=str(tmp_path))
+    scored = result.collect()
     labelled = sample.rows(
         """SELECT gene_id, disease, bool_or(score IS NOT NULL)
            FROM literature_evidence LEFT JOIN confirmed_evidence USING (gene_id, disease)
@@ -113,7 +117,7 @@ def test_ranker_separates_confirmed_findings(run, sample):
     chances = grouped(row[2:] for row in scored)
     area = (np.sign(np.subtract.outer(chances[True], chances[False])).mean() + 1) / 2
     assert area >= 0.65
-    assert run.table("ranker_quality") == [(pytest.approx(area),)]
+    assert stored(spark, tmp_path, "ranker_quality") == [(pytest.approx(area),)]
 
 
 def test_ranker_features_ignore_the_names_of_held_out_genes(spark):
@@ -132,9 +136,9 @@ def test_ranker_features_ignore_the_names_of_held_out_genes(spark):
     assert_same_rows(features("1"), features("105"))
 
 
-@of_job("learned_disease_recommender")
-def test_recommender_beats_popularity(run, sample):
-    rows = run.rows
+def test_recommender_beats_popularity(spark, sample, tmp_path):
+    result = models.learned_disease_recommender(spark, sample.folder, output_dir=str(tmp_path))
+    rows = result.collect()
     pairs = sample.rows(
         """SELECT gene_id, disease_id, bool_and(coalesce(first_year, 0) >= 2024)
            FROM curated_claims WHERE disease_id IS NOT NULL GROUP BY ALL"""
@@ -154,7 +158,7 @@ def test_recommender_beats_popularity(run, sample):
         for disease in [other for other in popular if other not in seen[gene]][:10]
     )
     assert hits >= 2 * baseline
-    assert run.table("recommender_quality") == [(len(later), hits, baseline)]
+    assert stored(spark, tmp_path, "recommender_quality") == [(len(later), hits, baseline)]
 
 
 def test_recommendations_are_the_best_of_all_blocks(spark):
@@ -174,9 +178,9 @@ def test_recommendations_are_the_best_of_all_blocks(spark):
     )
 
 
-@of_job("paper_topics")
-def test_the_papers_of_a_gene_share_topics(run, sample):
-    rows = run.rows
+def test_the_papers_of_a_gene_share_topics(spark, sample, tmp_path):
+    result = models.paper_topics(spark, sample.folder, output_dir=str(tmp_path))
+    rows = result.collect()
     sizes = sample.rows("SELECT paper_id, n_words FROM assemble_text WHERE n_words > 0")
     assert_same_rows([row[:2] for row in rows], sizes)
     topic_of = {row.paper_id: row.topic for row in rows}
@@ -190,9 +194,9 @@ def test_the_papers_of_a_gene_share_topics(run, sample):
     within = np.mean([agreement(topics) for topics in per_gene.values() if len(topics) >= 5])
     overall = agreement(topic_of.values())
     assert within >= 3 * overall
-    reported = run.table("topic_agreement")
+    reported = stored(spark, tmp_path, "topic_agreement")
     assert_same_rows(reported, [("gene", within), ("corpus", overall)])
-    assert {row.topic for row in run.table("topic_words")} >= set(topic_of.values())
+    assert {row.topic for row in stored(spark, tmp_path, "topic_words")} >= set(topic_of.values())
 
 
 def test_diseases_used_alike_are_neighbours_whatever_their_spelling(spark, tmp_path):

@@ -1,12 +1,9 @@
 """Every query that has a SQL definition gives the same rows as that definition."""
 
-import shutil
-
 import pytest
 
 from nosomine.cli import JOBS
 from tests import small_corpus
-from tests.background import run_ahead
 from tests.expected import DEFINITIONS, Expected
 
 DEFINED = [name for name in JOBS if name in DEFINITIONS]
@@ -38,61 +35,26 @@ NEED_CARE_WHEN_EMPTY = [
 ]
 
 
-@pytest.fixture(scope="module")
-def mixed(sample, tmp_path_factory):
-    """The generated tables together with the hand-written rows, whose numeric ids are moved up."""
-    folder = tmp_path_factory.mktemp("mixed")
-    for table, rows in small_corpus.TABLES.items():
-        moved = [(key + 10**9 if isinstance(key, int) else key, *rest) for key, *rest in rows]
-        small_corpus.add_file(folder, table, moved)
-        shutil.copy(f"{sample.folder}/{table}.parquet", folder / f"{table}.parquet")
-    return Expected(str(folder))
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     no_rows = dict.fromkeys(small_corpus.TABLES, [])
     return Expected(small_corpus.write(tmp_path_factory.mktemp("empty"), **no_rows))
 
 
-def running(request, spark, tables):
-    return run_ahead(request, lambda name: JOBS[name](spark, tables.folder).toArrow())
-
-
-@pytest.fixture(scope="module")
-def on_mixed(request, spark, mixed):
-    with running(request, spark, mixed) as results:
-        yield results
-
-
-@pytest.fixture(scope="module")
-def as_if_large(request, crowded_spark, small):
-    with running(request, crowded_spark, small) as results:
-        yield results
-
-
-@pytest.fixture(scope="module")
-def on_empty(request, spark, empty):
-    with running(request, spark, empty) as results:
-        yield results
-
-
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_generated_and_odd_rows(on_mixed, mixed, name):
-    result = on_mixed[name].result()
-    assert len(result) > 0
-    mixed.check(result, name)
+def test_on_generated_and_odd_rows(spark, sample, name):
+    assert sample.check(JOBS[name](spark, sample.folder), name) > 0
 
 
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
-def test_without_broadcasts_and_with_split_keys(as_if_large, small, name):
-    small.check(as_if_large[name].result(), name)
+def test_without_broadcasts_and_with_split_keys(crowded_spark, small, name):
+    small.check(JOBS[name](crowded_spark, small.folder), name)
 
 
 @pytest.mark.parametrize("name", NEED_CARE_WHEN_EMPTY)
-def test_on_empty_tables(on_empty, empty, name):
-    result = on_empty[name].result()
+def test_on_empty_tables(spark, empty, name):
+    result = JOBS[name](spark, empty.folder)
     if name in DEFINITIONS:
         empty.check(result, name)
     else:
-        assert len(result) == 0
+        assert result.collect() == []

@@ -13,7 +13,6 @@ from nosomine.streaming.links import CandidateLists, NovelAlerts
 from nosomine.streaming.papers import ArticleMentions, FreshGenePapers, WeeklyDiseases
 from nosomine.streaming.requests import RequestReports
 from tests import small_corpus
-from tests.background import run_ahead
 
 # Each stream's job, its input tables in order of arrival, and the table after whose write it stops.
 STREAMS = {
@@ -41,31 +40,20 @@ def stopping(job_type, fatal_table):
     return Stopping
 
 
-@pytest.fixture(scope="module")
-def interrupted(request, spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("streams")
-
-    def deliver_in_parts(name):
-        """Restart after each part, and stop in the middle of the last."""
-        job_type, arrivals, fatal_table = STREAMS[name]
-        inputs, output = root / name / "in", str(root / name / "out")
-        corpus = Corpus(spark, small_corpus.write(inputs, **dict.fromkeys(arrivals, [])))
-        for position, table in enumerate(arrivals):
-            part = slice(arrivals[:position].count(table), None, arrivals.count(table))
-            small_corpus.add_file(inputs, table, small_corpus.TABLES[table][part])
-            if position == len(arrivals) - 1:
-                with pytest.raises(StreamingQueryException, match="made-up power cut"):
-                    stopping(job_type, fatal_table)(corpus, output).catch_up()
-            result = job_type(corpus, output).catch_up()
-        return result.toArrow()
-
-    with run_ahead(request, deliver_in_parts) as results:
-        yield results
-
-
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stopped_stream_loses_and_doubles_nothing(interrupted, small, name):
-    small.check(interrupted[name].result(), name)
+def test_a_stopped_stream_loses_and_doubles_nothing(spark, small, tmp_path, name):
+    """Rows come in parts, with a restart after each and a stop in the middle of the last."""
+    job_type, arrivals, fatal_table = STREAMS[name]
+    inputs, output = tmp_path / "in", f"{tmp_path}/out"
+    corpus = Corpus(spark, small_corpus.write(inputs, **dict.fromkeys(arrivals, [])))
+    for position, table in enumerate(arrivals):
+        part = slice(arrivals[:position].count(table), None, arrivals.count(table))
+        small_corpus.add_file(inputs, table, small_corpus.TABLES[table][part])
+        if position == len(arrivals) - 1:
+            with pytest.raises(StreamingQueryException, match="made-up power cut"):
+                stopping(job_type, fatal_table)(corpus, output).catch_up()
+        result = job_type(corpus, output).catch_up()
+    small.check(result, name)
 
 
 def test_a_better_link_can_empty_a_candidate_list(spark, tmp_path):
@@ -99,11 +87,11 @@ def test_finished_batches_are_not_run_again(spark, small, tmp_path):
     files = set(tmp_path.rglob("*"))
     again = maintenance.batched_report(spark, small.folder, output_dir=str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
-    small.check(again.toArrow(), "resumed_gene_batch")
+    small.check(again, "resumed_gene_batch")
 
 
 def test_refreshing_twice_equals_refreshing_once(spark, small, tmp_path):
     corpus = Corpus(spark, small.folder)
     for _ in range(2):
         report = maintenance.Archive(corpus, str(tmp_path)).refresh()
-    small.check(report.toArrow(), "incremental_report_refresh")
+    small.check(report, "incremental_report_refresh")

@@ -41,6 +41,8 @@ def test_lists_are_in_order_of_first_mention_and_keep_repeats(delivered):
         "matches/gene-1.csv": ["breast cancer tumour", "cancer"],
         "candidates/gene-2.csv": ["melanoma cancer", "asthma", "cancer", "cancer"],
         "matches/gene-2.csv": ["asthma"],
+        "candidates/gene-3.csv": [],
+        "matches/gene-3.csv": [],
         "candidates/gene-4.csv": [],
         "matches/gene-4.csv": [],
     }

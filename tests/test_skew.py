@@ -15,7 +15,7 @@ FACTS = [("hot", 0)] * 200 + [("hot", 1), ("cold", 2), ("absent", 3), (None, 4),
 DETAILS = [("hot", "a"), ("hot", "b"), ("hot", "c"), ("cold", "d"), ("unused", "e"), (None, "f")]
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def sides(crowded_spark):
     return (
         crowded_spark.createDataFrame(FACTS, "key string, fact int"),
@@ -23,15 +23,6 @@ def sides(crowded_spark):
     )
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(sides, how):
     facts, details = sides
@@ -74,13 +65,15 @@ def test_rankings_equal_sorting(either_spark):
     assert_same_rows(top.collect(), [row for row in wanted if row[2] <= 7])
 
 
-def test_text_is_shuffled_once_and_mined_without_python(spark, sample, plan_of):
-    plan = plan_of(text.paper_diseases(spark, sample.folder))
+def test_text_is_shuffled_once_and_mined_without_python(spark, sample, capsys):
+    text.paper_diseases(spark, sample.folder).explain()
+    plan = capsys.readouterr().out
     assert len(re.findall(r"Exchange hashpartitioning\(paper_id", plan)) == 1
     assert not re.search("Python|Arrow|SortMergeJoin|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_links_are_cut_to_the_limit_before_they_are_shuffled_by_gene(spark, sample, plan_of):
-    plan = plan_of(ingest.top_papers_per_gene(spark, sample.folder))
+def test_links_are_cut_to_the_limit_before_they_are_shuffled_by_gene(spark, sample, capsys):
+    ingest.top_papers_per_gene(spark, sample.folder).explain()
+    plan = capsys.readouterr().out
     assert re.search(r"WindowGroupLimit .* 200, Partial", plan)
     assert "linked_at" not in plan

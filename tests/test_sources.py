@@ -38,6 +38,9 @@ def test_each_unusable_record_gets_the_first_reason_that_applies(spark):
         good: None,
         PROLOG + good + "\n<!-- done -->\n": None,
         "<!-- <Early> -->" + good: None,
+        '<!DOCTYPE Reply [<!ENTITY bold "<b>">]>' + good: None,
+        article("1", "No set around it"): None,
+        element("Envelope/Envelope", good): None,
         None: "empty",
         " \n\t ": "empty",
         "Gateway timed out": "malformed",
@@ -85,11 +88,12 @@ def test_genes_take_the_last_official_names_and_fall_back_on_defaults(spark):
 
 
 def test_links_come_from_the_first_set_in_order(spark):
-    many = [str(number) for number in range(20_000)]
+    many = [str(number) for number in range(200_000)]
     cases = {
         link_reply("1", ["9", "", " 8", "9"], ["7"]): ("1", ["9", " 8", "9"]),
         link_reply("2", [], ["7"]): ("2", []),
         link_reply("3"): ("3", []),
+        link_reply("5", ["&#55;&amp;<!-- 8 -->"]).replace("<Id>", '<Id v="1">'): ("5", ["7&"]),
         link_reply("4", many): ("4", many),
     }
     assert parsed(spark, parse_links, cases, "gene_id", "paper_ids") == cases
