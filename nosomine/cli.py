@@ -101,9 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     rows = JOBS[given.job](spark, **arguments)
     if given.save_rows:
-        table = StoredTable(spark, given.save_rows)
-        table.write(rows)
-        rows = table.read()
+        rows = StoredTable(spark, given.save_rows).write(rows)
     rows.show(given.show, truncate=False)
 
 

@@ -18,7 +18,8 @@ _MAX_MASK_CELLS = 1 << 22
 
 def common_subsequence(left: str, right: str) -> Column:
     """The length in code points of the longest common subsequence of two string columns."""
-    return F.arrow_udf(subsequence_lengths, IntegerType())(left, right)
+    # The mark keeps Spark from copying the call and its inputs into a filter on the result.
+    return F.arrow_udf(subsequence_lengths, IntegerType()).asNondeterministic()(left, right)
 
 
 def subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:

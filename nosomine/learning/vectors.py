@@ -30,11 +30,9 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
     """Gather distinct rows of ``key``, ``dim`` and ``weight`` into vectors of length 1."""
     return (
         entries.groupBy("key")
-        .agg(F.expr("sort_array(collect_list(struct(dim, weight))) AS entries"))
-        .selectExpr(
-            "key",
-            "entries",
-            "sqrt(aggregate(entries.weight, 0D, (sum, weight) -> sum + weight * weight)) AS norm",
+        .agg(
+            F.expr("sort_array(collect_list(struct(dim, weight))) AS entries"),
+            F.expr("sqrt(sum(CAST(weight * weight AS decimal(28, 14)))) AS norm"),
         )
         .selectExpr(
             "key",

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.statistics import percent
 from nosomine.operators.entities import GenericTerms
-from nosomine.operators.joins import fan_out, join_lookup
+from nosomine.operators.literature import join_to_slots
 
 
 def mentions_per_gene(slots: DataFrame, mentions: DataFrame) -> DataFrame:
     """Every mention in every chosen paper. The link alone ties a paper to a gene."""
-    return join_lookup(fan_out(slots, "gene_id"), mentions, ["paper_id"]).select(
+    return join_to_slots(slots, mentions).select(
         "gene_id", "slot", "paper_id", "start_word", "label", "mention"
     )
 

@@ -118,7 +118,7 @@ def naming_support(
     text = F.concat(spaced_tokens("title"), spaced_tokens("abstract"))
     pairs = join_lookup(distinct_links(links).drop("link_rank"), symbols, ["gene_id"])
     naming = (
-        SaltedFacts(pairs, ["paper_id"])
+        SaltedFacts(materialize(pairs), ["paper_id"], "gene_id")
         .join(papers.select("paper_id", text.alias("text")))
         .selectExpr("gene_id", "paper_id", "symbol != ' ' AND contains(text, symbol) AS names_gene")
     )

@@ -71,7 +71,7 @@ def walk_with_restart(
             "node", "neighbour", f"{1 - restart}D * weight / strength AS share"
         )
     )
-    salted = None if is_small else SaltedFacts(flows, ["node"])
+    salted = None if is_small else SaltedFacts(flows, ["node"], "neighbour")
     restarts = starts.selectExpr("node", f"{restart}D * start AS score")
     scores = starts.selectExpr("node", "start AS score")
     for step in range(1, steps + 1):

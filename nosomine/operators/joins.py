@@ -17,10 +17,10 @@ from nosomine.storage import materialize
 BROADCAST_BYTES = "spark.nosomine.broadcastBytes"
 SLICE_ROWS = "spark.nosomine.sliceRows"
 TILE_ROWS = "spark.nosomine.tileRows"
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 10_000, TILE_ROWS: 500}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 2000, TILE_ROWS: 500}
 
-# Only the heaviest keys are split, which bounds the broadcast list of them. Any other key has at
-# most this fraction's worth of the work and is joined whole.
+# Only this many of the heaviest keys are split, which bounds the broadcast list of them. Any other
+# key has a negligible share of the work and is joined whole.
 _MAX_SPLIT_KEYS = 100_000
 
 TILE = ["_tile_row", "_tile_column"]
@@ -47,7 +47,9 @@ def join_lookup(
     """
     if fits_broadcast(lookup) if is_small is None else is_small:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return SaltedFacts(facts, keys).join(lookup, how)
+    # Serial numbers also spread identical rows. Storing them keeps them stable under retries.
+    numbered = materialize(facts.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    return SaltedFacts(numbered, keys, "_serial").join(lookup, how).drop("_serial")
 
 
 def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -59,18 +61,19 @@ def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
 
 class SaltedFacts:
-    """Rows whose frequent keys are cut into slices, ready for any number of lookups."""
+    """Rows whose frequent keys are cut into slices, ready for any number of lookups.
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
-        # Serial numbers also spread identical rows. Storing them keeps them stable under retries.
-        numbered = materialize(facts.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    The rows are read twice. ``salt`` is a column that varies among the rows of one key.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], salt: str) -> None:
         self._keys = list(keys)
-        self._grid = _grid(_key_counts(numbered, keys, 1, 0), _limit(facts, SLICE_ROWS))
-        self._facts = _place(numbered, self._grid, keys, "row", "column").drop("_serial")
+        self._grid = _grid(_key_counts(facts, keys, 1, 0), _limit(facts, SLICE_ROWS))
+        self._facts = _place(facts, self._grid, keys, "row", [salt])
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join a table with few rows per key, copying them to each slice of their key."""
-        copies = _place(lookup, self._grid, self._keys, "column", "row")
+        copies = _place(lookup, self._grid, self._keys, "column", self._keys)
         return self._facts.join(copies, self._keys + TILE, how).drop(*TILE)
 
 
@@ -83,8 +86,8 @@ def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     counts = _key_counts(left, keys, 1, 0).union(_key_counts(right, keys, 0, 1))
     grid = _grid(counts, _limit(left, TILE_ROWS))
     return (
-        fan_out(_place(left, grid, keys, "row", "column"), *keys, *TILE),
-        fan_out(_place(right, grid, keys, "column", "row"), *keys, *TILE),
+        fan_out(_place(left, grid, keys, "row", left.columns), *keys, *TILE),
+        fan_out(_place(right, grid, keys, "column", right.columns), *keys, *TILE),
     )
 
 
@@ -143,16 +146,17 @@ def _grid(counts: DataFrame, side_rows: int) -> DataFrame:
 
 
 def _place(
-    rows: DataFrame, grid: DataFrame, keys: Sequence[str], split_by: str, copy_to: str
+    rows: DataFrame, grid: DataFrame, keys: Sequence[str], split_by: str, salt: Sequence[str]
 ) -> DataFrame:
     """Give each row one position along an axis of its key's grid, and all along the other."""
-    row_hash = f"xxhash64({', '.join(rows.columns)})"
+    copy_to = "column" if split_by == "row" else "row"
+    row_hash = f"xxhash64({', '.join(salt)})"
     return (
         rows.selectExpr("*", _key_hash(keys))
         .join(grid, "_key", "left")
         .selectExpr(
             *rows.columns,
-            f"int(pmod({row_hash}, coalesce(_{split_by}s, 1))) AS _tile_{split_by}",
+            f"coalesce(int(pmod({row_hash}, _{split_by}s)), 0) AS _tile_{split_by}",
             f"explode(sequence(0, coalesce(_{copy_to}s, 1) - 1)) AS _tile_{copy_to}",
         )
     )

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import SaltedFacts, fits_broadcast, join_lookup
+from nosomine.operators.joins import SaltedFacts, fan_out, fits_broadcast, join_lookup
 from nosomine.operators.ranking import top_per_group
 
 
@@ -44,9 +44,17 @@ def resolved_links(links: DataFrame, papers: DataFrame) -> DataFrame:
     return join_lookup(links, papers.select("paper_id"), ["paper_id"], "left_semi")
 
 
+def join_to_slots(slots: DataFrame, per_paper: DataFrame) -> DataFrame:
+    """Give each gene the rows of its chosen papers. Both tables should be materialized."""
+    if fits_broadcast(per_paper):
+        # Partitioning the slots by gene first saves shuffling the far larger result.
+        return fan_out(slots, "gene_id").join(F.broadcast(per_paper), "paper_id")
+    return SaltedFacts(slots, ["paper_id"], "gene_id").join(per_paper)
+
+
 def attach_text(slots: DataFrame, papers: DataFrame) -> DataFrame:
     """The title and abstract behind each slot. A missing paper leaves a gap."""
-    texts = SaltedFacts(slots, ["paper_id"]).join(papers)
+    texts = SaltedFacts(slots, ["paper_id"], "gene_id").join(papers)
     return texts.select("gene_id", "slot", "paper_id", "title", "abstract")
 
 

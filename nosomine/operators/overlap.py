@@ -147,15 +147,11 @@ class SimilarSets:
         with_itself = self._sets.where("n_holders > 1").selectExpr("owner", "owner")
         pairs = meetings.select("owner_a", "owner_b").union(with_itself).distinct()
         similar = materialize(
-            attach_both(pairs, self._sets.select("owner", "digest", "items"), "owner")
-            .selectExpr(
-                "digest_a",
-                "digest_b",
-                "bigint(size(array_intersect(items_a, items_b))) AS n_shared",
-                "size(items_a) + size(items_b) AS n_items",
-            )
-            .selectExpr("*", "n_shared / (n_items - n_shared) AS jaccard")
-            .where(f"jaccard >= {self._min_jaccard}D")
+            attach_both(pairs, self._sets.select("owner", "digest", "items", "size"), "owner")
+            .selectExpr("*", "bigint(size(array_intersect(items_a, items_b))) AS n_shared")
+            .where(f"n_shared >= {self._needed()}")
+            .selectExpr("*", "n_shared / (size_a + size_b - n_shared) AS jaccard")
+            .select("digest_a", "digest_b", "n_shared", "jaccard")
         )
         half = materialize(join_tiled(similar, suffixed(self._holders, "a"), ["digest_a"]))
         return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nosomine.operators.counting import count_by
 from nosomine.operators.joins import fan_out, fits_broadcast, join_lookup, join_tiled
+from nosomine.operators.literature import join_to_slots
 from nosomine.operators.overlap import overlapping_pairs
 from nosomine.operators.ranking import top_per_group
 from nosomine.storage import materialize
@@ -46,7 +47,7 @@ def keywords(slots: DataFrame, content: DataFrame, limit: int = 10) -> DataFrame
     """The words with the highest TF-IDF for each gene, whose papers together are one document."""
     per_paper = materialize(content.groupBy("paper_id", "token").agg(F.expr("count(*) AS n")))
     per_gene = materialize(
-        join_lookup(fan_out(slots, "gene_id"), per_paper, ["paper_id"])
+        join_to_slots(slots, per_paper)
         .groupBy("gene_id", F.expr("token AS word"))
         .agg(F.expr("sum(n) AS n"))
     )
@@ -81,7 +82,9 @@ def bridged_diseases(
         F.expr("count(*) AS n_bridges"), F.expr("sum(least(n_papers, n_together)) AS support")
     )
     known = evidence.select("gene_id", "disease")
-    new = join_lookup(reached, known, known.columns, "left_anti")
+    if fits_broadcast(known):
+        known = F.broadcast(known)
+    new = reached.join(known, ["gene_id", "disease"], "left_anti")
     return top_per_group(new, ["gene_id"], ["-n_bridges", "-support", "disease"], limit).select(
         "gene_id", "place", "disease", "n_bridges", "support"
     )

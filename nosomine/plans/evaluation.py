@@ -9,8 +9,7 @@ from nosomine.concurrency import concurrently
 from nosomine.operators import evaluation
 from nosomine.operators.audits import words_per_stage
 from nosomine.operators.counting import sum_by
-from nosomine.operators.joins import join_lookup
-from nosomine.operators.literature import distinct_links
+from nosomine.operators.literature import distinct_links, join_to_slots
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
@@ -93,7 +92,7 @@ def stage_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         lambda: study.matches,
         lambda: materialize(words_per_stage(study.chosen_papers, corpus.reader)),
     )
-    papers = join_lookup(study.slots, words, ["paper_id"])
+    papers = join_to_slots(study.slots, words)
     return sum_by(
         "gene_id",
         distinct_links(corpus.links).selectExpr("gene_id", "1 AS n_links"),

@@ -95,8 +95,8 @@ def papers_for_genes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The title and abstract behind each chosen link."""
-    slots = top_papers_per_gene(spark, data_dir, settings)
-    return literature.attach_text(slots, Corpus(spark, data_dir).papers)
+    corpus = Corpus(spark, data_dir, settings)
+    return literature.attach_text(Study(corpus).slots, corpus.papers)
 
 
 def genes_without_papers(

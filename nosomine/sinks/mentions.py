@@ -16,20 +16,20 @@ class MentionStore:
         self._table = StoredTable(spark, f"{folder}/mined_papers", ["paper_id"])
         self._find_mentions = find_mentions
 
-    def mine(self, papers: DataFrame) -> None:
-        """Mine these papers, replacing whatever was stored for them."""
+    def mine(self, papers: DataFrame) -> DataFrame:
+        """Mine these papers, replacing whatever was stored for them, and return their mentions."""
         marks = papers.select("paper_id")
-        self._table.merge(self._find_mentions(papers).unionByName(marks, allowMissingColumns=True))
+        found = self._find_mentions(papers).unionByName(marks, allowMissingColumns=True)
+        return self._table.merge(found).where("mention IS NOT NULL")
 
     def stored(self, papers: DataFrame) -> DataFrame:
         """The stored mentions of these papers."""
         return self._table.lookup(papers).where("mention IS NOT NULL")
 
     def mentions(self, papers: DataFrame) -> DataFrame:
-        """The mentions of these papers, after mining those that are new to the store."""
-        new = papers
-        if self._table.exists():
-            mined = self._table.lookup(papers).where("mention IS NULL")
-            new = papers.join(mined, "paper_id", "left_anti")
-        self.mine(new)
-        return self.stored(papers)
+        """The mentions of these papers, mining only those that are new to the store."""
+        if not self._table.exists():
+            return self.mine(papers)
+        known = self._table.lookup(papers)
+        new = papers.join(known.where("mention IS NULL"), "paper_id", "left_anti")
+        return self.mine(new).unionByName(known.where("mention IS NOT NULL"))

@@ -1,13 +1,13 @@
 """Parquet result tables that can be rewritten or merged into while they are being read."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nosomine.operators.joins import fits_broadcast, join_lookup
+from nosomine.operators.joins import SaltedFacts, fits_broadcast, join_lookup
 from nosomine.storage import matching_paths, materialize, output_folder
 
 _log = logging.getLogger(__name__)
@@ -34,66 +34,74 @@ class StoredTable:
         self._path = path
         self._keys = list(keys)
         self._max_changes = max_changes
-        self._schema: StructType | None = None
+        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._current_versions())
 
-    def write(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._add_version(rows, "full")
-        self._schema = rows.schema
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content, and return them as stored."""
+        return self._add_version(rows, "full")
 
-    def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows``; keys that are only in ``cleared`` lose theirs.
 
-        Repeating a merge changes nothing, which makes it safe to retry.
+        Returns ``rows`` as stored. Repeating a merge changes nothing, which makes it safe to retry.
         """
         versions = self._current_versions()
         if not versions:
-            self.write(rows)
-            return
+            return self.write(rows)
         key = f"struct({', '.join(self._keys)}) AS _replaces"
         changes = rows.selectExpr(key, "struct(*) AS _row")
         if cleared is not None:
             changes = changes.unionByName(cleared.selectExpr(key), allowMissingColumns=True)
-        self._add_version(changes, "changes")
+        stored = self._add_version(changes, "changes")
         if len(versions) >= self._max_changes:
             self.write(self.read())
+        return _new_rows(stored)
 
     def read(self) -> DataFrame:
         """The present content. The result is not affected by later writes."""
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"No table has been written to {self._path}")
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        full = reader.parquet(versions[0])
-        self._schema = full.schema
-        return self._with_changes(full, versions[1:]) if versions[1:] else full
+        return self._read(lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with some wanted row on ``keys``, by default the table's.
+        """The stored rows that agree with some wanted row on the table's keys, or on some of them.
 
         A small batch of wanted keys filters the scan, so the table is not shuffled.
         """
         distinct = materialize(wanted.select(*(keys or self._keys)).distinct())
-        return join_lookup(self.read(), distinct, distinct.columns, "left_semi")
-
-    def _with_changes(self, full: DataFrame, versions: list[str]) -> DataFrame:
-        changes = self._spark.read.parquet(*versions).selectExpr(
-            "_replaces.*",
-            "_row",
-            r"int(regexp_extract(_metadata.file_path, r'(\d+)-changes/[^/]+$')) AS _version",
-        )
-        keys = changes.columns[:-2]
+        is_small = fits_broadcast(distinct)
+
+        def restrict(rows: DataFrame) -> DataFrame:
+            found = join_lookup(rows, distinct, distinct.columns, "left_semi", is_small)
+            return found.select(*rows.columns)
+
+        return self._read(restrict)
+
+    def _read(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's rows from the newest version that has the key, after a filter on the keys."""
+        versions = self._current_versions()
+        if not versions:
+            raise FileNotFoundError(f"No table has been written to {self._path}")
+        full = self._open("full", versions[0])
+        if len(versions) == 1:
+            return restrict(full)
+
+        version = r"int(regexp_extract(_metadata.file_path, r'(\d+)-changes/[^/]+$')) AS _version"
+        changes = self._open("changes", *versions[1:])
+        keys = changes.schema["_replaces"].dataType.names
+        changes = restrict(changes.selectExpr("_replaces.*", "_row", version))
         newest = changes.groupBy(*keys).agg(F.expr("max(_version) AS _version"))
         is_small = fits_broadcast(newest)
-        untouched = join_lookup(full, newest, keys, "left_anti", is_small)
-        if len(versions) > 1:
+        if is_small:
+            untouched = restrict(full).join(F.broadcast(newest), keys, "left_anti")
+        else:
+            numbered = restrict(full.selectExpr("*", "_metadata.row_index AS _index"))
+            untouched = SaltedFacts(numbered, keys, "_index").join(newest, "left_anti")
+        if len(versions) > 2:
             changes = join_lookup(changes, newest, [*keys, "_version"], "left_semi", is_small)
-        replaced = changes.where("_row IS NOT NULL").select("_row.*")
-        return untouched.select(*full.columns).unionByName(replaced)
+        return untouched.select(*full.columns).unionByName(_new_rows(changes))
 
     def _current_versions(self) -> list[str]:
         """The newest complete full version and the complete changes after it."""
@@ -103,20 +111,31 @@ class StoredTable:
             current = [version] if version.endswith("-full") else [*current, version]
         return current
 
-    def _add_version(self, rows: DataFrame, kind: str) -> None:
+    def _add_version(self, rows: DataFrame, kind: str) -> DataFrame:
         """Write to a number after all earlier ones, finished or not."""
         taken = matching_paths(self._spark, f"{self._path}/[0-9]*-*")
         number = int(taken[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if taken else 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/{number:09d}-{kind}")
+        version = f"{self._path}/{number:09d}-{kind}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(version)
+        self._schemas[kind] = rows.schema
+        return self._open(kind, version)
+
+    def _open(self, kind: str, *versions: str) -> DataFrame:
+        """Read versions of one kind, without a job to infer the schema if it is known."""
+        reader = self._spark.read
+        if kind in self._schemas:
+            reader = reader.schema(self._schemas[kind])
+        return reader.parquet(*versions)
+
+
+def _new_rows(changes: DataFrame) -> DataFrame:
+    return changes.where("_row IS NOT NULL").select("_row.*")
 
 
 def publish(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
     """Write rows as the table ``name`` in an output folder, and return them as stored."""
     spark = rows.sparkSession
-    table = StoredTable(spark, f"{output_folder(spark, folder)}/{name}")
-    table.write(rows)
-    return table.read()
+    return StoredTable(spark, f"{output_folder(spark, folder)}/{name}").write(rows)
 
 
 def report_figures(figures: DataFrame, folder: str, name: str) -> None:

@@ -83,8 +83,7 @@ class NovelAlerts(StreamJob):
     def _add_support(self, arrived: DataFrame) -> DataFrame:
         """Store new supporting papers, and return all papers of the findings that they support."""
         if not self._support.exists():
-            self._support.write(arrived)
-            return self._support.read()
+            return self._support.write(arrived)
         arrived = materialize(arrived)
         known = arrived.unionByName(self._support.lookup(arrived))
         self._support.merge(_earliest(known, *FINDING, "paper_id"))
