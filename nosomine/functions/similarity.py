@@ -26,10 +26,10 @@ def word_signature(form: str) -> Column:
 
 def letter_signature(form: str) -> Column:
     """A low bit for the first occurrence of each letter and a high bit for the second."""
-    bit = "shiftleft(1L, ascii(letter) % 32)"
+    both_bits = f"shiftleft({(1 << 32) + 1}L, ascii(letter) & 31)"
+    available = f"(shiftleft(bits, 32) | {(1 << 32) - 1}L)"
     return F.expr(
-        f"""aggregate(split({form}, ''), 0L,
-                      (bits, letter) -> bits | {bit} | shiftleft(bits & {bit}, 32))"""
+        f"aggregate(split({form}, ''), 0L, (bits, letter) -> bits | ({both_bits} & {available}))"
     )
 
 

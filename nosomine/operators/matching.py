@@ -20,7 +20,8 @@ from nosomine.functions.similarity import (
     word_signature,
 )
 from nosomine.functions.subsequence import common_subsequence
-from nosomine.operators.joins import TILE, tile
+from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, suffixed, tile
+from nosomine.storage import materialize
 
 
 def score_within(
@@ -35,12 +36,10 @@ def score_within(
 
     With a ``threshold``, exactly the pairs that reach it are returned, and the join itself rejects
     nearly all others by their signatures. Keys with many rows are cut into tiles. ``condition``
-    restricts the pairs further. Both tables are read twice.
+    restricts the pairs further. Both tables are read several times.
     """
     columns = list(dict.fromkeys([*left.columns, *right.columns]))
-    left, right = tile(left, right, keys)
-    left = describe_forms(left.withColumn("form_a", name_form(names[0])), "_a")
-    right = describe_forms(right.withColumn("form_b", name_form(names[1])), "_b")
+    left, right = tile(*_with_descriptions(left, right, names), keys)
     pairs = left.join(right.hint("merge"), [*keys, *TILE]).where(condition)
     if threshold is None:
         return score_forms(pairs, columns)
@@ -51,6 +50,21 @@ def score_within(
     return score_forms(hopeful, columns).where(f"score >= {threshold}")
 
 
+def _with_descriptions(
+    left: DataFrame, right: DataFrame, names: tuple[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """Attach the described forms. Names recur under many keys, so each is described only once."""
+    texts = left.select(names[0]).union(right.select(names[1])).toDF("text").distinct()
+    described = materialize(describe_forms(texts.withColumn("form", name_form("text"))))
+    is_small = fits_broadcast(described)
+
+    def attach(rows: DataFrame, name: str, side: str) -> DataFrame:
+        lookup = suffixed(described, side, keep=["text"]).withColumnRenamed("text", name)
+        return join_lookup(rows, lookup, [name], is_small=is_small)
+
+    return attach(left, names[0], "a"), attach(right, names[1], "b")
+
+
 def describe_forms(rows: DataFrame, suffix: str = "") -> DataFrame:
     """Add the ``length`` and the signatures ``words`` and ``letters`` of the column ``form``."""
     form = f"form{suffix}"

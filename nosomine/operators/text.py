@@ -3,7 +3,7 @@
 Text is handled as *token rows*: ``paper_id``, ``field`` (0 for the title, 1 for the abstract),
 ``seq`` (rising within a field, with gaps) and ``token``. Dictionaries are tables joined to these
 rows. Papers are shuffled by id once, when copies are removed; with broadcast dictionaries every
-later step keeps that partitioning, so token rows never cross the network.
+step here keeps that partitioning, so token rows never cross the network.
 """
 
 from collections.abc import Sequence
@@ -66,7 +66,7 @@ class WordLists:
         self._words = word_lists
         self._lemmas = self._lemma_table()
         # A listed word gives at most three rows of the lemma table, each with two such words.
-        self._is_small = fits_broadcast(word_lists, growth=6)
+        self._is_small = fits_broadcast(word_lists, growth=6) or fits_broadcast(self._lemmas)
 
     def remove_stop_words(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose ``token`` is a stop word in lower case."""

@@ -45,13 +45,15 @@ def yearly_trends(dated_diseases: DataFrame, paper_dates: DataFrame) -> DataFram
 
 def keywords(slots: DataFrame, content: DataFrame, limit: int = 10) -> DataFrame:
     """The words with the highest TF-IDF for each gene, whose papers together are one document."""
-    per_paper = materialize(content.groupBy("paper_id", "token").agg(F.expr("count(*) AS n")))
+    per_paper = materialize(content.groupBy("paper_id").agg(F.expr("collect_list(token) AS words")))
+    documents = join_to_slots(slots, per_paper)
     per_gene = materialize(
-        join_to_slots(slots, per_paper)
-        .groupBy("gene_id", F.expr("token AS word"))
-        .agg(F.expr("sum(n) AS n"))
+        fan_out(documents, "gene_id")
+        .selectExpr("gene_id", "explode(words) AS word")
+        .groupBy("gene_id", "word")
+        .agg(F.expr("count(*) AS n"))
     )
-    n_genes = per_gene.select("gene_id").distinct().count()
+    n_genes = documents.select("gene_id").distinct().count()
     spread = materialize(count_by(per_gene, "word", "n_with").where(f"n_with < {n_genes}"))
     weighted = join_lookup(per_gene, spread, ["word"]).selectExpr(
         "*", f"n * ln({n_genes} / n_with) AS weight"

@@ -1,7 +1,7 @@
 """Parse the fetch logs, whose ``body`` is a service's reply as an XML document.
 
 Each parser keeps every record and adds its fields and a ``reason``: null if the record is usable,
-else ``empty``, ``malformed``, ``no_record`` or ``no_id``. No body can make a job fail.
+else ``empty``, ``malformed``, ``no_record`` or ``no_id``. A damaged body does not stop a job.
 """
 
 from pyspark.sql import DataFrame
@@ -34,13 +34,14 @@ ARTICLE_FIELDS = (
     "coalesce(MedlineCitation.Article.Abstract.AbstractText, array()) AS sections",
 )
 
+_NOT_A_TAG = r"[^<]++ | <!--.*?--> | <!\[CDATA\[.*?\]\]> | <!DOCTYPE [^\[>]*+ \[.*?\]\s*> | <[?!]"
+
 # Spark's parser stops at the end of the root element, so what follows it is checked separately.
-_ENDS_WITH_ROOT = r"""(?sx)
-    \A (?: [^<]++ | <!--.*?--> | <!DOCTYPE [^\[>]*+ \[ .*? \] \s*> | <[?!] )*+  # the prolog
-    < ([^\s/>]++) [^>]*+ >                                                      # the root opens
-    (?> (?<=/>)                                                                 # and is empty,
-      | (?: [^<]++ | <(?! /? \1 [\s>] ) )*+ (?: </\1\s*> | .* </\1\s*> ) )      # or closes later
-    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                                    # nothing follows
+_ENDS_WITH_ROOT = rf"""(?sx)
+    \A (?: {_NOT_A_TAG} )*+ < ([^\s/>]++) [^>]*+ >                                # the root opens
+    (?> (?<=/>)                                                                   # and is empty,
+      | (?: {_NOT_A_TAG} | <(?! /? \1 [\s>] ) )*+ (?: </\1\s*> | .* </\1\s*> ) )  # or closes,
+    (?: \s++ | <!--.*?--> | <\?.*?\?> )*+ \z                                      # and that is all
 """
 
 
@@ -112,7 +113,8 @@ def _parse(
     """Read ``fields`` from the first ``element`` of each body, which is usually below the root."""
     log = ("record_id", "fetched_at", "body")
     reply = F.from_xml("body", f"{element} array<struct<{schema}>>, unparsed string", XML_OPTIONS)
-    from_there = F.expr(rf"regexp_substr(body, r'(?s)<{element}[\s/>].*')")
+    before = rf"(?sx) \A (?: {_NOT_A_TAG} | <(?! {element} [\s/>] ) )*+"
+    from_there = F.expr(f"nullif(regexp_replace(body, r'{before}', ''), '')")
     elsewhere = F.when(F.expr("unparsed IS NULL"), F.from_xml(from_there, schema, XML_OPTIONS))
     found = F.coalesce(F.expr(f"get({element}, 0)"), elsewhere)
     # Behind a generator, a parse is not copied into every filter that reads one of its fields.
