@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nosomine.functions.similarity import name_form
 from nosomine.learning.vectors import nearest_neighbours, unit_vectors
 from nosomine.operators.entities import GenericTerms
-from nosomine.operators.joins import fan_out, join_lookup
+from nosomine.operators.joins import fan_out, join_by_paper, join_lookup
 from nosomine.operators.matching import describe_forms, score_forms
 from nosomine.operators.miner import Miner
 from nosomine.storage import materialize
@@ -31,8 +31,7 @@ def context_counts(
     before = f"slice(words, start_word - {n_before}, {n_before})"
     after = f"slice(words, start_word + size(split(mention, ' ')), {reach})"
     return (
-        generic_terms.specific_diseases(miner.mentions_in(words))
-        .join(texts.hint("merge"), "paper_id")
+        join_by_paper(generic_terms.specific_diseases(miner.mentions_in(words)), texts)
         .selectExpr("disease", f"explode({before} || {after}) AS word")
         .groupBy("disease", "word")
         .agg(F.expr("count(*) AS n"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.text import blank_separated, tokens
 from nosomine.operators.counting import count_by, sum_by
+from nosomine.operators.joins import join_by_paper
 from nosomine.operators.miner import Miner, Reader, Step
 from nosomine.operators.text import assemble, number_words, token_arrays
 from nosomine.storage import materialize
@@ -20,7 +21,7 @@ def words_per_stage(papers: DataFrame, reader: Reader) -> DataFrame:
             F.count_if(F.col("tag").isin(*reader.settings.kept_tags)).alias("n_content"),
         )
     )
-    return token_counts(papers).join(survivors.hint("merge"), "paper_id", "left").fillna(0)
+    return join_by_paper(token_counts(papers), survivors, "left").fillna(0)
 
 
 def token_counts(papers: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, [*keys, *TILE]).drop(*TILE)
 
 
+def join_by_paper(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two results that are already partitioned by paper, where they are.
+
+    Spark's size estimates ignore how tokenizing multiplies rows, and might broadcast one side.
+    """
+    return left.join(right.hint("merge"), "paper_id", how)
+
+
 def fan_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition ahead of a step that multiplies rows.
 

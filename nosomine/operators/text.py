@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.text import SEPARATORS, tokens
 from nosomine.operators.counting import count_by
-from nosomine.operators.joins import fits_broadcast, join_lookup
+from nosomine.operators.joins import fits_broadcast, join_by_paper, join_lookup
 from nosomine.sources.tables import require_columns
 
 # English plural endings and what they become, in the order in which they are tried.
@@ -181,14 +181,10 @@ def token_arrays(rows: DataFrame, papers: DataFrame) -> DataFrame:
         F.expr(f"{in_order.format(0)} AS title_tokens"),
         F.expr(f"{in_order.format(1)} AS abstract_tokens"),
     )
-    return (
-        papers.select("paper_id")
-        .join(gathered.hint("merge"), "paper_id", "left")
-        .selectExpr(
-            "paper_id",
-            "coalesce(title_tokens, array()) AS title_tokens",
-            "coalesce(abstract_tokens, array()) AS abstract_tokens",
-        )
+    return join_by_paper(papers.select("paper_id"), gathered, "left").selectExpr(
+        "paper_id",
+        "coalesce(title_tokens, array()) AS title_tokens",
+        "coalesce(abstract_tokens, array()) AS abstract_tokens",
     )
 
 

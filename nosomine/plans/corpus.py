@@ -10,17 +10,18 @@ from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import genes
 from nosomine.operators.entities import GenericTerms, LexiconRecognizer
 from nosomine.operators.evidence import gene_evidence, with_totals
-from nosomine.operators.joins import use_all_cores
+from nosomine.operators.joins import join_by_paper, use_all_cores
 from nosomine.operators.literature import listed_links
 from nosomine.operators.matching import curated_names
 from nosomine.operators.miner import Miner, Reader
 from nosomine.operators.ranking import latest_per_key
 from nosomine.operators.text import LexiconTagger, WordLists, conform_papers
 from nosomine.settings import DEFAULTS, Settings
+from nosomine.sinks.tables import StoredTable
 from nosomine.sources.files import read_curated_file, read_generic_terms_file
 from nosomine.sources.records import PARSERS, keep_rejected_bodies, usable
-from nosomine.sources.tables import read_table, read_table_as_stored
-from nosomine.storage import materialize
+from nosomine.sources.tables import read_table
+from nosomine.storage import matching_paths, materialize
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,12 @@ class Corpus:
     folder: str
     settings: Settings = DEFAULTS
 
-    def table(self, name: str) -> DataFrame:
-        """An input table, unchanged."""
-        return read_table(self.spark, self.folder, name)
+    def table(self, name: str, declared: bool = True) -> DataFrame:
+        """An input table, unchanged: ``NAME.parquet``, or else what a job stored as ``NAME``."""
+        stored = StoredTable(self.spark, f"{self.folder}/{name}")
+        if not matching_paths(self.spark, f"{self.folder}/{name}.parquet") and stored.exists():
+            return stored.read()
+        return read_table(self.spark, self.folder, name, declared)
 
     def parsed(self, feed: str) -> DataFrame:
         """All records of the ``gene``, ``link`` or ``article`` fetch log, parsed."""
@@ -48,7 +52,7 @@ class Corpus:
     @computed_once
     def papers(self) -> DataFrame:
         """Each paper's title and abstract, once."""
-        return conform_papers(read_table_as_stored(self.spark, self.folder, "papers"))
+        return conform_papers(self.table("papers", declared=False))
 
     @computed_once
     def paper_dates(self) -> DataFrame:
@@ -101,7 +105,7 @@ class Corpus:
     @computed_once
     def curated_rows(self) -> DataFrame:
         """The curated associations as delivered."""
-        return read_table_as_stored(self.spark, self.folder, "curated_associations")
+        return self.table("curated_associations", declared=False)
 
     @computed_once
     def curated(self) -> DataFrame:
@@ -171,8 +175,7 @@ class Corpus:
     @computed_once
     def dated_diseases(self) -> DataFrame:
         """The specific diseases of all papers, with ``published_on``."""
-        dates = self.paper_dates.hint("merge")
-        return materialize(self.diseases_in(self.papers).join(dates, "paper_id"))
+        return materialize(join_by_paper(self.diseases_in(self.papers), self.paper_dates))
 
     @computed_once
     def evidence(self) -> DataFrame:

@@ -1,16 +1,21 @@
-"""Jobs that load delivered files into Parquet tables, where filters and lookups are cheap."""
+"""Jobs that load delivered files into Parquet tables, where filters and lookups are cheap.
+
+The tables ``curated_associations``, ``generic_terms`` and ``word_lists`` become inputs of the other
+jobs if they are written to the input folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.operators.genes import normalize_curated
 from nosomine.sinks.tables import publish
+from nosomine.sources.dictionary import read_word_lists
 from nosomine.sources.files import read_article_dump, read_curated_file, read_generic_terms_file
 
 
 def load_curated_file(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store the gene ids and disease names of a curated file, sorted for lookups by gene."""
     names = normalize_curated(read_curated_file(spark, path)).sortWithinPartitions("gene_id")
-    return publish(names, output_dir, "curated_names")
+    return publish(names, output_dir, "curated_associations")
 
 
 def load_generic_terms_file(
@@ -20,6 +25,11 @@ def load_generic_terms_file(
     return publish(read_generic_terms_file(spark, path), output_dir, "generic_terms")
 
 
+def load_word_lists(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Store English stop words, and the nouns and irregular plurals of a WordNet folder."""
+    return publish(read_word_lists(spark, path), output_dir, "word_lists")
+
+
 def load_article_dump(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store the articles of bulk XML files, the form in which a whole corpus is delivered."""
     return publish(read_article_dump(spark, path), output_dir, "dumped_articles")

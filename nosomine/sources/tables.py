@@ -28,14 +28,13 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
+    """Read a table with its declared schema, or else with the one in its files.
 
-
-def read_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with the schema in its files, so that an absent column can be noticed."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    The second takes a job, but shows an absent column instead of filling it with nulls.
+    """
+    reader = spark.read.schema(SCHEMAS[name]) if declared else spark.read
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(

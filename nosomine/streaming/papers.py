@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import join_lookup, use_all_cores
+from nosomine.operators.joins import join_by_paper, join_lookup, use_all_cores
 from nosomine.operators.ranking import latest_per_key
 from nosomine.operators.text import conform_papers
 from nosomine.sinks.tables import StoredTable
@@ -40,8 +40,7 @@ class ArticleMentions(StreamJob):
             outdated = F.expr("paper_id = stored_id AND struct(fetched_at, record_id) <= stored")
             articles = materialize(articles.join(stored, outdated, "left_anti"))
         versions = articles.select("paper_id", "fetched_at", "record_id")
-        mentions = self.corpus.miner.mentions(articles).hint("merge")
-        self._mentions.merge(versions.join(mentions, "paper_id", "left"))
+        self._mentions.merge(join_by_paper(versions, self.corpus.miner.mentions(articles), "left"))
 
     def result(self) -> DataFrame:
         mentions = self._mentions.read().where("mention IS NOT NULL")
@@ -71,10 +70,8 @@ class WeeklyDiseases(StreamJob):
         papers = conform_papers(batch, "week_start")
         if self._counted.exists():
             papers = materialize(papers.join(self._counted.lookup(papers), "paper_id", "left_anti"))
-        weeks = papers.select("paper_id", "week_start").hint("merge")
         totals = (
-            self.corpus.diseases_in(papers)
-            .join(weeks, "paper_id")
+            join_by_paper(self.corpus.diseases_in(papers), papers.select("paper_id", "week_start"))
             .groupBy("week_start", "disease")
             .agg(F.expr("count(*) AS n_papers"), F.expr("sum(n_mentions) AS n_mentions"))
         )

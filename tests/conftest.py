@@ -73,7 +73,7 @@ def sample(tmp_path_factory: pytest.TempPathFactory) -> Expected:
 @pytest.fixture(scope="module", autouse=True)
 def side_by_side(request: pytest.FixtureRequest) -> Iterator[None]:
     pool = ThreadPoolExecutor(8)
-    if not request.config.getoption("--one-at-a-time"):
+    if not request.config.getoption("--one-at-a-time", default=False):
         start_module_tests(request, pool)
     yield
     pool.shutdown(cancel_futures=True)

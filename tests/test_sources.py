@@ -4,7 +4,13 @@ import pytest
 
 from nosomine.operators.genes import name_history
 from nosomine.operators.text import conform_papers
-from nosomine.plans.deliveries import load_article_dump, load_curated_file, load_generic_terms_file
+from nosomine.plans.corpus import Corpus
+from nosomine.plans.deliveries import (
+    load_article_dump,
+    load_curated_file,
+    load_generic_terms_file,
+    load_word_lists,
+)
 from nosomine.sources.records import parse_articles, parse_genes, parse_links, usable
 from nosomine.sources.tables import SCHEMAS
 from tests.expected import assert_same_rows
@@ -50,6 +56,7 @@ def test_each_unusable_record_gets_the_first_reason_that_applies(spark):
         article_reply("1", "<i>unclosed"): "malformed",
         article_reply("1", "a & b"): "malformed",
         "<PubmedArticleSet/>": "no_record",
+        element("Result", f"<!-- </Result> {good} -->"): "no_record",
         element("Result/Result/ERROR", "busy"): "no_record",
         element("PubmedArticleSet/PubmedBookArticle/BookDocument/PMID", "5"): "no_record",
         article_reply("", "Title"): "no_id",
@@ -137,6 +144,15 @@ def test_generic_terms_keep_case_and_spaces(spark, tmp_path):
     assert sorted(term for (term,) in terms) == ["A", "Name", "a", "a ", "b,c"]
 
 
+def test_loaded_word_lists_serve_as_an_input_table(spark, tmp_path):
+    (tmp_path / "index.noun").write_text("  1 licence text\nmouse n 4 1 @ \ntumour n 1 1 @ \n")
+    (tmp_path / "noun.exc").write_text("mice mouse mus\n")
+    load_word_lists(spark, str(tmp_path), f"{tmp_path}/tables")
+    written = spark.sql("SELECT explode(split('The mice didn t have tumours', ' ')) AS token")
+    lemmas = Corpus(spark, f"{tmp_path}/tables").word_lists.add_lemmas(written)
+    assert dict(lemmas.collect()) == {"mice": "mouse", "tumours": "tumour"}
+
+
 def test_absent_columns_are_named(spark, tmp_path):
     (tmp_path / "other.csv").write_text("geneId\n1\n")
     with pytest.raises(ValueError, match="no column diseaseName"):
