@@ -2,7 +2,8 @@
 
 A name is first reduced to its *form*: its distinct lower-case words, sorted and joined by spaces.
 The *signatures* of a form are 64-bit summaries from which a join can rule out most pairs with a
-few machine instructions, and never rule out a true match.
+few machine instructions, and never rule out a true match. A pair of *described* forms has the
+columns ``form``, ``length``, ``words`` and ``letters``, each with the suffixes ``_a`` and ``_b``.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.text import SEPARATORS
 
+# Each bit that only one letter signature has stands for a character that cannot be matched.
+_MOST_COMMON_LETTERS = """least(length_a - bit_count(letters_a & ~letters_b),
+                                length_b - bit_count(letters_b & ~letters_a))"""
+
 
 def name_form(name: str) -> Column:
     """The form of a name. Code points 128 to 255 are deleted before it is split."""
@@ -39,15 +44,16 @@ def lowest_ratio(threshold: int) -> float:
 
 
 def letters_allow(ratio: float) -> Column:
-    """Whether a common subsequence of that ratio is possible, judging by the letters alone.
+    """Whether two described forms may have a common subsequence of that ratio."""
+    return F.expr(f"2 * {_MOST_COMMON_LETTERS} >= {ratio}D * (length_a + length_b) - 1e-9")
+
 
-    Reads ``length_a``, ``length_b`` and the letter signatures ``letters_a``, ``letters_b``. Each
-    bit that only one side has stands for a character that cannot be matched.
-    """
+def words_allow(ratio: float) -> Column:
+    """Whether the shared words of two described forms may have that ratio to the shorter form."""
     return F.expr(
-        f"""2 * least(length_a - bit_count(letters_a & ~letters_b),
-                      length_b - bit_count(letters_b & ~letters_a))
-            >= {ratio}D * (length_a + length_b) - 1e-9"""
+        f"""words_a & words_b != 0
+            AND {_MOST_COMMON_LETTERS} >= {ratio / (2 - ratio)}D * least(length_a, length_b) - 1e-9
+            AND arrays_overlap(split(form_a, ' '), split(form_b, ' '))"""
     )
 
 

@@ -18,6 +18,7 @@ from nosomine.functions.similarity import (
     lowest_ratio,
     name_form,
     word_signature,
+    words_allow,
 )
 from nosomine.functions.subsequence import common_subsequence
 from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, suffixed, tile
@@ -43,10 +44,8 @@ def score_within(
     pairs = left.join(right.hint("merge"), [*keys, *TILE]).where(condition)
     if threshold is None:
         return score_forms(pairs, columns)
-    share_word = F.expr(
-        "words_a & words_b != 0 AND arrays_overlap(split(form_a, ' '), split(form_b, ' '))"
-    )
-    hopeful = pairs.where(letters_allow(lowest_ratio(threshold)) | share_word)
+    ratio = lowest_ratio(threshold)
+    hopeful = pairs.where(letters_allow(ratio) | words_allow(ratio))
     return score_forms(hopeful, columns).where(f"score >= {threshold}")
 
 

@@ -10,11 +10,14 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every small broadcast and sort reserves a whole memory page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # A job plans many short stages; these make planning cheaper and let stages share compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
 }

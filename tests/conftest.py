@@ -20,7 +20,8 @@ TEST_OPTIONS = {
     "spark.default.parallelism": "2",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=768m"
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=768m"
     ),
     "spark.log.level": "ERROR",
 }
