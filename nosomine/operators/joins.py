@@ -23,6 +23,8 @@ _DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 2000, TILE_ROWS: 500}
 # key has a negligible share of the work and is joined whole.
 _MAX_SPLIT_KEYS = 100_000
 
+_BITMAP_WORDS = 1 << 21
+
 TILE = ["_tile_row", "_tile_column"]
 
 
@@ -52,6 +54,17 @@ def join_lookup(
     return SaltedFacts(numbered, keys, "_serial").join(lookup, how).drop("_serial")
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep all rows whose key is wanted and few others, when the keys are too many to broadcast.
+
+    What is broadcast is a bitmap of their hashes, with a fixed number of 64-bit words at most.
+    """
+    word, bit = f"pmod(xxhash64({key}) >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, hash({key}))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND _bits & {bit} != 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Look up ``details`` for both ``KEY_a`` and ``KEY_b`` of each pair, with the same suffixes."""
     is_small = fits_broadcast(details)

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import SaltedFacts, fan_out, fits_broadcast, join_lookup
+from nosomine.operators.joins import SaltedFacts, fan_out, fits_broadcast, join_lookup, screen
 from nosomine.operators.ranking import top_per_group
 
 
@@ -32,11 +32,12 @@ def choose_papers(links: DataFrame, max_papers: int) -> DataFrame:
 def linked_papers(papers: DataFrame, links: DataFrame) -> DataFrame:
     """The papers that some link points to, once each however many genes want them.
 
-    With few links, Spark applies the broadcast filter in the scan and no other text is shuffled.
+    Spark applies the broadcast filter in the scan, so little other text is shuffled.
     """
     wanted = links.select("paper_id")
-    once = F.broadcast(wanted.distinct()) if fits_broadcast(wanted) else wanted.distinct()
-    return papers.join(once, "paper_id", "left_semi")
+    if fits_broadcast(wanted):
+        return papers.join(F.broadcast(wanted.distinct()), "paper_id", "left_semi")
+    return screen(papers, wanted, "paper_id").join(wanted.distinct(), "paper_id", "left_semi")
 
 
 def resolved_links(links: DataFrame, papers: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from nosomine.storage import materialize, output_folder
 def papers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge fetched and revised articles into the stored papers, which start as the snapshot."""
     corpus = Corpus(spark, data_dir)
-    return Archive(corpus, output_folder(spark, output_dir)).upsert_papers(corpus.articles)
+    return Archive(corpus, output_folder(spark, output_dir)).upsert_papers(corpus.fetched_papers)
 
 
 def links_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,8 @@ class Archive:
         """Merge articles by id; return all papers with the ``outcome`` of their latest merge."""
         if not self._papers.exists():
             self._papers.write(self._corpus.papers.selectExpr("*", "'unchanged' AS outcome"))
-        before = self._papers.read().selectExpr("paper_id", "struct(title, abstract) AS before")
+        stored = self._papers.lookup(articles)
+        before = stored.selectExpr("paper_id", "struct(title, abstract) AS before")
         changes = articles.join(before, "paper_id", "left").selectExpr(
             "paper_id",
             "title",
@@ -109,7 +110,7 @@ class Archive:
     def refresh(self) -> DataFrame:
         """Apply the corpus's fetch logs; return the report, with recomputed genes ``refreshed``."""
         corpus = self._corpus
-        mentions = MentionStore(corpus.spark, self._folder, corpus.miner.mentions)
+        mentions = MentionStore(corpus.spark, f"{self._folder}/mentions", corpus.miner.mentions)
         responses = materialize(corpus.link_responses)
         _, papers, links = concurrently(
             corpus.spark,
@@ -147,7 +148,8 @@ class BatchRun:
     """One attempt at reporting on all requested genes, by the month of their first request.
 
     A month's rows are written first and recorded in a ledger afterwards. A month that is not in the
-    ledger is written again from scratch, which replaces whatever a stopped run left of it.
+    ledger is written again from scratch, which replaces whatever a stopped run left of it. A
+    finished month is not reopened, so run this on months whose requests are complete.
 
     Attributes:
         pending: The months that were unfinished when the run began, oldest first.
@@ -158,7 +160,7 @@ class BatchRun:
         self._corpus = corpus
         self._rows = StoredTable(spark, f"{folder}/batched_report", ["batch_month"])
         self._ledger = StoredTable(spark, f"{folder}/finished_batches")
-        self._mentions = MentionStore(spark, folder, corpus.miner.mentions)
+        self._mentions = MentionStore(spark, f"{folder}/batch_mentions", corpus.miner.mentions)
         self._genes = materialize(
             corpus.table("gene_requests")
             .where("gene_id IS NOT NULL")

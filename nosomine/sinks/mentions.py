@@ -9,11 +9,11 @@ from nosomine.sinks.tables import StoredTable
 class MentionStore:
     """Mentions by paper. A row without a mention records that a paper has been mined.
 
-    Use a new folder when the models or the settings of the miner change.
+    Use a new path when the models or the settings of the miner change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, find_mentions: Step) -> None:
-        self._table = StoredTable(spark, f"{folder}/mined_papers", ["paper_id"])
+    def __init__(self, spark: SparkSession, path: str, find_mentions: Step) -> None:
+        self._table = StoredTable(spark, path, ["paper_id"])
         self._find_mentions = find_mentions
 
     def mine(self, papers: DataFrame) -> DataFrame:

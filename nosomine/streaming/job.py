@@ -64,4 +64,5 @@ class StreamJob(ABC):
     @cached_property
     def mention_store(self) -> MentionStore:
         """The mentions of the static papers that earlier batches needed."""
-        return MentionStore(self.corpus.spark, self.folder, self.corpus.miner.mentions)
+        path = f"{self.folder}/mentions"
+        return MentionStore(self.corpus.spark, path, self.corpus.miner.mentions)

@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, join_tiled, tile
+from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, join_tiled, screen, tile
+from nosomine.operators.literature import linked_papers
 from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.plans import ingest, text
 from tests.expected import assert_same_rows
@@ -49,6 +50,12 @@ def test_broadcasts_are_decided_by_bytes(spark):
     assert not fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000)"))
 
 
+def test_a_screen_keeps_every_wanted_key_and_hardly_any_other(spark):
+    kept = {key for (key,) in screen(spark.range(20_000), spark.range(1000), "id").collect()}
+    assert kept >= set(range(1000))
+    assert len(kept) < 1010
+
+
 def test_rankings_equal_sorting(either_spark):
     values = random.Random(0).sample(range(10_000), 600)
     groups = {"hot": values[:590], "cold": values[590:], "single": [5]}
@@ -72,6 +79,15 @@ def test_text_is_shuffled_once_and_mined_without_python(spark, sample, capsys):
     assert not re.search("Python|Arrow|SortMergeJoin|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_unwanted_papers_are_dropped_before_text_is_shuffled(either_spark, sample, capsys):
+    links = either_spark.createDataFrame([("11",), ("11",), ("404",)], "paper_id string")
+    papers = linked_papers(text.papers_conform(either_spark, sample.folder), links)
+    papers.explain()
+    before_shuffle = capsys.readouterr().out.split("partial_first")[-1].split("FileScan")[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", before_shuffle)
+    assert [paper.paper_id for paper in papers.collect()] == ["11"]
+
+
 def test_links_are_cut_to_the_limit_before_they_are_shuffled_by_gene(spark, sample, capsys):
     ingest.top_papers_per_gene(spark, sample.folder).explain()
     plan = capsys.readouterr().out
