@@ -125,11 +125,12 @@ def unconfirmed_words(
     words = (
         findings.where("NOT contains(disease, ' ')")
         .join(curated.select("gene_id").distinct(), "gene_id", "left_semi")
-        .selectExpr("disease", "1 AS n_genes", "1 AS n_unconfirmed")
+        .selectExpr("disease", "1 AS n_genes")
     )
     order = ("-n_unconfirmed", "n_genes", "disease")
     return (
-        sum_by("disease", words, matches.selectExpr("disease", "-1 AS n_unconfirmed"))
+        sum_by("disease", words, matches.selectExpr("disease", "1 AS n_confirmed"))
+        .selectExpr("disease", "n_genes", "n_genes - n_confirmed AS n_unconfirmed")
         .where("n_unconfirmed > 0")
         .orderBy(*map(F.expr, order))
         .limit(limit)

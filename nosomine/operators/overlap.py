@@ -49,6 +49,7 @@ def overlapping_pairs(members: DataFrame, min_shared: int, hub_size: int = 32) -
         .groupBy("owner_a", "owner_b")
         .agg(F.expr("count(*) AS n_met"))
     )
+    # For each hub that one owner set aside, ask whether the other owner has it too.
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
     open_questions = (
         attach_both(met, owners, "owner")
@@ -137,6 +138,7 @@ class SimilarSets:
         return f"{self._min_jaccard / (1 + self._min_jaccard)}D * (size_a + size_b) - 1e-9"
 
     def _meet(self, smaller: DataFrame, larger: DataFrame, key: str) -> DataFrame:
+        """The pairs of distinct sets that share a key and that their signatures do not rule out."""
         return (
             join_tiled(suffixed(smaller, "a", [key]), suffixed(larger, "b", [key]), [key])
             .where("size_a < size_b OR size_a = size_b AND owner_a < owner_b")
@@ -144,6 +146,7 @@ class SimilarSets:
         )
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
+        """Measure the pairs of sets exactly, and expand those that pass to all their holders."""
         with_itself = self._sets.where("n_holders > 1").selectExpr("owner", "owner")
         pairs = meetings.select("owner_a", "owner_b").union(with_itself).distinct()
         similar = materialize(

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.operators.joins import fits_broadcast, join_lookup
 from nosomine.session import shuffle_partitions
 from nosomine.storage import materialize
 
@@ -37,20 +38,22 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     Rows are cut into ranges of the ordering and numbered within each range. Only the sizes of the
     ranges meet in one place, to give each range its offset. Keys must not be null.
     """
+    ordering = [F.expr(term) for term in (*keys, *order)]
     ranges = materialize(
-        rows.repartitionByRange(*map(F.expr, [*keys, *order])).selectExpr(
-            "*", "spark_partition_id() AS _range"
-        )
+        rows.repartitionByRange(*ordering)
+        .sortWithinPartitions(*ordering)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _at")
     )
     part = [*keys, "_range"]
     offsets = (
         ranges.groupBy(*part)
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr(*part, f"sum(n) {_over(keys, ['_range'])} - n AS _offset")
-    )
-    return ranges.join(offsets, part).selectExpr(
-        *rows.columns, f"_offset + row_number() {_over(part, order)} AS {name}"
+        .agg(F.expr("count(*) AS n"), F.expr("max(_at) AS last"))
+        .selectExpr(*part, f"sum(n) {_over(keys, ['_range'])} - last AS _offset")
     )
+    # Without keys there is one offset per partition, which needs no measuring.
+    is_small = not keys or fits_broadcast(offsets)
+    numbered = join_lookup(ranges, offsets, part, is_small=is_small)
+    return numbered.selectExpr(*rows.columns, f"_at + _offset AS {name}")
 
 
 def latest_per_key(records: DataFrame, key: str) -> DataFrame:

@@ -30,6 +30,7 @@ def weighted_terms(lists: DataFrame, word_lists: WordLists, limit: int = MAX_TER
 
     A collocation is a term of its own, and its occurrences no longer count for its two words.
     """
+    # A pair counts for its first word; a collocation for itself instead, and against its second.
     counts = (
         _word_pairs(lists, word_lists)
         .selectExpr(

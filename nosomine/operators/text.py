@@ -64,7 +64,7 @@ class WordLists:
 
     def __init__(self, word_lists: DataFrame) -> None:
         self._words = word_lists
-        self._lemmas = self._lemma_table()
+        self._lemmas = _lemma_table(word_lists)
         # A listed word gives at most three rows of the lemma table, each with two such words.
         self._is_small = fits_broadcast(word_lists, growth=6) or fits_broadcast(self._lemmas)
 
@@ -88,46 +88,51 @@ class WordLists:
         """Token rows without stop words, and with each token replaced by its lemma."""
         return self.add_lemmas(rows).selectExpr("paper_id", "field", "seq", "lemma AS token")
 
-    def _lemma_table(self) -> DataFrame:
-        """Every token that is a stop word or leads to a listed noun.
 
-        Running the ending rules backwards from the nouns finds these tokens without looking at the
-        corpus. A token's lemma is its shortest reading, the earliest rule on a tie. The rules do
-        not apply to a token that is listed as irregular.
-        """
-        rules = ", ".join(
-            f"({rule} AS rule, '{plural}' AS plural, '{singular}' AS singular)"
-            for rule, (plural, singular) in enumerate([("", ""), *NOUN_ENDINGS])
-        )
-        nouns = self._words.where("kind = 'noun' AND word != ''").selectExpr("word AS noun")
-        regular = (
-            nouns.selectExpr("noun", f"inline(array({rules}))")
-            .where("endswith(noun, singular)")
-            .selectExpr(
-                "left(noun, length(noun) - length(singular)) || plural AS token",
-                "IF(rule = 0, 'noun', 'ending') AS kind",
-                "rule",
-                "noun",
-            )
-        )
-        listed = (
-            self._words.where("kind IN ('stop', 'exception')")
-            .join(nouns, F.expr("kind = 'exception' AND lemma = noun"), "left")
-            .selectExpr("word AS token", "kind", "1 AS rule", "noun")
-        )
-        shortest = "min(struct(length(noun), rule, noun)) FILTER (WHERE noun IS NOT NULL AND {})"
-        return (
-            regular.union(listed)
-            .groupBy("token")
-            .agg(
-                F.expr("bool_or(kind = 'stop') AS is_stop"),
-                F.expr(
-                    f"""IF(bool_or(kind = 'exception'),
-                           {shortest.format("kind != 'ending'")},
-                           {shortest.format("kind != 'exception'")}).noun AS lemma"""
-                ),
-            )
+def _lemma_table(word_lists: DataFrame) -> DataFrame:
+    """Every ``token`` that ``is_stop`` or has a ``lemma``: its shortest reading as a listed noun.
+
+    The earliest rule wins a tie. The ending rules do not apply to a token listed as an exception.
+    """
+    nouns = word_lists.where("kind = 'noun' AND word != ''").selectExpr("word AS noun")
+    listed = (
+        word_lists.where("kind IN ('stop', 'exception')")
+        .join(nouns, F.expr("kind = 'exception' AND lemma = noun"), "left")
+        .selectExpr("word AS token", "kind", "1 AS rule", "noun")
+    )
+
+    def shortest(kind: str) -> str:
+        readings = f"noun IS NOT NULL AND kind IN ('itself', '{kind}')"
+        return f"min(struct(length(noun), rule, noun)) FILTER (WHERE {readings})"
+
+    best = f"IF(bool_or(kind = 'exception'), {shortest('exception')}, {shortest('ending')})"
+    return (
+        _regular_readings(nouns)
+        .unionByName(listed)
+        .groupBy("token")
+        .agg(F.expr("bool_or(kind = 'stop') AS is_stop"), F.expr(f"{best}.noun AS lemma"))
+    )
+
+
+def _regular_readings(nouns: DataFrame) -> DataFrame:
+    """Each noun as a reading of itself, by rule 0, and of the plurals that lead to it.
+
+    Running the ending rules backwards finds these tokens without looking at the corpus.
+    """
+    rules = ", ".join(
+        f"({rule} AS rule, '{plural}' AS plural, '{singular}' AS singular)"
+        for rule, (plural, singular) in enumerate([("", ""), *NOUN_ENDINGS])
+    )
+    return (
+        nouns.selectExpr("noun", f"inline(array({rules}))")
+        .where("endswith(noun, singular)")
+        .selectExpr(
+            "left(noun, length(noun) - length(singular)) || plural AS token",
+            "IF(rule = 0, 'itself', 'ending') AS kind",
+            "rule",
+            "noun",
         )
+    )
 
 
 class LexiconTagger:

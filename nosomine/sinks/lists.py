@@ -29,6 +29,7 @@ def write_lists(lists: DataFrame, genes: DataFrame, folder: str) -> None:
     ``lists`` has ``gene_id``, ``kind``, ``ord`` and ``disease``. An empty list is written as a
     header, so no line of an earlier run survives. The paper limit bounds the length of a list.
     """
+    # Each wanted list gets one row without an entry, so that an empty list still forms a group.
     wanted = genes.select("gene_id", F.explode(F.lit(list(KINDS))).alias("kind"))
     in_order = "sort_array(collect_list(struct(ord, disease))).disease"
     files = (

@@ -122,6 +122,7 @@ class FreshGenePapers(StreamJob):
         papers = self.stream("papers").selectExpr(
             "paper_id", "coalesce(title, '') AS title", "loaded_at"
         )
+        # One stream for both sides, so a single checkpoint records the progress of each.
         return links.unionByName(papers, allowMissingColumns=True)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:

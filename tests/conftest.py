@@ -67,7 +67,7 @@ def sample(tmp_path_factory: pytest.TempPathFactory) -> Expected:
     for table, rows in small_corpus.TABLES.items():
         moved = [(key + 10**9 if isinstance(key, int) else key, *rest) for key, *rest in rows]
         small_corpus.add_file(folder, table, moved)
-        shutil.copy(f"{generated}/{table}.parquet", folder / f"{table}.parquet")
+        shutil.copy(f"{generated}/{table}.parquet", folder / f"{table}.parquet/generated.parquet")
     return Expected(str(folder))
 
 

@@ -68,6 +68,8 @@ def test_rankings_equal_sorting(either_spark):
         for place, value in enumerate(sorted(group, reverse=True), 1)
     ]
     assert_same_rows(number_rows(rows, ["key"], ["-value"], "place").collect(), wanted)
+    overall = number_rows(rows, [], ["value", "key"], "place").orderBy("value", "key").collect()
+    assert [row.place for row in overall] == list(range(1, len(wanted) + 1))
     top = top_per_group(rows, ["key"], ["-value"], 7)
     assert_same_rows(top.collect(), [row for row in wanted if row[2] <= 7])
 
