@@ -2,38 +2,46 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.functions.arrays import unite
 from nosomine.operators.joins import SaltedFacts, attach_both, fits_broadcast, join_lookup
 from nosomine.storage import materialize, materialize_as_table
 
-_ROOT_SCHEMA = "node string, hash bigint, target string"
+_CHUNK_EDGES = 500_000
 _STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, chunk_size: int = 200_000
+    nodes: DataFrame, edges: DataFrame, chunk_size: int = _CHUNK_EDGES
 ) -> DataFrame:
-    """Add to ``nodes`` a ``component``, which is one and the same ``node`` for all connected ones.
+    """Add to each ``node`` its ``component``: the lowest node that ``edges`` connect it with."""
+    labels = component_labels(edges, chunk_size)
+    return materialize(
+        nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    )
+
+
+def component_labels(edges: DataFrame, chunk_size: int = _CHUNK_EDGES) -> DataFrame:
+    """Each ``node`` of the edges with its ``component``, the lowest node that it reaches.
 
-    ``edges`` has two string columns of nodes. In each pass, every node merges into the node of
-    lowest hash that it reaches within some chunk of edges, and the edges between merged nodes go
-    (randomized contraction, Bögeholz et al. 2020). That shrinks any graph by a constant factor, so
-    even a long chain takes only logarithmically many passes. No task holds more than a chunk.
+    ``edges`` has two columns of one atomic type, without nulls. In each pass, every node merges
+    into the node of lowest hash that it reaches within some chunk of edges, and the edges between
+    merged nodes go (randomized contraction, Bögeholz et al. 2020). That shrinks any graph by a
+    constant factor, so even a long chain soon fits one chunk. No task holds more than a chunk.
     """
-    edges = materialize(edges.toDF("node_a", "node_b"))
+    edges = materialize_as_table(edges.toDF("node_a", "node_b"))
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        seed = len(passes)
-        hashed = edges.selectExpr("*", f"xxhash64({seed}, node_a)", f"xxhash64({seed}, node_b)")
-        merges = materialize(
-            hashed.mapInArrow(partial(_local_roots, chunk_size), _ROOT_SCHEMA)
+    while edges.count() > chunk_size:
+        merges = materialize_as_table(
+            _roots_within_chunks(edges, f"xxhash64({len(passes)}, {{}})", chunk_size)
             .groupBy("node")
-            .agg(F.expr("min(struct(hash, target)).target AS target"))
+            .agg(F.expr("min(struct(rank, target)).target AS target"))
         )
         passes.append(merges)
         edges = materialize_as_table(
@@ -44,13 +52,13 @@ def connected_components(
             )
             .distinct()
         )
+    last = _roots_within_chunks(edges.coalesce(1), "{}", chunk_size).drop("rank")
+    first, *later = *passes, materialize_as_table(last)
 
-    labelled = nodes.selectExpr("*", "node AS component")
-    for merges in passes:
-        labelled = join_lookup(
-            labelled, merges.withColumnRenamed("node", "component"), ["component"], "left"
-        ).selectExpr(*nodes.columns, "coalesce(target, component) AS component")
-    return materialize(labelled)
+    labels = first.toDF("node", "component")
+    for merges in later:
+        labels = _relabel(labels, merges)
+    return _relabel(labels, labels.groupBy("component").agg(F.min("node"))) if later else labels
 
 
 def walk_with_restart(
@@ -87,21 +95,42 @@ def walk_with_restart(
     return scores
 
 
-def _local_roots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on each chunk of edges, with nodes as pairs of hash and name."""
-    edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
-    for chunk in batched(edges, chunk_size):
-        parents: dict[tuple, tuple] = {}
-        for node_a, node_b, hash_a, hash_b in chunk:
-            roots = _root(parents, (hash_a, node_a)), _root(parents, (hash_b, node_b))
-            parents[max(roots)] = min(roots)
-        hashes, targets = zip(*(_root(parents, node) for node in parents))
-        names = [name for _, name in parents]
-        yield pa.record_batch({"node": names, "hash": hashes, "target": targets})
-
-
-def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = parents[parent]
-        node = parents[node]
-    return node
+def _relabel(labels: DataFrame, targets: DataFrame) -> DataFrame:
+    return materialize_as_table(
+        SaltedFacts(labels, ["component"], "node")
+        .join(targets.toDF("component", "target"), "left")
+        .selectExpr("node", "coalesce(target, component) AS component")
+    )
+
+
+def _roots_within_chunks(edges: DataFrame, rank: str, chunk_size: int) -> DataFrame:
+    """For each ``node`` of each chunk, the ``target`` of lowest ``rank`` that it reaches there."""
+    kind = edges.schema["node_a"].dataType.simpleString()
+    ranked = edges.selectExpr("*", *(f"{rank.format(f'node_{end}')} AS rank_{end}" for end in "ab"))
+    rank_kind = ranked.schema["rank_a"].dataType.simpleString()
+    return ranked.mapInArrow(
+        partial(_chunk_roots, chunk_size), f"node {kind}, rank {rank_kind}, target {kind}"
+    )
+
+
+def _chunk_roots(chunk_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > chunk_size:
+            edges = pa.Table.from_batches(waiting)
+            yield from _roots(edges[:chunk_size]).to_batches()
+            waiting = edges[chunk_size:].to_batches()
+    if waiting:
+        yield from _roots(pa.Table.from_batches(waiting)).to_batches()
+
+
+def _roots(edges: pa.Table) -> pa.Table:
+    ends = pa.concat_tables(
+        pa.table({"node": edges[f"node_{end}"], "rank": edges[f"rank_{end}"]}) for end in "ab"
+    )
+    nodes = ends.group_by(["node", "rank"], use_threads=False).aggregate([]).sort_by("rank")
+    roots = np.arange(len(nodes))
+    unite(roots, *pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1))
+    targets = nodes.take(roots)
+    return pa.table({"node": nodes["node"], "rank": targets["rank"], "target": targets["node"]})
