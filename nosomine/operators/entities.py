@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.text import without_repeated_words
-from nosomine.operators.joins import fits_broadcast, join_lookup
+from nosomine.operators.joins import fits_broadcast, join_dictionary
 from nosomine.settings import Settings
 
 
@@ -40,12 +40,12 @@ class LexiconRecognizer:
 
     def hits(self, words: DataFrame) -> DataFrame:
         """Every occurrence of a ``phrase``, unmerged: ``paper_id``, ``word_no`` and ``label``."""
-        return join_lookup(self._runs(words), self._phrases, ["phrase"], is_small=self._is_small)
+        return join_dictionary(self._runs(words), self._phrases, "phrase", "inner", self._is_small)
 
     def _runs(self, words: DataFrame) -> DataFrame:
         """The runs of consecutive words that might be phrases, each with its first ``word_no``."""
         return (
-            join_lookup(words, self._words, ["token"], is_small=self._is_small)
+            join_dictionary(words, self._words, "token", "inner", self._is_small)
             .groupBy("paper_id")
             .agg(F.expr("sort_array(collect_list(struct(word_no, token, lengths))) AS known"))
             .selectExpr("paper_id", "known", "posexplode(known) AS (at, head)")
@@ -104,7 +104,7 @@ class GenericTerms:
     def specific_diseases(self, mentions: DataFrame) -> DataFrame:
         """Add ``disease``, the mention without repeated words; drop it if all of it is a term."""
         named = mentions.withColumn("disease", without_repeated_words("mention"))
-        return join_lookup(named, self._terms, ["disease"], "left_anti", self._is_small)
+        return join_dictionary(named, self._terms, "disease", "left_anti", self._is_small)
 
     def diseases_per_paper(self, mentions: DataFrame) -> DataFrame:
         """One row per ``paper_id`` and specific ``disease``, with its ``n_mentions``."""

@@ -24,15 +24,26 @@ _DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, SLICE_ROWS: 2000, TILE_ROWS: 500}
 _MAX_SPLIT_KEYS = 100_000
 
 _BITMAP_WORDS = 1 << 21
+_MARKS_AT_LIMIT = 4096
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 TILE = ["_tile_row", "_tile_column"]
 
 
 def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Measure whether the rows, or a table ``growth`` times their size, may be broadcast."""
-    row_bytes = f"octet_length(CAST(struct(*) AS STRING)) + {16 * len(rows.columns)}"
-    ((size,),) = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size * growth <= _limit(rows, BROADCAST_BYTES)
+    """Measure whether the rows, or a table ``growth`` times their size, may be broadcast.
+
+    Rows leave marks at random, on average one for each step of bytes, and the scan ends as soon as
+    the marks exceed the limit. A table far too large is thus refused after its first partitions.
+    Near the limit, the measure is good to a few per cent.
+    """
+    limit = _limit(rows, BROADCAST_BYTES) / growth
+    step = limit / _MARKS_AT_LIMIT
+    texts = (name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH))
+    row_bytes = [str(20 * len(rows.columns)), *(f"octet_length(string(`{n}`))" for n in texts)]
+    sizes = rows.selectExpr(" + ".join(f"coalesce({part}, 0L)" for part in row_bytes) + " AS size")
+    marks = sizes.where(f"size > rand(0) * {step}D").take(_MARKS_AT_LIMIT + 1)
+    return sum(max(size, step) for (size,) in marks) <= limit
 
 
 def join_lookup(
@@ -54,6 +65,22 @@ def join_lookup(
     return SaltedFacts(numbered, keys, "_serial").join(lookup, how).drop("_serial")
 
 
+def join_dictionary(
+    words: DataFrame, dictionary: DataFrame, key: str, how: str, is_small: bool
+) -> DataFrame:
+    """Look up words, which are too many to store or to count first, in a dictionary.
+
+    One that is too large to broadcast is copied to so many slices that a word with a third of all
+    rows fills no more than one task's share of each.
+    """
+    if is_small:
+        return words.join(F.broadcast(dictionary), key, how)
+    n_slices = shuffle_partitions(words.sparkSession) // 3 + 1
+    copies = dictionary.selectExpr("*", f"explode(sequence(0, {n_slices - 1})) AS _slice")
+    salted = words.selectExpr("*", f"pmod(hash(*), {n_slices}) AS _slice")
+    return salted.join(copies.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
+
+
 def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep all rows whose key is wanted and few others, when the keys are too many to broadcast.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.text import SEPARATORS, tokens
 from nosomine.operators.counting import count_by
-from nosomine.operators.joins import fits_broadcast, join_by_paper, join_lookup
+from nosomine.operators.joins import fits_broadcast, join_by_paper, join_dictionary
 from nosomine.sources.tables import require_columns
 
 # English plural endings and what they become, in the order in which they are tried.
@@ -72,14 +72,14 @@ class WordLists:
         """Drop the rows whose ``token`` is a stop word in lower case."""
         stop_words = self._words.where("kind = 'stop'").selectExpr("word AS lowered")
         lowered = rows.selectExpr("*", "lower(token) AS lowered")
-        kept = join_lookup(lowered, stop_words, ["lowered"], "left_anti", self._is_small)
+        kept = join_dictionary(lowered, stop_words, "lowered", "left_anti", self._is_small)
         return kept.drop("lowered")
 
     def add_lemmas(self, rows: DataFrame) -> DataFrame:
         """Lower-case ``token``, drop stop words and add ``lemma``, all in one lookup."""
         lowered = rows.withColumn("token", F.expr("lower(token)"))
         return (
-            join_lookup(lowered, self._lemmas, ["token"], "left", self._is_small)
+            join_dictionary(lowered, self._lemmas, "token", "left", self._is_small)
             .where("is_stop IS NOT TRUE")
             .selectExpr(*rows.columns, "coalesce(lemma, token) AS lemma")
         )
@@ -143,7 +143,7 @@ class LexiconTagger:
         self._is_small = fits_broadcast(tag_lexicon)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, self._lexicon, ["token"], "left", self._is_small).selectExpr(
+        return join_dictionary(rows, self._lexicon, "token", "left", self._is_small).selectExpr(
             *rows.columns,
             """CASE WHEN listed_tag IS NOT NULL THEN listed_tag
                     WHEN token RLIKE '^[0-9]+$' THEN 'CD'

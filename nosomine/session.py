@@ -20,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A probe of a table's size then takes one job for a small table, and still ends early.
+    "spark.sql.limit.initialNumPartitions": "64",
 }
 
 

@@ -50,6 +50,19 @@ def test_broadcasts_are_decided_by_bytes(spark):
     assert not fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000)"))
 
 
+def test_a_table_far_too_large_is_refused_without_reading_it_all(spark):
+    rows = spark.range(10**15, numPartitions=1000)
+    assert not fits_broadcast(rows.selectExpr("repeat(string(id), 100)").toDF("text"))
+
+
+def test_large_dictionaries_need_no_checkpoint_of_the_tokens(crowded_spark, small, capsys):
+    entities = text.extract_entities(crowded_spark, small.folder)
+    entities.explain()
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" not in plan and len(re.findall(r"FileScan parquet \[paper_id", plan)) == 1
+    small.check(entities, "extract_entities")
+
+
 def test_a_screen_keeps_every_wanted_key_and_hardly_any_other(spark):
     kept = {key for (key,) in screen(spark.range(20_000), spark.range(1000), "id").collect()}
     assert kept >= set(range(1000))
