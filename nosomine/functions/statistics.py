@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+_LOG_FACTORIALS = np.array([math.lgamma(n + 1) for n in range(256)])
+
 
 def percent(part: str, whole: str) -> Column:
     """``100 * part / whole``, unrounded, and null where the whole is 0."""
@@ -56,5 +58,12 @@ def upper_tail_surprise(
 
 
 def _log_choose(n: np.ndarray, k: np.ndarray) -> np.ndarray:
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    return log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
+    return _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
+
+
+def _log_factorial(n: np.ndarray) -> np.ndarray:
+    """From a table, and beyond it by Stirling's series, which is exact to a double there."""
+    size = len(_LOG_FACTORIALS)
+    x = np.maximum(n, size)
+    series = x * np.log(x) - x + np.log(2 * np.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x**3)
+    return np.where(n < size, _LOG_FACTORIALS[np.minimum(n, size - 1).astype(int)], series)

@@ -25,13 +25,18 @@ def common_subsequence(left: str, right: str) -> Column:
 def subsequence_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     """Pairwise lengths for one batch. Null counts as the empty text."""
     left, right = left.fill_null(""), right.fill_null("")
-    longer = pc.max_element_wise(pc.utf8_length(left), pc.utf8_length(right)).to_numpy()
-    fits = longer <= _WORD_BITS
+    sizes = np.stack([pc.utf8_length(left), pc.utf8_length(right)])
+    in_order = sizes[0] <= sizes[1]
+    shorter, longer = pc.if_else(in_order, left, right), pc.if_else(in_order, right, left)
+    fits = sizes.min(axis=0) <= _WORD_BITS
+    # Pairs advance together with those whose longer text has about the same length.
+    _, size_classes = np.frexp(sizes.max(axis=0) // _WORD_BITS)
     lengths = np.zeros(len(left), np.int32)
-    if fits.any():
-        lengths[fits] = _short_pairs(left.filter(fits), right.filter(fits))
+    for size_class in np.unique(size_classes[fits]):
+        rows = fits & (size_classes == size_class)
+        lengths[rows] = _short_pairs(shorter.filter(rows), longer.filter(rows))
     for row in np.flatnonzero(~fits):
-        lengths[row] = _long_pair(left[row].as_py(), right[row].as_py())
+        lengths[row] = _long_pair(shorter[row].as_py(), longer[row].as_py())
     return pa.array(lengths)
 
 
@@ -43,7 +48,7 @@ def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Advance all pairs together, one character of the right text per step."""
+    """Advance all pairs together by a character of the right text; a left one fits one word."""
     left_points, left_rows = _code_points(left)
     right_points, right_rows = _code_points(right)
     alphabet = np.unique(np.concatenate([[0], left_points.ravel(), right_points.ravel()]))
@@ -63,9 +68,8 @@ def _short_pairs(left: pa.Array, right: pa.Array) -> np.ndarray:
     return np.bitwise_count(~unmatched)
 
 
-def _long_pair(left: str, right: str) -> int:
+def _long_pair(shorter: str, longer: str) -> int:
     """The same recurrence on Python's unbounded integers."""
-    shorter, longer = sorted((left, right), key=len)
     masks: dict[str, int] = {}
     for position, letter in enumerate(shorter):
         masks[letter] = masks.get(letter, 0) | 1 << position
