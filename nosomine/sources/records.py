@@ -4,6 +4,9 @@ Each parser keeps every record and adds its fields and a ``reason``: null if the
 else ``empty``, ``malformed``, ``no_record`` or ``no_id``. A damaged body does not stop a job.
 """
 
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,7 @@ _GENE_SCHEMA = """
         `Gene-commentary_properties` struct<`Gene-commentary` array<struct<
             `Gene-commentary_label` string, `Gene-commentary_text` string>>>>>>"""
 
-# A link set stays markup: Spark's reader takes quadratic time to build a long array of elements.
-_LINK_SCHEMA = "IdList array<struct<Id array<string>>>, LinkSetDb array<string>"
+_LINK_SCHEMA = "IdList array<struct<Id array<string>>>"
 
 # Titles and sections are declared as strings, which keeps inline markup such as <i> in the text.
 ARTICLE_SCHEMA = """
@@ -71,17 +73,10 @@ def parse_genes(records: DataFrame) -> DataFrame:
 
 def parse_links(records: DataFrame) -> DataFrame:
     """Add ``gene_id`` and ``paper_ids``: the first link set, most relevant paper first."""
-
-    def contents(tag: str, markup: str) -> str:
-        return f"regexp_extract_all({markup}, '(?s)<{tag}(?: [^>]*)?>(.*?)</{tag}>')"
-
-    links = contents("Link", "get(LinkSetDb, 0)")
-    linked = f"flatten(transform({links}, link -> {contents('Id', 'link')}))"
-    fields = (
-        "get(flatten(array_compact(IdList.Id)), 0) AS gene_id",
-        f"coalesce(array_remove({linked}, ''), array()) AS paper_ids",
-    )
-    return _parse(records, "LinkSet", _LINK_SCHEMA, fields, "gene_id")
+    fields = ("get(flatten(array_compact(IdList.Id)), 0) AS gene_id",)
+    parsed = _parse(records, "LinkSet", _LINK_SCHEMA, fields, "gene_id")
+    linked_ids = F.arrow_udf(_linked_ids, "array<string>").asNondeterministic()
+    return parsed.withColumn("paper_ids", linked_ids(F.expr("IF(reason IS NULL, body, '')")))
 
 
 def parse_articles(records: DataFrame) -> DataFrame:
@@ -107,6 +102,22 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("body", "reason")
 
 
+def _linked_ids(bodies: pa.Array) -> pa.Array:
+    """The ids of each first link set. Spark's reader takes quadratic time for such long lists."""
+
+    def ids_of(body: str) -> list[str]:
+        try:
+            elements = ElementTree.fromstring(body).iter()
+        except ElementTree.ParseError:
+            return []
+        link_set = next((one for one in elements if one.tag.split("}")[-1] == "LinkSet"), None)
+        first = None if link_set is None else link_set.find("{*}LinkSetDb")
+        ids = [] if first is None else first.findall("{*}Link/{*}Id")
+        return [text for one in ids if (text := "".join(one.itertext()))]
+
+    return pa.array(map(ids_of, bodies.to_pylist()), pa.list_(pa.string()))
+
+
 def _parse(
     records: DataFrame, element: str, schema: str, fields: tuple[str, ...], id_field: str
 ) -> DataFrame:
