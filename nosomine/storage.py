@@ -58,6 +58,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files below a path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder. Only for one that the caller has itself written in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def qualified_path(spark: SparkSession, location: str) -> str:
     """A path with the scheme and root that Spark would give it, valid on every machine."""
     file_system, path = _resolve(spark, location)

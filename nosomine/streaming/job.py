@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ class StreamJob(ABC):
         self.corpus = corpus
         self.folder = output_folder(corpus.spark, output_dir)
         self._files_per_batch = files_per_batch
+        self._tables: dict[tuple, StoredTable] = {}
 
     @abstractmethod
     def source(self) -> DataFrame:
@@ -51,15 +53,26 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
-        return self.result()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # No file has arrived yet, so no batch has made the tables.
+            self.update(self.corpus.spark.createDataFrame([], self.source().schema), -1)
+            return self.result()
+
+    def expire(self) -> None:
+        """Delete the replaced versions that this job wrote. Call it while no batch is running."""
+        for table in self._tables.values():
+            table.expire()
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.corpus.spark, self.corpus.folder, name, self._files_per_batch)
 
-    def table(self, name: str, *keys: str) -> StoredTable:
+    def table(self, name: str, *keys: str, spread_by: Sequence[str] = ()) -> StoredTable:
         """A table in the job's folder."""
-        return StoredTable(self.corpus.spark, f"{self.folder}/{name}", keys)
+        opened = StoredTable(self.corpus.spark, f"{self.folder}/{name}", keys, spread_by)
+        return self._tables.setdefault((name, keys), opened)
 
     @cached_property
     def mention_store(self) -> MentionStore:

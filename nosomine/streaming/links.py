@@ -52,7 +52,7 @@ class NovelAlerts(StreamJob):
 
     @cached_property
     def _support(self) -> StoredTable:
-        return self.table("support", *FINDING, "paper_id")
+        return self.table("support", *FINDING, "paper_id", spread_by=FINDING)
 
     @cached_property
     def _alerts(self) -> StoredTable:

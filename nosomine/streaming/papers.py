@@ -111,7 +111,8 @@ class FreshGenePapers(StreamJob):
 
     @cached_property
     def _waiting(self) -> StoredTable:
-        return self.table("waiting_links", "gene_id", "paper_id", "linked_at")
+        link = "gene_id", "paper_id", "linked_at"
+        return self.table("waiting_links", *link, spread_by=["paper_id"])
 
     @cached_property
     def _pairs(self) -> StoredTable:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from nosomine.operators.joins import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from nosomine.session import build_session
+from nosomine.sinks.tables import BUCKET_BYTES
 from tests import small_corpus
 from tests.expected import Expected
 from tests.side_by_side import start_module_tests
@@ -42,13 +43,14 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(SLICE_ROWS, "2")
     session.conf.set(TILE_ROWS, "2")
+    session.conf.set(BUCKET_BYTES, "2000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "0")
     return session
 
 
-@pytest.fixture(scope="session", params=["spark", "crowded_spark"])
+@pytest.fixture(params=["spark", "crowded_spark"])
 def either_spark(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
@@ -60,9 +62,17 @@ def small(tmp_path_factory: pytest.TempPathFactory) -> Expected:
 
 
 @pytest.fixture(scope="session")
-def sample(tmp_path_factory: pytest.TempPathFactory) -> Expected:
+def data_dir() -> str:
+    """The folder that holds the generated tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Expected:
     """Generated tables together with the odd hand-written rows, whose numeric ids are moved up."""
-    generated = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    generated = f"{data_dir}/sf0.01"
     folder = tmp_path_factory.mktemp("sample")
     for table, rows in small_corpus.TABLES.items():
         moved = [(key + 10**9 if isinstance(key, int) else key, *rest) for key, *rest in rows]

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from nosomine.operators.joins import BROADCAST_BYTES
 from nosomine.sinks.lists import read_lists, write_lists
 from nosomine.sinks.mentions import MentionStore
-from nosomine.sinks.tables import StoredTable
+from nosomine.sinks.tables import BUCKET_BYTES, StoredTable
 from nosomine.storage import shared_folder
 from tests.expected import assert_same_rows
 
@@ -18,6 +19,13 @@ def keyed(spark, *rows):
     return spark.createDataFrame(rows, "key string, value int")
 
 
+def with_buckets_of(spark, n_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, spark.conf.get(BROADCAST_BYTES, "1000000"))
+    session.conf.set(BUCKET_BYTES, n_bytes)
+    return session
+
+
 def export(spark, rows, gene_ids, folder):
     genes = spark.createDataFrame([(gene_id,) for gene_id in gene_ids], "gene_id string")
     write_lists(spark.createDataFrame(rows, LIST_SCHEMA), genes, str(folder))
@@ -25,7 +33,7 @@ def export(spark, rows, gene_ids, folder):
 
 
 def test_merges_replace_whole_keys_also_across_a_compaction(either_spark, tmp_path):
-    spark = either_spark
+    spark = with_buckets_of(either_spark, 1 << 20)
     table = StoredTable(spark, str(tmp_path), ["key"], max_changes=3)
     table.merge(keyed(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     table.merge(keyed(spark, ("a", 5), ("d", None)), cleared=keyed(spark, ("a", 0), ("b", 0)))
@@ -38,6 +46,31 @@ def test_merges_replace_whole_keys_also_across_a_compaction(either_spark, tmp_pa
     assert_same_rows(table.lookup(keyed(spark, *content[1:], ("z", 0))).collect(), content)
 
 
+def test_one_key_opens_and_compacts_one_bucket_and_old_ones_expire(spark, either_spark, tmp_path):
+    plain, spark = spark, with_buckets_of(either_spark, 8000)
+    content = {str(number): number for number in range(3000)}
+    reader = StoredTable(plain, str(tmp_path), ["key"])
+    reader.write(keyed(plain, *content.items()))
+    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.merge(keyed(spark), cleared=keyed(spark, ("8", content.pop("8"))))
+    assert len(list(max(tmp_path.iterdir()).glob("bucket=*"))) >= 6
+
+    for value in (-1, -2):
+        content["7"] = value
+        table.merge(keyed(spark, ("7", value)))
+        found = table.lookup(keyed(spark, ("7", 0)))
+        assert found.collect() == [("7", value)]
+        opened = reader.lookup(keyed(plain, ("7", 0))).inputFiles()
+        assert len({file.split("/")[-2] for file in opened}) == 1
+    compacted = max(tmp_path.iterdir())
+    assert "-full-" in compacted.name and len(list(compacted.glob("bucket=*"))) == 1
+
+    assert len(table.replaced()) == 5
+    table.expire()
+    assert table.replaced() == [f"{tmp_path}/000000001-full"]
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), content.items())
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"])
     assert not table.exists()
