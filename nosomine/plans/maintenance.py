@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from nosomine.concurrency import concurrently
 from nosomine.operators.genes import of_genes
+from nosomine.operators.joins import suffixed
 from nosomine.operators.literature import (
     choose_papers,
     distinct_links,
     listed_links,
     resolved_links,
 )
+from nosomine.operators.ranking import latest_per_key
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.mentions import MentionStore
 from nosomine.sinks.tables import StoredTable
+from nosomine.sources.records import usable
 from nosomine.storage import materialize, output_folder
 
 
@@ -108,40 +111,80 @@ class Archive:
         return self._links.read()
 
     def refresh(self) -> DataFrame:
-        """Apply the corpus's fetch logs; return the report, with recomputed genes ``refreshed``."""
-        corpus = self._corpus
-        mentions = MentionStore(corpus.spark, f"{self._folder}/mentions", corpus.miner.mentions)
-        responses = materialize(corpus.link_responses)
-        _, papers, links = concurrently(
-            corpus.spark,
+        """Apply the records of the corpus's fetch logs that are new, and return the whole report.
+
+        Each row remembers the update that last affected it, and is ``refreshed`` if that is this
+        one. An update is known by its records, so applying it again changes nothing.
+        """
+        corpus, spark = self._corpus, self._corpus.spark
+        mentions = MentionStore(spark, f"{self._folder}/mentions", corpus.miner.mentions)
+        _, articles, responses = concurrently(
+            spark,
             lambda: self._start_report(mentions),
-            lambda: self.upsert_papers(corpus.fetched_papers),
-            lambda: self.replace_links(responses),
+            lambda: Feed(corpus, self._folder, "article", "paper_id", "title", "abstract"),
+            lambda: Feed(corpus, self._folder, "link", "gene_id", "paper_ids"),
         )
-        _, stale = concurrently(
-            corpus.spark,
-            lambda: mentions.mine(corpus.fetched_papers),
-            lambda: self._stale(links, corpus.fetched_papers, responses),
+        papers, links, _ = concurrently(
+            spark,
+            lambda: self.upsert_papers(articles.pending),
+            lambda: self.replace_links(responses.pending),
+            lambda: mentions.mine(articles.pending),
         )
+
+        update = F.lit(f"{articles.digest}-{responses.digest}")
+        affected = self._affected(links, articles.pending, responses.pending)
+        current = self._report.read().join(affected, "gene_id", "left_anti")
+        stale = corpus.requested_genes.join(current, "gene_id", "left_anti")
         study = Study(corpus, stale, links=links, papers=papers, find_mentions=mentions.stored)
-        self._report.merge(study.report.selectExpr("*", "true AS refreshed"))
-        return self._report.read()
+        stamps = affected.withColumn("last_update", update)
+        self._report.merge(study.report.join(stamps, "gene_id", "left"))
+        concurrently(spark, articles.record_applied, responses.record_applied)
+        refreshed = update.eqNullSafe(F.col("last_update"))
+        return self._report.read().withColumn("refreshed", refreshed).drop("last_update")
 
     def _start_report(self, mentions: MentionStore) -> None:
         """On first use, store the mentions of the snapshot and the report that they give."""
         if not self._report.exists():
             mentions.mine(self._corpus.papers)
             study = Study(self._corpus, self._corpus.requested_genes, find_mentions=mentions.stored)
-            self._report.write(study.report.selectExpr("*", "false AS refreshed"))
+            self._report.write(study.report.selectExpr("*", "string(NULL) AS last_update"))
 
-    def _stale(self, links: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
-        """Requested genes with a new list, a fetched paper among their chosen ones, or no row."""
+    def _affected(self, links: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
+        """The genes with a new list, or with a new article among their chosen papers."""
         touched = materialize(resolved_links(links, articles).select("gene_id").distinct())
         slots = choose_papers(of_genes(links, touched), self._corpus.settings.max_papers)
         readers = resolved_links(slots, articles).select("gene_id")
-        affected = readers.union(responses.select("gene_id")).distinct()
-        current = self._report.read().join(affected, "gene_id", "left_anti")
-        return self._corpus.requested_genes.join(current, "gene_id", "left_anti")
+        return materialize(readers.union(responses.select("gene_id")).distinct())
+
+
+class Feed:
+    """The latest usable record of each key in a fetch log, against a ledger of those applied.
+
+    Attributes:
+        pending: The records that the ledger lacks, apart from those older than what it has.
+        digest: Identifies all the latest records together.
+    """
+
+    def __init__(self, corpus: Corpus, folder: str, name: str, key: str, *content: str) -> None:
+        self._key = key
+        self._ledger = StoredTable(corpus.spark, f"{folder}/applied_{name}s", [key])
+        version = "struct(fetched_at, record_id)"
+        self.pending = latest = materialize(
+            latest_per_key(usable(corpus.parsed(name)), key).selectExpr(
+                *(key, *content, f"{version} AS version"),
+                f"xxhash64({', '.join([key, version, *content])}) AS digest",
+            )
+        )
+        (self.digest,) = latest.selectExpr("hex(coalesce(bit_xor(digest), 0))").first()
+        if self._ledger.exists():
+            applied = suffixed(self._ledger.lookup(latest), "applied")
+            is_old = "digest = digest_applied OR version < version_applied"
+            is_settled = F.expr(f"{key} = {key}_applied AND ({is_old})")
+            self.pending = materialize(latest.join(applied, is_settled, "left_anti"))
+
+    def record_applied(self) -> None:
+        """Add the pending records to the ledger, once all that follows from them is stored."""
+        self._ledger.merge(self.pending.select(self._key, "version", "digest"))
 
 
 class BatchRun:

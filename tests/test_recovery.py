@@ -33,9 +33,9 @@ class StopsAfterMerge(StoredTable):
 
 def stopping(job_type, fatal_table):
     class Stopping(job_type):
-        def table(self, name, *keys):
+        def table(self, name, *keys, spread_by=()):
             kind = StopsAfterMerge if name == fatal_table else StoredTable
-            return kind(self.corpus.spark, f"{self.folder}/{name}", keys)
+            return kind(self.corpus.spark, f"{self.folder}/{name}", keys, spread_by)
 
     return Stopping
 
@@ -56,6 +56,27 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, small, tmp_path, name
     small.check(result, name)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_any_file_has_an_empty_result(spark, tmp_path, name):
+    job_type, arrivals, _ = STREAMS[name]
+    for table, rows in small_corpus.TABLES.items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        if table not in arrivals:
+            small_corpus.add_file(tmp_path, table, rows)
+    assert job_type(Corpus(spark, str(tmp_path))).catch_up().collect() == []
+
+
+def test_a_stream_with_its_state_in_buckets(crowded_spark, small, tmp_path):
+    inputs = small_corpus.write(tmp_path / "in", papers=[])
+    job = FreshGenePapers(Corpus(crowded_spark, inputs), f"{tmp_path}/out")
+    for start in range(3):
+        small_corpus.add_file(tmp_path / "in", "papers", small_corpus.TABLES["papers"][start::3])
+        job.catch_up()
+        job.expire()
+    assert any((tmp_path / "out/waiting_links").glob("*/bucket=*"))
+    small.check(job.result(), "stream_fresh_gene_papers")
+
+
 def test_a_better_link_can_empty_a_candidate_list(spark, tmp_path):
     inputs = small_corpus.write(tmp_path / "in", gene_links=[("1", "10", 5, None)])
     job = CandidateLists(Corpus(spark, inputs, Settings(max_papers=1)), f"{tmp_path}/out")
@@ -95,3 +116,18 @@ def test_refreshing_twice_equals_refreshing_once(spark, small, tmp_path):
     for _ in range(2):
         report = maintenance.Archive(corpus, str(tmp_path)).refresh()
     small.check(report, "incremental_report_refresh")
+
+
+def test_a_second_update_flags_and_mines_only_what_it_brings(spark, tmp_path):
+    def refreshed(inputs):
+        report = maintenance.incremental_report_refresh(spark, inputs, output_dir=f"{tmp_path}/out")
+        return dict(report.where("refreshed").select("gene_id", "n_candidates").collect())
+
+    inputs = small_corpus.write(tmp_path / "in")
+    assert refreshed(inputs) == {"1": 2, "2": 0, "3": 2, "4": 0, "999": 0}
+    revision = (8, small_corpus.day(5), small_corpus.article_reply("14", "Melanoma"))
+    small_corpus.add_file(tmp_path / "in", "article_records", [revision])
+    assert refreshed(inputs) == {"4": 1}
+    last_mined = spark.read.parquet(str(max((tmp_path / "out/mentions").iterdir())))
+    assert set(last_mined.select("_replaces.paper_id").collect()) == {("14",)}
+    assert refreshed(small_corpus.write(tmp_path / "no", article_records=[], link_records=[])) == {}
