@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nosomine.operators.counting import count_by
 from nosomine.operators.graph import connected_components, walk_with_restart
 from nosomine.operators.joins import join_lookup
-from nosomine.operators.overlap import SimilarSets, overlapping_pairs
+from nosomine.operators.overlap import SimilarSets, overlapping_pairs, similar_pairs
 from nosomine.storage import materialize
 
 _PAIR = ("owner_a AS gene_a", "owner_b AS gene_b", "n_shared")
@@ -29,17 +29,24 @@ def shared_papers(links: DataFrame, min_shared: int = 3) -> DataFrame:
     )
 
 
-def modules(links: DataFrame, min_jaccard: float = 0.05) -> DataFrame:
-    """Group genes through chains of shared literature; the lowest id names each module."""
-    edges = shared_papers(links).where(f"jaccard >= {min_jaccard}D").select("gene_a", "gene_b")
-    members = connected_components(links.selectExpr("gene_id AS node").distinct(), edges)
-    groups = materialize(
-        members.groupBy("component").agg(
-            F.expr("min(node) AS module_id"), F.expr("count(*) AS module_size")
-        )
+def modules(links: DataFrame, min_shared: int = 3, min_jaccard: float = 0.05) -> DataFrame:
+    """Group genes through chains of shared literature; the lowest id names each module.
+
+    Of genes with the very same papers, one is compared and the others are tied to it.
+    """
+    members = materialize(links.selectExpr("gene_id AS owner", "paper_id AS item").distinct())
+    digest = "concat_ws(' ', bit_xor(xxhash64(item)), bit_xor(xxhash64(1, item))) AS digest"
+    genes = materialize(members.groupBy("owner").agg(F.expr(digest), F.expr("count(*) AS size")))
+    eligible = genes.where(f"size >= {min_shared}")
+    firsts = materialize(eligible.groupBy("digest").agg(F.expr("min(owner) AS first")))
+    compared = join_lookup(members, firsts.selectExpr("first AS owner"), ["owner"], "left_semi")
+    edges = similar_pairs(materialize(compared), min_shared, min_jaccard).union(
+        join_lookup(eligible, firsts, ["digest"]).where("owner != first").select("owner", "first")
     )
-    return join_lookup(members, groups, ["component"]).selectExpr(
-        "node AS gene_id", "module_id", "module_size"
+    placed = connected_components(genes.selectExpr("owner AS node"), edges)
+    sizes = materialize(count_by(placed, "component", "module_size"))
+    return join_lookup(placed, sizes, ["component"]).selectExpr(
+        "node AS gene_id", "component AS module_id", "module_size"
     )
 
 

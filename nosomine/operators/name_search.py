@@ -32,9 +32,8 @@ from nosomine.storage import materialize
 _SIGNATURE_WIDTH = 3
 _LENGTH_BAND_RATIO = 1.15
 
-# Nearly all matching names have this much more of their summed length in common grams than
-# their score guarantees, because differing letters tend to stand together.
-_USUAL_SURPLUS = 0.06
+# Names with half of their letter pairs in common then meet with a chance of 98%.
+_BANDS, _BAND_WIDTH = 64, 4
 
 
 def search_names(
@@ -42,25 +41,25 @@ def search_names(
 ) -> DataFrame:
     """The pairs of a ``disease`` and a ``disease_name`` whose ``score`` reaches the threshold.
 
-    With ``exact=False`` the search assumes that the differences between two names are not spread
-    as badly as they could be. It then misses a few pairs, but every score is still exact.
+    With ``exact=False``, names whose letters align are sought by MinHash bands of their letter
+    pairs, in which unrelated names seldom meet. That misses a few pairs; scores are still exact.
     """
     texts = diseases.selectExpr("disease AS text", "true AS is_left").union(
         names.selectExpr("disease_name AS text", "false AS is_left")
     )
     texts = materialize(texts.distinct().withColumn("form", name_form("text")))
-    forms = _index(
+    forms = index_forms(
         texts.where("form != ''")
         .groupBy("form")
         .agg(F.expr("bool_or(is_left) AS is_left"), F.expr("bool_or(NOT is_left) AS is_right"))
     )
     ratio = lowest_ratio(threshold)
-    # Padded bigrams do not change when words are reordered, as longer grams would.
-    width = _gram_width(ratio, widest=2)
-    share = _guaranteed_share(ratio, width)
-    if not exact:
-        share = min(share + _USUAL_SURPLUS, ratio / 2)
-    pairs = _covering_words(forms, ratio).union(_aligned_letters(forms, ratio, width, share))
+    if exact:
+        # Padded bigrams do not change when words are reordered, as longer grams would.
+        aligned = _aligned_letters(forms, ratio, _gram_width(ratio, widest=2))
+    else:
+        aligned = band_meetings(forms).where(letters_allow(ratio)).select("owner_a", "owner_b")
+    pairs = _covering_words(forms, ratio).union(aligned)
     scored = score_forms(_with_forms(pairs, forms), ["form_a", "form_b"])
     found = materialize(scored.where(f"score >= {threshold}"))
     left = texts.where("is_left").selectExpr("form AS form_a", "text AS disease")
@@ -71,9 +70,8 @@ def search_names(
 
 def close_spellings(forms: DataFrame, ratio: float) -> DataFrame:
     """Each pair ``form_a``, ``form_b`` of distinct forms that align to that ratio, once."""
-    forms = _index(forms.selectExpr("form", "true AS is_left", "true AS is_right"))
-    width = _gram_width(ratio, widest=3)
-    pairs = _aligned_letters(forms, ratio, width, _guaranteed_share(ratio, width), one_way=True)
+    forms = index_forms(forms.selectExpr("form", "true AS is_left", "true AS is_right"))
+    pairs = _aligned_letters(forms, ratio, _gram_width(ratio, widest=3), one_way=True)
     return (
         _with_forms(pairs, forms)
         .select("form_a", "form_b", common_subsequence("form_a", "form_b").alias("aligned"))
@@ -112,7 +110,27 @@ def confirm_findings(
     return direct.unionByName(searched)
 
 
-def _index(forms: DataFrame) -> DataFrame:
+def band_meetings(forms: DataFrame) -> DataFrame:
+    """Each left and right indexed form, once for each MinHash band in which they agree."""
+    letter_pairs = "transform(sequence(1, length + 1), at -> substr(' ' || form || ' ', at, 2))"
+    minima = ", ".join(f"min(xxhash64(gram, band, {row}))" for row in range(_BAND_WIDTH))
+    carried = ["owner", "length", "letters", "is_left", "is_right"]
+    buckets = materialize(
+        fan_out(forms, "owner")
+        .selectExpr(*carried, f"explode({letter_pairs}) AS gram")
+        .selectExpr(*carried, "xxhash64(gram) AS gram")
+        .selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        .groupBy(*carried, "band")
+        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+    )
+    left, right = (
+        suffixed(buckets.where(side).select("bucket", *carried[:3]), suffix, ["bucket"])
+        for side, suffix in (("is_left", "a"), ("is_right", "b"))
+    )
+    return join_tiled(left, right, ["bucket"])
+
+
+def index_forms(forms: DataFrame) -> DataFrame:
     """Describe the distinct forms and give each a number, ``owner``, that joins can carry."""
     numbered = fan_out(forms, "form").selectExpr("*", "monotonically_increasing_id() AS owner")
     return materialize(describe_forms(numbered))
@@ -187,9 +205,9 @@ def _gram_prefixes(forms: DataFrame, ratio: float, width: int, share: float) ->
 
 
 def _aligned_letters(
-    forms: DataFrame, ratio: float, width: int, share: float, one_way: bool = False
+    forms: DataFrame, ratio: float, width: int, one_way: bool = False
 ) -> DataFrame:
-    """Pairs that may have ``share`` of their summed length in common grams.
+    """Pairs that may have as many common grams as their ``ratio`` guarantees.
 
     The join key is a gram and a band of lengths: a right form offers a gram only to the lengths
     for which that gram is in its prefix. ``one_way`` gives each pair of one vocabulary once.
@@ -198,6 +216,7 @@ def _aligned_letters(
     def band(length: str) -> str:
         return f"int(log({_LENGTH_BAND_RATIO}D, {length}))"
 
+    share = _guaranteed_share(ratio, width)
     prefixes = _gram_prefixes(forms, ratio, width, share)
     left, right = prefixes.where("is_left"), prefixes.where("is_right")
     longest, is_wanted = "longest", "true"

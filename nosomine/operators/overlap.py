@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nosomine.functions.similarity import most_shared, set_signature
 from nosomine.operators.counting import count_by
 from nosomine.operators.joins import attach_both, fan_out, join_lookup, join_tiled, suffixed
-from nosomine.operators.ranking import top_per_group
+from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
 _SIGNATURE_WIDTH = 4
@@ -67,6 +67,89 @@ def overlapping_pairs(members: DataFrame, min_shared: int, hub_size: int = 32) -
     )
 
 
+def similar_pairs(
+    members: DataFrame, min_shared: int, min_jaccard: float, hub_size: int = 32
+) -> DataFrame:
+    """Each pair ``owner_a``, ``owner_b`` with enough common items and Jaccard similarity, once.
+
+    Sets may be of any size. ``members`` should be materialized.
+    """
+    search = HubSearch(members, min_shared, min_jaccard, hub_size)
+    return search.verified(materialize(search.candidates()))
+
+
+class HubSearch:
+    """The two halves of ``similar_pairs``. A hub is an item with more than ``hub_size`` owners.
+
+    Other items are simply counted. A hub brings two sets together only if it and the larger hubs
+    of each could make up all the overlap that their sizes demand.
+    """
+
+    def __init__(
+        self, members: DataFrame, min_shared: int, min_jaccard: float, hub_size: int = 32
+    ) -> None:
+        self._min_shared, self._share = min_shared, min_jaccard / (1 + min_jaccard)
+        items = materialize(count_by(members, "item", "n_owners"))
+        counted = materialize(join_lookup(members, items, ["item"]))
+        self._plain = counted.where(f"n_owners BETWEEN 2 AND {hub_size}").drop("n_owners")
+        hubs = counted.where(f"n_owners > {hub_size}")
+        self._hubs = number_rows(hubs, ["owner"], ["-n_owners", "item"], "rank").drop("n_owners")
+        self._owners = materialize(
+            counted.groupBy("owner").agg(
+                F.expr("count(*) AS size"), F.expr(f"count_if(n_owners > {hub_size}) AS n_hubs")
+            )
+        )
+
+    def candidates(self) -> DataFrame:
+        """The pairs that meet in some item, with ``n_met``, their common items that are no hubs."""
+        hubs = join_lookup(self._hubs, self._owners.drop("n_hubs"), ["owner"])
+        hubs = materialize(hubs.where(f"rank >= {self._needed('size', 'rank')}"))
+        of_smaller = hubs.where(f"rank >= {self._needed('size', 'size')}")
+        by_hubs = (
+            _on_items(of_smaller, hubs)
+            .where("struct(size_a, owner_a) < struct(size_b, owner_b)")
+            .where(f"least(rank_a, rank_b) >= {self._needed()}")
+            .selectExpr("least(owner_a, owner_b)", "greatest(owner_a, owner_b)", "0")
+        )
+        return (
+            _on_items(self._plain, self._plain)
+            .where("owner_a < owner_b")
+            .selectExpr("owner_a", "owner_b", "1 AS n")
+            .union(by_hubs)
+            .groupBy("owner_a", "owner_b")
+            .agg(F.expr("sum(n) AS n_met"))
+        )
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that are similar. Hubs are looked up only where they can tip the scale."""
+        pairs = attach_both(candidates, self._owners, "owner")
+        pairs = pairs.selectExpr("*", f"{self._needed()} - n_met AS lacking")
+        pairs = materialize(pairs.where("lacking <= least(n_hubs_a, n_hubs_b)"))
+        undecided = pairs.where("lacking > 0").selectExpr(
+            "IF(n_hubs_a <= n_hubs_b, owner_a, owner_b) AS owner_a",
+            "IF(n_hubs_a <= n_hubs_b, owner_b, owner_a) AS owner_b",
+            "lacking",
+        )
+        hubs = materialize(self._hubs.drop("rank"))
+        questions = join_tiled(undecided, suffixed(hubs, "a", ["item"]), ["owner_a"])
+        return (
+            join_lookup(questions, suffixed(hubs, "b", ["item"]), ["owner_b", "item"])
+            .groupBy("owner_a", "owner_b", "lacking")
+            .count()
+            .where("count >= lacking")
+            .select("owner_a", "owner_b")
+            .union(pairs.where("lacking <= 0").select("owner_a", "owner_b"))
+        )
+
+    def _needed(self, one: str = "size_a", other: str = "size_b") -> str:
+        """The fewest items that similar sets of these sizes share."""
+        return f"greatest({self._min_shared}, ceil({self._share}D * ({one} + {other}) - 1e-9))"
+
+
+def _on_items(left: DataFrame, right: DataFrame) -> DataFrame:
+    return join_tiled(suffixed(left, "a", ["item"]), suffixed(right, "b", ["item"]), ["item"])
+
+
 def rarest_first(members: DataFrame, weight: str = "1") -> DataFrame:
     """Add ``remaining``: the weight of an owner's items from this one on, in order of rarity.
 

@@ -9,14 +9,25 @@ from nosomine.operators.joins import join_lookup
 from nosomine.operators.name_search import close_spellings, search_names
 from nosomine.storage import materialize
 
+_HIGH_SCORE = 94
+
 
 def map_to_vocabulary(diseases: DataFrame, vocabulary: DataFrame, threshold: int) -> DataFrame:
-    """The curated id and name that fit each distinct disease best; the shorter name wins a tie."""
+    """The curated id and name that fit each distinct disease best; the shorter name wins a tie.
+
+    A search for high scores meets far fewer pairs. It comes first, and only the diseases that it
+    leaves without a name are searched down to the threshold.
+    """
     names = materialize(
         vocabulary.groupBy("disease_name").agg(F.expr("min(disease_id) AS disease_id"))
     )
+    distinct = materialize(diseases.select("disease").distinct())
+    found = materialize(search_names(distinct, names, max(threshold, _HIGH_SCORE)))
+    if threshold < _HIGH_SCORE:
+        unresolved = distinct.join(found.select("disease").distinct(), "disease", "left_anti")
+        found = found.union(search_names(unresolved, names, threshold))
     best = (
-        join_lookup(search_names(diseases, names, threshold), names, ["disease_name"])
+        join_lookup(found, names, ["disease_name"])
         .groupBy("disease")
         .agg(
             F.expr(
@@ -25,7 +36,6 @@ def map_to_vocabulary(diseases: DataFrame, vocabulary: DataFrame, threshold: int
             )
         )
     )
-    distinct = diseases.select("disease").distinct()
     return distinct.join(best, "disease", "left").select("disease", "best.*")
 
 

@@ -3,15 +3,17 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from nosomine.functions.statistics import upper_tail_surprise
+from nosomine.operators.bridges import Bridges
+from nosomine.operators.gene_network import modules
 from nosomine.operators.graph import connected_components, walk_with_restart
-from nosomine.operators.overlap import SimilarSets, overlapping_pairs
+from nosomine.operators.overlap import HubSearch, SimilarSets, overlapping_pairs, similar_pairs
 from nosomine.storage import materialize
 from tests.brute_force import components
 from tests.expected import assert_same_rows
@@ -42,6 +44,64 @@ def test_overlaps_are_counted_in_full_although_hubs_are_set_aside(either_spark,
     assert_same_rows(found.collect(), wanted)
 
 
+@pytest.mark.parametrize("min_jaccard", [0.05, 0.4])
+def test_similar_pairs_equal_brute_force(either_spark, sets, min_jaccard):
+    wanted = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if len(sets[a] & sets[b]) >= max(2, min_jaccard * len(sets[a] | sets[b]) - 1e-9)
+    ]
+    found = similar_pairs(members_of(either_spark, sets), 2, min_jaccard, hub_size=10)
+    assert_same_rows(map(sorted, found.collect()), wanted)
+
+
+@pytest.mark.parametrize("n_genes", [100, 1000])
+def test_hub_papers_that_cannot_make_neighbours_make_no_pairs(spark, n_genes):
+    papers = {str(gene): [-1, -2, -3, *range(40 * gene, 40 * gene + 40)] for gene in range(n_genes)}
+    assert HubSearch(members_of(spark, papers), 3, 0.05).candidates().count() == 0
+
+
+def test_genes_with_the_same_papers_form_a_module_if_they_have_enough(spark):
+    papers = {f"{size}/{gene:04}": range(size) for size in (2, 3) for gene in range(3000)}
+    found = modules(members_of(spark, papers).toDF("gene_id", "paper_id")).collect()
+    assert len(found) == len(papers)
+    for gene_id, *module in found:
+        assert module == (["3/0000", 3000] if gene_id.startswith("3") else [gene_id, 1])
+
+
+def bridges_of(spark, evidence, together, **options):
+    return Bridges(
+        spark.createDataFrame(evidence, "gene_id string, disease string, n_papers long"),
+        spark.createDataFrame(together, "disease_a string, disease_b string, n_papers long"),
+        **options,
+    )
+
+
+def test_the_best_bridged_diseases_equal_following_every_path(either_spark, sets):
+    chance = random.Random(1)
+    evidence = [(gene, str(n), chance.randint(1, 5)) for gene, own in sets.items() for n in own]
+    pairs = [(a, b) for a, b in combinations(range(60), 2) if chance.random() < 2 / (a + 2)]
+    together = [(str(a), str(b), chance.randint(2, 6)) for a, b in pairs]
+    paths = defaultdict(lambda: defaultdict(list))
+    for (gene, bridge, n), (a, b, n_together) in product(evidence, together):
+        other = b if bridge == a else a
+        if n >= 2 and bridge in (a, b) and int(other) not in sets[gene]:
+            paths[gene][other].append(min(n, n_together))
+    wanted = []
+    for gene, reached in paths.items():
+        best = sorted((-len(own), -sum(own), disease) for disease, own in reached.items())[:3]
+        wanted += [(gene, place, row[2], -row[0], -row[1]) for place, row in enumerate(best, 1)]
+    found = bridges_of(either_spark, evidence, together, limit=3, hub_size=12).best_diseases()
+    assert_same_rows(found.collect(), wanted)
+
+
+@pytest.mark.parametrize("size", [100, 1000])
+def test_a_gene_gets_only_the_best_partners_of_its_hubs(spark, size):
+    evidence = [(f"gene{number}", hub, 2) for number in range(size) for hub in "AB"]
+    together = [(hub, f"partner{number}", 2) for number in range(size) for hub in "AB"]
+    assert bridges_of(spark, evidence, together).contenders().count() == 12 * size
+
+
 def test_similar_sets_exactly_and_approximately(spark, sets):
     large = {owner: items for owner, items in sets.items() if len(items) >= 3}
     wanted = {
