@@ -14,9 +14,11 @@ from nosomine.plans import (
     evidence,
     ingest,
     lists,
+    lookups,
     maintenance,
     models,
     reports,
+    revisions,
     similarity,
     streams,
     text,
@@ -27,7 +29,9 @@ from nosomine.sinks.tables import StoredTable
 
 _MODULES = (
     reports,
+    lookups,
     maintenance,
+    revisions,
     ingest,
     deliveries,
     text,
@@ -57,8 +61,15 @@ _FLAGS = {
     "output_dir": ("--output", {"required": True, "help": "folder for what the job writes"}),
     "gene_ids": ("--gene-ids", {"nargs": "+", "help": "genes, in place of the request table"}),
     "curated_file": ("--curated-file", {"help": "tab-separated geneId and diseaseName"}),
+    "quoted": ("--quoted", {"action": "store_true", "help": "curated values may be in quotes"}),
     "generic_terms_file": ("--generic-terms-file", {"help": "CSV with the header Name"}),
     "disease_id": ("--disease-id", {"help": "the disease to rank genes for"}),
+    "gene_id": ("--gene-id", {"required": True, "help": "the gene to answer for"}),
+    "store_dir": ("--from-store", {"required": True, "help": "what prepare_store wrote"}),
+    "word_tables_dir": ("--word-tables", {"help": "refuse a store made with other word tables"}),
+    "dump_dir": ("--dump", {"required": True, "help": "folder of bulk XML files"}),
+    "tagger_dir": ("--tagger", {"required": True, "help": "a saved tagger"}),
+    "recognizer_dir": ("--recognizer", {"required": True, "help": "a saved recognizer"}),
 }
 
 
@@ -76,6 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, dest=parameter, **options)
         if "settings" in parameters:
             _add_settings(command)
+        if {"settings", "data_dir"} <= parameters.keys():
+            command.add_argument("--store", help="folder of stored mentions and genes to reuse")
         command.add_argument("--save-rows", metavar="TABLE", help="also store the returned rows")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser
@@ -92,6 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
                 max_papers=given.max_papers,
                 threshold=given.threshold,
                 distinct_candidates=given.distinct_candidates,
+                store=getattr(given, "store", None),
             )
         except ValueError as error:
             parser.error(str(error))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.similarity import name_form
-from nosomine.learning.vectors import nearest_neighbours, unit_vectors
+from nosomine.learning.vectors import unit_vectors
 from nosomine.operators.entities import GenericTerms
 from nosomine.operators.joins import fan_out, join_by_paper, join_lookup
 from nosomine.operators.matching import describe_forms, score_forms
@@ -57,13 +57,13 @@ def embed(counts: DataFrame) -> DataFrame:
     return unit_vectors(entries)
 
 
-def possible_synonyms(vectors: DataFrame, limit: int = 5) -> DataFrame:
-    """The diseases used most like each disease.
+def possible_synonyms(neighbours: DataFrame) -> DataFrame:
+    """The diseases used most like each disease, from the nearest neighbours of their vectors.
 
     A high ``cosine`` with a low token-set ``spelling_score`` marks a pair that no comparison of the
     names themselves would bring together.
     """
-    pairs = nearest_neighbours(vectors, limit).withColumnRenamed("key", "disease")
+    pairs = neighbours.withColumnRenamed("key", "disease")
     pairs = pairs.withColumns({"form_a": name_form("disease"), "form_b": name_form("neighbour")})
     described = describe_forms(describe_forms(pairs, "_a"), "_b")
     scored = score_forms(described, ["disease", "place", "neighbour", "cosine"])

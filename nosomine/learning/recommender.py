@@ -1,23 +1,36 @@
 """Predict which diseases curators will add to a gene, by factorizing what they have recorded."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from nosomine.learning.vectors import best_columns, row_chunks
 from nosomine.operators.counting import count_by
-from nosomine.operators.joins import fan_out, join_lookup
+from nosomine.operators.joins import TILE, join_lookup, tile
 from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
 _PAIRS_PER_BLOCK = 2_000_000
+_MAX_CELLS = 1 << 22
+_ROUNDING = 1e-6
+
+# Norms fall by this factor from one shell to the next, and the last shell takes all the rest.
+_SHELL_RATIO = 1.25
+_LAST_SHELL = 20
+
+_FOUND = pa.schema(
+    {
+        "gene_id": pa.string(),
+        "disease_id": pa.string(),
+        "disease_no": pa.int64(),
+        "affinity": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -68,26 +81,43 @@ def factorize(pairs: DataFrame, rank: int = 32) -> Factors:
     )
 
 
-def recommend(factors: Factors, limit: int = 10, block_size: int = 100_000) -> DataFrame:
-    """Each gene's unseen diseases of highest ``affinity``.
+def recommend(factors: Factors, limit: int = 10, n_popular: int = 256) -> DataFrame:
+    """Each gene's unseen diseases of highest ``affinity``, exactly.
 
-    The diseases are broadcast in blocks of a fixed size, and only each block's best are shuffled.
+    The popular diseases come first, and set each gene a bar. An affinity is at most the product of
+    two norms, so of the others a gene meets only those in shells of norms that could reach its bar.
     """
-    context = factors.genes.sparkSession.sparkContext
-    genes = fan_out(factors.genes, "gene_id")
-    best = []
-    for start in range(0, max(factors.diseases.count(), 1), block_size):
-        block = factors.diseases.where(f"disease_no - {start} BETWEEN 1 AND {block_size}")
-        shared = context.broadcast(block.toArrow().sort_by("disease_no"))
-        score = partial(_best_of_block, shared, start + 1, limit)
-        schema = "gene_id string, disease_id string, disease_no bigint, affinity double"
-        best.append(genes.mapInArrow(score, schema))
-    ranked = top_per_group(
-        reduce(DataFrame.union, best), ["gene_id"], ["-affinity", "disease_no"], limit
-    )
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["gene_id"], ["-affinity", "disease_no"], limit)
+
+    popular = factors.diseases.where(f"disease_no <= {n_popular}")
+    in_one_shell = (rows.withColumn("shell", F.lit(0)) for rows in (factors.genes, popular))
+    leaders = materialize(best(_best_per_tile(*in_one_shell, limit)))
+    bars = leaders.where(f"place = {limit}").selectExpr("gene_id", "affinity AS bar")
+    others = factors.diseases.where(f"disease_no > {n_popular}")
+    rest = _best_per_tile(*in_shells(factors.genes.join(bars, "gene_id", "left"), others), limit)
+    ranked = best(leaders.drop("place").union(rest))
     return ranked.select("gene_id", "place", "disease_id", "affinity")
 
 
+def in_shells(genes: DataFrame, diseases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each disease the ``shell`` of its norm, and each gene those within its ``bar``."""
+    norm = "sqrt(aggregate(features, 0D, (total, x) -> total + double(x) * x))"
+    (top,) = diseases.selectExpr(f"coalesce(max({norm}), 0)").first()
+
+    def shell(length: str) -> str:
+        steps = f"floor(log({_SHELL_RATIO}D, try_divide({top}D, {length})))"
+        return f"int(least({steps}, {_LAST_SHELL}))"
+
+    needed = f"try_divide(bar - {_ROUNDING}D, {norm})"
+    shells = f"explode(slice(sequence(0, {_LAST_SHELL}), 1, greatest({shell(needed)} + 1, 0)))"
+    return (
+        genes.selectExpr("* EXCEPT (bar)", f"{shells} AS shell"),
+        diseases.selectExpr("*", f"{shell(norm)} AS shell"),
+    )
+
+
 def hit_counts(
     recommended: DataFrame, held_out: DataFrame, factors: Factors, limit: int = 10
 ) -> DataFrame:
@@ -108,29 +138,44 @@ def hit_counts(
     )
 
 
-def _best_of_block(
-    shared: Broadcast, first_no: int, limit: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    diseases = shared.value.combine_chunks()
-    if not len(diseases):
-        return
-    disease_features = _matrix(diseases["features"].chunk(0))
-    for genes in row_chunks(batches, len(diseases)):
-        affinity = np.round(_matrix(genes["features"]) @ disease_features.T, 6)
-        seen = genes["seen"].flatten().to_numpy() - first_no
-        owners = np.repeat(np.arange(len(genes)), genes["seen"].value_lengths())
-        in_block = (seen >= 0) & (seen < len(diseases))
-        affinity[owners[in_block], seen[in_block]] = -np.inf
-        rows, columns = best_columns(affinity, limit)
-        yield pa.record_batch(
-            {
-                "gene_id": genes["gene_id"].take(rows),
-                "disease_id": diseases["disease_id"].chunk(0).take(columns),
-                "disease_no": columns + first_no,
-                "affinity": affinity[rows, columns],
-            }
+def _best_per_tile(genes: DataFrame, diseases: DataFrame, limit: int) -> DataFrame:
+    """Multiply the genes and diseases of each shell, a tile to a task."""
+    genes, diseases = tile(genes, diseases, ["shell"])
+    return (
+        genes.groupBy("shell", *TILE)
+        .cogroup(diseases.groupBy("shell", *TILE))
+        .applyInArrow(
+            lambda left, right: _best_of_tile(left, right, limit), from_arrow_schema(_FOUND)
         )
+    )
 
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().astype(float).reshape(len(features), -1)
+def _best_of_tile(all_genes: pa.Table, diseases: pa.Table, limit: int) -> pa.Table:
+    found = [_FOUND.empty_table()]
+    if len(diseases):
+        diseases = diseases.sort_by("disease_no")
+        numbers, features = diseases["disease_no"].to_numpy(), _matrix(diseases["features"])
+        for genes in all_genes.to_batches(max(1, _MAX_CELLS // len(diseases))):
+            affinity = np.round(_matrix(genes["features"]) @ features.T, 6)
+            seen = genes["seen"].flatten().to_numpy()
+            owners = np.repeat(np.arange(len(genes)), genes["seen"].value_lengths())
+            is_here = np.isin(seen, numbers)
+            affinity[owners[is_here], np.searchsorted(numbers, seen[is_here])] = -np.inf
+            rows, columns = _best_columns(affinity, limit)
+            ids = genes["gene_id"].take(rows), diseases["disease_id"].take(columns)
+            found.append(pa.table([*ids, numbers[columns], affinity[rows, columns]], _FOUND.names))
+    return pa.concat_tables(found)
+
+
+def _best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's highest finite scores; the earlier column wins a tie."""
+    limit = min(limit, scores.shape[1])
+    cutoff = np.partition(scores, -limit, axis=1)[:, [-limit]]
+    rows, columns = np.nonzero((scores >= cutoff) & np.isfinite(scores))
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
+    return rows[kept], columns[kept]
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().astype(float).reshape(len(features), -1)

@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.learning.vectors import assign_clusters, best_columns, fit_centroids, unit_vectors
+from nosomine.learning.vectors import assign_clusters, fit_centroids, unit_vectors
 from nosomine.operators.counting import count_by
 from nosomine.operators.joins import join_lookup
 from nosomine.operators.literature import distinct_links
 from nosomine.operators.ranking import top_per_group
 from nosomine.storage import materialize
 
+_N_DIMS = 1 << 16
+_FEW_PAPERS = 5
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -28,40 +29,27 @@ class Topics:
     words: DataFrame
 
 
-def learn_topics(
-    content: DataFrame,
-    n_topics: int = 20,
-    vocabulary_size: int = 100_000,
-    min_papers: int = 5,
-    n_leading: int = 15,
-) -> Topics:
-    """Cluster all papers, given as token rows, by the words that occur in the most papers.
+def learn_topics(content: DataFrame, n_topics: int = 20, n_leading: int = 15) -> Topics:
+    """Cluster all papers, given as token rows, by all their words.
 
-    A paper without any of these words falls into topic 0.
+    Words are hashed into a fixed number of dimensions, so any vocabulary fits the model. A word
+    weighs more the rarer it is, but less again if it is in too few papers to tie many together.
     """
     counts = materialize(content.groupBy("paper_id", "token").agg(F.expr("count(*) AS n")))
     sizes = materialize(counts.groupBy("paper_id").agg(F.expr("int(sum(n)) AS n_words")))
-    vocabulary = materialize(
-        count_by(counts, "token", "n_papers")
-        .where(f"n_papers >= {min_papers}")
-        .orderBy(F.desc("n_papers"), "token")
-        .limit(vocabulary_size)
-        .selectExpr(
-            "token",
-            "row_number() OVER (ORDER BY n_papers DESC, token) - 1 AS dim",
-            f"ln({sizes.count()} / n_papers) AS rarity",
-        )
-    )
-    entries = join_lookup(counts, vocabulary, ["token"]).selectExpr(
-        "paper_id AS key", "dim", "(1 + ln(n)) * rarity AS weight"
+    worth = f"ln({sizes.count() + 1} / n_papers) * n_papers / (n_papers + {_FEW_PAPERS}) AS worth"
+    words = materialize(count_by(counts, "token", "n_papers").selectExpr("token", worth))
+    weighted = join_lookup(counts, words, ["token"]).selectExpr(
+        "paper_id", "token", "bigint(ceil(1e6 * (1 + ln(n)) * worth)) AS millionths"
     )
+    entries = weighted.groupBy(
+        F.expr("paper_id AS key"), F.expr(f"pmod(hash(token), {_N_DIMS}) AS dim")
+    ).agg(F.expr("sum(millionths) / 1e6 AS weight"))
     vectors = materialize(unit_vectors(entries))
-    centroids = fit_centroids(vectors, max(vocabulary.count(), 1), n_topics, passes=6)
-    assigned = assign_clusters(vectors, centroids).selectExpr(
-        "key AS paper_id", "int(clusters[0]) AS topic"
-    )
-    papers = materialize(sizes.join(assigned, "paper_id", "left").fillna(0))
-    return Topics(papers, _leading_words(centroids, vocabulary, n_leading))
+    centroids = fit_centroids(vectors, _N_DIMS, n_topics, passes=6)
+    assigned = assign_clusters(vectors, centroids).selectExpr("key AS paper_id", "cluster AS topic")
+    papers = materialize(sizes.join(assigned, "paper_id"))
+    return Topics(papers, _leading_words(weighted.join(papers, "paper_id"), n_leading))
 
 
 def agreement(topics: DataFrame, links: DataFrame, min_papers: int = 5) -> DataFrame:
@@ -83,11 +71,8 @@ def agreement(topics: DataFrame, links: DataFrame, min_papers: int = 5) -> DataF
     )
 
 
-def _leading_words(centroids: np.ndarray, vocabulary: DataFrame, limit: int) -> DataFrame:
-    topics, dims = best_columns(np.where(centroids > 0, centroids, -np.inf).T, limit)
-    weights = centroids[dims, topics]
-    leading = pa.table({"topic": topics.astype(np.int32), "dim": dims, "weight": weights})
-    named = vocabulary.sparkSession.createDataFrame(leading).join(vocabulary, "dim")
-    return top_per_group(named, ["topic"], ["-weight", "token"], limit).selectExpr(
+def _leading_words(weighted: DataFrame, limit: int) -> DataFrame:
+    totals = weighted.groupBy("topic", "token").agg(F.expr("sum(millionths) / 1e6 AS weight"))
+    return top_per_group(totals, ["topic"], ["-weight", "token"], limit).selectExpr(
         "topic", "place", "token AS word", "weight"
     )

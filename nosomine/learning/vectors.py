@@ -1,27 +1,17 @@
-"""Clustering and neighbour search for sparse unit vectors.
+"""Sparse unit vectors, and their clustering.
 
 A vector is a row with a string ``key`` and the parallel arrays ``dims`` and ``weights``.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import TILE, tile
-from nosomine.operators.ranking import top_per_group
-from nosomine.storage import materialize
-
-# The most numbers in a matrix that is broadcast, or built at once inside a task.
-_MAX_CELLS = 1 << 22
-_INDEX_DIMS = 2048
-
 # Centroids are summed as integers in this unit, so the order of the rows cannot change them.
 _UNIT = 1e-6
 
@@ -67,64 +57,15 @@ def fit_centroids(vectors: DataFrame, n_dims: int, n_clusters: int, passes: int)
     return centroids
 
 
-def assign_clusters(vectors: DataFrame, centroids: np.ndarray, n_nearest: int = 1) -> DataFrame:
-    """Add ``clusters``: the numbers of the nearest centroids, the nearest first."""
+def assign_clusters(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Add ``cluster``: the number of the nearest centroid."""
     shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("int")
     def nearest(dims: pa.Array, weights: pa.Array) -> pa.Array:
-        similarity = _similarities(dims, weights, shared.value)
-        order = np.argsort(-similarity, axis=1, kind="stable")[:, :n_nearest]
-        return pa.array(list(order), pa.list_(pa.int64()))
-
-    return vectors.withColumn("clusters", nearest("dims", "weights"))
-
-
-def nearest_neighbours(
-    vectors: DataFrame, limit: int, cluster_size: int = 400, n_probes: int = 8
-) -> DataFrame:
-    """Each ``key`` with its closest other vectors: ``place``, ``neighbour`` and exact ``cosine``.
-
-    A vector is compared with the members of its ``n_probes`` nearest clusters (an inverted-file
-    index). That is exhaustive for up to ``cluster_size * n_probes`` vectors and approximate beyond.
-    """
-    n_clusters = min(math.ceil(max(vectors.count(), 1) / cluster_size), _MAX_CELLS // _INDEX_DIMS)
-    centroids = fit_centroids(vectors, _INDEX_DIMS, n_clusters, passes=3)
-    placed = materialize(assign_clusters(vectors, centroids, n_probes))
-    # The aliases give each side columns of its own, as cogroup requires.
-    vector = [f"{name} AS {name}" for name in ("key", "dims", "weights")]
-    seekers, members = tile(
-        placed.selectExpr(*vector, "explode(clusters) AS cluster"),
-        placed.selectExpr(*vector, "clusters[0] AS cluster"),
-        ["cluster"],
-    )
-    found = (
-        seekers.groupBy("cluster", *TILE)
-        .cogroup(members.groupBy("cluster", *TILE))
-        .applyInArrow(
-            lambda left, right: _closest(left, right, limit),
-            "key string, neighbour string, cosine double",
-        )
-    )
-    return top_per_group(found, ["key"], ["-cosine", "neighbour"], limit)
-
-
-def row_chunks(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a matrix with ``n_columns`` numbers for each row stays small."""
-    step = max(1, _MAX_CELLS // n_columns)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            yield batch.slice(start, step)
-
+        return pa.array(_similarities(dims, weights, shared.value).argmax(axis=1), pa.int32())
 
-def best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's highest finite scores; the earlier column wins a tie."""
-    limit = min(limit, scores.shape[1])
-    cutoff = np.partition(scores, -limit, axis=1)[:, [-limit]]
-    rows, columns = np.nonzero((scores >= cutoff) & np.isfinite(scores))
-    order = np.lexsort((columns, -scores[rows, columns], rows))
-    kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
-    return rows[kept], columns[kept]
+    return vectors.withColumn("cluster", nearest("dims", "weights"))
 
 
 def _entries(dims: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,38 +92,3 @@ def _cluster_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         np.add.at(totals, (columns % len(totals), clusters[rows]), units)
     cells = np.flatnonzero(totals)
     yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
-
-
-def _cosines(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
-    """Multiply two sets of vectors as dense blocks of the dimensions that both use."""
-    sides = [(len(side), *_entries(side["dims"], side["weights"])) for side in (left, right)]
-    shared = np.intersect1d(*(columns for _, _, columns, _ in sides))
-    step = max(1, _MAX_CELLS // max(len(left), len(right)))
-    total = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), step):
-        first, second = (_dense(*side, shared[start : start + step]) for side in sides)
-        total += first @ second.T
-    return np.round(total, 6)
-
-
-def _dense(
-    n_rows: int, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dims: np.ndarray
-) -> np.ndarray:
-    used = np.isin(columns, dims)
-    block = np.zeros((n_rows, len(dims)))
-    block[rows[used], np.searchsorted(dims, columns[used])] = values[used]
-    return block
-
-
-def _closest(seekers: pa.Table, members: pa.Table, limit: int) -> pa.Table:
-    """The best partners of each seeker within one tile; unrelated vectors are no neighbours."""
-    schema = pa.schema({"key": pa.string(), "neighbour": pa.string(), "cosine": pa.float64()})
-    found = []
-    for right in row_chunks(members.sort_by("key").to_batches(), _INDEX_DIMS):
-        for left in row_chunks(seekers.to_batches(), len(right)):
-            cosine = _cosines(left, right)
-            cosine[cosine <= 0] = -np.inf
-            rows, columns = best_columns(cosine, limit + 1)
-            pairs = [left["key"].take(rows), right["key"].take(columns), cosine[rows, columns]]
-            found.append(pa.record_batch(pairs, schema=schema))
-    return pa.Table.from_batches(found, schema).filter(pc.field("key") != pc.field("neighbour"))

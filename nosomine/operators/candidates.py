@@ -81,6 +81,23 @@ def list_sizes(lists: DataFrame) -> DataFrame:
     )
 
 
+def gene_answer(report: DataFrame, genes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each reported gene's record beside each of its candidates, or beside ``ord`` 0 if none.
+
+    ``match_ord`` is the place of a confirmed candidate among the matches.
+    """
+    match_ord = "min(IF(kind = 'matches', ord, NULL)) OVER (PARTITION BY gene_id, disease)"
+    entries = lists.withColumn("match_ord", F.expr(match_ord)).where("kind = 'candidates'")
+    return (
+        report.join(genes.drop("symbol"), "gene_id", "left")
+        .join(entries, "gene_id", "left")
+        .selectExpr(
+            *("gene_id", "symbol", "full_name", "taxonomy", "status"),
+            *("coalesce(ord, 0) AS ord", "disease", "match_ord", "precision_pct"),
+        )
+    )
+
+
 def gene_report(genes: DataFrame, mined_genes: DataFrame, lists: DataFrame) -> DataFrame:
     """The ``status``, list sizes and precision of each gene; an unknown one has no ``symbol``."""
     return (

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import genes
@@ -17,12 +18,15 @@ from nosomine.operators.miner import Miner, Reader
 from nosomine.operators.ranking import latest_per_key
 from nosomine.operators.text import LexiconTagger, WordLists, conform_papers
 from nosomine.settings import DEFAULTS, Settings
+from nosomine.sinks.mentions import read_mentions
 from nosomine.sinks.tables import StoredTable
 from nosomine.sources.files import read_curated_file, read_generic_terms_file
 from nosomine.sources.records import PARSERS, keep_rejected_bodies, usable
-from nosomine.sources.tables import read_table
+from nosomine.sources.tables import read_table, require_columns
 from nosomine.storage import matching_paths, materialize
 
+_WORD_TABLES = ("word_lists", "tag_lexicon", "entity_lexicon")
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -84,6 +88,9 @@ class Corpus:
     @computed_once
     def catalog(self) -> DataFrame:
         """The known genes with their present names."""
+        stored = StoredTable(self.spark, f"{self.settings.store}/genes")
+        if self.settings.store and stored.exists():
+            return stored.read()
         return materialize(genes.catalog(self.gene_records))
 
     @computed_once
@@ -112,6 +119,11 @@ class Corpus:
         """The curated claims that have a gene and a name, with normalized gene ids."""
         return genes.normalize_curated(self.curated_rows)
 
+    def curated_with(self, *columns: str) -> DataFrame:
+        """The curated claims; a ``ValueError`` if they lack one of these optional columns."""
+        require_columns(self.curated, "The curated table", *columns)
+        return self.curated
+
     @computed_once
     def curated_names(self) -> DataFrame:
         """Each gene's distinct curated names."""
@@ -125,6 +137,7 @@ class Corpus:
     @computed_once
     def curated_vocabulary(self) -> DataFrame:
         """The distinct pairs of ``disease_id`` and ``disease_name``, whatever their gene."""
+        require_columns(self.curated_rows, "The curated table", "disease_id")
         return self.curated_rows.select("disease_id", "disease_name").dropna().distinct()
 
     @computed_once
@@ -160,6 +173,30 @@ class Corpus:
         """Finds names in papers with both lexicons."""
         return Miner(*concurrently(self.spark, lambda: self.reader, lambda: self.recognizer))
 
+    @computed_once
+    def recipe(self) -> dict[str, str]:
+        """All that decides the mentions of a paper: settings, and a digest of each word table."""
+        hashes = (
+            self.table(name).selectExpr(f"'{name}' AS name", "xxhash64(*) AS row")
+            for name in _WORD_TABLES
+        )
+        digest = F.expr("hex(bit_xor(DISTINCT row))")
+        sums = reduce(DataFrame.union, hashes).groupBy("name").agg(digest)
+        return self.settings.for_text | dict.fromkeys(_WORD_TABLES, "") | dict(sums.collect())
+
+    @computed_once
+    def stored_mentions(self) -> DataFrame | None:
+        """The mentions of all papers, if the settings name a store."""
+        store = self.settings.store
+        return read_mentions(self.spark, self.recipe, store) if store else None
+
+    @computed_once
+    def all_diseases(self) -> DataFrame:
+        """The specific diseases of all papers, for jobs that read them only once."""
+        if self.stored_mentions is None:
+            return self.diseases_in(self.papers)
+        return self.generic_terms.diseases_per_paper(self.stored_mentions)
+
     def diseases_in(self, papers: DataFrame) -> DataFrame:
         """The specific diseases of the given papers, with their ``n_mentions``."""
         mentions, generic_terms = concurrently(
@@ -170,12 +207,12 @@ class Corpus:
     @computed_once
     def paper_diseases(self) -> DataFrame:
         """The specific diseases of all papers."""
-        return materialize(self.diseases_in(self.papers))
+        return materialize(self.all_diseases)
 
     @computed_once
     def dated_diseases(self) -> DataFrame:
         """The specific diseases of all papers, with ``published_on``."""
-        return materialize(join_by_paper(self.diseases_in(self.papers), self.paper_dates))
+        return materialize(join_by_paper(self.all_diseases, self.paper_dates))
 
     @computed_once
     def evidence(self) -> DataFrame:
@@ -195,10 +232,16 @@ class RawCorpus(Corpus):
     Attributes:
         curated_file: Tab-separated curated associations, in place of their table.
         generic_terms_file: A CSV of generic terms, in place of their table.
+        quoted: Whether values in the curated file may stand in quotes.
     """
 
     curated_file: str | None = None
     generic_terms_file: str | None = None
+    quoted: bool = False
+
+    def __post_init__(self) -> None:
+        if self.settings.store:
+            raise ValueError("A store holds the mentions of stored papers, not of fetched ones")
 
     def parsed(self, feed: str) -> DataFrame:
         return self._parsed_logs[feed]
@@ -215,7 +258,7 @@ class RawCorpus(Corpus):
     def curated_rows(self) -> DataFrame:
         if self.curated_file is None:
             return super().curated_rows
-        return read_curated_file(self.spark, self.curated_file)
+        return read_curated_file(self.spark, self.curated_file, self.quoted)
 
     @computed_once
     def generic_terms(self) -> GenericTerms:

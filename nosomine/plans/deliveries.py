@@ -12,10 +12,12 @@ from nosomine.sources.dictionary import read_word_lists
 from nosomine.sources.files import read_article_dump, read_curated_file, read_generic_terms_file
 
 
-def load_curated_file(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
-    """Store the gene ids and disease names of a curated file, sorted for lookups by gene."""
-    names = normalize_curated(read_curated_file(spark, path)).sortWithinPartitions("gene_id")
-    return publish(names, output_dir, "curated_associations")
+def load_curated_file(
+    spark: SparkSession, path: str, output_dir: str | None = None, quoted: bool = False
+) -> DataFrame:
+    """Store the claims of a tab-separated curated file, sorted for lookups by gene."""
+    claims = normalize_curated(read_curated_file(spark, path, quoted))
+    return publish(claims.sortWithinPartitions("gene_id"), output_dir, "curated_associations")
 
 
 def load_generic_terms_file(

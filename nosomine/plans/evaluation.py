@@ -71,8 +71,8 @@ def precision_by_source(
 ) -> DataFrame:
     """Which curated sources confirm the mined diseases, and what only one of them confirms."""
     corpus = Corpus(spark, data_dir, settings)
-    candidates = Study(corpus).candidates
-    return evaluation.precision_per_source(candidates, corpus.curated, settings.threshold)
+    claims = corpus.curated_with("source_db")
+    return evaluation.precision_per_source(Study(corpus).candidates, claims, settings.threshold)
 
 
 def generic_term_suggestions(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.concurrency import concurrently
-from nosomine.operators import evidence, themes
+from nosomine.operators import evidence, sentences, themes
+from nosomine.operators.bridges import Bridges
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
@@ -59,7 +60,21 @@ def curation_lead_time(
 ) -> DataFrame:
     """How many years before curators recorded an association the literature had mentioned it."""
     corpus = Corpus(spark, data_dir, settings)
-    return evidence.lead_times(corpus.evidence, corpus.curated, settings.threshold)
+    claims = corpus.curated_with("disease_id", "first_year")
+    return evidence.lead_times(corpus.evidence, claims, settings.threshold)
+
+
+def sentence_associations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write the genes and diseases that share sentences anywhere in the corpus, with one to quote.
+
+    Links play no part in finding them, so ``n_unlinked`` shows papers that the link table lacks.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    genes, _ = concurrently(spark, lambda: corpus.catalog, lambda: corpus.miner)
+    found = sentences.associations(corpus.papers, genes, corpus.links, corpus.diseases_in)
+    return publish(found, output_dir, "sentence_associations")
 
 
 def disease_cooccurrence(
@@ -88,4 +103,4 @@ def indirect_candidates(
     """Diseases that no paper of a gene mentions, but that accompany diseases which they do."""
     corpus = Corpus(spark, data_dir, settings)
     pairs = themes.disease_pairs(corpus.dated_diseases, corpus.papers.count())
-    return themes.bridged_diseases(corpus.evidence, pairs)
+    return Bridges(corpus.evidence, pairs).best_diseases()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosomine.concurrency import concurrently
-from nosomine.learning import annotators, embeddings, ranker, recommender, topics
+from nosomine.learning import annotators, embeddings, ranker, recommender, saved, topics
+from nosomine.learning.neighbours import NeighbourIndex
 from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_tagger
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.operators.miner import Miner, Reader
@@ -92,6 +93,27 @@ def learned_model_report(
     return report
 
 
+def saved_model_report(
+    spark: SparkSession,
+    data_dir: str,
+    tagger_dir: str,
+    recognizer_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    gene_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The main job with a saved tagger and a saved recognizer, trained here or the caller's own.
+
+    It trains nothing and needs neither lexicon. Writes the outputs of ``association_report``.
+    """
+    tagger = saved.load_tagger(spark, tagger_dir)
+    recognizer = saved.load_recognizer(spark, recognizer_dir)
+    corpus = Corpus(spark, data_dir, settings)
+    miner = Miner(Reader(corpus.word_lists, tagger, settings), recognizer)
+    study = Study(corpus, corpus.genes_to_report(gene_ids), find_mentions=miner.mentions)
+    return deliver(study, output_dir)
+
+
 def new_disease_name_discovery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -132,7 +154,8 @@ def learned_disease_recommender(
     tables ``gene_factors`` and ``disease_factors``, and the table ``recommender_quality``.
     """
     folder = output_folder(spark, output_dir)
-    training, held_out = recommender.split_claims(Corpus(spark, data_dir).curated, held_out_from)
+    claims = Corpus(spark, data_dir).curated_with("disease_id", "first_year")
+    training, held_out = recommender.split_claims(claims, held_out_from)
     trained = recommender.factorize(training)
     factors = recommender.Factors(
         publish(trained.genes, folder, "gene_factors"),
@@ -164,12 +187,15 @@ def disease_embedding_neighbours(
 ) -> DataFrame:
     """For each mined disease, the five that papers use most alike, as possible synonyms.
 
-    Writes the table ``disease_vectors``.
+    Writes the tables ``disease_vectors`` and ``neighbour_quality``, the recall of the search.
     """
-    corpus = Corpus(spark, data_dir, settings)
+    corpus, folder = Corpus(spark, data_dir, settings), output_folder(spark, output_dir)
     counts = embeddings.context_counts(corpus.papers, corpus.miner, corpus.generic_terms)
-    vectors = publish(embeddings.embed(counts), output_dir, "disease_vectors")
-    return embeddings.possible_synonyms(vectors)
+    vectors = publish(embeddings.embed(counts), folder, "disease_vectors")
+    index = NeighbourIndex(vectors)
+    neighbours = materialize(index.nearest(5))
+    report_figures(index.recall(neighbours, 5), folder, "neighbour_quality")
+    return embeddings.possible_synonyms(neighbours)
 
 
 def _recognizer_for(reader: Reader, sentences: DataFrame) -> WordClassifier:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.concurrency import concurrently
 from nosomine.operators.candidates import display_names
-from nosomine.operators.literature import listed_links
+from nosomine.operators.counting import count_by
+from nosomine.operators.literature import listed_links, resolved_links
 from nosomine.operators.terms import weighted_terms
 from nosomine.plans.corpus import Corpus, RawCorpus
 from nosomine.plans.ingest import quarantine
@@ -14,6 +15,7 @@ from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.lists import read_lists, write_lists
 from nosomine.sinks.tables import publish
+from nosomine.sources.files import read_current_articles
 from nosomine.storage import materialize, output_folder
 
 
@@ -42,18 +44,41 @@ def raw_records_report(
     gene_ids: Sequence[str] | None = None,
     curated_file: str | None = None,
     generic_terms_file: str | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """The main job straight from fetched XML and delivered files, with no stored corpus.
 
     Unusable records are set aside in the table ``quarantine`` and change no result.
     """
-    corpus = RawCorpus(spark, data_dir, settings, curated_file, generic_terms_file)
+    corpus = RawCorpus(spark, data_dir, settings, curated_file, generic_terms_file, quoted)
     folder = output_folder(spark, output_dir)
     study = Study(corpus, corpus.genes_to_report(gene_ids))
     concurrently(spark, lambda: quarantine(corpus, folder), lambda: study.lists)
     return deliver(study, folder)
 
 
+def bulk_dump_report(
+    spark: SparkSession,
+    data_dir: str,
+    dump_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    gene_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """The main job on a bulk XML dump and its update files, with each paper's last version.
+
+    Files are applied in the order of their paths below ``dump_dir``. Those whose path does not
+    begin with ``baseline`` are updates, and ``n_updated`` counts a gene's chosen papers from them.
+    Writes the table ``current_papers`` and the outputs of ``association_report``.
+    """
+    corpus, folder = Corpus(spark, data_dir, settings), output_folder(spark, output_dir)
+    papers = publish(read_current_articles(spark, dump_dir), folder, "current_papers")
+    study = Study(corpus, corpus.genes_to_report(gene_ids), papers=papers)
+    updated = resolved_links(study.slots, papers.where("NOT startswith(source_file, 'baseline')"))
+    report = study.report.join(count_by(updated, "gene_id", "n_updated"), "gene_id", "left")
+    return deliver(study, folder, report.fillna(0, ["n_updated"]))
+
+
 def disease_csv_sink(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
@@ -89,20 +114,21 @@ def result_labels(
     return publish(labels, output_dir, "labels")
 
 
-def deliver(study: Study, output_dir: str | None = None) -> DataFrame:
+def deliver(study: Study, output_dir: str | None, report: DataFrame | None = None) -> DataFrame:
     """Write a study's CSV ``lists`` and its tables ``term_weights`` and ``report``.
 
     The report is written last, so its presence means that the run is complete, and is returned.
+    A given ``report`` takes the place of the study's own.
     """
     corpus = study.corpus
     folder = output_folder(corpus.spark, output_dir)
-    report, _, _ = concurrently(
+    finished, _, _ = concurrently(
         corpus.spark,
-        lambda: materialize(study.report),
+        lambda: materialize(study.report if report is None else report),
         lambda: write_lists(study.lists, study.known_genes, f"{folder}/lists"),
         lambda: publish(weighted_terms(study.lists, corpus.word_lists), folder, "term_weights"),
     )
-    return publish(report, folder, "report")
+    return publish(finished, folder, "report")
 
 
 def _export_requested(corpus: Corpus, folder: str) -> None:

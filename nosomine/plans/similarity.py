@@ -52,4 +52,4 @@ def gene_prioritization(
 ) -> DataFrame:
     """Rank genes for a disease by their closeness to the genes already curated for it."""
     corpus = Corpus(spark, data_dir)
-    return gene_network.prioritize(corpus.links, corpus.curated, disease_id)
+    return gene_network.prioritize(corpus.links, corpus.curated_with("disease_id"), disease_id)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import candidates, literature
 from nosomine.operators.genes import of_genes
-from nosomine.operators.matching import score_within
+from nosomine.operators.matching import curated_names, score_within
 from nosomine.operators.miner import Step
 from nosomine.plans.corpus import Corpus
 from nosomine.storage import materialize
@@ -37,7 +37,7 @@ class Study:
         self.corpus = corpus
         self._requested = genes
         self._links = corpus.links if links is None else links
-        self._papers = corpus.papers if papers is None else papers
+        self._papers = papers
         self._find_mentions = find_mentions
 
     @computed_once
@@ -73,11 +73,16 @@ class Study:
     @computed_once
     def chosen_papers(self) -> DataFrame:
         """The papers to read, once each."""
-        return literature.linked_papers(self._papers, self.slots)
+        papers = self.corpus.papers if self._papers is None else self._papers
+        return literature.linked_papers(papers, self.slots)
 
     @computed_once
     def gene_mentions(self) -> DataFrame:
         """Every disease mention in each gene's papers."""
+        is_as_stored = self._papers is None and self._find_mentions is None
+        if is_as_stored and self.corpus.stored_mentions is not None:
+            chosen = literature.linked_papers(self.corpus.stored_mentions, self.slots)
+            return candidates.mentions_per_gene(self.slots, materialize(chosen))
         papers, find_mentions = concurrently(
             self.corpus.spark,
             lambda: self.chosen_papers,
@@ -102,7 +107,10 @@ class Study:
     @computed_once
     def curated_names(self) -> DataFrame:
         """The distinct curated names of the genes under study."""
-        return self._of_studied_genes(self.corpus.curated_names)
+        if self._requested is None:
+            return self.corpus.curated_names
+        claims = self.corpus.curated.select("gene_id", "disease_name")
+        return materialize(curated_names(self._of_studied_genes(claims)))
 
     @computed_once
     def scores(self) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nosomine.concurrency import concurrently
 from nosomine.operators import audits, text
 from nosomine.plans.corpus import Corpus
 from nosomine.settings import DEFAULTS, Settings
+from nosomine.sinks.mentions import write_mentions
 from nosomine.sinks.tables import publish
 from nosomine.storage import materialize
 
@@ -66,15 +68,15 @@ def extract_entities(
 def paper_mentions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the disease mentions of every paper."""
+    """Write the disease mentions of every paper, which other jobs can then use as their store."""
     corpus = Corpus(spark, data_dir, settings)
-    return publish(corpus.miner.mentions(corpus.papers), output_dir, "paper_mentions")
+    miner, recipe = concurrently(spark, lambda: corpus.miner, lambda: corpus.recipe)
+    return write_mentions(miner.mentions(corpus.papers), recipe, output_dir)
 
 
 def paper_diseases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The specific diseases that each paper mentions, and how often."""
-    corpus = Corpus(spark, data_dir, settings)
-    return corpus.diseases_in(corpus.papers)
+    return Corpus(spark, data_dir, settings).all_diseases
 
 
 def tag_filter_effect(

@@ -14,6 +14,8 @@ class Settings:
         max_mention_length: Longer mentions are mostly several names run together, and are dropped.
         threshold: The lowest token-set score at which a curated name confirms a mined one.
         distinct_candidates: Whether a gene lists a disease once even if several mentions give it.
+        store: A folder with what ``paper_mentions``, and perhaps ``gene_catalog``, wrote for the
+            same input. Jobs then read these tables instead of mining papers and parsing genes.
     """
 
     max_papers: int = 200
@@ -22,6 +24,7 @@ class Settings:
     max_mention_length: int = 30
     threshold: int = 80
     distinct_candidates: bool = False
+    store: str | None = None
 
     def __post_init__(self) -> None:
         if self.max_papers < 1:
@@ -29,5 +32,14 @@ class Settings:
         if not 1 <= self.threshold <= 100:
             raise ValueError(f"threshold must be from 1 to 100, not {self.threshold}")
 
+    @property
+    def for_text(self) -> dict[str, str]:
+        """The settings that decide which mentions a paper has."""
+        return {
+            "kept_tags": " ".join(sorted(self.kept_tags)),
+            "disease_labels": " ".join(sorted(self.disease_labels)),
+            "max_mention_length": str(self.max_mention_length),
+        }
+
 
 DEFAULTS = Settings()

@@ -1,9 +1,26 @@
-"""A durable store of the mentions in papers, so that no paper is mined twice."""
+"""Durable stores of the mentions in papers, so that no paper is mined twice."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.operators.miner import Step
-from nosomine.sinks.tables import StoredTable
+from nosomine.sinks.tables import StoredTable, publish
+
+
+def write_mentions(mentions: DataFrame, recipe: Mapping[str, str], folder: str | None) -> DataFrame:
+    """Write the table ``paper_mentions``, whose files record the recipe that it was mined by."""
+    recorded = mentions.withMetadata("mention", dict(recipe))
+    return publish(recorded.sortWithinPartitions("paper_id"), folder, "paper_mentions")
+
+
+def read_mentions(spark: SparkSession, recipe: Mapping[str, str], folder: str) -> DataFrame:
+    """The folder's ``paper_mentions``; a ``ValueError`` if any part of the recipe differs."""
+    mentions = StoredTable(spark, f"{folder}/paper_mentions").read()
+    recorded = mentions.schema["mention"].metadata
+    if differing := [part for part, value in recipe.items() if recorded.get(part) != value]:
+        raise ValueError(f"The mentions in {folder} were made with other {', '.join(differing)}")
+    return mentions
 
 
 class MentionStore:

@@ -1,25 +1,49 @@
 """Readers for delivered files: curated associations, generic terms and bulk article dumps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nosomine.sources.records import ARTICLE_FIELDS, ARTICLE_SCHEMA, XML_OPTIONS
 from nosomine.sources.tables import require_columns
+from nosomine.storage import qualified_path
 
+# The columns of the curated table, and the headers under which a file may have them.
+_CURATED_HEADERS = {
+    "gene_id": ("geneId",),
+    "disease_name": ("diseaseName",),
+    "disease_id": ("diseaseId", "disease_id"),
+    "source_db": ("source", "source_db"),
+    "first_year": ("YearInitial", "first_year"),
+}
 
-def read_curated_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+
+def read_curated_file(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """Read ``gene_id`` and ``disease_name`` from tab-separated files, as they are written there.
 
-    The columns are found by their headers ``geneId`` and ``diseaseName``. Pass ``multi_line=False``
-    if no value holds a line break: Spark can then split a large file among tasks.
+    They are found by the headers ``geneId`` and ``diseaseName``. If the files have ``diseaseId``,
+    ``source`` or ``YearInitial``, these come too, as ``disease_id``, ``source_db``, ``first_year``.
+
+    Args:
+        quoted: Whether values may stand in double quotes, with tabs and line breaks inside. Each
+            file is then read by one task. By default every line is a row, a quote is a character
+            like any other, and a large file is split among tasks.
     """
-    rows = _read_delimited(spark, path, "\t", multi_line)
+    rows = _read_delimited(spark, path, "\t", quoted)
     require_columns(rows, path, "geneId", "diseaseName")
-    return rows.selectExpr("geneId AS gene_id", "diseaseName AS disease_name")
+    found = {
+        name: header
+        for name, headers in _CURATED_HEADERS.items()
+        for header in headers
+        if header in rows.columns
+    }
+    if "first_year" in found:
+        found["first_year"] = f"try_cast({found['first_year']} AS int)"
+    return rows.selectExpr(*(f"{source} AS {name}" for name, source in found.items()))
 
 
 def read_generic_terms_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the distinct, non-empty values under the CSV header ``Name`` as ``term``, untrimmed."""
-    rows = _read_delimited(spark, path, ",", multi_line=True)
+    rows = _read_delimited(spark, path, ",", quoted=True)
     require_columns(rows, path, "Name")
     return rows.selectExpr("Name AS term").where("term != ''").distinct()
 
@@ -30,18 +54,39 @@ def read_article_dump(spark: SparkSession, path: str) -> DataFrame:
     Returns ``paper_id``, ``title``, ``abstract`` (the first section) and ``n_sections``. Articles
     without an id are skipped. A damaged file fails the job rather than lose the rest of its papers.
     """
+    versions = _dumped_articles(spark, path)
+    return versions.selectExpr("paper_id", "title", "abstract", "size(sections) AS n_sections")
+
+
+def read_current_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Each paper's last version in a dump, by file name and then position in the file.
+
+    Returns ``paper_id``, ``title``, ``abstract`` and ``source_file``, the path below the folder.
+    """
+    depth = sum(map(bool, qualified_path(spark, path).split("/")))
+    # One task reads a file from start to end, so serial numbers rise with the position in it.
+    versions = _dumped_articles(
+        spark, path, "_metadata.file_path AS file", "monotonically_increasing_id() AS serial"
+    )
+    below = f"regexp_replace(last.file, '^([^/]+/+){{1,{depth}}}', '') AS source_file"
+    return (
+        versions.groupBy("paper_id")
+        .agg(F.expr("max(struct(file, serial, title, abstract)) AS last"))
+        .selectExpr("paper_id", "last.title", "last.abstract", below)
+    )
+
+
+def _dumped_articles(spark: SparkSession, path: str, *extra: str) -> DataFrame:
     return (
         spark.read.schema(ARTICLE_SCHEMA)
         .options(**XML_OPTIONS, rowTag="PubmedArticle", mode="FAILFAST", recursiveFileLookup=True)
         .xml(path)
-        .selectExpr(*ARTICLE_FIELDS)
+        .selectExpr(*ARTICLE_FIELDS, *extra)
         .where("paper_id != ''")
-        .selectExpr("paper_id", "title", "abstract", "size(sections) AS n_sections")
     )
 
 
-def _read_delimited(spark: SparkSession, path: str, separator: str, multi_line: bool) -> DataFrame:
+def _read_delimited(spark: SparkSession, path: str, separator: str, quoted: bool) -> DataFrame:
     """Read all columns as text. A schema would bind by position, so the header is used instead."""
-    return spark.read.csv(
-        path, sep=separator, header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
+    dialect = {"escape": '"', "multiLine": True} if quoted else {"quote": ""}
+    return spark.read.csv(path, sep=separator, header=True, enforceSchema=False, **dialect)

@@ -1,13 +1,12 @@
 """Learned models, judged on held-out data by figures that the tests compute themselves."""
 
-import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from nosomine.learning import annotators, ranker, recommender
-from nosomine.learning.vectors import nearest_neighbours
+from nosomine.learning import annotators, ranker, recommender, topics
+from nosomine.learning.neighbours import NeighbourIndex
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.plans import models
 from nosomine.plans.corpus import Corpus
@@ -89,7 +88,7 @@ def test_learned_models_confirm_about_as_much_as_the_lexicons(spark, sample):
     assert sum(row.n_candidates for row in report) <= 1.5 * sum(row[3] for row in with_lexicons)
 
 
-def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(spark, sample):
+def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(spark, sample, data_dir):
     result = models.new_disease_name_discovery(spark, sample.folder)
     found = sorted(result.collect(), key=lambda row: row.place)
     listed = sample.rows("SELECT phrase FROM entity_lexicon WHERE label != 'CHEMICAL'")
@@ -97,7 +96,7 @@ def test_discovered_names_are_new_to_the_lexicon_and_mostly_real(spark, sample):
     assert [row.place for row in found] == list(range(1, len(found) + 1))
     assert [row.n_papers for row in found] == sorted((row.n_papers for row in found), reverse=True)
     # The larger sample's sentences label most diseases; the curated table names only a few.
-    labelled = Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.1").rows(
+    labelled = Expected(f"{data_dir}/sf0.1").rows(
         """SELECT token FROM (SELECT unnest(words, recursive := true) FROM annotated_sentences)
            GROUP BY token HAVING avg((entity LIKE '%DISEASE')::INTEGER) > 0.5"""
     )
@@ -173,11 +172,51 @@ def test_recommendations_are_the_best_of_all_blocks(spark):
         ),
     )
     assert_same_rows(
-        recommender.recommend(factors, limit=3, block_size=2).collect(),
+        recommender.recommend(factors, limit=3, n_popular=2).collect(),
         [("a", 1, "D4", 4.0), ("a", 2, "D3", 3.0), ("a", 3, "D2", 2.0), ("b", 1, "D5", -5.0)],
     )
 
 
+@pytest.mark.parametrize("n_diseases", [300, 3000])
+def test_norms_spare_most_affinities_and_change_no_recommendation(spark, n_diseases):
+    chance = np.random.default_rng(0)
+    genes = chance.normal(size=(40, 4)).astype(np.float32)
+    diseases = chance.normal(size=(n_diseases, 4)) / np.sqrt(np.arange(1, n_diseases + 1))[:, None]
+    diseases = diseases.astype(np.float32)
+    factors = recommender.Factors(
+        spark.createDataFrame(
+            [(str(number), row, [number + 1]) for number, row in enumerate(genes.tolist())],
+            "gene_id string, features array<float>, seen array<bigint>",
+        ),
+        spark.createDataFrame(
+            [(str(number), row, number + 1) for number, row in enumerate(diseases.tolist())],
+            "disease_id string, features array<float>, disease_no bigint",
+        ),
+    )
+    found = recommender.recommend(factors, limit=3, n_popular=20)
+    affinity = np.where(np.eye(40, n_diseases), -np.inf, genes.astype(float) @ diseases.T)
+    best = np.ndenumerate(np.argsort(-affinity)[:, :3])
+    wanted = [(str(gene), place + 1, str(disease)) for (gene, place), disease in best]
+    assert_same_rows(found.drop("affinity").collect(), wanted)
+
+    bars = found.where("place = 3").selectExpr("gene_id", "affinity AS bar")
+    asking, offered = recommender.in_shells(factors.genes.join(bars, "gene_id"), factors.diseases)
+    assert asking.join(offered, "shell").count() < 40 * 100
+
+
+def test_papers_with_only_rare_words_are_sorted_by_them(spark):
+    rows = [
+        (f"{group}/{paper}", f"word{word}of{group}")
+        for group in range(30)
+        for paper in range(4)
+        for word in set(range(12)) - {paper}
+    ]
+    learned = topics.learn_topics(spark.createDataFrame(rows, "paper_id string, token string"))
+    found = {(row.paper_id.split("/")[0], row.topic) for row in learned.papers.collect()}
+    assert len(found) == 30
+    assert len({topic for _, topic in found}) >= 12
+
+
 def test_the_papers_of_a_gene_share_topics(spark, sample, tmp_path):
     result = models.paper_topics(spark, sample.folder, output_dir=str(tmp_path))
     rows = result.collect()
@@ -227,7 +266,26 @@ def test_the_neighbour_index_finds_nearly_all_true_neighbours(spark):
         [(str(key), list(range(16)), point.tolist()) for key, point in enumerate(points)],
         "key string, dims array<int>, weights array<double>",
     )
-    found = nearest_neighbours(materialize(vectors), 3, cluster_size=30, n_probes=4)
+    found = NeighbourIndex(materialize(vectors)).nearest(3)
     nearest = np.argsort(-points @ points.T)[:, 1:4]
     wanted = {(str(key), str(other)) for key, others in enumerate(nearest) for other in others}
     assert len(wanted & set(found.select("key", "neighbour").collect())) >= 0.95 * len(wanted)
+
+
+def test_thousands_of_mined_diseases_get_their_true_neighbours(spark, data_dir, tmp_path):
+    larger = f"{data_dir}/sf0.1"
+    found = models.disease_embedding_neighbours(spark, larger, output_dir=str(tmp_path))
+    cosines = grouped(found.select("disease", "cosine").collect())
+    vectors = stored(spark, tmp_path, "disease_vectors")
+    assert len(vectors) > 5000
+    owners = np.repeat(np.arange(len(vectors)), [len(vector.dims) for vector in vectors])
+    dims, weights = (np.concatenate([vector[part] for vector in vectors]) for part in (1, 2))
+
+    hits = []
+    for number in range(0, len(vectors), 10):
+        dense = np.bincount(vectors[number].dims, vectors[number].weights, dims.max() + 1)
+        fifth = np.sort(np.delete(np.bincount(owners, dense[dims] * weights), number))[-5]
+        hits.append(sum(cosine > fifth - 1e-5 for cosine in cosines[vectors[number].key]))
+    assert np.mean(hits) / 5 >= 0.95
+    (quality,) = stored(spark, tmp_path, "neighbour_quality")
+    assert quality.recall == pytest.approx(np.mean(hits) / 5, abs=0.02)

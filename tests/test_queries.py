@@ -4,7 +4,7 @@ import pytest
 
 from nosomine.cli import JOBS
 from tests import small_corpus
-from tests.expected import DEFINITIONS, Expected
+from tests.expected import DEFINITIONS, Expected, assert_same_rows
 
 DEFINED = [name for name in JOBS if name in DEFINITIONS]
 
@@ -17,6 +17,7 @@ SCALE_SENSITIVE = [
     "links_refresh",
     "known_for_genes",
     "validate_genes",
+    "sentence_associations",
 ]
 
 # These divide by a total, fit a model or must give rows even when there is nothing to count.
@@ -34,6 +35,17 @@ NEED_CARE_WHEN_EMPTY = [
     "approx_frequent_phrases",
 ]
 
+# These train or hash, and promise the same rows for the same input all the same.
+REPEATABLE = [
+    "approx_name_matches",
+    "approx_similar_genes",
+    "learned_confirmation_ranker",
+    "learned_disease_recommender",
+    "learned_entity_tagger",
+    "learned_pos_tagger",
+    "paper_topics",
+]
+
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
@@ -51,6 +63,14 @@ def test_without_broadcasts_and_with_split_keys(crowded_spark, small, name):
     small.check(JOBS[name](crowded_spark, small.folder), name)
 
 
+@pytest.mark.parametrize("name", REPEATABLE)
+def test_the_number_of_partitions_changes_no_row(spark, sample, name):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(*(JOBS[name](session, sample.folder).collect() for session in (spark, other)))
+
+
 @pytest.mark.parametrize("name", NEED_CARE_WHEN_EMPTY)
 def test_on_empty_tables(spark, empty, name):
     result = JOBS[name](spark, empty.folder)

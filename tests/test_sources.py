@@ -11,6 +11,9 @@ from nosomine.plans.deliveries import (
     load_generic_terms_file,
     load_word_lists,
 )
+from nosomine.plans.evaluation import precision_by_source
+from nosomine.plans.similarity import curated_name_agreement
+from nosomine.sources.files import read_curated_file
 from nosomine.sources.records import parse_articles, parse_genes, parse_links, usable
 from nosomine.sources.tables import SCHEMAS
 from tests.expected import assert_same_rows
@@ -95,6 +98,10 @@ def test_genes_take_the_last_official_names_and_fall_back_on_defaults(spark):
 
 
 def test_links_come_from_the_first_set_in_order(spark):
+    def with_links(*content):
+        gene = element("IdList/Id", "6")
+        return element("eLinkResult/LinkSet", gene, element("LinkSetDb", *content))
+
     many = [str(number) for number in range(200_000)]
     cases = {
         link_reply("1", ["9", "", " 8", "9"], ["7"]): ("1", ["9", " 8", "9"]),
@@ -102,6 +109,10 @@ def test_links_come_from_the_first_set_in_order(spark):
         link_reply("3"): ("3", []),
         link_reply("5", ["&#55;&amp;<!-- 8 -->"]).replace("<Id>", '<Id v="1">'): ("5", ["7&"]),
         link_reply("4", many): ("4", many),
+        with_links(element("Link", element("Id", "1"), element("Provider/Id", "99"))): ("6", ["1"]),
+        with_links(element("Info/Link/Id", "98"), element("Link/Id", "2")): ("6", ["2"]),
+        with_links("&lt;Link&gt;&lt;Id&gt;97&lt;/Id&gt;&lt;/Link&gt;"): ("6", []),
+        PROLOG + with_links(element("Link/Id", "<![CDATA[</Id>]]>")): ("6", ["</Id>"]),
     }
     assert parsed(spark, parse_links, cases, "gene_id", "paper_ids") == cases
 
@@ -128,7 +139,7 @@ def test_curated_file_is_read_by_header_and_only_left_padding_goes(spark, tmp_pa
     ]
     (tmp_path / "curated.tsv").write_text("\n".join(lines), "utf-8")
     assert_same_rows(
-        load_curated_file(spark, f"{tmp_path}/curated.tsv").collect(),
+        load_curated_file(spark, f"{tmp_path}/curated.tsv", quoted=True).collect(),
         [
             ("73", 'Tumor, "rare"\tkind'),
             ("73 ", " padded "),
@@ -138,6 +149,29 @@ def test_curated_file_is_read_by_header_and_only_left_padding_goes(spark, tmp_pa
     )
 
 
+def test_a_plain_curated_file_keeps_its_quotes_and_is_split_among_tasks(spark, tmp_path):
+    names = ['"Open quote', "Plain", '"Quoted"', 'back\\"slash', " #1, padded "]
+    rows = [(str(number), names[number % 5]) for number in range(5000)]
+    lines = map("\t".join, [("geneId", "diseaseName"), *rows])
+    (tmp_path / "plain.tsv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    claims = read_curated_file(session, f"{tmp_path}/plain.tsv")
+    assert claims.rdd.getNumPartitions() > 2
+    assert_same_rows(claims.collect(), rows)
+
+
+def test_optional_curated_columns_are_loaded_or_else_named(spark, tmp_path):
+    lines = "geneId\tdiseaseId\tdiseaseName\tYearInitial\n1\tD1\tTumor\tNA\n2\tD1\tTumour\t2001\n"
+    (tmp_path / "curated.tsv").write_text(lines)
+    claims = load_curated_file(spark, f"{tmp_path}/curated.tsv", str(tmp_path))
+    assert dict(claims.select("gene_id", "first_year").collect()) == {"1": None, "2": 2001}
+    agreement = curated_name_agreement(spark, str(tmp_path))
+    assert agreement.collect() == [("D1", "Tumor", "Tumour", 91, True)]
+    with pytest.raises(ValueError, match="no column source_db"):
+        precision_by_source(spark, str(tmp_path))
+
+
 def test_generic_terms_keep_case_and_spaces(spark, tmp_path):
     (tmp_path / "terms.csv").write_text('Name\na\nA\na \na\n\n""\n"b,c"\nName\n')
     terms = load_generic_terms_file(spark, f"{tmp_path}/terms.csv").collect()
