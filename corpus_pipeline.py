@@ -47,9 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, and say whether they ``decode_exactly`` to it."""
-    vocabulary = queries.default_vocabulary()
     return (
-        bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+        bpe.encode(docs, queries.default_vocabulary(), round_trip=True)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
         .withColumn("decode_exactly", F.expr("decoded = coalesce(text, '')"))
         .drop("text", "decoded")

@@ -27,18 +27,33 @@ _INDEX_BYTES = 3 * MEGABYTE
 _NO_TOKEN = -1
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+def encode(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    packed: bool = False,
+    round_trip: bool = False,
+) -> DataFrame:
     """Add the ``token_ids`` of each whole text; a null or empty text has none.
 
     No special token is added, but one that is spelled out in a text gets its id. Where a pair
     overlaps itself, the leftmost occurrence merges first. Nothing is shuffled.
+
+    Args:
+        packed: Give the ids as little-endian 32-bit integers in one binary value, as training
+            loaders map them, instead of as a list.
+        round_trip: Also add the text ``decoded`` from the ids. That takes half the memory of a
+            separate ``decode``, which needs a second Python process for each task.
     """
 
-    def token_ids(batch: pa.Array) -> Iterator[tuple]:
+    def columns(batch: pa.Array) -> Iterator[list]:
         for texts in chunks(batch, _BATCH_BYTES):
-            yield from zip(encode_texts(vocabulary, texts))
+            for ids in encode_texts(vocabulary, texts):
+                decoded = [_spell(vocabulary.spellings, ids)] if round_trip else []
+                yield [_pack(ids) if packed else ids, *decoded]
 
-    return with_computed(documents, whole_text(text_column), "token_ids array<int>", token_ids)
+    schema = f"token_ids {'binary' if packed else 'array<int>'}" + ", decoded string" * round_trip
+    return with_computed(documents, whole_text(text_column), schema, columns)
 
 
 def decode(
@@ -59,19 +74,6 @@ def decode(
     return spelled.withColumn("decoded", whole_text("decoded"))
 
 
-def pack(documents: DataFrame, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``packed_ids``: the ids as little-endian 32-bit integers, as training loaders map them.
-
-    A null list gives no bytes; the ids in a list must not be null.
-    """
-
-    def packed(batch: pa.Array) -> Iterator[list]:
-        for ids in chunks(batch):
-            yield [binary_array(ids.flatten().to_numpy().astype("<u4"), 4 * _offsets(ids))]
-
-    return with_computed(documents, F.coalesce(ids_column, F.array()), "packed_ids binary", packed)
-
-
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> Iterator[pa.Array]:
     """The lists of token ids for consecutive parts of the texts."""
     pieces, offsets = zip(*map(vocabulary.pieces, chunks(texts)))
@@ -155,6 +157,10 @@ def _offsets(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def _pack(lists: pa.Array) -> pa.Array:
+    return binary_array(lists.flatten().to_numpy().astype("<u4"), 4 * _offsets(lists))
+
+
 def _spell(spellings: pa.Array, lists: pa.Array) -> pa.Array:
     ids = lists.flatten()
     is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))

@@ -143,12 +143,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, digests of its token ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.pack(bpe.decode(encoded, vocabulary)).selectExpr(
+    documents = read_table(spark, folder, "documents")
+    return bpe.encode(documents, default_vocabulary(), packed=True, round_trip=True).selectExpr(
         "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
+        "octet_length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 
