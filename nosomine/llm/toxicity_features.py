@@ -34,8 +34,13 @@ _STEM_BYTES = 4, 5, 6, 7
 # The strengths from which a learned term counts as weak, fair and strong evidence.
 TIERS = 0.3, 0.55, 0.8
 
+# A hit of the lexicon is addressed to the reader if a second-person word is this near.
 _NEAR_WORDS = 4
 
+_HITS = "insults", "weak", "fair", "strong", "addressed", "weighted"
+_SURFACE = "capitals", "digits", "outcries", "punctuation", "disguises", "stretches"
+FEATURES = (*_HITS, *(f"{name}_density" for name in _HITS), *_SURFACE)
+
 _CAPITAL, _DIGIT, _OUTCRY, _PUNCTUATION = 1, 2, 3, 4
 _MARKS = byte_classes(
     lambda byte: _CAPITAL * byte.isupper() + _DIGIT * byte.isdigit() + _OUTCRY * (byte in b"!?")
@@ -90,7 +95,7 @@ class Lexicon:
         self._terms, self._strengths = Lookup(terms[counts].view(np.uint64)), strengths[counts]
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """A row of features for each text."""
+        """A row of the ``FEATURES`` for each text."""
         reading = Reading(texts)
         words = reading.words
         strengths = np.zeros(len(words.starts))
