@@ -86,11 +86,13 @@ class DualTreeSearch:
     products of one of its queries. ``n_products`` counts the products computed between leaves.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
-        self._queries, self._data, self._k = queries, data, k
-        self._kth_scores = np.full(len(queries.points), -np.inf)
-        longest = [tree.centre_norms[0] + tree.radii[0] for tree in (queries, data)]
-        self._slack = _SLACK * longest[0] * longest[1]
+    def __init__(self, queries: np.ndarray, data: np.ndarray, k: int) -> None:
+        # The length of a query does not change its best matches, and directions group more tightly.
+        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+        self._queries = CoverTree(queries / np.where(lengths > 0, lengths, 1))
+        self._data, self._k = CoverTree(data), k
+        self._kth_scores = np.full(len(queries), -np.inf)
+        self._slack = _SLACK * (self._data.centre_norms[0] + self._data.radii[0])
         self.n_products = 0
 
     def finalists(self) -> Iterator[tuple[int, np.ndarray]]:

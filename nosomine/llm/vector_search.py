@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 from pyspark.sql.window import Window
 
-from nosomine.llm.cover_tree import CoverTree, DualTreeSearch
+from nosomine.llm.cover_tree import DualTreeSearch
 from nosomine.llm.frames import store
 from nosomine.llm.vectors import BLOCK_VALUES, count_and_width, to_matrix, usable_vectors
 from nosomine.operators.joins import fan_out
@@ -97,8 +97,7 @@ def _search_cell(k: int, width: int, queries: pa.Table, data: pa.Table) -> pa.Ta
     matches = np.zeros((len(queries), k), np.int64)
     scores = np.zeros((len(queries), k), offered.dtype)
     if matches.size:
-        search = DualTreeSearch(CoverTree(asking), CoverTree(offered), k)
-        for query, finalists in search.finalists():
+        for query, finalists in DualTreeSearch(asking, offered, k).finalists():
             exact = (offered[finalists] * asking[query]).sum(axis=1)
             best = np.lexsort((ids[finalists], -exact))[:k]
             matches[query], scores[query] = ids[finalists[best]], exact[best]
