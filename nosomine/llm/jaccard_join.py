@@ -25,6 +25,8 @@ _CROWDED = 8
 # How many entries of a list can be scanned in the time that it takes to shuffle one.
 _SCANS_PER_ROW = 20
 
+_PAIR = "key_a", "key_b", "size_a", "size_b"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -206,8 +208,12 @@ class JaccardJoin:
             .where("label_a != label_b AND (key_a < key_b OR NOT is_outsider_b)")
             .where(f"n_tokens = 2 OR greatest(size_a, size_b) >= {boundary}")
             .where(self._suffices("1 + least(rest_a, rest_b)"))
-            .groupBy("key_a", "key_b", "size_a", "size_b")
-            .agg(F.sum("n_tokens").alias("n_shared"))
+            # Which of two sets is the outsider can differ from one list to the next.
+            .groupBy(F.least("key_a", "key_b"), F.greatest("key_a", "key_b"))
+            .agg(
+                F.sum("n_tokens").alias("n_shared"),
+                *(F.min_by(name, "key_a").alias(name) for name in _PAIR),
+            )
             .where(f"n_shared >= 2 OR {self._suffices('1')}")
             .select("key_a", "key_b")
         )
@@ -265,9 +271,9 @@ class JaccardJoin:
             listed = (sizes for sizes in classes if sizes.top >= boundary * self.threshold)
             return small + sum(sizes.as_large for sizes in listed)
 
-        tops = sorted(sizes.top for sizes in classes)
-        all_small = int(max(tops, default=0) / self._share) + 2
-        return min([0, *(top + 1 for top in tops), all_small], key=cost)
+        # Just above a class, or so far above it that it need not be in the lists as well.
+        above = (int(sizes.top / share) + 2 for sizes in classes for share in (1, self._share))
+        return min([0, *sorted(above)], key=cost)
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those pairs of keys that are similar, as ``id_a`` < ``id_b`` with their ``jaccard``."""
