@@ -1,8 +1,9 @@
 """Nearest neighbours among sparse unit vectors, by an impact-ordered inverted index.
 
 Every vector asks, through each of its dimensions, the vectors that weigh most in that dimension
-(Anh and Moffat 2006). The best by these partial sums then get their exact cosines. The work is
-linear in the number of non-zero weights, and the method is the same for any number of vectors.
+(Anh and Moffat 2006). The best by these partial sums get their exact cosines, and then so do the
+neighbours of neighbours. The work is linear in the number of non-zero weights, and the method is
+the same for any number of vectors.
 """
 
 from pyspark.sql import DataFrame
@@ -42,9 +43,11 @@ class NeighbourIndex:
         leaders = top_per_group(signed, ["dim"], ["-abs(weight)", "key"], self._n_leaders)
         leaders = materialize(suffixed(leaders.drop("place"), "b", ["dim"]))
         met = join_lookup(fan_out(suffixed(signed, "a", ["dim"]), "key_a"), leaders, ["dim"])
-        finalists = _best(_cosines(met), self._n_finalists).select("key", "neighbour")
-        exact = materialize(self._measured(finalists.toDF("key_a", "key_b")))
-        return _best(exact.union(exact.select("key_b", "key_a", "cosine")), limit)
+        measured = self._measured(_best(_cosines(met), self._n_finalists))
+
+        graph = materialize(_best(measured, 2 * limit).select("key", "neighbour"))
+        onward = join_lookup(graph.toDF("key", "via"), graph.toDF("via", "neighbour"), ["via"])
+        return _best(measured.union(self._measured(onward)).distinct(), limit)
 
     def recall(self, found: DataFrame, limit: int, n_probes: int = 200) -> DataFrame:
         """One row: the share of true neighbours ``found``, for some keys compared with all."""
@@ -61,14 +64,16 @@ class NeighbourIndex:
         )
 
     def _measured(self, pairs: DataFrame) -> DataFrame:
-        """The exact cosine of each pair, once, by looking up the shorter vector in the longer."""
+        """The exact cosine of each pair, both ways, from the entries of its shorter vector."""
+        pairs = pairs.selectExpr("key AS key_a", "neighbour AS key_b")
         in_order = "struct(size_a, key_a) < struct(size_b, key_b)"
         oriented = attach_both(pairs, self._sizes, "key").selectExpr(
             f"IF({in_order}, key_a, key_b) AS key_a", f"IF({in_order}, key_b, key_a) AS key_b"
         )
         shorter, longer = (suffixed(self._entries, side, ["dim"]) for side in "ab")
         asked = join_tiled(materialize(oriented.distinct()), shorter, ["key_a"])
-        return _cosines(join_lookup(asked, longer, ["key_b", "dim"]))
+        exact = materialize(_cosines(join_lookup(asked, longer, ["key_b", "dim"])))
+        return exact.union(exact.select("key_b", "key_a", "cosine"))
 
 
 def _cosines(met: DataFrame) -> DataFrame:

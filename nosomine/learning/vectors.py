@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Centroids are summed as integers in this unit, so the order of the rows cannot change them.
 _UNIT = 1e-6
 
+# A centroid of about so few vectors is shortened, or a lone vector would never leave its own.
+_SHRINKAGE = 5
+
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
     """Gather distinct rows of ``key``, ``dim`` and ``weight`` into vectors of length 1."""
@@ -33,19 +36,21 @@ def unit_vectors(entries: DataFrame) -> DataFrame:
 
 
 def fit_centroids(vectors: DataFrame, n_dims: int, n_clusters: int, passes: int) -> np.ndarray:
-    """Spherical k-means, starting from clusters chosen by a hash of the key.
+    """Spherical k-means, in which similar vectors start together, by a weighted MinHash.
 
     Each pass is one scan in which tasks sum their vectors by cluster. Only those sums are shuffled,
-    and the result has the size of the model: a unit column per cluster. Dimensions beyond
-    ``n_dims`` wrap around.
+    and the result has the size of the model: a column per cluster. Dimensions beyond ``n_dims``
+    wrap around.
     """
     context = vectors.sparkSession.sparkContext
-    started = vectors.selectExpr("dims", "weights", f"pmod(xxhash64(key), {n_clusters}) AS start")
+    draws = "zip_with(dims, weights, (dim, w) -> struct(w * w / (pmod(hash(dim), 1e9) + 1), dim))"
+    start = f"pmod(xxhash64(array_max({draws}).dim), {n_clusters}) AS start"
+    started = vectors.selectExpr("dims", "weights", start)
     centroids = np.zeros((n_dims, n_clusters))
-    for _ in range(passes):
+    for rows in [started, *[started.drop("start")] * (passes - 1)]:
         shared = context.broadcast(centroids)
         sums = (
-            started.mapInArrow(partial(_cluster_sums, shared), "cell bigint, total bigint")
+            rows.mapInArrow(partial(_cluster_sums, shared), "cell bigint, total bigint")
             .groupBy("cell")
             .agg(F.expr("sum(total) AS total"))
             .toArrow()
@@ -53,7 +58,7 @@ def fit_centroids(vectors: DataFrame, n_dims: int, n_clusters: int, passes: int)
         shared.destroy()
         centroids = np.zeros((n_dims, n_clusters))
         centroids.flat[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-        centroids /= np.maximum(np.linalg.norm(centroids, axis=0), 1)
+        centroids /= np.hypot(np.linalg.norm(centroids, axis=0), _SHRINKAGE / _UNIT)
     return centroids
 
 
@@ -84,8 +89,9 @@ def _cluster_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     centroids = shared.value
     totals = np.zeros(centroids.shape, np.int64)
     for batch in batches:
-        clusters = batch["start"].to_numpy()
-        if centroids.any():
+        if "start" in batch.column_names:
+            clusters = batch["start"].to_numpy()
+        else:
             clusters = _similarities(batch["dims"], batch["weights"], centroids).argmax(axis=1)
         rows, columns, values = _entries(batch["dims"], batch["weights"])
         units = np.rint(values / _UNIT).astype(np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import unite
-from nosomine.operators.joins import SaltedFacts, attach_both, fits_broadcast, join_lookup
+from nosomine.operators.joins import SaltedFacts, fits_broadcast, join_lookup, suffixed
 from nosomine.storage import materialize, materialize_as_table
 
 _CHUNK_EDGES = 500_000
@@ -44,9 +44,10 @@ def component_labels(edges: DataFrame, chunk_size: int = _CHUNK_EDGES) -> DataFr
             .agg(F.expr("min(struct(rank, target)).target AS target"))
         )
         passes.append(merges)
+        for end, other in "ab", "ba":
+            edges = SaltedFacts(edges, [f"node_{end}"], f"node_{other}").join(suffixed(merges, end))
         edges = materialize_as_table(
-            attach_both(edges, merges, "node")
-            .where("target_a != target_b")
+            edges.where("target_a != target_b")
             .selectExpr(
                 "least(target_a, target_b) AS node_a", "greatest(target_a, target_b) AS node_b"
             )
