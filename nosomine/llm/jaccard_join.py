@@ -65,18 +65,10 @@ class JaccardJoin:
         costs in proportion to its size.
         """
         corpus = self._shingle(documents)
-        sets = corpus.candidates
-        known = component_labels(self._verify(self._with_list_heads(sets), sets).drop("jaccard"))
-        labelled = sets.join(known.toDF("id", "label"), "id", "left").withColumn(
-            "label", F.coalesce("label", "id")
-        )
-        links = self._verify(self._overlapping(labelled), sets).drop("jaccard")
-        components = component_labels(links.union(known).union(corpus.copies))
-
         row, own_id, own_row, size, component = (spare_name() for _ in range(5))
         found = (
             corpus.sizes.where("id IS NOT NULL")
-            .join(components.toDF("id", "component"), "id", "left")
+            .join(self._components(corpus), "id", "left")
             .unionByName(corpus.sizes.where("id IS NULL"), allowMissingColumns=True)
             .select("id", "row", "size", F.coalesce("component", "id"))
             .toDF(own_id, own_row, size, component)
@@ -109,9 +101,8 @@ class JaccardJoin:
 
         Of rows that share that id, the one with the lowest text stays. No column is added.
         """
-        row, rank = spare_name(), spare_name()
-        keys = documents.select(self.id_column, self.text_column)
-        firsts = self.groups(keys).where(self._id() == F.col("component_id"))
+        row, rank, copy = (spare_name() for _ in range(3))
+        later = self._components(self._shingle(documents)).where("id != component")
         by_text = Window.partitionBy(self._id()).orderBy(self.text_column, row)
         return (
             documents.where(self._id().isNotNull())
@@ -119,7 +110,7 @@ class JaccardJoin:
             .withColumn(rank, F.row_number().over(by_text))
             .where(F.col(rank) == 1)
             .drop(row, rank)
-            .join(firsts.select(self._id().alias(row)), self._id() == F.col(row), "left_semi")
+            .join(later.select("id").toDF(copy), self._id() == F.col(copy), "left_anti")
             .union(documents.where(self._id().isNull()))
         )
 
@@ -139,6 +130,16 @@ class JaccardJoin:
             texts.toDF("id", "row", "text"), self.n_words, self._share, self.bucket_postings
         )
 
+    def _components(self, corpus: ShingleSets) -> DataFrame:
+        """Each ``id`` that has a link, with the lowest one of its ``component``."""
+        sets = corpus.candidates
+        known = component_labels(self._verify(self._with_list_heads(sets), sets).drop("jaccard"))
+        labelled = sets.join(known.toDF("id", "label"), "id", "left").withColumn(
+            "label", F.coalesce("label", "id")
+        )
+        links = self._verify(self._overlapping(labelled), sets).drop("jaccard")
+        return component_labels(links.union(known).union(corpus.copies)).toDF("id", "component")
+
     def _suffices(self, overlap: str) -> str:
         """Whether so many common shingles make sets of ``size_a`` and ``size_b`` similar."""
         top, bottom = self._share.as_integer_ratio()
