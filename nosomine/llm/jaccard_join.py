@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nosomine.llm.frames import join_salted, spare_name, store, whole_text
-from nosomine.llm.shingle_sets import ShingleSets, first_token_of, shingle_sets
+from nosomine.llm.shingle_sets import PARITY_WORDS, ShingleSets, first_token_of, shingle_sets
 from nosomine.operators.graph import component_labels
 from nosomine.operators.joins import join_tiled, suffixed
+from nosomine.operators.ranking import top_per_group
 
 # An inverted list of this length may hold a group of near copies, whose pairs are too many to try.
 _CROWDED = 8
@@ -25,7 +26,7 @@ _CROWDED = 8
 # How many entries of a list can be scanned in the time that it takes to shuffle one.
 _SCANS_PER_ROW = 20
 
-_PAIR = "key_a", "key_b", "size_a", "size_b"
+_PAIR = "key_a", "key_b", "label_a", "label_b"
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class JaccardJoin:
         corpus = self._shingle(documents)
         sets = corpus.candidates
         return (
-            self._verify(self._overlapping(sets.withColumn("label", F.col("id"))), sets)
+            self._verify(store(self._overlapping(sets.withColumn("label", F.col("id")))), sets)
             .union(corpus.copies.selectExpr("first_id", "id", "1D"))
             .groupBy("id_a", "id_b")
             .agg(F.max("jaccard").alias("jaccard"))
@@ -131,14 +132,26 @@ class JaccardJoin:
         )
 
     def _components(self, corpus: ShingleSets) -> DataFrame:
-        """Each ``id`` that has a link, with the lowest one of its ``component``."""
+        """Each ``id`` that has a link, with the lowest one of its ``component``.
+
+        While there are many pairs for each set, only the most promising are verified, and the pairs
+        that have thereby become connected go. All that are left in the end are verified.
+        """
         sets = corpus.candidates
-        known = component_labels(self._verify(self._with_list_heads(sets), sets).drop("jaccard"))
-        labelled = sets.join(known.toDF("id", "label"), "id", "left").withColumn(
-            "label", F.coalesce("label", "id")
-        )
-        links = self._verify(self._overlapping(labelled), sets).drop("jaccard")
-        return component_labels(links.union(known).union(corpus.copies)).toDF("id", "component")
+
+        def links(pairs: DataFrame) -> DataFrame:
+            return self._verify(pairs, sets).drop("jaccard")
+
+        known = component_labels(links(store(self._with_list_heads(sets))))
+        labelled = sets.join(known.toDF("id", "label"), "id", "left")
+        pairs = store(self._overlapping(labelled.withColumn("label", F.coalesce("label", "id"))))
+        n_sets, n_tried = sets.count(), 2
+        while pairs.count() > n_tried * n_sets:
+            promising = top_per_group(pairs, ["key_a"], ["-promise", "key_b"], n_tried)
+            known = component_labels(links(store(promising)).union(known))
+            pairs, n_tried = store(_still_apart(pairs, known)), 4 * n_tried
+        edges = links(pairs).union(known).union(corpus.copies)
+        return component_labels(edges).toDF("id", "component")
 
     def _suffices(self, overlap: str) -> str:
         """Whether so many common shingles make sets of ``size_a`` and ``size_b`` similar."""
@@ -152,7 +165,7 @@ class JaccardJoin:
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """A row for each ``token`` of a prefix, with the number of tokens from it on, ``rest``."""
-        kept = [name for name in sets.columns if name not in ("id", "tokens")]
+        kept = [name for name in sets.columns if name in ("key", "label", "size")]
         length = f"int(size(tokens) - {self._least_overlap()} + 2)"
         return (
             sets.selectExpr(*kept, "size(tokens) AS n", f"slice(tokens, 1, {length}) AS prefix")
@@ -182,10 +195,39 @@ class JaccardJoin:
         )
 
     def _overlapping(self, sets: DataFrame) -> DataFrame:
-        """The pairs of sets with different labels whose prefixes share enough, early enough."""
-        prefixes = store(self._open_prefixes(sets))
+        """The pairs of sets with different labels whose prefixes share enough, early enough.
+
+        Each has its keys, its labels, and a ``promise`` that rises with its possible similarity.
+        """
+        summaries = sets.selectExpr("key", "size(tokens) AS n_shared", "parity")
+        prefixes = store(self._open_prefixes(sets).join(summaries, "key"))
         boundary = self._cheapest_boundary(prefixes) if self.boundary is None else self.boundary
+        entries, lists = self._list_entries(prefixes, boundary), ["list", "n_tokens"]
+        outsiders = suffixed(entries.where("is_outsider"), "a", lists)
+        differing = (f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+        most = f"(n_shared_a + n_shared_b - {' - '.join(differing)}) DIV 2"
+        return (
+            join_tiled(outsiders, suffixed(entries, "b", lists), lists)
+            .where("label_a != label_b AND (key_a < key_b OR NOT is_outsider_b)")
+            .where(f"n_tokens = 2 OR greatest(size_a, size_b) >= {boundary}")
+            .where(f"{self._suffices('1 + least(rest_a, rest_b)')} AND {self._suffices(most)}")
+            # Which of two sets is the outsider can differ from one list to the next.
+            .groupBy(F.least("key_a", "key_b"), F.greatest("key_a", "key_b"))
+            .agg(
+                F.expr(f"sum(n_tokens) >= 2 OR max({self._suffices('1')}) AS is_enough"),
+                F.expr(f"max({most} / (size_a + size_b)) AS promise"),
+                *(F.min_by(name, "key_a").alias(name) for name in _PAIR),
+            )
+            .where("is_enough")
+            .select(*_PAIR, "promise")
+        )
+
+    def _list_entries(self, prefixes: DataFrame, boundary: int) -> DataFrame:
+        """Enter each set in a ``list`` for each of its subsets or tokens; ``n_tokens`` says which.
 
+        Small sets that are large enough for a large partner are entered both ways.
+        """
+        carried = "key", "label", "size", "n_shared", "parity"
         # Two sets that one common shingle can link need a subset that holds the same token twice.
         second = f"position + if({self._least_overlap()} > 1, 2, 1)"
         subsets = (
@@ -193,31 +235,16 @@ class JaccardJoin:
             .selectExpr("*", "posexplode(entries) AS (position, one)")
             .selectExpr("*", f"explode(slice(entries, {second}, size(entries))) AS two")
             .selectExpr(
-                *("key", "label", "size", "two.rest", "one.is_outsider"),
+                *(*carried, "two.rest", "one.is_outsider"),
                 *("xxhash64(one.token, two.token) AS list", "2 AS n_tokens"),
             )
         )
         singles = (
             prefixes.where(F.col("size") >= int(boundary * self._share))
-            .selectExpr("key", "label", "size", "inline(entries)")
-            .selectExpr("key", "label", "size", "rest", "is_outsider", "token", "1")
-        )
-        entries, lists = subsets.union(singles), ["list", "n_tokens"]
-        outsiders = suffixed(entries.where("is_outsider"), "a", lists)
-        return (
-            join_tiled(outsiders, suffixed(entries, "b", lists), lists)
-            .where("label_a != label_b AND (key_a < key_b OR NOT is_outsider_b)")
-            .where(f"n_tokens = 2 OR greatest(size_a, size_b) >= {boundary}")
-            .where(self._suffices("1 + least(rest_a, rest_b)"))
-            # Which of two sets is the outsider can differ from one list to the next.
-            .groupBy(F.least("key_a", "key_b"), F.greatest("key_a", "key_b"))
-            .agg(
-                F.sum("n_tokens").alias("n_shared"),
-                *(F.min_by(name, "key_a").alias(name) for name in _PAIR),
-            )
-            .where(f"n_shared >= 2 OR {self._suffices('1')}")
-            .select("key_a", "key_b")
+            .selectExpr(*carried, "inline(entries)")
+            .selectExpr(*carried, "rest", "is_outsider", "token", "1")
         )
+        return subsets.union(singles)
 
     def _open_prefixes(self, sets: DataFrame) -> DataFrame:
         """Each set's prefix ``entries`` in lists that hold several labels, and their ``reach``.
@@ -277,9 +304,9 @@ class JaccardJoin:
         return min([0, *sorted(above)], key=cost)
 
     def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """Those pairs of keys that are similar, as ``id_a`` < ``id_b`` with their ``jaccard``."""
+        """The similar ones of stored pairs of keys: ``id_a`` < ``id_b``, and ``jaccard``."""
         return (
-            join_salted(store(pairs), suffixed(sets, "a"), "key_a", salt="key_b")
+            join_salted(pairs, suffixed(sets, "a"), "key_a", salt="key_b")
             .join(suffixed(sets, "b"), "key_b")
             .withColumn("overlap", F.size(F.array_intersect("tokens_a", "tokens_b")))
             .where(self._suffices("overlap"))
@@ -289,3 +316,13 @@ class JaccardJoin:
                 "overlap / (size_a + size_b - overlap) AS jaccard",
             )
         )
+
+
+def _still_apart(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs whose labels lie in different components."""
+    for own, other in "ab", "ba":
+        label = f"label_{own}"
+        components = known.toDF(label, "component")
+        pairs = join_salted(pairs, components, label, salt=f"key_{other}", how="left")
+        pairs = pairs.withColumn(label, F.coalesce("component", label)).drop("component")
+    return pairs.where("label_a != label_b")

@@ -28,13 +28,15 @@ from nosomine.llm.words import MEGABYTE, NOT_SPACE, Lookup, Words, chunks, list_
 _HASH_BITS = 56
 _LEVELS_PER_DOUBLING = 3
 
+PARITY_WORDS = 8
+
 # To find the shingles whose postings must be spread, one posting in so many reports itself.
 _POSTINGS_PER_PROBE = 256
 _MIN_PROBES = 8
 _MAX_HOT_SHINGLES = 1_000_000
 
 _PACKED = "bucket int, postings binary"
-_SETS = "key long, id long, size long, tokens array<long>"
+_SETS = "key long, id long, size long, tokens array<long>, parity array<long>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,8 @@ class ShingleSets:
         copies: Each ``id`` whose set equals that of a lower one, and the lowest, its ``first_id``.
         candidates: One row for each distinct set that shares enough to have a partner: a unique
             ``key``, its lowest ``id``, its full ``size``, and its shared ``tokens`` in ascending
-            order, which is the order of their frequency.
+            order, which is the order of their frequency. Each token flips one bit of ``parity``, so
+            two sets differ in at least as many tokens as bits (Sandes, Teodoro and Melo 2020).
     """
 
     sizes: DataFrame
@@ -207,8 +210,18 @@ def _gather(threshold: Fraction, bucket: pa.Table, sets: pa.Table) -> pa.Table:
     counts = np.searchsorted(keys, sets["key"].to_numpy(), "right") - starts
     enough = counts * threshold.denominator >= sets["size"].to_numpy() * threshold.numerator
     starts, counts = starts[enough], counts[enough]
-    lists = list_array(*_sorted_sets(tokens[ranges(starts, counts)], offsets_of(counts)))
-    return sets.filter(enough).select(["key", "id", "size"]).append_column("tokens", [lists])
+    tokens, offsets = _sorted_sets(tokens[ranges(starts, counts)], offsets_of(counts))
+    sets = sets.filter(enough).select(["key", "id", "size"])
+    sets = sets.append_column("tokens", [list_array(tokens, offsets)])
+    return sets.append_column("parity", [_parities(tokens, offsets)])
+
+
+def _parities(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    firsts = PARITY_WORDS * np.arange(len(offsets))
+    words = np.zeros(firsts[-1], np.int64)
+    places = np.repeat(firsts[:-1], np.diff(offsets)) + (tokens >> 6) % PARITY_WORDS
+    np.bitwise_xor.at(words, places, 1 << (tokens & 63))
+    return list_array(words, firsts)
 
 
 def _pack(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:

@@ -8,6 +8,7 @@ import pytest
 
 from nosomine.llm import queries
 from nosomine.llm.jaccard_join import JaccardJoin
+from nosomine.llm.shingle_sets import PARITY_WORDS
 from tests.expected import assert_same_rows
 from tests.llm.made_up import (
     assert_only_adds,
@@ -88,12 +89,12 @@ def test_pairs_equal_brute_force_wherever_the_boundary_lies(spark, threshold, bo
 
 def test_a_pair_is_found_when_each_is_the_outsider_in_one_of_their_lists(spark):
     def member(key, label, *first_tokens):
-        return key, key, 8, [*first_tokens, *range(100, 106)], label
+        return key, key, 8, [*first_tokens, *range(100, 106)], [0] * PARITY_WORDS, label
 
     sets = [member(1, 1, 11, 12), member(2, 2, 11, 12), member(3, 1, 1, 11), member(4, 2, 2, 12)]
-    schema = "key long, id long, size long, tokens array<long>, label long"
+    schema = "key long, id long, size long, tokens array<long>, parity array<long>, label long"
     pairs = JaccardJoin()._overlapping(spark.createDataFrame(sets, schema))
-    assert [1, 2] in map(sorted, pairs.collect())
+    assert [1, 2] in map(sorted, pairs.select("key_a", "key_b").collect())
 
 
 def test_a_large_group_and_a_common_passage_cost_about_a_pair_for_each_document(spark):
@@ -105,6 +106,19 @@ def test_a_large_group_and_a_common_passage_cost_about_a_pair_for_each_document(
     assert join.n_verified < 2 * len(near_copies)
 
 
+def test_a_group_without_an_original_is_connected_by_few_of_its_many_links(spark):
+    chance, texts = random.Random(0), []
+    for number in range(600):
+        copy = words("original", 180)
+        for place in chance.sample(range(180), chance.choice([2, 3, 3])):
+            copy[place] = f"edit{number}"
+        texts.append(" ".join(copy))
+    join, links = Watched(), list(links_of(texts, 0.8, 5))
+    found = join.groups(documents(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert dict(found.collect()) == lowest_reachable(range(len(texts)), links)
+    assert join.n_verified < 10 * len(texts) < len(links) / 2
+
+
 def test_short_texts_of_common_words_go_by_subsets_and_long_ones_by_lists(spark):
     chance, common = random.Random(0), [f"word{number}" for number in range(40)]
     texts = [" ".join(chance.sample(common, 10)) for _ in range(1500)]
