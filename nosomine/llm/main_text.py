@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.llm.frames import whole_text, with_computed
-from nosomine.llm.markup import INSET, MAIN, MARGIN, PLAIN, Token, tokenize
+from nosomine.llm.markup import CORE, INSET, MAIN, MARGIN, PLAIN, Token, tokenize
 from nosomine.llm.words import chunks
 
-# The kinds of tokens that running text is made of, which start with the benefit of the doubt.
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre br span".split())
+# The kinds of tokens that start with the benefit of the doubt even outside a page's core.
+_LIKELY = frozenset("h1 h2 <h1> <h2> <p> <br> <span>".split())
 
 # How many labelled tokens the first guess at a chance is worth.
 _GUESS_TOKENS = 20
 
 # Chances stay within these limits, the closer ones where a page declares nothing.
-_SURE, _UNSURE = (0.02, 0.98), (0.15, 0.9)
+_SURE, _UNSURE = (0.02, 0.98), (0.1, 0.9)
 
 _COUNTS = "zone string, kind string, is_content boolean, n long"
 
@@ -76,11 +76,15 @@ class MainTextModel:
     def weight(self, zone: str, kind: str) -> float:
         """The score of one word, or of one tag if ``kind`` is in angle brackets."""
         is_tag = kind.startswith("<")
-        least, most = _UNSURE if zone == PLAIN else _SURE
-        if zone == PLAIN:
-            guess = most if kind.strip("<>") in _PROSE else least if kind == "a" else 0.3
-        else:
-            guess = most if zone == MAIN or zone == INSET and is_tag else least
+        least, most = _UNSURE if zone in (CORE, PLAIN) else _SURE
+        is_likely = {
+            MAIN: True,
+            INSET: is_tag,
+            MARGIN: False,
+            CORE: kind not in ("a", "<a>"),
+            PLAIN: kind in _LIKELY,
+        }
+        guess = most if is_likely[zone] else least
         inside, n = self.counts.get((zone, kind), (0, 0))
         chance = min(max((inside + guess * _GUESS_TOKENS) / (n + _GUESS_TOKENS), least), most)
         return math.log(chance) if is_tag else -math.log1p(-chance)
@@ -121,7 +125,7 @@ def _main_text(tokens: list[Token], weights: _Weights) -> str:
     region = [
         token
         for token in tokens[start:stop]
-        if token.breaks or token.zone in (MAIN, PLAIN) or weights[token[:2]] > math.log(2)
+        if token.breaks or token.zone not in (INSET, MARGIN) or weights[token[:2]] > math.log(2)
     ]
     return "\n".join(filter(None, map(_text_of, _blocks(region))))
 
@@ -165,7 +169,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             flags = _content_flags(tokens, label.as_py())
             if label.is_valid or any(flags):
                 for token, is_content in zip(tokens, flags):
-                    counts[token.zone, token.kind, is_content] += token.n_words if token.text else 1
-    rows = [(seen, *key, n) for (zone, *key), n in counts.items() for seen in {zone, PLAIN}]
+                    size = token.n_words if token.text else 1
+                    counts[token.zone, token.bare_zone, token.kind, is_content] += size
+    rows = [(zone, *key[2:], n) for key, n in counts.items() for zone in set(key[:2])]
     if rows:
         yield pa.record_batch(list(zip(*rows)), names=["zone", "kind", "is_content", "n"])

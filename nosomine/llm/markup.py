@@ -4,12 +4,14 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import dropwhile
 from typing import NamedTuple
 
 # The zones of a page. MAIN is the element that declares itself the article, and an INSET is
 # declared furniture inside it. MARGIN is all else that is declared furniture or lies outside such
-# an element. PLAIN is the rest of a page that declares no article.
-MAIN, INSET, MARGIN, PLAIN = "main", "inset", "margin", "plain"
+# an element. On a page that declares no article, the first large box of prose from the headline on
+# is the CORE, and the rest is PLAIN.
+MAIN, INSET, MARGIN, CORE, PLAIN = "main", "inset", "margin", "core", "plain"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -30,6 +32,9 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 
+# Elements that group blocks, rather than being one.
+_BOXES = frozenset("article aside body center div footer form header main nav section td".split())
+
 # Elements, and words in classes, ids and roles, that declare page furniture.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav object select svg template"
@@ -56,7 +61,7 @@ class Token(NamedTuple):
 
     ``kind`` is a tag's name in angle brackets, with ``<span>`` for all inline tags but links. For
     text it is ``a`` within a link, and otherwise the name of the block around it. ``breaks`` says
-    whether a tag separates blocks.
+    whether a tag separates blocks. ``bare_zone`` is its zone without the page's declarations.
     """
 
     zone: str
@@ -64,6 +69,7 @@ class Token(NamedTuple):
     text: str
     n_words: int
     breaks: bool
+    bare_zone: str
 
 
 @dataclass(slots=True, eq=False)
@@ -71,17 +77,20 @@ class _Element:
     name: str
     parent: "_Element | None"
     text_kind: str
+    attributes: str = ""
     is_furniture: bool = False
     is_header: bool = False
     claim: int = 0
     n_words: int = 0
+    n_prose: int = 0
     has_headline: bool = False
-    zone: str = PLAIN
+    zone: str = ""
+    bare_zone: str = PLAIN
 
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page in order, without comments, scripts, styles and the window title."""
-    root = current = _Element("", None, "body")
+    root = current = _Element("body", None, "body")
     elements, found, n_open, position = [], [], Counter(), 0
 
     def close(name: str) -> _Element:
@@ -98,6 +107,7 @@ def tokenize(html: str) -> list[Token]:
         # Scripts without spaces still count, at one word for ten characters.
         n_words = max(len(words), len(words[0]) // 10) if words else 0
         current.n_words += n_words
+        current.n_prose += n_words * (current.text_kind not in ("a", "h1"))
         found.append((current, current.text_kind, text, n_words, False))
 
     for match in _MARKUP.finditer(html):
@@ -117,8 +127,8 @@ def tokenize(html: str) -> list[Token]:
             if name == current.name and name in _CLOSED_BY_NEXT or name == "a" and n_open[name]:
                 close(name)
             kind = name if (is_block or name == "a") and not n_open["a"] else current.text_kind
-            element = _Element(name, current, kind)
-            _read_declarations(element, attributes.lower())
+            element = _Element(name, current, kind, attributes.lower())
+            _read_declarations(element)
             elements.append(element)
             if is_block or name == "a" or not attributes.endswith("/"):
                 current = element
@@ -129,11 +139,12 @@ def tokenize(html: str) -> list[Token]:
         add_text(html[position:])
 
     _assign_zones(root, elements)
-    return [Token(element.zone, *rest) for element, *rest in found]
+    _mark_core([root, *elements])
+    return [Token(own.zone or own.bare_zone, *rest, own.bare_zone) for own, *rest in found]
 
 
-def _read_declarations(element: _Element, attributes: str) -> None:
-    name = element.name
+def _read_declarations(element: _Element) -> None:
+    name, attributes = element.name, element.attributes
     element.is_furniture, element.is_header = name in _FURNITURE_TAGS, name == "header"
     element.claim, element.has_headline = _ARTICLE_TAGS.get(name, 0), name == "h1"
     if not attributes or name in ("html", "body", "main"):
@@ -168,7 +179,7 @@ def _assign_zones(root: _Element, elements: list[_Element]) -> None:
         claims.append(element.claim)
 
     firmest = max(claims)
-    root.zone = MARGIN if firmest else PLAIN
+    root.zone = MARGIN if firmest else ""
     for element in elements:
         if element.parent.zone in (MAIN, INSET):
             element.zone = INSET if element.is_furniture else MAIN
@@ -178,3 +189,25 @@ def _assign_zones(root: _Element, elements: list[_Element]) -> None:
             element.zone = MARGIN
         else:
             element.zone = element.parent.zone
+
+
+def _mark_core(elements: list[_Element]) -> None:
+    """Find the core, which includes the other boxes of prose that are marked up just like it."""
+    visible = [own for own in elements if not own.is_furniture]
+    for element in reversed(visible):
+        if element.name not in _BOXES:
+            element.parent.n_prose += element.n_prose
+    boxes = [own for own in visible if own.name in _BOXES and own.n_prose]
+    if not boxes:
+        return
+    onward = set(dropwhile(lambda own: own.name != "h1" or own.zone == MARGIN, visible))
+    from_headline = [box for box in boxes if box in onward or onward and box.has_headline]
+    richest = max(from_headline or boxes, key=lambda box: box.n_prose)
+    core = next((box for box in from_headline if 3 * box.n_prose >= richest.n_prose), richest)
+
+    for box in boxes:
+        if (box.name, box.attributes or box.parent) == (core.name, core.attributes or core.parent):
+            box.bare_zone = CORE
+    for element in visible:
+        if element.name not in _BOXES:
+            element.bare_zone = element.parent.bare_zone

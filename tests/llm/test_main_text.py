@@ -14,6 +14,7 @@ from tests.llm.made_up import assert_only_adds, prose, table_rows, with_clashes
 
 ONE, TWO, NOISE = prose(1, 40), prose(2, 30), prose(3, 200)
 MENU = "".join(f"<li><a href='/{word}'>{word}</a>" for word in ("Home", "News", "About us"))
+COMMENTS = "".join(f"<div><a href=/u>User</a><p>{prose(n, 50)}</p></div>" for n in range(9))
 
 # Each of these pages has the article of the three lines "Title", ONE and TWO.
 LAYOUTS = {
@@ -26,6 +27,8 @@ LAYOUTS = {
         <p>{TWO}</p></div><div class="comment-list"><p>{NOISE}</p></div>""",
     "unnamed boxes": f"""<div><div><ul>{MENU}</ul></div></div><div><h1>Title</h1><p>{ONE}</p>
         <p>{TWO}</p></div><div><ul>{MENU}</ul><div>Copyright by someone</div></div>""",
+    "unnamed comments": f"""<div class=a><p>{prose(4, 15)}</div><div class=b><h1>Title</h1>
+        <div class=c><p>{ONE}</div><div class=c><p>{TWO}</div></div><div class=d>{COMMENTS}""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td>Title<br>{ONE}<br><br>{TWO}
         <tr><td><a href=/>Back</a></table>""",
     "all in a form": f"<FORM><NAV>{MENU}</NAV><H1>Title</H1><P>{ONE}<P>{TWO}</FORM>",
@@ -79,7 +82,7 @@ def test_labels_overrule_the_first_guesses(spark):
     labelled = [(page(seed), f"{prose(seed, 30)}\nEnd of it.") for seed in range(1, 60)]
     rows = spark.createDataFrame([*labelled, (None, None)], "html string, truth string")
     model = MainTextModel.fit(rows, label_column="truth")
-    assert model.weight("plain", "dd") > model.weight("plain", "p") > 0
+    assert model.weight("core", "dd") > model.weight("core", "p") > 0
     short_teaser = page(99).replace(prose(-99, 50), prose(-99, 12))
     assert extract(spark, [short_teaser], model) == [f"{prose(99, 30)}\nEnd of it."]
     assert extract(spark, [short_teaser])[0].startswith(prose(-99, 12))
