@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from nosomine.llm.__main__ import main
 from nosomine.llm.frames import store
 from tests.llm.made_up import CLASHING, ODD_TEXTS, prose, with_clashes
 
@@ -45,3 +46,8 @@ def test_a_run_on_next_to_nothing(spark, tmp_path, texts):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(texts)
+
+
+def test_the_command_line_writes_the_rows_of_a_job(spark, corpus, tmp_path):
+    main(["deduplicated_lines", "--input", corpus, "--output", f"{tmp_path}/lines"])
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 1000
