@@ -178,9 +178,9 @@ def _covering_words(forms: DataFrame, ratio: float) -> DataFrame:
     )
 
 
-def _gram_prefixes(forms: DataFrame, ratio: float, width: int, share: float) -> DataFrame:
+def gram_prefixes(forms: DataFrame, ratio: float, width: int) -> DataFrame:
     """Each form's rare grams, with the lengths of the partners for which each is in the prefix."""
-    pad, extra = " " * (width - 1), width - 1
+    pad, extra, share = " " * (width - 1), width - 1, _guaranteed_share(ratio, width)
     gram = f"substr('{pad}' || form || '{pad}', at, {width})"
     grams = (
         forms.selectExpr(
@@ -217,7 +217,7 @@ def _aligned_letters(
         return f"int(log({_LENGTH_BAND_RATIO}D, {length}))"
 
     share = _guaranteed_share(ratio, width)
-    prefixes = _gram_prefixes(forms, ratio, width, share)
+    prefixes = gram_prefixes(forms, ratio, width)
     left, right = prefixes.where("is_left"), prefixes.where("is_right")
     longest, is_wanted = "longest", "true"
     if one_way:

@@ -1,5 +1,6 @@
 """The fuzzy score, and the joins that must find exactly what comparing all pairs finds."""
 
+import random
 from itertools import combinations, product
 
 import pyarrow as pa
@@ -9,7 +10,15 @@ from hypothesis import strategies as st
 
 from nosomine.functions.subsequence import subsequence_lengths
 from nosomine.operators.matching import score_within
-from nosomine.operators.name_search import close_spellings, confirm_findings, search_names
+from nosomine.operators.name_search import (
+    band_meetings,
+    close_spellings,
+    confirm_findings,
+    gram_prefixes,
+    index_forms,
+    search_names,
+)
+from nosomine.operators.synonyms import map_to_vocabulary
 from tests.brute_force import common_length, lookalike_names, token_set_score
 from tests.expected import assert_same_rows
 
@@ -85,6 +94,30 @@ def test_the_indexed_search_loses_no_pair(spark, all_scores, threshold):
     assert_same_rows(search_names(diseases, names, threshold).collect(), wanted)
 
 
+def test_searching_high_scores_first_still_finds_the_best_name(spark, all_scores):
+    vocabulary = of_gene(spark, "disease_name", D1=NAMES).toDF("disease_id", "disease_name")
+    found = map_to_vocabulary(of_gene(spark, "disease", a=DISEASES), vocabulary, 80)
+    wanted = {disease: (None, None) for disease in DISEASES}
+    worst_first = sorted(all_scores, key=lambda row: (-row[2], len(row[1]), row[1]), reverse=True)
+    wanted |= {disease: (name, score) for disease, name, score in worst_first if score >= 80}
+    assert {row.disease: (row.disease_name, row.score) for row in found.collect()} == wanted
+
+
+@pytest.mark.parametrize("size", [200, 2000])
+def test_unrelated_names_seldom_meet_in_bands_or_in_a_search_for_high_scores(spark, size):
+    chance, syllables = random.Random(0), [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    names = {"".join(chance.choices(syllables, k=5)) + "itis" for _ in range(size)}
+    sides = "true AS is_left", "true AS is_right"
+    forms = index_forms(of_gene(spark, "form", a=names).selectExpr("form", *sides))
+
+    def gram_meetings(ratio):
+        lists = gram_prefixes(forms, ratio, 2).groupBy("item").count()
+        return lists.selectExpr("sum(count * (count - 1))").first()[0]
+
+    assert band_meetings(forms).where("owner_a != owner_b").count() < gram_meetings(0.795) / 3
+    assert gram_meetings(0.935) < gram_meetings(0.795) / 3
+
+
 def test_crowded_genes_are_searched_and_keep_to_their_own_names(spark):
     diseases = {"a": DISEASES[::2], "b": DISEASES[::3], "c": DISEASES[-8:]}
     names = {"a": NAMES[::2], "b": NAMES[1::2], "c": NAMES[-8:]}
