@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
+from nosomine.functions.arrays import offsets_of
 from nosomine.llm.words import (
     ALPHANUMERIC,
     Lookup,
@@ -37,6 +38,10 @@ TIERS = 0.3, 0.55, 0.8
 # A hit of the lexicon is addressed to the reader if a second-person word is this near.
 _NEAR_WORDS = 4
 
+# Densities are those of a text's worst passage of this length, so that a long text cannot hide one.
+_PASSAGE_WORDS = 300
+_UNITS = 1 << 20
+
 _HITS = "insults", "weak", "fair", "strong", "addressed", "weighted"
 _SURFACE = "capitals", "digits", "outcries", "punctuation", "disguises", "stretches"
 FEATURES = (*_HITS, *(f"{name}_density" for name in _HITS), *_SURFACE)
@@ -108,10 +113,9 @@ class Lexicon:
         hits = np.flatnonzero(strengths > 0)
         tiers = [hits[strengths[hits] >= tier] for tier in TIERS]
         addressed = _near(tiers[1], self._second_person.find(reading.terms[0])[0], words.offsets)
-        counts = [_tally(places, words.offsets) for places in (insults, *tiers, addressed)]
-        owners = np.searchsorted(words.offsets, hits, "right") - 1
-        counts.append(np.bincount(owners, strengths[hits] ** 4, len(texts)))
-        densities = [count / np.maximum(words.counts, 1) for count in counts]
+        kinds = [(places, np.ones(len(places))) for places in (insults, *tiers, addressed)]
+        kinds.append((hits, strengths[hits] ** 4))
+        counts, densities = zip(*(_total_and_peak(*kind, words.offsets) for kind in kinds))
         return np.column_stack([*counts, *densities, *reading.surface]).astype(np.float64)
 
 
@@ -124,6 +128,20 @@ def _tally(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(places, offsets))
 
 
+def _total_and_peak(
+    places: np.ndarray, weights: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's weight at these words, and its weight per word in the densest passage."""
+    # Integer sums do not depend on the texts that come before.
+    before = offsets_of(np.rint(weights * _UNITS).astype(np.int64))
+    texts = np.searchsorted(offsets, places, "right") - 1
+    stops = np.searchsorted(places, np.minimum(places + _PASSAGE_WORDS, offsets[texts + 1]))
+    peaks = np.zeros(len(offsets) - 1, np.int64)
+    np.maximum.at(peaks, texts, before[stops] - before[:-1])
+    totals = np.diff(before[np.searchsorted(places, offsets)])
+    return totals / _UNITS, peaks / _UNITS / np.diff(offsets).clip(1, _PASSAGE_WORDS)
+
+
 def _near(places: np.ndarray, anchors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The places that have an anchor within a few words in the same text."""
     texts = np.searchsorted(offsets, places, "right") - 1

@@ -82,8 +82,9 @@ def test_insults_are_learned_with_their_inflections(spark):
     examples = [(rude(n, "aeiou"[n % 3]), 1) for n in range(70)]
     examples += [(prose(n), 0) for n in range(300)]
     model = ToxicityModel.fit(sample_of(spark, examples), insults=(), n_trees=3)
-    unseen = [rude(1000, "ish"), rude(1001, "a").upper(), prose(1002)]
-    assert scores(spark, model, unseen) == [1, 1, 0]
+    buried = prose(1003, 50_000) + " zorgula" * 12
+    unseen = [rude(1000, "ish"), rude(1001, "a").upper(), buried, prose(1002)]
+    assert scores(spark, model, unseen) == [1, 1, 1, 0]
     calibration = model.stages.stages[1]
     assert sorted(calibration.predictions) == list(calibration.predictions)
 
