@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards even sources, languages and topics. Null is a value like any other."""
+    """Sample towards even sources, languages and topics. Null counts among rare values."""
     mixed = queries.draw_mixture(_with_whole_row(docs, "doc_id", "text", "source", "lang"))
     return mixed.where("selected").select("row.*")
 

@@ -52,8 +52,8 @@ class Weights:
 class Tempered:
     """Weigh each value by its tokens to the power ``exponent``: 1 changes nothing, 0 evens out.
 
-    Values with under ``min_share`` of all tokens are weighed together, as one, and are favoured no
-    more than the rarest other value: a few stray tokens must not dictate the size of the sample.
+    Null and the values with under ``min_share`` of all tokens are weighed together, and favoured
+    no more than the rarest other value: a few stray tokens must not dictate the sample's size.
     """
 
     exponent: float = 0.5
@@ -63,8 +63,7 @@ class Tempered:
         """The weights for a table of a ``value`` and its ``n_tokens``, in any number of rows."""
         (total,) = tokens.selectExpr("coalesce(sum(n_tokens), 0)").first()
         sums = tokens.groupBy("value").agg(F.sum("n_tokens").alias("n_tokens"))
-        large = sums.where(F.col("n_tokens") >= self.min_share * total).collect()
-        large.sort(key=lambda row: (row.value is None, row.value))
+        large = sorted(sums.dropna().where(F.col("n_tokens") >= self.min_share * total).collect())
         rest = total - sum(n for _, n in large)
         rarest = min((n for _, n in large), default=1)
         rest_weight = rest * max(rest, rarest) ** (self.exponent - 1)
