@@ -151,8 +151,8 @@ def _content_flags(tokens: list[Token], main_text: str | None) -> list[bool]:
     if main_text is None:
         return [token.zone == MAIN or token.zone == INSET and not token.text for token in tokens]
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
-    verdicts = [(_text_of(block) in lines, block) for block in _blocks(tokens)]
-    flags = [is_line for is_line, block in verdicts for _ in block]
+    judged = [(_text_of(block) in lines, block) for block in _blocks(tokens)]
+    flags = [is_line for is_line, block in judged for _ in block]
     words = [place for place, token in enumerate(tokens) if flags[place] and token.n_words]
     first, last = (words[0], words[-1]) if words else (0, 0)
     return [

@@ -138,7 +138,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of each document, by a model that never saw the labels of a fifth of them."""
     held_out = _in_fold(0, of=5)
     model = QualityModel.fit(_labelled(spark, folder, "quality", held_out))
-    return _verdicts(model.score(read_table(spark, folder, "documents")), held_out, GOOD_FROM)
+    return _predictions(model.score(read_table(spark, folder, "documents")), held_out, GOOD_FROM)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +161,7 @@ def default_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model that never saw the labels of a third of them."""
     scored = fit_toxicity(spark, folder).score(read_table(spark, folder, "documents"))
-    return _verdicts(scored, _in_fold(1, of=3), TOXIC_FROM)
+    return _predictions(scored, _in_fold(1, of=3), TOXIC_FROM)
 
 
 def fit_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
@@ -213,6 +213,6 @@ def _labelled(spark: SparkSession, folder: str, label: str, held_out: Column) ->
     return training_sample(spark.read.parquet(f"{folder}/documents.parquet"), labels, label)
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
