@@ -117,7 +117,7 @@ class Archive:
         one. An update is known by its records, so applying it again changes nothing.
         """
         corpus, spark = self._corpus, self._corpus.spark
-        mentions = MentionStore(spark, f"{self._folder}/mentions", corpus.miner.mentions)
+        mentions = _mention_store(corpus, f"{self._folder}/mentions")
         _, articles, responses = concurrently(
             spark,
             lambda: self._start_report(mentions),
@@ -203,7 +203,7 @@ class BatchRun:
         self._corpus = corpus
         self._rows = StoredTable(spark, f"{folder}/batched_report", ["batch_month"])
         self._ledger = StoredTable(spark, f"{folder}/finished_batches")
-        self._mentions = MentionStore(spark, f"{folder}/batch_mentions", corpus.miner.mentions)
+        self._mentions = _mention_store(corpus, f"{folder}/batch_mentions")
         self._genes = materialize(
             corpus.table("gene_requests")
             .where("gene_id IS NOT NULL")
@@ -237,3 +237,7 @@ class BatchRun:
 
     def _stamp(self, month: date) -> tuple[str, str]:
         return f"DATE '{month}' AS batch_month", f"{self._run_no} AS run_no"
+
+
+def _mention_store(corpus: Corpus, path: str) -> MentionStore:
+    return MentionStore(StoredTable(corpus.spark, path, ["paper_id"]), corpus.miner.mentions)

@@ -1,8 +1,11 @@
-"""Disease lists as CSV files, one per gene and kind: ``FOLDER/KIND/gene-ID.csv``.
+"""Disease lists as CSV files, one per gene and kind.
 
-Spark's file writer would make a directory per list and move each into place from a single thread,
-and it cannot replace a list with an empty one. Here each task writes its own files instead. Name
+On a mounted file system they are ``FOLDER/KIND/gene-ID.csv``, and each task writes its own. Name
 and content of a file are fixed by the data, so a retried task writes the same bytes again.
+
+Any other store is reached only through Spark's writer, with its connectors and credentials. That
+makes a directory for each list, ``FOLDER/run-NUMBER/kind=KIND/gene_id=ID``, and the latest complete
+run that has a list holds its present content.
 """
 
 import csv
@@ -10,9 +13,9 @@ import io
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
+from pathlib import Path
 from urllib.parse import quote
 
-import pyarrow.fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,45 +41,72 @@ def write_lists(lists: DataFrame, genes: DataFrame, folder: str) -> None:
         .agg(F.expr(f"array_compact({in_order})"), F.expr("bool_or(ord IS NULL) AS is_wanted"))
         .where("is_wanted")
         .drop("is_wanted")
+        .toDF("gene_id", "kind", "entries")
     )
-    files.foreachPartition(partial(_write_files, qualified_path(lists.sparkSession, folder)))
+    root = qualified_path(lists.sparkSession, folder)
+    if root.startswith("file:"):
+        files.foreachPartition(partial(_write_files, root.removeprefix("file:")))
+    else:
+        _write_run(files, root)
 
 
 def read_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of lists back, with ``ord`` as the position of a line after the header."""
-    kind_folders = matching_paths(spark, f"{folder}/{{{','.join(KINDS)}}}")
+    runs = matching_paths(spark, f"{folder}/run-*/_SUCCESS")
+    files = _latest_of_runs(spark, runs) if runs else _plain_files(spark, folder)
     return (
-        spark.read.load(kind_folders, format="binaryFile", pathGlobFilter="gene-*.csv")
-        .selectExpr(
-            "split(path, '/') AS path",
-            r"posexplode(split(string(content), '\n')) AS (ord, line)",
-        )
+        files.selectExpr("*", r"posexplode(split(string(content), '\n')) AS (ord, line)")
         .where("ord > 0 AND line != ''")
         .selectExpr(
-            r"url_decode(regexp_extract(element_at(path, -1), r'^gene-(.*)\.csv$')) AS gene_id",
-            "element_at(path, -2) AS kind",
+            "gene_id",
+            "kind",
             "ord",
             """from_csv(line, 'disease string', map('escape', '"')).disease AS disease""",
         )
     )
 
 
+def _plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    kind_folders = matching_paths(spark, f"{folder}/{{{','.join(KINDS)}}}")
+    files = spark.read.load(kind_folders, format="binaryFile", pathGlobFilter="gene-*.csv")
+    return files.selectExpr(
+        r"url_decode(regexp_extract(path, r'/gene-([^/]*)\.csv$')) AS gene_id",
+        "element_at(split(path, '/'), -2) AS kind",
+        "content",
+    )
+
+
+def _latest_of_runs(spark: SparkSession, markers: list[str]) -> DataFrame:
+    runs = [marker.removesuffix("/_SUCCESS") for marker in markers]
+    escaped_id = "replace(regexp_extract(path, '.*/gene_id=([^/]*)/'), '+', '%2B')"
+    return (
+        spark.read.load(runs, format="binaryFile", recursiveFileLookup=True)
+        .groupBy(
+            F.expr(f"url_decode({escaped_id}) AS gene_id"),
+            F.expr("regexp_extract(path, '.*/kind=([^/]*)/') AS kind"),
+        )
+        .agg(F.expr("max_by(content, path) AS content"))
+    )
+
+
 def _write_files(folder: str, files: Iterator[Row]) -> None:
-    file_system, root = _open_folder(folder)
     for kind in KINDS:
-        file_system.create_dir(f"{root}/{kind}")
+        Path(folder, kind).mkdir(parents=True, exist_ok=True)
     for gene_id, kind, entries in files:
         # Readers skip the hidden draft, so they see the old list or the new one, never a part.
-        draft = f"{root}/{kind}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft) as stream:
-            stream.write(_as_csv(entries))
-        file_system.move(draft, f"{root}/{kind}/gene-{quote(gene_id, safe='')}.csv")
-
-
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    scheme, location = folder.split(":", 1)
-    arrow_scheme = "s3" if scheme == "s3a" else scheme
-    return pyarrow.fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, safe='/:@')}")
+        draft = Path(folder, kind, f".{uuid.uuid4().hex}")
+        draft.write_bytes(_as_csv(entries))
+        draft.replace(draft.with_name(f"gene-{quote(gene_id, safe='')}.csv"))
+
+
+def _write_run(files: DataFrame, folder: str) -> None:
+    taken = matching_paths(files.sparkSession, f"{folder}/run-*")
+    number = int(taken[-1].rsplit("-", 1)[1]) + 1 if taken else 1
+    dialect = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    lines = F.transform("entries", lambda entry: F.to_csv(F.struct(entry.alias(HEADER)), dialect))
+    texts = files.select("kind", "gene_id", F.concat_ws("\n", F.lit(HEADER), lines))
+    writer = texts.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.partitionBy("kind", "gene_id").text(f"{folder}/run-{number:09d}")
 
 
 def _as_csv(entries: Iterable[str]) -> bytes:

@@ -26,11 +26,11 @@ def read_mentions(spark: SparkSession, recipe: Mapping[str, str], folder: str) -
 class MentionStore:
     """Mentions by paper. A row without a mention records that a paper has been mined.
 
-    Use a new path when the models or the settings of the miner change.
+    The table's key is ``paper_id``. Use a new one when the models or the settings change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, find_mentions: Step) -> None:
-        self._table = StoredTable(spark, path, ["paper_id"])
+    def __init__(self, table: StoredTable, find_mentions: Step) -> None:
+        self._table = table
         self._find_mentions = find_mentions
 
     def mine(self, papers: DataFrame) -> DataFrame:

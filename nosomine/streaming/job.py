@@ -2,11 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nosomine.operators.literature import linked_papers
 from nosomine.plans.corpus import Corpus
 from nosomine.sinks.mentions import MentionStore
 from nosomine.sinks.tables import StoredTable
@@ -40,11 +40,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result for all rows so far."""
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream with a trigger such as ``processingTime="1 minute"``."""
+    def start(self, expire: bool = False, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream with a trigger such as ``processingTime="1 minute"``.
+
+        With ``expire``, what a batch replaces is deleted when the next one begins, so readers of
+        the result have that long to finish.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            if expire:
+                self.expire()
+            self.update(batch, batch_id)
+
         return (
             self.source()
-            .writeStream.foreachBatch(self.update)
+            .writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -62,7 +72,7 @@ class StreamJob(ABC):
 
     def expire(self) -> None:
         """Delete the replaced versions that this job wrote. Call it while no batch is running."""
-        for table in self._tables.values():
+        for table in filter(StoredTable.exists, self._tables.values()):
             table.expire()
 
     def stream(self, name: str) -> DataFrame:
@@ -74,8 +84,9 @@ class StreamJob(ABC):
         opened = StoredTable(self.corpus.spark, f"{self.folder}/{name}", keys, spread_by)
         return self._tables.setdefault((name, keys), opened)
 
-    @cached_property
-    def mention_store(self) -> MentionStore:
-        """The mentions of the static papers that earlier batches needed."""
-        path = f"{self.folder}/mentions"
-        return MentionStore(self.corpus.spark, path, self.corpus.miner.mentions)
+    def mentions_of(self, papers: DataFrame) -> DataFrame:
+        """The mentions of static papers: from the settings' store, or mined when first needed."""
+        if self.corpus.stored_mentions is not None:
+            return linked_papers(self.corpus.stored_mentions, papers)
+        mined = MentionStore(self.table("mentions", "paper_id"), self.corpus.miner.mentions)
+        return mined.mentions(papers)

@@ -35,7 +35,7 @@ class CandidateLists(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         links = batch.unionByName(self._chosen.lookup(batch)) if self._chosen.exists() else batch
-        study = Study(self.corpus, links=links, find_mentions=self.mention_store.mentions)
+        study = Study(self.corpus, links=links, find_mentions=self.mentions_of)
         self._chosen.merge(study.slots.drop("slot"))
         self._lists.merge(study.candidates.drop("slot"), cleared=study.slots.where("slot = 1"))
 
@@ -64,7 +64,7 @@ class NovelAlerts(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         corpus = self.corpus
         links = materialize(_earliest(batch, "gene_id", "paper_id"))
-        mentions = self.mention_store.mentions(linked_papers(corpus.papers, links))
+        mentions = self.mentions_of(linked_papers(corpus.papers, links))
         diseases = corpus.generic_terms.diseases_per_paper(mentions).drop("n_mentions")
         support = self._add_support(join_lookup(links, materialize(diseases), ["paper_id"]))
 

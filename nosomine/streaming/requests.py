@@ -23,7 +23,7 @@ class RequestReports(StreamJob):
         return self.stream("gene_requests").select("request_id", "gene_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        study = Study(self.corpus, requested_ids(batch), find_mentions=self.mention_store.mentions)
+        study = Study(self.corpus, requested_ids(batch), find_mentions=self.mentions_of)
         answers = join_lookup(batch.distinct(), materialize(study.report), ["gene_id"], "left")
         without_id = {"status": "unknown_gene", "n_candidates": 0, "n_matches": 0}
         self._answers.merge(answers.fillna(without_id))

@@ -35,7 +35,10 @@ def without_text(tmp_path_factory):
     return small_corpus.write(tmp_path_factory.mktemp("bare"), papers=papers, gene_records=[])
 
 
-@pytest.mark.parametrize("name", ["association_report", "literature_evidence", "paper_diseases"])
+@pytest.mark.parametrize(
+    "name",
+    ["association_report", "literature_evidence", "paper_diseases", "stream_candidate_lists"],
+)
 def test_jobs_with_a_store_need_no_text_or_gene_xml(spark, small, store, without_text, name):
     assert small.check(cli.JOBS[name](spark, without_text, Settings(store=store)), name) > 0
 

@@ -100,6 +100,16 @@ def test_a_rerun_replaces_only_the_lists_of_its_genes(spark, tmp_path):
     assert_same_rows(export(spark, second, "12", tmp_path), [second[0], *first[-2:]])
 
 
+def test_lists_reach_a_store_that_only_spark_can_open(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.lists.link./out"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    odd = [("a b+%2F/=", "candidates", 1, ' say "ah", β '), ("a b+%2F/=", "candidates", 2, "a\\b")]
+    first = [*odd, ("1", "matches", 1, "old"), ("073", "matches", 1, "old")]
+    assert_same_rows(export(spark, first, [row[0] for row in first], "viewfs://lists/out/a"), first)
+    second = [("073", "matches", 1, "new")]
+    assert_same_rows(export(spark, second, ["1", "073"], "viewfs://lists/out/a"), [*odd, *second])
+
+
 def test_a_stored_paper_is_not_mined_again(spark, tmp_path):
     def find_mentions(papers):
         return papers.where("title != ''").selectExpr("paper_id", "title AS mention")
@@ -107,7 +117,7 @@ def test_a_stored_paper_is_not_mined_again(spark, tmp_path):
     def papers(*rows):
         return spark.createDataFrame(rows, "paper_id string, title string")
 
-    store = MentionStore(spark, str(tmp_path), find_mentions)
+    store = MentionStore(StoredTable(spark, str(tmp_path), ["paper_id"]), find_mentions)
     store.mine(papers(("1", "first"), ("2", ""), ("4", "first")))
     found = store.mentions(papers(("1", "second"), ("2", "second"), ("3", "second")))
     assert_same_rows(found.collect(), [("1", "first"), ("3", "second")])
