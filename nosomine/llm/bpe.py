@@ -21,8 +21,8 @@ from nosomine.llm.vocabulary import Vocabulary, pair_keys
 from nosomine.llm.words import MEGABYTE, binary_array, chunks, list_array, raw_bytes
 
 # The text whose equal pieces are merged once, and the bytes of distinct pieces under one index.
-_BATCH_BYTES = 16 * MEGABYTE
-_INDEX_BYTES = 3 * MEGABYTE
+_BATCH_BYTES = 8 * MEGABYTE
+_INDEX_BYTES = 2 * MEGABYTE
 
 _NO_TOKEN = -1
 

@@ -47,6 +47,15 @@ def join_salted(
     return SaltedFacts(facts, keys, salt).join(lookup, how)
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and numpy have freed back to the system.
+
+    A Python worker serves task after task, and its two allocators would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -63,9 +72,11 @@ def with_computed(
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            release_memory()
             for part in compute(batch):
                 arrays = [pa.array(values, field.type) for values, field in zip(part, arrow_fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        release_memory()
 
     # Spark would copy a deterministic call into each filter on its result, and run it twice.
     call = F.arrow_udf(computed, fields).asNondeterministic()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import offsets_of, ranges, run_offsets
-from nosomine.llm.frames import join_salted, store, with_computed
+from nosomine.llm.frames import join_salted, release_memory, store, with_computed
 from nosomine.llm.words import MEGABYTE, NOT_SPACE, Lookup, Words, chunks, list_array, ngrams
 
 # A token is a shingle's hash in the low bits, below a byte that grows with its frequency.
@@ -174,8 +174,9 @@ def _post(
 ) -> Iterator[pa.RecordBatch]:
     """Send each posting to the bucket of its shingle, or of its document if the shingle is hot."""
     for batch in batches:
+        release_memory()
         waiting = batch["key"].to_numpy()
-        for texts in chunks(batch["text"], 4 * MEGABYTE):
+        for texts in chunks(batch["text"], 3 * MEGABYTE):
             shingles, offsets = _distinct_shingles(texts, n_words)
             own_keys, waiting = np.split(waiting, [len(texts)])
             keys = np.repeat(own_keys, np.diff(offsets))

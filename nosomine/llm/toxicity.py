@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import run_offsets
-from nosomine.llm.frames import spare_name, store, whole_text, with_computed
+from nosomine.llm.frames import release_memory, spare_name, store, whole_text, with_computed
 from nosomine.llm.labelled import count_shards, in_shards
 from nosomine.llm.toxicity_features import COMMON_INSULTS, TIERS, Lexicon, Reading
-from nosomine.llm.words import chunks, list_array
+from nosomine.llm.words import MEGABYTE, chunks, list_array
 
 _FOLDS = 5
 _ROWS_PER_TASK = 100_000
@@ -34,8 +34,6 @@ _MIN_CALIBRATION = 10
 # The normal quantile at which a term's share of toxic texts is bounded from below.
 _Z = 2.0
 
-_COUNTS = ["term", "n_toxic", "n_texts"]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -138,7 +136,7 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, list[np
     n_shards = _FOLDS * (count_shards(sample) // _FOLDS + 1)
     table = (
         in_shards(sample, F.pmod("key", F.lit(n_shards)))
-        .applyInArrow(_count_terms, "term long, n_toxic long, n_texts long, fold long")
+        .applyInArrow(_count_terms, "term long, n_toxic int, n_texts int, fold long")
         .groupBy("term")
         .agg(*(F.expr(strength(fold)).alias(name) for fold, name in enumerate(names)))
         .where(F.greatest(*names) >= TIERS[0])
@@ -151,19 +149,24 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, list[np
 
 def _count_terms(shard: pa.Table) -> pa.Table:
     """In how many toxic texts of a shard, and in how many of all, each term occurs."""
+    release_memory()
     waiting, parts = shard["label"].to_numpy(), []
-    for texts in chunks(shard["text"].combine_chunks()):
+    for texts in chunks(shard["text"].combine_chunks(), MEGABYTE // 2):
         reading = Reading(texts)
         labels, waiting = np.split(waiting, [len(texts)])
         terms = np.column_stack(reading.terms).view(np.int64)
         sets = [np.sort(own, axis=None) for own in np.split(terms, reading.words.offsets[1:-1])]
         sets = [own[run_offsets(own)[:-1]] for own in sets]
-        terms, n_toxic = np.concatenate(sets), np.repeat(labels, [len(own) for own in sets])
-        parts.append(_sum_by_term(pa.table([terms, n_toxic, np.ones_like(n_toxic)], _COUNTS)))
-    counts = _sum_by_term(pa.concat_tables(parts))
+        is_toxic = np.repeat(labels, [len(own) for own in sets]).astype(np.int32)
+        parts.append(_sum_by_term(np.concatenate(sets), is_toxic, np.ones_like(is_toxic)))
+        while len(parts) > 1 and (not len(waiting) or 2 * len(parts[-1][0]) > len(parts[-2][0])):
+            parts.append(_sum_by_term(*map(np.concatenate, zip(parts.pop(), parts.pop()))))
+    counts = pa.table(parts[0], ["term", "n_toxic", "n_texts"])
     return counts.append_column("fold", pa.repeat(shard["fold"][0], len(counts)))
 
 
-def _sum_by_term(counts: pa.Table) -> pa.Table:
-    sums = [(name, "sum") for name in _COUNTS[1:]]
-    return counts.group_by("term", use_threads=False).aggregate(sums).rename_columns(_COUNTS)
+def _sum_by_term(terms: np.ndarray, *counts: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(terms)
+    firsts = run_offsets(terms[order])[:-1]
+    sums = (np.add.reduceat(own[order], firsts, dtype=np.int32) for own in counts)
+    return [terms[order[firsts]], *sums]
