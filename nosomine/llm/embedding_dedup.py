@@ -61,11 +61,8 @@ def near_duplicate_vectors(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     item_id = F.col(id_column).cast("long")
-    items = rows.select(
-        item_id.alias("id"),
-        (F.col(group_column) if group_column else F.lit(0)).alias("family"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
-    )
+    family = F.col(group_column) if group_column else F.lit(0)
+    items = rows.select(item_id, family, vector_column).toDF("id", "family", "vector")
     items = store(usable_vectors(items.where("family IS NOT NULL AND exists(vector, x -> x != 0)")))
     distinct = store(
         items.groupBy("family", "vector").agg(
@@ -79,10 +76,12 @@ def near_duplicate_vectors(
         .agg(F.sum("n_links").alias("n_links"))
         .join(component_labels(links.where("node != root").select("node", "root")), "node")
     )
-    linked = distinct.join(outcomes, "node", "left").where("copies > 1 OR n_links > 0")
+    digests = [f"xxhash64({seed}, family, vector) AS digest{seed}" for seed in (0, 1)]
+    linked = distinct.selectExpr("node", "copies", *digests).join(outcomes, "node", "left")
+    linked = linked.where("copies > 1 OR n_links > 0")
     own_id, n_links, component = (spare_name() for _ in range(3))
     found = (
-        join_salted(items, linked, "family", "vector", salt="id")
+        join_salted(items.selectExpr("id", *digests), linked, "digest0", "digest1", salt="id")
         .selectExpr("id", "coalesce(n_links, 0) + copies - 1", "coalesce(component, node)")
         .toDF(own_id, n_links, component)
     )
@@ -104,8 +103,9 @@ def _links_by_block(distinct: DataFrame, threshold: float, block_values: int) ->
     _, width = count_and_width(distinct)
     axes = _principal_axes(distinct, width)
     n_blocks = F.ceil(F.count("*") / max(1, block_values // width)).alias("n_blocks")
+    families = store(distinct.groupBy("family").agg(n_blocks))
     return (
-        join_salted(distinct, distinct.groupBy("family").agg(n_blocks), "family", salt="node")
+        join_salted(distinct, families, "family", salt="node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -141,7 +141,8 @@ def _second_moments(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _moderated(vectors: np.ndarray) -> np.ndarray:
-    """Scale rows by powers of two, which changes no cosine, so that their squares stay finite."""
+    """As doubles, scaled by powers of two so that squares stay finite and no cosine changes."""
+    vectors = vectors.astype(np.float64)
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
     return np.ldexp(vectors, -exponents)
 
