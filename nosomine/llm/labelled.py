@@ -1,11 +1,10 @@
 """The labelled texts that classifiers learn from."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nosomine.llm.frames import store, whole_text
 from nosomine.llm.words import MEGABYTE
-from nosomine.operators.joins import fan_out
 
 _SHARD_BYTES = 16 * MEGABYTE
 
@@ -49,6 +48,7 @@ def count_shards(sample: DataFrame) -> int:
     return n_bytes // _SHARD_BYTES + 1
 
 
-def in_shards(sample: DataFrame, shard: Column) -> GroupedData:
-    """The sample grouped by a new column ``shard``, each group in a task of its own if possible."""
-    return fan_out(sample.withColumn("shard", shard), "shard").groupBy("shard")
+def in_shards(sample: DataFrame, n_shards: int) -> GroupedData:
+    """The sample grouped by the remainder of its keys, each group in a task of its own."""
+    numbered = sample.withColumn("shard", F.pmod("key", F.lit(n_shards)).cast("int"))
+    return numbered.repartitionById(n_shards, "shard").groupBy("shard")

@@ -80,7 +80,7 @@ class QualityModel:
         """Learn from a ``training_sample``. An empty one gives a model that scores 0.5."""
         n_shards = count_shards(sample)
         sums = (
-            in_shards(sample, F.pmod("key", F.lit(n_shards)))
+            in_shards(sample, n_shards)
             .applyInArrow(lambda shard: _learn_shard(learner, shard), "feature long, weight double")
             .groupBy("feature")
             .agg(F.expr("double(sum(CAST(weight AS DECIMAL(18, 9)))) AS weight"))

@@ -135,7 +135,7 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, list[np
     names = [f"without_{fold}" for fold in range(_FOLDS + 1)]
     n_shards = _FOLDS * (count_shards(sample) // _FOLDS + 1)
     table = (
-        in_shards(sample, F.pmod("key", F.lit(n_shards)))
+        in_shards(sample, n_shards)
         .applyInArrow(_count_terms, "term long, n_toxic int, n_texts int, fold long")
         .groupBy("term")
         .agg(*(F.expr(strength(fold)).alias(name) for fold, name in enumerate(names)))
