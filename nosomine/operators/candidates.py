@@ -81,20 +81,17 @@ def list_sizes(lists: DataFrame) -> DataFrame:
     )
 
 
-def gene_answer(report: DataFrame, genes: DataFrame, lists: DataFrame) -> DataFrame:
-    """Each reported gene's record beside each of its candidates, or beside ``ord`` 0 if none.
+def gene_answer(genes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each gene's row and precision beside each of its candidates, or beside ``ord`` 0 if none.
 
     ``match_ord`` is the place of a confirmed candidate among the matches.
     """
+    kinds = "matches", "candidates"
+    sizes = (f"count_if(kind = '{kind}') OVER (PARTITION BY gene_id)" for kind in kinds)
     match_ord = "min(IF(kind = 'matches', ord, NULL)) OVER (PARTITION BY gene_id, disease)"
-    entries = lists.withColumn("match_ord", F.expr(match_ord)).where("kind = 'candidates'")
-    return (
-        report.join(genes.drop("symbol"), "gene_id", "left")
-        .join(entries, "gene_id", "left")
-        .selectExpr(
-            *("gene_id", "symbol", "full_name", "taxonomy", "status"),
-            *("coalesce(ord, 0) AS ord", "disease", "match_ord", "precision_pct"),
-        )
+    entries = lists.withColumns({"precision_pct": percent(*sizes), "match_ord": F.expr(match_ord)})
+    return genes.join(entries.where("kind = 'candidates'"), "gene_id", "left").selectExpr(
+        *genes.columns, "coalesce(ord, 0) AS ord", "disease", "match_ord", "precision_pct"
     )
 
 

@@ -80,14 +80,14 @@ def look_up_gene(
     mentions, record, links, names, generic_terms, stop_words = concurrently(
         spark,
         lambda: read_mentions(spark, recipe, store_dir),
-        lambda: stored("genes").toArrow(),
+        lambda: stored("genes").first(),
         lambda: stored("ranked_links").orderBy("link_rank", "paper_id").take(settings.max_papers),
         lambda: stored("curated_names"),
         lambda: GenericTerms(stored("generic_terms")),
         lambda: WordLists(stored("stop_words")),
     )
 
-    chosen = links if len(record) else []
+    chosen = links if record else []
     in_order = F.lit([link.paper_id for link in chosen]).cast("array<string>")
     own_mentions = mentions.where(F.col("paper_id").isin([link.paper_id for link in chosen]))
     own_mentions = own_mentions.withColumns(
@@ -99,17 +99,19 @@ def look_up_gene(
     confirmed = score_within(entries, names, ["gene_id"], threshold=settings.threshold)
     lists = materialize(candidates.both_lists(entries, candidates.first_entries(confirmed)))
 
-    known = spark.createDataFrame(record)
-    asked = spark.range(1, numPartitions=1).select(F.lit(gene_id).alias("gene_id"))
-    mined = asked.where(F.lit(any(link.is_present for link in chosen)))
-    report = candidates.gene_report(asked.join(known, "gene_id", "left"), mined, lists)
+    status = "ok" if any(link.is_present for link in chosen) else "no_papers"
+    about = {name: record and record[name] for name in ("symbol", "full_name", "taxonomy")}
+    about = {"gene_id": gene_id, **about, "status": status if record else "unknown_gene"}
+    gene = spark.sql("SELECT 1").select(
+        *(F.lit(value).cast("string").alias(name) for name, value in about.items())
+    )
     folder = output_folder(spark, output_dir)
     concurrently(
         spark,
-        lambda: write_lists(lists, known, f"{folder}/lists"),
+        lambda: write_lists(lists, gene.where("symbol IS NOT NULL"), f"{folder}/lists"),
         lambda: publish(weighted_terms(lists, stop_words), folder, "term_weights"),
     )
-    return candidates.gene_answer(report, known, lists)
+    return candidates.gene_answer(gene, lists)
 
 
 def single_gene_answer(
