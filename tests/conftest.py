@@ -13,7 +13,7 @@ from nosomine.session import build_session
 from nosomine.sinks.tables import BUCKET_BYTES
 from tests import small_corpus
 from tests.expected import Expected
-from tests.side_by_side import start_module_tests
+from tests.side_by_side import start_tests
 
 TEST_OPTIONS = {
     "spark.master": "local[*]",
@@ -81,13 +81,21 @@ def sample(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Expected:
     return Expected(str(folder))
 
 
-@pytest.fixture(scope="module", autouse=True)
-def side_by_side(request: pytest.FixtureRequest) -> Iterator[None]:
+@pytest.fixture(scope="session")
+def shared_threads() -> Iterator[ThreadPoolExecutor]:
     pool = ThreadPoolExecutor(8)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def side_by_side(request: pytest.FixtureRequest, shared_threads: ThreadPoolExecutor) -> Iterator:
+    own_threads = ThreadPoolExecutor(4)
     if not request.config.getoption("--one-at-a-time", default=False):
-        start_module_tests(request, pool)
+        start_tests(request, shared_threads, early=True)
+        start_tests(request, own_threads, early=False)
     yield
-    pool.shutdown(cancel_futures=True)
+    own_threads.shutdown(cancel_futures=True)
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:

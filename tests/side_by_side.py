@@ -1,4 +1,4 @@
-"""Runs the Spark tests of a module in threads. On a few rows, one job at a time idles most cores.
+"""Runs Spark tests in threads. On a few rows, one job at a time idles most cores.
 
 Each test still passes or fails by itself. Pass ``--one-at-a-time`` to debug without threads.
 """
@@ -13,11 +13,18 @@ _SESSIONS = {"spark", "crowded_spark", "either_spark"}
 _MAIN_THREAD_ONLY = {"capsys", "request"}
 
 
-def start_module_tests(request: pytest.FixtureRequest, pool: ThreadPoolExecutor) -> None:
-    """Start the module's selected Spark tests, and make each test wait for its own outcome."""
+def start_tests(request: pytest.FixtureRequest, pool: ThreadPoolExecutor, early: bool) -> None:
+    """Start selected Spark tests, and make each test wait for its own outcome.
+
+    Those are the module's, or if ``early``, all in its folder that need no fixture of their module.
+    """
     for test in request.session.items:
         names = set(inspect.signature(test.obj).parameters)
-        if test.module is request.module and names & _SESSIONS and not names & _MAIN_THREAD_ONLY:
+        if early:
+            is_due = test.path.parent == request.path.parent and names.isdisjoint(vars(test.module))
+        else:
+            is_due = test.module is request.module
+        if is_due and names & _SESSIONS and not names & _MAIN_THREAD_ONLY:
             arguments = {name: _argument(request, test, name) for name in names}
             test.obj = _waiting_for(pool.submit(test.obj, **arguments))
 

@@ -71,8 +71,8 @@ def test_a_stream_with_its_state_in_buckets(crowded_spark, small, tmp_path):
     job = FreshGenePapers(Corpus(crowded_spark, inputs), f"{tmp_path}/out")
     for start in range(3):
         small_corpus.add_file(tmp_path / "in", "papers", small_corpus.TABLES["papers"][start::3])
-        job.catch_up()
-        job.expire()
+        job.start(expire=True, availableNow=True).awaitTermination()
+    assert not (tmp_path / "out/waiting_links/000000001-full").exists()
     assert any((tmp_path / "out/waiting_links").glob("*/bucket=*"))
     small.check(job.result(), "stream_fresh_gene_papers")
 
