@@ -4,18 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nosomine.learning.factorization import ImplicitAls, as_matrix
 from nosomine.operators.counting import count_by
 from nosomine.operators.joins import TILE, join_lookup, tile
 from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
-_PAIRS_PER_BLOCK = 2_000_000
 _MAX_CELLS = 1 << 22
 _ROUNDING = 1e-6
 
@@ -57,7 +55,7 @@ def split_claims(curated: DataFrame, from_year: int) -> tuple[DataFrame, DataFra
 
 
 def factorize(pairs: DataFrame, rank: int = 32) -> Factors:
-    """Alternating least squares for implicit feedback (Hu, Koren and Volinsky 2008)."""
+    """Learn a vector for each gene and each disease of the distinct pairs."""
     diseases = count_by(pairs, "disease_id", "n")
     diseases = materialize(number_rows(diseases, [], ["-n", "disease_id"], "disease_no").drop("n"))
     # A gene's set is no larger than the list of diseases, however many rows mention the gene.
@@ -67,17 +65,10 @@ def factorize(pairs: DataFrame, rank: int = 32) -> Factors:
         .agg(F.expr("sort_array(collect_list(disease_no)) AS seen"))
     )
     genes = materialize(number_rows(genes, [], ["gene_id"], "gene_no"))
-    ratings = genes.selectExpr("gene_no AS user", "explode(seen) AS item", "1F AS rating")
-    n_pairs = ratings.count()
-    if not n_pairs:
-        no_features = "CAST(NULL AS array<float>) AS features"
-        return Factors(genes.selectExpr("*", no_features), diseases.selectExpr("*", no_features))
-
-    als = ALS(rank=rank, maxIter=4, regParam=0.5, implicitPrefs=True, alpha=10.0, seed=1)
-    model = als.setNumBlocks(4 + n_pairs // _PAIRS_PER_BLOCK).fit(ratings)
+    of_genes, of_diseases = ImplicitAls(rank).fit(genes.selectExpr("gene_no", "explode(seen)"))
     return Factors(
-        genes.join(model.userFactors.toDF("gene_no", "features"), "gene_no"),
-        diseases.join(model.itemFactors.toDF("disease_no", "features"), "disease_no"),
+        genes.join(of_genes.toDF("gene_no", "features"), "gene_no"),
+        diseases.join(of_diseases.toDF("disease_no", "features"), "disease_no"),
     )
 
 
@@ -154,9 +145,9 @@ def _best_of_tile(all_genes: pa.Table, diseases: pa.Table, limit: int) -> pa.Tab
     found = [_FOUND.empty_table()]
     if len(diseases):
         diseases = diseases.sort_by("disease_no")
-        numbers, features = diseases["disease_no"].to_numpy(), _matrix(diseases["features"])
+        numbers, features = diseases["disease_no"].to_numpy(), as_matrix(diseases["features"])
         for genes in all_genes.to_batches(max(1, _MAX_CELLS // len(diseases))):
-            affinity = np.round(_matrix(genes["features"]) @ features.T, 6)
+            affinity = np.round(as_matrix(genes["features"]) @ features.T, 6)
             seen = genes["seen"].flatten().to_numpy()
             owners = np.repeat(np.arange(len(genes)), genes["seen"].value_lengths())
             is_here = np.isin(seen, numbers)
@@ -175,7 +166,3 @@ def _best_columns(scores: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarra
     order = np.lexsort((columns, -scores[rows, columns], rows))
     kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
     return rows[kept], columns[kept]
-
-
-def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(features).to_numpy().astype(float).reshape(len(features), -1)

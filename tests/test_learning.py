@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from nosomine.learning import annotators, ranker, recommender, topics
+from nosomine.learning.factorization import ImplicitAls
 from nosomine.learning.neighbours import NeighbourIndex
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.plans import models
@@ -160,6 +161,23 @@ def test_recommender_beats_popularity(spark, sample, tmp_path):
     assert stored(spark, tmp_path, "recommender_quality") == [(len(later), hits, baseline)]
 
 
+def test_slices_of_frequent_ids_give_the_least_squares_solution(spark):
+    given = np.random.default_rng(0).random((90, 25)) < 0.07
+    given[:, 0] = given[0] = True
+    pairs = spark.createDataFrame(np.argwhere(given).tolist(), "gene long, disease long")
+
+    def vectors(slice_pairs):
+        sides = ImplicitAls(rank=4, sweeps=1, slice_pairs=slice_pairs).fit(pairs)
+        return [np.array([row.features for row in sorted(side.collect())]) for side in sides]
+
+    (genes, diseases), (_, unsliced) = vectors(5), vectors(1000)
+    assert diseases == pytest.approx(unsliced, abs=1e-6)
+    for vector, own in zip(genes, given, strict=True):
+        weighted = diseases.T * (1 + 10 * own)
+        best = np.linalg.solve(weighted @ diseases + 0.5 * own.sum() * np.eye(4), weighted @ own)
+        assert vector == pytest.approx(best, abs=1e-6)
+
+
 def test_recommendations_are_the_best_of_all_blocks(spark):
     factors = recommender.Factors(
         spark.createDataFrame(
