@@ -88,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "settings" in parameters:
             _add_settings(command)
         if {"settings", "data_dir"} <= parameters.keys():
-            command.add_argument("--store", help="folder of stored mentions and genes to reuse")
+            command.add_argument("--store", help="folder of mentions and parsed records to reuse")
         command.add_argument("--save-rows", metavar="TABLE", help="also store the returned rows")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser

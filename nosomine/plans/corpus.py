@@ -1,6 +1,6 @@
 """A folder of input tables, and what follows from it without choosing papers per gene."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -49,6 +49,11 @@ class Corpus:
             return stored.read()
         return read_table(self.spark, self.folder, name, declared)
 
+    def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` if the settings name a store that has it, or else its computation."""
+        stored = StoredTable(self.spark, f"{self.settings.store}/{name}")
+        return stored.read() if self.settings.store and stored.exists() else compute()
+
     def parsed(self, feed: str) -> DataFrame:
         """All records of the ``gene``, ``link`` or ``article`` fetch log, parsed."""
         return PARSERS[feed](use_all_cores(self.table(f"{feed}_records"), "record_id"))
@@ -88,16 +93,15 @@ class Corpus:
     @computed_once
     def catalog(self) -> DataFrame:
         """The known genes with their present names."""
-        stored = StoredTable(self.spark, f"{self.settings.store}/genes")
-        if self.settings.store and stored.exists():
-            return stored.read()
-        return materialize(genes.catalog(self.gene_records))
+        return self.stored_or("genes", lambda: materialize(genes.catalog(self.gene_records)))
 
     @computed_once
     def link_responses(self) -> DataFrame:
         """The latest fetched list of ``paper_ids`` of each gene that has one, even if empty."""
-        responses = usable(self.parsed("link"))
-        return latest_per_key(responses, "gene_id").select("gene_id", "paper_ids")
+        responses = self.stored_or(
+            "link_responses", lambda: latest_per_key(usable(self.parsed("link")), "gene_id")
+        )
+        return responses.select("gene_id", "paper_ids")
 
     @computed_once
     def articles(self) -> DataFrame:
@@ -107,7 +111,8 @@ class Corpus:
     @computed_once
     def fetched_papers(self) -> DataFrame:
         """The titles and abstracts of those articles, for jobs that read them more than once."""
-        return materialize(self.articles.select("paper_id", "title", "abstract"))
+        texts = ["paper_id", "title", "abstract"]
+        return self.stored_or("articles", lambda: materialize(self.articles[texts]))[texts]
 
     @computed_once
     def curated_rows(self) -> DataFrame:

@@ -28,9 +28,14 @@ def gene_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gene_paper_links(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ranked paper ids of each gene from its latest link response."""
-    links = literature.listed_links(Corpus(spark, data_dir).link_responses)
-    return publish(links, output_dir, "fetched_links")
+    """Write the ranked paper ids of each gene from its latest link response.
+
+    Writes the table ``fetched_links``, and for later jobs ``link_responses``, which also has the
+    genes whose list is now empty.
+    """
+    folder = output_folder(spark, output_dir)
+    responses = publish(Corpus(spark, data_dir).link_responses, folder, "link_responses")
+    return publish(literature.listed_links(responses), folder, "fetched_links")
 
 
 def article_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,6 +115,7 @@ def genes_without_papers(
 
 def missing_papers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chosen papers that are neither stored nor fetched yet, once each."""
-    corpus = Corpus(spark, data_dir)
-    present = corpus.papers.select("paper_id").union(corpus.articles.select("paper_id"))
+    corpus = Corpus(spark, data_dir, settings)
+    articles = corpus.stored_or("articles", lambda: corpus.articles)
+    present = corpus.papers.select("paper_id").union(articles.select("paper_id"))
     return literature.papers_to_fetch(top_papers_per_gene(spark, data_dir, settings), present)

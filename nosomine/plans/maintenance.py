@@ -24,15 +24,19 @@ from nosomine.sources.records import usable
 from nosomine.storage import materialize, output_folder
 
 
-def papers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def papers_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Merge fetched and revised articles into the stored papers, which start as the snapshot."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     return Archive(corpus, output_folder(spark, output_dir)).upsert_papers(corpus.fetched_papers)
 
 
-def links_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def links_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the stored links of every gene for which a newer list was fetched."""
-    corpus = Corpus(spark, data_dir)
+    corpus = Corpus(spark, data_dir, settings)
     responses = materialize(corpus.link_responses)
     return Archive(corpus, output_folder(spark, output_dir)).replace_links(responses)
 

@@ -14,8 +14,9 @@ class Settings:
         max_mention_length: Longer mentions are mostly several names run together, and are dropped.
         threshold: The lowest token-set score at which a curated name confirms a mined one.
         distinct_candidates: Whether a gene lists a disease once even if several mentions give it.
-        store: A folder with what ``paper_mentions``, and perhaps ``gene_catalog``, wrote for the
-            same input. Jobs then read these tables instead of mining papers and parsing genes.
+        store: A folder with what ``paper_mentions`` wrote for the same input, and perhaps
+            ``gene_catalog``, ``gene_paper_links`` and ``article_extract``. Jobs then read these
+            tables instead of mining papers and parsing XML.
     """
 
     max_papers: int = 200

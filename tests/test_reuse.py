@@ -9,7 +9,7 @@ from nosomine import Settings, cli
 from nosomine.learning.saved import save_own_model
 from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_tagger
 from nosomine.plans.corpus import Corpus
-from nosomine.plans.ingest import gene_catalog
+from nosomine.plans.ingest import article_extract, gene_catalog, gene_paper_links
 from nosomine.plans.lookups import look_up_gene, prepare_store
 from nosomine.plans.models import learned_model_report, saved_model_report
 from nosomine.plans.reports import association_report, bulk_dump_report
@@ -25,6 +25,8 @@ from tests.small_corpus import TABLES, article, element
 def store(spark, small, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
     prepare_store(spark, small.folder, folder)
+    gene_paper_links(spark, small.folder, folder)
+    article_extract(spark, small.folder, folder)
     return folder
 
 
@@ -43,6 +45,15 @@ def test_jobs_with_a_store_need_no_text_or_gene_xml(spark, small, store, without
     assert small.check(cli.JOBS[name](spark, without_text, Settings(store=store)), name) > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["papers_upsert", "links_refresh", "missing_papers", "export_rerun"]
+)
+def test_jobs_with_a_store_need_no_link_or_article_xml(spark, small, store, tmp_path, name):
+    without_logs = small_corpus.write(tmp_path, link_records=[], article_records=[])
+    rows = cli.JOBS[name](spark, without_logs, settings=Settings(store=store))
+    assert small.check(rows, name) > 0
+
+
 def test_the_outputs_of_two_jobs_serve_as_a_store(spark, small, without_text, tmp_path, capsys):
     paper_mentions(spark, small.folder, output_dir=str(tmp_path))
     gene_catalog(spark, small.folder, str(tmp_path))
