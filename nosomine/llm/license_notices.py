@@ -1,7 +1,7 @@
 """The standard notices by which texts declare common licenses, by SPDX identifier."""
 
 _GNU_FAMILIES = {
-    "GPL": ("GNU General Public License", ["2", "3"]),
+    "GPL": ("GNU General Public License", ["1", "2", "3"]),
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
     "AGPL": ("GNU Affero General Public License", ["3"]),
 }
@@ -14,6 +14,7 @@ _CREATIVE_COMMONS_TERMS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _OTHER_NOTICES = [
+    ("Apache-1.1", "The Apache Software License, Version 1.1"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
@@ -45,6 +46,9 @@ _OTHER_NOTICES = [
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
 
+# Further licenses, which are known only by their SPDX tags.
+_TAGGED_ONLY = "0BSD BSD-2-Clause BSD-3-Clause EPL-1.0 EPL-2.0 LGPL-2.0 MIT-0 MPL-1.1 Zlib".split()
+
 
 def standard_notices() -> list[tuple[str, str]]:
     """Pairs of a license and one wording of its notice."""
@@ -56,8 +60,9 @@ def standard_notices() -> list[tuple[str, str]]:
             notices.append((name, f"licensed under the {title}, version {version}"))
             notices.append((name, f"the terms of the {title} {edition}"))
     for code, terms in _CREATIVE_COMMONS_TERMS.items():
-        for version in ("2.0", "3.0", "4.0"):
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             name = f"CC-{code}-{version}"
             notices.append((name, f"Licensed under CC {code} {version}"))
             notices.append((name, f"licensed under a Creative Commons {terms} {version}"))
-    return notices
+    names = {name for name, _ in notices if not name.startswith("LicenseRef-")}.union(_TAGGED_ONLY)
+    return notices + [(name, f"SPDX-License-Identifier: {name}") for name in sorted(names)]

@@ -46,6 +46,21 @@ def test_each_standard_notice_is_told_from_its_relatives():
     assert [[match.license for match in matches] for matches in found] == [[n] for n in names]
 
 
+@pytest.mark.parametrize(
+    ("line", "name"),
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"),
+        ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"),
+        ("It is licensed under the GNU General Public License, version 1.", "GPL-1.0"),
+        ("Licensed under CC BY 2.5.", "CC-BY-2.5"),
+    ],
+)
+def test_tags_and_older_versions_get_their_own_license(line, name):
+    (matches,) = INDEX.scan(pa.array([f"{prose(1)}\n{line}\n{prose(2)}"]))
+    assert [match.license for match in matches] == [name]
+
+
 def test_spans_count_code_points_anywhere_in_a_long_text():
     texts = [f"“İ😀” {prose(n, n)}\n{APACHE}. All rights\nreserved." for n in range(2030, 2055)]
     for text, matches in zip(texts, INDEX.scan(pa.array(texts))):
