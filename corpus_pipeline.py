@@ -40,9 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards even sources, languages and topics. Null counts among rare values."""
+    """Sample towards even sources, languages and topics. Null counts among rare values.
+
+    A text without tokens, such as a copy that has lost all its lines, adds to no share and goes.
+    """
     mixed = queries.draw_mixture(_with_whole_row(docs, "doc_id", "text", "source", "lang"))
-    return mixed.where("selected").select("row.*")
+    return mixed.where("selected AND n_tokens > 0").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

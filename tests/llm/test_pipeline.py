@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert len(mixed) > 100 and set(mixed) < set(distinct) < set(unshared)
     assert all(row[name] == name for row in mixed for name in CLASHING)
     assert {row.doc_id for row in encoded} == {row.doc_id for row in mixed}
-    assert all(row.decode_exactly and row.n_tokens == len(row.token_ids) for row in encoded)
+    assert all(row.decode_exactly and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
 @pytest.mark.parametrize("texts", [[], [prose(1)]])
