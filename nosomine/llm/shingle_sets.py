@@ -2,7 +2,8 @@
 
 Most shingles of a corpus occur once and can link nothing. Finding out which do not takes one
 shuffle of all pairs of shingle and document, by far the largest step of the similarity join. These
-postings therefore travel packed, a bucket's worth in a row, at about nine bytes each.
+postings therefore travel packed, a bucket's worth in a row: at about nine bytes each, and at more
+in a corpus of so many buckets that a row holds only a few.
 """
 
 import hashlib
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import offsets_of, ranges, run_offsets
 from nosomine.llm.frames import join_salted, release_memory, store, with_computed
-from nosomine.llm.words import MEGABYTE, NOT_SPACE, Lookup, Words, chunks, list_array, ngrams
+from nosomine.llm.words import (
+    MEGABYTE,
+    NOT_SPACE,
+    Lookup,
+    Words,
+    binary_array,
+    chunks,
+    list_array,
+    ngrams,
+    raw_bytes,
+)
 
 # A token is a shingle's hash in the low bits, below a byte that grows with its frequency.
 _HASH_BITS = 56
@@ -35,6 +46,7 @@ _POSTINGS_PER_PROBE = 256
 _MIN_PROBES = 8
 _MAX_HOT_SHINGLES = 1_000_000
 
+_POSTING_BYTES = 16
 _PACKED = "bucket int, postings binary"
 _SETS = "key long, id long, size long, tokens array<long>, parity array<long>"
 
@@ -183,12 +195,12 @@ def _post(
             buckets = shingles % n_buckets
             spread, _ = hot.shingles.find(shingles)
             buckets[spread] = (buckets[spread] + keys[spread] % n_buckets) % n_buckets
-            yield from _pack(buckets, keys, shingles).to_batches()
+            yield from pack_postings(buckets, keys, shingles).to_batches()
 
 
 def _keep_shared(hot: _HotShingles, n_buckets: int, bucket: pa.Table) -> pa.Table:
     """Turn the shingles with several postings into tokens, and send them to their documents."""
-    keys, shingles = _unpack(bucket)
+    keys, shingles = unpack_postings(bucket)
     order = np.argsort(shingles)
     keys, shingles = keys[order], shingles[order]
     counts = np.diff(run_offsets(shingles))
@@ -199,12 +211,12 @@ def _keep_shared(hot: _HotShingles, n_buckets: int, bucket: pa.Table) -> pa.Tabl
     shared = np.flatnonzero(frequencies > 1)
     shared = shared[np.argsort(keys[shared])]
     tokens = _levels(frequencies[shared]) << _HASH_BITS | shingles[shared]
-    return _pack(keys[shared] % n_buckets, keys[shared], tokens)
+    return pack_postings(keys[shared] % n_buckets, keys[shared], tokens)
 
 
 def _gather(threshold: Fraction, bucket: pa.Table, sets: pa.Table) -> pa.Table:
     """Give the sets their tokens, and keep those that have enough of them."""
-    keys, tokens = _unpack(bucket)
+    keys, tokens = unpack_postings(bucket)
     order = np.argsort(keys, kind="stable")
     keys, tokens = keys[order], tokens[order]
     starts = np.searchsorted(keys, sets["key"].to_numpy())
@@ -225,20 +237,37 @@ def _parities(tokens: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return list_array(words, firsts)
 
 
-def _pack(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+def pack_postings(buckets: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row for each bucket. Bytes of the same significance lie together, to compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order]
-    postings = np.column_stack([keys[order], values[order]]).view(np.uint8)
-    cuts = run_offsets(buckets)
-    packed = [postings[start:stop].T.tobytes() for start, stop in pairwise(cuts.tolist())]
-    return pa.table(
-        {"bucket": buckets[cuts[:-1]].astype(np.int32), "postings": pa.array(packed, pa.binary())}
-    )
-
-
-def _unpack(bucket: pa.Table) -> np.ndarray:
-    rows = [b"", *bucket["postings"].to_pylist()]
-    parts = [np.frombuffer(row, np.uint8).reshape(16, len(row) // 16).T for row in rows]
-    postings = np.empty((sum(map(len, parts)), 16), np.uint8)
-    return np.concatenate(parts, out=postings).view(np.int64).T
+    cuts = run_offsets(buckets[order])
+    by_count = np.argsort(np.diff(cuts), kind="stable")
+    firsts, counts = cuts[by_count], np.diff(cuts)[by_count]
+    buckets, order = buckets[order[firsts]].astype(np.int32), order[ranges(firsts, counts)]
+    postings = np.column_stack([keys[order], values[order]]).ravel().view(np.uint8)
+    offsets = _POSTING_BYTES * offsets_of(counts)
+    packed = _transposed(postings, offsets, (-1, _POSTING_BYTES))
+    return pa.table({"bucket": buckets, "postings": binary_array(packed, offsets)})
+
+
+def unpack_postings(packed: pa.Table) -> np.ndarray:
+    """The keys and the values of packed rows."""
+    parts = [np.empty(0, np.uint8)]
+    for rows in chunks(packed["postings"]):
+        by_length = rows.take(pc.sort_indices(pc.binary_length(rows)))
+        data, offsets = raw_bytes(by_length.combine_chunks())
+        parts.append(_transposed(np.frombuffer(data, np.uint8), offsets, (_POSTING_BYTES, -1)))
+    return np.concatenate(parts).view(np.int64).reshape(-1, 2).T
+
+
+def _transposed(data: np.ndarray, offsets: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Transpose each stretch of bytes as a matrix, and a run of equally long ones all at once.
+
+    The more buckets a corpus has, the more and shorter are the rows, but their lengths stay few.
+    """
+    result = np.empty_like(data)
+    for first, stop in pairwise(run_offsets(np.diff(offsets)).tolist()):
+        run = slice(offsets[first], offsets[stop])
+        matrices = data[run].reshape(stop - first, *shape).swapaxes(1, 2)
+        result[run].reshape(matrices.shape)[:] = matrices
+    return result

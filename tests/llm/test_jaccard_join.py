@@ -4,11 +4,13 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from nosomine.llm import queries
 from nosomine.llm.jaccard_join import JaccardJoin
-from nosomine.llm.shingle_sets import PARITY_WORDS
+from nosomine.llm.shingle_sets import PARITY_WORDS, pack_postings, unpack_postings
 from tests.expected import assert_same_rows
 from tests.llm.made_up import (
     assert_only_adds,
@@ -161,3 +163,18 @@ def test_the_job_equals_its_sql(spark, corpus):
     found = queries.near_duplicate_groups(spark, corpus).collect()
     assert any(row.component_id != row.doc_id for row in found)
     assert_same_rows(found, by_sql(corpus, queries.NEAR_DUPLICATE_GROUPS_SQL))
+
+
+@pytest.mark.parametrize("n_buckets", [1, 7, 300, 10**7])
+@pytest.mark.parametrize("n_postings", [0, 1, 1000])
+def test_packed_postings_reach_their_buckets(n_postings, n_buckets):
+    keys, values = np.random.default_rng(0).integers(-(2**63), 2**63, (2, n_postings))
+    buckets = values % n_buckets
+    thirds = np.array_split(np.arange(n_postings), 3)
+    packed = pa.concat_tables(pack_postings(buckets[own], keys[own], values[own]) for own in thirds)
+    assert sorted(zip(*unpack_postings(packed))) == sorted(zip(keys, values))
+    assert unpack_postings(pa.Table.from_batches([], packed.schema)).shape == (2, 0)
+    for bucket in buckets[:20]:
+        arrived = unpack_postings(packed.filter(packed["bucket"].to_numpy() == bucket))
+        own = buckets == bucket
+        assert sorted(zip(*arrived)) == sorted(zip(keys[own], values[own]))
