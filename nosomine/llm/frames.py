@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 from nosomine.operators.joins import SaltedFacts
 from nosomine.storage import materialize_as_table
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # The shuffle files behind a stored table are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held twice outside the JVM's heap and again in Python, which needs only a part.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 def whole_text(column: str) -> Column:
@@ -28,16 +33,17 @@ def spare_name() -> str:
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and read them back.
 
-    The shuffle files behind them are of no further use, so Spark may release them at once.
+    Meanwhile two settings save disk and memory, unless the session has its own values for them.
     """
     settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES) == "true":
-        return materialize_as_table(rows)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    unset = [name for name in _WHILE_STORING if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _WHILE_STORING[name])
     try:
         return materialize_as_table(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, "false")
+        for name in unset:
+            settings.unset(name)
 
 
 def join_salted(

@@ -200,6 +200,7 @@ def _post(
 
 def _keep_shared(hot: _HotShingles, n_buckets: int, bucket: pa.Table) -> pa.Table:
     """Turn the shingles with several postings into tokens, and send them to their documents."""
+    release_memory()
     keys, shingles = unpack_postings(bucket)
     order = np.argsort(shingles)
     keys, shingles = keys[order], shingles[order]
@@ -216,6 +217,7 @@ def _keep_shared(hot: _HotShingles, n_buckets: int, bucket: pa.Table) -> pa.Tabl
 
 def _gather(threshold: Fraction, bucket: pa.Table, sets: pa.Table) -> pa.Table:
     """Give the sets their tokens, and keep those that have enough of them."""
+    release_memory()
     keys, tokens = unpack_postings(bucket)
     order = np.argsort(keys, kind="stable")
     keys, tokens = keys[order], tokens[order]
