@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards even sources, languages and topics. Null counts among rare values.
+    """Sample towards even sources, languages and topics. Null counts as a value of its own.
 
     A text without tokens, such as a copy that has lost all its lines, adds to no share and goes.
     """

@@ -5,18 +5,20 @@ Tokens are summed by cell, such as a source, a language and a topic. Iterative p
 after the other until all of them hold.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import run_offsets
 from nosomine.llm.frames import spare_name, store, whole_text, with_computed
 from nosomine.llm.words import ALPHANUMERIC, Words, chunks, fold
+from nosomine.operators.joins import fits_broadcast, join_lookup
 
 _TOLERANCE = 1e-6
 _MAX_SWEEPS = 300
@@ -47,43 +49,54 @@ class Weights:
         of_null = listed.index(None) if None in listed else len(listed)
         return F.when(value.isNull(), of_null).when(place > 0, place - 1).otherwise(len(listed))
 
+    def margin(self, sums: DataFrame) -> DataFrame:
+        """Add ``weight`` and ``is_stray`` to a table of each ``stratum`` and its ``n_tokens``."""
+        weights = F.lit([float(weight) for weight in (*self.by_value.values(), self.rest)])
+        return sums.withColumns({"weight": weights[F.col("stratum")], "is_stray": F.lit(False)})
+
 
 @dataclass(frozen=True)
 class Tempered:
     """Weigh each value by its tokens to the power ``exponent``: 1 changes nothing, 0 evens out.
 
-    Null and the values with under ``min_share`` of all tokens are weighed together, and favoured
-    no more than the rarest other value: a few stray tokens must not dictate the sample's size.
+    Every value has its own weight, null too. A few stray tokens must not dictate the sample's size,
+    though: the rarest values, which all together hold under ``min_share`` of the tokens, are taken
+    whole if they have too few for their weights.
     """
 
     exponent: float = 0.5
     min_share: float = 0.002
 
-    def weights(self, tokens: DataFrame) -> Weights:
-        """The weights for a table of a ``value`` and its ``n_tokens``, in any number of rows."""
-        (total,) = tokens.selectExpr("coalesce(sum(n_tokens), 0)").first()
-        sums = tokens.groupBy("value").agg(F.sum("n_tokens").alias("n_tokens"))
-        large = sorted(sums.dropna().where(F.col("n_tokens") >= self.min_share * total).collect())
-        rest = total - sum(n for _, n in large)
-        rarest = min((n for _, n in large), default=1)
-        rest_weight = rest * max(rest, rarest) ** (self.exponent - 1)
-        return Weights({value: n**self.exponent for value, n in large}, rest_weight)
+    def stratum(self, value: Column) -> Column:
+        """A key for each value that is never null."""
+        return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("")).cast("binary")
+
+    def margin(self, sums: DataFrame) -> DataFrame:
+        """Add ``weight`` and ``is_stray`` to a table of each ``stratum`` and its ``n_tokens``."""
+        # The windows see each size once, and n tokens allow fewer than sqrt(2 n) different sizes.
+        sizes = sums.groupBy("n_tokens").agg(F.expr("sum(n_tokens) AS held"))
+        share = "sum(held) OVER (ORDER BY n_tokens) / sum(held) OVER () AS share"
+        regular = sizes.selectExpr("n_tokens", share).where(F.col("share") >= self.min_share)
+        (rarest,) = regular.selectExpr("coalesce(min(n_tokens), 0)").first()
+        return sums.withColumns(
+            {"weight": F.pow("n_tokens", self.exponent), "is_stray": F.col("n_tokens") < rarest}
+        )
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The sampling ``probabilities`` of the ``cells`` that have tokens.
+    """The sampling probabilities of the ``cells`` that have tokens.
 
     Attributes:
         targets: The weights of each column.
-        cells: For each column, the stratum of each cell.
-        gap: The largest difference between a target share and the expected one. It is next to zero
-            unless the targets contradict each other, as when a source has only one language.
+        cells: For each cell, its stratum in each column and then its ``probability``.
+        gap: Half the summed differences between target and expected shares, in the worst column.
+            It is next to zero unless the targets contradict each other, as when a source has only
+            one language. A stray value that is taken whole has met its target.
     """
 
-    targets: Mapping[str, Weights]
-    cells: np.ndarray
-    probabilities: np.ndarray
+    targets: Mapping[str, Weights | Tempered]
+    cells: DataFrame
     gap: float
 
     @classmethod
@@ -97,30 +110,23 @@ class Mixture:
         """Calibrate about the largest sample within ``token_budget`` that repeats no document.
 
         All rows count, repeated ones too; a null or negative number of tokens counts as none. The
-        weight of a value without tokens is shared out among the others. Only the sums of cells are
-        collected, and the targets bound their number.
+        weight of a value without tokens is shared out among the others. The sums of cells are
+        collected only if they are few enough to broadcast; more get the same fit by joins.
         """
-        names = [f"value_{number}" for number in range(len(targets))]
-        values = [F.col(column).cast("string") for column in targets]
-        sums = store(
-            documents.select(*values, F.col(token_column).cast("long"))
+        names = [f"stratum_{number}" for number in range(len(targets))]
+        strata = [target.stratum(F.col(column)) for column, target in targets.items()]
+        cells = store(
+            documents.select(*strata, F.col(token_column).cast("long"))
             .toDF(*names, "n_tokens")
             .where("n_tokens > 0")
             .groupBy(*names)
             .agg(F.sum("n_tokens").alias("n_tokens"))
         )
-        weights = [
-            target.weights(sums.withColumnRenamed(name, "value"))
-            if isinstance(target, Tempered)
-            else target
-            for name, target in zip(names, targets.values())
-        ]
-        strata = [target.stratum(F.col(name)) for name, target in zip(names, weights)]
-        rows = sorted(sums.groupBy(*strata).agg(F.sum("n_tokens")).collect())
-        table = np.array(rows, np.int64).reshape(-1, len(names) + 1).T
-        margins = [np.array([*target.by_value.values(), target.rest], float) for target in weights]
-        fitted = calibrate(table[-1], table[:-1], margins, token_budget)
-        return cls(dict(zip(targets, weights)), table[:-1], *fitted)
+        margins = {
+            name: target.margin(_sums(cells, name)) for name, target in zip(names, targets.values())
+        }
+        fit = _calibrate_collected if fits_broadcast(cells) else _calibrate_joined
+        return cls(dict(targets), *fit(cells, margins, token_budget))
 
     def sample(
         self, documents: DataFrame, seed: int = 0, key_columns: tuple[str, ...] = ("doc_id", "text")
@@ -131,61 +137,168 @@ class Mixture:
         do repeated rows. A row in a cell without tokens has probability 0.
         """
         names, chance = [spare_name() for _ in self.targets], spare_name()
-        table = pa.table([*self.cells, self.probabilities], names=[*names, chance])
         strata = [target.stratum(F.col(column)) for column, target in self.targets.items()]
+        placed = documents.select(F.struct("*"), *strata).toDF("row", *names)
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key_columns), 11) / 2.0**53
         probability = F.coalesce(chance, F.lit(0.0))
         return (
-            documents.withColumns(dict(zip(names, strata)))
-            .join(F.broadcast(documents.sparkSession.createDataFrame(table)), names, "left")
+            join_lookup(placed, self.cells.toDF(*names, chance), names, "left")
+            .select("row.*", chance)
             .withColumns({"probability": probability, "selected": draw < probability})
-            .drop(*names, chance)
+            .drop(chance)
         )
 
 
 def calibrate(
-    tokens: np.ndarray, cells: np.ndarray, weights: list[np.ndarray], budget: float
+    tokens: np.ndarray,
+    cells: np.ndarray,
+    weights: list[np.ndarray],
+    budget: float,
+    strays: list[np.ndarray] | None = None,
 ) -> tuple[np.ndarray, float]:
-    """The probability of each cell, and the largest gap that remains to a target share."""
+    """The probability of each cell, and the largest gap that remains to a dimension's shares.
+
+    ``strays`` marks, for each dimension, the strata that do not limit the size of the sample.
+    """
     wanted = np.all([weight[strata] > 0 for strata, weight in zip(cells, weights)], axis=0)
+    probabilities = np.zeros(len(tokens))
     if not wanted.any() or budget <= 0:
-        return np.zeros(len(tokens)), 0.0
-    shares = []
-    for strata, weight in zip(cells, weights):
-        available = np.bincount(strata, tokens * wanted, len(weight))
-        share = weight * (available > 0) / weight[available > 0].sum()
-        budget = min(budget, *available[share > 0] / share[share > 0])
-        shares.append(share)
-
+        return probabilities, 0.0
+    strays = strays or [np.zeros(len(weight), bool) for weight in weights]
+    margins = []
+    for strata, weight, is_stray in zip(cells, weights, strays):
+        used, strata = np.unique(strata[wanted], return_inverse=True)
+        available, weight = np.bincount(strata, tokens[wanted]), weight[used]
+        level = (available / weight)[~is_stray[used]].min(initial=np.inf)
+        budget = min(budget, np.minimum(available, level * weight).sum())
+        margins.append((strata, weight, np.where(is_stray[used], available, np.inf)))
+    probabilities[wanted], gap = _largest_fit(partial(_rake, tokens[wanted], margins), budget)
+    return probabilities, gap
+
+
+def _largest_fit[T](rake: Callable[[float], tuple[T, float]], budget: float) -> tuple[T, float]:
     attempts = []
     for attempt in range(_MAX_ATTEMPTS):
-        attempts.append(_rake(tokens, cells, shares, budget * _SHRINK**attempt))
+        attempts.append(rake(budget * _SHRINK**attempt))
         if attempts[-1][1] < _TOLERANCE:
             return attempts[-1]
     closest = min(gap for _, gap in attempts)
     return next(attempt for attempt in attempts if attempt[1] <= closest / _SHRINK)
 
 
-def _rake(
-    tokens: np.ndarray, cells: np.ndarray, shares: list[np.ndarray], size: float
-) -> tuple[np.ndarray, float]:
+def _level(split: Callable[[float], tuple[float, float]], size: float) -> float:
+    """The tokens per unit of weight that fill a sample, when strays give no more than they have.
+
+    ``split`` tells for a level the tokens of the strays that run out, and the weight of all others.
+    """
+    level = 0.0
+    while True:
+        whole, weight = split(level)
+        if not weight or (size - whole) / weight <= level:
+            return level
+        level = (size - whole) / weight
+
+
+def _rake(tokens: np.ndarray, margins: list[tuple], size: float) -> tuple[np.ndarray, float]:
     """Fit a sample of ``size`` tokens. A cell whose factor exceeds 1 is taken whole, but once."""
     factors = np.full(len(tokens), size / tokens.sum())
 
-    def sampled(strata: np.ndarray, share: np.ndarray) -> np.ndarray:
-        return np.bincount(strata, tokens * np.minimum(factors, 1), len(share)) / size
+    def split(weight: np.ndarray, most: np.ndarray, level: float) -> tuple[float, float]:
+        is_whole = most < level * weight
+        return most[is_whole].sum(), weight[~is_whole].sum()
+
+    def sampled(strata: np.ndarray) -> np.ndarray:
+        return np.bincount(strata, tokens * np.minimum(factors, 1))
 
+    goals = []
+    for strata, weight, most in margins:
+        due = _level(partial(split, weight, most), size) * weight
+        goals.append((strata, np.minimum(most, due), most < due))
     for _ in range(_MAX_SWEEPS):
-        for strata, share in zip(cells, shares):
-            present = sampled(strata, share)
-            correction = np.divide(share, present, out=np.zeros_like(share), where=present > 1e-200)
+        for strata, goal, is_whole in goals:
+            present = sampled(strata)
+            correction = np.divide(goal, present, out=np.zeros_like(goal), where=present > 1e-200)
+            correction[is_whole] = 1 / _TOLERANCE
             factors = np.minimum(factors * correction[strata], 1 / _TOLERANCE)
-        gap = max(abs(sampled(strata, share) - share).max() for strata, share in zip(cells, shares))
+        gap = max(abs(goal - sampled(strata)).sum() for strata, goal, _ in goals) / size / 2
         if gap < _TOLERANCE:
             break
     return np.minimum(factors, 1), float(gap)
 
 
+def _calibrate_collected(
+    cells: DataFrame, margins: Mapping[str, DataFrame], budget: float
+) -> tuple[DataFrame, float]:
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    known = {name: margin.toArrow().sort_by("stratum") for name, margin in margins.items()}
+    strata = [pc.index_in(table[name], own["stratum"]).to_numpy() for name, own in known.items()]
+    weights = [own["weight"].to_numpy() for own in known.values()]
+    strays = [own["is_stray"].to_numpy() for own in known.values()]
+    tokens = table["n_tokens"].to_numpy()
+    probabilities, gap = calibrate(tokens, np.array(strata), weights, budget, strays)
+    fitted = table.select(list(margins)).append_column("probability", pa.array(probabilities))
+    return cells.sparkSession.createDataFrame(fitted), gap
+
+
+def _calibrate_joined(
+    cells: DataFrame, margins: Mapping[str, DataFrame], budget: float
+) -> tuple[DataFrame, float]:
+    """Like ``calibrate``, for any number of cells: only totals leave the executors."""
+    margins = {name: store(margin.drop("n_tokens")) for name, margin in margins.items()}
+    for name, margin in margins.items():
+        unwanted = margin.where("weight = 0").selectExpr(f"stratum AS {name}")
+        cells = join_lookup(cells, unwanted, [name], "left_anti")
+    cells = store(cells)
+    if cells.isEmpty() or budget <= 0:
+        return cells.selectExpr(*margins, "0D AS probability"), 0.0
+    for name in margins:
+        margins[name] = margin = store(_sums(cells, name).join(margins[name], "stratum"))
+        (level,) = margin.where("NOT is_stray").selectExpr("min(n_tokens / weight)").first()
+        most = F.sum(F.least("n_tokens", F.lit(level) * F.col("weight")))
+        budget = min(budget, *margin.select(most).first())
+    return _largest_fit(partial(_rake_joined, cells, margins), budget)
+
+
+def _rake_joined(
+    cells: DataFrame, margins: Mapping[str, DataFrame], size: float
+) -> tuple[DataFrame, float]:
+    """Like ``_rake``, with a sum and a join for each step."""
+    (total,) = cells.select(F.sum("n_tokens")).first()
+    factors = cells.withColumn("factor", F.lit(size / total))
+
+    def goals_at(margin: DataFrame, level: float) -> DataFrame:
+        is_whole = f"is_stray AND n_tokens < {level}D * weight"
+        goal = f"IF({is_whole}, n_tokens, {level}D * weight) AS goal"
+        return margin.selectExpr("stratum", "weight", f"{is_whole} AS is_whole", goal)
+
+    def split(margin: DataFrame, level: float) -> tuple[float, float]:
+        sums = "sum(IF(is_whole, goal, 0))", "sum(IF(is_whole, 0, weight))"
+        return goals_at(margin, level).selectExpr(*sums).first()
+
+    def sampled(name: str) -> DataFrame:
+        return _sums(factors, name, "n_tokens * least(factor, 1)").join(goals[name], "stratum")
+
+    goals = {
+        name: goals_at(margin, _level(partial(split, margin), size))
+        for name, margin in margins.items()
+    }
+    largest, missed = f"{1 / _TOLERANCE}D", "sum(abs(goal - n_tokens))"
+    correction = f"IF(is_whole, {largest}, IF(n_tokens > 1e-200, goal / n_tokens, 0)) AS correction"
+    corrected = [*cells.columns, f"least(factor * correction, {largest}) AS factor"]
+    for _ in range(_MAX_SWEEPS):
+        for name in goals:
+            corrections = store(sampled(name).selectExpr(f"stratum AS {name}", correction))
+            factors = store(join_lookup(factors, corrections, [name]).selectExpr(*corrected))
+        gap = max(sampled(name).selectExpr(missed).first()[0] for name in goals) / size / 2
+        if gap < _TOLERANCE:
+            break
+    return factors.selectExpr(*margins, "least(factor, 1) AS probability"), gap
+
+
+def _sums(cells: DataFrame, name: str, tokens: str = "n_tokens") -> DataFrame:
+    return cells.groupBy(F.col(name).alias("stratum")).agg(F.expr(f"sum({tokens}) AS n_tokens"))
+
+
 def with_tokens_and_topic(
     documents: DataFrame, n_topics: int = 8, text_column: str = "text"
 ) -> DataFrame:

@@ -78,6 +78,39 @@ def test_stray_values_do_not_shrink_a_tempered_sample(spark):
     assert chances == pytest.approx({"large": 1 / 3, "small": 1, "stray": 1})
 
 
+def test_each_of_a_thousand_small_sources_weighs_against_a_hot_one(either_spark):
+    sizes = {"hot": 50_000} | {f"small {number}": 100 for number in range(1000)}
+    rows = [(0, "", name, "", 0, n) for name, n in sizes.items()]
+    source = either_spark.createDataFrame(rows, SCHEMA)
+    found = Mixture.fit(source, {"source": Tempered(0.5)}).sample(source)
+    chances = dict(found.select("source", "probability").collect())
+    assert chances == pytest.approx({name: (100 / n) ** 0.5 for name, n in sizes.items()})
+
+
+def test_null_and_stray_values_get_their_own_shares_if_they_have_the_tokens(spark):
+    sizes = {"large": 1_000_000, None: 400, "": 100, "stray": 25}
+    source = spark.createDataFrame([(0, "", name, "", 0, n) for name, n in sizes.items()], SCHEMA)
+    rows = Mixture.fit(source, {"source": Tempered(0.5)}, 1035).sample(source).collect()
+    expected = {row.source: row.n_tokens * row.probability for row in rows}
+    assert expected == pytest.approx({"large": 1000, None: 20, "": 10, "stray": 5})
+
+
+def test_cells_that_are_too_many_to_collect_get_the_same_probabilities(spark, crowded_spark):
+    cells = [("web", "en", 60_000), ("web", "de", 30_000), (None, "en", 6_500), (None, "de", 3_500)]
+    cells += [("stray", "en", 1), ("web", "fr", 500)]
+    rows = [(0, "", name, lang, 0, n) for name, lang, n in cells]
+    targets = {"source": Tempered(0.5), "lang": Weights({"en": 1, "de": 1})}
+
+    def chances(session):
+        source = session.createDataFrame(rows, SCHEMA)
+        found = Mixture.fit(source, targets, 10_000).sample(source).collect()
+        return {(row.source, row.lang): row.probability for row in found}
+
+    joined = chances(crowded_spark)
+    assert joined == pytest.approx(chances(spark), rel=1e-9)
+    assert (joined["stray", "en"], joined["web", "fr"]) == (1, 0)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, "", "web", "en", 0, 5)] * 2 + [(None,) * 6, (2, None, "books", "en", 0, -4)]
     source = with_clashes(spark.createDataFrame(rows, SCHEMA))
