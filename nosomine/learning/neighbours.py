@@ -1,35 +1,41 @@
-"""Nearest neighbours among sparse unit vectors, by an impact-ordered inverted index.
+"""Exact nearest neighbours among sparse unit vectors.
 
-Every vector asks, through each of its dimensions, the vectors that weigh most in that dimension
-(Anh and Moffat 2006). The best by these partial sums get their exact cosines, and then so do the
-neighbours of neighbours. The work is linear in the number of non-zero weights, and the method is
-the same for any number of vectors.
+The square of all pairs is cut into tiles. A task multiplies the vectors of a tile, through inverted
+lists in rare dimensions and as matrices in frequent ones, and passes on only the best partners of
+each vector. The work grows with the square of the number of vectors, but pairs are not shuffled.
 """
 
+from functools import partial
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import attach_both, fan_out, join_lookup, join_tiled, suffixed
+from nosomine.operators.joins import TILE, join_lookup, suffixed, tile
 from nosomine.operators.ranking import top_per_group
 from nosomine.storage import materialize
 
 # Products are summed as integers, so that their order cannot change a cosine.
 _COSINE = "round(sum(bigint(1e12 * weight_a * weight_b)) / 1e12, 6) AS cosine"
 
+# Likewise, doubles hold every partial sum exactly if the weights are multiples of this step.
+_STEP = 2.0**-26
 
-class NeighbourIndex:
-    """Searches materialized vectors of a ``key``, ``dims`` and ``weights``.
+# A task multiplies so many vectors and dimensions at a time, and follows lists up to this length
+# entry by entry. None of these changes a result.
+_BLOCK_ROWS = 512
+_BLOCK_DIMS = 2048
+_SHORT_LIST = 16
 
-    Args:
-        n_leaders: How many vectors answer for a dimension and a sign.
-        n_finalists: How many partners of each vector are measured exactly.
 
-    Raise both if ``recall`` turns out too low.
-    """
+class NeighbourIndex:
+    """Searches materialized vectors of a unique ``key``, ``dims`` and ``weights``."""
 
-    def __init__(self, vectors: DataFrame, n_leaders: int = 48, n_finalists: int = 25) -> None:
-        self._n_leaders, self._n_finalists = n_leaders, n_finalists
-        self._sizes = vectors.selectExpr("key", "size(dims) AS size")
+    def __init__(self, vectors: DataFrame) -> None:
+        self._vectors = vectors.select("key", "dims", "weights")
         self._entries = vectors.selectExpr("key", "inline(arrays_zip(dims, weights))").toDF(
             "key", "dim", "weight"
         )
@@ -37,21 +43,19 @@ class NeighbourIndex:
     def nearest(self, limit: int) -> DataFrame:
         """Each ``key`` with its closest other vectors: ``place``, ``neighbour`` and ``cosine``.
 
-        Unrelated vectors are no neighbours, so a key may have fewer than ``limit``.
+        Unrelated vectors are no neighbours, so a key may have fewer than ``limit``. The lower key
+        wins a tie.
         """
-        signed = self._entries.selectExpr("key", "IF(weight > 0, dim, ~dim) AS dim", "weight")
-        leaders = top_per_group(signed, ["dim"], ["-abs(weight)", "key"], self._n_leaders)
-        leaders = materialize(suffixed(leaders.drop("place"), "b", ["dim"]))
-        met = join_lookup(fan_out(suffixed(signed, "a", ["dim"]), "key_a"), leaders, ["dim"])
-        measured = self._measured(_best(_cosines(met), self._n_finalists))
-
-        graph = materialize(_best(measured, 2 * limit).select("key", "neighbour"))
-        onward = join_lookup(graph.toDF("key", "via"), graph.toDF("via", "neighbour"), ["via"])
-        return _best(measured.union(self._measured(onward)).distinct(), limit)
+        vectors = self._vectors.withColumn("square", F.lit(0))
+        sides = tile(vectors, suffixed(vectors, "b", ["square"]), ["square"])
+        asking, answering = (side.groupBy("square", *TILE) for side in sides)
+        schema = vectors.selectExpr("key", "key AS neighbour", "double(NULL) AS cosine").schema
+        found = asking.cogroup(answering).applyInArrow(partial(_best_in_tile, limit), schema)
+        return _best(found, limit)
 
     def recall(self, found: DataFrame, limit: int, n_probes: int = 200) -> DataFrame:
         """One row: the share of true neighbours ``found``, for some keys compared with all."""
-        probes = self._sizes.orderBy(F.xxhash64("key")).limit(n_probes).select("key")
+        probes = self._vectors.orderBy(F.xxhash64("key")).limit(n_probes).select("key")
         asking = materialize(self._entries.join(F.broadcast(probes), "key"))
         met = join_lookup(
             suffixed(self._entries, "b", ["dim"]), suffixed(asking, "a", ["dim"]), ["dim"]
@@ -63,17 +67,58 @@ class NeighbourIndex:
             .selectExpr("count(*) AS n_true", "avg(coalesce(hit, 0)) AS recall")
         )
 
-    def _measured(self, pairs: DataFrame) -> DataFrame:
-        """The exact cosine of each pair, both ways, from the entries of its shorter vector."""
-        pairs = pairs.selectExpr("key AS key_a", "neighbour AS key_b")
-        in_order = "struct(size_a, key_a) < struct(size_b, key_b)"
-        oriented = attach_both(pairs, self._sizes, "key").selectExpr(
-            f"IF({in_order}, key_a, key_b) AS key_a", f"IF({in_order}, key_b, key_a) AS key_b"
-        )
-        shorter, longer = (suffixed(self._entries, side, ["dim"]) for side in "ab")
-        asked = join_tiled(materialize(oriented.distinct()), shorter, ["key_a"])
-        exact = materialize(_cosines(join_lookup(asked, longer, ["key_b", "dim"])))
-        return exact.union(exact.select("key_b", "key_a", "cosine"))
+
+class _Block:
+    """Some vectors as inverted lists: the ``rows`` and ``weights`` of entries, by ``dims``."""
+
+    def __init__(self, vectors: pa.RecordBatch) -> None:
+        self.keys, dims, weights = vectors.columns[:3]
+        order = np.argsort(dims.flatten().to_numpy())
+        self.dims = dims.flatten().to_numpy()[order]
+        self.rows = np.repeat(np.arange(len(dims)), dims.value_lengths().to_numpy())[order]
+        self.weights = np.rint(weights.flatten().to_numpy()[order].astype(float) / _STEP) * _STEP
+
+    def products(self, other: "_Block") -> np.ndarray:
+        """The inner product of each vector with each of ``other``."""
+        starts = np.searchsorted(other.dims, self.dims)
+        lengths = np.searchsorted(other.dims, self.dims, "right") - starts
+        frequent = np.unique(self.dims[lengths > _SHORT_LIST])
+        lengths[lengths > _SHORT_LIST] = 0
+        own = np.repeat(np.arange(len(lengths)), lengths)
+        met = np.arange(len(own)) + (starts + lengths - lengths.cumsum())[own]
+
+        sums = np.zeros((len(self.keys), len(other.keys)))
+        pairs = self.rows[own] * len(other.keys) + other.rows[met]
+        np.add.at(sums.reshape(-1), pairs, self.weights[own] * other.weights[met])
+        for start in range(0, len(frequent), _BLOCK_DIMS):
+            dims = frequent[start : start + _BLOCK_DIMS]
+            sums += self._matrix(dims) @ other._matrix(dims).T
+        return sums
+
+    def _matrix(self, dims: np.ndarray) -> np.ndarray:
+        matrix, within = np.zeros((len(self.keys), len(dims))), np.isin(self.dims, dims)
+        matrix[self.rows[within], np.searchsorted(dims, self.dims[within])] = self.weights[within]
+        return matrix
+
+
+def _best_in_tile(limit: int, asking: pa.Table, answering: pa.Table) -> pa.Table:
+    """For each asking vector, its closest ``limit`` in each block of the answering ones."""
+    no_keys = asking["key"][:0]
+    found = [pa.table({"key": no_keys, "neighbour": no_keys, "cosine": np.zeros(0)})]
+    for own, other in product(_blocks(asking), _blocks(answering.sort_by("key_b"))):
+        millionths = np.rint(1e6 * own.products(other))
+        itself = pc.index_in(own.keys, other.keys).fill_null(-1).to_numpy()
+        millionths[itself >= 0, itself[itself >= 0]] = 0
+        ranks = np.arange(len(other.keys)) - millionths * len(other.keys)
+        best = np.argpartition(ranks, min(limit, len(other.keys)) - 1)[:, :limit]
+        rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+        pairs = [own.keys.take(rows), other.keys.take(columns), millionths[rows, columns] / 1e6]
+        found.append(pa.table(pairs, schema=found[0].schema))
+    return pa.concat_tables(found)
+
+
+def _blocks(vectors: pa.Table) -> list[_Block]:
+    return [_Block(part) for part in vectors.combine_chunks().to_batches(_BLOCK_ROWS) if len(part)]
 
 
 def _cosines(met: DataFrame) -> DataFrame:

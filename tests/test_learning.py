@@ -290,6 +290,42 @@ def test_the_neighbour_index_finds_nearly_all_true_neighbours(spark):
     assert len(wanted & set(found.select("key", "neighbour").collect())) >= 0.95 * len(wanted)
 
 
+def sparse_vectors(spark, points):
+    rows = [
+        (f"{key:04d}", np.flatnonzero(point).tolist(), point[point != 0].tolist())
+        for key, point in enumerate(points)
+    ]
+    schema = "key string, dims array<int>, weights array<double>"
+    return materialize(spark.createDataFrame(rows, schema))
+
+
+def test_twins_meet_although_many_vectors_outweigh_them_in_every_dimension(either_spark):
+    points = np.vstack([np.full((2, 4), 0.5), np.repeat(np.eye(4), 60, axis=0)])
+    found = NeighbourIndex(sparse_vectors(either_spark, points)).nearest(5)
+    assert_same_rows(
+        found.where("key < '0002' AND place = 1").select("key", "neighbour", "cosine").collect(),
+        [("0000", "0001", 1.0), ("0001", "0000", 1.0)],
+    )
+
+
+@pytest.mark.parametrize("n_points", [0, 1, 5, 1200])
+def test_neighbours_and_ties_are_those_of_comparing_all_pairs(either_spark, n_points):
+    chance, points = np.random.default_rng(0), np.zeros((n_points, 300))
+    frequencies = 1 / np.arange(1, 301)
+    for point in points:
+        dims = chance.choice(300, 4, replace=False, p=frequencies / frequencies.sum())
+        point[dims] = chance.choice([-1, 1], 4) * np.array([0.1, 0.5, 0.5, 0.7])
+    cosines = np.round(points @ points.T - np.eye(n_points), 6)
+    wanted = [
+        (f"{key:04d}", f"{other:04d}", own[other], place)
+        for key, own in enumerate(cosines)
+        for place, other in enumerate(np.argsort(-own, kind="stable")[:5], 1)
+        if own[other] > 0
+    ]
+    found = NeighbourIndex(sparse_vectors(either_spark, points)).nearest(5)
+    assert sorted(found.select("key", "neighbour", "cosine", "place").collect()) == sorted(wanted)
+
+
 def test_thousands_of_mined_diseases_get_their_true_neighbours(spark, data_dir, tmp_path):
     larger = f"{data_dir}/sf0.1"
     found = models.disease_embedding_neighbours(spark, larger, output_dir=str(tmp_path))
