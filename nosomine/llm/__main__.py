@@ -18,6 +18,9 @@ _JOBS = (
     queries.nearest_vectors,
     queries.mixed_documents,
     queries.token_digests,
+    queries.filter_interactions,
+    queries.resampled_documents,
+    queries.document_secrets,
 )
 
 

@@ -1,8 +1,9 @@
 """The operators with their production settings, as jobs over a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as
-``NAME.parquet``. The constants that end in ``_SQL`` state results in DuckDB's SQL.
+toxic), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding, label), each as ``NAME.parquet``. The constants that end in ``_SQL`` state results in
+DuckDB's SQL.
 """
 
 import os
@@ -11,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nosomine.llm import bpe
+from nosomine.llm import bpe, filter_audit
 from nosomine.llm.embedding_dedup import near_duplicate_vectors
 from nosomine.llm.jaccard_join import JaccardJoin
 from nosomine.llm.labelled import training_sample
@@ -20,6 +21,8 @@ from nosomine.llm.line_dedup import drop_repeated_lines
 from nosomine.llm.main_text import MainTextModel
 from nosomine.llm.mixing import Mixture, Tempered, with_tokens_and_topic
 from nosomine.llm.quality import QualityModel
+from nosomine.llm.resampling import HashedNgrams, ImportanceResampler
+from nosomine.llm.secret_scan import SecretScanner
 from nosomine.llm.toxicity import ToxicityModel
 from nosomine.llm.vector_search import top_inner_products
 from nosomine.llm.vocabulary import Vocabulary
@@ -204,6 +207,88 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source, at each step of each of their orders."""
+    filters = {
+        "A": filter_audit.too_few_words(200),
+        "B": filter_audit.too_repetitive(50),
+        "C": filter_audit.too_many_capitals(2),
+        "D": filter_audit.holds_any("#$%&*|"),
+        "E": filter_audit.EarlierCopy(),
+    }
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), filters, losses)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), orders AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM orders, letters WHERE letter NOT IN filter_order
+), steps AS (
+    SELECT filter_order, strpos(filter_order, letter)::INT AS step, letter FROM orders, letters
+    WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS t,
+        regexp_extract_all(t, '[^ \t-\r]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, list_filter([
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(t, '[A-Z]')) > 2 * length(t), 'C', ''),
+        if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')], lambda x: x != '') AS failed
+    FROM texts
+), outcomes AS (
+    SELECT *, letter IN failed AS fails,
+        list_has_any(failed, string_split(left(filter_order, step - 1), '')) AS is_gone
+    FROM judged LEFT JOIN labels USING (doc_id), steps
+), counts AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = [letter]) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND quality = 1) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND toxic = 1) AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counts
+"""
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank in a tenth drawn so."""
+    resampler = ImportanceResampler(HashedNgrams(1, 1, 10_000), percent=10, min_words=20, seed=2024)
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return resampler.rank(read_table(spark, folder, "documents"), target)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The credentials in each document. A source counts as an owner, a document as a repository."""
+
+    def listed(secrets: str) -> str:
+        span = "format_string('%s:%d:%d', s.kind, s.start, s.end)"
+        return f"array_join(transform({secrets}, s -> {span}), ',')"
+
+    def counted(field: str, value: str) -> str:
+        return f"bigint(size(filter(secrets, s -> s.{field} = '{value}'))) AS n_{value}"
+
+    scan = SecretScanner().scan(read_table(spark, folder, "documents"), "source", "doc_id")
+    return scan.documents.selectExpr(
+        "doc_id",
+        *(counted("kind", kind) for kind in ("assign", "access", "hex")),
+        f"sha2({listed('filter(secrets, s -> s.is_certain)')}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        "array_join(secrets.verdict, ',') AS verdicts",
+        *(counted("verdict", verdict) for verdict in ("live", "example")),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
