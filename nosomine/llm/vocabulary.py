@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -80,7 +81,9 @@ class Vocabulary:
         raw, offsets = raw_bytes(texts)
         data, kinds = np.frombuffer(raw + bytes(3), np.uint8), _kinds(raw)
         names = sorted(self.added_tokens, key=len, reverse=True)
-        added = [m.span() for m in re.finditer(b"|".join(map(re.escape, names)) or b"(?!)", raw)]
+        special = re.compile(b"|".join(map(re.escape, names)) or b"(?!)")
+        bounds = pairwise(offsets.tolist())
+        added = [match.span() for text in bounds for match in special.finditer(raw, *text)]
         is_edge = np.zeros(len(data), bool)
         is_edge[offsets] = is_edge[np.array(added, np.int64)] = True
 

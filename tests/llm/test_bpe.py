@@ -35,6 +35,12 @@ def test_contractions_white_space_and_special_tokens_in_any_order():
     assert_encodes_alike(["".join(chance.choices(parts, k=n % 13)) for n in range(20_000)])
 
 
+@pytest.mark.parametrize("between", [[], [""]])
+def test_a_special_token_never_spans_two_texts(between):
+    whole = "abc <|endoftext|> def"
+    assert_encodes_alike([t for cut in range(22) for t in (whole[:cut], *between, whole[cut:])])
+
+
 def test_the_four_planes_with_letters_are_split_as_the_library_splits_them():
     pieces = (f"{chr(n)}'s" for n in range(4 << 16) if not 0xD800 <= n < 0xE000)
     assert_encodes_alike(["".join(some) for some in batched(pieces, 64)])
