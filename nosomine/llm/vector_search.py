@@ -14,8 +14,9 @@ from nosomine.llm.frames import store
 from nosomine.llm.vectors import BLOCK_VALUES, count_and_width, to_matrix, usable_vectors
 from nosomine.operators.joins import fan_out
 
-# For each type of score, the squared norm from which a product might not fit into it.
-_TOO_LONG = {"long": 9.2e18, "double": 1e300}
+# Integer scores pass through a wider type, in which one step beyond a long marks an overflow.
+_WIDE = pa.decimal128(20)
+_BEYOND_LONG = 2**63 + 1
 
 _CELL = ["query_block", "data_block"]
 
@@ -34,9 +35,10 @@ def top_inner_products(
     Ranks start at 1, ties go to the lower id, and a query gets all matches if there are fewer. If
     both tables hold integer vectors, scores are exact integers; otherwise they are doubles.
 
-    A row takes no part if its id or vector is null, a component is null or not finite, or its
-    squared norm is beyond the range of a score. Short vectors, empty ones too, are filled with
-    zeros. Rows that share an id count once, by their lowest vector. Other columns are ignored.
+    A row takes no part if its id or vector is null, or a component is null or not finite. Short
+    vectors, empty ones too, are filled with zeros. Rows that share an id count once, by their
+    lowest vector. Other columns are ignored. The job fails if a score that it would return does not
+    fit its type.
 
     Both tables are cut into blocks by a hash of the id, so copies of one vector spread evenly. A
     task indexes a block of each in cover trees and returns its best ``k`` for each query.
@@ -53,8 +55,7 @@ def top_inner_products(
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_column).cast(f"array<{kind}>")
         rows = rows.select(F.col(id_column).cast("long"), vector)
-        fits = f"aggregate(vector, 0D, (total, x) -> total + double(x) * x) < {_TOO_LONG[kind]}"
-        return store(usable_vectors(rows.toDF("id", "vector").where(fits)))
+        return store(usable_vectors(rows.toDF("id", "vector")))
 
     queries, data = usable(queries), usable(data)
     (n_queries, query_width), (n_data, data_width) = count_and_width(queries), count_and_width(data)
@@ -70,14 +71,18 @@ def top_inner_products(
         .cogroup(_in_cells(data, "data_block", n_data_blocks, "query_block", n_query_blocks))
         .applyInArrow(
             lambda asking, offered: _search_cell(wanted, width, asking, offered),
-            f"query_id long, match_id long, score {kind}",
+            f"query_id long, match_id long, score {'decimal(20)' if kind == 'long' else kind}",
         )
     )
+    score = F.col("score").try_cast(kind)
+    fits = F.abs(score.cast("double")) < math.inf
+    complaint = F.format_string("The score of %d with %d overflows", "query_id", "match_id")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
     return (
         found.where("query_id != match_id" if skip_own_id else "true")
         .select("query_id", F.row_number().over(by_score).alias("rank"), "match_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", F.when(fits, score).otherwise(F.raise_error(complaint)))
     )
 
 
@@ -95,11 +100,36 @@ def _search_cell(k: int, width: int, queries: pa.Table, data: pa.Table) -> pa.Ta
     asking, offered = to_matrix(queries["vector"], width), to_matrix(data["vector"], width)
     ids, k = data["id"].to_numpy(), min(k, len(data))
     matches = np.zeros((len(queries), k), np.int64)
-    scores = np.zeros((len(queries), k), offered.dtype)
+    is_integral = offered.dtype.kind == "i"
+    scores = np.zeros((len(queries), k), object if is_integral else float)
     if matches.size:
-        for query, finalists in DualTreeSearch(asking, offered, k).finalists():
-            exact = (offered[finalists] * asking[query]).sum(axis=1)
+        search = DualTreeSearch(_scaled(asking, axis=1)[0], _scaled(offered)[0], k)
+        multiply = _integer_products if is_integral else _float_products
+        for query, finalists in search.finalists():
+            exact = multiply(offered[finalists], asking[query])
             best = np.lexsort((ids[finalists], -exact))[:k]
-            matches[query], scores[query] = ids[finalists[best]], exact[best]
+            matches[query], scores[query] = ids[finalists[best]], exact[best].tolist()
+    if is_integral:
+        scores = scores.clip(-_BEYOND_LONG, _BEYOND_LONG)
+    found = pa.array(scores.ravel().tolist(), _WIDE if is_integral else pa.float64())
     query_ids = np.repeat(queries["id"].to_numpy(), k)
-    return pa.table({"query_id": query_ids, "match_id": matches.ravel(), "score": scores.ravel()})
+    return pa.table({"query_id": query_ids, "match_id": matches.ravel(), "score": found})
+
+
+def _scaled(values: np.ndarray, axis: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Doubles below 1 in size, whose products cannot overflow, and the powers of two taken out."""
+    values = values.astype(np.float64)
+    _, powers = np.frexp(abs(values).max(axis, keepdims=True))
+    return np.ldexp(values, -powers), powers
+
+
+def _float_products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    (rows, row_powers), (vector, power) = _scaled(rows, axis=1), _scaled(vector)
+    with np.errstate(over="ignore"):
+        return np.ldexp((rows * vector).sum(axis=1), row_powers.ravel() + power)
+
+
+def _integer_products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Exact products, in Python's unbounded integers if 64 bits might not hold a partial sum."""
+    bound = abs(rows.astype(np.float64)) @ abs(vector.astype(np.float64))
+    return rows @ vector if bound.max() < 2**62 else rows.astype(object) @ vector.astype(object)

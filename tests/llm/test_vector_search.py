@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from nosomine.llm import queries
 from nosomine.llm.cover_tree import CoverTree, DualTreeSearch
@@ -56,11 +57,21 @@ def test_ranks_equal_brute_force_with_many_ties_and_copies(either_spark, block_v
 
 def test_integer_scores_are_exact_beyond_the_precision_of_doubles(spark):
     large = 2_000_000_000
-    data = vectors(spark, [(1, [large, 0]), (2, [large, 1]), (3, [2**62, 0])])
-    found = top_inner_products(vectors(spark, [(9, [large, 1])]), data)
+    data = vectors(spark, [(1, [large, 0]), (2, [large, 1]), (3, [-(2**62), 0])])
+    found = top_inner_products(vectors(spark, [(9, [large, 1])]), data, 2)
     assert sorted(found.collect()) == [(9, 1, 2, large**2 + 1), (9, 2, 1, large**2)]
 
 
+@pytest.mark.parametrize(("kind", "huge"), [("long", 2**62), ("double", 1e300)])
+def test_a_huge_vector_takes_part_and_only_a_real_overflow_fails(spark, kind, huge):
+    one = type(huge)(1)
+    data = vectors(spark, [(1, [huge, 0 * one]), (2, [one, one]), (3, [huge, -huge])], kind)
+    found = top_inner_products(data.where("vec_id = 2"), data)
+    assert sorted(found.collect()) == [(2, 1, 1, huge), (2, 2, 2, 2), (2, 3, 3, 0)]
+    with pytest.raises(PySparkException, match="The score of 1 with 3 overflows"):
+        top_inner_products(data.where("vec_id = 1"), data, skip_own_id=True).collect()
+
+
 def test_odd_rows_take_no_part_and_repeated_ones_count_once(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.5]), (3, []), (None, [9.0, 9.0]), (4, None)]
     rows += [(5, [None, 1.0]), (6, [float("nan"), 1.0]), (7, [float("inf"), 1.0])]
