@@ -1,18 +1,30 @@
 """The standard notices by which texts declare common licenses, by SPDX identifier."""
 
+import re
+from collections.abc import Iterator
+from itertools import product
+
 _GNU_FAMILIES = {
     "GPL": ("GNU General Public License", ["1", "2", "3"]),
     "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
     "AGPL": ("GNU Affero General Public License", ["3"]),
 }
-_CREATIVE_COMMONS_TERMS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+_CREATIVE_COMMONS = "BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"
+
+# How the versions of the Creative Commons licenses have spelled each term.
+_SPELLINGS = {
+    "BY": ["Attribution"],
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No-Derivatives", "No-Derivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
 }
+
+# The words that tell a license from its relatives: versions, restrictions and family names.
+DECIDING_WORDS = (
+    r"([al]?gpl|cc)?v?\d+|nc|nd|sa|(non)?commercial|(no)?deriv\w*|(share)?alike"
+    "|lesser|library|affero|[al]?gpl|apache|boost|mit|mozilla"
+)
+
 _OTHER_NOTICES = [
     ("Apache-1.1", "The Apache Software License, Version 1.1"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -44,11 +56,16 @@ _OTHER_NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
+    ("LicenseRef-unread-tag", "SPDX-License-Identifier"),
 ]
 
 # Further licenses, which are known only by their SPDX tags.
 _TAGGED_ONLY = "0BSD BSD-2-Clause BSD-3-Clause EPL-1.0 EPL-2.0 LGPL-2.0 MIT-0 MPL-1.1 Zlib".split()
 
+_MEMBER = r"[ \t(]*+([\w.-]*\w)\+?(?:[ \t]+WITH[ \t]+[\w.-]+)?"
+_FIRST_MEMBER = re.compile(rf"SPDX-License-Identifier[ \t]*:{_MEMBER}", re.IGNORECASE)
+_NEXT_MEMBER = re.compile(rf"[ \t)]+(?:OR|AND)\b{_MEMBER}", re.IGNORECASE)
+
 
 def standard_notices() -> list[tuple[str, str]]:
     """Pairs of a license and one wording of its notice."""
@@ -57,12 +74,24 @@ def standard_notices() -> list[tuple[str, str]]:
         for version in versions:
             name = f"{family}-{float(version)}"
             edition = f"as published by the Free Software Foundation, either version {version}"
-            notices.append((name, f"licensed under the {title}, version {version}"))
             notices.append((name, f"the terms of the {title} {edition}"))
-    for code, terms in _CREATIVE_COMMONS_TERMS.items():
-        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-            name = f"CC-{code}-{version}"
-            notices.append((name, f"Licensed under CC {code} {version}"))
+            for short in (f"{family}v{version}", f"the {family}v{version}"):
+                notices.append((name, f"licensed under {short}"))
+            for called, word in product((title, f"GNU {family}", family), ("version ", "v")):
+                notices.append((name, f"licensed under the {called} {word}{version}"))
+    for code, version in product(_CREATIVE_COMMONS, ("1.0", "2.0", "2.5", "3.0", "4.0")):
+        name = f"CC-{code}-{version}"
+        notices.append((name, f"Licensed under CC {code} {version}"))
+        for terms in map("-".join, product(*map(_SPELLINGS.get, code.split("-")))):
             notices.append((name, f"licensed under a Creative Commons {terms} {version}"))
     names = {name for name, _ in notices if not name.startswith("LicenseRef-")}.union(_TAGGED_ONLY)
     return notices + [(name, f"SPDX-License-Identifier: {name}") for name in sorted(names)]
+
+
+def tag_members(text: str, start: int) -> Iterator[tuple[str, int, int]]:
+    """Each license in the expression of an SPDX tag that begins at ``start``, and its span."""
+    member = _FIRST_MEMBER.match(text, start)
+    while member:
+        yield re.sub("(?i)-(only|or-later)$", "", member[1]), start, member.end()
+        if member := _NEXT_MEMBER.match(text, member.end()):
+            start = member.start(1)

@@ -5,6 +5,7 @@ retrieve the notices of that size that it may hold, and exact containment of shi
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.llm.frames import whole_text, with_computed
-from nosomine.llm.license_notices import standard_notices
+from nosomine.llm.license_notices import DECIDING_WORDS, standard_notices, tag_members
 from nosomine.llm.words import ALPHANUMERIC, Lookup, Words, chunks, fold, ngrams, scramble
 
 _SHINGLE_WORDS = 2
@@ -43,6 +44,7 @@ class _Notice(NamedTuple):
     shingles: frozenset[int]
     needed: int
     span: int
+    deciding: tuple[bytes, ...]
 
 
 def scan_licenses(
@@ -53,7 +55,8 @@ def scan_licenses(
     A match has a ``license``, a ``containment``, and its ``start`` and ``stop`` in code points.
     Case and punctuation are ignored. Where matches overlap, the one with the most shingles found
     less those missed stays, then the earliest, then the first license by name. Null and empty texts
-    get empty lists, and texts of any length are read whole. Nothing is shuffled.
+    get empty lists, and texts of any length are read whole. An SPDX tag gives a match for each
+    license in its expression. Nothing is shuffled.
 
     Args:
         index: The notices to look for; by default, the standard ones of common licenses.
@@ -76,6 +79,9 @@ class NoticeIndex:
     that are long enough for one of them to hold any such stretch. That bounds the Jaccard
     similarity ``j`` of window and notice from below, and so many bands of two hashes are used that
     all of them differ with a chance ``(1 - j * j) ** bands`` of at most ``miss_chance``.
+
+    Relatives differ in a single word, so a stretch must also have exactly the notice's
+    ``deciding_words``, given as a pattern for whole lower-case words: none changed, none added.
     """
 
     def __init__(
@@ -83,11 +89,14 @@ class NoticeIndex:
         notices: Iterable[tuple[str, str]],
         min_containment: float = 0.8,
         miss_chance: float = 1e-4,
+        deciding_words: str = DECIDING_WORDS,
     ) -> None:
         if not (0 < min_containment <= 1 and 0 < miss_chance < 1):
             raise ValueError("min_containment and miss_chance must lie between 0 and 1")
         by_stride, self.n_bands = defaultdict(list), defaultdict(int)
+        self._is_deciding, self._names = re.compile(deciding_words.encode()), {}
         for name, wording in notices:
+            self._names[name.lower()] = name
             words, shingles, _ = _shingled(pa.array([wording]))
             if len(words.starts) < _SHINGLE_WORDS:
                 raise ValueError(f"A notice of {name} has fewer than {_SHINGLE_WORDS} words")
@@ -98,7 +107,8 @@ class NoticeIndex:
             similarity = needed / (3 * stride + len(distinct) - needed)
             n_bands = math.ceil(math.log(miss_chance) / math.log1p(-(similarity**2)))
             self.n_bands[stride] = max(self.n_bands[stride], n_bands)
-            by_stride[stride].append(_Notice(name, distinct, needed, span))
+            deciding = self._deciding(words, 0, len(words.starts))
+            by_stride[stride].append(_Notice(name, distinct, needed, span, deciding))
 
         seeds = np.arange(1, 2 * max(self.n_bands.values(), default=0) + 1, dtype=np.uint64)
         self._multipliers = scramble(seeds).astype(np.uint32) | 1
@@ -111,12 +121,30 @@ class NoticeIndex:
         results = []
         for number in range(len(texts)):
             shingles = all_shingles[offsets[number] : offsets[number + 1]]
-            found = set()
+            found, first = set(), words.offsets[number]
             for notice, start, stop in set(self._retrieve(shingles)):
-                found.update(_verify(notice, shingles[start:stop], start))
-            results.append(_in_code_points(_best_apart(found), words, number))
+                for cost, match in _verify(notice, shingles[start:stop], start):
+                    span = first + match.start, first + match.stop
+                    if self._deciding(words, *span) == notice.deciding:
+                        found.add((cost, match))
+            matches = _in_code_points(_best_apart(found), words, number)
+            results.append(self._with_members(matches, texts[number].as_py()) if matches else [])
         return results
 
+    def _deciding(self, words: Words, start: int, stop: int) -> tuple[bytes, ...]:
+        places = zip(words.starts[start:stop].tolist(), words.lengths[start:stop].tolist())
+        spelled = (words.data[place : place + length].tobytes() for place, length in places)
+        return tuple(filter(self._is_deciding.fullmatch, spelled))
+
+    def _with_members(self, matches: list[Match], text: str) -> list[Match]:
+        """Replace each match of an SPDX tag by the licenses that its expression names."""
+        read = []
+        for match in matches:
+            members = tag_members(text, match.start)
+            named = [Match(self._names.get(name.lower(), name), 1.0, *at) for name, *at in members]
+            read += named or [match]
+        return read
+
     def _hashes(self, shingles: np.ndarray) -> np.ndarray:
         """A row for each shingle with its value under each hash function."""
         return shingles.astype(np.uint32)[:, None] * self._multipliers

@@ -2,17 +2,19 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 
 from nosomine.llm import queries
-from nosomine.llm.license_notices import standard_notices
+from nosomine.llm.license_notices import DECIDING_WORDS, standard_notices
 from nosomine.llm.licenses import NoticeIndex, scan_licenses
 from tests.llm.made_up import assert_only_adds, documents, odd_documents, prose, table_rows, words
 
 INDEX = NoticeIndex(standard_notices())
 APACHE = "Licensed under the Apache License, Version 2.0"
+COMMONS = "licensed under a Creative Commons"
 
 
 def best_containment(notice, text):
@@ -54,11 +56,52 @@ def test_each_standard_notice_is_told_from_its_relatives():
         ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"),
         ("It is licensed under the GNU General Public License, version 1.", "GPL-1.0"),
         ("Licensed under CC BY 2.5.", "CC-BY-2.5"),
+        (f"{COMMONS} Attribution-NoDerivs 3.0 Unported License", "CC-BY-ND-3.0"),
+        (f"{COMMONS} Attribution-Non-Commercial 4.0 License", "CC-BY-NC-4.0"),
+        ("licensed under the GNU General Public License v3", "GPL-3.0"),
+        ("SPDX-License-Identifier: MIT OR GPL-3.0", "MIT GPL-3.0"),
+        ("SPDX-License-Identifier: (X11 AND GPL-2.0+ WITH Note) or mit", "X11 GPL-2.0 MIT"),
+        (f"{COMMONS} Attribution-ShareAlike-NonCommercial 4.0", ""),
+        (f"{COMMONS} Attribution-NoDerivative 5.0", ""),
+        ("licensed under the GNU Library General Public License, version 2", ""),
     ],
 )
 def test_tags_and_older_versions_get_their_own_license(line, name):
     (matches,) = INDEX.scan(pa.array([f"{prose(1)}\n{line}\n{prose(2)}"]))
-    assert [match.license for match in matches] == [name]
+    assert [match.license for match in matches] == name.split()
+
+
+def test_damaged_notices_get_the_license_that_trying_all_templates_gives():
+    def split(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    def deciding(some):
+        return [word for word in some if re.fullmatch(DECIDING_WORDS, word)]
+
+    notices = [(name, split(text)) for name, text in standard_notices() if "SPDX" not in text]
+
+    def best_license(text):
+        shingles, found = list(pairwise(text)), []
+        for name, notice in notices:
+            wanted, span = set(pairwise(notice)), -(-5 * (len(notice) - 1) // 4)
+            for start in (place for place, pair in enumerate(shingles) if pair in wanted):
+                held = wanted.intersection(shingles[start : start + span])
+                stop = max(shingles.index(pair, start) for pair in held) + 2
+                agrees = deciding(text[start:stop]) == deciding(notice)
+                if agrees and 5 * len(held) >= 4 * len(wanted):
+                    found.append((len(wanted) - 2 * len(held), start, name))
+        return [name for *_, name in sorted(found)[:1]]
+
+    chance, texts = random.Random(0), []
+    for _, notice in notices * 2:
+        place, damaged = chance.randrange(len(notice)), list(notice)
+        damaged[place : place + chance.randint(0, 1)] = chance.choice([[], ["other"], ["nc"]])
+        texts.append([*words(place, 9), *damaged, *words(-place, 9)])
+    found = [[match.license for match in own] for own in INDEX.scan(pa.array(map(" ".join, texts)))]
+    assert found == list(map(best_license, texts)) and 50 < found.count([]) < len(found) - 50
+    for text, names in zip(texts, found):
+        is_restricted = re.search(r"\b(nc|nd|sa)\b.*\d|commercial|deriv|alike", " ".join(text[11:]))
+        assert not (is_restricted and names and re.fullmatch(r"CC-BY-[\d.]+", names[0]))
 
 
 def test_spans_count_code_points_anywhere_in_a_long_text():
