@@ -1,10 +1,13 @@
 """DataFrame steps that the operators share."""
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -12,12 +15,15 @@ from pyspark.sql.types import StructType
 from nosomine.operators.joins import SaltedFacts
 from nosomine.storage import materialize_as_table
 
-_WHILE_STORING = {
+_LEAN = {
     # The shuffle files behind a stored table are of no further use.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held twice outside the JVM's heap and again in Python, which needs only a part.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
+_changing_settings = threading.Lock()
+_borrowed: dict[SparkSession, list[str]] = defaultdict(list)
+_n_borrowers: dict[SparkSession, int] = defaultdict(int)
 
 
 def whole_text(column: str) -> Column:
@@ -31,19 +37,32 @@ def spare_name() -> str:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, where they outlive any executor, and read them back.
+    """Write rows to the shared folder, where they outlive any executor, and read them back."""
+    with lean_settings(rows.sparkSession):
+        return materialize_as_table(rows)
+
+
+@contextmanager
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Save disk and memory by two settings, unless the session has its own values for them.
 
-    Meanwhile two settings save disk and memory, unless the session has its own values for them.
+    Of jobs that run side by side, the first sets them and the last takes them back.
     """
-    settings = rows.sparkSession.conf
-    unset = [name for name in _WHILE_STORING if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, _WHILE_STORING[name])
+    with _changing_settings:
+        unset = [name for name in _LEAN if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _LEAN[name])
+        _borrowed[spark] += unset
+        _n_borrowers[spark] += 1
     try:
-        return materialize_as_table(rows)
+        yield
     finally:
-        for name in unset:
-            settings.unset(name)
+        with _changing_settings:
+            _n_borrowers[spark] -= 1
+            if not _n_borrowers[spark]:
+                del _n_borrowers[spark]
+                for name in _borrowed.pop(spark):
+                    spark.conf.unset(name)
 
 
 def join_salted(

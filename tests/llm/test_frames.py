@@ -1,8 +1,10 @@
 """The steps that the operators share."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import functions as F
 
-from nosomine.llm.frames import store, with_computed
+from nosomine.llm.frames import lean_settings, store, with_computed
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -26,3 +28,13 @@ def test_the_batch_size_of_the_session_is_respected(spark):
     session.conf.set(BATCH_BYTES, "32m")
     assert batch_sizes(session) == [20] * 20
     assert session.conf.get(BATCH_BYTES) == "32m"
+
+
+def test_a_job_that_ends_leaves_the_settings_to_one_that_still_runs(spark):
+    session = spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(lean_settings(session))
+        with lean_settings(session):
+            first.close()
+            assert session.conf.get(BATCH_BYTES, None) == "6m"
+    assert session.conf.get(BATCH_BYTES, None) is None
