@@ -1,21 +1,26 @@
 """Tell prose from junk by logistic regression on hashed word n-grams.
 
 The weights are learned by follow-the-regularised-leader updates (FTRL-Proximal, McMahan et al.
-2013), whose L1 term leaves most of them zero. Shards of the sample learn side by side, and their
-weights are averaged.
+2013), whose L1 term leaves most of them zero. The sample is dealt into a fixed number of shards,
+whatever its size. They learn side by side and are merged after each epoch (McDonald et al. 2010).
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.arrays import run_offsets
-from nosomine.llm.frames import whole_text, with_computed
-from nosomine.llm.labelled import count_shards, in_shards
+from nosomine.llm.frames import lean_settings, release_memory, whole_text, with_computed
 from nosomine.llm.words import ALPHANUMERIC, Words, byte_classes, chunks, ngrams, scramble
+from nosomine.storage import materialize
 
 # A run of punctuation or of line feeds is a word too, since junk shows in them.
 _WORD_CLASSES = byte_classes(
@@ -29,16 +34,20 @@ _SHAPES[ord("A") : ord("Z") + 1], _SHAPES[ord("0") : ord("9") + 1] = ord("A"), o
 # A trait of a whole text counts once for so many of its words, to weigh the same at any length.
 _WORDS_PER_TRAIT = 4
 
+Example = tuple[np.ndarray, np.ndarray, int]
+"""Distinct features, their values and a label."""
+
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of the learner.
+    """The settings of the learner, whose *state* is the pull and the gradient norm of each weight.
 
     Attributes:
         bits: Features are hashed to ``2 ** bits`` weights.
         alpha, beta: A weight's learning rate is ``alpha / (beta + norm of its past gradients)``.
         l1, l2: The strengths of regularisation.
         epochs: How often each example is seen.
+        n_shards: How many learners work side by side. Each sends the driver a state per epoch.
     """
 
     bits: int = 20
@@ -47,21 +56,35 @@ class Ftrl:
     l1: float = 0.02
     l2: float = 0.01
     epochs: int = 6
-
-    def learn(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-        """The weights for examples of distinct features, their values and a label."""
-        pulls, norms = np.zeros(1 << self.bits), np.zeros(1 << self.bits)
-        shuffler = np.random.default_rng(0)
-        for _ in range(self.epochs):
-            for number in shuffler.permutation(len(examples)):
-                features, values, label = examples[number]
-                pull, norm = pulls.take(features), norms.take(features)
-                weights = self._leader(pull, norm)
-                gradient = (_sigmoid(weights @ values) - label) * values
-                new_norm = np.sqrt(norm * norm + gradient * gradient)
-                pulls.put(features, pull + gradient - (new_norm - norm) / self.alpha * weights)
-                norms.put(features, new_norm)
-        return self._leader(pulls, norms)
+    n_shards: int = 4
+
+    def start(self) -> np.ndarray:
+        """The state before any example."""
+        return np.zeros((2, 1 << self.bits), np.float32)
+
+    def learn(self, state: np.ndarray, examples: Iterable[Example]) -> np.ndarray:
+        """The state after one update for each example."""
+        pulls, norms = state = state.copy()
+        for features, values, label in examples:
+            pull, norm = pulls.take(features), norms.take(features)
+            weights = self._leader(pull, norm)
+            gradient = (_sigmoid((weights * values).sum()) - label) * values
+            new_norm = np.sqrt(norm * norm + gradient * gradient)
+            pulls.put(features, pull + gradient - (new_norm - norm) / self.alpha * weights)
+            norms.put(features, new_norm)
+        return state
+
+    def merge(self, before: np.ndarray, states: Sequence[np.ndarray]) -> np.ndarray:
+        """Average each weight's state over the shards that changed it, so rare features count."""
+        change, n_changed = np.zeros_like(before), np.zeros_like(before[0])
+        for state in states:
+            change += state - before
+            n_changed += (state != before).any(axis=0)
+        return before + change / np.maximum(n_changed, 1)
+
+    def weights(self, state: np.ndarray) -> np.ndarray:
+        """The weights in a state."""
+        return self._leader(*state)
 
     def _leader(self, pulls: np.ndarray, norms: np.ndarray) -> np.ndarray:
         """The weights that minimise the linearised losses so far plus the regularisation."""
@@ -78,34 +101,28 @@ class QualityModel:
     @classmethod
     def fit(cls, sample: DataFrame, learner: Ftrl = Ftrl()) -> "QualityModel":
         """Learn from a ``training_sample``. An empty one gives a model that scores 0.5."""
-        n_shards = count_shards(sample)
-        sums = (
-            in_shards(sample, n_shards)
-            .applyInArrow(lambda shard: _learn_shard(learner, shard), "feature long, weight double")
-            .groupBy("feature")
-            .agg(F.expr("double(sum(CAST(weight AS DECIMAL(18, 9)))) AS weight"))
-            .toArrow()
-        )
-        weights = np.zeros(1 << learner.bits, np.float32)
-        weights[sums["feature"].to_numpy()] = sums["weight"].to_numpy() / n_shards
-        return cls(weights)
+        spark, state = sample.sparkSession, learner.start()
+        dealt = sample.withColumn("shard", F.pmod(F.hash("key"), F.lit(learner.n_shards)))
+        dealt = dealt.repartitionById(learner.n_shards, "shard")
+        dealt = materialize(dealt.sortWithinPartitions("shard", "key"))
+        for _ in range(learner.epochs):
+            before = spark.sparkContext.broadcast(state)
+            learn = partial(_learn_shards, learner, before)
+            with lean_settings(spark):
+                shards = dealt.mapInArrow(learn, "shard int, state binary").toArrow()
+            packed = (own.as_buffer() for own in shards.sort_by("shard")["state"])
+            states = [np.frombuffer(own, state.dtype).reshape(state.shape) for own in packed]
+            state = learner.merge(state, states)
+            before.destroy()
+        return cls(learner.weights(state))
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1 by the whole text alone. Nothing is shuffled.
 
         Null and empty texts get one and the same score, and so do any other equal texts.
         """
-        return with_computed(
-            documents,
-            whole_text(text_column),
-            "score double",
-            lambda batch: ([self.score_texts(texts)] for texts in chunks(batch)),
-        )
-
-    def score_texts(self, texts: pa.Array) -> np.ndarray:
-        """The scores of some texts, as sparse dot products."""
-        numbers, features, values = hashed_features(texts, len(self.weights).bit_length() - 1)
-        return _sigmoid(np.bincount(numbers, self.weights.take(features) * values, len(texts)))
+        compute = partial(_scores, self.weights)
+        return with_computed(documents, whole_text(text_column), "score double", compute)
 
 
 def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,17 +168,32 @@ def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
     return shapes.view(np.uint64).ravel()
 
 
+def _scores(weights: np.ndarray, batch: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The scores of some texts, as sparse dot products."""
+    for texts in chunks(batch):
+        numbers, features, values = hashed_features(texts, len(weights).bit_length() - 1)
+        yield [_sigmoid(np.bincount(numbers, weights.take(features) * values, len(texts)))]
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _learn_shard(learner: Ftrl, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("key")
-    all_features, all_values = [], []
-    for texts in chunks(shard["text"].combine_chunks()):
-        numbers, features, values = hashed_features(texts, learner.bits)
-        cuts = run_offsets(numbers)[1:-1]
-        all_features += np.split(features, cuts)
-        all_values += np.split(values, cuts)
-    weights = learner.learn(list(zip(all_features, all_values, shard["label"].to_pylist())))
-    return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
+def _learn_shards(
+    learner: Ftrl, before: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One epoch of each shard. Texts stream through, so a shard may be of any size."""
+    for shard, own in groupby(_examples(batches, learner.bits), itemgetter(0)):
+        state = learner.learn(before.value, map(itemgetter(1), own))
+        yield pa.record_batch({"shard": np.int32([shard]), "state": [state.tobytes()]})
+    release_memory()
+
+
+def _examples(batches: Iterable[pa.RecordBatch], bits: int) -> Iterator[tuple[int, Example]]:
+    for batch in batches:
+        rows = zip(batch["shard"].to_pylist(), batch["label"].to_pylist())
+        for texts in chunks(batch["text"]):
+            numbers, features, values = hashed_features(texts, bits)
+            cuts = run_offsets(numbers)[1:-1]
+            for *own, (shard, label) in zip(np.split(features, cuts), np.split(values, cuts), rows):
+                yield shard, (*own, label)
