@@ -68,6 +68,9 @@ _FLAGS = {
     "store_dir": ("--from-store", {"required": True, "help": "what prepare_store wrote"}),
     "word_tables_dir": ("--word-tables", {"help": "refuse a store made with other word tables"}),
     "dump_dir": ("--dump", {"required": True, "help": "folder of bulk XML files"}),
+    "gene_dump_dir": ("--gene-dump", {"required": True, "help": "folder of bulk gene XML"}),
+    "link_dump_dir": ("--link-dump", {"required": True, "help": "folder of bulk link XML"}),
+    "archive_dir": ("--archive", {"required": True, "help": "folder of saved result files"}),
     "tagger_dir": ("--tagger", {"required": True, "help": "a saved tagger"}),
     "recognizer_dir": ("--recognizer", {"required": True, "help": "a saved recognizer"}),
 }

@@ -50,11 +50,23 @@ def letters_allow(ratio: float) -> Column:
 
 def words_allow(ratio: float) -> Column:
     """Whether the shared words of two described forms may have that ratio to the shorter form."""
-    return F.expr(
-        f"""words_a & words_b != 0
-            AND {_MOST_COMMON_LETTERS} >= {ratio / (2 - ratio)}D * least(length_a, length_b) - 1e-9
-            AND arrays_overlap(split(form_a, ' '), split(form_b, ' '))"""
-    )
+    overlap = "arrays_overlap(split(form_a, ' '), split(form_b, ' '))"
+    return F.expr(f"{_words_may_reach(ratio)} AND {overlap}")
+
+
+def words_settle(threshold: int) -> Column:
+    """Whether the shared words of two described forms give the score without any alignment."""
+    shared = "length(concat_ws(' ', array_intersect(split(form_a, ' '), split(form_b, ' '))))"
+    shorter = "least(length_a, length_b)"
+    # Half a point less is rounded up only to an even score.
+    reaches = ">" if threshold % 2 else ">="
+    exact = f"{401 - 2 * threshold}L * {shared} {reaches} {2 * threshold - 1}L * {shorter}"
+    return F.expr(f"{_words_may_reach(lowest_ratio(threshold))} AND {shorter} > 0 AND {exact}")
+
+
+def _words_may_reach(ratio: float) -> str:
+    needed = f"{ratio / (2 - ratio)}D * least(length_a, length_b) - 1e-9"
+    return f"words_a & words_b != 0 AND {_MOST_COMMON_LETTERS} >= {needed}"
 
 
 def set_signature(items: str, width: int) -> dict[str, Column]:

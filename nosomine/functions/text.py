@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Everything but Unicode letters, numbers and the underscore. Java's own word class would split
-# at Greek letters or at superscript digits, both of which are common in gene and protein names.
-SEPARATORS = r"[^\p{L}\p{N}_]+"
+# Unicode letters, numbers and the underscore. Java's own word class would split at Greek letters
+# or at superscript digits, both of which are common in gene and protein names.
+WORD_CHARACTERS = r"\p{L}\p{N}_"
+SEPARATORS = f"[^{WORD_CHARACTERS}]+"
 
 
 def tokens(text: str) -> Column:
@@ -26,3 +27,8 @@ def blank_separated(text: str) -> Column:
 def without_repeated_words(text: str) -> Column:
     """The text with only the first occurrence of each word: ``a b a`` gives ``a b``."""
     return F.array_join(F.array_distinct(blank_separated(text)), " ")
+
+
+def sql_literal(text: str) -> str:
+    """A text as a constant in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from nosomine.functions.text import blank_separated, tokens
 from nosomine.operators.counting import count_by, sum_by
 from nosomine.operators.joins import join_by_paper
-from nosomine.operators.miner import Miner, Reader, Step
-from nosomine.operators.text import assemble, number_words, token_arrays
+from nosomine.operators.miner import LexiconReader, Miner, Reader, Step
+from nosomine.operators.text import assemble, number_words
 from nosomine.storage import materialize
 
 
@@ -55,12 +55,14 @@ def phrase_usage(entity_lexicon: DataFrame, hits: DataFrame) -> DataFrame:
     return entity_lexicon.select(*entry).distinct().join(used, entry, "left").fillna(0)
 
 
-def phrases_of_names(names: DataFrame, entity_lexicon: DataFrame, reader: Reader) -> DataFrame:
+def phrases_of_names(
+    names: DataFrame, entity_lexicon: DataFrame, reader: LexiconReader
+) -> DataFrame:
     """Clean distinct ``disease_name`` values like paper text, and see which the lexicon has."""
     titles = names.selectExpr(
         "sha2(disease_name, 256) AS paper_id", "disease_name AS title", "'' AS abstract"
     )
-    phrases = assemble(token_arrays(reader.content(titles), titles)).where("n_words > 0")
+    phrases = assemble(reader.arrays(titles)).where("n_words > 0")
     listed = (
         entity_lexicon.where(F.col("label").isin(*reader.settings.disease_labels))
         .selectExpr("phrase", "true AS in_lexicon")

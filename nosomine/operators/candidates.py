@@ -73,14 +73,6 @@ def both_lists(candidates: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def list_sizes(lists: DataFrame) -> DataFrame:
-    """``n_candidates`` and ``n_matches`` of each gene that has candidates."""
-    return lists.groupBy("gene_id").agg(
-        F.expr("count_if(kind = 'candidates') AS n_candidates"),
-        F.expr("count_if(kind = 'matches') AS n_matches"),
-    )
-
-
 def gene_answer(genes: DataFrame, lists: DataFrame) -> DataFrame:
     """Each gene's row and precision beside each of its candidates, or beside ``ord`` 0 if none.
 
@@ -96,19 +88,30 @@ def gene_answer(genes: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def gene_report(genes: DataFrame, mined_genes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The ``status``, list sizes and precision of each gene; an unknown one has no ``symbol``."""
+    """The ``status``, list sizes and precision of each gene; an unknown one has no ``symbol``.
+
+    The three tables are stacked and aggregated, which takes one shuffle where joins take several.
+    """
+    facts = (
+        genes.selectExpr("gene_id", "symbol", "'gene' AS kind")
+        .union(mined_genes.selectExpr("gene_id", "NULL", "'paper'"))
+        .union(lists.selectExpr("gene_id", "NULL", "kind"))
+    )
+    kinds = "gene", "paper", "candidates", "matches"
+    counts = (F.expr(f"count_if(kind = '{kind}') AS n_{kind}") for kind in kinds)
     return (
-        genes.join(mined_genes.selectExpr("gene_id", "true AS has_papers"), "gene_id", "left")
-        .join(list_sizes(lists), "gene_id", "left")
+        facts.groupBy("gene_id")
+        .agg(F.expr("max(symbol) AS symbol"), *counts)
+        .where("n_gene > 0")
         .selectExpr(
             "gene_id",
             "symbol",
             """CASE WHEN symbol IS NULL THEN 'unknown_gene'
-                    WHEN has_papers THEN 'ok'
+                    WHEN n_paper > 0 THEN 'ok'
                     ELSE 'no_papers'
                END AS status""",
-            "coalesce(n_candidates, 0) AS n_candidates",
-            "coalesce(n_matches, 0) AS n_matches",
+            "n_candidates",
+            "n_matches",
         )
         .withColumn("precision_pct", percent("n_matches", "n_candidates"))
     )
@@ -127,3 +130,22 @@ def display_names(report: DataFrame) -> DataFrame:
                AS (kind, list_name, figure_name, n_rows)""",
         )
     )
+
+
+def list_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Each gene's earlier and present candidates side by side, from two tables of both lists.
+
+    The ``outcome`` is new, gone or kept. Positions are those of a disease's first entry.
+    """
+    runs = "before", "now"
+    before, now = (rows.withColumn("run", F.lit(run)) for rows, run in zip((before, now), runs))
+    first = "min(ord) FILTER (WHERE kind = 'candidates' AND run = '{0}') AS ord_{0}"
+    confirmed = "bool_or(kind = 'matches' AND run = '{0}') AS confirmed_{0}"
+    outcome = "IF(ord_before IS NULL, 'new', IF(ord_now IS NULL, 'gone', 'kept'))"
+    return (
+        before.unionByName(now)
+        .groupBy("gene_id", "disease")
+        .agg(*(F.expr(template.format(run)) for template in (first, confirmed) for run in runs))
+        .where("ord_before IS NOT NULL OR ord_now IS NOT NULL")
+        .selectExpr("gene_id", "disease", f"{outcome} AS outcome", "* EXCEPT (gene_id, disease)")
+    )

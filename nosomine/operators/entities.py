@@ -1,4 +1,4 @@
-"""Find names of diseases and chemicals in word rows.
+"""Find names of diseases and chemicals in word rows, or in texts as arrays of words.
 
 *Entities* have ``paper_id``, ``label``, ``start_word``, ``n_words`` and ``mention``.
 """
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.functions.text import without_repeated_words
+from nosomine.operators.dictionary import Dictionary, Find
 from nosomine.operators.joins import fits_broadcast, join_dictionary
+from nosomine.operators.text import word_rows
 from nosomine.settings import Settings
 
 
@@ -19,18 +21,45 @@ class LexiconRecognizer:
     """
 
     def __init__(self, entity_lexicon: DataFrame) -> None:
-        self._phrases = entity_lexicon.select("phrase", "label").distinct()
-        self._words = (
+        words = (
             entity_lexicon.selectExpr("split(phrase, ' ') AS words")
             .selectExpr("size(words) AS n", "posexplode(words) AS (at, token)")
-            .groupBy("token")
-            .agg(F.expr("collect_set(IF(at = 0, n, NULL)) AS lengths"))
+            .selectExpr("token", "IF(at = 0, n, NULL) AS n", "NULL AS label")
         )
-        # A word takes at least two bytes of its phrase, and some 32 as a row of its own.
-        self._is_small = fits_broadcast(entity_lexicon, growth=16) or (
-            fits_broadcast(self._phrases) and fits_broadcast(self._words)
+        # One entry says for a word the lengths of the phrases it starts, for a phrase its labels.
+        self._dictionary = Dictionary(
+            words.union(entity_lexicon.selectExpr("phrase", "NULL", "label"))
+            .groupBy("token")
+            .agg(F.expr("collect_set(n) AS lengths"), F.expr("collect_set(label) AS labels"))
         )
 
+    def in_texts(self, texts: DataFrame) -> DataFrame:
+        """The entities in each paper's ``words``. A small lexicon finds them without a shuffle."""
+        if not self._dictionary.is_small:
+            return self(word_rows(texts))
+
+        def each(name: str, items: str, results: str) -> str:
+            return f"flatten(array_compact(transform({items}, {name} -> {results})))"
+
+        def covered(find: Find) -> list[str]:
+            run = find("concat_ws(' ', slice(words, at + 1, n))")
+            numbers = "transform(sequence(at + 1, at + n), no -> (label AS label, no AS word_no))"
+            of_run = each("label", f"IF(at + n <= size(words), {run}.labels, NULL)", numbers)
+            of_text = each("(word, at)", "words", each("n", f"{find('word')}.lengths", of_run))
+            return ["paper_id", "words", f"sort_array({of_text}) AS covered"]
+
+        def edges(step: str) -> str:
+            beside = f"get(covered, i {step})"
+            touches = f"{beside}.label = own.label AND abs({beside}.word_no - own.word_no) <= 1"
+            return f"filter(covered, (own, i) -> ({touches}) IS NOT TRUE)"
+
+        n_words = "last.word_no - first.word_no + 1"
+        spans = f"""zip_with({edges("- 1")}, {edges("+ 1")}, (first, last) -> (
+            first.label AS label, first.word_no AS start_word, {n_words} AS n_words,
+            concat_ws(' ', slice(words, first.word_no, {n_words})) AS mention))"""
+        marked = self._dictionary.select(texts, "struct(lengths, labels)", covered)
+        return marked.selectExpr("paper_id", f"inline({spans})")
+
     def __call__(self, words: DataFrame) -> DataFrame:
         return join_adjacent_words(
             self.hits(words)
@@ -40,12 +69,17 @@ class LexiconRecognizer:
 
     def hits(self, words: DataFrame) -> DataFrame:
         """Every occurrence of a ``phrase``, unmerged: ``paper_id``, ``word_no`` and ``label``."""
-        return join_dictionary(self._runs(words), self._phrases, "phrase", "inner", self._is_small)
+        phrases = self._dictionary.entries.selectExpr("token AS phrase", "explode(labels) AS label")
+        return self._join(self._runs(words), phrases, "phrase")
+
+    def _join(self, rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        return join_dictionary(rows, entries, key, "inner", self._dictionary.is_small)
 
     def _runs(self, words: DataFrame) -> DataFrame:
         """The runs of consecutive words that might be phrases, each with its first ``word_no``."""
+        listed = self._dictionary.entries.where("NOT contains(token, ' ')").drop("labels")
         return (
-            join_dictionary(words, self._words, "token", "inner", self._is_small)
+            self._join(words, listed, "token")
             .groupBy("paper_id")
             .agg(F.expr("sort_array(collect_list(struct(word_no, token, lengths))) AS known"))
             .selectExpr("paper_id", "known", "posexplode(known) AS (at, head)")

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.operators.counting import count_by
-from nosomine.operators.joins import join_lookup, join_tiled
+from nosomine.operators.joins import fits_broadcast, join_lookup, join_tiled, row_bound
 from nosomine.operators.ranking import latest_per_key, number_rows
 from nosomine.sources.tables import require_columns
 from nosomine.storage import materialize
 
+# So many genes are named in a filter, by which a Parquet scan can skip the rows of all others.
+_MAX_LISTED_GENES = 100
+
+_NORMALIZED = {"is_normalized": True}
+
 
 def catalog(gene_records: DataFrame) -> DataFrame:
     """Each gene's present ``symbol``, ``full_name`` and ``taxonomy``, from its usable records."""
@@ -87,14 +92,33 @@ def suggest_genes(requests: DataFrame, gene_records: DataFrame) -> DataFrame:
 
 
 def normalize_curated(curated: DataFrame) -> DataFrame:
-    """Strip the spaces that pad gene ids on the left, and drop claims without a gene or a name."""
+    """Strip the spaces that pad gene ids on the left, and drop claims without a gene or a name.
+
+    The id column is marked as normalized, and the mark is stored with it. A marked column is left
+    alone, since a filter on a computed id could not be pushed into the scan.
+    """
     require_columns(curated, "The curated table", "gene_id", "disease_name")
+    gene_id = F.col("gene_id")
+    if curated.schema["gene_id"].metadata != _NORMALIZED:
+        gene_id = F.ltrim(gene_id.cast("string")).alias("gene_id", metadata=_NORMALIZED)
     others = [name for name in curated.columns if name != "gene_id"]
-    return curated.selectExpr("ltrim(string(gene_id)) AS gene_id", *others).where(
-        "gene_id != '' AND disease_name != ''"
-    )
+    return curated.select(gene_id, *others).where("gene_id != '' AND disease_name != ''")
+
+
+def clustered_by_gene(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows in ranges of genes, so that once written, few row groups hold any one gene.
+
+    The further ``order`` lets the rows of a frequent gene span several files. Rows are read twice.
+    """
+    return rows.repartitionByRange("gene_id", *order).sortWithinPartitions("gene_id", *order)
 
 
 def of_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
-    """The rows that belong to one of the distinct ``genes``."""
-    return join_lookup(rows, genes.select("gene_id"), ["gene_id"], "left_semi")
+    """The rows that belong to one of the distinct ``genes``.
+
+    A few ``measured`` genes become a filter of the scan; any others are joined.
+    """
+    ids, n_genes = genes.select("gene_id"), row_bound(genes)
+    if n_genes is not None and n_genes <= _MAX_LISTED_GENES and fits_broadcast(genes, "gene_id"):
+        return rows.where(F.col("gene_id").isin([gene_id for (gene_id,) in ids.collect()]))
+    return join_lookup(rows, ids, ["gene_id"], "left_semi", fits_broadcast(genes, "gene_id"))

@@ -7,8 +7,10 @@ on it. Their limits can be changed in the Spark configuration and never change a
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nosomine.session import shuffle_partitions
@@ -30,18 +32,48 @@ _VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 TILE = ["_tile_row", "_tile_column"]
 
 
-def fits_broadcast(rows: DataFrame, growth: int = 1) -> bool:
-    """Measure whether the rows, or a table ``growth`` times their size, may be broadcast.
+class _Size(NamedTuple):
+    n_rows: int
+    column_bytes: dict[str, int]
 
-    Rows leave marks at random, on average one for each step of bytes, and the scan ends as soon as
-    the marks exceed the limit. A table far too large is thus refused after its first partitions.
-    Near the limit, the measure is good to a few per cent.
+
+_observed_sizes: WeakKeyDictionary[DataFrame, _Size] = WeakKeyDictionary()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Materialize rows and observe their size on the way, so that no job has to probe it later."""
+    sums = (F.expr(f"coalesce(sum({size}), 0)").alias(name) for name, size in _sizes(rows).items())
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count("*").alias("_rows"), *sums))
+    totals = dict(seen.get)
+    _observed_sizes[stored] = _Size(totals.pop("_rows"), totals)
+    return stored
+
+
+def narrowed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter ``measured`` rows, and let their size stand as a bound for the result."""
+    part = rows.where(condition)
+    _observed_sizes[part] = _observed_sizes[rows]
+    return part
+
+
+def row_bound(rows: DataFrame) -> int | None:
+    """How many rows there are at most, if they were ``measured``."""
+    return _observed_sizes[rows].n_rows if rows in _observed_sizes else None
+
+
+def fits_broadcast(rows: DataFrame, *columns: str, growth: int = 1) -> bool:
+    """Whether the rows, these columns of them, or ``growth`` times as much, may be broadcast.
+
+    Unless the rows were ``measured``, this takes a job. Rows leave marks at random, on average one
+    for each step of bytes, and the scan ends as soon as the marks exceed the limit. A table far too
+    large is thus refused after its first partitions. Near the limit, it is good to a few per cent.
     """
-    limit = _limit(rows, BROADCAST_BYTES) / growth
+    limit, columns = _limit(rows, BROADCAST_BYTES) / growth, columns or rows.columns
+    if rows in _observed_sizes:
+        return sum(_observed_sizes[rows].column_bytes[name] for name in columns) <= limit
     step = limit / _MARKS_AT_LIMIT
-    texts = (name for name, kind in rows.dtypes if kind.startswith(_VARIABLE_WIDTH))
-    row_bytes = [str(20 * len(rows.columns)), *(f"octet_length(string(`{n}`))" for n in texts)]
-    sizes = rows.selectExpr(" + ".join(f"coalesce({part}, 0L)" for part in row_bytes) + " AS size")
+    sizes = rows.selectExpr(" + ".join(map(_sizes(rows).get, columns)) + " AS size")
     marks = sizes.where(f"size > rand(0) * {step}D").take(_MARKS_AT_LIMIT + 1)
     return sum(max(size, step) for (size,) in marks) <= limit
 
@@ -55,7 +87,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join skewed facts to a table with few rows per key: broadcast if it fits, else salted.
 
-    ``lookup`` is read once more to measure it, unless ``is_small`` gives an earlier measurement,
+    ``lookup`` is read once more for its size, unless it is ``measured`` or ``is_small`` is given,
     so it should be cheap or materialized. ``how`` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup) if is_small is None else is_small:
@@ -81,15 +113,33 @@ def join_dictionary(
     return salted.join(copies.hint("shuffle_hash"), [key, "_slice"], how).drop("_slice")
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The wide rows, few per key, whose key is wanted. They are filtered in the scan."""
+    keys = wanted.select(key)
+    if fits_broadcast(wanted, key):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return screen(rows, keys, key).join(keys.distinct(), key, "left_semi")
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose key is not unwanted. Hardly any that stay are shuffled."""
+    keys, is_listed = unwanted.selectExpr(f"{key} AS _unwanted"), F.expr(f"{key} = _unwanted")
+    if fits_broadcast(unwanted, key):
+        return rows.join(F.broadcast(keys), is_listed, "left_anti")
+    cleared = screen(rows, unwanted, key).join(keys, is_listed, "left_anti")
+    return screen(rows, unwanted, key, "left_anti").union(cleared)
+
+
+def screen(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Keep all rows whose key is wanted and few others, when the keys are too many to broadcast.
 
-    What is broadcast is a bitmap of their hashes, with a fixed number of 64-bit words at most.
+    What is broadcast is a bitmap of their hashes, with a fixed number of 64-bit words at most. With
+    ``how`` as left_anti, exactly the other rows are kept.
     """
     word, bit = f"pmod(xxhash64({key}) >> 6, {_BITMAP_WORDS})", f"shiftleft(1L, hash({key}))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_set = F.expr(f"{word} = _word AND _bits & {bit} != 0")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def attach_both(pairs: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -117,13 +167,19 @@ class SaltedFacts:
         return self._facts.join(copies, self._keys + TILE, how).drop(*TILE)
 
 
-def tile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def tile(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    counted: tuple[DataFrame, DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """Partition both sides of a many-to-many join, to be joined on ``keys + TILE``.
 
     The pairs of a large key form a rectangle that is cut into tiles, and each pair meets in
-    exactly one tile. Both sides are read twice.
+    exactly one tile. Both sides are read twice, unless cheaper tables are ``counted`` for them.
     """
-    counts = _key_counts(left, keys, 1, 0).union(_key_counts(right, keys, 0, 1))
+    like_left, like_right = counted or (left, right)
+    counts = _key_counts(like_left, keys, 1, 0).union(_key_counts(like_right, keys, 0, 1))
     grid = _grid(counts, _limit(left, TILE_ROWS))
     return (
         fan_out(_place(left, grid, keys, "row", left.columns), *keys, *TILE),
@@ -138,7 +194,7 @@ def join_tiled(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def join_by_paper(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Join two results that are already partitioned by paper, where they are.
+    """Join two results with few rows per paper, where they are if already partitioned by it.
 
     Spark's size estimates ignore how tokenizing multiplies rows, and might broadcast one side.
     """
@@ -168,6 +224,16 @@ def _limit(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 
+def _sizes(rows: DataFrame) -> dict[str, str]:
+    """For each column, SQL for about the bytes that a value takes in a broadcast."""
+    return {
+        name: f"20L + coalesce(octet_length(string(`{name}`)), 0)"
+        if kind.startswith(_VARIABLE_WIDTH)
+        else "20L"
+        for name, kind in rows.dtypes
+    }
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)}) AS _key"
 

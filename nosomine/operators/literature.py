@@ -6,7 +6,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import SaltedFacts, fan_out, fits_broadcast, join_lookup, screen
+from nosomine.operators.joins import (
+    SaltedFacts,
+    fan_out,
+    fits_broadcast,
+    join_lookup,
+    restrict,
+    screen,
+)
 from nosomine.operators.ranking import top_per_group
 
 
@@ -30,19 +37,23 @@ def choose_papers(links: DataFrame, max_papers: int) -> DataFrame:
 
 
 def linked_papers(papers: DataFrame, links: DataFrame) -> DataFrame:
-    """The papers that some link points to, once each however many genes want them.
-
-    Spark applies the broadcast filter in the scan, so little other text is shuffled.
-    """
-    wanted = links.select("paper_id")
-    if fits_broadcast(wanted):
-        return papers.join(F.broadcast(wanted.distinct()), "paper_id", "left_semi")
-    return screen(papers, wanted, "paper_id").join(wanted.distinct(), "paper_id", "left_semi")
+    """The papers that some link points to, once each however many genes want them."""
+    return restrict(papers, links, "paper_id")
 
 
 def resolved_links(links: DataFrame, papers: DataFrame) -> DataFrame:
     """The links whose paper is present. Only the ids of the papers are read."""
-    return join_lookup(links, papers.select("paper_id"), ["paper_id"], "left_semi")
+    is_small = fits_broadcast(papers, "paper_id")
+    return join_lookup(links, papers.select("paper_id"), ["paper_id"], "left_semi", is_small)
+
+
+def genes_with_papers(slots: DataFrame, papers: DataFrame) -> DataFrame:
+    """The ``gene_id`` of each slot whose paper is present, perhaps more than once."""
+    pairs, present = slots.select("gene_id", "paper_id"), papers.select("paper_id")
+    if fits_broadcast(slots, *pairs.columns):
+        return present.join(F.broadcast(pairs), "paper_id").select("gene_id")
+    present = screen(present, pairs, "paper_id").distinct()
+    return SaltedFacts(pairs, ["paper_id"], "gene_id").join(present, "left_semi").select("gene_id")
 
 
 def join_to_slots(slots: DataFrame, per_paper: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def genes_without_literature(
     """The catalog's genes with nothing to read, and how many papers they are linked to."""
     n_links = distinct_links(links).groupBy("gene_id").agg(F.expr("count(*) AS n_links"))
     return (
-        genes.join(mined_genes, "gene_id", "left_anti")
+        genes.join(mined_genes.distinct(), "gene_id", "left_anti")
         .join(n_links, "gene_id", "left")
         .selectExpr("gene_id", "symbol", "coalesce(n_links, 0) AS n_links")
     )

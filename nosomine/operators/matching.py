@@ -9,7 +9,7 @@ twice the longest common subsequence over the sum of the lengths. So ``cancer``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nosomine.functions.similarity import (
@@ -19,9 +19,10 @@ from nosomine.functions.similarity import (
     name_form,
     word_signature,
     words_allow,
+    words_settle,
 )
 from nosomine.functions.subsequence import common_subsequence
-from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, suffixed, tile
+from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, measured, suffixed, tile
 from nosomine.storage import materialize
 
 
@@ -40,7 +41,7 @@ def score_within(
     restricts the pairs further. Both tables are read several times.
     """
     columns = list(dict.fromkeys([*left.columns, *right.columns]))
-    left, right = tile(*_with_descriptions(left, right, names), keys)
+    left, right = _described_tiles(left, right, keys, names)
     pairs = left.join(right.hint("merge"), [*keys, *TILE]).where(condition)
     if threshold is None:
         return score_forms(pairs, columns)
@@ -49,19 +50,68 @@ def score_within(
     return score_forms(hopeful, columns).where(f"score >= {threshold}")
 
 
-def _with_descriptions(
-    left: DataFrame, right: DataFrame, names: tuple[str, str]
+def fuzzy_semi_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    threshold: int,
+    names: tuple[str, str] = ("disease", "disease_name"),
+) -> DataFrame:
+    """The distinct left rows whose name reaches the threshold with any right name of their keys.
+
+    Most matches follow from shared words alone. A native semi-join finds those and stops at a
+    row's first. Only the rows that are left have their hopeful pairs aligned in Python.
+    """
+    settled, open_pairs = settle_by_words(left, right, keys, threshold, names)
+    aligned = score_forms(open_pairs, left.columns).where(f"score >= {threshold}").drop("score")
+    return settled.unionByName(aligned).distinct()
+
+
+def settle_by_words(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    threshold: int,
+    names: tuple[str, str] = ("disease", "disease_name"),
+) -> tuple[DataFrame, DataFrame]:
+    """The left rows that shared words confirm, and the described pairs that may confirm others."""
+    columns, in_tile = left.columns, [*keys, *TILE]
+    # Without nulls, all three joins get the same filters and so share the shuffle of each side.
+    left, right = (
+        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, name)))
+        for rows, name in zip((left, right.select(*keys, names[1])), names)
+    )
+    left, right = _described_tiles(left, right, keys, names)
+    right = right.withColumnsRenamed({key: f"{key}_b" for key in in_tile}).hint("merge")
+    together = F.expr(" AND ".join(f"{key} = {key}_b" for key in in_tile))
+    settled, unsettled = (
+        left.join(right, together & words_settle(threshold), how)
+        for how in ("left_semi", "left_anti")
+    )
+    hopeful = unsettled.join(right, together & letters_allow(lowest_ratio(threshold)))
+    # A row of a large key is in several tiles, and any one of them may settle it.
+    anywhere = F.bool_or(F.col("form_b").isNull()).over(Window.partitionBy(*keys, names[0]))
+    met = materialize(
+        hopeful.select(*left.columns, "form_b", "length_b", "words_b")
+        .unionByName(settled, allowMissingColumns=True)
+        .withColumn("is_settled", anywhere)
+    )
+    return met.where("is_settled").select(*columns), met.where("NOT is_settled")
+
+
+def _described_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], names: tuple[str, str]
 ) -> tuple[DataFrame, DataFrame]:
     """Attach the described forms. Names recur under many keys, so each is described only once."""
     texts = left.select(names[0]).union(right.select(names[1])).toDF("text").distinct()
-    described = materialize(describe_forms(texts.withColumn("form", name_form("text"))))
-    is_small = fits_broadcast(described)
+    forms = texts.withColumn("form", name_form("text"))
+    described = measured(describe_forms(forms).fillna("", "form").fillna(0))
 
     def attach(rows: DataFrame, name: str, side: str) -> DataFrame:
         lookup = suffixed(described, side, keep=["text"]).withColumnRenamed("text", name)
-        return join_lookup(rows, lookup, [name], is_small=is_small)
+        return join_lookup(rows, lookup, [name], is_small=fits_broadcast(described))
 
-    return attach(left, names[0], "a"), attach(right, names[1], "b")
+    return tile(attach(left, names[0], "a"), attach(right, names[1], "b"), keys, (left, right))
 
 
 def describe_forms(rows: DataFrame, suffix: str = "") -> DataFrame:

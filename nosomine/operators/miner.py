@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from nosomine.operators.entities import disease_mentions
+from nosomine.operators.entities import LexiconRecognizer, disease_mentions
 from nosomine.operators.joins import fan_out
-from nosomine.operators.text import WordLists, keep_tags, number_words, token_rows
+from nosomine.operators.text import WordForms, WordLists, keep_tags, number_words, token_rows
 from nosomine.settings import DEFAULTS, Settings
 
 Step = Callable[[DataFrame], DataFrame]
@@ -44,6 +44,27 @@ class Reader:
         return number_words(self.content(papers))
 
 
+@dataclass(frozen=True, kw_only=True)
+class LexiconReader(Reader):
+    """A reader whose tagger is a lexicon, which ``forms`` has fused with the word lists."""
+
+    forms: WordForms
+
+    def tagged(self, papers: DataFrame) -> DataFrame:
+        # A join with a large dictionary would undo the partitioning by paper.
+        spread = fan_out(papers, "paper_id") if self.forms.is_small else papers
+        return self.forms.tagged(token_rows(spread))
+
+    def arrays(self, papers: DataFrame) -> DataFrame:
+        """The content words of each paper, as ``title_tokens`` and ``abstract_tokens``."""
+        return self.forms.arrays(papers, self.settings.kept_tags)
+
+    def texts(self, papers: DataFrame) -> DataFrame:
+        """The content words of each paper, as one array of ``words``."""
+        arrays = self.arrays(papers)
+        return arrays.selectExpr("paper_id", "title_tokens || abstract_tokens AS words")
+
+
 @dataclass(frozen=True)
 class Miner:
     """Finds names in the content words of papers.
@@ -62,8 +83,21 @@ class Miner:
 
     def mentions(self, papers: DataFrame) -> DataFrame:
         """The disease mentions: ``paper_id``, ``label``, ``start_word`` and ``mention``."""
-        return self.mentions_in(self.reader.words(papers))
+        return disease_mentions(self.entities(papers), self.reader.settings)
 
     def mentions_in(self, words: DataFrame) -> DataFrame:
         """The disease mentions in word rows that were prepared elsewhere."""
         return disease_mentions(self.recognizer(words), self.reader.settings)
+
+
+@dataclass(frozen=True)
+class LexiconMiner(Miner):
+    """A miner that needs no context, and so mines each paper where it is scanned."""
+
+    reader: LexiconReader
+    recognizer: LexiconRecognizer
+
+    def entities(self, papers: DataFrame) -> DataFrame:
+        if not self.reader.forms.is_small:
+            return super().entities(papers)
+        return self.recognizer.in_texts(self.reader.texts(papers))

@@ -1,9 +1,8 @@
 """From papers to cleaned, tagged words.
 
-Text is handled as *token rows*: ``paper_id``, ``field`` (0 for the title, 1 for the abstract),
-``seq`` (rising within a field, with gaps) and ``token``. Dictionaries are tables joined to these
-rows. Papers are shuffled by id once, when copies are removed; with broadcast dictionaries every
-step here keeps that partitioning, so token rows never cross the network.
+With dictionaries that fit a broadcast, each paper is cleaned as an array in the scan, and nothing
+is shuffled. Models, and dictionaries of any size, work on *token rows*: ``paper_id``, ``field`` (0
+for the title, 1 for the abstract), ``seq`` (rising within a field, with gaps) and ``token``.
 """
 
 from collections.abc import Sequence
@@ -11,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.functions.text import SEPARATORS, tokens
+from nosomine.concurrency import computed_once
+from nosomine.functions.text import SEPARATORS, sql_literal, tokens
+from nosomine.operators.copies import PLACE, drop_copies
 from nosomine.operators.counting import count_by
+from nosomine.operators.dictionary import Dictionary, Find
 from nosomine.operators.joins import fits_broadcast, join_by_paper, join_dictionary
 from nosomine.sources.tables import require_columns
 
@@ -29,16 +31,29 @@ NOUN_ENDINGS = (
     ("ies", "y"),
 )
 
+# The word class of a token that no lexicon lists.
+_TAG_BY_SHAPE = """CASE WHEN token RLIKE '^[0-9]+$' THEN 'CD'
+                        WHEN endswith(token, 'ly') THEN 'RB'
+                        WHEN endswith(token, 'ed') THEN 'VBD'
+                        WHEN endswith(token, 'ing') THEN 'VBG'
+                        ELSE 'NN'
+                   END"""
 
-def conform_papers(papers: DataFrame, *extra: str) -> DataFrame:
-    """One row per ``paper_id``: never-null ``title`` and ``abstract``, and ``extra`` columns."""
+
+def paper_fields(papers: DataFrame, *extra: str) -> DataFrame:
+    """Each row's ``paper_id``, never-null ``title`` and ``abstract``, and ``extra`` columns."""
     require_columns(papers, "The paper table", "paper_id", "title", "abstract", *extra)
     return papers.selectExpr(
         "string(paper_id) AS paper_id",
         "coalesce(string(title), '') AS title",
         "coalesce(string(abstract), '') AS abstract",
         *extra,
-    ).dropDuplicates(["paper_id"])
+    )
+
+
+def conform_papers(papers: DataFrame) -> DataFrame:
+    """The ``paper_fields`` of each ``paper_id``, once."""
+    return drop_copies(paper_fields(papers, *{PLACE} & set(papers.columns)), "paper_id")
 
 
 def tokenize_fields(papers: DataFrame) -> DataFrame:
@@ -64,9 +79,15 @@ class WordLists:
 
     def __init__(self, word_lists: DataFrame) -> None:
         self._words = word_lists
-        self._lemmas = _lemma_table(word_lists)
+
+    @computed_once
+    def _lemmas(self) -> DataFrame:
+        return _lemma_table(self._words)
+
+    @computed_once
+    def _is_small(self) -> bool:
         # A listed word gives at most three rows of the lemma table, each with two such words.
-        self._is_small = fits_broadcast(word_lists, growth=6) or fits_broadcast(self._lemmas)
+        return fits_broadcast(self._words, growth=6) or fits_broadcast(self._lemmas)
 
     def remove_stop_words(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose ``token`` is a stop word in lower case."""
@@ -89,14 +110,66 @@ class WordLists:
         return self.add_lemmas(rows).selectExpr("paper_id", "field", "seq", "lemma AS token")
 
 
+class WordForms:
+    """Stop words, lemmas and tags fused into one dictionary, so that a token is looked up once.
+
+    The tag of each lemma is looked up while the dictionary is built. If it is too large to
+    broadcast, tokens are therefore shuffled once to meet it, and not once for each word table.
+    """
+
+    def __init__(self, word_lists: DataFrame, tag_lexicon: DataFrame | None = None) -> None:
+        if tag_lexicon is None:
+            tag_lexicon = word_lists.selectExpr("word AS token", "kind AS tag").where("false")
+        listed = tag_lexicon.selectExpr("token AS word", "'tagged' AS kind", "NULL AS lemma")
+        self._dictionary = Dictionary(
+            _lemma_table(word_lists.select(*listed.columns).union(listed))
+            .selectExpr("token AS written", "is_stop", "coalesce(lemma, token) AS token")
+            .join(tag_lexicon, "token", "left")
+            .selectExpr("written", "is_stop", "token", f"coalesce(tag, {_TAG_BY_SHAPE})")
+            .toDF("token", "is_stop", "lemma", "listed_tag")
+        )
+        self.is_small = self._dictionary.is_small
+
+    def tagged(self, rows: DataFrame) -> DataFrame:
+        """Token rows without stop words, with each token replaced by its lemma, and its ``tag``."""
+        lowered = rows.withColumn("token", F.lower("token"))
+        tag = f"coalesce(listed_tag, {_TAG_BY_SHAPE}) AS tag"
+        return (
+            join_dictionary(lowered, self._dictionary.entries, "token", "left", self.is_small)
+            .where("is_stop IS NOT TRUE")
+            .selectExpr("paper_id", "field", "seq", "coalesce(lemma, token) AS token", tag)
+        )
+
+    def arrays(self, papers: DataFrame, tags: Sequence[str] | None = None) -> DataFrame:
+        """Each paper's lemmas, or those with some tags, as ``title_tokens`` and the like."""
+        if not self.is_small:
+            rows = self.tagged(token_rows(papers))
+            return token_arrays(rows if tags is None else keep_tags(rows, tags), papers)
+
+        def if_kept(word: str, tag: str) -> str:
+            kept = ", ".join(map(sql_literal, tags or [""]))
+            return word if tags is None else f"IF({tag} IN ({kept}), {word}, '')"
+
+        def lemmas(field: str, find: Find) -> str:
+            lowered = f"transform(split({field}, r'{SEPARATORS}'), token -> lower(token))"
+            lemma = f"coalesce({find('token')}, {if_kept('token', _TAG_BY_SHAPE)})"
+            return f"array_remove(transform({lowered}, token -> {lemma}), '') AS {field}_tokens"
+
+        return self._dictionary.select(
+            papers,
+            f"IF(is_stop, '', {if_kept('lemma', 'listed_tag')})",
+            lambda find: ["paper_id", lemmas("title", find), lemmas("abstract", find)],
+        )
+
+
 def _lemma_table(word_lists: DataFrame) -> DataFrame:
-    """Every ``token`` that ``is_stop`` or has a ``lemma``: its shortest reading as a listed noun.
+    """Every known ``token``, whether it ``is_stop``, and as ``lemma`` its shortest listed noun.
 
     The earliest rule wins a tie. The ending rules do not apply to a token listed as an exception.
     """
     nouns = word_lists.where("kind = 'noun' AND word != ''").selectExpr("word AS noun")
     listed = (
-        word_lists.where("kind IN ('stop', 'exception')")
+        word_lists.where("kind IN ('stop', 'exception', 'tagged')")
         .join(nouns, F.expr("kind = 'exception' AND lemma = noun"), "left")
         .selectExpr("word AS token", "kind", "1 AS rule", "noun")
     )
@@ -140,19 +213,14 @@ class LexiconTagger:
 
     def __init__(self, tag_lexicon: DataFrame) -> None:
         self._lexicon = tag_lexicon.selectExpr("token", "tag AS listed_tag")
-        self._is_small = fits_broadcast(tag_lexicon)
+
+    @computed_once
+    def _is_small(self) -> bool:
+        return fits_broadcast(self._lexicon)
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return join_dictionary(rows, self._lexicon, "token", "left", self._is_small).selectExpr(
-            *rows.columns,
-            """CASE WHEN listed_tag IS NOT NULL THEN listed_tag
-                    WHEN token RLIKE '^[0-9]+$' THEN 'CD'
-                    WHEN endswith(token, 'ly') THEN 'RB'
-                    WHEN endswith(token, 'ed') THEN 'VBD'
-                    WHEN endswith(token, 'ing') THEN 'VBG'
-                    ELSE 'NN'
-               END AS tag""",
-        )
+        listed = join_dictionary(rows, self._lexicon, "token", "left", self._is_small)
+        return listed.selectExpr(*rows.columns, f"coalesce(listed_tag, {_TAG_BY_SHAPE}) AS tag")
 
 
 def keep_tags(tagged: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -169,6 +237,13 @@ def number_words(rows: DataFrame) -> DataFrame:
     )
 
 
+def word_rows(texts: DataFrame) -> DataFrame:
+    """The word rows of *texts*, which have a ``paper_id`` and an array of ``words``."""
+    return texts.selectExpr("paper_id", "posexplode(words) AS (at, token)").selectExpr(
+        "paper_id", "at + 1 AS word_no", "token"
+    )
+
+
 def number_within_fields(rows: DataFrame) -> DataFrame:
     """Name the field of each token row, and give its position ``pos`` there, from 1."""
     return rows.selectExpr(

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import genes
+from nosomine.operators.copies import with_places
 from nosomine.operators.entities import GenericTerms, LexiconRecognizer
 from nosomine.operators.evidence import gene_evidence, with_totals
-from nosomine.operators.joins import join_by_paper, use_all_cores
+from nosomine.operators.joins import join_by_paper, measured, use_all_cores
 from nosomine.operators.literature import listed_links
 from nosomine.operators.matching import curated_names
-from nosomine.operators.miner import Miner, Reader
+from nosomine.operators.miner import LexiconMiner, LexiconReader
 from nosomine.operators.ranking import latest_per_key
-from nosomine.operators.text import LexiconTagger, WordLists, conform_papers
+from nosomine.operators.text import LexiconTagger, WordForms, WordLists, conform_papers
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.mentions import read_mentions
 from nosomine.sinks.tables import StoredTable
@@ -44,10 +45,14 @@ class Corpus:
 
     def table(self, name: str, declared: bool = True) -> DataFrame:
         """An input table, unchanged: ``NAME.parquet``, or else what a job stored as ``NAME``."""
+        loaded = self._loaded(name, instead_of=name)
+        return read_table(self.spark, self.folder, name, declared) if loaded is None else loaded
+
+    def _loaded(self, name: str, instead_of: str) -> DataFrame | None:
+        """What a job stored in the folder as ``name``, if the folder lacks the other table."""
         stored = StoredTable(self.spark, f"{self.folder}/{name}")
-        if not matching_paths(self.spark, f"{self.folder}/{name}.parquet") and stored.exists():
-            return stored.read()
-        return read_table(self.spark, self.folder, name, declared)
+        is_absent = not matching_paths(self.spark, f"{self.folder}/{instead_of}.parquet")
+        return stored.read() if is_absent and stored.exists() else None
 
     def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name`` if the settings name a store that has it, or else its computation."""
@@ -61,7 +66,18 @@ class Corpus:
     @computed_once
     def papers(self) -> DataFrame:
         """Each paper's title and abstract, once."""
-        return conform_papers(self.table("papers", declared=False))
+        return conform_papers(use_all_cores(with_places(self._paper_rows), "paper_id"))
+
+    @computed_once
+    def paper_ids(self) -> DataFrame:
+        """The ``paper_id`` of each paper, perhaps more than once."""
+        return self._paper_rows.selectExpr("string(paper_id) AS paper_id")
+
+    @computed_once
+    def _paper_rows(self) -> DataFrame:
+        rows = self.table("papers", declared=False)
+        require_columns(rows, "The paper table", "paper_id")
+        return rows
 
     @computed_once
     def paper_dates(self) -> DataFrame:
@@ -92,7 +108,9 @@ class Corpus:
 
     @computed_once
     def catalog(self) -> DataFrame:
-        """The known genes with their present names."""
+        """The known genes with their present names: from a loaded dump, a store or the log."""
+        if (loaded := self._loaded("genes", instead_of="gene_records")) is not None:
+            return loaded
         return self.stored_or("genes", lambda: materialize(genes.catalog(self.gene_records)))
 
     @computed_once
@@ -161,12 +179,11 @@ class Corpus:
         return WordLists(self.table("word_lists"))
 
     @computed_once
-    def reader(self) -> Reader:
+    def reader(self) -> LexiconReader:
         """Finds content words with the tag lexicon."""
-        word_lists, tagger = concurrently(
-            self.spark, lambda: self.word_lists, lambda: LexiconTagger(self.table("tag_lexicon"))
-        )
-        return Reader(word_lists, tagger, self.settings)
+        tags = self.table("tag_lexicon")
+        forms = WordForms(self.table("word_lists"), tags)
+        return LexiconReader(self.word_lists, LexiconTagger(tags), self.settings, forms=forms)
 
     @computed_once
     def recognizer(self) -> LexiconRecognizer:
@@ -174,9 +191,17 @@ class Corpus:
         return LexiconRecognizer(self.table("entity_lexicon"))
 
     @computed_once
-    def miner(self) -> Miner:
+    def miner(self) -> LexiconMiner:
         """Finds names in papers with both lexicons."""
-        return Miner(*concurrently(self.spark, lambda: self.reader, lambda: self.recognizer))
+        return LexiconMiner(*concurrently(self.spark, lambda: self.reader, lambda: self.recognizer))
+
+    @computed_once
+    def mentions(self) -> DataFrame:
+        """The disease mentions of all papers: from the store, or mined each time they are read."""
+        if self.stored_mentions is not None:
+            return self.stored_mentions
+        papers, miner = concurrently(self.spark, lambda: self.papers, lambda: self.miner)
+        return miner.mentions(papers)
 
     @computed_once
     def recipe(self) -> dict[str, str]:
@@ -198,9 +223,8 @@ class Corpus:
     @computed_once
     def all_diseases(self) -> DataFrame:
         """The specific diseases of all papers, for jobs that read them only once."""
-        if self.stored_mentions is None:
-            return self.diseases_in(self.papers)
-        return self.generic_terms.diseases_per_paper(self.stored_mentions)
+        found, terms = concurrently(self.spark, lambda: self.mentions, lambda: self.generic_terms)
+        return terms.diseases_per_paper(found)
 
     def diseases_in(self, papers: DataFrame) -> DataFrame:
         """The specific diseases of the given papers, with their ``n_mentions``."""
@@ -212,12 +236,12 @@ class Corpus:
     @computed_once
     def paper_diseases(self) -> DataFrame:
         """The specific diseases of all papers."""
-        return materialize(self.all_diseases)
+        return measured(self.all_diseases)
 
     @computed_once
     def dated_diseases(self) -> DataFrame:
         """The specific diseases of all papers, with ``published_on``."""
-        return materialize(join_by_paper(self.all_diseases, self.paper_dates))
+        return measured(join_by_paper(self.all_diseases, self.paper_dates))
 
     @computed_once
     def evidence(self) -> DataFrame:
@@ -255,6 +279,10 @@ class RawCorpus(Corpus):
     def papers(self) -> DataFrame:
         return self.fetched_papers
 
+    @computed_once
+    def paper_ids(self) -> DataFrame:
+        return self.papers.select("paper_id")
+
     @computed_once
     def links(self) -> DataFrame:
         return listed_links(self.link_responses)

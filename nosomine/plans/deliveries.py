@@ -1,23 +1,33 @@
 """Jobs that load delivered files into Parquet tables, where filters and lookups are cheap.
 
-The tables ``curated_associations``, ``generic_terms`` and ``word_lists`` become inputs of the other
-jobs if they are written to the input folder.
+The tables ``curated_associations``, ``generic_terms``, ``word_lists``, ``genes`` and ``gene_links``
+become inputs of the other jobs if they are written to the input folder.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nosomine.operators.genes import normalize_curated
+from nosomine.concurrency import concurrently
+from nosomine.operators.genes import clustered_by_gene, normalize_curated
+from nosomine.operators.joins import join_lookup
+from nosomine.operators.literature import listed_links
 from nosomine.sinks.tables import publish
 from nosomine.sources.dictionary import read_word_lists
-from nosomine.sources.files import read_article_dump, read_curated_file, read_generic_terms_file
+from nosomine.sources.dumps import read_article_dump, read_dump
+from nosomine.sources.files import read_curated_file, read_generic_terms_file
+from nosomine.sources.records import GENES, LINKS, Layout
+from nosomine.storage import output_folder
+
+_log = logging.getLogger(__name__)
 
 
 def load_curated_file(
     spark: SparkSession, path: str, output_dir: str | None = None, quoted: bool = False
 ) -> DataFrame:
-    """Store the claims of a tab-separated curated file, sorted for lookups by gene."""
+    """Store the claims of a tab-separated curated file in ranges of genes, for lookups by gene."""
     claims = normalize_curated(read_curated_file(spark, path, quoted))
-    return publish(claims.sortWithinPartitions("gene_id"), output_dir, "curated_associations")
+    return publish(clustered_by_gene(claims, "disease_name"), output_dir, "curated_associations")
 
 
 def load_generic_terms_file(
@@ -35,3 +45,38 @@ def load_word_lists(spark: SparkSession, path: str, output_dir: str | None = Non
 def load_article_dump(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Store the articles of bulk XML files, the form in which a whole corpus is delivered."""
     return publish(read_article_dump(spark, path), output_dir, "dumped_articles")
+
+
+def load_gene_dumps(
+    spark: SparkSession, gene_dump_dir: str, link_dump_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the gene catalog and all paper lists from bulk XML files, in place of fetch logs.
+
+    In each folder, a gene's last record counts, by file name and then position, even one without
+    links. Records without an id are skipped, and damaged ones are set aside in ``damaged_genes``
+    and ``damaged_link_responses``. Writes the tables ``genes``, ``link_responses`` and
+    ``gene_links``. Returns each link beside its gene's names; a gene without links has rank 0.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def load(path: str, layout: Layout, name: str) -> DataFrame:
+        dump = read_dump(spark, path, layout)
+        if not publish(dump.damage, folder, f"damaged_{name}").isEmpty():
+            _log.warning("%s holds damaged XML; see %s/damaged_%s", path, folder, name)
+        return publish(dump.current(*layout.fields).drop("source_file"), folder, name)
+
+    genes, responses = concurrently(
+        spark,
+        lambda: load(gene_dump_dir, GENES, "genes"),
+        lambda: load(link_dump_dir, LINKS, "link_responses"),
+    )
+    undated = listed_links(responses).selectExpr(
+        "gene_id", "paper_id", "link_rank", "CAST(NULL AS timestamp_ntz) AS linked_at"
+    )
+    links = publish(clustered_by_gene(undated, "link_rank"), folder, "gene_links")
+
+    everyone = genes.select("gene_id").union(responses.select("gene_id"))
+    unlinked = everyone.subtract(links.where("link_rank = 1").select("gene_id"))
+    rows = links.drop("linked_at").union(unlinked.selectExpr("gene_id", "NULL", "0"))
+    named = join_lookup(rows, genes, ["gene_id"], "left")
+    return named.select(*genes.columns, "link_rank", "paper_id")

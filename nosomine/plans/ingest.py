@@ -1,5 +1,6 @@
 """Queries that turn fetched replies into tables and decide which papers to read."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nosomine.concurrency import concurrently
 from nosomine.operators import genes, literature
 from nosomine.operators.counting import sum_by
+from nosomine.operators.joins import measured
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
@@ -83,10 +85,16 @@ def request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return genes.suggest_genes(corpus.table("gene_requests"), corpus.gene_records)
 
 
-def known_for_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated disease names of the requested genes, with their repeats."""
+def known_for_genes(
+    spark: SparkSession, data_dir: str, gene_ids: Sequence[str] | None = None
+) -> DataFrame:
+    """The curated disease names of the given or else the requested genes, with their repeats.
+
+    For a few genes, only their row groups of a table made by ``load_curated_file`` are read.
+    """
     corpus = Corpus(spark, data_dir)
-    return genes.of_genes(corpus.curated.select("gene_id", "disease_name"), corpus.requested_genes)
+    wanted = measured(corpus.genes_to_report(gene_ids))
+    return genes.of_genes(corpus.curated.select("gene_id", "disease_name"), wanted)
 
 
 def top_papers_per_gene(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from nosomine.concurrency import concurrently
 from nosomine.operators import candidates
 from nosomine.operators.entities import GenericTerms
+from nosomine.operators.genes import clustered_by_gene
 from nosomine.operators.joins import join_lookup
 from nosomine.operators.literature import distinct_links
-from nosomine.operators.matching import curated_names, score_within
+from nosomine.operators.matching import curated_names, fuzzy_semi_join
 from nosomine.operators.terms import weighted_terms
 from nosomine.operators.text import WordLists
 from nosomine.plans.corpus import Corpus
@@ -30,8 +31,7 @@ def prepare_store(
     corpus = Corpus(spark, data_dir, settings)
 
     def by_gene(rows: DataFrame, name: str, *order: str) -> DataFrame:
-        ranges = materialize(rows).repartitionByRange("gene_id", *order)
-        return publish(ranges.sortWithinPartitions("gene_id", *order), output_dir, name)
+        return publish(clustered_by_gene(materialize(rows), *order), output_dir, name)
 
     def store_links() -> None:
         present = materialize(corpus.papers.selectExpr("paper_id", "true AS is_present"))
@@ -96,7 +96,7 @@ def look_up_gene(
     entries = materialize(
         candidates.candidate_lists(own_mentions, generic_terms, settings.distinct_candidates)
     )
-    confirmed = score_within(entries, names, ["gene_id"], threshold=settings.threshold)
+    confirmed = fuzzy_semi_join(entries, names, ["gene_id"], settings.threshold)
     lists = materialize(candidates.both_lists(entries, candidates.first_entries(confirmed)))
 
     status = "ok" if any(link.is_present for link in chosen) else "no_papers"

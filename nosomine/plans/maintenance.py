@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nosomine.concurrency import concurrently
 from nosomine.operators.genes import of_genes
-from nosomine.operators.joins import suffixed
+from nosomine.operators.joins import measured, restrict, suffixed, use_all_cores
 from nosomine.operators.literature import (
     choose_papers,
     distinct_links,
@@ -18,9 +18,9 @@ from nosomine.operators.ranking import latest_per_key
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
-from nosomine.sinks.mentions import MentionStore
-from nosomine.sinks.tables import StoredTable
-from nosomine.sources.records import usable
+from nosomine.sinks.mentions import MentionCache, keep_recipe
+from nosomine.sinks.tables import AppendedTable, StoredTable
+from nosomine.sources.records import PARSERS, usable
 from nosomine.storage import materialize, output_folder
 
 
@@ -85,6 +85,7 @@ class Archive:
         self._folder = folder
         self._papers = StoredTable(corpus.spark, f"{folder}/papers", ["paper_id"])
         self._links = StoredTable(corpus.spark, f"{folder}/links", ["gene_id"])
+        self._mentions = StoredTable(corpus.spark, f"{folder}/mentions", ["paper_id"])
         self._report = StoredTable(corpus.spark, f"{folder}/current_report", ["gene_id"])
 
     def upsert_papers(self, articles: DataFrame) -> DataFrame:
@@ -121,10 +122,10 @@ class Archive:
         one. An update is known by its records, so applying it again changes nothing.
         """
         corpus, spark = self._corpus, self._corpus.spark
-        mentions = _mention_store(corpus, f"{self._folder}/mentions")
+        keep_recipe(spark, corpus.recipe, self._folder)
         _, articles, responses = concurrently(
             spark,
-            lambda: self._start_report(mentions),
+            self._start_report,
             lambda: Feed(corpus, self._folder, "article", "paper_id", "title", "abstract"),
             lambda: Feed(corpus, self._folder, "link", "gene_id", "paper_ids"),
         )
@@ -132,25 +133,27 @@ class Archive:
             spark,
             lambda: self.upsert_papers(articles.pending),
             lambda: self.replace_links(responses.pending),
-            lambda: mentions.mine(articles.pending),
+            lambda: self._mentions.merge(corpus.miner.mentions(articles.pending), articles.pending),
         )
 
         update = F.lit(f"{articles.digest}-{responses.digest}")
         affected = self._affected(links, articles.pending, responses.pending)
         current = self._report.read().join(affected, "gene_id", "left_anti")
         stale = corpus.requested_genes.join(current, "gene_id", "left_anti")
-        study = Study(corpus, stale, links=links, papers=papers, find_mentions=mentions.stored)
+        stored = self._mentions.lookup
+        study = Study(corpus, stale, links=links, papers=papers, find_mentions=stored)
         stamps = affected.withColumn("last_update", update)
         self._report.merge(study.report.join(stamps, "gene_id", "left"))
         concurrently(spark, articles.record_applied, responses.record_applied)
         refreshed = update.eqNullSafe(F.col("last_update"))
         return self._report.read().withColumn("refreshed", refreshed).drop("last_update")
 
-    def _start_report(self, mentions: MentionStore) -> None:
+    def _start_report(self) -> None:
         """On first use, store the mentions of the snapshot and the report that they give."""
+        corpus = self._corpus
         if not self._report.exists():
-            mentions.mine(self._corpus.papers)
-            study = Study(self._corpus, self._corpus.requested_genes, find_mentions=mentions.stored)
+            self._mentions.write(corpus.mentions)
+            study = Study(corpus, corpus.requested_genes, find_mentions=self._mentions.lookup)
             self._report.write(study.report.selectExpr("*", "string(NULL) AS last_update"))
 
     def _affected(self, links: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
@@ -162,33 +165,41 @@ class Archive:
 
 
 class Feed:
-    """The latest usable record of each key in a fetch log, against a ledger of those applied.
+    """What is new in a fetch log, against a ledger of the fetches that have been applied.
+
+    A fetch is known by its ``record_id`` and ``fetched_at``. The ledger is compared with these
+    columns alone, so the body of an applied record is neither shuffled nor parsed again.
 
     Attributes:
-        pending: The records that the ledger lacks, apart from those older than what it has.
-        digest: Identifies all the latest records together.
+        unseen: The records that the ledger lacks, unparsed.
+        pending: The latest usable of them for each key, unless a later one has been applied.
+        digest: Identifies all fetches of the log together.
     """
 
     def __init__(self, corpus: Corpus, folder: str, name: str, key: str, *content: str) -> None:
         self._key = key
-        self._ledger = StoredTable(corpus.spark, f"{folder}/applied_{name}s", [key])
-        version = "struct(fetched_at, record_id)"
-        self.pending = latest = materialize(
-            latest_per_key(usable(corpus.parsed(name)), key).selectExpr(
-                *(key, *content, f"{version} AS version"),
-                f"xxhash64({', '.join([key, version, *content])}) AS digest",
-            )
-        )
-        (self.digest,) = latest.selectExpr("hex(coalesce(bit_xor(digest), 0))").first()
+        self._ledger = AppendedTable(corpus.spark, f"{folder}/seen_{name}s")
+        self._versions = StoredTable(corpus.spark, f"{folder}/applied_{name}s", [key])
+        self.unseen = log = corpus.table(f"{name}_records")
+        self._fetches = log.select("record_id", "fetched_at")
+        (self.digest,) = self._fetches.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
         if self._ledger.exists():
-            applied = suffixed(self._ledger.lookup(latest), "applied")
-            is_old = "digest = digest_applied OR version < version_applied"
-            is_settled = F.expr(f"{key} = {key}_applied AND ({is_old})")
-            self.pending = materialize(latest.join(applied, is_settled, "left_anti"))
+            self._fetches = measured(self._fetches.subtract(self._ledger.read()))
+            self.unseen = restrict(log, self._fetches, "record_id")
+
+        parsed = PARSERS[name](use_all_cores(self.unseen, "record_id"))
+        latest = latest_per_key(usable(parsed), key)
+        version = "struct(fetched_at, record_id) AS version"
+        self.pending = latest = materialize(latest.selectExpr(key, *content, version))
+        if self._versions.exists():
+            applied = suffixed(self._versions.lookup(latest), "applied")
+            is_outdated = F.expr(f"{key} = {key}_applied AND version <= version_applied")
+            self.pending = materialize(latest.join(applied, is_outdated, "left_anti"))
 
     def record_applied(self) -> None:
-        """Add the pending records to the ledger, once all that follows from them is stored."""
-        self._ledger.merge(self.pending.select(self._key, "version", "digest"))
+        """Add the new records to the ledger, once all that follows from them is stored."""
+        self._versions.merge(self.pending.select(self._key, "version"))
+        self._ledger.append(self._fetches)
 
 
 class BatchRun:
@@ -207,7 +218,9 @@ class BatchRun:
         self._corpus = corpus
         self._rows = StoredTable(spark, f"{folder}/batched_report", ["batch_month"])
         self._ledger = StoredTable(spark, f"{folder}/finished_batches")
-        self._mentions = _mention_store(corpus, f"{folder}/batch_mentions")
+        keep_recipe(spark, corpus.recipe, folder)
+        cache = AppendedTable(spark, f"{folder}/batch_mentions")
+        self._mentions = MentionCache(cache, corpus.miner.mentions)
         self._genes = materialize(
             corpus.table("gene_requests")
             .where("gene_id IS NOT NULL")
@@ -241,7 +254,3 @@ class BatchRun:
 
     def _stamp(self, month: date) -> tuple[str, str]:
         return f"DATE '{month}' AS batch_month", f"{self._run_no} AS run_no"
-
-
-def _mention_store(corpus: Corpus, path: str) -> MentionStore:
-    return MentionStore(StoredTable(corpus.spark, path, ["paper_id"]), corpus.miner.mentions)

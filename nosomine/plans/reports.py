@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.concurrency import concurrently
-from nosomine.operators.candidates import display_names
+from nosomine.operators.candidates import display_names, list_changes
 from nosomine.operators.counting import count_by
 from nosomine.operators.literature import listed_links, resolved_links
 from nosomine.operators.terms import weighted_terms
@@ -14,8 +14,9 @@ from nosomine.plans.ingest import quarantine
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.lists import read_lists, write_lists
+from nosomine.sinks.named_lists import NamedLists, read_named_lists
 from nosomine.sinks.tables import publish
-from nosomine.sources.files import read_current_articles
+from nosomine.sources.dumps import read_current_articles
 from nosomine.storage import materialize, output_folder
 
 
@@ -114,6 +115,50 @@ def result_labels(
     return publish(labels, output_dir, "labels")
 
 
+def named_result_files(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    gene_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish both lists of each mined gene under its symbol and id, and read the files back.
+
+    The files are ``SYMBOL(ID)_diseases.csv`` and ``SYMBOL(ID)_filtered_diseases.csv``, and the
+    table ``list_index`` has the path of each. The files of genes that are not asked for stay.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    return publish_named(Study(corpus, corpus.genes_to_report(gene_ids)), output_dir).read()
+
+
+def publish_named(study: Study, output_dir: str | None) -> NamedLists:
+    """Write a study's lists under their display names."""
+    spark = study.corpus.spark
+    named = NamedLists(spark, output_folder(spark, output_dir))
+    named.publish(display_names(study.report), study.lists, study.genes.select("gene_id"))
+    return named
+
+
+def compare_with_archive(
+    spark: SparkSession,
+    data_dir: str,
+    archive_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Mine the requested genes afresh, and show what has changed since some saved result files.
+
+    The archive is a folder of lists with the names that ``named_result_files`` gives. It needs no
+    index, its symbols may be outdated, and it is only read. Writes the table ``comparison``.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    saved = read_named_lists(spark, archive_dir)
+    entries = saved.selectExpr("gene_id", "kind", "posexplode(diseases) AS (at, disease)")
+    before = entries.selectExpr("gene_id", "kind", "at + 1 AS ord", "disease")
+    now = Study(corpus, corpus.requested_genes).lists
+    return publish(list_changes(before, now), output_dir, "comparison")
+
+
 def deliver(study: Study, output_dir: str | None, report: DataFrame | None = None) -> DataFrame:
     """Write a study's CSV ``lists`` and its tables ``term_weights`` and ``report``.
 

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from nosomine.concurrency import concurrently
 from nosomine.operators.audits import phrases_of_names
 from nosomine.operators.candidates import first_entries
-from nosomine.operators.entities import LexiconRecognizer
+from nosomine.operators.entities import LexiconRecognizer, disease_mentions
 from nosomine.operators.evaluation import precision_per_gene
 from nosomine.operators.evidence import FINDING, gene_evidence
 from nosomine.operators.genes import of_genes
-from nosomine.operators.joins import join_by_paper
+from nosomine.operators.joins import join_by_paper, measured
 from nosomine.operators.literature import linked_papers, resolved_links
 from nosomine.operators.matching import curated_names, score_within
-from nosomine.operators.miner import Miner
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.study import Study
 from nosomine.settings import DEFAULTS, Settings
@@ -48,11 +47,13 @@ def apply_curated_release(
 class EvidenceArchive:
     """A ``lexicon``, the ``mentions`` that it finds and the ``evidence`` that they give.
 
-    The lexicon is written last, so an update that stopped is finished by running it again.
+    The content words of all papers are stored once as ``texts``, so an update cleans no paper
+    again. The lexicon is written last, so an update that stopped is finished by running it again.
     """
 
     def __init__(self, corpus: Corpus, folder: str) -> None:
         self._corpus = corpus
+        self.texts = StoredTable(corpus.spark, f"{folder}/texts")
         self.lexicon = StoredTable(corpus.spark, f"{folder}/lexicon")
         self.mentions = StoredTable(corpus.spark, f"{folder}/mentions", ["paper_id"])
         self.evidence = StoredTable(corpus.spark, f"{folder}/evidence", ["gene_id"])
@@ -65,25 +66,29 @@ class EvidenceArchive:
         """
         corpus = self._corpus
         if not self.lexicon.exists():
-            mentions = self.mentions.write(corpus.miner.mentions(corpus.papers))
+            texts = self.texts.write(corpus.reader.texts(corpus.papers))
+            mentions = self.mentions.write(self._mentions_in(texts, corpus.recognizer))
             self.evidence.write(self._evidence_of(corpus.links, mentions))
             self.lexicon.write(corpus.table("entity_lexicon"))
         lexicon = self.lexicon.read()
         added = materialize(phrases.selectExpr("phrase", "'DISEASE' AS label").subtract(lexicon))
         extended = lexicon.union(added)
 
-        hits = LexiconRecognizer(added).hits(corpus.reader.words(corpus.papers))
-        affected = materialize(hits.select("paper_id").distinct())
-        miner = Miner(corpus.reader, LexiconRecognizer(extended))
-        self.mentions.merge(miner.mentions(linked_papers(corpus.papers, affected)), affected)
+        texts = self.texts.read()
+        affected = measured(LexiconRecognizer(added).in_texts(texts).select("paper_id").distinct())
+        found = self._mentions_in(linked_papers(texts, affected), LexiconRecognizer(extended))
+        self.mentions.merge(found, cleared=affected)
 
-        genes = materialize(resolved_links(corpus.links, affected).select("gene_id").distinct())
+        genes = measured(resolved_links(corpus.links, affected).select("gene_id").distinct())
         links = of_genes(corpus.links, genes)
         before = self.evidence.lookup(genes)
         self.evidence.merge(self._evidence_of(links, self.mentions.lookup(links)), cleared=genes)
         self.lexicon.write(extended)
         return _changed_counts(before, self.evidence.lookup(genes))
 
+    def _mentions_in(self, texts: DataFrame, recognizer: LexiconRecognizer) -> DataFrame:
+        return disease_mentions(recognizer.in_texts(texts), self._corpus.settings)
+
     def _evidence_of(self, links: DataFrame, mentions: DataFrame) -> DataFrame:
         diseases = self._corpus.generic_terms.diseases_per_paper(mentions)
         dated = materialize(join_by_paper(diseases, self._corpus.paper_dates))

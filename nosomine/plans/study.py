@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from nosomine.concurrency import computed_once, concurrently
 from nosomine.operators import candidates, literature
 from nosomine.operators.genes import of_genes
-from nosomine.operators.matching import curated_names, score_within
+from nosomine.operators.joins import measured, narrowed
+from nosomine.operators.matching import curated_names, fuzzy_semi_join, score_within
 from nosomine.operators.miner import Step
 from nosomine.plans.corpus import Corpus
 from nosomine.storage import materialize
@@ -14,7 +15,8 @@ from nosomine.storage import materialize
 class Study:
     """The stages of one run. Each is computed when first asked for, and at most once.
 
-    A stage that needs two independent inputs has them prepared side by side.
+    A stage that needs independent inputs has them prepared side by side. Those that may be
+    broadcast later are measured while they are written.
 
     Args:
         corpus: The inputs and settings.
@@ -46,35 +48,39 @@ class Study:
         if self._requested is None:
             raise ValueError("Only a study of requested genes has a report")
         symbols = self.corpus.catalog.select("gene_id", "symbol")
-        return materialize(self._requested.select("gene_id").join(symbols, "gene_id", "left"))
+        return measured(self._requested.select("gene_id").join(symbols, "gene_id", "left"))
 
     @computed_once
     def known_genes(self) -> DataFrame:
         """The requested genes that are in the catalog."""
-        return self.genes.where("symbol IS NOT NULL")
+        return narrowed(self.genes, "symbol IS NOT NULL")
 
     @computed_once
     def slots(self) -> DataFrame:
         """The papers chosen for each gene."""
         links = self._of_studied_genes(self._links.select("gene_id", "paper_id", "link_rank"))
-        return materialize(literature.choose_papers(links, self.corpus.settings.max_papers))
+        return measured(literature.choose_papers(links, self.corpus.settings.max_papers))
 
     @computed_once
     def resolved_slots(self) -> DataFrame:
         """The slots whose paper is present."""
-        present = materialize(self.chosen_papers.select("paper_id"))
+        present = measured(literature.linked_papers(self._paper_ids, self.slots))
         return literature.resolved_links(self.slots, present)
 
     @computed_once
     def mined_genes(self) -> DataFrame:
-        """The distinct genes that have a paper to read."""
-        return materialize(self.resolved_slots.select("gene_id").distinct())
+        """The genes that have a paper to read, perhaps more than once."""
+        return literature.genes_with_papers(self.slots, self._paper_ids)
 
     @computed_once
     def chosen_papers(self) -> DataFrame:
         """The papers to read, once each."""
-        papers = self.corpus.papers if self._papers is None else self._papers
-        return literature.linked_papers(papers, self.slots)
+        papers, slots = concurrently(
+            self.corpus.spark,
+            lambda: self.corpus.papers if self._papers is None else self._papers,
+            lambda: self.slots,
+        )
+        return literature.linked_papers(papers, slots)
 
     @computed_once
     def gene_mentions(self) -> DataFrame:
@@ -82,13 +88,13 @@ class Study:
         is_as_stored = self._papers is None and self._find_mentions is None
         if is_as_stored and self.corpus.stored_mentions is not None:
             chosen = literature.linked_papers(self.corpus.stored_mentions, self.slots)
-            return candidates.mentions_per_gene(self.slots, materialize(chosen))
+            return candidates.mentions_per_gene(self.slots, measured(chosen))
         papers, find_mentions = concurrently(
             self.corpus.spark,
             lambda: self.chosen_papers,
             lambda: self._find_mentions or self.corpus.miner.mentions,
         )
-        return candidates.mentions_per_gene(self.slots, materialize(find_mentions(papers)))
+        return candidates.mentions_per_gene(self.slots, measured(find_mentions(papers)))
 
     @computed_once
     def candidates(self) -> DataFrame:
@@ -131,7 +137,11 @@ class Study:
     @computed_once
     def matches(self) -> DataFrame:
         """Each gene's list of confirmed diseases."""
-        return materialize(candidates.first_entries(self.confirmations))
+        entries, names = concurrently(
+            self.corpus.spark, lambda: self.candidates, lambda: self.curated_names
+        )
+        confirmed = fuzzy_semi_join(entries, names, ["gene_id"], self.corpus.settings.threshold)
+        return materialize(candidates.first_entries(confirmed))
 
     @computed_once
     def lists(self) -> DataFrame:
@@ -141,8 +151,12 @@ class Study:
     @computed_once
     def report(self) -> DataFrame:
         """One row for each requested id."""
-        lists, mined = concurrently(self.corpus.spark, lambda: self.lists, lambda: self.mined_genes)
-        return candidates.gene_report(self.genes, mined, lists)
+        lists = self.lists
+        return candidates.gene_report(self.genes, self.mined_genes, lists)
+
+    @property
+    def _paper_ids(self) -> DataFrame:
+        return self.corpus.paper_ids if self._papers is None else self._papers.select("paper_id")
 
     def _of_studied_genes(self, rows: DataFrame) -> DataFrame:
         return rows if self._requested is None else of_genes(rows, self.known_genes)

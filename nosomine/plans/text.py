@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nosomine.concurrency import concurrently
 from nosomine.operators import audits, text
+from nosomine.operators.highlights import locate_mentions
+from nosomine.operators.joins import fan_out
 from nosomine.plans.corpus import Corpus
 from nosomine.settings import DEFAULTS, Settings
 from nosomine.sinks.mentions import write_mentions
@@ -24,8 +26,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of every title and abstract that are no stop words, in their original case."""
     corpus = Corpus(spark, data_dir)
-    kept = corpus.word_lists.remove_stop_words(text.token_rows(corpus.papers))
-    return text.token_arrays(kept, corpus.papers)
+    papers = fan_out(corpus.papers, "paper_id")
+    return text.token_arrays(corpus.word_lists.remove_stop_words(text.token_rows(papers)), papers)
 
 
 def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,10 @@ def lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title and abstract as lower-case lemmas without stop words."""
     corpus = Corpus(spark, data_dir)
-    return text.token_arrays(corpus.word_lists.clean(text.token_rows(corpus.papers)), corpus.papers)
+    papers, forms = concurrently(
+        spark, lambda: corpus.papers, lambda: text.WordForms(corpus.table("word_lists"))
+    )
+    return forms.arrays(papers)
 
 
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_words(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nouns, foreign words, symbols and numbers of every title and abstract."""
     corpus = Corpus(spark, data_dir, settings)
-    return text.token_arrays(corpus.reader.content(corpus.papers), corpus.papers)
+    return corpus.reader.arrays(corpus.papers)
 
 
 def assemble_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,8 +75,22 @@ def paper_mentions(
 ) -> DataFrame:
     """Write the disease mentions of every paper, which other jobs can then use as their store."""
     corpus = Corpus(spark, data_dir, settings)
-    miner, recipe = concurrently(spark, lambda: corpus.miner, lambda: corpus.recipe)
-    return write_mentions(miner.mentions(corpus.papers), recipe, output_dir)
+    papers, miner, recipe = concurrently(
+        spark, lambda: corpus.papers, lambda: corpus.miner, lambda: corpus.recipe
+    )
+    return write_mentions(miner.mentions(papers), recipe, output_dir)
+
+
+def mention_highlights(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write where each disease mention stands in its paper and how it is worded there.
+
+    Mentions are lemmas with words left out, so a reader could not find them by searching.
+    """
+    corpus = Corpus(spark, data_dir, settings)
+    located = locate_mentions(corpus.mentions, corpus.papers, corpus.reader)
+    return publish(located, output_dir, "highlights")
 
 
 def paper_diseases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

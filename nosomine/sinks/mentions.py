@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nosomine.operators.joins import measured, restrict
 from nosomine.operators.miner import Step
-from nosomine.sinks.tables import StoredTable, publish
+from nosomine.sinks.tables import AppendedTable, StoredTable, publish
 
 
 def write_mentions(mentions: DataFrame, recipe: Mapping[str, str], folder: str | None) -> DataFrame:
@@ -17,36 +19,44 @@ def write_mentions(mentions: DataFrame, recipe: Mapping[str, str], folder: str |
 def read_mentions(spark: SparkSession, recipe: Mapping[str, str], folder: str) -> DataFrame:
     """The folder's ``paper_mentions``; a ``ValueError`` if any part of the recipe differs."""
     mentions = StoredTable(spark, f"{folder}/paper_mentions").read()
-    recorded = mentions.schema["mention"].metadata
-    if differing := [part for part, value in recipe.items() if recorded.get(part) != value]:
-        raise ValueError(f"The mentions in {folder} were made with other {', '.join(differing)}")
+    _compare(recipe, mentions.schema["mention"].metadata, folder)
     return mentions
 
 
-class MentionStore:
-    """Mentions by paper. A row without a mention records that a paper has been mined.
+def keep_recipe(spark: SparkSession, recipe: Mapping[str, str], folder: str) -> None:
+    """Record the recipe on the first use of a folder; later, a ``ValueError`` if it differs.
+
+    A job that goes on in a folder would otherwise mix the mentions of old and new word tables.
+    """
+    table = StoredTable(spark, f"{folder}/recipe")
+    if table.exists():
+        _compare(recipe, table.read().first().asDict(), folder)
+    else:
+        parts = (F.lit(value).alias(part) for part, value in recipe.items())
+        table.write(spark.sql("SELECT 1").select(*parts))
+
+
+class MentionCache:
+    """The mentions of papers that never change, mined when they are first asked for.
 
-    The table's key is ``paper_id``. Use a new one when the models or the settings change.
+    A row without a mention records that a paper has been mined.
     """
 
-    def __init__(self, table: StoredTable, find_mentions: Step) -> None:
+    def __init__(self, table: AppendedTable, find_mentions: Step) -> None:
         self._table = table
         self._find_mentions = find_mentions
 
-    def mine(self, papers: DataFrame) -> DataFrame:
-        """Mine these papers, replacing whatever was stored for them, and return their mentions."""
-        marks = papers.select("paper_id")
-        found = self._find_mentions(papers).unionByName(marks, allowMissingColumns=True)
-        return self._table.merge(found).where("mention IS NOT NULL")
+    def mentions(self, papers: DataFrame) -> DataFrame:
+        """The mentions of these papers, mining only those that are new to the cache."""
+        new = wanted = measured(papers.select("paper_id"))
+        if self._table.exists():
+            mined = restrict(self._table.read().where("mention IS NULL"), wanted, "paper_id")
+            new = measured(wanted.join(mined, "paper_id", "left_anti"))
+            papers = restrict(papers, new, "paper_id")
+        self._table.append(self._find_mentions(papers).unionByName(new, allowMissingColumns=True))
+        return restrict(self._table.read().where("mention IS NOT NULL"), wanted, "paper_id")
 
-    def stored(self, papers: DataFrame) -> DataFrame:
-        """The stored mentions of these papers."""
-        return self._table.lookup(papers).where("mention IS NOT NULL")
 
-    def mentions(self, papers: DataFrame) -> DataFrame:
-        """The mentions of these papers, mining only those that are new to the store."""
-        if not self._table.exists():
-            return self.mine(papers)
-        known = self._table.lookup(papers)
-        new = papers.join(known.where("mention IS NULL"), "paper_id", "left_anti")
-        return self.mine(new).unionByName(known.where("mention IS NOT NULL"))
+def _compare(recipe: Mapping[str, str], recorded: Mapping[str, str], folder: str) -> None:
+    if differing := [part for part, value in recipe.items() if recorded.get(part) != value]:
+        raise ValueError(f"The mentions in {folder} were made with other {', '.join(differing)}")

@@ -1,254 +1,116 @@
-"""Parquet result tables that can be rewritten or merged into while they are being read."""
+"""Result tables as plain Parquet folders that are written once and never changed.
+
+A folder counts once Spark has marked it complete. A job that stops midway thus leaves a table as
+it was, and a reader is not affected by later writes. Each table has one writer at a time.
+"""
 
 import logging
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nosomine.operators.joins import SaltedFacts, fits_broadcast, join_lookup
-from nosomine.storage import (
-    matching_paths,
-    materialize,
-    output_folder,
-    remove_own_folder,
-    stored_bytes,
-)
-
-BUCKET_BYTES = "spark.nosomine.bucketBytes"
-_DEFAULT_BUCKET_BYTES = 128 << 20
+from nosomine.operators.joins import SaltedFacts, fits_broadcast, measured, row_bound
+from nosomine.storage import matching_paths, materialize, output_folder, remove_own_folder
 
 _log = logging.getLogger(__name__)
 
 
-class _Version(NamedTuple):
-    """A folder named ``NUMBER-KIND``, or ``NUMBER-KIND-N`` if it is cut into ``N`` buckets."""
-
-    number: int
-    kind: str
-    n_buckets: int = 1
-
-    @classmethod
-    def named(cls, name: str) -> "_Version":
-        number, kind, *n_buckets = name.split("-")
-        return cls(int(number), kind, *map(int, n_buckets))
-
-    def folder(self, bucket: int | None = None) -> str:
-        name = f"{self.number:09d}-{self.kind}"
-        if self.n_buckets == 1:
-            return name
-        return f"{name}-{self.n_buckets}" + ("" if bucket is None else f"/bucket={bucket}")
-
-
-_Layout = dict[int, list[_Version]]
-"""For each bucket, its newest full version and the changes after it."""
-
-
 class StoredTable:
-    """A folder of numbered Parquet versions, with one writer at a time.
-
-    A version is either ``full`` or holds the ``changes`` to some keys, so a merge writes only what
-    changed. It counts once Spark has marked it complete: a job that stops midway leaves the table
-    as it was.
-
-    A table that merges make larger than ``spark.nosomine.bucketBytes`` is cut into buckets by a
-    hash of its keys, and cut again whenever it has doubled. A lookup opens only the buckets of its
-    keys, and each bucket is compacted by itself, so neither costs more as the table grows.
+    """Numbered folders, each a whole version of the table. The last complete one is its content.
 
     Args:
         spark: The session that reads the table.
         path: The table's folder.
         keys: Never-null columns by which rows are replaced. A key may have any number of rows.
-        spread_by: The keys that decide a row's bucket, if not all. Every lookup should give them.
-        max_changes: After this many merges into a bucket, it is written in full again.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        spread_by: Sequence[str] = (),
-        max_changes: int = 16,
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._keys = list(keys)
-        self._spread_by = list(spread_by or keys)
-        self._max_changes = max_changes
-        self._schemas: dict[tuple[str, int], StructType] = {}
-        self._written: set[_Version] = set()
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> None:
+        self._spark, self._path, self._keys = spark, path, list(keys)
+        self._written: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(matching_paths(self._spark, f"{self._path}/[0-9]*/_SUCCESS"))
+        return bool(_complete_folders(self._spark, self._path))
+
+    def read(self) -> DataFrame:
+        """The present content."""
+        name = _complete_folders(self._spark, self._path, required=True)[-1]
+        if name in self._written:
+            return self._spark.read.schema(self._written[name]).parquet(self._folder(name))
+        return self._spark.read.parquet(self._folder(name))
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        return self._add_version(rows, "full")
+        taken = matching_paths(self._spark, f"{self._path}/{'[0-9]' * 9}*")
+        name = f"{int(taken[-1].rsplit('/', 1)[1][:9]) + 1 if taken else 1:09d}"
+        stored = _write_folder(rows, self._folder(name))
+        self._written[name] = rows.schema
+        return stored
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace all rows of the keys in ``rows``; keys that are only in ``cleared`` lose theirs.
 
-        Returns ``rows`` as stored. Repeating a merge changes nothing, which makes it safe to retry.
+        The other rows are copied to the next version, so merge in few, large steps. Returns
+        ``rows``, computed. Repeating a merge changes nothing, which makes it safe to retry.
         """
         if not self.exists():
             return self.write(rows)
-        key = f"struct({', '.join(self._keys)}) AS _replaces"
-        changes = rows.selectExpr(key, "struct(*) AS _row")
-        if cleared is not None:
-            changes = changes.unionByName(cleared.selectExpr(key), allowMissingColumns=True)
-        n_buckets = len(self._layout())
-        if n_buckets > 1:
-            changes = changes.withColumn("bucket", self._bucket(n_buckets, "_replaces."))
-        stored = self._add_version(changes, "changes", n_buckets)
-        self._compact()
-        return _new_rows(stored)
-
-    def read(self) -> DataFrame:
-        """The present content. The result is not affected by later writes."""
-        return self._read(self._layout())
+        rows = materialize(rows)
+        keys = rows.select(*self._keys)
+        keys = keys if cleared is None else keys.union(cleared.select(*self._keys))
+        if row_bound(keys := measured(keys.distinct())):
+            self.write(self._joined(keys, "left_anti").unionByName(rows))
+        return rows
 
     def lookup(self, wanted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """The stored rows that agree with some wanted row on the table's keys, or on some of them.
-
-        A small batch of wanted keys filters the scan, so the table is not shuffled.
-        """
-        distinct = materialize(wanted.select(*(keys or self._keys)).distinct())
-        is_small = fits_broadcast(distinct)
-        layout = self._layout()
-        if len(layout) > 1 and self._spread_by and set(self._spread_by) <= set(distinct.columns):
-            touched = distinct.select(self._bucket(len(layout))).distinct().collect()
-            layout = {bucket: layout[bucket] for (bucket,) in touched or [(0,)]}
-
-        def restrict(rows: DataFrame) -> DataFrame:
-            found = join_lookup(rows, distinct, distinct.columns, "left_semi", is_small)
-            return found.select(*rows.columns)
-
-        return self._read(layout, restrict)
+        """The stored rows that agree with some wanted row on the table's keys, or on these."""
+        return self._joined(measured(wanted.select(*(keys or self._keys)).distinct()), "left_semi")
 
     def replaced(self) -> list[str]:
         """The folders that no new reader needs, and that can go once earlier ones are done."""
-        return self._folders(self._replaced())
+        return [self._folder(name) for name in _complete_folders(self._spark, self._path)[:-1]]
 
     def expire(self) -> None:
         """Delete the replaced folders that this very object has written, and no others."""
-        for folder in self._folders(part for part in self._replaced() if part[0] in self._written):
+        for folder in set(self.replaced()) & set(map(self._folder, self._written)):
             remove_own_folder(self._spark, folder)
 
-    def _bucket(self, n_buckets: int, prefix: str = "") -> Column:
-        hashed = F.xxhash64(*(F.col(prefix + key).cast("string") for key in self._spread_by))
-        return F.pmod(hashed, F.lit(n_buckets)).cast("int")
-
-    def _compact(self) -> None:
-        """Write in full the buckets with many changes, or all if the table needs more of them."""
-        layout = self._layout()
-        due = {bucket: own for bucket, own in layout.items() if len(own) > self._max_changes}
-        if not due and len(layout) > 1:
-            return
-        n_buckets, targets = len(layout), sorted(due)
-        size = sum(stored_bytes(self._spark, path) for path in self._folders(_parts(layout)))
-        needed = size / int(self._spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
-        if needed > n_buckets:
-            n_buckets = 2 * math.ceil(needed)
-            due, targets = layout, list(range(n_buckets))
-        if n_buckets > 1:
-            rows = self._read(due).select(F.struct("*"), self._bucket(n_buckets))
-            # A row without content gives each bucket its folder, even one that has become empty.
-            marks = self._spark.range(1).select(F.lit(None), F.explode(F.lit(targets)))
-            self._add_version(rows.union(marks).toDF("_row", "bucket"), "full", n_buckets)
-        elif due:
-            self.write(self._read(due))
-
-    def _read(
-        self, layout: _Layout, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """Each key's rows from the newest version that has the key, after a filter on the keys."""
-        bases = [part for part in _parts(layout) if part[0].kind == "full"]
-        later = [part for part in _parts(layout) if part[0].kind == "changes"]
-        numbered = self._open(bases).selectExpr("*", "_metadata.row_index AS _index")
-        if bases[0][0].n_buckets > 1:
-            numbered = numbered.where("_row IS NOT NULL").select("_row.*", "_index")
-        full = numbered.drop("_index")
-        if not later:
-            return restrict(full)
-
-        number = r"int(regexp_extract(_metadata.file_path, r'.*/(\d+)-changes')) AS _version"
-        changes = self._open(later)
-        keys = changes.schema["_replaces"].dataType.names
-        changes = restrict(changes.selectExpr("_replaces.*", "_row", number))
-        newest = changes.groupBy(*keys).agg(F.expr("max(_version) AS _version"))
-        is_small = fits_broadcast(newest)
-        if is_small:
-            untouched = restrict(full).join(F.broadcast(newest), keys, "left_anti")
-        else:
-            untouched = SaltedFacts(restrict(numbered), keys, "_index").join(newest, "left_anti")
-        if max(map(len, layout.values())) > 2:
-            changes = join_lookup(changes, newest, [*keys, "_version"], "left_semi", is_small)
-        return untouched.select(*full.columns).unionByName(_new_rows(changes))
-
-    def _complete_parts(self) -> list[tuple[_Version, int]]:
-        """Each bucket of each complete version, oldest first."""
-        markers = matching_paths(self._spark, f"{self._path}/[0-9]*/_SUCCESS")
-        complete = {_Version.named(marker.split("/")[-2]) for marker in markers}
-        parts = [(version, 0) for version in complete if version.n_buckets == 1]
-        if len(parts) < len(complete):
-            for folder in matching_paths(self._spark, f"{self._path}/[0-9]*/bucket=*"):
-                name, bucket = folder.rsplit("/", 2)[1], int(folder.rsplit("=", 1)[1])
-                parts.append((_Version.named(name), bucket))
-        return sorted(part for part in parts if part[0] in complete)
-
-    def _layout(self) -> _Layout:
-        parts = self._complete_parts()
-        if not parts:
-            raise FileNotFoundError(f"No table has been written to {self._path}")
-        layout: _Layout = defaultdict(list)
-        for version, bucket in parts:
-            layout[bucket] = [version] if version.kind == "full" else [*layout[bucket], version]
-        return {bucket: layout[bucket] for bucket in range(parts[-1][0].n_buckets)}
-
-    def _replaced(self) -> list[tuple[_Version, int | None]]:
-        """The replaced buckets of versions in use, and the versions that are wholly replaced."""
-        current = set(_parts(self._layout()))
-        in_use = {version for version, _ in current}
-        stale = (part for part in self._complete_parts() if part not in current)
-        return list(dict.fromkeys((v, bucket if v in in_use else None) for v, bucket in stale))
-
-    def _add_version(self, rows: DataFrame, kind: str, n_buckets: int = 1) -> DataFrame:
-        """Write to a number after all earlier ones, finished or not."""
-        taken = matching_paths(self._spark, f"{self._path}/[0-9]*-*")
-        number = _Version.named(taken[-1].rsplit("/", 1)[1]).number + 1 if taken else 1
-        version = _Version(number, kind, n_buckets)
-        writer = rows.write
-        if n_buckets > 1:
-            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-            rows = rows.drop("bucket")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/{version.folder()}")
-        self._written.add(version)
-        self._schemas[kind, n_buckets] = rows.schema
-        return self._open([(version, None)])
-
-    def _folders(self, parts: Iterable[tuple[_Version, int | None]]) -> list[str]:
-        return [f"{self._path}/{version.folder(bucket)}" for version, bucket in parts]
-
-    def _open(self, parts: Sequence[tuple[_Version, int | None]]) -> DataFrame:
-        """Read parts of one kind, without a job to infer the schema if it is known."""
-        schema = self._schemas.get(parts[0][0][1:])
-        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
-        return reader.parquet(*self._folders(parts))
-
-
-def _parts(layout: _Layout) -> list[tuple[_Version, int]]:
-    return [(version, bucket) for bucket, versions in layout.items() for version in versions]
-
-
-def _new_rows(changes: DataFrame) -> DataFrame:
-    return changes.where("_row IS NOT NULL").select("_row.*")
+    def _joined(self, keys: DataFrame, how: str) -> DataFrame:
+        """Few keys filter the scan. Many meet it in a shuffle in which frequent keys are salted."""
+        content = self.read()
+        if fits_broadcast(keys):
+            return content.join(F.broadcast(keys), keys.columns, how).select(*content.columns)
+        numbered = content.selectExpr("*", "_metadata.row_index AS _index")
+        salted = SaltedFacts(numbered, keys.columns, "_index")
+        return salted.join(keys, how).select(*content.columns)
+
+    def _folder(self, name: str) -> str:
+        return f"{self._path}/{name}"
+
+
+class AppendedTable:
+    """A table that only grows, by one folder for each batch. All complete ones are its content."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+
+    def exists(self) -> bool:
+        """Whether any batch has been added."""
+        return bool(_complete_folders(self._spark, self._path))
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        names = _complete_folders(self._spark, self._path, required=True)
+        return self._spark.read.parquet(*(f"{self._path}/{name}" for name in names))
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, unless a batch with this id has been added before."""
+        batch = "rows-" if batch_id is None else f"batch-{batch_id}-"
+        if batch_id is None or not _complete_folders(self._spark, self._path, batch):
+            _write_folder(rows, f"{self._path}/{batch}{uuid.uuid4().hex}")
 
 
 def publish(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
@@ -261,3 +123,17 @@ def report_figures(figures: DataFrame, folder: str, name: str) -> None:
     """Write a summary of a few rows as the table ``name``, and log it."""
     for row in publish(figures, folder, name).collect():
         _log.info("%s: %s", name, row.asDict())
+
+
+def _write_folder(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _complete_folders(
+    spark: SparkSession, path: str, prefix: str = "", required: bool = False
+) -> list[str]:
+    markers = matching_paths(spark, f"{path}/{prefix}*/_SUCCESS")
+    if required and not markers:
+        raise FileNotFoundError(f"No table has been written to {path}")
+    return [marker.split("/")[-2] for marker in markers]

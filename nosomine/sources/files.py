@@ -1,11 +1,8 @@
-"""Readers for delivered files: curated associations, generic terms and bulk article dumps."""
+"""Readers for delivered tables: curated associations and generic terms."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nosomine.sources.records import ARTICLE_FIELDS, ARTICLE_SCHEMA, XML_OPTIONS
 from nosomine.sources.tables import require_columns
-from nosomine.storage import qualified_path
 
 # The columns of the curated table, and the headers under which a file may have them.
 _CURATED_HEADERS = {
@@ -48,44 +45,6 @@ def read_generic_terms_file(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr("Name AS term").where("term != ''").distinct()
 
 
-def read_article_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read XML files of many articles each, giving a row for every version of a paper.
-
-    Returns ``paper_id``, ``title``, ``abstract`` (the first section) and ``n_sections``. Articles
-    without an id are skipped. A damaged file fails the job rather than lose the rest of its papers.
-    """
-    versions = _dumped_articles(spark, path)
-    return versions.selectExpr("paper_id", "title", "abstract", "size(sections) AS n_sections")
-
-
-def read_current_articles(spark: SparkSession, path: str) -> DataFrame:
-    """Each paper's last version in a dump, by file name and then position in the file.
-
-    Returns ``paper_id``, ``title``, ``abstract`` and ``source_file``, the path below the folder.
-    """
-    depth = sum(map(bool, qualified_path(spark, path).split("/")))
-    # One task reads a file from start to end, so serial numbers rise with the position in it.
-    versions = _dumped_articles(
-        spark, path, "_metadata.file_path AS file", "monotonically_increasing_id() AS serial"
-    )
-    below = f"regexp_replace(last.file, '^([^/]+/+){{1,{depth}}}', '') AS source_file"
-    return (
-        versions.groupBy("paper_id")
-        .agg(F.expr("max(struct(file, serial, title, abstract)) AS last"))
-        .selectExpr("paper_id", "last.title", "last.abstract", below)
-    )
-
-
-def _dumped_articles(spark: SparkSession, path: str, *extra: str) -> DataFrame:
-    return (
-        spark.read.schema(ARTICLE_SCHEMA)
-        .options(**XML_OPTIONS, rowTag="PubmedArticle", mode="FAILFAST", recursiveFileLookup=True)
-        .xml(path)
-        .selectExpr(*ARTICLE_FIELDS, *extra)
-        .where("paper_id != ''")
-    )
-
-
 def _read_delimited(spark: SparkSession, path: str, separator: str, quoted: bool) -> DataFrame:
     """Read all columns as text. A schema would bind by position, so the header is used instead."""
     dialect = {"escape": '"', "multiLine": True} if quoted else {"quote": ""}

@@ -1,42 +1,21 @@
 """Parse the fetch logs, whose ``body`` is a service's reply as an XML document.
 
 Each parser keeps every record and adds its fields and a ``reason``: null if the record is usable,
-else ``empty``, ``malformed``, ``no_record`` or ``no_id``. A damaged body does not stop a job.
+else ``empty``, ``malformed``, ``no_record`` or ``no_id``. A damaged body does not stop a job. One
+run of Spark's XML parser gives both the verdict and the fields, so the two cannot disagree.
 """
 
-from xml.etree import ElementTree
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "unparsed"}
 
-_GENE_SCHEMA = """
-    `Entrezgene_track-info` struct<`Gene-track` struct<`Gene-track_geneid` array<string>>>,
-    Entrezgene_source struct<BioSource struct<BioSource_org struct<
-        `Org-ref` struct<`Org-ref_taxname` string>>>>,
-    Entrezgene_properties struct<`Gene-commentary` array<struct<
-        `Gene-commentary_label` string,
-        `Gene-commentary_properties` struct<`Gene-commentary` array<struct<
-            `Gene-commentary_label` string, `Gene-commentary_text` string>>>>>>"""
-
-_LINK_SCHEMA = "IdList array<struct<Id array<string>>>"
-
-# Titles and sections are declared as strings, which keeps inline markup such as <i> in the text.
-ARTICLE_SCHEMA = """
-    MedlineCitation struct<
-        PMID array<string>,
-        Article struct<ArticleTitle string, Abstract struct<AbstractText array<string>>>>"""
-
-ARTICLE_FIELDS = (
-    "get(MedlineCitation.PMID, 0) AS paper_id",
-    "coalesce(MedlineCitation.Article.ArticleTitle, '') AS title",
-    "coalesce(get(MedlineCitation.Article.Abstract.AbstractText, 0), '') AS abstract",
-    "coalesce(MedlineCitation.Article.Abstract.AbstractText, array()) AS sections",
-)
-
-_NOT_A_TAG = r"[^<]++ | <!--.*?--> | <!\[CDATA\[.*?\]\]> | <!DOCTYPE [^\[>]*+ \[.*?\]\s*> | <[?!]"
+# Text, a comment, character data, a processing instruction or a document type, each complete.
+_NOT_A_TAG = r"""[^<]++ | <!--.*?--> | <!\[CDATA\[.*?\]\]> | <\?.*?\?>
+    | <!DOCTYPE [^\[>]*+ (?: \[.*?\]\s* )? >"""
 
 # Spark's parser stops at the end of the root element, so what follows it is checked separately.
 _ENDS_WITH_ROOT = rf"""(?sx)
@@ -47,41 +26,133 @@ _ENDS_WITH_ROOT = rf"""(?sx)
 """
 
 
-def parse_genes(records: DataFrame) -> DataFrame:
-    """Add ``gene_id``, ``symbol``, ``full_name`` and ``taxonomy``.
+@dataclass(frozen=True)
+class Layout:
+    """How one kind of record is written in XML.
 
-    The last official symbol and name count. Missing ones are empty; a missing species is one space.
+    Attributes:
+        element: The name of the element that holds a record.
+        schema: The parts of that element which are read.
+        fields: SQL for each field of a record by name, the id first.
+        prepare: Rewrites XML so that it parses faster, and is well-formed only if it was before.
     """
+
+    element: str
+    schema: str
+    fields: dict[str, str]
+    prepare: Callable[[Column], Column] = lambda xml: xml
+
+    @property
+    def id_field(self) -> str:
+        """The field that names the subject of a record."""
+        return next(iter(self.fields))
+
+    @property
+    def selection(self) -> list[str]:
+        """The fields as items of a SELECT."""
+        return [f"{value} AS {name}" for name, value in self.fields.items()]
+
+    def below_root(self, xml: Column) -> Column:
+        """The list of elements directly below the root, and the text if it is ``unparsed``."""
+        schema = f"{self.element} array<struct<{self.schema}>>, unparsed string"
+        return F.from_xml(self.prepare(xml), schema, XML_OPTIONS)
+
+    def from_first(self, xml: Column) -> Column:
+        """The text from the first element or unfinished markup on; null if there is neither."""
+        before = rf"(?sx) \A (?: {_NOT_A_TAG} | <(?! [?!] | {self.element} [\s/>] ) )*+"
+        return F.nullif(F.regexp_replace(xml, before, ""), F.lit(""))
+
+
+def _official(label: str) -> str:
+    """The text of a gene's last nomenclature entry with this label."""
     names = """flatten(transform(
         filter(Entrezgene_properties.`Gene-commentary`,
                entry -> entry.`Gene-commentary_label` = 'Nomenclature'),
         entry -> coalesce(entry.`Gene-commentary_properties`.`Gene-commentary`, array())))"""
+    labelled = f"filter({names}, name -> name.`Gene-commentary_label` = '{label}')"
+    return f"coalesce(try_element_at({labelled}, -1).`Gene-commentary_text`, '')"
 
-    def official(label: str) -> str:
-        labelled = f"filter({names}, name -> name.`Gene-commentary_label` = '{label}')"
-        return f"coalesce(try_element_at({labelled}, -1).`Gene-commentary_text`, '')"
 
-    species = "Entrezgene_source.BioSource.BioSource_org.`Org-ref`.`Org-ref_taxname`"
-    fields = (
-        "get(`Entrezgene_track-info`.`Gene-track`.`Gene-track_geneid`, 0) AS gene_id",
-        f"{official('Official Symbol')} AS symbol",
-        f"{official('Official Full Name')} AS full_name",
-        f"coalesce({species}, ' ') AS taxonomy",
-    )
-    return _parse(records, "Entrezgene", _GENE_SCHEMA, fields, "gene_id")
+def _nest_links(xml: Column) -> Column:
+    """Wrap each run of up to 256 ``Link`` elements as the ``_run`` of a single one.
+
+    Spark's parser copies a list for each element that it adds, which is quadratic for the papers of
+    a well-studied gene. Two levels of short lists avoid that. A link that is left unwrapped keeps
+    its place among the wrappers, so it is the parser alone that decides what the links are.
+    """
+    attributes = r"""(?: \s (?: [^<>/"']++ | "[^"]*+" | '[^']*+' )*+ )?"""
+    link = rf"<Link {attributes} > (?: {_NOT_A_TAG} | <(?! /?Link[\s/>] ) )*+ </Link\s*>"
+    others = rf"(?: {_NOT_A_TAG} | (?! {link} ) < )*+"
+    run = rf"(?: {link} (?: {_NOT_A_TAG} )*+ ){{1,256}}+"
+    return F.regexp_replace(xml, rf"(?sx) \G ({others}) ({run})", "$1<Link><_run>$2</_run></Link>")
+
+
+GENES = Layout(
+    "Entrezgene",
+    """`Entrezgene_track-info` struct<`Gene-track` struct<`Gene-track_geneid` array<string>>>,
+    Entrezgene_source struct<BioSource struct<BioSource_org struct<
+        `Org-ref` struct<`Org-ref_taxname` string>>>>,
+    Entrezgene_properties struct<`Gene-commentary` array<struct<
+        `Gene-commentary_label` string,
+        `Gene-commentary_properties` struct<`Gene-commentary` array<struct<
+            `Gene-commentary_label` string, `Gene-commentary_text` string>>>>>>""",
+    {
+        "gene_id": "get(`Entrezgene_track-info`.`Gene-track`.`Gene-track_geneid`, 0)",
+        "symbol": _official("Official Symbol"),
+        "full_name": _official("Official Full Name"),
+        "taxonomy": (
+            "coalesce(Entrezgene_source.BioSource.BioSource_org.`Org-ref`.`Org-ref_taxname`, ' ')"
+        ),
+    },
+)
+
+LINKS = Layout(
+    "LinkSet",
+    """IdList array<struct<Id array<string>>>,
+    LinkSetDb array<struct<Link array<struct<
+        Id array<string>, _run struct<Link array<struct<Id array<string>>>>>>>>""",
+    {
+        "gene_id": "get(flatten(array_compact(IdList.Id)), 0)",
+        "paper_ids": """coalesce(filter(
+            flatten(array_compact(transform(
+                get(LinkSetDb, 0).Link,
+                link -> coalesce(flatten(array_compact(link._run.Link.Id)), link.Id)))),
+            id -> id != ''), array())""",
+    },
+    _nest_links,
+)
+
+# Titles and sections are declared as strings, which keeps inline markup such as <i> in the text.
+ARTICLES = Layout(
+    "PubmedArticle",
+    """MedlineCitation struct<
+        PMID array<string>,
+        Article struct<ArticleTitle string, Abstract struct<AbstractText array<string>>>>""",
+    {
+        "paper_id": "get(MedlineCitation.PMID, 0)",
+        "title": "coalesce(MedlineCitation.Article.ArticleTitle, '')",
+        "abstract": "coalesce(get(MedlineCitation.Article.Abstract.AbstractText, 0), '')",
+        "sections": "coalesce(MedlineCitation.Article.Abstract.AbstractText, array())",
+    },
+)
+
+
+def parse_genes(records: DataFrame) -> DataFrame:
+    """Add ``gene_id``, ``symbol``, ``full_name`` and ``taxonomy``.
+
+    The last official symbol and name count. Missing ones are empty; a missing species is one space.
+    """
+    return _parse(records, GENES)
 
 
 def parse_links(records: DataFrame) -> DataFrame:
     """Add ``gene_id`` and ``paper_ids``: the first link set, most relevant paper first."""
-    fields = ("get(flatten(array_compact(IdList.Id)), 0) AS gene_id",)
-    parsed = _parse(records, "LinkSet", _LINK_SCHEMA, fields, "gene_id")
-    linked_ids = F.arrow_udf(_linked_ids, "array<string>").asNondeterministic()
-    return parsed.withColumn("paper_ids", linked_ids(F.expr("IF(reason IS NULL, body, '')")))
+    return _parse(records, LINKS)
 
 
 def parse_articles(records: DataFrame) -> DataFrame:
     """Add ``paper_id``, ``title``, all abstract ``sections`` and the first as ``abstract``."""
-    return _parse(records, "PubmedArticle", ARTICLE_SCHEMA, ARTICLE_FIELDS, "paper_id")
+    return _parse(records, ARTICLES)
 
 
 PARSERS = {"gene": parse_genes, "link": parse_links, "article": parse_articles}
@@ -102,45 +173,24 @@ def usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("body", "reason")
 
 
-def _linked_ids(bodies: pa.Array) -> pa.Array:
-    """The ids of each first link set. Spark's reader takes quadratic time for such long lists."""
-
-    def ids_of(body: str) -> list[str]:
-        try:
-            elements = ElementTree.fromstring(body).iter()
-        except ElementTree.ParseError:
-            return []
-        link_set = next((one for one in elements if one.tag.split("}")[-1] == "LinkSet"), None)
-        first = None if link_set is None else link_set.find("{*}LinkSetDb")
-        ids = [] if first is None else first.findall("{*}Link/{*}Id")
-        return [text for one in ids if (text := "".join(one.itertext()))]
-
-    return pa.array(map(ids_of, bodies.to_pylist()), pa.list_(pa.string()))
-
-
-def _parse(
-    records: DataFrame, element: str, schema: str, fields: tuple[str, ...], id_field: str
-) -> DataFrame:
-    """Read ``fields`` from the first ``element`` of each body, which is usually below the root."""
-    log = ("record_id", "fetched_at", "body")
-    reply = F.from_xml("body", f"{element} array<struct<{schema}>>, unparsed string", XML_OPTIONS)
-    before = rf"(?sx) \A (?: {_NOT_A_TAG} | <(?! {element} [\s/>] ) )*+"
-    from_there = F.expr(f"nullif(regexp_replace(body, r'{before}', ''), '')")
-    elsewhere = F.when(F.expr("unparsed IS NULL"), F.from_xml(from_there, schema, XML_OPTIONS))
-    found = F.coalesce(F.expr(f"get({element}, 0)"), elsewhere)
+def _parse(records: DataFrame, layout: Layout) -> DataFrame:
+    """Read the first record of each body, which is usually below the root."""
+    log, body = ("record_id", "fetched_at", "body"), F.col("body")
+    elsewhere = F.from_xml(layout.prepare(layout.from_first(body)), layout.schema, XML_OPTIONS)
+    found = F.coalesce(F.get(layout.element, 0), F.when(F.expr("unparsed IS NULL"), elsewhere))
     # Behind a generator, a parse is not copied into every filter that reads one of its fields.
     return (
-        records.select(*log, F.inline_outer(F.array(reply)))
+        records.select(*log, F.inline_outer(F.array(layout.below_root(body))))
         .select(*log, "unparsed", F.explode_outer(F.array(found)).alias("found"))
         .select("*", "found.*")
-        .selectExpr(*log, "unparsed", "found", *fields)
+        .selectExpr(*log, "unparsed", "found", *layout.selection)
         .selectExpr(
             "* EXCEPT (unparsed, found)",
             rf"""CASE WHEN body IS NULL OR NOT body RLIKE r'(?U)\S' THEN 'empty'
                       WHEN unparsed IS NOT NULL OR NOT body RLIKE r'{_ENDS_WITH_ROOT}'
                           THEN 'malformed'
                       WHEN found IS NULL THEN 'no_record'
-                      WHEN coalesce({id_field}, '') = '' THEN 'no_id'
+                      WHEN coalesce({layout.id_field}, '') = '' THEN 'no_id'
                  END AS reason""",
         )
     )

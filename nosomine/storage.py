@@ -58,10 +58,27 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(path) or [])
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of all files below a path."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def file_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob, also those that Spark's readers would hide."""
+    file_system, path = _resolve(spark, folder)
+    accepts = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [found.getPath().getName() for found in file_system.listStatus(path, accepts)]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one small file to a new path, through the driver."""
+    places = *_resolve(spark, source), *_resolve(spark, target)
+    configuration = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, configuration)
+
+
+def put_in_place(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a file that the caller has just written its final name, overwriting an earlier one."""
+    hadoop, (file_system, source) = spark._jvm.org.apache.hadoop.fs, _resolve(spark, draft)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(source, hadoop.Path(target), options)
 
 
 def remove_own_folder(spark: SparkSession, location: str) -> None:

@@ -1,7 +1,7 @@
 """Jobs that keep results current while rows arrive.
 
-Rows count however late they come, so no watermark could ever release state. State is therefore
-kept in stored tables rather than in executors, and each micro-batch is an ordinary batch job with
-partial aggregation and skew-safe joins. Every update can be repeated, so a stream that stops at
-any point resumes without losing or doubling rows.
+Copies are dropped, streams joined and running minima kept by Spark's own stateful operators. They
+have no watermark, since rows count however late they come. Each batch then adds a folder to a
+table or is merged into one. Both can be repeated, so a stream that stops at any point resumes
+without losing or doubling rows.
 """

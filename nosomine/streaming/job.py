@@ -1,25 +1,33 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nosomine.operators.literature import linked_papers
 from nosomine.plans.corpus import Corpus
-from nosomine.sinks.mentions import MentionStore
-from nosomine.sinks.tables import StoredTable
+from nosomine.sinks.mentions import MentionCache, keep_recipe
+from nosomine.sinks.tables import AppendedTable, StoredTable
 from nosomine.sources.tables import stream_table
-from nosomine.storage import output_folder
+from nosomine.storage import materialize, output_folder
 
 
 class StreamJob(ABC):
     """Follows input tables of a corpus and maintains a result in a folder of its own.
 
     A new job on the same folder goes on where the last one stopped.
+
+    Attributes:
+        output_mode: Which rows of the source make up a batch.
+        is_stateful: Whether the source has state, so that each batch must be computed just once.
+        mines: Whether the result depends on the word tables, which must then stay the same.
     """
 
+    output_mode = "append"
+    is_stateful = False
+    mines = True
+
     def __init__(
         self, corpus: Corpus, output_dir: str | None = None, files_per_batch: int = 1000
     ) -> None:
@@ -50,11 +58,14 @@ class StreamJob(ABC):
         def process(batch: DataFrame, batch_id: int) -> None:
             if expire:
                 self.expire()
-            self.update(batch, batch_id)
+            self.update(materialize(batch) if self.is_stateful else batch, batch_id)
 
+        if self.mines:
+            keep_recipe(self.corpus.spark, self.corpus.recipe, self.folder)
         return (
             self.source()
-            .writeStream.foreachBatch(process)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -72,21 +83,24 @@ class StreamJob(ABC):
 
     def expire(self) -> None:
         """Delete the replaced versions that this job wrote. Call it while no batch is running."""
-        for table in filter(StoredTable.exists, self._tables.values()):
+        for table in self._tables.values():
             table.expire()
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.corpus.spark, self.corpus.folder, name, self._files_per_batch)
 
-    def table(self, name: str, *keys: str, spread_by: Sequence[str] = ()) -> StoredTable:
-        """A table in the job's folder."""
-        opened = StoredTable(self.corpus.spark, f"{self.folder}/{name}", keys, spread_by)
+    def table(self, name: str, *keys: str) -> StoredTable:
+        """A table in the job's folder whose rows are replaced by key."""
+        opened = StoredTable(self.corpus.spark, f"{self.folder}/{name}", keys)
         return self._tables.setdefault((name, keys), opened)
 
+    def log(self, name: str) -> AppendedTable:
+        """A table in the job's folder to which each batch adds rows."""
+        return AppendedTable(self.corpus.spark, f"{self.folder}/{name}")
+
     def mentions_of(self, papers: DataFrame) -> DataFrame:
         """The mentions of static papers: from the settings' store, or mined when first needed."""
         if self.corpus.stored_mentions is not None:
             return linked_papers(self.corpus.stored_mentions, papers)
-        mined = MentionStore(self.table("mentions", "paper_id"), self.corpus.miner.mentions)
-        return mined.mentions(papers)
+        return MentionCache(self.log("mentions"), self.corpus.miner.mentions).mentions(papers)

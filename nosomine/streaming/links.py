@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosomine.operators.evidence import FINDING, unconfirmed
-from nosomine.operators.joins import join_lookup
+from nosomine.operators.joins import join_lookup, measured
 from nosomine.operators.literature import linked_papers
 from nosomine.operators.ranking import top_per_group
 from nosomine.plans.study import Study
@@ -46,27 +46,31 @@ class CandidateLists(StreamJob):
 class NovelAlerts(StreamJob):
     """An alert for each uncurated finding, dated by the link to its second supporting paper.
 
-    A late link with an earlier time corrects the alert. Only findings with new support are
-    recomputed.
+    A streaming aggregation keeps each link's earliest time, so a late link with an earlier one
+    corrects the alert. Only findings whose links are in the batch are recomputed.
     """
 
+    output_mode = "update"
+    is_stateful = True
+
     @cached_property
     def _support(self) -> StoredTable:
-        return self.table("support", *FINDING, "paper_id", spread_by=FINDING)
+        return self.table("support", "gene_id", "paper_id")
 
     @cached_property
     def _alerts(self) -> StoredTable:
         return self.table("alerts", *FINDING)
 
     def source(self) -> DataFrame:
-        return self.stream("gene_links").where("linked_at IS NOT NULL").drop("link_rank")
+        dated = self.stream("gene_links").where("linked_at IS NOT NULL")
+        return dated.groupBy("gene_id", "paper_id").agg(F.expr("min(linked_at) AS linked_at"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         corpus = self.corpus
-        links = materialize(_earliest(batch, "gene_id", "paper_id"))
-        mentions = self.mentions_of(linked_papers(corpus.papers, links))
+        mentions = self.mentions_of(linked_papers(corpus.papers, batch))
         diseases = corpus.generic_terms.diseases_per_paper(mentions).drop("n_mentions")
-        support = self._add_support(join_lookup(links, materialize(diseases), ["paper_id"]))
+        arrived = self._support.merge(join_lookup(batch, measured(diseases), ["paper_id"]))
+        support = self._support.lookup(arrived, FINDING)
 
         second = top_per_group(support, FINDING, ["linked_at", "paper_id"], 2).where("place = 2")
         counts = support.groupBy(*FINDING).agg(F.expr("count(*) AS n_papers")).where("n_papers > 1")
@@ -79,16 +83,3 @@ class NovelAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self._alerts.read()
-
-    def _add_support(self, arrived: DataFrame) -> DataFrame:
-        """Store new supporting papers, and return all papers of the findings that they support."""
-        if not self._support.exists():
-            return self._support.write(arrived)
-        arrived = materialize(arrived)
-        known = arrived.unionByName(self._support.lookup(arrived))
-        self._support.merge(_earliest(known, *FINDING, "paper_id"))
-        return self._support.lookup(arrived, FINDING)
-
-
-def _earliest(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr("min(linked_at) AS linked_at"))

@@ -5,9 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import join_by_paper, join_lookup, use_all_cores
+from nosomine.operators.joins import join_by_paper, use_all_cores
 from nosomine.operators.ranking import latest_per_key
-from nosomine.operators.text import conform_papers
+from nosomine.operators.text import paper_fields
 from nosomine.sinks.tables import StoredTable
 from nosomine.sources.records import keep_rejected_bodies, parse_articles, rejected, usable
 from nosomine.storage import materialize
@@ -30,7 +30,7 @@ class ArticleMentions(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_articles(use_all_cores(batch, "record_id")).drop("sections")
         parsed = materialize(keep_rejected_bodies(parsed))
-        self.table("quarantine", "record_id").merge(rejected(parsed))
+        self.log("quarantine").append(rejected(parsed), batch_id)
 
         articles = latest_per_key(usable(parsed), "paper_id")
         if self._mentions.exists():
@@ -53,32 +53,26 @@ class WeeklyDiseases(StreamJob):
     A total remembers the last batch that added to it, so a repeated batch adds nothing.
     """
 
+    is_stateful = True
+
     @cached_property
     def _totals(self) -> StoredTable:
         return self.table("weekly_diseases", "week_start", "disease")
 
-    @cached_property
-    def _counted(self) -> StoredTable:
-        return self.table("counted_papers", "paper_id")
-
     def source(self) -> DataFrame:
-        return self.stream("papers").selectExpr(
-            "paper_id", "title", "abstract", "trunc(date(loaded_at), 'week') AS week_start"
-        )
+        week = F.expr("trunc(date(loaded_at), 'week')")
+        papers = paper_fields(self.stream("papers").withColumn("week_start", week), "week_start")
+        return papers.dropDuplicates(["paper_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        papers = conform_papers(batch, "week_start")
-        if self._counted.exists():
-            papers = materialize(papers.join(self._counted.lookup(papers), "paper_id", "left_anti"))
         totals = (
-            join_by_paper(self.corpus.diseases_in(papers), papers.select("paper_id", "week_start"))
+            join_by_paper(self.corpus.diseases_in(batch), batch.select("paper_id", "week_start"))
             .groupBy("week_start", "disease")
             .agg(F.expr("count(*) AS n_papers"), F.expr("sum(n_mentions) AS n_mentions"))
         )
         if self._totals.exists():
             totals = self._plus_stored(materialize(totals), batch_id)
         self._totals.merge(totals.selectExpr("*", f"{batch_id}L AS last_batch"))
-        self._counted.merge(papers.select("paper_id"))
 
     def result(self) -> DataFrame:
         return self._totals.read().drop("last_batch")
@@ -100,52 +94,37 @@ class WeeklyDiseases(StreamJob):
 class FreshGenePapers(StreamJob):
     """The papers that were linked to a gene close to the time they were loaded.
 
-    Either side may come first: a link waits in a table until its paper has arrived.
+    Either side may come first, and waits for the other in the state of a stream-stream join. The
+    links of a paper are salted over several keys, and the paper is copied to each of them.
     """
 
+    is_stateful = True
+    mines = False
     max_gap_hours = 720
 
-    @cached_property
-    def _papers(self) -> StoredTable:
-        return self.table("loaded_papers", "paper_id")
-
-    @cached_property
-    def _waiting(self) -> StoredTable:
-        link = "gene_id", "paper_id", "linked_at"
-        return self.table("waiting_links", *link, spread_by=["paper_id"])
-
-    @cached_property
-    def _pairs(self) -> StoredTable:
-        return self.table("fresh_papers", "gene_id", "paper_id")
+    # State is kept by slice, so this must not change while an output folder is in use.
+    n_slices = 8
 
     def source(self) -> DataFrame:
-        links = self.stream("gene_links").select("gene_id", "paper_id", "linked_at")
-        papers = self.stream("papers").selectExpr(
-            "paper_id", "coalesce(title, '') AS title", "loaded_at"
+        links = self.stream("gene_links").where("linked_at IS NOT NULL").drop("link_rank")
+        links = links.selectExpr("*", f"pmod(hash(gene_id, linked_at), {self.n_slices}) AS slice")
+        papers = (
+            self.stream("papers")
+            .selectExpr("paper_id", "coalesce(title, '') AS title", "loaded_at")
+            .dropDuplicates(["paper_id"])
+            .selectExpr("*", f"explode(sequence(0, {self.n_slices - 1})) AS slice")
         )
-        # One stream for both sides, so a single checkpoint records the progress of each.
-        return links.unionByName(papers, allowMissingColumns=True)
+        is_fresh = f"abs(linked_at - loaded_at) <= INTERVAL {self.max_gap_hours} HOURS"
+        return links.join(papers, ["paper_id", "slice"]).where(is_fresh)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        papers = batch.where("loaded_at IS NOT NULL").select("paper_id", "title", "loaded_at")
-        self._papers.merge(papers.distinct())
-
-        link = ["gene_id", "paper_id", "linked_at"]
-        links = batch.where("linked_at IS NOT NULL").select(*link)
-        released = None
-        if self._waiting.exists():
-            released = self._waiting.lookup(papers, ["paper_id"])
-            links = links.unionByName(released)
-        links = materialize(links.distinct())
-        joined = materialize(join_lookup(links, self._papers.lookup(links), ["paper_id"], "left"))
-
-        is_fresh = f"abs(linked_at - loaded_at) <= INTERVAL {self.max_gap_hours} HOURS"
-        fresh = joined.where(is_fresh).select(*link, "title")
-        if self._pairs.exists():
-            fresh = fresh.unionByName(self._pairs.lookup(fresh))
-        earliest = F.expr("min(linked_at) AS linked_at")
-        self._pairs.merge(fresh.groupBy("gene_id", "paper_id", "title").agg(earliest))
-        self._waiting.merge(joined.where("loaded_at IS NULL").select(*link), cleared=released)
+        self.log("announcements").append(_earliest_links(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self._pairs.read().select("gene_id", "paper_id", "linked_at", "title")
+        """Each pair once. A pair that is linked again is announced again in its batch."""
+        return _earliest_links(self.log("announcements").read())
+
+
+def _earliest_links(pairs: DataFrame) -> DataFrame:
+    earliest = pairs.groupBy("gene_id", "paper_id", "title").agg(F.expr("min(linked_at) AS first"))
+    return earliest.selectExpr("gene_id", "paper_id", "first AS linked_at", "title")

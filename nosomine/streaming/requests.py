@@ -1,32 +1,26 @@
 """Answer gene requests as they arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from nosomine.operators.genes import requested_ids
-from nosomine.operators.joins import join_lookup
+from nosomine.operators.joins import join_lookup, measured
 from nosomine.plans.study import Study
-from nosomine.sinks.tables import StoredTable
-from nosomine.storage import materialize
 from nosomine.streaming.job import StreamJob
 
 
 class RequestReports(StreamJob):
     """One report row per request, however often it is delivered. A bad id gets a row as well."""
 
-    @cached_property
-    def _answers(self) -> StoredTable:
-        return self.table("answers", "request_id")
+    is_stateful = True
 
     def source(self) -> DataFrame:
-        return self.stream("gene_requests").select("request_id", "gene_id")
+        return self.stream("gene_requests").drop("requested_at").dropDuplicates(["request_id"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         study = Study(self.corpus, requested_ids(batch), find_mentions=self.mentions_of)
-        answers = join_lookup(batch.distinct(), materialize(study.report), ["gene_id"], "left")
+        answers = join_lookup(batch, measured(study.report), ["gene_id"], "left")
         without_id = {"status": "unknown_gene", "n_candidates": 0, "n_matches": 0}
-        self._answers.merge(answers.fillna(without_id))
+        self.log("answers").append(answers.fillna(without_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self._answers.read().selectExpr("request_id", "* EXCEPT (request_id)")
+        return self.log("answers").read().selectExpr("request_id", "* EXCEPT (request_id)")

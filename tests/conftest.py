@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 
 from nosomine.operators.joins import BROADCAST_BYTES, SLICE_ROWS, TILE_ROWS
 from nosomine.session import build_session
-from nosomine.sinks.tables import BUCKET_BYTES
 from tests import small_corpus
 from tests.expected import Expected
 from tests.side_by_side import start_tests
@@ -43,7 +42,6 @@ def crowded_spark(spark: SparkSession) -> SparkSession:
     session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set(SLICE_ROWS, "2")
     session.conf.set(TILE_ROWS, "2")
-    session.conf.set(BUCKET_BYTES, "2000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "0")

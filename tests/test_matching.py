@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nosomine.functions.subsequence import subsequence_lengths
-from nosomine.operators.matching import score_within
+from nosomine.operators.matching import fuzzy_semi_join, score_within, settle_by_words
 from nosomine.operators.name_search import (
     band_meetings,
     close_spellings,
@@ -87,6 +87,34 @@ def test_signatures_and_tiles_lose_no_pair(crowded_spark, all_scores, threshold)
     assert_same_rows(scored.collect(), wanted)
 
 
+@pytest.mark.parametrize("threshold", [1, 63, 80, 100])
+def test_the_semi_join_equals_brute_force(crowded_spark, all_scores, threshold):
+    diseases = of_gene(crowded_spark, "disease", hot=[*DISEASES, None], other=["tumor"])
+    names = of_gene(crowded_spark, "disease_name", hot=[*NAMES[::6], None], another=["tumor"])
+    wanted = {("hot", a) for a, b, score in all_scores if b in NAMES[::6] and score >= threshold}
+    assert_same_rows(fuzzy_semi_join(diseases, names, ["gene_id"], threshold).collect(), wanted)
+
+
+@pytest.mark.parametrize("threshold", [62, 63, 87, 88])
+def test_shared_words_round_half_a_point_like_the_score(spark, threshold):
+    # Five of 11 characters give 62.5, and seven of 9 give 87.5.
+    pairs = [("aaaaa bbbbb", "aaaaa " + "c" * 40), ("aaaaaaa b", "aaaaaaa " + "c" * 40), ("", "")]
+    rows = spark.createDataFrame(pairs, "disease string, disease_name string")
+    rows = rows.selectExpr("*", "disease AS pair")
+    found = fuzzy_semi_join(rows.drop("disease_name"), rows.drop("disease"), ["pair"], threshold)
+    wanted = [(a, a) for a, b in pairs if token_set_score(a, b) >= threshold]
+    assert_same_rows(found.collect(), wanted)
+
+
+def test_a_row_that_shared_words_settle_never_reaches_python(either_spark):
+    diseases = of_gene(either_spark, "disease", a=["lung tumor", "sarcoma", "flu"])
+    near = [f"lung{letter} tumour" for letter in "abcdefgh"]
+    names = of_gene(either_spark, "disease_name", a=[*near, "Tumor", "sarcomas"])
+    settled, open_pairs = settle_by_words(diseases, names, ["gene_id"], 80)
+    assert set(settled.collect()) == {("a", "lung tumor")}
+    assert open_pairs.select("disease", "form_b").collect() == [("sarcoma", "sarcomas")]
+
+
 @pytest.mark.parametrize("threshold", [60, 80, 93])
 def test_the_indexed_search_loses_no_pair(spark, all_scores, threshold):
     diseases, names = of_gene(spark, "disease", a=DISEASES), of_gene(spark, "disease_name", b=NAMES)

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from nosomine import Settings
 from nosomine.plans import maintenance
 from nosomine.plans.corpus import Corpus
-from nosomine.sinks.tables import StoredTable
+from nosomine.sinks.tables import AppendedTable, StoredTable
 from nosomine.streaming.links import CandidateLists, NovelAlerts
 from nosomine.streaming.papers import ArticleMentions, FreshGenePapers, WeeklyDiseases
 from nosomine.streaming.requests import RequestReports
 from tests import small_corpus
+from tests.expected import assert_same_rows
 
 # Each stream's job, its input tables in order of arrival, and the table after whose write it stops.
 STREAMS = {
@@ -20,7 +21,7 @@ STREAMS = {
     "stream_article_mentions": (ArticleMentions, ["article_records"] * 3, "article_mentions"),
     "stream_candidate_lists": (CandidateLists, ["gene_links"] * 2, "chosen_links"),
     "stream_weekly_diseases": (WeeklyDiseases, ["papers"] * 2, "weekly_diseases"),
-    "stream_fresh_gene_papers": (FreshGenePapers, ["gene_links", "papers"] * 2, "fresh_papers"),
+    "stream_fresh_gene_papers": (FreshGenePapers, ["gene_links", "papers"] * 2, "announcements"),
     "stream_novel_alerts": (NovelAlerts, ["gene_links"] * 2, "support"),
 }
 
@@ -31,11 +32,21 @@ class StopsAfterMerge(StoredTable):
         raise RuntimeError("made-up power cut")
 
 
+class StopsAfterAppend(AppendedTable):
+    def append(self, rows, batch_id=None):
+        super().append(rows, batch_id)
+        raise RuntimeError("made-up power cut")
+
+
 def stopping(job_type, fatal_table):
     class Stopping(job_type):
-        def table(self, name, *keys, spread_by=()):
+        def table(self, name, *keys):
             kind = StopsAfterMerge if name == fatal_table else StoredTable
-            return kind(self.corpus.spark, f"{self.folder}/{name}", keys, spread_by)
+            return kind(self.corpus.spark, f"{self.folder}/{name}", keys)
+
+        def log(self, name):
+            kind = StopsAfterAppend if name == fatal_table else AppendedTable
+            return kind(self.corpus.spark, f"{self.folder}/{name}")
 
     return Stopping
 
@@ -66,17 +77,37 @@ def test_a_stream_without_any_file_has_an_empty_result(spark, tmp_path, name):
     assert job_type(Corpus(spark, str(tmp_path))).catch_up().collect() == []
 
 
-def test_a_stream_with_its_state_in_buckets(crowded_spark, small, tmp_path):
+def test_links_wait_in_the_state_of_a_join_for_their_papers(crowded_spark, small, tmp_path):
     inputs = small_corpus.write(tmp_path / "in", papers=[])
     job = FreshGenePapers(Corpus(crowded_spark, inputs), f"{tmp_path}/out")
     for start in range(3):
         small_corpus.add_file(tmp_path / "in", "papers", small_corpus.TABLES["papers"][start::3])
-        job.start(expire=True, availableNow=True).awaitTermination()
-    assert not (tmp_path / "out/waiting_links/000000001-full").exists()
-    assert any((tmp_path / "out/waiting_links").glob("*/bucket=*"))
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    operators = {state.operatorName for state in query.lastProgress.stateOperators}
+    assert operators == {"symmetricHashJoin", "dedupe"}
+    assert len(list((tmp_path / "out/announcements").iterdir())) == 3
     small.check(job.result(), "stream_fresh_gene_papers")
 
 
+def test_a_running_stream_can_expire_what_it_replaced(crowded_spark, small, tmp_path):
+    inputs = small_corpus.write(tmp_path / "in", papers=small_corpus.TABLES["papers"][::3])
+    for start in (1, 2):
+        small_corpus.add_file(tmp_path / "in", "papers", small_corpus.TABLES["papers"][start::3])
+    job = WeeklyDiseases(Corpus(crowded_spark, inputs), f"{tmp_path}/out", files_per_batch=1)
+    job.start(expire=True, availableNow=True).awaitTermination()
+    assert not (tmp_path / "out/weekly_diseases/000000001").exists()
+    small.check(job.result(), "stream_weekly_diseases")
+
+
+def test_a_stream_does_not_go_on_with_other_word_tables(spark, small, tmp_path):
+    ArticleMentions(Corpus(spark, small.folder), f"{tmp_path}/out").catch_up()
+    changed = small_corpus.write(tmp_path / "in", entity_lexicon=[("cohort", "DISEASE")])
+    for job_type in (ArticleMentions, RequestReports, CandidateLists, NovelAlerts, WeeklyDiseases):
+        with pytest.raises(ValueError, match="made with other entity_lexicon"):
+            job_type(Corpus(spark, changed), f"{tmp_path}/out").catch_up()
+
+
 def test_a_better_link_can_empty_a_candidate_list(spark, tmp_path):
     inputs = small_corpus.write(tmp_path / "in", gene_links=[("1", "10", 5, None)])
     job = CandidateLists(Corpus(spark, inputs, Settings(max_papers=1)), f"{tmp_path}/out")
@@ -92,7 +123,7 @@ def test_an_older_article_that_arrives_later_changes_nothing(spark, tmp_path):
     job.catch_up()
     small_corpus.add_file(tmp_path / "in", "article_records", [older, (9, older[1], None)])
     assert job.catch_up().collect() == [("11", "DISEASE", 1, "asthma", 1)]
-    assert job.table("quarantine").read().collect() == [(9, "empty", None)]
+    assert job.log("quarantine").read().collect() == [(9, "empty", None)]
 
 
 def test_finished_batches_are_not_run_again(spark, small, tmp_path):
@@ -127,7 +158,22 @@ def test_a_second_update_flags_and_mines_only_what_it_brings(spark, tmp_path):
     assert refreshed(inputs) == {"1": 2, "2": 0, "3": 2, "4": 0, "999": 0}
     revision = (8, small_corpus.day(5), small_corpus.article_reply("14", "Melanoma"))
     small_corpus.add_file(tmp_path / "in", "article_records", [revision])
+    feed = maintenance.Feed(Corpus(spark, inputs), f"{tmp_path}/out", "article", "paper_id")
+    assert feed.unseen.select("record_id").collect() == [(8,)]
+    assert feed.pending.select("paper_id").collect() == [("14",)]
     assert refreshed(inputs) == {"4": 1}
-    last_mined = spark.read.parquet(str(max((tmp_path / "out/mentions").iterdir())))
-    assert set(last_mined.select("_replaces.paper_id").collect()) == {("14",)}
     assert refreshed(small_corpus.write(tmp_path / "no", article_records=[], link_records=[])) == {}
+
+
+@pytest.mark.parametrize("n_applied", [10, 2000])
+def test_applied_records_are_not_parsed_again(either_spark, tmp_path, n_applied):
+    def arrive(*records):
+        rows = [(n, small_corpus.day(at), small_corpus.link_reply(gene)) for n, at, gene in records]
+        small_corpus.add_file(tmp_path, "link_records", rows)
+        corpus = Corpus(either_spark, str(tmp_path))
+        return maintenance.Feed(corpus, f"{tmp_path}/out", "link", "gene_id")
+
+    arrive(*((number, 1, str(number)) for number in range(n_applied))).record_applied()
+    feed = arrive((-1, 0, "1"), (-2, 2, "2"), (-3, 0, "new"))
+    assert feed.unseen.count() == 3
+    assert_same_rows(feed.pending.select("gene_id").collect(), [("2",), ("new",)])

@@ -21,6 +21,14 @@ from tests.expected import Expected, assert_same_rows
 from tests.small_corpus import TABLES, article, element
 
 
+class Watched(StoredTable):
+    """Remembers the keys of its last merge."""
+
+    def merge(self, rows, cleared=None):
+        self.merged = set(rows.select(*self._keys).collect())
+        return super().merge(rows, cleared)
+
+
 @pytest.fixture(scope="module")
 def store(spark, small, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
@@ -153,12 +161,12 @@ def test_a_dump_is_reported_by_the_last_version_of_each_paper(spark, small, tmp_
 
 def test_a_new_phrase_can_fuse_mentions_and_is_added_only_once(spark, small, tmp_path):
     archive = EvidenceArchive(Corpus(spark, small.folder), f"{tmp_path}/out")
+    archive.mentions = Watched(spark, f"{tmp_path}/out/mentions", ["paper_id"])
     phrases = spark.sql("SELECT 'cohort' AS phrase")
     changes = archive.add_diseases(phrases).where("gene_id = '1'").drop("gene_id").collect()
     wanted = [("asthma", 1, 0, 1, 0), ("asthma cohort cancer", 0, 1, 0, 1), ("cancer", 1, 1, 2, 1)]
     assert_same_rows(changes, wanted)
-    mined_again = spark.read.parquet(str(max((tmp_path / "out/mentions").iterdir())))
-    assert set(mined_again.select("_replaces.paper_id").collect()) == {("11",)}
+    assert archive.mentions.merged == {("11",)}
 
     assert archive.add_diseases(phrases).collect() == []
     lexicon = [*TABLES["entity_lexicon"], ("cohort", "DISEASE")]
@@ -167,6 +175,14 @@ def test_a_new_phrase_can_fuse_mentions_and_is_added_only_once(spark, small, tmp
     afresh.check(archive.evidence.read(), "literature_evidence")
 
 
+def test_a_later_backfill_needs_no_paper_text(spark, small, without_text, tmp_path):
+    nothing, cohort = (spark.sql(f"SELECT '{word}' AS phrase") for word in ("absent", "cohort"))
+    first = EvidenceArchive(Corpus(spark, small.folder), str(tmp_path)).add_diseases(nothing)
+    later = EvidenceArchive(Corpus(spark, without_text), str(tmp_path)).add_diseases(cohort)
+    assert first.collect() == []
+    assert ("1", "asthma cohort cancer", 0, 1, 0, 1) in later.collect()
+
+
 def test_a_release_changes_only_the_genes_whose_names_changed(spark, small, tmp_path):
     output = f"{tmp_path}/out"
     assert apply_curated_release(spark, small.folder, output).collect() == []
@@ -181,5 +197,6 @@ def test_a_release_changes_only_the_genes_whose_names_changed(spark, small, tmp_
     afresh = Expected(small_corpus.write(tmp_path / "in", curated_associations=release))
     afresh.check(archive.matches.read(), "confirmed_diseases")
     afresh.check(archive.precision.read(), "match_precision")
-    replaced = spark.read.parquet(str(max((tmp_path / "out/precision").iterdir())))
-    assert replaced.select("_replaces.gene_id").collect() == [("1",)]
+    archive.precision = Watched(spark, f"{output}/precision", ["gene_id"])
+    archive.apply(Corpus(spark, small.folder).curated)
+    assert archive.precision.merged == {("1",)}

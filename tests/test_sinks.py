@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from nosomine.operators.joins import BROADCAST_BYTES
 from nosomine.sinks.lists import read_lists, write_lists
-from nosomine.sinks.mentions import MentionStore
-from nosomine.sinks.tables import BUCKET_BYTES, StoredTable
+from nosomine.sinks.mentions import MentionCache
+from nosomine.sinks.tables import AppendedTable, StoredTable
 from nosomine.storage import shared_folder
 from tests.expected import assert_same_rows
 
@@ -19,56 +18,45 @@ def keyed(spark, *rows):
     return spark.createDataFrame(rows, "key string, value int")
 
 
-def with_buckets_of(spark, n_bytes):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES, spark.conf.get(BROADCAST_BYTES, "1000000"))
-    session.conf.set(BUCKET_BYTES, n_bytes)
-    return session
-
-
 def export(spark, rows, gene_ids, folder):
     genes = spark.createDataFrame([(gene_id,) for gene_id in gene_ids], "gene_id string")
     write_lists(spark.createDataFrame(rows, LIST_SCHEMA), genes, str(folder))
     return read_lists(spark, str(folder)).collect()
 
 
-def test_merges_replace_whole_keys_also_across_a_compaction(either_spark, tmp_path):
-    spark = with_buckets_of(either_spark, 1 << 20)
-    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=3)
-    table.merge(keyed(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
+def test_merges_replace_whole_keys_and_each_version_is_plain_parquet(either_spark, tmp_path):
+    spark = either_spark
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    first = table.merge(keyed(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4)))
     table.merge(keyed(spark, ("a", 5), ("d", None)), cleared=keyed(spark, ("a", 0), ("b", 0)))
     table.merge(keyed(spark, ("b", 6), ("b", 6)), cleared=keyed(spark, ("a", 0)))
+    table.merge(keyed(spark))
     content = [("b", 6), ("b", 6), ("c", 4), ("d", None)]
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), content)
+    assert max(tmp_path.iterdir()).name == "000000003"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/000000003").collect(), content)
+    assert_same_rows(table.lookup(keyed(spark, *content[1:3], ("z", 0))).collect(), content[:3])
+    assert first.count() == 4
 
-    table.merge(keyed(spark))
-    assert max(tmp_path.iterdir()).name.endswith("-full")
-    assert_same_rows(table.lookup(keyed(spark, *content[1:], ("z", 0))).collect(), content)
-
-
-def test_one_key_opens_and_compacts_one_bucket_and_old_ones_expire(spark, either_spark, tmp_path):
-    plain, spark = spark, with_buckets_of(either_spark, 8000)
-    content = {str(number): number for number in range(3000)}
-    reader = StoredTable(plain, str(tmp_path), ["key"])
-    reader.write(keyed(plain, *content.items()))
-    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2)
-    table.merge(keyed(spark), cleared=keyed(spark, ("8", content.pop("8"))))
-    assert len(list(max(tmp_path.iterdir()).glob("bucket=*"))) >= 6
-
-    for value in (-1, -2):
-        content["7"] = value
-        table.merge(keyed(spark, ("7", value)))
-        found = table.lookup(keyed(spark, ("7", 0)))
-        assert found.collect() == [("7", value)]
-        opened = reader.lookup(keyed(plain, ("7", 0))).inputFiles()
-        assert len({file.split("/")[-2] for file in opened}) == 1
-    compacted = max(tmp_path.iterdir())
-    assert "-full-" in compacted.name and len(list(compacted.glob("bucket=*"))) == 1
-
-    assert len(table.replaced()) == 5
+
+def test_only_replaced_versions_of_the_same_run_expire(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).write(keyed(spark, ("a", 1)))
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    for value in (2, 3):
+        table.merge(keyed(spark, ("b", value)))
+    assert len(table.replaced()) == 2
     table.expire()
-    assert table.replaced() == [f"{tmp_path}/000000001-full"]
-    assert_same_rows(StoredTable(spark, str(tmp_path)).read().collect(), content.items())
+    assert table.replaced() == [f"{tmp_path}/000000001"]
+    assert_same_rows(table.read().collect(), [("a", 1), ("b", 3)])
+
+
+def test_a_batch_is_appended_once_and_only_if_complete(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path))
+    table.append(keyed(spark, ("a", 1)), batch_id=10)
+    with pytest.raises(PySparkException):
+        table.append(keyed(spark, ("b", 2)).selectExpr("key", "int(raise_error('stop')) value"), 1)
+    for _ in range(2):
+        table.append(keyed(spark, ("b", 3)), batch_id=1)
+    assert_same_rows(table.read().collect(), [("a", 1), ("b", 3)])
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
@@ -117,8 +105,8 @@ def test_a_stored_paper_is_not_mined_again(spark, tmp_path):
     def papers(*rows):
         return spark.createDataFrame(rows, "paper_id string, title string")
 
-    store = MentionStore(StoredTable(spark, str(tmp_path), ["paper_id"]), find_mentions)
-    store.mine(papers(("1", "first"), ("2", ""), ("4", "first")))
+    store = MentionCache(AppendedTable(spark, str(tmp_path)), find_mentions)
+    store.mentions(papers(("1", "first"), ("2", ""), ("4", "first")))
     found = store.mentions(papers(("1", "second"), ("2", "second"), ("3", "second")))
     assert_same_rows(found.collect(), [("1", "first"), ("3", "second")])
 

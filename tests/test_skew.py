@@ -6,11 +6,26 @@ from collections import Counter
 
 import pytest
 
-from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, join_tiled, screen, tile
+from nosomine.operators.joins import (
+    TILE,
+    exclude,
+    fits_broadcast,
+    join_lookup,
+    join_tiled,
+    measured,
+    narrowed,
+    restrict,
+    row_bound,
+    screen,
+    tile,
+)
 from nosomine.operators.literature import linked_papers
 from nosomine.operators.ranking import number_rows, top_per_group
-from nosomine.plans import ingest, text
+from nosomine.operators.text import paper_fields, token_rows
+from nosomine.plans import ingest, reports, text
+from nosomine.plans.corpus import Corpus
 from tests.expected import assert_same_rows
+from tests.plans import counted_jobs, plan_of, shuffled_rows
 
 FACTS = [("hot", 0)] * 200 + [("hot", 1), ("cold", 2), ("absent", 3), (None, 4), (None, 4)]
 DETAILS = [("hot", "a"), ("hot", "b"), ("hot", "c"), ("cold", "d"), ("unused", "e"), (None, "f")]
@@ -55,20 +70,52 @@ def test_a_table_far_too_large_is_refused_without_reading_it_all(spark):
     assert not fits_broadcast(rows.selectExpr("repeat(string(id), 100)").toDF("text"))
 
 
-def test_large_dictionaries_need_no_checkpoint_of_the_tokens(crowded_spark, small, capsys):
-    entities = text.extract_entities(crowded_spark, small.folder)
-    entities.explain()
-    plan = capsys.readouterr().out
-    assert "ExistingRDD" not in plan and len(re.findall(r"FileScan parquet \[paper_id", plan)) == 1
+def test_an_observed_size_decides_a_broadcast_without_a_job(spark):
+    rows = measured(spark.range(70).selectExpr("id", "repeat('x', 1000000) AS text"))
+    empty = measured(spark.range(9).groupBy("id").count().where("count > 1"))
+    with counted_jobs(spark) as jobs:
+        assert fits_broadcast(rows, "id") and not fits_broadcast(narrowed(rows, "id > 1"))
+        assert fits_broadcast(empty) and (row_bound(rows), row_bound(empty)) == (70, 0)
+    assert jobs == []
+
+
+def test_the_main_job_takes_few_spark_jobs(spark, sample):
+    with counted_jobs(spark) as jobs:
+        reports.association_report(spark, sample.folder)
+    assert 0 < len(jobs) < 60
+
+
+def test_large_dictionaries_need_no_checkpoint_of_the_tokens(crowded_spark, small):
+    corpus = Corpus(crowded_spark, small.folder)
+    entities = corpus.miner.entities(paper_fields(corpus.table("papers")).distinct())
+    plan = plan_of(entities)
+    assert not re.search(r"ExistingRDD\[[^]]*paper_id", plan)
+    assert len(re.findall(r"FileScan parquet \[paper_id", plan)) == 1
     small.check(entities, "extract_entities")
 
 
+def test_a_large_dictionary_of_stop_words_lemmas_and_tags_costs_one_shuffle(crowded_spark, small):
+    corpus = Corpus(crowded_spark, small.folder)
+    tagged = corpus.reader.forms.tagged(token_rows(paper_fields(corpus.table("papers"))))
+    shuffles = re.findall(r"Exchange (\w+\(\w+)", plan_of(tagged))
+    assert shuffles == ["hashpartitioning(token"] * 2
+    small.check(text.pos_tag(crowded_spark, small.folder), "pos_tag")
+    small.check(text.clean_papers(crowded_spark, small.folder), "clean_papers")
+
+
 def test_a_screen_keeps_every_wanted_key_and_hardly_any_other(spark):
     kept = {key for (key,) in screen(spark.range(20_000), spark.range(1000), "id").collect()}
     assert kept >= set(range(1000))
     assert len(kept) < 1010
 
 
+def test_restricting_and_excluding_split_the_rows_exactly(either_spark):
+    rows = either_spark.range(50_000).selectExpr("nullif(id, 7) AS id")
+    keys = either_spark.range(0, 600_000, 2)
+    assert restrict(rows, keys, "id").selectExpr("count(*)", "max(id % 2)").first() == (25_000, 0)
+    assert exclude(rows, keys, "id").selectExpr("count(*)", "min(id % 2)").first() == (25_000, 1)
+
+
 def test_rankings_equal_sorting(either_spark):
     values = random.Random(0).sample(range(10_000), 600)
     groups = {"hot": values[:590], "cold": values[590:], "single": [5]}
@@ -87,20 +134,26 @@ def test_rankings_equal_sorting(either_spark):
     assert_same_rows(top.collect(), [row for row in wanted if row[2] <= 7])
 
 
-def test_text_is_shuffled_once_and_mined_without_python(spark, sample, capsys):
-    text.paper_diseases(spark, sample.folder).explain()
-    plan = capsys.readouterr().out
-    assert len(re.findall(r"Exchange hashpartitioning\(paper_id", plan)) == 1
-    assert not re.search("Python|Arrow|SortMergeJoin|Cartesian|NestedLoop|SinglePartition", plan)
+def test_papers_are_mined_in_the_scan_without_python_or_a_shuffle(spark, sample):
+    plan = plan_of(text.extract_entities(spark, sample.folder))
+    assert len(re.findall(r"FileScan parquet \[paper_id", plan)) == 1
+    assert not re.search(r"\bExchange|Python|Arrow|SortMergeJoin|Cartesian|NestedLoop", plan)
+    assert "_maps" not in plan, "a dictionary is copied into every row"
+
+
+def test_only_papers_with_a_repeated_id_are_shuffled(crowded_spark, sample):
+    papers = text.papers_conform(crowded_spark, sample.folder)
+    sample.check(papers, "papers_conform")
+    repeated = "SELECT count(*) AS n FROM papers GROUP BY paper_id HAVING n > 1"
+    ((n_ids, n_rows),) = sample.rows(f"SELECT count(*), sum(n) FROM ({repeated})")
+    assert 0 < n_ids <= shuffled_rows(papers, "first") <= n_rows
 
 
-def test_unwanted_papers_are_dropped_before_text_is_shuffled(either_spark, sample, capsys):
+def test_unwanted_papers_are_dropped_before_text_is_shuffled(either_spark, sample):
     links = either_spark.createDataFrame([("11",), ("11",), ("404",)], "paper_id string")
     papers = linked_papers(text.papers_conform(either_spark, sample.folder), links)
-    papers.explain()
-    before_shuffle = capsys.readouterr().out.split("partial_first")[-1].split("FileScan")[0]
-    assert re.search("BroadcastHashJoin .* LeftSemi", before_shuffle)
     assert [paper.paper_id for paper in papers.collect()] == ["11"]
+    assert shuffled_rows(papers, "first") + shuffled_rows(papers, "title") <= 2
 
 
 def test_links_are_cut_to_the_limit_before_they_are_shuffled_by_gene(spark, sample, capsys):

@@ -1,5 +1,7 @@
 """Parsing of fetched replies and delivered files. All replies are made up, some of them damaged."""
 
+import re
+
 import pytest
 
 from nosomine.operators.genes import name_history
@@ -12,11 +14,13 @@ from nosomine.plans.deliveries import (
     load_word_lists,
 )
 from nosomine.plans.evaluation import precision_by_source
+from nosomine.plans.ingest import known_for_genes
 from nosomine.plans.similarity import curated_name_agreement
 from nosomine.sources.files import read_curated_file
 from nosomine.sources.records import parse_articles, parse_genes, parse_links, usable
 from nosomine.sources.tables import SCHEMAS
 from tests.expected import assert_same_rows
+from tests.plans import plan_of, scanned_rows
 from tests.small_corpus import (
     article,
     article_reply,
@@ -103,6 +107,7 @@ def test_links_come_from_the_first_set_in_order(spark):
         return element("eLinkResult/LinkSet", gene, element("LinkSetDb", *content))
 
     many = [str(number) for number in range(200_000)]
+    one, two = element("Link/Id", "1"), element("Link/Id", "2")
     cases = {
         link_reply("1", ["9", "", " 8", "9"], ["7"]): ("1", ["9", " 8", "9"]),
         link_reply("2", [], ["7"]): ("2", []),
@@ -113,10 +118,24 @@ def test_links_come_from_the_first_set_in_order(spark):
         with_links(element("Info/Link/Id", "98"), element("Link/Id", "2")): ("6", ["2"]),
         with_links("&lt;Link&gt;&lt;Id&gt;97&lt;/Id&gt;&lt;/Link&gt;"): ("6", []),
         PROLOG + with_links(element("Link/Id", "<![CDATA[</Id>]]>")): ("6", ["</Id>"]),
+        with_links(one, "<x:Note>undeclared</x:Note>", two): ("6", ["1", "2"]),
+        '<?xml version="1.1"?>' + with_links(one, element("Note", "&#1;"), two): ("6", ["1", "2"]),
+        with_links(f"<!-- {one} --><?skip {one}?><![CDATA[{one}]]>", two): ("6", ["2"]),
+        with_links(element("Link/Id", f"<![CDATA[{one}]]>")): ("6", [one]),
+        with_links(two, element("Link", two, "<Id>3</Id><Id> </Id>"), one): ("6", [*"23 1"]),
+        with_links("<Link/>", '<Link a="x>y"/>', '<Link a="/>"><Id>1</Id></Link >'): ("6", ["1"]),
+        element("Envelope", with_links(one, two)): ("6", ["1", "2"]),
     }
     assert parsed(spark, parse_links, cases, "gene_id", "paper_ids") == cases
 
 
+def test_a_damaged_link_list_is_set_aside_and_needs_no_python(spark):
+    good = link_reply("1", [str(number) for number in range(600)])
+    bodies = [good.replace("<Id>300</Id>", bad) for bad in ("<Id>300", "<Id>&</Id>", "</Link>")]
+    assert set(parsed(spark, parse_links, bodies, "reason").values()) == {("malformed",)}
+    assert not re.search("Python|Arrow", plan_of(parse_links(fetch_log(spark, bodies))))
+
+
 def test_a_return_to_an_earlier_symbol_starts_a_new_version(spark):
     bodies = [gene_reply("1", official("Symbol", symbol)) for symbol in "AABBA"]
     history = name_history(usable(parse_genes(fetch_log(spark, bodies))))
@@ -161,6 +180,20 @@ def test_a_plain_curated_file_keeps_its_quotes_and_is_split_among_tasks(spark, t
     assert_same_rows(claims.collect(), rows)
 
 
+def test_one_gene_is_read_from_its_own_part_of_a_loaded_curated_table(spark, tmp_path):
+    lines = (f"  {number % 1000}\tName {number}" for number in range(8000))
+    (tmp_path / "curated.tsv").write_text("\n".join(["geneId\tdiseaseName", *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    load_curated_file(session, f"{tmp_path}/curated.tsv", str(tmp_path))
+    known = known_for_genes(session, str(tmp_path), ["73"])
+    assert_same_rows(known.collect(), [("73", f"Name {n}") for n in range(73, 8000, 1000)])
+    assert re.search(r"PushedFilters: .*\bEqualTo\(gene_id,73\)", plan_of(known))
+    assert "ltrim" not in plan_of(known) and scanned_rows(known) < 2500
+
+
 def test_optional_curated_columns_are_loaded_or_else_named(spark, tmp_path):
     lines = "geneId\tdiseaseId\tdiseaseName\tYearInitial\n1\tD1\tTumor\tNA\n2\tD1\tTumour\t2001\n"
     (tmp_path / "curated.tsv").write_text(lines)

@@ -1,5 +1,7 @@
 """Tokens, lemmas, tags, entities and term weights on single cases."""
 
+import random
+
 import pytest
 from pyspark.errors import PythonException
 
@@ -9,8 +11,17 @@ from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_
 from nosomine.operators.entities import GenericTerms, LexiconRecognizer, disease_mentions
 from nosomine.operators.plugins import plugged_recognizer, plugged_tagger
 from nosomine.operators.terms import collocations, weighted_terms
-from nosomine.operators.text import LexiconTagger, WordLists, number_words, token_rows
+from nosomine.operators.text import (
+    LexiconTagger,
+    WordForms,
+    WordLists,
+    number_words,
+    token_rows,
+    word_rows,
+)
+from nosomine.plans.text import mention_highlights
 from nosomine.sources.tables import SCHEMAS
+from tests import small_corpus
 from tests.expected import assert_same_rows
 
 
@@ -90,6 +101,50 @@ def test_hits_of_one_label_merge_when_they_touch_even_across_fields(either_spark
     )
 
 
+def test_arrays_and_word_rows_give_the_same_entities(spark):
+    chance = random.Random(0)
+    phrases = [" ".join(chance.choices("abcdef", k=chance.randint(1, 4))) for _ in range(40)]
+    lexicon = [(phrase, chance.choice("XYZ")) for phrase in phrases]
+    recognizer = LexiconRecognizer(spark.createDataFrame(lexicon, SCHEMAS["entity_lexicon"]))
+    rows = [(str(n), chance.choices("abcdefgh", k=n)) for n in [*range(60), 3000]]
+    texts = spark.createDataFrame(rows, "paper_id string, words array<string>")
+    assert_same_rows(recognizer.in_texts(texts).collect(), recognizer(word_rows(texts)).collect())
+
+
+def test_the_fused_dictionary_tags_the_lemma_and_not_the_written_word(either_spark):
+    words = [("will", "stop", None), ("will", "noun", None), ("fly", "noun", None)]
+    words += [("bed", "noun", None), ("run", "noun", None)]
+    tags = [("fly", "NN"), ("flies", "VBZ"), ("run", "VB"), ("runs", "NNS"), ("acute", "JJ")]
+    forms = WordForms(
+        either_spark.createDataFrame(words, SCHEMAS["word_lists"]),
+        either_spark.createDataFrame(tags, SCHEMAS["tag_lexicon"]),
+    )
+    title = "Will wills FLIES beds runs acute 12 other"
+    tagged = forms.tagged(rows_of(either_spark, title)).select("token", "tag").collect()
+    wanted = "will NN", "fly NN", "bed VBD", "run VB", "acute JJ", "12 CD", "other NN"
+    assert_same_rows(tagged, map(str.split, wanted))
+    papers = either_spark.sql(f"SELECT '1' paper_id, '{title}' title, ' , ' abstract")
+    assert forms.arrays(papers, ["NN", "''"]).collect() == [("1", ["will", "fly", "other"], [])]
+
+
+def test_highlights_point_at_the_words_as_written(either_spark, tmp_path):
+    title, abstract = "«𝛼» BREAST (the) acute", "Cancers! Study: asthma study Asthma"
+    papers = [("1", title, abstract), ("2", None, "Tumours")]
+    papers.append(("3", "", "x asthma. " * 20_000))
+    inputs = small_corpus.write(tmp_path, papers=[(*row, None, None) for row in papers * 2])
+    found = mention_highlights(either_spark, inputs).drop("label").collect()
+    assert_same_rows(
+        found,
+        [
+            ("1", 2, "breast cancer", 5, 30, "BREAST (the) acute Cancers"),
+            ("1", 5, "asthma", 40, 45, "asthma"),
+            ("1", 7, "asthma", 53, 58, "Asthma"),
+            ("2", 1, "tumour", 2, 8, "Tumours"),
+            *(("3", 2 * n + 2, "asthma", 10 * n + 4, 10 * n + 9, "asthma") for n in range(20_000)),
+        ],
+    )
+
+
 def test_mentions_of_thirty_code_points_stay(spark):
     found = [("DISEASE", "𝛼" * 30), ("DESEASE", "a"), ("DISEASE", "a" * 31), ("CHEMICAL", "a")]
     entities = spark.createDataFrame(found, "label string, mention string").selectExpr(
