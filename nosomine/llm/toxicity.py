@@ -2,48 +2,50 @@
 
 The lexicon behind the features is learned from the same labels as the trees. So that the trees see
 how it does on new texts, each fold of the sample is described by the lexicon of the other folds.
-One fold is kept from the trees and calibrates their margins (Zadrozny and Elkan 2002).
+Likewise, each of a few ensembles is grown without one part of the sample, and the margins that it
+gives this part serve to calibrate (Zadrozny and Elkan 2002) the median margin of the ensembles.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import IsotonicRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.concurrency import concurrently
 from nosomine.functions.arrays import run_offsets
 from nosomine.llm.frames import release_memory, spare_name, store, whole_text, with_computed
 from nosomine.llm.labelled import count_shards, in_shards
 from nosomine.llm.toxicity_features import COMMON_INSULTS, TIERS, Lexicon, Reading
 from nosomine.llm.words import MEGABYTE, chunks, list_array
+from nosomine.operators.ranking import number_rows
 
 _FOLDS = 5
+_PARTS = 3
 _ROWS_PER_TASK = 100_000
 
-# With fewer texts of either label in the calibration fold, all texts train and calibrate.
-_MIN_CALIBRATION = 10
-
 # The normal quantile at which a term's share of toxic texts is bounded from below.
 _Z = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, and the ``stages`` that turn its features into a calibrated score.
+    """A lexicon, ``ensembles`` of trees over its features, and the calibration of their margins.
 
-    A model that saw only one label, or none, has no stages and always gives ``base_rate``.
+    A model that saw only one label, or none, has no trees and always gives ``base_rate``.
     """
 
     lexicon: Lexicon
-    stages: PipelineModel | None
+    ensembles: Sequence[GBTClassificationModel]
+    calibration: IsotonicRegressionModel | None
     base_rate: float
 
     @classmethod
@@ -51,48 +53,49 @@ class ToxicityModel:
         cls,
         sample: DataFrame,
         insults: tuple[str, ...] = COMMON_INSULTS,
-        max_terms: int = 100_000,
         n_trees: int = 20,
         depth: int = 3,
     ) -> "ToxicityModel":
-        """Learn from a ``training_sample``.
+        """Learn from a ``training_sample``, whose bound on rows also bounds the lexicon.
 
         Args:
             insults: Words that are in the lexicon whatever the labels say.
-            max_terms: How many learned words and stems the lexicon may hold, the strongest first.
         """
         sample = sample.withColumn("fold", F.pmod("key", F.lit(_FOLDS)))
-        terms, strengths = _learn_terms(sample, max_terms)
+        terms, strengths = _learn_terms(sample)
         *held_out_lexicons, lexicon = (Lexicon(insults, terms, column) for column in strengths)
-        counts = np.zeros((_FOLDS, 2), int)
-        for fold, label, count in sample.groupBy("fold", "label").count().collect():
-            counts[fold, label] = count
-        base_rate = float(counts[:, 1].sum() / max(counts.sum(), 1))
-        if not counts.sum(axis=0).all():
-            return cls(lexicon, None, base_rate)
-
-        features, margins = spare_name(), spare_name()
+        n_texts, base_rate = sample.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
+        if base_rate in (0, 1):
+            return cls(lexicon, (), None, base_rate)
+
+        features = spare_name()
         folds = [
             _with_features(sample.where(F.col("fold") == fold), "text", own, features).drop("text")
             for fold, own in enumerate(held_out_lexicons)
         ]
-        n_tasks = int(counts.sum()) // _ROWS_PER_TASK + 1
-        examples = store(reduce(DataFrame.union, folds)).coalesce(n_tasks)
+        described = store(reduce(DataFrame.union, folds))
+        # Dealing the texts out by label gives each part its share of the toxic ones.
+        numbered = number_rows(described, [], ["label", "key"], "number")
+        examples = store(numbered).coalesce(n_texts // _ROWS_PER_TASK + 1)
         examples = examples.sortWithinPartitions("key")
-        can_hold_out = counts[0].min() >= _MIN_CALIBRATION
-        trees = GBTClassifier(
-            featuresCol=features,
-            maxIter=n_trees,
-            maxDepth=depth,
-            maxBins=64,
-            minInstancesPerNode=math.isqrt(counts.sum()) * 2 // 3 + 1,
-            seed=0,
-        ).fit(examples.where("fold != 0") if can_hold_out else examples)
-        trees.setRawPredictionCol(margins).setProbabilityCol("").setPredictionCol("")
-        calibration = IsotonicRegression(
-            featuresCol=margins, featureIndex=1, predictionCol=spare_name()
-        ).fit(trees.transform(examples.where("fold = 0") if can_hold_out else examples))
-        return cls(lexicon, PipelineModel([trees, calibration]), base_rate)
+
+        def grow(part: int) -> tuple[GBTClassificationModel, DataFrame]:
+            is_held_out = F.col("number") % _PARTS == part
+            trees = GBTClassifier(
+                featuresCol=features,
+                maxIter=n_trees,
+                maxDepth=depth,
+                maxBins=64,
+                minInstancesPerNode=math.isqrt(n_texts) * 2 // 3 + 1,
+                seed=0,
+            ).fit(examples.where(~is_held_out))
+            trees.setRawPredictionCol(spare_name()).setProbabilityCol("").setPredictionCol("")
+            return trees, _with_margin(examples.where(is_held_out), [trees], "margin")
+
+        grown = concurrently(sample.sparkSession, *(partial(grow, part) for part in range(_PARTS)))
+        ensembles, held_out = zip(*grown)
+        margins = store(reduce(DataFrame.union, held_out).select("key", "margin", "label"))
+        return cls(lexicon, ensembles, _calibrate(margins, n_texts), base_rate)
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1 by the whole text alone. Nothing is shuffled.
@@ -100,15 +103,30 @@ class ToxicityModel:
         Null and empty texts get the score of a text without any feature, and equal texts get equal
         scores.
         """
-        if self.stages is None:
+        if self.calibration is None:
             return documents.withColumn("score", F.lit(self.base_rate))
-        trees, calibration = self.stages.stages
-        features, score = trees.getFeaturesCol(), calibration.getPredictionCol()
-        return (
-            self.stages.transform(_with_features(documents, text_column, self.lexicon, features))
-            .withColumn("score", F.col(score))
-            .drop(features, calibration.getFeaturesCol(), score)
-        )
+        features, margin = self.ensembles[0].getFeaturesCol(), self.calibration.getFeaturesCol()
+        described = _with_features(documents, text_column, self.lexicon, features)
+        scored = self.calibration.transform(_with_margin(described, self.ensembles, margin))
+        score = self.calibration.getPredictionCol()
+        return scored.withColumn("score", F.col(score)).drop(features, margin, score)
+
+
+def _with_margin(
+    rows: DataFrame, ensembles: Sequence[GBTClassificationModel], name: str
+) -> DataFrame:
+    raw = [trees.getRawPredictionCol() for trees in ensembles]
+    median = F.sort_array(F.array(*(vector_to_array(F.col(own))[1] for own in raw)))[len(raw) // 2]
+    return PipelineModel(list(ensembles)).transform(rows).withColumn(name, median).drop(*raw)
+
+
+def _calibrate(margins: DataFrame, n_texts: int) -> IsotonicRegressionModel:
+    """Fit to the means of equally full bins, so that no step of the curve rests on a few texts."""
+    numbered = number_rows(margins, [], ["margin", "key"], "place")
+    bins = numbered.groupBy(F.expr(f"(place - 1) * {math.isqrt(n_texts)} DIV {n_texts}"))
+    regression = IsotonicRegression(featuresCol=spare_name(), predictionCol=spare_name())
+    means = F.avg("margin").alias(regression.getFeaturesCol()), F.avg("label").alias("label")
+    return regression.fit(bins.agg(*means))
 
 
 def _with_features(rows: DataFrame, text_column: str, lexicon: Lexicon, name: str) -> DataFrame:
@@ -121,7 +139,7 @@ def _with_features(rows: DataFrame, text_column: str, lexicon: Lexicon, name: st
     return described.withColumn(name, array_to_vector(F.col(name)))
 
 
-def _learn_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _learn_terms(sample: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
     """The terms of toxic texts, with their strengths without each fold in turn and with all.
 
     A term's strength is the lower Wilson bound on the toxic share of the texts that have it.
@@ -140,8 +158,6 @@ def _learn_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, list[np
         .groupBy("term")
         .agg(*(F.expr(strength(fold)).alias(name) for fold, name in enumerate(names)))
         .where(F.greatest(*names) >= TIERS[0])
-        .orderBy(F.desc(names[-1]), "term")
-        .limit(max_terms)
         .toArrow()
     )
     return table["term"].to_numpy(), [table[name].to_numpy() for name in names]

@@ -1,12 +1,15 @@
 """Quality and toxicity, judged on held-out labels. The junk and the insults are made up."""
 
+import math
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from nosomine.llm import labelled, queries
+from nosomine.llm import queries
 from nosomine.llm.labelled import training_sample
 from nosomine.llm.quality import Ftrl, QualityModel, hashed_features
 from nosomine.llm.toxicity import ToxicityModel
@@ -39,10 +42,43 @@ def test_the_sample_is_bounded_and_settles_odd_labels(spark):
 
 def test_one_ftrl_step_by_hand():
     learner = Ftrl(bits=2, alpha=2, beta=1, l1=0.1, l2=0.25, epochs=1)
-    weights = learner.learn([(np.array([0, 1]), np.array([1.0, 0.1]), 1)])
+    example = np.array([0, 1]), np.array([1.0, 0.1]), 1
+    weights = learner.weights(learner.learn(learner.start(), [example]))
     assert weights == pytest.approx([(0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25), 0, 0, 0])
 
 
+def test_one_shard_equals_the_textbook_updates(spark):
+    learner = Ftrl(bits=10, epochs=2, n_shards=1)
+    examples = [(prose(n, 12).replace(" ", "|" * (n % 2) + " "), n % 2) for n in range(30)]
+    pulls, squares = defaultdict(float), defaultdict(float)
+
+    def weight(i):
+        if abs(pulls[i]) <= learner.l1:
+            return 0
+        rate = (learner.beta + squares[i] ** 0.5) / learner.alpha + learner.l2
+        return -(pulls[i] - math.copysign(learner.l1, pulls[i])) / rate
+
+    for text, label in examples * learner.epochs:
+        row = dict(zip(*(own.tolist() for own in hashed_features(pa.array([text]), 10)[1:])))
+        chance = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in row.items())))
+        for i, x in row.items():
+            gradient = (chance - label) * x
+            step = ((squares[i] + gradient**2) ** 0.5 - squares[i] ** 0.5) / learner.alpha
+            pulls[i] += gradient - step * weight(i)
+            squares[i] += gradient**2
+    model = QualityModel.fit(sample_of(spark, examples), learner)
+    assert model.weights == pytest.approx([weight(i) for i in range(1024)], abs=1e-4)
+
+
+def test_the_size_of_tasks_and_batches_changes_no_weight(spark):
+    examples = [(prose(n, 40).replace(" ", "|" * (n % 2) + " "), n % 2) for n in range(200)]
+    other = spark.newSession()
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    samples = sample_of(spark, examples), sample_of(other, examples).repartition(9)
+    first, second = (QualityModel.fit(sample, Ftrl(bits=14)).weights for sample in samples)
+    assert first.any() and (first == second).all()
+
+
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["you", "idiot idiot", "", "idiot a", "*", "aaa", prose(1)]
     rows, features, values = hashed_features(pa.array(texts), 20)
@@ -61,7 +97,6 @@ def test_shards_learn_together_and_junk_at_the_end_counts(spark):
     padding = " " * 150_000
     examples = [((junk, prose)[n % 2](n, 80) + padding, n % 2) for n in range(120)]
     sample = sample_of(spark, examples)
-    assert labelled.count_shards(sample) == 2
     texts = [prose("new", 80), junk("new", 80), f"{prose('new', 3000)} {junk('new', 9000)}"]
     good, bad, mostly_bad = scores(spark, QualityModel.fit(sample), texts)
     assert good > 0.9 and max(bad, mostly_bad) < 0.3
@@ -85,7 +120,7 @@ def test_insults_are_learned_with_their_inflections(spark):
     buried = prose(1003, 50_000) + " zorgula" * 12
     unseen = [rude(1000, "ish"), rude(1001, "a").upper(), buried, prose(1002)]
     assert scores(spark, model, unseen) == [1, 1, 1, 0]
-    calibration = model.stages.stages[1]
+    calibration = model.calibration
     assert sorted(calibration.predictions) == list(calibration.predictions)
 
     source = odd_documents(spark)
@@ -93,6 +128,28 @@ def test_insults_are_learned_with_their_inflections(spark):
     assert model.score(source.limit(0)).collect() == []
 
 
+def test_every_term_of_the_toxic_texts_is_learned_and_scores_follow_the_trees(spark):
+    rude = [f"{number}x" for number in range(100_000, 220_000)]
+    examples = [(" ".join(rude), 1)] * 4 + [(prose(n), 0) for n in range(8)]
+    model = ToxicityModel.fit(sample_of(spark, examples), insults=(), n_trees=2)
+    texts = [" ".join(rude), " ".join(rude[:9]), prose(99)]
+    rows = model.lexicon.features(pa.array(texts))
+    assert rows[:, FEATURES.index("weak")].tolist() == [len(rude), 9, 0]
+
+    def margin(ensemble, row):
+        votes = [tree.predict(Vectors.dense(row)) for tree in ensemble.trees]
+        return np.dot(votes, ensemble.treeWeights)
+
+    medians = [np.median([margin(ensemble, row) for ensemble in model.ensembles]) for row in rows]
+    curve = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
+    assert scores(spark, model, texts) == pytest.approx(np.interp(medians, *curve))
+
+
+def test_one_text_of_each_label_is_enough_to_fit(spark):
+    model = ToxicityModel.fit(sample_of(spark, [("idiot", 1), ("", 0)]), n_trees=2)
+    assert all(0 <= score <= 1 for score in scores(spark, model, ["idiot", None]))
+
+
 def test_quality_of_odd_rows(spark):
     model = QualityModel.fit(sample_of(spark, [(prose(1), 1), ("", 0)]))
     source = odd_documents(spark)
