@@ -97,13 +97,17 @@ class JaccardJoin:
             .agg(F.max("jaccard").alias("jaccard"))
         )
 
+    def later_members(self, documents: DataFrame) -> DataFrame:
+        """The ``id`` of each document whose group has a lower one."""
+        return self._components(self._shingle(documents)).where("id != component").select("id")
+
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """Keep the document of lowest id of each group, and all rows without an id.
 
         Of rows that share that id, the one with the lowest text stays. No column is added.
         """
         row, rank, copy = (spare_name() for _ in range(3))
-        later = self._components(self._shingle(documents)).where("id != component")
+        later = self.later_members(documents)
         by_text = Window.partitionBy(self._id()).orderBy(self.text_column, row)
         return (
             documents.where(self._id().isNotNull())
@@ -111,7 +115,7 @@ class JaccardJoin:
             .withColumn(rank, F.row_number().over(by_text))
             .where(F.col(rank) == 1)
             .drop(row, rank)
-            .join(later.select("id").toDF(copy), self._id() == F.col(copy), "left_anti")
+            .join(later.toDF(copy), self._id() == F.col(copy), "left_anti")
             .union(documents.where(self._id().isNull()))
         )
 

@@ -1,9 +1,11 @@
-"""Removal of repeated lines, on texts worked out by hand."""
+"""Removal of repeated lines, by hand and against brute force."""
+
+import random
 
 from nosomine.llm import queries
 from nosomine.llm.line_dedup import drop_repeated_lines
 from tests.expected import assert_same_rows
-from tests.llm.made_up import assert_only_adds, by_sql, documents, odd_documents
+from tests.llm.made_up import assert_only_adds, by_sql, documents, odd_documents, prose
 
 
 def cleaned(spark, rows, **options):
@@ -32,6 +34,25 @@ def test_documents_are_counted_by_id_against_the_threshold(either_spark):
     assert_same_rows([row[:2] for row in found], wanted)
 
 
+def test_random_texts_equal_brute_force(spark):
+    chance, lines = random.Random(0), [prose(n, n % 4) for n in range(400)]
+    styles = str, str.upper, " {}\r".format, "\xa0{}".format
+    texts = {
+        doc_id: [chance.choice(styles)(line) for line in chance.choices(lines, k=doc_id % 9 + 1)]
+        for doc_id in chance.sample(range(-500, 500), 300)
+    }
+
+    def key(line):
+        return line.encode().strip().lower().decode()
+
+    wanted, seen = [], set()
+    for doc_id, own in sorted(texts.items()):
+        kept = [line for line in own if len(key(line)) < 10 or key(line) not in seen]
+        wanted.append((doc_id, "\n".join(kept), len(own), len(own) - len(kept)))
+        seen.update(map(key, own))
+    assert_same_rows(cleaned(spark, [(n, "\n".join(own)) for n, own in texts.items()]), wanted)
+
+
 def test_a_text_can_lose_very_many_lines(spark):
     shared = [f"shared line {number}" for number in range(50_000)]
     found = cleaned(spark, [(1, "\n".join(shared)), (2, "\nown\n".join(shared))])
