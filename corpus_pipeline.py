@@ -1,7 +1,8 @@
 """From raw documents to a clean, deduplicated, mixed and tokenized training corpus.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of tables. All
-but the last return the columns that they were given, and an empty table stays empty.
+but the last return the columns that they were given. In every stage, texts of any length are read
+whole, further columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,15 @@ from nosomine.llm import bpe, queries
 from nosomine.llm.frames import store
 from nosomine.llm.jaccard_join import JaccardJoin
 from nosomine.llm.line_dedup import drop_repeated_lines
+from nosomine.operators.joins import exclude, measured, restrict
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of the folder's labels rejects. A null text counts as empty."""
+    """Drop the rows that a model of the folder's labels rejects.
+
+    A null text counts as empty. Each row is judged by its text alone, so repeated rows stay or go
+    together, and a score that ties with the threshold goes.
+    """
     scored = queries.fit_toxicity(spark, sf_dir).score(_with_whole_row(docs, "text"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("row.*")
 
@@ -23,6 +29,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that a document of lower id has too, and count ``n_chars`` anew.
 
     Every row stays, even if no line does. One that loses nothing is unchanged, a null text too.
+    Rows that are repeated or tie on the id take no lines from each other.
     """
     cleaned = drop_repeated_lines(_with_whole_row(docs, "doc_id", "text"))
     rewritten = (
@@ -35,27 +42,46 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts. A text without words is a group of its own."""
-    return JaccardJoin().keep_one_per_group(docs)
+    """Keep the lowest id of each group of texts that are similar, or were before they lost lines.
+
+    Line removal takes from a near copy just what shows it to be one. So the documents are first
+    grouped by the texts that their ids have in the folder, and then by their present texts.
+
+    A text without words is a group of its own, and a row without an id stays. Of rows that are
+    repeated or tie on the id, the one with the lowest text stays.
+    """
+    join, originals = JaccardJoin(), queries.read_table(spark, sf_dir, "documents")
+    originals = restrict(originals, measured(docs.select("doc_id")), "doc_id")
+    copies = store(join.later_members(originals)).toDF("doc_id")
+    return join.keep_one_per_group(exclude(docs, copies, "doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample towards even sources, languages and topics. Null counts as a value of its own.
 
     A text without tokens, such as a copy that has lost all its lines, adds to no share and goes.
+    The draw is a hash of id and text, so it has no ties, and repeated rows stay or go together.
     """
     mixed = queries.draw_mixture(_with_whole_row(docs, "doc_id", "text", "source", "lang"))
     return mixed.where("selected AND n_tokens > 0").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and say whether they ``decode_exactly`` to it."""
-    return (
-        bpe.encode(docs, queries.default_vocabulary(), round_trip=True)
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("decode_exactly", F.expr("decoded = coalesce(text, '')"))
-        .drop("text", "decoded")
+    """Replace each text by its ``token_ids``, and say whether they ``decode_exactly`` to it.
+
+    These two and ``n_tokens`` replace any columns of their names. A null text counts as empty, and
+    each row is encoded by itself, a repeated one too.
+    """
+    rows = _with_whole_row(docs, "text")
+    encoded = (
+        F.col("row")
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.size("token_ids").cast("long"))
+        .withField("decode_exactly", F.expr("decoded = coalesce(text, '')"))
+        .dropFields("text")
     )
+    rows = bpe.encode(rows, queries.default_vocabulary(), round_trip=True)
+    return rows.select(encoded.alias("row")).select("row.*")
 
 
 STAGES = [
