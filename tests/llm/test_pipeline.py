@@ -38,6 +38,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert all(row[name] == name for row in mixed for name in CLASHING)
     assert {row.doc_id for row in encoded} == {row.doc_id for row in mixed}
     assert all(row.decode_exactly and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
+    assert all(row[name] == name for row in encoded for name in set(CLASHING) - {"token_ids"})
+
+
+def test_near_copies_go_although_line_removal_has_left_only_their_differences(spark, tmp_path):
+    def variant(group, number):
+        return "\n".join([*(prose((group, line), 20) for line in range(30)), prose(number, 15)])
+
+    texts = {n: variant(n // 10, n) for n in (10, 11, 12, 20, 21, 22, 30)} | {40: None, 41: ""}
+    rows = [(key, text, "en", "web", 0) for key, text in texts.items()]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").where("doc_id != 20")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = store(stage(spark, docs, str(tmp_path)))
+    kept = dict(docs.select("doc_id", "text").collect())
+    assert kept == {key: texts[key] for key in (10, 21, 30, 40, 41)}
 
 
 @pytest.mark.parametrize("texts", [[], [prose(1)]])
