@@ -1,11 +1,15 @@
 """Exact nearest neighbours among sparse unit vectors.
 
-The square of all pairs is cut into tiles. A task multiplies the vectors of a tile, through inverted
-lists in rare dimensions and as matrices in frequent ones, and passes on only the best partners of
-each vector. The work grows with the square of the number of vectors, but pairs are not shuffled.
+Vectors with the same heaviest dimension share a block. Searching its own block gives each vector a
+*bar*, the cosine that any better neighbour must reach. It then visits only the blocks that can.
+
+Order the dimensions from rare to frequent. Two vectors whose first shared dimension is ``d`` have a
+cosine of at most the product of their norms from ``d`` on (Anastasiu and Karypis 2014). A join on
+dimensions thus finds the blocks worth a visit, and frequent dimensions seldom take part in it.
+Where no neighbour stands out, bars are low and most blocks are visited.
 """
 
-from functools import partial
+from functools import cached_property, partial
 from itertools import product
 
 import numpy as np
@@ -14,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import TILE, join_lookup, suffixed, tile
-from nosomine.operators.ranking import top_per_group
+from nosomine.operators.joins import TILE, join_lookup, join_tiled, measured, suffixed, tile
+from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
 # Products are summed as integers, so that their order cannot change a cosine.
@@ -24,6 +28,9 @@ _COSINE = "round(sum(bigint(1e12 * weight_a * weight_b)) / 1e12, 6) AS cosine"
 # Likewise, doubles hold every partial sum exactly if the weights are multiples of this step.
 _STEP = 2.0**-26
 
+# More than rounding can add to a cosine.
+_SLACK = 1e-4
+
 # A task multiplies so many vectors and dimensions at a time, and follows lists up to this length
 # entry by entry. None of these changes a result.
 _BLOCK_ROWS = 512
@@ -32,9 +39,13 @@ _SHORT_LIST = 16
 
 
 class NeighbourIndex:
-    """Searches materialized vectors of a unique ``key``, ``dims`` and ``weights``."""
+    """Searches materialized vectors of a unique ``key``, ``dims`` and ``weights``.
 
-    def __init__(self, vectors: DataFrame) -> None:
+    The number of ``block_rows`` changes no result.
+    """
+
+    def __init__(self, vectors: DataFrame, block_rows: int = 500) -> None:
+        self._block_rows = block_rows
         self._vectors = vectors.select("key", "dims", "weights")
         self._entries = vectors.selectExpr("key", "inline(arrays_zip(dims, weights))").toDF(
             "key", "dim", "weight"
@@ -46,12 +57,43 @@ class NeighbourIndex:
         Unrelated vectors are no neighbours, so a key may have fewer than ``limit``. The lower key
         wins a tie.
         """
-        vectors = self._vectors.withColumn("square", F.lit(0))
-        sides = tile(vectors, suffixed(vectors, "b", ["square"]), ["square"])
-        asking, answering = (side.groupBy("square", *TILE) for side in sides)
-        schema = vectors.selectExpr("key", "key AS neighbour", "double(NULL) AS cosine").schema
-        found = asking.cogroup(answering).applyInArrow(partial(_best_in_tile, limit), schema)
-        return _best(found, limit)
+        at_home, visits = self.plan_visits(limit)
+        visitors = self._vectors.join(visits, "key")
+        return _best(at_home.drop("place").union(self._search(visitors, limit)), limit)
+
+    def plan_visits(self, limit: int) -> tuple[DataFrame, DataFrame]:
+        """Each vector's best in its own block, and each other ``block`` that its ``key`` needs."""
+        at_home = materialize(_best(self._search(self._in_blocks, limit), limit))
+        bars = at_home.where(f"place = {limit}").selectExpr("key", f"cosine - {_SLACK} AS bar")
+        frequencies = measured(self._entries.groupBy("dim").count().where("count > 1"))
+        onward = "sum(weight * weight) OVER (PARTITION BY key ORDER BY count DESC, dim)"
+        entries = materialize(
+            join_lookup(self._entries, frequencies, ["dim"])
+            .selectExpr("key", "dim", f"sqrt({onward}) AS norm")
+            .join(self._in_blocks.selectExpr("key", "block AS home"), "key")
+            .join(bars, "key", "left")
+            .fillna(0, "bar")
+        )
+        offers = entries.groupBy("dim", F.col("home").alias("block"))
+        offers = materialize(offers.agg(F.expr("max(norm) AS best_norm")))
+        met = join_tiled(entries.where("norm >= bar"), offers, ["dim"])
+        visits = met.where("block != home AND norm * best_norm >= bar").select("key", "block")
+        return at_home, visits.distinct()
+
+    @cached_property
+    def _in_blocks(self) -> DataFrame:
+        heaviest = "array_max(zip_with(weights, dims, (w, dim) -> struct(abs(w), dim))).dim"
+        marked = self._vectors.selectExpr("*", f"{heaviest} AS heaviest")
+        block = f"(number - 1) DIV {self._block_rows} AS block"
+        numbered = number_rows(marked, [], ["heaviest", "key"], "number")
+        return materialize(numbered.selectExpr(*self._vectors.columns, block))
+
+    def _search(self, visitors: DataFrame, limit: int) -> DataFrame:
+        """Multiply vectors with those of their ``block``; only each one's best are passed on."""
+        sides = tile(visitors, suffixed(self._in_blocks, "b", ["block"]), ["block"])
+        asking, answering = (side.groupBy("block", *TILE) for side in sides)
+        schema = visitors.selectExpr("key", "key AS neighbour", "double(NULL) AS cosine").schema
+        return asking.cogroup(answering).applyInArrow(partial(_best_in_tile, limit), schema)
 
     def recall(self, found: DataFrame, limit: int, n_probes: int = 200) -> DataFrame:
         """One row: the share of true neighbours ``found``, for some keys compared with all."""

@@ -326,6 +326,20 @@ def test_neighbours_and_ties_are_those_of_comparing_all_pairs(either_spark, n_po
     assert sorted(found.select("key", "neighbour", "cosine", "place").collect()) == sorted(wanted)
 
 
+@pytest.mark.parametrize("n_groups", [25, 100])
+def test_a_vector_visits_few_blocks_although_all_share_a_dimension(spark, n_groups):
+    chance, points = np.random.default_rng(0), np.zeros((16 * n_groups, 2 * n_groups + 1))
+    for number, point in enumerate(points):
+        own = [number // 16, number // 16 + n_groups][:: 1 if number % 2 else -1]
+        point[[*own, -1]] = np.array([0.7, 0.6, 0.3]) + chance.uniform(0, 0.09, 3)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    index = NeighbourIndex(sparse_vectors(spark, points), block_rows=8)
+    assert index.plan_visits(5)[1].count() == len(points)
+    fifth = np.sort(points @ points.T, axis=1)[:, -6]
+    found = index.nearest(5).where("place = 5").orderBy("key").collect()
+    assert [row.cosine for row in found] == pytest.approx(fifth, abs=1e-6)
+
+
 def test_thousands_of_mined_diseases_get_their_true_neighbours(spark, data_dir, tmp_path):
     larger = f"{data_dir}/sf0.1"
     found = models.disease_embedding_neighbours(spark, larger, output_dir=str(tmp_path))
