@@ -1,93 +1,117 @@
 """Extract the article of a web page as its maximum-scoring subsequence (Pasternack and Roth 2009).
 
 Every word scores above zero and every tag below. Labelled pages tell how likely a token of each
-zone and kind is to belong to an article. With that chance ``p``, a word scores ``-log(1 - p)`` and
-a tag ``log(p)``, so the words of a menu earn little and the tags between paragraphs cost little.
+zone, cue and kind is to belong to an article. With that chance ``p``, a word scores ``-log(1 - p)``
+and a tag ``log(p)``, so the words of a menu earn little and tags between paragraphs cost little.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from functools import cached_property
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.llm.example_pages import example_pages
 from nosomine.llm.frames import whole_text, with_computed
-from nosomine.llm.markup import CORE, INSET, MAIN, MARGIN, PLAIN, Token, tokenize
+from nosomine.llm.markup import CORE, FURNITURE, MAIN, MARGIN, PLAIN, Token, tokenize
 from nosomine.llm.words import chunks
 
-# The kinds of tokens that start with the benefit of the doubt even outside a page's core.
-_LIKELY = frozenset("h1 h2 <h1> <h2> <p> <br> <span>".split())
+# How many labelled tokens the chance of a broader class is worth to a narrower one.
+_PRIOR_TOKENS = 20
 
-# How many labelled tokens the first guess at a chance is worth.
-_GUESS_TOKENS = 20
+# How near to 0 or 1 a chance may come: the less a page says about a zone, the less sure it is.
+_DOUBT = {MAIN: 1e-5, MARGIN: 1e-5, FURNITURE: 0.02, CORE: 0.02, PLAIN: 0.02}
 
-# Chances stay within these limits, the closer ones where a page declares nothing.
-_SURE, _UNSURE = (0.02, 0.98), (0.1, 0.9)
-
-_COUNTS = "zone string, kind string, is_content boolean, n long"
+_COUNTS = "zone string, cue string, kind string, is_content boolean, n long"
 
 
 @dataclass(frozen=True)
 class MainTextModel:
-    """The ``counts`` of labelled tokens by zone and kind: those in articles, and all."""
+    """The ``counts`` of labelled tokens by zone, cue, kind and whether they are content.
+
+    Counts soon overrule a ``prior`` model. Without either, all words score alike, as do all tags.
+    """
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[tuple[str, str, str, bool], int] = field(default_factory=dict)
+    prior: "MainTextModel | None" = None
+
+    @classmethod
+    def from_examples(cls) -> "MainTextModel":
+        """A model of the labelled example pages that come with the package."""
+        return cls(count_tokens(example_pages()))
 
     @classmethod
     def fit(
         cls, pages: DataFrame, html_column: str = "html", label_column: str | None = None
     ) -> "MainTextModel":
-        """Count the tokens of all labelled pages; there are only a few hundred zones and kinds.
+        """Count the tokens of all labelled pages by their few features, on top of the examples.
 
         ``label_column`` holds a page's true main text, a block to a line. A page without one labels
-        itself if it declares its article, and is otherwise left out. Each page also counts as if it
-        declared nothing, which teaches the model to read pages that really do not. Without any
-        labelled page, the model keeps its first guesses.
+        itself if it declares its article, and is otherwise left out. A declaration that serves as
+        the label is no feature: such a page counts only as if it declared nothing.
         """
         label = F.col(label_column) if label_column else F.lit(None)
-        counts = (
+        sums = (
             pages.select(whole_text(html_column), F.make_valid_utf8(label.cast("string")))
             .toDF("html", "label")
-            .mapInArrow(_count_tokens, _COUNTS)
-            .groupBy("zone", "kind")
-            .agg(F.expr("sum(if(is_content, n, 0))"), F.sum("n"))
+            .mapInArrow(_count_batches, _COUNTS)
+            .groupBy("zone", "cue", "kind", "is_content")
+            .sum("n")
         )
-        return cls({(zone, kind): (inside, n) for zone, kind, inside, n in counts.collect()})
+        return cls({row[:4]: row[4] for row in sums.collect()}, cls.from_examples())
 
     def extract(self, pages: DataFrame, html_column: str = "html") -> DataFrame:
         """Add each page's main ``text``, which is empty if the page is null, empty or has none.
 
-        The best region is widened to whole blocks, the first wins a tie, and furniture inside it is
-        left out. References are decoded, each run of white space becomes one space, and blocks are
-        joined by line feeds; ``<br>`` ends a block too. Pages of any length are read whole.
+        The best region is widened to whole blocks, and the first wins a tie. Words in it that
+        have a cue of furniture are left out unless such words are mostly content. References are
+        decoded, each run of white space becomes one space, and blocks are joined by line feeds;
+        ``<br>`` ends a block too. Pages of any length are read whole.
         """
 
         def texts(batch: pa.Array) -> Iterator[list]:
-            weights = _Weights(self)
             for part in chunks(batch):
-                yield [[_main_text(tokenize(html), weights) for html in part.to_pylist()]]
+                yield [[self.main_text(html) for html in part.to_pylist()]]
 
         return with_computed(pages, whole_text(html_column), "text string", texts)
 
-    def weight(self, zone: str, kind: str) -> float:
+    def main_text(self, html: str) -> str:
+        """The main text of one page."""
+        tokens = tokenize(html)
+        start, stop = best_stretch(self.scores(tokens))
+        if start == stop:
+            return ""
+        while start and not tokens[start - 1].breaks:
+            start -= 1
+        while stop < len(tokens) and not tokens[stop].breaks:
+            stop += 1
+        region = [
+            token
+            for token in tokens[start:stop]
+            if token.breaks or token.zone != FURNITURE or self._weights[token[:3]] > math.log(2)
+        ]
+        return "\n".join(filter(None, map(_text_of, _blocks(region))))
+
+    def scores(self, tokens: list[Token]) -> Iterator[float]:
+        """The score of each token: text by its words, a tag once, unless it continues furniture."""
+        zone, weights = None, self._weights
+        for token in tokens:
+            size = token.n_words if token.text else not token.zone == zone == FURNITURE
+            yield weights[token[:3]] * size
+            zone = token.zone
+
+    def weight(self, zone: str, cue: str, kind: str) -> float:
         """The score of one word, or of one tag if ``kind`` is in angle brackets."""
-        is_tag = kind.startswith("<")
-        least, most = _UNSURE if zone in (CORE, PLAIN) else _SURE
-        is_likely = {
-            MAIN: True,
-            INSET: is_tag,
-            MARGIN: False,
-            CORE: kind not in ("a", "<a>"),
-            PLAIN: kind in _LIKELY,
-        }
-        guess = most if is_likely[zone] else least
-        inside, n = self.counts.get((zone, kind), (0, 0))
-        chance = min(max((inside + guess * _GUESS_TOKENS) / (n + _GUESS_TOKENS), least), most)
-        return math.log(chance) if is_tag else -math.log1p(-chance)
+        return self._weights[zone, cue, kind]
+
+    @cached_property
+    def _weights(self) -> "_Weights":
+        return _Weights(self.counts, self.prior and self.prior._weights)
 
 
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
@@ -103,39 +127,38 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
 
 
 class _Weights(dict):
-    """A model's weights, each worked out once."""
-
-    def __init__(self, model: MainTextModel) -> None:
-        self._model = model
-
-    def __missing__(self, key: tuple[str, str]) -> float:
-        self[key] = self._model.weight(*key)
+    """The weights that some counts give, each worked out once.
+
+    A chance is estimated for all words or tags of a zone, then of a cue, then of a kind, each
+    leaning on the one before. A cue that no labelled page has thus weighs like cues in general.
+    """
+
+    def __init__(self, counts: Mapping[tuple, int], prior: "_Weights | None") -> None:
+        self._prior, self._inside, self._all = prior, Counter(), Counter()
+        for (*features, is_content), n in counts.items():
+            for group in _classes(*features):
+                self._inside[group] += n * is_content
+                self._all[group] += n
+
+    def __missing__(self, key: tuple[str, str, str]) -> float:
+        zone, _, kind = key
+        chance = min(max(self._chance(key), _DOUBT[zone]), 1 - _DOUBT[zone])
+        self[key] = math.log(chance) if kind.startswith("<") else -math.log1p(-chance)
         return self[key]
 
+    def _chance(self, key: tuple[str, str, str]) -> float:
+        chance, groups = 0.5, _classes(*key)
+        if self._prior is not None:
+            chance, groups = self._prior._chance(key), groups[-1:]
+        for group in groups:
+            n_inside = self._inside[group] + chance * _PRIOR_TOKENS
+            chance = n_inside / (self._all[group] + _PRIOR_TOKENS)
+        return chance
 
-def _main_text(tokens: list[Token], weights: _Weights) -> str:
-    start, stop = best_stretch(weights[token[:2]] * size for token, size in _sized(tokens))
-    if start == stop:
-        return ""
-    while start and not tokens[start - 1].breaks:
-        start -= 1
-    while stop < len(tokens) and not tokens[stop].breaks:
-        stop += 1
-    # Words that are declared furniture stay only if labels have shown most of them to be content.
-    region = [
-        token
-        for token in tokens[start:stop]
-        if token.breaks or token.zone not in (INSET, MARGIN) or weights[token[:2]] > math.log(2)
-    ]
-    return "\n".join(filter(None, map(_text_of, _blocks(region))))
 
-
-def _sized(tokens: list[Token]) -> Iterator[tuple[Token, int]]:
-    """How often each token counts: text by its words, a tag once, unless it continues a margin."""
-    zone = None
-    for token in tokens:
-        yield token, token.n_words if token.text else int(not token.zone == zone == MARGIN)
-        zone = token.zone
+def _classes(zone: str, cue: str, kind: str) -> list[tuple]:
+    features = kind.startswith("<"), zone, cue, kind
+    return [features[:2], features[:3], features]
 
 
 def _blocks(tokens: list[Token]) -> list[list[Token]]:
@@ -146,10 +169,8 @@ def _text_of(block: list[Token]) -> str:
     return " ".join("".join([token.text for token in block]).split())
 
 
-def _content_flags(tokens: list[Token], main_text: str | None) -> list[bool]:
-    """Which tokens are content: the words of the article, and the tags within it."""
-    if main_text is None:
-        return [token.zone == MAIN or token.zone == INSET and not token.text for token in tokens]
+def _content_flags(tokens: list[Token], main_text: str) -> list[bool]:
+    """Which tokens are content: the words of the main text, and the tags within it."""
     lines = {" ".join(line.split()) for line in main_text.split("\n")}
     judged = [(_text_of(block) in lines, block) for block in _blocks(tokens)]
     flags = [is_line for is_line, block in judged for _ in block]
@@ -161,16 +182,31 @@ def _content_flags(tokens: list[Token], main_text: str | None) -> list[bool]:
     ]
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_tokens(pages: Iterable[tuple[str, str | None]]) -> Counter:
+    """The counts of a model, from pages with their main text or with None.
+
+    A token also counts as if its page had no declaration, or no cue either. Furniture within a
+    declared article does not, as standing there does not make an advert content.
+    """
     counts = Counter()
-    for batch in batches:
-        for html, label in zip(batch["html"], batch["label"]):
-            tokens = tokenize(html.as_py())
-            flags = _content_flags(tokens, label.as_py())
-            if label.is_valid or any(flags):
-                for token, is_content in zip(tokens, flags):
-                    size = token.n_words if token.text else 1
-                    counts[token.zone, token.bare_zone, token.kind, is_content] += size
-    rows = [(zone, *key[2:], n) for key, n in counts.items() for zone in set(key[:2])]
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), names=["zone", "kind", "is_content", "n"])
+    for html, main_text in pages:
+        tokens, is_told = tokenize(html), main_text is not None
+        flags = _content_flags(tokens, main_text) if is_told else [t.is_declared for t in tokens]
+        for token, is_content in zip(tokens, flags) if is_told or any(flags) else ():
+            size, outcome = token.n_words if token.text else 1, (token.kind, is_content)
+            seen_as = {(token.zone, token.cue)} if is_told else set()
+            if not (token.cue and is_content):
+                seen_as.add((token.bare_zone, ""))
+            if token.cue and not is_content:
+                seen_as.add((FURNITURE, token.cue))
+            for features in seen_as:
+                counts[*features, *outcome] += size
+    return +counts
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = chain.from_iterable(zip(batch["html"], batch["label"]) for batch in batches)
+    counts = count_tokens((html.as_py(), label.as_py()) for html, label in pages)
+    if counts:
+        columns = [*zip(*counts), list(counts.values())]
+        yield pa.record_batch(columns, names=["zone", "cue", "kind", "is_content", "n"])

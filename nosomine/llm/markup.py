@@ -7,11 +7,11 @@ from html import unescape
 from itertools import dropwhile
 from typing import NamedTuple
 
-# The zones of a page. MAIN is the element that declares itself the article, and an INSET is
-# declared furniture inside it. MARGIN is all else that is declared furniture or lies outside such
-# an element. On a page that declares no article, the first large box of prose from the headline on
-# is the CORE, and the rest is PLAIN.
-MAIN, INSET, MARGIN, CORE, PLAIN = "main", "inset", "margin", "core", "plain"
+# The zones of a page, which are features and decide nothing by themselves. MAIN is the element that
+# declares itself the article, and MARGIN is all outside it. FURNITURE is anything else with a cue.
+# On a page that declares no article, the first large box of prose from the headline on is the CORE,
+# and the rest is PLAIN.
+MAIN, MARGIN, FURNITURE, CORE, PLAIN = "main", "margin", "furniture", "core", "plain"
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -20,7 +20,7 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDING = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
 # Elements that begin a new line, that have no content, and that the next of their kind closes.
@@ -35,7 +35,7 @@ _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
 # Elements that group blocks, rather than being one.
 _BOXES = frozenset("article aside body center div footer form header main nav section td".split())
 
-# Elements, and words in classes, ids and roles, that declare page furniture.
+# Elements, and words in classes, ids and roles, that are cues of page furniture.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav object select svg template"
     " video".split()
@@ -48,8 +48,12 @@ _FURNITURE_WORDS = frozenset(
     " sponsored subscribe toolbar topbar widget".split()
 )
 
-# Beginnings of class names that tell an element's state or subject, and not what it is.
+# Beginnings and ends of class names that tell an element's state or subject, and not what it is.
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
+_STATES = ("-open", "-closed", "-enabled", "-disabled")
+
+# Elements whose id is often only an anchor made from their heading, such as "related-work".
+_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 # How firmly an element, or a whole class name, id or role, declares the article.
 _ARTICLE_TAGS = {"article": 3, "main": 2}
@@ -61,15 +65,19 @@ class Token(NamedTuple):
 
     ``kind`` is a tag's name in angle brackets, with ``<span>`` for all inline tags but links. For
     text it is ``a`` within a link, and otherwise the name of the block around it. ``breaks`` says
-    whether a tag separates blocks. ``bare_zone`` is its zone without the page's declarations.
+    whether a tag separates blocks. ``cue`` is the element or word that hints at furniture around
+    it, after ``#`` if it is an anchor. ``bare_zone`` is its zone without any declaration or cue,
+    and ``is_declared`` says whether it lies in the element that declares itself the article.
     """
 
     zone: str
+    cue: str
     kind: str
     text: str
     n_words: int
     breaks: bool
     bare_zone: str
+    is_declared: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -78,13 +86,14 @@ class _Element:
     parent: "_Element | None"
     text_kind: str
     attributes: str = ""
-    is_furniture: bool = False
+    cue: str = ""
     is_header: bool = False
     claim: int = 0
     n_words: int = 0
     n_prose: int = 0
     has_headline: bool = False
-    zone: str = ""
+    n_linked: int = 0
+    is_declared: bool = False
     bare_zone: str = PLAIN
 
 
@@ -107,6 +116,7 @@ def tokenize(html: str) -> list[Token]:
         # Scripts without spaces still count, at one word for ten characters.
         n_words = max(len(words), len(words[0]) // 10) if words else 0
         current.n_words += n_words
+        current.n_linked += n_words * (current.text_kind == "a")
         current.n_prose += n_words * (current.text_kind not in ("a", "h1"))
         found.append((current, current.text_kind, text, n_words, False))
 
@@ -138,69 +148,78 @@ def tokenize(html: str) -> list[Token]:
     if position < len(html):
         add_text(html[position:])
 
-    _assign_zones(root, elements)
+    has_article = _mark_article(root, elements)
     _mark_core([root, *elements])
-    return [Token(own.zone or own.bare_zone, *rest, own.bare_zone) for own, *rest in found]
+
+    def zone(element: _Element) -> str:
+        if has_article and not element.is_declared:
+            return MARGIN
+        return FURNITURE if element.cue else MAIN if has_article else element.bare_zone
+
+    return [
+        Token(zone(own), own.cue, *rest, own.bare_zone, own.is_declared) for own, *rest in found
+    ]
 
 
 def _read_declarations(element: _Element) -> None:
     name, attributes = element.name, element.attributes
-    element.is_furniture, element.is_header = name in _FURNITURE_TAGS, name == "header"
+    element.cue, element.is_header = f"<{name}>" * (name in _FURNITURE_TAGS), name == "header"
     element.claim, element.has_headline = _ARTICLE_TAGS.get(name, 0), name == "h1"
     if not attributes or name in ("html", "body", "main"):
         return
-    element.is_furniture |= bool(_HIDING.search(attributes))
+    cues = [element.cue, "hidden" * bool(_HIDING.search(attributes))]
     # Highlighted code calls its own parts comments and the like.
-    for value in _NAMING.findall(attributes) if element.text_kind != "pre" else ():
+    for attribute, value in _NAMING.findall(attributes) if element.text_kind != "pre" else ():
+        mark = "#" * (attribute == "id" and name in _ANCHORED)
         for label in value.strip("\"'").split():
-            words = set() if label.startswith(_MODIFIERS) else set(re.findall("[a-z]+", label))
-            element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+            is_modifier = label.startswith(_MODIFIERS) or label.endswith(_STATES)
+            words = set() if is_modifier else set(re.findall("[a-z]+", label))
+            cues += (mark + word for word in words & _FURNITURE_WORDS)
             element.is_header |= "header" in words and words.isdisjoint(_ARTICLE_NAMES)
             element.claim = max(element.claim, label in _ARTICLE_NAMES)
+    element.cue = max(cues)
 
 
-def _assign_zones(root: _Element, elements: list[_Element]) -> None:
-    """Decide which declarations to believe. ``elements`` has parents before their children."""
+def _mark_article(root: _Element, elements: list[_Element]) -> bool:
+    """Hand down cues, and mark the declared article, if any. Parents come before their children."""
     n_page_words = root.n_words + sum(element.n_words for element in elements)
     for element in reversed(elements):
         # What holds both the headline and most words wraps the article, whatever it calls itself.
         if element.has_headline and 2 * element.n_words > n_page_words:
-            element.is_furniture = element.is_header = False
-        if not element.is_furniture:
+            element.cue, element.is_header = "", False
+        if 4 * element.n_linked > element.n_words:
+            element.cue = element.cue.removeprefix("#")
+        if not element.cue or element.cue.startswith("#") and element.parent.claim:
             element.parent.n_words += element.n_words
+            element.parent.n_linked += element.n_linked
             element.parent.has_headline |= element.has_headline
 
-    claims = [0]
+    candidates = []
     for element in elements:
-        element.is_furniture |= element.parent.is_furniture
-        is_weighty = element.has_headline or 3 * element.n_words > root.n_words
-        if element.is_furniture or not (is_weighty if element.claim > 1 else element.has_headline):
-            element.claim = 0
-        claims.append(element.claim)
-
-    firmest = max(claims)
-    root.zone = MARGIN if firmest else ""
+        outer = element.parent.cue
+        element.cue = element.cue or outer if outer.startswith("#") else outer or element.cue
+        is_weighty = element.claim > 1 and 3 * element.n_words > root.n_words
+        if element.claim and (is_weighty or element.has_headline) and not element.cue:
+            candidates.append(element)
+    article = max(candidates, key=lambda own: (own.claim, own.has_headline), default=None)
     for element in elements:
-        if element.parent.zone in (MAIN, INSET):
-            element.zone = INSET if element.is_furniture else MAIN
-        elif firmest and element.claim == firmest:
-            element.zone = MAIN
-        elif element.is_furniture or element.is_header:
-            element.zone = MARGIN
-        else:
-            element.zone = element.parent.zone
+        element.is_declared = element is article or element.parent.is_declared
+        element.is_header |= element.parent.is_header
+        if element.is_header and not element.is_declared:
+            element.cue = element.cue or "<header>"
+    return article is not None
 
 
 def _mark_core(elements: list[_Element]) -> None:
     """Find the core, which includes the other boxes of prose that are marked up just like it."""
-    visible = [own for own in elements if not own.is_furniture]
+    visible = [own for own in elements if not own.cue]
     for element in reversed(visible):
         if element.name not in _BOXES:
             element.parent.n_prose += element.n_prose
     boxes = [own for own in visible if own.name in _BOXES and own.n_prose]
     if not boxes:
         return
-    onward = set(dropwhile(lambda own: own.name != "h1" or own.zone == MARGIN, visible))
+    onward = set(dropwhile(lambda own: own.name != "h1", visible))
     from_headline = [box for box in boxes if box in onward or onward and box.has_headline]
     richest = max(from_headline or boxes, key=lambda box: box.n_prose)
     core = next((box for box in from_headline if 3 * box.n_prose >= richest.n_prose), richest)

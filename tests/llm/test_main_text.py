@@ -2,13 +2,14 @@
 
 import html
 import re
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nosomine.llm import queries
-from nosomine.llm.main_text import MainTextModel, best_stretch
+from nosomine.llm.main_text import MainTextModel, best_stretch, count_tokens
 from nosomine.llm.markup import tokenize
 from tests.llm.made_up import assert_only_adds, prose, table_rows, with_clashes
 
@@ -35,10 +36,21 @@ LAYOUTS = {
     "scripts and hidden parts": f"""<title>No</title><style>p>a{{}}</style><article><h1>Title</h1>
         <script>x = "</p><p>no";</script><!-- <p>no</p> --><p title="a>b">{ONE}<i hidden>no</i>
         </p><p style="display: none">no</p></b></div><p>{TWO}<button>no</button><!-- open""",
+    "comment as a sibling": f"""<article><h1>Title</h1><p>{ONE}<p>{TWO}</article>
+        <article><p>{NOISE}</p></article>""",
+    "state in a class": f"""<nav>{MENU}</nav><article class="post comments-open"><h2>Title</h2>
+        <p>{ONE}<p>{TWO}</article>""",
+    "sections of furniture": f"""<article><h1>Title</h1><p>{ONE}<section id=related-posts><h2>More
+        </h2>{MENU}</section><p>{TWO}<section id=comments>{COMMENTS}</section></article>""",
+    "huge margin": f"<article><h1>Title</h1><p>{ONE}<p>{TWO}</article><p>{prose(5, 50_000)}",
+} | {
+    anchor: f"<article><h1>Title</h1><p>{ONE}<section id={anchor}><p>{TWO}</section></article>"
+    for anchor in ("discussion", "related-work", "market-share")
 }
+EXAMPLES = MainTextModel.from_examples()
 
 
-def extract(spark, pages, model=MainTextModel()):
+def extract(spark, pages, model=EXAMPLES):
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
     return [row.text for row in sorted(model.extract(rows).collect())]
 
@@ -55,21 +67,44 @@ def test_the_scan_finds_the_highest_sum(scores):
 @given(st.lists(st.sampled_from("< > / p a li nav div script <!-- = ' & article".split() + [" "])))
 def test_any_markup_is_read_and_words_score_above_tags(parts):
     for token in tokenize("".join(parts)):
-        assert (MainTextModel().weight(token.zone, token.kind) > 0) == bool(token.text)
+        assert (EXAMPLES.weight(*token[:3]) > 0) == bool(token.text)
 
 
 def test_the_first_of_two_equal_stretches_wins():
     assert best_stretch([2, -5, 2]) == (0, 1)
 
 
-@pytest.mark.parametrize("is_trained", [False, True])
-def test_the_article_is_found_in_any_layout(spark, corpus, is_trained):
+@pytest.mark.parametrize("with_corpus", [False, True])
+def test_the_article_is_found_in_any_layout(spark, corpus, with_corpus):
     pages = queries.read_table(spark, corpus, "pages")
-    model = MainTextModel.fit(pages) if is_trained else MainTextModel()
+    model = MainTextModel.fit(pages) if with_corpus else EXAMPLES
     found = dict(zip(LAYOUTS, extract(spark, LAYOUTS.values(), model)))
     assert found == dict.fromkeys(LAYOUTS, f"Title\n{ONE}\n{TWO}")
 
 
+@pytest.mark.parametrize("layout", ["unnamed boxes", "unnamed comments", "comment as a sibling"])
+def test_the_text_is_that_of_the_best_of_all_regions(layout):
+    tokens = tokenize(LAYOUTS[layout])
+    scores = list(EXAMPLES.scores(tokens))
+    start, stop = max(combinations(range(len(tokens) + 1), 2), key=lambda r: sum(scores[slice(*r)]))
+    wanted = " ".join(token.text for token in tokens[start:stop])
+    assert EXAMPLES.main_text(LAYOUTS[layout]).split() == wanted.split()
+
+
+def test_a_declaration_that_is_the_label_is_no_feature():
+    zones = {zone for zone, *_ in count_tokens((page, None) for page in LAYOUTS.values())}
+    assert zones == {"core", "plain", "furniture"}
+
+
+def test_the_generated_pages_need_both_the_labels_and_the_scan(corpus, monkeypatch):
+    pages = [row["html"] for row in table_rows(corpus, "pages")]
+    right = set(map(EXAMPLES.main_text, pages))
+    assert right.isdisjoint(map(MainTextModel().main_text, pages))
+    unscanned = MainTextModel(EXAMPLES.counts)
+    monkeypatch.setitem(vars(unscanned), "scores", lambda tokens: [1] * len(tokens))
+    assert right.isdisjoint(map(unscanned.main_text, pages))
+
+
 def test_references_are_decoded_and_only_blocks_break_lines(spark):
     page = "<main><p> a&amp;b\n <i>c</i><b>d</b>&nbsp;&#955; &lt;p&gt; 1 < 2</p><p> </p><li>e"
     assert extract(spark, [page]) == ["a&b cd λ <p> 1 < 2\ne"]
@@ -82,7 +117,7 @@ def test_labels_overrule_the_first_guesses(spark):
     labelled = [(page(seed), f"{prose(seed, 30)}\nEnd of it.") for seed in range(1, 60)]
     rows = spark.createDataFrame([*labelled, (None, None)], "html string, truth string")
     model = MainTextModel.fit(rows, label_column="truth")
-    assert model.weight("core", "dd") > model.weight("core", "p") > 0
+    assert model.weight("core", "", "dd") > model.weight("core", "", "p") > 0
     short_teaser = page(99).replace(prose(-99, 50), prose(-99, 12))
     assert extract(spark, [short_teaser], model) == [f"{prose(99, 30)}\nEnd of it."]
     assert extract(spark, [short_teaser])[0].startswith(prose(-99, 12))
