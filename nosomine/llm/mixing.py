@@ -3,11 +3,17 @@
 Tokens are summed by cell, such as a source, a language and a topic. Iterative proportional fitting
 (Deming and Stephan 1940) then scales the cells' sampling probabilities to one dimension's shares
 after the other until all of them hold.
+
+A probability is the product of one factor from each dimension, but at most 1. The cells are stored
+once, grouped by the dimension with the most values, whose factors the tasks work out on the spot.
+Only the few factors of the other dimensions change from step to step, and no step has a shuffle.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.functions.arrays import run_offsets
-from nosomine.llm.frames import spare_name, store, whole_text, with_computed
-from nosomine.llm.words import ALPHANUMERIC, Words, chunks, fold
-from nosomine.operators.joins import fits_broadcast, join_lookup
+from nosomine.llm.frames import spare_name, store
+from nosomine.operators.joins import join_lookup, measured, row_bound
 
 _TOLERANCE = 1e-6
 _MAX_SWEEPS = 300
 
+# A sweep that leaves more than this share of the gap shows that the shares cannot be met.
+_STALLED = 0.98
+
 # If a sample cannot meet the shares, the next attempt is this much smaller.
 _SHRINK = 0.9
 _MAX_ATTEMPTS = 30
 
-# Shorter words are mostly function words, which say nothing about a subject.
-_KEYWORD_BYTES = 6
+# The factor of a value that is taken whole.
+_WHOLE = 1e12
+
+# All dimensions but one have their factors on the driver. More values than this raise an error.
+_MAX_VALUES = 100_000
+_CELLS_PER_TASK = 200_000
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -110,8 +123,8 @@ class Mixture:
         """Calibrate about the largest sample within ``token_budget`` that repeats no document.
 
         All rows count, repeated ones too; a null or negative number of tokens counts as none. The
-        weight of a value without tokens is shared out among the others. The sums of cells are
-        collected only if they are few enough to broadcast; more get the same fit by joins.
+        weight of a value without tokens is shared out among the others. One column may have any
+        number of values, and each other one up to 100,000. Unmet targets are logged.
         """
         names = [f"stratum_{number}" for number in range(len(targets))]
         strata = [target.stratum(F.col(column)) for column, target in targets.items()]
@@ -123,10 +136,13 @@ class Mixture:
             .agg(F.sum("n_tokens").alias("n_tokens"))
         )
         margins = {
-            name: target.margin(_sums(cells, name)) for name, target in zip(names, targets.values())
+            name: measured(target.margin(_sums(cells, name)).drop("n_tokens"))
+            for name, target in zip(names, targets.values())
         }
-        fit = _calibrate_collected if fits_broadcast(cells) else _calibrate_joined
-        return cls(dict(targets), *fit(cells, margins, token_budget))
+        probabilities, gap = _calibrate(cells, margins, token_budget)
+        if gap >= _TOLERANCE:
+            _log.warning("The targets conflict: %.2g of the tokens are off their shares", gap)
+        return cls(dict(targets), probabilities, gap)
 
     def sample(
         self, documents: DataFrame, seed: int = 0, key_columns: tuple[str, ...] = ("doc_id", "text")
@@ -149,47 +165,108 @@ class Mixture:
         )
 
 
-def calibrate(
-    tokens: np.ndarray,
-    cells: np.ndarray,
-    weights: list[np.ndarray],
-    budget: float,
-    strays: list[np.ndarray] | None = None,
-) -> tuple[np.ndarray, float]:
-    """The probability of each cell, and the largest gap that remains to a dimension's shares.
+@dataclass(frozen=True)
+class _Scaling:
+    """A state of the fit, as tasks apply it to rows of one stratum of the widest dimension each.
 
-    ``strays`` marks, for each dimension, the strata that do not limit the size of the sample.
+    Attributes:
+        level: The tokens that are due to such a stratum for each unit of its weight.
+        strata, factors: Those of each other dimension, by its name.
     """
-    wanted = np.all([weight[strata] > 0 for strata, weight in zip(cells, weights)], axis=0)
-    probabilities = np.zeros(len(tokens))
-    if not wanted.any() or budget <= 0:
-        return probabilities, 0.0
-    strays = strays or [np.zeros(len(weight), bool) for weight in weights]
-    margins = []
-    for strata, weight, is_stray in zip(cells, weights, strays):
-        used, strata = np.unique(strata[wanted], return_inverse=True)
-        available, weight = np.bincount(strata, tokens[wanted]), weight[used]
-        level = (available / weight)[~is_stray[used]].min(initial=np.inf)
-        budget = min(budget, np.minimum(available, level * weight).sum())
-        margins.append((strata, weight, np.where(is_stray[used], available, np.inf)))
-    probabilities[wanted], gap = _largest_fit(partial(_rake, tokens[wanted], margins), budget)
-    return probabilities, gap
-
-
-def _largest_fit[T](rake: Callable[[float], tuple[T, float]], budget: float) -> tuple[T, float]:
-    attempts = []
-    for attempt in range(_MAX_ATTEMPTS):
-        attempts.append(rake(budget * _SHRINK**attempt))
-        if attempts[-1][1] < _TOLERANCE:
-            return attempts[-1]
-    closest = min(gap for _, gap in attempts)
-    return next(attempt for attempt in attempts if attempt[1] <= closest / _SHRINK)
+
+    level: float
+    strata: Mapping[str, pa.Array]
+    factors: Mapping[str, np.ndarray]
+
+    def totals(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each stratum of the others, the tokens drawn from partly and wholly taken cells."""
+        sums = {name: np.zeros(2 * len(own)) for name, own in self.strata.items()}
+        for cells, codes, chances in map(self._apply, batches):
+            drawn = cells.field("n_tokens").to_numpy() * chances
+            for name, own in sums.items():
+                own += np.bincount(2 * codes[name] + (chances == 1), drawn, len(own))
+        yield pa.record_batch({name: [own] for name, own in sums.items()})
+
+    def probabilities(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each ``cell`` with its ``probability``."""
+        for cells, _, chances in map(self._apply, batches):
+            yield pa.record_batch({"cell": cells, "probability": chances})
+
+    def _apply(self, batch: pa.RecordBatch) -> tuple[pa.StructArray, dict, np.ndarray]:
+        cells, rows = batch["cells"].flatten(), pc.list_parent_indices(batch["cells"]).to_numpy()
+        codes, base = {}, np.ones(len(cells))
+        for name, strata in self.strata.items():
+            codes[name] = pc.index_in(cells.field(name), strata).to_numpy()
+            base *= self.factors[name][codes[name]]
+        tokens, goals = cells.field("n_tokens").to_numpy(), self.level * batch["weight"].to_numpy()
+
+        # What a cell cannot give, as it is taken whole, is asked of the others in its row.
+        is_whole = np.zeros(len(cells), bool)
+        while True:
+            left = goals - np.bincount(rows, tokens * is_whole)
+            offered = np.bincount(rows, tokens * base * ~is_whole)
+            own = np.divide(left, offered, out=np.zeros_like(left), where=offered > 0)
+            chances = np.where(is_whole, 1, own[rows] * base)
+            if not (chances > 1).any():
+                return cells, codes, chances.clip(0).round(15)
+            is_whole |= chances > 1
+
+
+def _calibrate(
+    cells: DataFrame, margins: Mapping[str, DataFrame], budget: float
+) -> tuple[DataFrame, float]:
+    """The probability of each cell, and the largest gap that remains to a dimension's shares."""
+    for name, margin in margins.items():
+        unwanted = margin.where("weight = 0").selectExpr(f"stratum AS {name}")
+        cells = join_lookup(cells, unwanted, [name], "left_anti")
+    cells = measured(cells)
+    if not row_bound(cells) or budget <= 0:
+        return cells.selectExpr(*margins, "0D AS probability"), 0.0
+    margins = {
+        name: measured(_sums(cells, name).join(own, "stratum")) for name, own in margins.items()
+    }
+    budget = min(budget, *map(_largest_sample, margins.values()))
+
+    *others, widest = sorted(margins, key=lambda name: row_bound(margins[name]))
+    if any(row_bound(margins[name]) > _MAX_VALUES for name in others):
+        raise ValueError(f"Only one column may have more than {_MAX_VALUES} values")
+    rows = cells.groupBy(F.col(widest).alias("stratum"))
+    rows = rows.agg(F.collect_list(F.struct(*margins, "n_tokens")).alias("cells"))
+    rows = store(rows.join(margins[widest], "stratum").select("weight", "cells"))
+    rows = rows.coalesce(row_bound(cells) // _CELLS_PER_TASK + 1)
+
+    narrow = {name: margins[name].toArrow() for name in others}
+    scaling, gap = _largest_fit(partial(_rake, rows, margins[widest], narrow), budget)
+    schema = rows.selectExpr("get(cells, 0) AS cell", "0D AS probability").schema
+    fitted = rows.mapInArrow(scaling.probabilities, schema).select("cell.*", "probability")
+    return measured(fitted.drop("n_tokens")), gap
+
+
+def _largest_sample(margin: DataFrame) -> float:
+    """The size at which the first value of a dimension that is no stray runs out of tokens."""
+    (level,) = margin.where("NOT is_stray").selectExpr("min(n_tokens / weight)").first()
+    return margin.select(F.sum(F.least("n_tokens", F.lit(level) * F.col("weight")))).first()[0]
+
+
+def _largest_fit(
+    rake: Callable[[float], tuple[_Scaling, float]], budget: float
+) -> tuple[_Scaling, float]:
+    """Shrink the sample until it meets the shares, or until that brings it no nearer to them."""
+    scaling, gap = rake(budget)
+    for attempt in range(1, _MAX_ATTEMPTS):
+        if gap < _TOLERANCE:
+            break
+        smaller, smaller_gap = rake(budget * _SHRINK**attempt)
+        if smaller_gap > _STALLED * gap:
+            break
+        scaling, gap = smaller, smaller_gap
+    return scaling, gap
 
 
 def _level(split: Callable[[float], tuple[float, float]], size: float) -> float:
-    """The tokens per unit of weight that fill a sample, when strays give no more than they have.
+    """The tokens per unit of weight that fill a sample, when no value gives more than it has.
 
-    ``split`` tells for a level the tokens of the strays that run out, and the weight of all others.
+    ``split`` tells for a level the tokens of the values that run out, and the weight of all others.
     """
     level = 0.0
     while True:
@@ -199,124 +276,56 @@ def _level(split: Callable[[float], tuple[float, float]], size: float) -> float:
         level = (size - whole) / weight
 
 
-def _rake(tokens: np.ndarray, margins: list[tuple], size: float) -> tuple[np.ndarray, float]:
-    """Fit a sample of ``size`` tokens. A cell whose factor exceeds 1 is taken whole, but once."""
-    factors = np.full(len(tokens), size / tokens.sum())
-
-    def split(weight: np.ndarray, most: np.ndarray, level: float) -> tuple[float, float]:
-        is_whole = most < level * weight
-        return most[is_whole].sum(), weight[~is_whole].sum()
-
-    def sampled(strata: np.ndarray) -> np.ndarray:
-        return np.bincount(strata, tokens * np.minimum(factors, 1))
-
-    goals = []
-    for strata, weight, most in margins:
-        due = _level(partial(split, weight, most), size) * weight
-        goals.append((strata, np.minimum(most, due), most < due))
-    for _ in range(_MAX_SWEEPS):
-        for strata, goal, is_whole in goals:
-            present = sampled(strata)
-            correction = np.divide(goal, present, out=np.zeros_like(goal), where=present > 1e-200)
-            correction[is_whole] = 1 / _TOLERANCE
-            factors = np.minimum(factors * correction[strata], 1 / _TOLERANCE)
-        gap = max(abs(goal - sampled(strata)).sum() for strata, goal, _ in goals) / size / 2
-        if gap < _TOLERANCE:
+def _rake(
+    rows: DataFrame, widest: DataFrame, narrow: Mapping[str, pa.Table], size: float
+) -> tuple[_Scaling, float]:
+    """Fit a sample of ``size`` tokens. Each step is one scan, and corrects one narrow dimension."""
+
+    def split(level: float) -> tuple[float, float]:
+        runs_out = f"n_tokens < {level}D * weight"
+        sums = f"sum(IF({runs_out}, n_tokens, 0))", f"sum(IF({runs_out}, 0, weight))"
+        return widest.selectExpr(*sums).first()
+
+    strata, goals, is_whole = {}, {}, {}
+    for name, margin in narrow.items():
+        strata[name] = margin["stratum"].combine_chunks()
+        goals[name], is_whole[name] = _goals(margin, size)
+    factors = {name: np.where(own, _WHOLE, 1) for name, own in is_whole.items()}
+    scaling, gaps = _Scaling(_level(split, size), strata, factors), []
+    schema = ", ".join(f"{name} array<double>" for name in narrow)
+
+    for name in islice(cycle(narrow), _MAX_SWEEPS * len(narrow)):
+        scaling = replace(scaling, factors=dict(factors))
+        per_task = rows.mapInArrow(scaling.totals, schema).toArrow()
+        drawn = {own: np.sum(per_task[own].to_pylist(), axis=0).reshape(-1, 2) for own in narrow}
+        missed = (abs(goals[own] - drawn[own].sum(axis=1)).sum() for own in narrow)
+        gaps.append(float(max(missed)) / size / 2)
+        a_sweep_ago = gaps[-len(narrow) - 1] if len(gaps) > 2 * len(narrow) else np.inf
+        if gaps[-1] < _TOLERANCE or gaps[-1] > _STALLED * a_sweep_ago:
             break
-    return np.minimum(factors, 1), float(gap)
+        corrected = factors[name] * _corrections(goals[name], *drawn[name].T)
+        factors[name] = np.where(is_whole[name], _WHOLE, corrected.clip(1 / _WHOLE, _WHOLE))
+    return scaling, gaps[-1] if gaps else 0.0
 
 
-def _calibrate_collected(
-    cells: DataFrame, margins: Mapping[str, DataFrame], budget: float
-) -> tuple[DataFrame, float]:
-    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
-    known = {name: margin.toArrow().sort_by("stratum") for name, margin in margins.items()}
-    strata = [pc.index_in(table[name], own["stratum"]).to_numpy() for name, own in known.items()]
-    weights = [own["weight"].to_numpy() for own in known.values()]
-    strays = [own["is_stray"].to_numpy() for own in known.values()]
-    tokens = table["n_tokens"].to_numpy()
-    probabilities, gap = calibrate(tokens, np.array(strata), weights, budget, strays)
-    fitted = table.select(list(margins)).append_column("probability", pa.array(probabilities))
-    return cells.sparkSession.createDataFrame(fitted), gap
-
-
-def _calibrate_joined(
-    cells: DataFrame, margins: Mapping[str, DataFrame], budget: float
-) -> tuple[DataFrame, float]:
-    """Like ``calibrate``, for any number of cells: only totals leave the executors."""
-    margins = {name: store(margin.drop("n_tokens")) for name, margin in margins.items()}
-    for name, margin in margins.items():
-        unwanted = margin.where("weight = 0").selectExpr(f"stratum AS {name}")
-        cells = join_lookup(cells, unwanted, [name], "left_anti")
-    cells = store(cells)
-    if cells.isEmpty() or budget <= 0:
-        return cells.selectExpr(*margins, "0D AS probability"), 0.0
-    for name in margins:
-        margins[name] = margin = store(_sums(cells, name).join(margins[name], "stratum"))
-        (level,) = margin.where("NOT is_stray").selectExpr("min(n_tokens / weight)").first()
-        most = F.sum(F.least("n_tokens", F.lit(level) * F.col("weight")))
-        budget = min(budget, *margin.select(most).first())
-    return _largest_fit(partial(_rake_joined, cells, margins), budget)
-
+def _goals(margin: pa.Table, size: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that each stratum should give to a sample, and whether those are all it has."""
+    weight, available = margin["weight"].to_numpy(), margin["n_tokens"].to_numpy()
 
-def _rake_joined(
-    cells: DataFrame, margins: Mapping[str, DataFrame], size: float
-) -> tuple[DataFrame, float]:
-    """Like ``_rake``, with a sum and a join for each step."""
-    (total,) = cells.select(F.sum("n_tokens")).first()
-    factors = cells.withColumn("factor", F.lit(size / total))
-
-    def goals_at(margin: DataFrame, level: float) -> DataFrame:
-        is_whole = f"is_stray AND n_tokens < {level}D * weight"
-        goal = f"IF({is_whole}, n_tokens, {level}D * weight) AS goal"
-        return margin.selectExpr("stratum", "weight", f"{is_whole} AS is_whole", goal)
+    def split(level: float) -> tuple[float, float]:
+        runs_out = available < level * weight
+        return available[runs_out].sum(), weight[~runs_out].sum()
 
-    def split(margin: DataFrame, level: float) -> tuple[float, float]:
-        sums = "sum(IF(is_whole, goal, 0))", "sum(IF(is_whole, 0, weight))"
-        return goals_at(margin, level).selectExpr(*sums).first()
+    due = _level(split, size) * weight
+    return np.minimum(available, due), available <= due * (1 + 1e-12)
 
-    def sampled(name: str) -> DataFrame:
-        return _sums(factors, name, "n_tokens * least(factor, 1)").join(goals[name], "stratum")
 
-    goals = {
-        name: goals_at(margin, _level(partial(split, margin), size))
-        for name, margin in margins.items()
-    }
-    largest, missed = f"{1 / _TOLERANCE}D", "sum(abs(goal - n_tokens))"
-    correction = f"IF(is_whole, {largest}, IF(n_tokens > 1e-200, goal / n_tokens, 0)) AS correction"
-    corrected = [*cells.columns, f"least(factor * correction, {largest}) AS factor"]
-    for _ in range(_MAX_SWEEPS):
-        for name in goals:
-            corrections = store(sampled(name).selectExpr(f"stratum AS {name}", correction))
-            factors = store(join_lookup(factors, corrections, [name]).selectExpr(*corrected))
-        gap = max(sampled(name).selectExpr(missed).first()[0] for name in goals) / size / 2
-        if gap < _TOLERANCE:
-            break
-    return factors.selectExpr(*margins, "least(factor, 1) AS probability"), gap
+def _corrections(goals: np.ndarray, partly: np.ndarray, wholly: np.ndarray) -> np.ndarray:
+    """The ratio of goal to tokens, leaving out wholly taken cells where they cannot change."""
+    fixed = np.where((partly > 0) & (wholly < goals), wholly, 0)
+    present = partly + (wholly - fixed)
+    return np.divide(goals - fixed, present, out=np.ones_like(present), where=present > 0)
 
 
 def _sums(cells: DataFrame, name: str, tokens: str = "n_tokens") -> DataFrame:
     return cells.groupBy(F.col(name).alias("stratum")).agg(F.expr(f"sum({tokens}) AS n_tokens"))
-
-
-def with_tokens_and_topic(
-    documents: DataFrame, n_topics: int = 8, text_column: str = "text"
-) -> DataFrame:
-    """Add ``n_tokens`` and ``topic`` to a corpus that comes without them.
-
-    Tokens are runs of letters and digits. The topic is a hash bucket of the text's keyword, its
-    most frequent long word, with ties going by hash; it is null if the text has no long word.
-    """
-    profile = partial(_profile, n_topics)
-    return with_computed(documents, whole_text(text_column), "n_tokens long, topic int", profile)
-
-
-def _profile(n_topics: int, batch: pa.Array) -> Iterator[tuple]:
-    for texts in chunks(batch):
-        words = Words(fold(texts), ALPHANUMERIC)
-        uses = words.text_numbers() << 32 | (words.hashes() >> 32).view(np.int64)
-        uses = np.sort(uses[words.lengths >= _KEYWORD_BYTES])
-        runs = run_offsets(uses)
-        uses, best = uses[runs[:-1]], np.zeros(len(texts), np.int64)
-        np.maximum.at(best, uses >> 32, np.diff(runs) << 32 | uses.astype(np.uint32))
-        yield words.counts, np.ma.array(best.astype(np.uint32) % n_topics, mask=best == 0)

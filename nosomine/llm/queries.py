@@ -19,10 +19,11 @@ from nosomine.llm.labelled import training_sample
 from nosomine.llm.licenses import scan_licenses
 from nosomine.llm.line_dedup import drop_repeated_lines
 from nosomine.llm.main_text import MainTextModel
-from nosomine.llm.mixing import Mixture, Tempered, with_tokens_and_topic
+from nosomine.llm.mixing import Mixture, Tempered
 from nosomine.llm.quality import QualityModel
 from nosomine.llm.resampling import HashedNgrams, ImportanceResampler
 from nosomine.llm.secret_scan import SecretScanner
+from nosomine.llm.topics import with_tokens_and_topic
 from nosomine.llm.toxicity import ToxicityModel
 from nosomine.llm.vector_search import top_inner_products
 from nosomine.llm.vocabulary import Vocabulary
@@ -127,14 +128,18 @@ FROM judged GROUP BY doc_id
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's cell, its calibrated probability, and whether it is in the mixture."""
     mixed = draw_mixture(read_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+    cell = "source", "lang", "topic"
+    return mixed.select("doc_id", *cell, "n_tokens", "probability", "selected", "target_gap")
 
 
 def draw_mixture(documents: DataFrame) -> DataFrame:
-    """Mark a sample in which each source, language and topic weighs by the root of its tokens."""
-    profiled = with_tokens_and_topic(documents)
-    targets = {column: Tempered(0.5) for column in ("source", "lang", "topic")}
-    return Mixture.fit(profiled, targets).sample(profiled)
+    """Mark a sample in which each source, language and topic weighs by the root of its tokens.
+
+    ``target_gap`` is the share of its tokens by which the sample is expected to miss a target.
+    """
+    profiled = with_tokens_and_topic(documents, language_column="lang")
+    mixture = Mixture.fit(profiled, dict.fromkeys(("source", "lang", "topic"), Tempered(0.5)))
+    return mixture.sample(profiled).withColumn("target_gap", F.lit(mixture.gap))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from nosomine.llm import queries
-from nosomine.llm.mixing import Mixture, Tempered, Weights, calibrate, with_tokens_and_topic
+from nosomine.llm.mixing import Mixture, Tempered, Weights
+from nosomine.llm.topics import with_tokens_and_topic
 from tests.llm.made_up import assert_only_adds, documents, odd_documents, with_clashes
 
 SCHEMA = "doc_id long, text string, source string, lang string, topic int, n_tokens long"
@@ -57,19 +58,41 @@ def test_a_budget_holds_and_only_the_seed_changes_the_draw(spark):
     assert drawn(source.repartition(7), 0) == drawn(source, 0) != drawn(source, 1)
 
 
-def test_raking_keeps_the_odds_ratio_of_the_table():
-    tokens, cells = np.array([40, 10, 20, 30]), np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
-    chances, _ = calibrate(tokens, cells, [np.array([1.0, 3.0]), np.array([1.0, 1.0])], 8)
-    a, b, c, d = tokens * chances
+def fit_two_by_two(spark, tokens, source_weights, lang_weights, budget):
+    rows = [(0, "", str(source), str(lang), 0, n) for (source, lang), n in tokens.items()]
+    targets = {"source": source_weights, "lang": lang_weights}
+    targets = {name: Weights(dict(enumerate(weights))) for name, weights in targets.items()}
+    mixture = Mixture.fit(spark.createDataFrame(rows, SCHEMA), targets, budget)
+    return np.array([row.probability for row in sorted(mixture.cells.collect())]), mixture.gap
+
+
+def test_raking_keeps_the_odds_ratio_of_the_table(spark):
+    tokens = {(0, 0): 40, (0, 1): 10, (1, 0): 20, (1, 1): 30}
+    a, b, c, d = list(tokens.values()) * fit_two_by_two(spark, tokens, [1, 3], [1, 1], 8)[0]
     assert (a + b, a + c, a * d / (b * c)) == pytest.approx((2, 4, 6), rel=1e-4)
 
 
-def test_contradictory_targets_still_give_a_sample_and_report_the_gap():
-    weights = [np.array([1.0, 1.0]), np.array([3.0, 1.0])]
-    chances, gap = calibrate(np.array([100, 100]), np.array([[0, 1], [0, 1]]), weights, np.inf)
+def test_contradictory_targets_still_give_a_sample_and_report_the_gap(spark):
+    chances, gap = fit_two_by_two(spark, {(0, 0): 100, (1, 1): 100}, [1, 1], [3, 1], np.inf)
     assert gap == pytest.approx(0.25) and chances == pytest.approx([1, 1 / 3])
 
 
+def test_over_a_hundred_thousand_cells_equal_textbook_raking(spark):
+    shape, numbers = (4000, 4, 8), np.arange(128_000)
+    size = "100 + id * id % 97 * (1 + id % 8) * (1 + id DIV 8 % 4) AS n_tokens"
+    cell = "id DIV 32 AS source", "id DIV 8 % 4 AS lang", "id % 8 AS topic"
+    source = spark.range(len(numbers)).selectExpr("id AS doc_id", "'' AS text", *cell, size)
+    mixture = Mixture.fit(source, dict.fromkeys(("source", "lang", "topic"), Tempered(0.5)), 1e7)
+    found = mixture.sample(source).toArrow().sort_by("doc_id")
+
+    tokens = found["n_tokens"].to_numpy().reshape(shape)
+    drawn = tokens.astype(float)
+    for others in [(1, 2), (0, 2), (0, 1)] * 30:
+        roots = np.sqrt(tokens.sum(others, keepdims=True))
+        drawn *= 1e7 * roots / roots.sum() / drawn.sum(others, keepdims=True)
+    assert np.allclose(found["probability"], (drawn / tokens).ravel(), rtol=1e-4)
+
+
 def test_stray_values_do_not_shrink_a_tempered_sample(spark):
     sizes = {"large": 90_000, "small": 10_000, "stray": 1}
     source = spark.createDataFrame([(0, "", name, "", 0, n) for name, n in sizes.items()], SCHEMA)
@@ -95,7 +118,7 @@ def test_null_and_stray_values_get_their_own_shares_if_they_have_the_tokens(spar
     assert expected == pytest.approx({"large": 1000, None: 20, "": 10, "stray": 5})
 
 
-def test_cells_that_are_too_many_to_collect_get_the_same_probabilities(spark, crowded_spark):
+def test_cells_that_are_too_many_to_broadcast_get_the_same_probabilities(spark, crowded_spark):
     cells = [("web", "en", 60_000), ("web", "de", 30_000), (None, "en", 6_500), (None, "de", 3_500)]
     cells += [("stray", "en", 1), ("web", "fr", 500)]
     rows = [(0, "", name, lang, 0, n) for name, lang, n in cells]
@@ -131,9 +154,25 @@ def test_texts_with_the_same_keyword_share_a_topic(spark):
     assert all((row.topic is None) == (len(row.text or "") < 9) for row in odd)
 
 
+def test_texts_on_one_subject_share_a_topic_whatever_their_top_words_and_language(spark):
+    chance, rows = random.Random(0), []
+    for number in range(300):
+        subject, lang = number % 2, ["en", "de", None][number % 3]
+        own = [f"subject{subject}word{n}" for n in chance.sample(range(60), 20)]
+        filler = [f"{lang}filler{n}" for n in chance.sample(range(60), 50)]
+        rows.append((number, " ".join([*own, *filler, *[f"topword{number}"] * 5]), lang))
+    source = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found, again = (
+        with_tokens_and_topic(own, 2, language_column="lang").select("doc_id", "topic").collect()
+        for own in (source, source.repartition(5))
+    )
+    assert sorted(Counter((doc_id % 2, topic) for doc_id, topic in found).values()) == [150, 150]
+    assert len({topic for _, topic in found}) == 2 and sorted(found) == sorted(again)
+
+
 def test_the_job_moves_languages_to_the_roots_of_their_tokens(spark, corpus):
     rows = queries.mixed_documents(spark, corpus).collect()
     roots = {lang: share**0.5 for lang, share in shares(rows, "lang", lambda row: 1).items()}
     wanted = {lang: root / sum(roots.values()) for lang, root in roots.items()}
-    assert len(rows) == 1000
+    assert len(rows) == 1000 and rows[0].target_gap < 1e-6
     assert shares(rows, "lang", lambda row: row.probability) == pytest.approx(wanted, abs=1e-4)
