@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from nosomine.llm.frames import join_salted, spare_name, store, whole_text
 from nosomine.llm.shingle_sets import PARITY_WORDS, ShingleSets, first_token_of, shingle_sets
 from nosomine.operators.graph import component_labels
-from nosomine.operators.joins import join_tiled, suffixed
+from nosomine.operators.joins import exclude, join_tiled, measured, restrict, suffixed
 from nosomine.operators.ranking import top_per_group
 
 # An inverted list of this length may hold a group of near copies, whose pairs are too many to try.
@@ -104,20 +104,16 @@ class JaccardJoin:
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """Keep the document of lowest id of each group, and all rows without an id.
 
-        Of rows that share that id, the one with the lowest text stays. No column is added.
+        Of rows that share that id, the one with the lowest text stays; only such rows are shuffled
+        with their texts. No column is added.
         """
-        row, rank, copy = (spare_name() for _ in range(3))
-        later = self.later_members(documents)
-        by_text = Window.partitionBy(self._id()).orderBy(self.text_column, row)
-        return (
-            documents.where(self._id().isNotNull())
-            .withColumn(row, F.xxhash64(F.struct("*").cast("string")))
-            .withColumn(rank, F.row_number().over(by_text))
-            .where(F.col(rank) == 1)
-            .drop(row, rank)
-            .join(later.toDF(copy), self._id() == F.col(copy), "left_anti")
-            .union(documents.where(self._id().isNull()))
-        )
+        rows = documents.select(F.struct("*").alias("row"), self._id().alias("id"))
+        repeated = measured(rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL"))
+        firsts = exclude(rows, measured(self.later_members(documents)), "id")
+        order = F.col("row")[self.text_column], F.xxhash64(F.col("row").cast("string"))
+        rank = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+        settled = restrict(firsts, repeated, "id").withColumn("rank", rank).where("rank = 1")
+        return exclude(firsts, repeated, "id").select("row.*").union(settled.select("row.*"))
 
     @property
     def _share(self) -> Fraction:
