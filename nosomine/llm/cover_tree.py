@@ -61,6 +61,14 @@ class CoverTree:
         """The positions in ``points`` of everything below these nodes."""
         return ranges(self.starts[nodes], self.sizes[nodes])
 
+    def top_nodes(self, count: int) -> np.ndarray:
+        """At most so many nodes, found by opening the widest first and keeping the fullest."""
+        nodes = np.array([0])
+        while len(nodes) < count and self.n_children[nodes].any():
+            widest = np.where(self.n_children[nodes] > 0, self.radii[nodes], -1).argmax()
+            nodes = np.append(np.delete(nodes, widest), self.children(nodes[[widest]]))
+        return nodes[np.argsort(-self.sizes[nodes], kind="stable")[:count]]
+
 
 def _cover(points: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order points around the origin by child. While any is uncovered, the farthest founds one."""

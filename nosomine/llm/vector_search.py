@@ -1,24 +1,39 @@
 """Exact search for the vectors of highest inner product with each query."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 from pyspark.sql.window import Window
 
-from nosomine.llm.cover_tree import DualTreeSearch
-from nosomine.llm.frames import store
-from nosomine.llm.vectors import BLOCK_VALUES, count_and_width, to_matrix, usable_vectors
+from nosomine.functions.arrays import offsets_of
+from nosomine.llm.cover_tree import CoverTree, DualTreeSearch
+from nosomine.llm.frames import store, with_computed
+from nosomine.llm.vectors import (
+    BLOCK_VALUES,
+    count_and_width,
+    squared_norms,
+    to_matrix,
+    usable_vectors,
+)
+from nosomine.llm.words import chunks, list_array
 from nosomine.operators.joins import fan_out
 
 # Integer scores pass through a wider type, in which one step beyond a long marks an overflow.
 _WIDE = pa.decimal128(20)
 _BEYOND_LONG = 2**63 + 1
 
-_CELL = ["query_block", "data_block"]
+# The centres of the balls travel with every task.
+_MAX_BALLS = 1024
+
+# For each component of vectors below 1 in size, far more than rounding can change a bound by.
+_SLACK = 1e-12
+
+_CELL = ["ball", "query_block", "data_block"]
 
 
 def top_inner_products(
@@ -40,8 +55,9 @@ def top_inner_products(
     lowest vector. Other columns are ignored. The job fails if a score that it would return does not
     fit its type.
 
-    Both tables are cut into blocks by a hash of the id, so copies of one vector spread evenly. A
-    task indexes a block of each in cover trees and returns its best ``k`` for each query.
+    Queries meet only the balls of data that ``route`` cannot rule out. Both sides of a ball are cut
+    into blocks by a hash of the id, so copies of one vector spread evenly. A task indexes a block
+    of each in cover trees and returns its best ``k`` for each query.
 
     Args:
         skip_own_id: Whether a query ignores the data row that has its id.
@@ -58,17 +74,16 @@ def top_inner_products(
         return store(usable_vectors(rows.toDF("id", "vector")))
 
     queries, data = usable(queries), usable(data)
-    (n_queries, query_width), (n_data, data_width) = count_and_width(queries), count_and_width(data)
-    width = max(query_width, data_width)
+    (_, query_width), (n_data, data_width) = count_and_width(queries), count_and_width(data)
+    width, wanted = max(query_width, data_width), k + skip_own_id
     block_rows = max(1, block_values // width)
-    n_query_blocks = n_queries // block_rows + 1
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    n_data_blocks = max(n_data // block_rows + 1, math.ceil(cores / n_query_blocks))
+    n_balls = max(2 * n_data // block_rows, data.sparkSession.sparkContext.defaultParallelism)
+    visitors, members = route(queries, data, wanted, width, min(n_balls, _MAX_BALLS))
+    n_asking, n_offered = (_count_blocks(rows, block_rows) for rows in (visitors, members))
 
-    wanted = k + skip_own_id
     found = (
-        _in_cells(queries, "query_block", n_query_blocks, "data_block", n_data_blocks)
-        .cogroup(_in_cells(data, "data_block", n_data_blocks, "query_block", n_query_blocks))
+        _in_cells(visitors, "query_block", n_asking, "data_block", n_offered)
+        .cogroup(_in_cells(members, "data_block", n_offered, "query_block", n_asking))
         .applyInArrow(
             lambda asking, offered: _search_cell(wanted, width, asking, offered),
             f"query_id long, match_id long, score {'decimal(20)' if kind == 'long' else kind}",
@@ -86,12 +101,61 @@ def top_inner_products(
     )
 
 
-def _in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-    """Give each row one block of its own table, and a copy for each block of the other."""
-    placed = rows.selectExpr(
+def route(
+    queries: DataFrame, data: DataFrame, k: int, width: int, n_balls: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each query with every ``ball`` that it must visit, and each data row with its own.
+
+    The balls are the top of one cover tree over all data. Their centres come from the tree of a
+    bounded sample, and their radii from all rows. A query skips a ball whose best possible product
+    is below the worst possible one of a ball with ``k`` rows. Without clusters it skips hardly any.
+    """
+    (largest,) = data.selectExpr("max(array_max(transform(vector, x -> abs(double(x)))))").first()
+    power = math.frexp(largest or 0)[1]
+
+    def points(vectors: pa.Array) -> np.ndarray:
+        return np.ldexp(to_matrix(vectors, width).astype(np.float64), -power)
+
+    sample = data.orderBy(F.xxhash64("id")).limit(max(1, min(64 * n_balls, BLOCK_VALUES // width)))
+    tree = CoverTree(np.vstack([points(sample.toArrow()["vector"]), np.zeros(width)]))
+    centres = tree.centres[tree.top_nodes(n_balls)]
+
+    def nearest(batch: pa.Array) -> Iterator[tuple]:
+        for own in map(points, chunks(batch, BLOCK_VALUES)):
+            balls = (squared_norms(centres) - 2 * own @ centres.T).argmin(axis=1)
+            yield balls, np.sqrt(squared_norms(own - centres[balls]))
+
+    members = store(with_computed(data, F.col("vector"), "ball int, distance double", nearest))
+    sizes, radii = np.zeros(len(centres)), np.zeros(len(centres))
+    for ball, *extent in members.groupBy("ball").agg(F.count("*"), F.max("distance")).collect():
+        sizes[ball], radii[ball] = extent
+
+    def promising(batch: pa.Array) -> Iterator[list]:
+        for part in chunks(batch, BLOCK_VALUES):
+            asking = _scaled(to_matrix(part, width), axis=1)[0]
+            at_centres = asking @ centres.T
+            spreads = np.outer(np.sqrt(squared_norms(asking)), radii) + _SLACK * width
+            bars = (at_centres - spreads).max(axis=1, where=sizes >= k, initial=-np.inf)
+            visits = (at_centres + spreads >= bars[:, None]) & (sizes > 0)
+            yield [list_array(np.nonzero(visits)[1].astype(np.int32), offsets_of(visits.sum(1)))]
+
+    routed = store(with_computed(queries, F.col("vector"), "balls array<int>", promising))
+    return routed.selectExpr("id", "vector", "explode(balls) AS ball"), members.drop("distance")
+
+
+def _count_blocks(rows: DataFrame, block_rows: int) -> Column:
+    """For a row's ``ball``, into how many blocks the given rows of that ball are cut."""
+    counts = dict(rows.groupBy("ball").count().collect())
+    n_blocks = [-(-counts.get(ball, 0) // block_rows) for ball in range(max(counts, default=0) + 1)]
+    return F.get(F.lit(n_blocks), F.col("ball"))
+
+
+def _in_cells(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> GroupedData:
+    """Give each row one block of its own side of a ball, and a copy for each block of the other."""
+    placed = rows.where(n_other > 0).select(
         "*",
-        f"int(pmod(xxhash64(id), {n_own})) AS {own}",
-        f"explode(sequence(0, {n_other - 1})) AS {other}",
+        F.pmod(F.xxhash64("id"), n_own).cast("int").alias(own),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
     )
     return fan_out(placed, *_CELL).groupBy(*_CELL)
 

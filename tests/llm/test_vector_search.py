@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from nosomine.llm import queries
 from nosomine.llm.cover_tree import CoverTree, DualTreeSearch
-from nosomine.llm.vector_search import top_inner_products
+from nosomine.llm.vector_search import route, top_inner_products
 from tests.expected import assert_same_rows
 from tests.llm.made_up import by_sql, with_clashes
 
@@ -55,6 +55,17 @@ def test_ranks_equal_brute_force_with_many_ties_and_copies(either_spark, block_v
     assert_same_rows(found.collect(), wanted)
 
 
+@pytest.mark.parametrize("n_clusters", [8, 32])
+def test_a_query_is_shuffled_only_to_the_balls_of_its_cluster(spark, n_clusters):
+    noise = np.random.default_rng(3).integers(-9, 10, (50 * n_clusters, 32))
+    points = 1000 * np.eye(32, dtype=int)[np.arange(len(noise)) % n_clusters] + noise
+    data = vectors(spark, enumerate(points.tolist()))
+    visitors, members = route(*[data.toDF("id", "vector")] * 2, 3, 32, n_clusters)
+    assert visitors.join(members, "ball").count() == 50 * len(points)
+    found = top_inner_products(data, data, 3, block_values=100 * 32).where("rank = 3").collect()
+    assert [row.score for row in sorted(found)] == np.sort(points @ points.T)[:, -3].tolist()
+
+
 def test_integer_scores_are_exact_beyond_the_precision_of_doubles(spark):
     large = 2_000_000_000
     data = vectors(spark, [(1, [large, 0]), (2, [large, 1]), (3, [-(2**62), 0])])
