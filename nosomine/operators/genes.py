@@ -114,11 +114,11 @@ def clustered_by_gene(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def of_genes(rows: DataFrame, genes: DataFrame) -> DataFrame:
-    """The rows that belong to one of the distinct ``genes``.
+    """The rows of a table that belong to one of the distinct ``genes``.
 
     A few ``measured`` genes become a filter of the scan; any others are joined.
     """
-    ids, n_genes = genes.select("gene_id"), row_bound(genes)
-    if n_genes is not None and n_genes <= _MAX_LISTED_GENES and fits_broadcast(genes, "gene_id"):
+    ids, is_small = genes.select("gene_id"), fits_broadcast(genes, "gene_id")
+    if is_small and (n_genes := row_bound(genes)) is not None and n_genes <= _MAX_LISTED_GENES:
         return rows.where(F.col("gene_id").isin([gene_id for (gene_id,) in ids.collect()]))
-    return join_lookup(rows, ids, ["gene_id"], "left_semi", fits_broadcast(genes, "gene_id"))
+    return join_lookup(rows, ids, ["gene_id"], "left_semi", is_small, is_scan=True)

@@ -84,17 +84,24 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     is_small: bool | None = None,
+    is_scan: bool = False,
 ) -> DataFrame:
     """Join skewed facts to a table with few rows per key: broadcast if it fits, else salted.
 
     ``lookup`` is read once more for its size, unless it is ``measured`` or ``is_small`` is given,
     so it should be cheap or materialized. ``how`` is inner, left, left_semi or left_anti.
+
+    To be salted, facts are counted first, and so are stored unless ``is_scan`` says that reading
+    them twice is cheaper. The salt is then a hash of each row and its split of the scan.
     """
     if fits_broadcast(lookup) if is_small is None else is_small:
         return facts.join(F.broadcast(lookup), list(keys), how)
-    # Serial numbers also spread identical rows. Storing them keeps them stable under retries.
-    numbered = materialize(facts.selectExpr("*", "monotonically_increasing_id() AS _serial"))
-    return SaltedFacts(numbered, keys, "_serial").join(lookup, how).drop("_serial")
+    if is_scan:
+        salted = facts.selectExpr("*", "xxhash64(*, spark_partition_id()) AS _salt")
+    else:
+        # Serial numbers also spread identical rows. Storing them keeps them stable under retries.
+        salted = materialize(facts.selectExpr("*", "monotonically_increasing_id() AS _salt"))
+    return SaltedFacts(salted, keys, "_salt").join(lookup, how).drop("_salt")
 
 
 def join_dictionary(

@@ -9,10 +9,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nosomine.operators.joins import SaltedFacts, fits_broadcast, measured, row_bound
+from nosomine.operators.joins import join_lookup, measured, row_bound
 from nosomine.storage import matching_paths, materialize, output_folder, remove_own_folder
 
 _log = logging.getLogger(__name__)
@@ -79,13 +78,8 @@ class StoredTable:
             remove_own_folder(self._spark, folder)
 
     def _joined(self, keys: DataFrame, how: str) -> DataFrame:
-        """Few keys filter the scan. Many meet it in a shuffle in which frequent keys are salted."""
         content = self.read()
-        if fits_broadcast(keys):
-            return content.join(F.broadcast(keys), keys.columns, how).select(*content.columns)
-        numbered = content.selectExpr("*", "_metadata.row_index AS _index")
-        salted = SaltedFacts(numbered, keys.columns, "_index")
-        return salted.join(keys, how).select(*content.columns)
+        return join_lookup(content, keys, keys.columns, how, is_scan=True).select(*content.columns)
 
     def _folder(self, name: str) -> str:
         return f"{self._path}/{name}"

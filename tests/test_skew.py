@@ -44,6 +44,8 @@ def test_a_salted_lookup_equals_a_plain_join(sides, how):
     facts, details = sides
     plain = facts.join(details, "key", how)
     assert_same_rows(join_lookup(facts, details, ["key"], how).collect(), plain.collect())
+    unstored = join_lookup(facts, details, ["key"], how, is_scan=True)
+    assert_same_rows(unstored.collect(), plain.collect())
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(sides):
