@@ -276,19 +276,21 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials in each document. A source counts as an owner, a document as a repository."""
 
-    def listed(secrets: str) -> str:
-        span = "format_string('%s:%d:%d', s.kind, s.start, s.end)"
+    def listed(secrets: str, start: str = "start") -> str:
+        span = f"format_string('%s:%d:%d', s.kind, s.{start}, s.end)"
         return f"array_join(transform({secrets}, s -> {span}), ',')"
 
     def counted(field: str, value: str) -> str:
         return f"bigint(size(filter(secrets, s -> s.{field} = '{value}'))) AS n_{value}"
 
-    scan = SecretScanner().scan(read_table(spark, folder, "documents"), "source", "doc_id")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    scan = SecretScanner().scan(documents, "source", "doc_id")
     return scan.documents.selectExpr(
         "doc_id",
         *(counted("kind", kind) for kind in ("assign", "access", "hex")),
         f"sha2({listed('filter(secrets, s -> s.is_certain)')}, 256) AS base_sha256",
         f"{listed('secrets')} AS spans",
+        f"{listed('secrets', 'value_start')} AS value_spans",
         "array_join(secrets.verdict, ',') AS verdicts",
         *(counted("verdict", verdict) for verdict in ("live", "example")),
     )

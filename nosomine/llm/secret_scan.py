@@ -24,7 +24,7 @@ class Rule:
 
     Attributes:
         min_length: A match whose value has fewer characters is dropped.
-        group: The group of the match that holds the value. The span is always the whole match.
+        group: The group that holds the value, and with which the match ends.
         requires: A pattern that must be found in the value, or else the match is dropped.
         is_certain: Whether matches are reported whatever their verdict.
     """
@@ -48,7 +48,7 @@ RULES = (
     Rule("assign", _ASSIGNMENT, 6, group=2),
     Rule("access", "AKIA[A-Z0-9]{16,}", 20),
     Rule("hex", "[0-9a-f]{24,}", 24),
-    Rule("url", r"://[^\s/:@]*+:([^\s/@]++)@", 6, group=1, is_certain=False),
+    Rule("url", r"://[^\s/:@]*+:([^\s/@]++)(?=@)", 6, group=1, is_certain=False),
     Rule("bearer", r"Bearer\x20++([A-Za-z0-9+/_.~=-]++)", 16, group=1, is_certain=False),
     Rule("random", "[A-Za-z0-9+/_-]{24,}={0,2}", 24, requires=_MIXED, is_certain=False),
 )
@@ -62,8 +62,9 @@ class Scan(NamedTuple):
 
     Attributes:
         documents: Every row with all columns but the text, and its ``secrets`` in order of start
-            and then rule. Each has ``kind``, ``start`` and ``end`` (code points from 0, the end
-            exclusive), ``is_certain``, and the columns of its value in ``values``.
+            and then rule. Each has ``kind``, the ``start`` and ``end`` of its whole match (code
+            points from 0, the end exclusive), the ``value_start`` from which to mask it,
+            ``is_certain``, and the columns of its value in ``values``.
         values: Each distinct candidate as ``value_sha256``, with ``n_repositories``, ``n_owners``
             and its ``verdict``.
     """
@@ -169,6 +170,7 @@ def _matches(text: Column, number: int, rule: Rule) -> Column:
             place.alias("place"),
             F.length(part["gap"]).alias("gap"),
             F.length(part["match"]).alias("length"),
+            F.length(value).alias("value_length"),
             F.when(counts, F.sha2(value, 256)).alias("value_sha256"),
             _looks_live(value).alias("looks_live"),
         )
@@ -188,7 +190,7 @@ def _gather(judged: DataFrame) -> DataFrame:
     along_rule = Window.partitionBy("serial", "rule").orderBy("place")
     outer_first = Window.partitionBy("serial").orderBy("start", F.desc("end"), "rule")
     reached = F.max("end").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
-    details = "kind", "start", "end", "is_certain"
+    details = "kind", "start", "end", F.expr("end - value_length AS value_start"), "is_certain"
     secret = F.struct(*details, "value_sha256", "n_repositories", "n_owners", "verdict")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", secret.alias("secret"))))
     return (

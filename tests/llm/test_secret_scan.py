@@ -97,8 +97,10 @@ def test_loose_matches_are_added_only_if_few_owners_have_them(spark):
     secrets, _ = scanned(spark, rows)
     assert_same_rows(
         [(n, s.kind, s.start, s.end) for n, found in secrets.items() for s in found],
-        [(1, "random", 2, 26), (1, "url", 29, 45), (2, "bearer", 0, 32), (2, "assign", 33, 64)],
+        [(1, "random", 2, 26), (1, "url", 29, 44), (2, "bearer", 0, 32), (2, "assign", 33, 64)],
     )
+    values = [text[s.value_start : s.end] for n, *_, text in rows for s in secrets[n]]
+    assert values == [RANDOM, "x7Kq2Lp9", f"{RANDOM}x", f"{RANDOM}y"]
 
 
 def test_odd_rows_and_empty_tables(spark):
