@@ -109,9 +109,10 @@ class ImportanceResampler:
 
     def sample(self, documents: DataFrame, target: DataFrame) -> DataFrame:
         """The drawn documents with all their columns. Rows of equal id and text stay together."""
-        key = spare_name()
-        drawn = self._ranked(documents, target).where("rank IS NOT NULL").select("key").distinct()
-        return documents.join(drawn.toDF(key), self._key() == F.col(key), "left_semi")
+        own_id, key = spare_name(), spare_name()
+        drawn = self._ranked(documents, target).where("rank IS NOT NULL").select("id", "key")
+        is_drawn = F.col(self.id_column).eqNullSafe(F.col(own_id)) & (self._key() == F.col(key))
+        return documents.join(drawn.distinct().toDF(own_id, key), is_drawn, "left_semi")
 
     def gains(self, corpus_counts: np.ndarray, target_counts: np.ndarray) -> np.ndarray:
         """The log ratio of each bucket's shares of target and corpus, with one added to counts."""
