@@ -97,9 +97,19 @@ class JaccardJoin:
             .agg(F.max("jaccard").alias("jaccard"))
         )
 
-    def later_members(self, documents: DataFrame) -> DataFrame:
-        """The ``id`` of each document whose group has a lower one."""
-        return self._components(self._shingle(documents)).where("id != component").select("id")
+    def later_members(self, documents: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """The ``id`` of each document whose group has a lower one.
+
+        With ``among``, only the ids of that table count as members, though all documents link. It
+        is joined to the ids that have a link, so no text is shuffled to meet it.
+        """
+        members = self._components(self._shingle(documents))
+        if among is None:
+            return members.where("id != component").select("id")
+        present = among.select(self._id().alias("id")).distinct().hint("merge")
+        members = store(members.join(present, "id", "left_semi"))
+        firsts = members.groupBy("component").agg(F.min("id").alias("id"))
+        return members.join(firsts, "id", "left_anti").select("id")
 
     def keep_one_per_group(self, documents: DataFrame) -> DataFrame:
         """Keep the document of lowest id of each group, and all rows without an id.

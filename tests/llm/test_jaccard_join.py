@@ -66,6 +66,16 @@ class Watched(JaccardJoin):
         return self.chosen
 
 
+def test_the_first_of_a_group_is_the_lowest_id_that_is_still_present(spark):
+    texts = families()
+    groups = lowest_reachable(range(len(texts)), list(links_of(texts, 0.8, 5)))
+    present = [key for key in range(len(texts)) if key % 3]
+    later = [(b,) for b in present if any(a < b and groups[a] == groups[b] for a in present)]
+    among = documents(spark, [(key, None) for key in (*present, *present, None, -1)])
+    found = JaccardJoin().later_members(documents(spark, enumerate(texts)), among)
+    assert_same_rows(found.collect(), later)
+
+
 @pytest.mark.parametrize(("threshold", "n_words"), [(0.8, 5), (0.5, 2)])
 def test_groups_equal_brute_force(either_spark, threshold, n_words):
     texts = families()
