@@ -12,7 +12,7 @@ from nosomine.llm import bpe, queries
 from nosomine.llm.frames import store
 from nosomine.llm.jaccard_join import JaccardJoin
 from nosomine.llm.line_dedup import drop_repeated_lines
-from nosomine.operators.joins import exclude, measured, restrict
+from nosomine.operators.joins import exclude
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated or tie on the id, the one with the lowest text stays.
     """
     join, originals = JaccardJoin(), queries.read_table(spark, sf_dir, "documents")
-    originals = restrict(originals, measured(docs.select("doc_id")), "doc_id")
-    copies = store(join.later_members(originals)).toDF("doc_id")
+    copies = store(join.later_members(originals, among=docs)).toDF("doc_id")
     return join.keep_one_per_group(exclude(docs, copies, "doc_id"))
 
 
