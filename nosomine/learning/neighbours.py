@@ -37,6 +37,9 @@ _BLOCK_ROWS = 512
 _BLOCK_DIMS = 2048
 _SHORT_LIST = 16
 
+# A task holds about so many visitors at most, however many its block has.
+_TILE_VECTORS = 4096
+
 
 class NeighbourIndex:
     """Searches materialized vectors of a unique ``key``, ``dims`` and ``weights``.
@@ -90,7 +93,8 @@ class NeighbourIndex:
 
     def _search(self, visitors: DataFrame, limit: int) -> DataFrame:
         """Multiply vectors with those of their ``block``; only each one's best are passed on."""
-        sides = tile(visitors, suffixed(self._in_blocks, "b", ["block"]), ["block"])
+        residents = suffixed(self._in_blocks, "b", ["block"])
+        sides = tile(visitors, residents, ["block"], max_rows=_TILE_VECTORS)
         asking, answering = (side.groupBy("block", *TILE) for side in sides)
         schema = visitors.selectExpr("key", "key AS neighbour", "double(NULL) AS cosine").schema
         return asking.cogroup(answering).applyInArrow(partial(_best_in_tile, limit), schema)

@@ -14,7 +14,10 @@ from nosomine.operators.joins import TILE, join_lookup, tile
 from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
+# A task holds about so many genes and diseases, and so many of their products, at most.
+_TILE_VECTORS = 50_000
 _MAX_CELLS = 1 << 22
+
 _ROUNDING = 1e-6
 
 # Norms fall by this factor from one shell to the next, and the last shell takes all the rest.
@@ -131,7 +134,7 @@ def hit_counts(
 
 def _best_per_tile(genes: DataFrame, diseases: DataFrame, limit: int) -> DataFrame:
     """Multiply the genes and diseases of each shell, a tile to a task."""
-    genes, diseases = tile(genes, diseases, ["shell"])
+    genes, diseases = tile(genes, diseases, ["shell"], max_rows=_TILE_VECTORS)
     return (
         genes.groupBy("shell", *TILE)
         .cogroup(diseases.groupBy("shell", *TILE))

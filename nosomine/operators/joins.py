@@ -179,15 +179,19 @@ def tile(
     right: DataFrame,
     keys: Sequence[str],
     counted: tuple[DataFrame, DataFrame] | None = None,
+    max_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Partition both sides of a many-to-many join, to be joined on ``keys + TILE``.
 
     The pairs of a large key form a rectangle that is cut into tiles, and each pair meets in
     exactly one tile. Both sides are read twice, unless cheaper tables are ``counted`` for them.
+
+    More tiles mean more copies, so once a key has enough for all tasks, its tiles grow instead. A
+    join can spill them. If tasks hold them in memory, give about the ``max_rows`` of either side.
     """
     like_left, like_right = counted or (left, right)
     counts = _key_counts(like_left, keys, 1, 0).union(_key_counts(like_right, keys, 0, 1))
-    grid = _grid(counts, _limit(left, TILE_ROWS))
+    grid = _grid(counts, _limit(left, TILE_ROWS), max_rows)
     return (
         fan_out(_place(left, grid, keys, "row", left.columns), *keys, *TILE),
         fan_out(_place(right, grid, keys, "column", right.columns), *keys, *TILE),
@@ -249,12 +253,13 @@ def _key_counts(rows: DataFrame, keys: Sequence[str], n_left: int, n_right: int)
     return rows.selectExpr(_key_hash(keys), f"{n_left} AS n_left", f"{n_right} AS n_right")
 
 
-def _grid(counts: DataFrame, side_rows: int) -> DataFrame:
+def _grid(counts: DataFrame, side_rows: int, max_rows: int | None = None) -> DataFrame:
     """How many tile rows and tile columns each large key gets: 16 bytes per key."""
     most = 4 * shuffle_partitions(counts.sparkSession)
 
     def cuts(count: str) -> str:
-        return f"int(greatest(1, least(ceil(sum({count}) / {side_rows}), {most})))"
+        needed = f"ceil(sum({count}) / {max_rows})" if max_rows else 1
+        return f"int(greatest(1, {needed}, least(ceil(sum({count}) / {side_rows}), {most})))"
 
     return (
         counts.groupBy("_key")

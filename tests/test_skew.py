@@ -62,6 +62,14 @@ def test_tiles_cut_both_sides_and_meet_each_pair_once(sides):
     assert tiles["cold"] == 1 < tiles["hot"]
 
 
+@pytest.mark.parametrize("n_rows", [2000, 20_000])
+def test_tiles_that_tasks_hold_do_not_grow_with_their_key(crowded_spark, n_rows):
+    left, right = (crowded_spark.range(n).selectExpr("0 AS key", "id") for n in (n_rows, 2))
+    placed, copies = tile(left, right, ["key"], max_rows=100)
+    sizes = [size for *_, size in placed.groupBy(*TILE).count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 150 and copies.count() == 2 * len(sizes)
+
+
 def test_broadcasts_are_decided_by_bytes(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(70).selectExpr("repeat('x', 1000000)"))
