@@ -1,6 +1,7 @@
 """Readers for delivered tables: curated associations and generic terms."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nosomine.sources.tables import require_columns
 
@@ -13,6 +14,10 @@ _CURATED_HEADERS = {
     "first_year": ("YearInitial", "first_year"),
 }
 
+# A line in which every value that begins with a quote also ends with its closing one.
+_VALUE = r'(?:(?:"[^"]*+")++|(?!")[^\t]*+)'
+_WHOLE_ROW = rf"\A{_VALUE}(?:\t{_VALUE})*+\z"
+
 
 def read_curated_file(spark: SparkSession, path: str, quoted: bool = False) -> DataFrame:
     """Read ``gene_id`` and ``disease_name`` from tab-separated files, as they are written there.
@@ -21,11 +26,11 @@ def read_curated_file(spark: SparkSession, path: str, quoted: bool = False) -> D
     ``source`` or ``YearInitial``, these come too, as ``disease_id``, ``source_db``, ``first_year``.
 
     Args:
-        quoted: Whether values may stand in double quotes, with tabs and line breaks inside. Each
-            file is then read by one task. By default every line is a row, a quote is a character
-            like any other, and a large file is split among tasks.
+        quoted: Whether values may stand in double quotes, with tabs and line breaks inside. By
+            default a quote is a character like any other. Either way a large file is split among
+            tasks, unless one of its lines leaves a quote open.
     """
-    rows = _read_delimited(spark, path, "\t", quoted)
+    rows = _read_quoted(spark, path) if quoted else _read_delimited(spark, path, sep="\t", quote="")
     require_columns(rows, path, "geneId", "diseaseName")
     found = {
         name: header
@@ -40,12 +45,26 @@ def read_curated_file(spark: SparkSession, path: str, quoted: bool = False) -> D
 
 def read_generic_terms_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the distinct, non-empty values under the CSV header ``Name`` as ``term``, untrimmed."""
-    rows = _read_delimited(spark, path, ",", quoted=True)
+    rows = _read_delimited(spark, path, escape='"', multiLine=True)
     require_columns(rows, path, "Name")
     return rows.selectExpr("Name AS term").where("term != ''").distinct()
 
 
-def _read_delimited(spark: SparkSession, path: str, separator: str, quoted: bool) -> DataFrame:
+def _read_quoted(spark: SparkSession, path: str) -> DataFrame:
+    """Read by lines wherever they are rows, as Spark cannot split a file whose rows may span them.
+
+    A scan finds the other files. Only their names come to the driver, which has listed them before.
+    """
+    file = F.col("_metadata.file_path")
+    unfinished = spark.read.text(path).where(~F.col("value").rlike(_WHOLE_ROW))
+    spans_lines = file.isin([name for (name,) in unfinished.select(file).distinct().collect()])
+    by_line, whole = (
+        _read_delimited(spark, path, sep="\t", escape='"', multiLine=spans)
+        for spans in (False, True)
+    )
+    return by_line.where(~spans_lines).union(whole.where(spans_lines))
+
+
+def _read_delimited(spark: SparkSession, path: str, **dialect: str | bool) -> DataFrame:
     """Read all columns as text. A schema would bind by position, so the header is used instead."""
-    dialect = {"escape": '"', "multiLine": True} if quoted else {"quote": ""}
-    return spark.read.csv(path, sep=separator, header=True, enforceSchema=False, **dialect)
+    return spark.read.csv(path, header=True, enforceSchema=False, **dialect)

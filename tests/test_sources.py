@@ -1,5 +1,6 @@
 """Parsing of fetched replies and delivered files. All replies are made up, some of them damaged."""
 
+import csv
 import re
 
 import pytest
@@ -180,6 +181,22 @@ def test_a_plain_curated_file_keeps_its_quotes_and_is_split_among_tasks(spark, t
     assert_same_rows(claims.collect(), rows)
 
 
+def test_a_quoted_curated_file_is_split_unless_its_rows_span_lines(spark, tmp_path):
+    names = ['"Open quote', "Plain", 'Tab\tand "quotes"', 'back\\"slash', " #1, padded ", '"']
+    files = {
+        "large 1%.tsv": [(str(number), names[number % 6]) for number in range(5000)],
+        "wrapped 2%.tsv": [("1", "two\nlines"), ("2", 'a\n3\t"like a row"\nb'), ("4", "Plain")],
+    }
+    for name, rows in files.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, delimiter="\t").writerows([("geneId", "diseaseName"), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    claims = read_curated_file(session, str(tmp_path), quoted=True)
+    assert claims.rdd.getNumPartitions() > 4
+    assert_same_rows(claims.collect(), [row for rows in files.values() for row in rows])
+
+
 def test_one_gene_is_read_from_its_own_part_of_a_loaded_curated_table(spark, tmp_path):
     lines = (f"  {number % 1000}\tName {number}" for number in range(8000))
     (tmp_path / "curated.tsv").write_text("\n".join(["geneId\tdiseaseName", *lines]))
