@@ -13,28 +13,25 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.concurrency import concurrently
 from nosomine.functions.arrays import run_offsets
-from nosomine.llm.frames import release_memory, spare_name, store, whole_text, with_computed
+from nosomine.llm.boosting import Calibration, Trees
+from nosomine.llm.frames import release_memory, store, whole_text, with_computed
 from nosomine.llm.labelled import count_shards, in_shards
 from nosomine.llm.toxicity_features import COMMON_INSULTS, TIERS, Lexicon, Reading
 from nosomine.llm.words import MEGABYTE, chunks, list_array
-from nosomine.operators.ranking import number_rows
 
 _FOLDS = 5
 _PARTS = 3
-_ROWS_PER_TASK = 100_000
 
 # The normal quantile at which a term's share of toxic texts is bounded from below.
 _Z = 2.0
 
+_GROWN = """part int, features array<array<long>>, thresholds array<array<double>>,
+    leaves array<array<double>>, margins array<double>, labels array<long>"""
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -44,8 +41,8 @@ class ToxicityModel:
     """
 
     lexicon: Lexicon
-    ensembles: Sequence[GBTClassificationModel]
-    calibration: IsotonicRegressionModel | None
+    ensembles: Sequence[Trees]
+    calibration: Calibration | None
     base_rate: float
 
     @classmethod
@@ -58,44 +55,36 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from a ``training_sample``, whose bound on rows also bounds the lexicon.
 
+        Terms are counted and texts are described across the cluster. Each ensemble is then grown
+        by one task, which holds the sample's features but none of its texts.
+
         Args:
             insults: Words that are in the lexicon whatever the labels say.
         """
         sample = sample.withColumn("fold", F.pmod("key", F.lit(_FOLDS)))
         terms, strengths = _learn_terms(sample)
         *held_out_lexicons, lexicon = (Lexicon(insults, terms, column) for column in strengths)
-        n_texts, base_rate = sample.selectExpr("count(*)", "coalesce(avg(label), 0D)").first()
+        (base_rate,) = sample.selectExpr("coalesce(avg(label), 0D)").first()
         if base_rate in (0, 1):
             return cls(lexicon, (), None, base_rate)
 
-        features = spare_name()
-        folds = [
-            _with_features(sample.where(F.col("fold") == fold), "text", own, features).drop("text")
+        folds = (
+            _described(sample.where(F.col("fold") == fold), own)
             for fold, own in enumerate(held_out_lexicons)
-        ]
-        described = store(reduce(DataFrame.union, folds))
-        # Dealing the texts out by label gives each part its share of the toxic ones.
-        numbered = number_rows(described, [], ["label", "key"], "number")
-        examples = store(numbered).coalesce(n_texts // _ROWS_PER_TASK + 1)
-        examples = examples.sortWithinPartitions("key")
-
-        def grow(part: int) -> tuple[GBTClassificationModel, DataFrame]:
-            is_held_out = F.col("number") % _PARTS == part
-            trees = GBTClassifier(
-                featuresCol=features,
-                maxIter=n_trees,
-                maxDepth=depth,
-                maxBins=64,
-                minInstancesPerNode=math.isqrt(n_texts) * 2 // 3 + 1,
-                seed=0,
-            ).fit(examples.where(~is_held_out))
-            trees.setRawPredictionCol(spare_name()).setProbabilityCol("").setPredictionCol("")
-            return trees, _with_margin(examples.where(is_held_out), [trees], "margin")
-
-        grown = concurrently(sample.sparkSession, *(partial(grow, part) for part in range(_PARTS)))
-        ensembles, held_out = zip(*grown)
-        margins = store(reduce(DataFrame.union, held_out).select("key", "margin", "label"))
-        return cls(lexicon, ensembles, _calibrate(margins, n_texts), base_rate)
+        )
+        grown = (
+            store(reduce(DataFrame.union, folds))
+            .selectExpr("*", f"explode(sequence(0, {_PARTS - 1})) AS part")
+            .repartitionById(_PARTS, "part")
+            .groupBy("part")
+            .applyInArrow(lambda examples: _grow(examples, n_trees, depth), _GROWN)
+            .toArrow()
+            .sort_by("part")
+        )
+        fitted = grown.select(Trees._fields).to_pylist()
+        ensembles = [Trees(*map(np.array, own.values())) for own in fitted]
+        held_out = (np.concatenate(grown[name].to_numpy()) for name in ("margins", "labels"))
+        return cls(lexicon, ensembles, Calibration.fit(*held_out), base_rate)
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1 by the whole text alone. Nothing is shuffled.
@@ -105,38 +94,43 @@ class ToxicityModel:
         """
         if self.calibration is None:
             return documents.withColumn("score", F.lit(self.base_rate))
-        features, margin = self.ensembles[0].getFeaturesCol(), self.calibration.getFeaturesCol()
-        described = _with_features(documents, text_column, self.lexicon, features)
-        scored = self.calibration.transform(_with_margin(described, self.ensembles, margin))
-        score = self.calibration.getPredictionCol()
-        return scored.withColumn("score", F.col(score)).drop(features, margin, score)
-
+        compute = partial(_scores, self.lexicon, self.ensembles, self.calibration)
+        return with_computed(documents, whole_text(text_column), "score double", compute)
 
-def _with_margin(
-    rows: DataFrame, ensembles: Sequence[GBTClassificationModel], name: str
-) -> DataFrame:
-    raw = [trees.getRawPredictionCol() for trees in ensembles]
-    median = F.sort_array(F.array(*(vector_to_array(F.col(own))[1] for own in raw)))[len(raw) // 2]
-    return PipelineModel(list(ensembles)).transform(rows).withColumn(name, median).drop(*raw)
 
+def _scores(
+    lexicon: Lexicon, ensembles: Sequence[Trees], calibration: Calibration, batch: pa.Array
+) -> Iterator[list[np.ndarray]]:
+    for rows in map(lexicon.features, chunks(batch)):
+        yield [calibration(np.median([trees.margins(rows) for trees in ensembles], axis=0))]
 
-def _calibrate(margins: DataFrame, n_texts: int) -> IsotonicRegressionModel:
-    """Fit to the means of equally full bins, so that no step of the curve rests on a few texts."""
-    numbered = number_rows(margins, [], ["margin", "key"], "place")
-    bins = numbered.groupBy(F.expr(f"(place - 1) * {math.isqrt(n_texts)} DIV {n_texts}"))
-    regression = IsotonicRegression(featuresCol=spare_name(), predictionCol=spare_name())
-    means = F.avg("margin").alias(regression.getFeaturesCol()), F.avg("label").alias("label")
-    return regression.fit(bins.agg(*means))
 
+def _described(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``key``, ``label`` and ``features`` of each text."""
 
-def _with_features(rows: DataFrame, text_column: str, lexicon: Lexicon, name: str) -> DataFrame:
     def features(batch: pa.Array) -> Iterator[list]:
-        for texts in chunks(batch):
-            matrix = lexicon.features(texts)
-            yield [list_array(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])]
-
-    described = with_computed(rows, whole_text(text_column), f"{name} array<double>", features)
-    return described.withColumn(name, array_to_vector(F.col(name)))
+        for matrix in map(lexicon.features, chunks(batch)):
+            yield [list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])]
+
+    described = with_computed(sample, whole_text("text"), "features array<double>", features)
+    return described.select("key", "label", "features")
+
+
+def _grow(examples: pa.Table, n_trees: int, depth: int) -> pa.Table:
+    """The trees of all but one part of the sample, and the margins and labels of that part."""
+    # Dealing the texts out by label gives each part its share of the toxic ones.
+    examples = examples.sort_by([("label", "ascending"), ("key", "ascending")])
+    part, labels = examples["part"][0].as_py(), examples["label"].to_numpy()
+    is_seen = np.arange(len(labels)) % _PARTS != part
+    rows = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
+    min_leaf = math.isqrt(len(labels)) * 2 // 3 + 1
+    trees = Trees.fit(rows[is_seen], labels[is_seen], n_trees, depth, min_leaf)
+    held_out = {"margins": trees.margins(rows[~is_seen]), "labels": np.int64(labels[~is_seen])}
+    return pa.table(
+        {"part": np.int32([part])}
+        | {name: [own.tolist()] for name, own in trees._asdict().items()}
+        | {name: [own] for name, own in held_out.items()}
+    )
 
 
 def _learn_terms(sample: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -7,9 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from nosomine.llm import queries
+from nosomine.llm.boosting import Calibration, Trees
 from nosomine.llm.labelled import training_sample
 from nosomine.llm.quality import Ftrl, QualityModel, hashed_features
 from nosomine.llm.toxicity import ToxicityModel
@@ -121,7 +121,7 @@ def test_insults_are_learned_with_their_inflections(spark):
     unseen = [rude(1000, "ish"), rude(1001, "a").upper(), buried, prose(1002)]
     assert scores(spark, model, unseen) == [1, 1, 1, 0]
     calibration = model.calibration
-    assert sorted(calibration.predictions) == list(calibration.predictions)
+    assert sorted(calibration.chances) == list(calibration.chances)
 
     source = odd_documents(spark)
     assert {row.score for row in assert_only_adds(model.score(source), source, "score")} == {0}
@@ -136,13 +136,57 @@ def test_every_term_of_the_toxic_texts_is_learned_and_scores_follow_the_trees(sp
     rows = model.lexicon.features(pa.array(texts))
     assert rows[:, FEATURES.index("weak")].tolist() == [len(rude), 9, 0]
 
+    def vote(row, features, thresholds, leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        return leaves[node - len(features)]
+
     def margin(ensemble, row):
-        votes = [tree.predict(Vectors.dense(row)) for tree in ensemble.trees]
-        return np.dot(votes, ensemble.treeWeights)
+        return sum(vote(row, *tree) for tree in zip(*ensemble))
 
     medians = [np.median([margin(ensemble, row) for ensemble in model.ensembles]) for row in rows]
-    curve = model.calibration.boundaries.toArray(), model.calibration.predictions.toArray()
-    assert scores(spark, model, texts) == pytest.approx(np.interp(medians, *curve))
+    assert scores(spark, model, texts) == pytest.approx(np.interp(medians, *model.calibration))
+
+
+def test_boosted_trees_equal_trying_every_split():
+    chance = np.random.default_rng(0)
+    rows = chance.integers(0, 9, (150, 4)).astype(float)
+    labels = (rows[:, 0] * rows[:, 2] + chance.normal(0, 9, len(rows)) > 16).astype(int)
+    margins = np.zeros(len(rows))
+
+    def sums(own):
+        chances = 1 / (1 + np.exp(-margins[own]))
+        return (labels[own] - chances).sum(), (chances * (1 - chances)).sum() + 1
+
+    def merit(sides):
+        return round(sum(slope**2 / curvature for slope, curvature in map(sums, sides)), 9)
+
+    def leaves(own, depth):
+        cuts = (column[own] <= value for column in rows.T for value in range(9))
+        splits = [(own[cut], own[~cut]) for cut in cuts if 7 <= cut.sum() <= len(own) - 7]
+        sides = max([(own,), *splits], key=merit)
+        return sides if depth == 1 else [leaf for side in sides for leaf in leaves(side, depth - 1)]
+
+    for _ in range(5):
+        for leaf in leaves(np.arange(len(rows)), 3):
+            margins[leaf] += 0.1 * np.divide(*sums(leaf))
+    trees = Trees.fit(rows, labels, n_trees=5, depth=3, min_leaf=7)
+    assert trees.margins(rows) == pytest.approx(margins)
+
+
+def test_calibration_equals_the_formula_for_isotonic_regression():
+    chance = np.random.default_rng(0)
+    margins = chance.permutation(400).astype(float)
+    labels = (chance.random(400) < margins / 400).astype(int)
+    shares = labels[np.argsort(margins)].reshape(20, 20).mean(axis=1)
+    rising = [
+        max(min(shares[first : last + 1].mean() for last in range(n, 20)) for first in range(n + 1))
+        for n in range(20)
+    ]
+    assert sorted(shares) != list(shares)
+    assert Calibration.fit(margins, labels)(np.arange(20) * 20 + 10) == pytest.approx(rising)
+    assert set(Calibration.fit(0 * margins, labels)(margins - 1)) == {labels.mean()}
 
 
 def test_one_text_of_each_label_is_enough_to_fit(spark):
