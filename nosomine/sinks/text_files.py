@@ -7,6 +7,7 @@ store the contents still go through Spark, and the driver only gives the files t
 
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from urllib.parse import unquote
@@ -27,6 +28,9 @@ from nosomine.storage import (
 
 _SCHEMA = "file_name string, text string"
 
+# A remote store takes far longer to answer a rename than the driver takes to ask for one.
+_RENAMES_AT_ONCE = 16
+
 
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write each ``text`` and a line feed as its ``file_name``, overwriting an earlier file.
@@ -41,9 +45,13 @@ def write_text_files(files: DataFrame, folder: str) -> None:
         return
     drafts = f"{root}/_drafts-{uuid.uuid4().hex}"
     files.write.partitionBy("file_name").text(drafts)
-    for draft in matching_paths(spark, f"{drafts}/file_name=*/part-*"):
+
+    def rename(draft: str) -> None:
         name = unquote(draft.split("/")[-2].removeprefix("file_name="))
         put_in_place(spark, draft, f"{root}/{name}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, matching_paths(spark, f"{drafts}/file_name=*/part-*")))
     remove_own_folder(spark, drafts)
 
 
