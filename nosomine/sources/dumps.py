@@ -10,9 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nosomine.operators.joins import fan_out
 from nosomine.sources.records import ARTICLES, XML_OPTIONS, Layout
 from nosomine.storage import materialize_as_table, qualified_path
 
+# The endings of compressed files that can only be read from their start.
+_UNSPLITTABLE = r"\.(deflate|gz|lz4|snappy|zst)\z"
+
 
 class Dump(NamedTuple):
     """What a folder of files holds. Each row names its ``source_file``, the path below the folder.
@@ -38,16 +42,20 @@ class Dump(NamedTuple):
         return self
 
 
-def read_dump(spark: SparkSession, path: str, layout: Layout) -> Dump:
-    """Parse all files below a path. A damaged record costs no other record of its file.
+def read_dump(spark: SparkSession, path: str, layout: Layout, task_bytes: int = 64 << 20) -> Dump:
+    """Parse all files below a path. A damaged record costs no other record and no second read.
 
     An end tag can also stand where it ends no record, as in a comment. The pieces then do not
     parse, and such a file is read again from start to end by Spark's XML reader. Only the names of
     these files come to the driver, which has listed them before.
+
+    Args:
+        task_bytes: A larger file that cannot be split, such as a gzipped one, is only unpacked by
+            its task and then parsed by all. This changes no result.
     """
-    records = materialize_as_table(_in_pieces(spark, path, layout))
+    records = materialize_as_table(_parsed(_pieces(spark, path, layout, task_bytes), layout))
     faults = _faults(records)
-    if doubtful := _unparsed_files(records):
+    if doubtful := _unparsed_files(records.where(~layout.opens_one(F.col("unparsed")))):
         whole = materialize_as_table(_in_one_go(spark, path, layout, doubtful))
         is_sound = F.col("file").isin(*doubtful - _unparsed_files(whole))
         records = records.where(~is_sound).unionByName(whole.where(is_sound))
@@ -80,20 +88,30 @@ def read_current_articles(spark: SparkSession, path: str) -> DataFrame:
     return read_dump(spark, path, ARTICLES).intact().current("paper_id", "title", "abstract")
 
 
-def _in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A row for each record, each ``unparsed`` piece, and each piece that only ``closes`` tags."""
-    end_tag = f"</{layout.element}>"
-    pieces = spark.read.text(path, lineSep=end_tag, recursiveFileLookup=True).select(
-        F.expr("_metadata.file_path AS file"),
-        F.expr("_metadata.file_block_start AS offset"),
-        F.expr("monotonically_increasing_id() AS serial"),
-        layout.from_first(F.col("value")).alias("piece"),
-        "value",
+def _pieces(spark: SparkSession, path: str, layout: Layout, task_bytes: int) -> DataFrame:
+    """The ``value`` between each two end tags, with its ``file``, ``offset`` and ``serial``."""
+    scan = spark.read.text(path, lineSep=f"</{layout.element}>", recursiveFileLookup=True)
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_bulky = name.rlike(_UNSPLITTABLE) & (size > task_bytes)
+    even, bulky = (
+        scan.where(files).selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS offset",
+            "monotonically_increasing_id() AS serial",
+            "value",
+        )
+        for files in (~is_bulky, is_bulky)
     )
-    parsed = layout.below_root(F.concat(F.lit("<_piece>"), "piece", F.lit(f"{end_tag}</_piece>")))
+    return even.union(fan_out(bulky, "serial"))
+
+
+def _parsed(pieces: DataFrame, layout: Layout) -> DataFrame:
+    """A row for each record, each ``unparsed`` piece, and each piece that only ``closes`` tags."""
+    wrapped = F.concat(F.lit("<_piece>"), "piece", F.lit(f"</{layout.element}></_piece>"))
     return (
-        pieces.selectExpr("* EXCEPT (value)", "piece IS NULL AND value RLIKE '</.*>|/>' AS closes")
-        .select("*", F.inline_outer(F.array(parsed)))
+        pieces.withColumn("piece", layout.from_first(F.col("value")))
+        .selectExpr("* EXCEPT (value)", "piece IS NULL AND value RLIKE '</.*>|/>' AS closes")
+        .select("*", F.inline_outer(F.array(layout.below_root(wrapped))))
         .selectExpr(
             *("file", "offset", "serial", "closes"),
             "IF(unparsed IS NULL, NULL, piece) AS unparsed",

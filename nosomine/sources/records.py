@@ -17,6 +17,9 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord":
 _NOT_A_TAG = r"""[^<]++ | <!--.*?--> | <!\[CDATA\[.*?\]\]> | <\?.*?\?>
     | <!DOCTYPE [^\[>]*+ (?: \[.*?\]\s* )? >"""
 
+# What stands between the name and the end of a start tag that does not close itself.
+_ATTRIBUTES = r"""(?: \s (?: [^<>/"']++ | "[^"]*+" | '[^']*+' )*+ )?"""
+
 # Spark's parser stops at the end of the root element, so what follows it is checked separately.
 _ENDS_WITH_ROOT = rf"""(?sx)
     \A (?: {_NOT_A_TAG} )*+ < ([^\s/>]++) [^>]*+ >                                # the root opens
@@ -62,6 +65,11 @@ class Layout:
         before = rf"(?sx) \A (?: {_NOT_A_TAG} | <(?! [?!] | {self.element} [\s/>] ) )*+"
         return F.nullif(F.regexp_replace(xml, before, ""), F.lit(""))
 
+    def opens_one(self, xml: Column) -> Column:
+        """Whether a text opens the element, with no other tag of it and no unfinished markup."""
+        inside = rf"(?: {_NOT_A_TAG} | <(?! [?!] | /? {self.element} [\s/>] ) )*+"
+        return xml.rlike(rf"(?sx) \A <{self.element} {_ATTRIBUTES} > {inside} \z")
+
 
 def _official(label: str) -> str:
     """The text of a gene's last nomenclature entry with this label."""
@@ -80,8 +88,7 @@ def _nest_links(xml: Column) -> Column:
     a well-studied gene. Two levels of short lists avoid that. A link that is left unwrapped keeps
     its place among the wrappers, so it is the parser alone that decides what the links are.
     """
-    attributes = r"""(?: \s (?: [^<>/"']++ | "[^"]*+" | '[^']*+' )*+ )?"""
-    link = rf"<Link {attributes} > (?: {_NOT_A_TAG} | <(?! /?Link[\s/>] ) )*+ </Link\s*>"
+    link = rf"<Link {_ATTRIBUTES} > (?: {_NOT_A_TAG} | <(?! /?Link[\s/>] ) )*+ </Link\s*>"
     others = rf"(?: {_NOT_A_TAG} | (?! {link} ) < )*+"
     run = rf"(?: {link} (?: {_NOT_A_TAG} )*+ ){{1,256}}+"
     return F.regexp_replace(xml, rf"(?sx) \G ({others}) ({run})", "$1<Link><_run>$2</_run></Link>")

@@ -11,6 +11,7 @@ from nosomine.sources.dumps import read_current_articles, read_dump
 from nosomine.sources.records import ARTICLES, GENES
 from tests import small_corpus
 from tests.expected import assert_same_rows
+from tests.plans import counted_jobs
 from tests.small_corpus import article, element, gene_reply, link_reply, official
 
 PROLOG = '<?xml version="1.0" encoding="UTF-8"?>\n<!DOCTYPE Set SYSTEM "absent.dtd">\n'
@@ -52,6 +53,40 @@ def test_one_file_gives_every_gene_in_several_tasks(spark, tmp_path):
     assert records.select("position.offset").distinct().count() > 10
 
 
+@pytest.mark.parametrize(("task_bytes", "n_tasks"), [(100, 4), (10**6, 1)])
+def test_a_large_gzipped_file_is_parsed_by_all_tasks(spark, tmp_path, task_bytes, n_tasks):
+    versions = [(str(number % 50), f"S{number}") for number in range(400)]
+    folder = write(tmp_path / "dump", {"all.xml.gz": document(*(gene(*row) for row in versions))})
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    dump = read_dump(session, folder, GENES, task_bytes).intact()
+    assert (dump.records.count(), len(dump.records.inputFiles())) == (400, n_tasks)
+    wanted = [(*row, "all.xml.gz") for row in dict(versions).items()]
+    assert_same_rows(dump.current("gene_id", "symbol").collect(), wanted)
+
+
+def test_damaged_records_do_not_send_their_file_through_one_task(spark, tmp_path):
+    damaged = [gene("2", "a & b"), gene("3", "<i>open"), gene("4", "<!-- fine --> </i>")]
+    text = document(gene("1", "A"), *damaged, gene("5", "E"), gene("6", "Cut off"))
+    session = with_splits_of(spark, 1009)
+    with counted_jobs(spark) as usual_jobs:
+        read_dump(session, write(tmp_path / "sound", {"all.xml": document(gene("1", "A"))}), GENES)
+    with counted_jobs(spark) as jobs:
+        folder = write(tmp_path / "dump", {"all.xml": text[: text.index(" off")]})
+        dump = read_dump(session, folder, GENES)
+    assert len(jobs) == len(usual_jobs)
+    assert_same_rows(dump.records.select("gene_id", "symbol").collect(), [("1", "A"), ("5", "E")])
+    assert dump.damage.where("unparsed IS NOT NULL").count() == 4
+
+
+@pytest.mark.parametrize("ending", ["</PubmedArticle >", "</PubmedArticle><PubmedArticle />"])
+def test_an_unusual_end_of_the_last_record_is_no_damage(spark, tmp_path, ending):
+    last = article("2", "Last").replace("</PubmedArticle>", ending)
+    folder = write(tmp_path / "dump", {"all.xml": document(article("1", "First"), last)})
+    current = read_current_articles(spark, folder).select("paper_id", "title")
+    assert_same_rows(current.collect(), [("1", "First"), ("2", "Last")])
+
+
 @pytest.mark.parametrize("split_bytes", [97, 1009, 10**6])
 def test_the_last_version_in_one_file_counts_however_it_is_split(spark, tmp_path, split_bytes):
     versions = [(str(number * number % 7), f"é {number}") for number in range(24)]
