@@ -20,7 +20,8 @@ _MARKUP = re.compile(
            | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_HUMP = re.compile("(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_NAMING = re.compile(r"""(?i)(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDING = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
 # Elements that begin a new line, that have no content, and that the next of their kind closes.
@@ -52,12 +53,16 @@ _FURNITURE_WORDS = frozenset(
 _MODIFIERS = ("has-", "with-", "no-", "is-", "tag-", "category-")
 _STATES = ("-open", "-closed", "-enabled", "-disabled")
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements whose id is often only an anchor made from their heading, such as "related-work".
-_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_ANCHORED = _HEADINGS | {"section"}
 
 # How firmly an element, or a whole class name, id or role, declares the article.
 _ARTICLE_TAGS = {"article": 3, "main": 2}
-_ARTICLE_NAMES = frozenset("article articlebody content entry main main-content post story".split())
+_ARTICLE_NAMES = frozenset(
+    "article article-body articlebody content entry main main-content post story".split()
+)
 
 
 class Token(NamedTuple):
@@ -137,7 +142,7 @@ def tokenize(html: str) -> list[Token]:
             if name == current.name and name in _CLOSED_BY_NEXT or name == "a" and n_open[name]:
                 close(name)
             kind = name if (is_block or name == "a") and not n_open["a"] else current.text_kind
-            element = _Element(name, current, kind, attributes.lower())
+            element = _Element(name, current, kind, attributes)
             _read_declarations(element)
             elements.append(element)
             if is_block or name == "a" or not attributes.endswith("/"):
@@ -148,6 +153,7 @@ def tokenize(html: str) -> list[Token]:
     if position < len(html):
         add_text(html[position:])
 
+    _mark_comments(elements)
     has_article = _mark_article(root, elements)
     _mark_core([root, *elements])
 
@@ -167,11 +173,11 @@ def _read_declarations(element: _Element) -> None:
     element.claim, element.has_headline = _ARTICLE_TAGS.get(name, 0), name == "h1"
     if not attributes or name in ("html", "body", "main"):
         return
-    cues = [element.cue, "hidden" * bool(_HIDING.search(attributes))]
+    cues = [element.cue, "hidden" * bool(_HIDING.search(attributes.lower()))]
     # Highlighted code calls its own parts comments and the like.
     for attribute, value in _NAMING.findall(attributes) if element.text_kind != "pre" else ():
-        mark = "#" * (attribute == "id" and name in _ANCHORED)
-        for label in value.strip("\"'").split():
+        mark = "#" * (attribute.lower() == "id" and name in _ANCHORED)
+        for label in _HUMP.sub("-", value.strip("\"'")).lower().split():
             is_modifier = label.startswith(_MODIFIERS) or label.endswith(_STATES)
             words = set() if is_modifier else set(re.findall("[a-z]+", label))
             cues += (mark + word for word in words & _FURNITURE_WORDS)
@@ -180,6 +186,19 @@ def _read_declarations(element: _Element) -> None:
     element.cue = max(cues)
 
 
+def _mark_comments(elements: list[_Element]) -> None:
+    """Give a cue to an article that has no heading and lies in a longer one, as comments do."""
+    around, n_words = {}, Counter()
+    for element in elements:
+        if article := element if element.name == "article" else around.get(element.parent):
+            around[element] = article
+            n_words[article] += element.n_words
+    titled = {article for element, article in around.items() if element.name in _HEADINGS}
+    for article in n_words.keys() - titled:
+        if n_words[article] < n_words[around.get(article.parent)]:
+            article.cue = article.cue or "<article>"
+
+
 def _mark_article(root: _Element, elements: list[_Element]) -> bool:
     """Hand down cues, and mark the declared article, if any. Parents come before their children."""
     n_page_words = root.n_words + sum(element.n_words for element in elements)
@@ -202,8 +221,14 @@ def _mark_article(root: _Element, elements: list[_Element]) -> bool:
         if element.claim and (is_weighty or element.has_headline) and not element.cue:
             candidates.append(element)
     article = max(candidates, key=lambda own: (own.claim, own.has_headline), default=None)
+    declared = {article}
+    # The headline of an article that has none may stand beside it, in a wider declaration.
+    if article and not article.has_headline:
+        titled = next((own for own in candidates if own.has_headline), None)
+        onward = dropwhile(lambda own: own is not titled, elements)
+        declared.add(next((own for own in onward if own.name == "h1" and not own.cue), None))
     for element in elements:
-        element.is_declared = element is article or element.parent.is_declared
+        element.is_declared = element in declared or element.parent.is_declared
         element.is_header |= element.parent.is_header
         if element.is_header and not element.is_declared:
             element.cue = element.cue or "<header>"
@@ -224,8 +249,15 @@ def _mark_core(elements: list[_Element]) -> None:
     richest = max(from_headline or boxes, key=lambda box: box.n_prose)
     core = next((box for box in from_headline if 3 * box.n_prose >= richest.n_prose), richest)
 
+    n_cells = Counter(own.parent for own in visible if own.name == "td")
+
+    def likeness(box: _Element) -> tuple:
+        fills_row = box.name == "td" and n_cells[box.parent] == 1
+        return box.name, box.attributes.lower() or (box.parent.parent if fills_row else box.parent)
+
+    like_core = likeness(core)
     for box in boxes:
-        if (box.name, box.attributes or box.parent) == (core.name, core.attributes or core.parent):
+        if likeness(box) == like_core:
             box.bare_zone = CORE
     for element in visible:
         if element.name not in _BOXES:
