@@ -7,9 +7,11 @@ twice the longest common subsequence over the sum of the lengths. So ``cancer``
 ``Breast Cancer``, and ``tumor`` scores 91 against ``Tumour`` although they share no word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nosomine.functions.similarity import (
@@ -25,6 +27,9 @@ from nosomine.functions.subsequence import common_subsequence
 from nosomine.operators.joins import TILE, fits_broadcast, join_lookup, measured, suffixed, tile
 from nosomine.storage import materialize
 
+# What it takes to score a pair of described forms.
+_SCORED = [f"{name}_{side}" for side in "ab" for name in ("form", "length", "words")]
+
 
 def score_within(
     left: DataFrame,
@@ -75,28 +80,40 @@ def settle_by_words(
     names: tuple[str, str] = ("disease", "disease_name"),
 ) -> tuple[DataFrame, DataFrame]:
     """The left rows that shared words confirm, and the described pairs that may confirm others."""
+    met = materialize(meet_by_words(left, right, keys, threshold, names))
+    return met.where("is_settled").select(*left.columns), met.where("NOT is_settled")
+
+
+def meet_by_words(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: int, names: tuple[str, str]
+) -> DataFrame:
+    """Each left row that ``is_settled`` by shared words, and the hopeful pairs of the others."""
     columns, in_tile = left.columns, [*keys, *TILE]
-    # Without nulls, all three joins get the same filters and so share the shuffle of each side.
     left, right = (
         rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, name)))
         for rows, name in zip((left, right.select(*keys, names[1])), names)
     )
-    left, right = _described_tiles(left, right, keys, names)
-    right = right.withColumnsRenamed({key: f"{key}_b" for key in in_tile}).hint("merge")
-    together = F.expr(" AND ".join(f"{key} = {key}_b" for key in in_tile))
-    settled, unsettled = (
-        left.join(right, together & words_settle(threshold), how)
-        for how in ("left_semi", "left_anti")
+    # Both sides are renamed, as a subquery would take a key of its own for that of the outer row.
+    left, right = (
+        rows.withColumnsRenamed({key: f"{key}_{side}" for key in in_tile}).hint("merge")
+        for rows, side in zip(_described_tiles(left, right, keys, names), "ab")
     )
-    hopeful = unsettled.join(right, together & letters_allow(lowest_ratio(threshold)))
+
+    def together(own: Callable[[str], Column]) -> Column:
+        return reduce(and_, (own(f"{key}_a") == F.col(f"{key}_b") for key in in_tile))
+
+    # An existence join marks both outcomes in one pass, where a semi- and an anti-join take two.
+    settling = right.where(together(lambda key: F.col(key).outer()) & words_settle(threshold))
+    is_hopeful = ~F.col("is_settled") & letters_allow(lowest_ratio(threshold))
     # A row of a large key is in several tiles, and any one of them may settle it.
-    anywhere = F.bool_or(F.col("form_b").isNull()).over(Window.partitionBy(*keys, names[0]))
-    met = materialize(
-        hopeful.select(*left.columns, "form_b", "length_b", "words_b")
-        .unionByName(settled, allowMissingColumns=True)
-        .withColumn("is_settled", anywhere)
+    anywhere = F.bool_or("is_settled").over(Window.partitionBy(*keys, names[0]))
+    return (
+        left.select("*", settling.exists().alias("is_settled"))
+        .join(right, together(F.col) & is_hopeful, "left")
+        .where("is_settled OR form_b IS NOT NULL")
+        .withColumnsRenamed({f"{key}_a": key for key in keys})
+        .select(*columns, *_SCORED, anywhere.alias("is_settled"))
     )
-    return met.where("is_settled").select(*columns), met.where("NOT is_settled")
 
 
 def _described_tiles(

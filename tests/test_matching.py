@@ -1,6 +1,7 @@
 """The fuzzy score, and the joins that must find exactly what comparing all pairs finds."""
 
 import random
+import re
 from itertools import combinations, product
 
 import pyarrow as pa
@@ -9,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nosomine.functions.subsequence import subsequence_lengths
-from nosomine.operators.matching import fuzzy_semi_join, score_within, settle_by_words
+from nosomine.operators.matching import (
+    fuzzy_semi_join,
+    meet_by_words,
+    score_within,
+    settle_by_words,
+)
 from nosomine.operators.name_search import (
     band_meetings,
     close_spellings,
@@ -21,6 +27,7 @@ from nosomine.operators.name_search import (
 from nosomine.operators.synonyms import map_to_vocabulary
 from tests.brute_force import common_length, lookalike_names, token_set_score
 from tests.expected import assert_same_rows
+from tests.plans import plan_of
 
 KNOWN_SCORES = [
     ("cancer", "breast cancer", 100),
@@ -115,6 +122,15 @@ def test_a_row_that_shared_words_settle_never_reaches_python(either_spark):
     assert open_pairs.select("disease", "form_b").collect() == [("sarcoma", "sarcomas")]
 
 
+def test_shared_words_are_tried_in_one_pass_and_only_within_a_gene(either_spark):
+    names = "disease", "disease_name"
+    sides = (of_gene(either_spark, name, a=["flu"], b=["gout"]) for name in names)
+    plan = plan_of(meet_by_words(*sides, ["gene_id"], 80, names))
+    joins = re.findall(r"SortMergeJoin \[gene_id[^]]*\], \[gene_id[^]]*\], (\w+)", plan)
+    assert joins == ["LeftOuter", "ExistenceJoin"]
+    assert not re.search("NestedLoop|Cartesian|Python", plan)
+
+
 @pytest.mark.parametrize("threshold", [60, 80, 93])
 def test_the_indexed_search_loses_no_pair(spark, all_scores, threshold):
     diseases, names = of_gene(spark, "disease", a=DISEASES), of_gene(spark, "disease_name", b=NAMES)
