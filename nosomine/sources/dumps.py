@@ -7,11 +7,11 @@ parsed by itself. The offset of a split and a serial number within it restore th
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nosomine.operators.joins import fan_out
-from nosomine.sources.records import ARTICLES, XML_OPTIONS, Layout
+from nosomine.sources.records import ARTICLES, XML_OPTIONS, Layout, ends_in_comment
 from nosomine.storage import materialize_as_table, qualified_path
 
 # The endings of compressed files that can only be read from their start.
@@ -47,7 +47,8 @@ def read_dump(spark: SparkSession, path: str, layout: Layout, task_bytes: int =
 
     An end tag can also stand where it ends no record, as in a comment. The pieces then do not
     parse, and such a file is read again from start to end by Spark's XML reader. Only the names of
-    these files come to the driver, which has listed them before.
+    these files come to the driver, which has listed them before. If one is damaged as well, its
+    pieces count, apart from those inside a comment.
 
     Args:
         task_bytes: A larger file that cannot be split, such as a gzipped one, is only unpacked by
@@ -57,8 +58,11 @@ def read_dump(spark: SparkSession, path: str, layout: Layout, task_bytes: int =
     faults = _faults(records)
     if doubtful := _unparsed_files(records.where(~layout.opens_one(F.col("unparsed")))):
         whole = materialize_as_table(_in_one_go(spark, path, layout, doubtful))
+        is_doubtful = F.col("file").isin(*doubtful)
         is_sound = F.col("file").isin(*doubtful - _unparsed_files(whole))
-        records = records.where(~is_sound).unionByName(whole.where(is_sound))
+        salvaged = _outside_comments(records.where(is_doubtful & ~is_sound))
+        records = records.where(~is_doubtful).union(salvaged).drop("ends_comment")
+        records = records.unionByName(whole.where(is_sound))
         faults = faults.where(~is_sound)
 
     depth = sum(map(bool, qualified_path(spark, path).split("/")))
@@ -106,22 +110,41 @@ def _pieces(spark: SparkSession, path: str, layout: Layout, task_bytes: int) ->
 
 
 def _parsed(pieces: DataFrame, layout: Layout) -> DataFrame:
-    """A row for each record, each ``unparsed`` piece, and each piece that only ``closes`` tags."""
+    """A row for each record, each ``unparsed`` piece, and each piece that only ``closes`` tags.
+
+    ``ends_comment`` says whether a piece's first two dashes could end one, and is null without any.
+    """
+    ends_comment = "nullif(instr(value, '--'), 0) = instr(value, '-->') AS ends_comment"
     wrapped = F.concat(F.lit("<_piece>"), "piece", F.lit(f"</{layout.element}></_piece>"))
     return (
         pieces.withColumn("piece", layout.from_first(F.col("value")))
+        .selectExpr("*", ends_comment)
         .selectExpr("* EXCEPT (value)", "piece IS NULL AND value RLIKE '</.*>|/>' AS closes")
         .select("*", F.inline_outer(F.array(layout.below_root(wrapped))))
         .selectExpr(
-            *("file", "offset", "serial", "closes"),
+            *("file", "offset", "serial", "closes", "ends_comment"),
             "IF(unparsed IS NULL, NULL, piece) AS unparsed",
             f"posexplode_outer(IF(unparsed IS NULL, {layout.element}, NULL)) AS (part, found)",
         )
         .selectExpr("*", "struct(offset, serial, part) AS position", "found.*")
-        .selectExpr("file", "position", "unparsed", "closes", *layout.selection)
+        .selectExpr("file", "position", "unparsed", "closes", "ends_comment", *layout.selection)
     )
 
 
+def _outside_comments(pieces: DataFrame) -> DataFrame:
+    """Drop the pieces that lie wholly inside a comment, which has two dashes only at its ends."""
+
+    def nearest(mark: Column, order: Column) -> Column:
+        passed = Window.partitionBy("file").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.last(mark, ignorenulls=True).over(passed)
+
+    ends = F.col("ends_comment")
+    opens = F.when(ends.isNotNull(), ends_in_comment(F.col("unparsed")).eqNullSafe(True))
+    is_between = nearest(opens, F.asc("position")) & nearest(ends, F.desc("position"))
+    marked = pieces.withColumn("is_inside", ends.isNull() & is_between)
+    return marked.where("is_inside IS NOT TRUE").drop("is_inside")
+
+
 def _in_one_go(spark: SparkSession, path: str, layout: Layout, files: set[str]) -> DataFrame:
     """The same rows for some of the files, each read by one task."""
     position = "(0L AS offset, monotonically_increasing_id() AS serial, 0 AS part) AS position"

@@ -71,6 +71,11 @@ class Layout:
         return xml.rlike(rf"(?sx) \A <{self.element} {_ATTRIBUTES} > {inside} \z")
 
 
+def ends_in_comment(xml: Column) -> Column:
+    """Whether the first markup that a text leaves unfinished is a comment."""
+    return xml.rlike(rf"(?sx) \A (?: {_NOT_A_TAG} | <(?! [?!] ) )*+ <!--")
+
+
 def _official(label: str) -> str:
     """The text of a gene's last nomenclature entry with this label."""
     names = """flatten(transform(

@@ -117,6 +117,20 @@ def test_an_end_tag_that_is_unusual_or_ends_nothing_loses_no_record(spark, tmp_p
     assert_same_rows(current.select("paper_id", "title").collect(), wanted)
 
 
+def test_commented_out_records_stay_out_of_a_damaged_file(spark, tmp_path):
+    withdrawn = "".join(gene(number, "GONE") for number in "918")
+    files = {
+        "1.xml": document(
+            gene("1", "A"), f"<!-- {withdrawn} -->", gene("2", "B"), gene("7", "&"), gene("3", "C")
+        ),
+        # A comment that is never closed is damage, and hides nothing up to the end of a later one.
+        "2.xml": document(gene("7", "<!--"), gene("4", "D"), "<!-- note -->", gene("5", "E")),
+    }
+    dump = read_dump(with_splits_of(spark, 1009), write(tmp_path / "dump", files), GENES)
+    assert_same_rows(dump.records.select("gene_id", "symbol").collect(), [*zip("12345", "ABCDE")])
+    assert {row.source_file for row in dump.damage.collect()} == files.keys()
+
+
 @pytest.mark.parametrize("cut_at", ["</Set>", "</PubmedArticle></Set>", "Second", "\n<Pubmed"])
 def test_a_cut_off_article_file_fails_the_job(spark, tmp_path, cut_at):
     whole = document(article("1", "First"), article("2", "Second"))
