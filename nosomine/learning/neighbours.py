@@ -1,16 +1,20 @@
 """Exact nearest neighbours among sparse unit vectors.
 
-Vectors with the same heaviest dimension share a block. Searching its own block gives each vector a
-*bar*, the cosine that any better neighbour must reach. It then visits only the blocks that can.
+Vectors of like size with the same heaviest dimension share a block. Searching its own block gives
+each vector a *bar*, the cosine that any better neighbour must reach. It then visits only the blocks
+that can.
 
 Order the dimensions from rare to frequent. Two vectors whose first shared dimension is ``d`` have a
-cosine of at most the product of their norms from ``d`` on (Anastasiu and Karypis 2014). A join on
-dimensions thus finds the blocks worth a visit, and frequent dimensions seldom take part in it.
-Where no neighbour stands out, bars are low and most blocks are visited.
+cosine of at most the product of their norms from ``d`` on (Anastasiu and Karypis 2014), which tells
+the blocks worth a visit. Where no neighbour stands out, bars are low and most blocks are visited.
+No vector is therefore copied for a visit: each block is stored once, as one row, and tasks read
+the stored blocks in pairs.
 """
 
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.joins import TILE, join_lookup, join_tiled, measured, suffixed, tile
+from nosomine.functions.arrays import offsets_of, ranges, run_offsets
+from nosomine.operators.joins import fan_out, join_lookup, measured, suffixed
 from nosomine.operators.ranking import number_rows, top_per_group
 from nosomine.storage import materialize
 
@@ -31,14 +36,28 @@ _STEP = 2.0**-26
 # More than rounding can add to a cosine.
 _SLACK = 1e-4
 
-# A task multiplies so many vectors and dimensions at a time, and follows lists up to this length
-# entry by entry. None of these changes a result.
-_BLOCK_ROWS = 512
-_BLOCK_DIMS = 2048
-_SHORT_LIST = 16
+# None of the following changes a result. A block of several vectors has at most so many entries,
+# and a task holds about so many entries of stored blocks.
+_BLOCK_ENTRIES = 1 << 18
+_TASK_ENTRIES = 1 << 22
 
-# A task holds about so many visitors at most, however many its block has.
-_TILE_VECTORS = 4096
+# Vectors up to this size count as equally long.
+_SHORT_VECTOR = 64
+
+# Matrices have so many dimensions at a time, and so many of their cells cost as much to multiply
+# as one pair of entries in lists.
+_MATRIX_DIMS = 2048
+_CELLS_PER_PAIR = 512
+
+_ARRAYS = {
+    "bars": np.float64,
+    "dims": np.int64,
+    "lengths": np.int32,
+    "best_norms": np.float32,
+    "rows": np.int32,
+    "steps": np.int32,
+    "norms": np.float32,
+}
 
 
 class NeighbourIndex:
@@ -53,6 +72,8 @@ class NeighbourIndex:
         self._entries = vectors.selectExpr("key", "inline(arrays_zip(dims, weights))").toDF(
             "key", "dim", "weight"
         )
+        self._key_type = vectors.schema["key"].dataType.simpleString()
+        self._found = f"key {self._key_type}, neighbour {self._key_type}, cosine double"
 
     def nearest(self, limit: int) -> DataFrame:
         """Each ``key`` with its closest other vectors: ``place``, ``neighbour`` and ``cosine``.
@@ -60,44 +81,52 @@ class NeighbourIndex:
         Unrelated vectors are no neighbours, so a key may have fewer than ``limit``. The lower key
         wins a tie.
         """
-        at_home, visits = self.plan_visits(limit)
-        visitors = self._vectors.join(visits, "key")
-        return _best(at_home.drop("place").union(self._search(visitors, limit)), limit)
+        at_home = self._at_home(limit)
+        abroad = self._block_pairs(at_home, limit).mapInArrow(partial(_search, limit), self._found)
+        return _best(at_home.drop("place").union(abroad), limit)
 
     def plan_visits(self, limit: int) -> tuple[DataFrame, DataFrame]:
-        """Each vector's best in its own block, and each other ``block`` that its ``key`` needs."""
-        at_home = materialize(_best(self._search(self._in_blocks, limit), limit))
-        bars = at_home.where(f"place = {limit}").selectExpr("key", f"cosine - {_SLACK} AS bar")
-        frequencies = measured(self._entries.groupBy("dim").count().where("count > 1"))
-        onward = "sum(weight * weight) OVER (PARTITION BY key ORDER BY count DESC, dim)"
-        entries = materialize(
-            join_lookup(self._entries, frequencies, ["dim"])
-            .selectExpr("key", "dim", f"sqrt({onward}) AS norm")
-            .join(self._in_blocks.selectExpr("key", "block AS home"), "key")
-            .join(bars, "key", "left")
-            .fillna(0, "bar")
-        )
-        offers = entries.groupBy("dim", F.col("home").alias("block"))
-        offers = materialize(offers.agg(F.expr("max(norm) AS best_norm")))
-        met = join_tiled(entries.where("norm >= bar"), offers, ["dim"])
-        visits = met.where("block != home AND norm * best_norm >= bar").select("key", "block")
-        return at_home, visits.distinct()
+        """Each vector's best in its own block, and each other ``block`` that its ``key`` needs.
+
+        This shows how well the bars prune. A search makes the same visits without listing them.
+        """
+        at_home, schema = self._at_home(limit), f"key {self._key_type}, block long"
+        return at_home, self._block_pairs(at_home, limit).mapInArrow(_visits, schema)
 
     @cached_property
     def _in_blocks(self) -> DataFrame:
         heaviest = "array_max(zip_with(weights, dims, (w, dim) -> struct(abs(w), dim))).dim"
-        marked = self._vectors.selectExpr("*", f"{heaviest} AS heaviest")
-        block = f"(number - 1) DIV {self._block_rows} AS block"
-        numbered = number_rows(marked, [], ["heaviest", "key"], "number")
+        scale = f"int(ceil(log2(greatest(size(dims), {_SHORT_VECTOR}))))"
+        marked = self._vectors.selectExpr("*", f"{scale} AS scale", f"{heaviest} AS heaviest")
+        n_rows = f"least({self._block_rows}, greatest(1, shiftright({_BLOCK_ENTRIES}, scale)))"
+        block = f"((number - 1) DIV {n_rows}) * 32 + scale AS block"
+        numbered = number_rows(marked, ["scale"], ["heaviest", "key"], "number")
         return materialize(numbered.selectExpr(*self._vectors.columns, block))
 
-    def _search(self, visitors: DataFrame, limit: int) -> DataFrame:
-        """Multiply vectors with those of their ``block``; only each one's best are passed on."""
-        residents = suffixed(self._in_blocks, "b", ["block"])
-        sides = tile(visitors, residents, ["block"], max_rows=_TILE_VECTORS)
-        asking, answering = (side.groupBy("block", *TILE) for side in sides)
-        schema = visitors.selectExpr("key", "key AS neighbour", "double(NULL) AS cosine").schema
-        return asking.cogroup(answering).applyInArrow(partial(_best_in_tile, limit), schema)
+    def _at_home(self, limit: int) -> DataFrame:
+        blocks = fan_out(self._in_blocks, "block").groupBy("block")
+        found = blocks.applyInArrow(lambda vectors: _search_within(limit, vectors), self._found)
+        return materialize(_best(found, limit))
+
+    def _block_pairs(self, at_home: DataFrame, limit: int) -> DataFrame:
+        """Each two blocks side by side. The join reads stored partitions, and shuffles nothing."""
+        lists = self._in_blocks.selectExpr("block AS home", "explode(dims) AS dim")
+        lists = materialize(lists.groupBy("home", "dim").count())
+        frequencies = measured(lists.groupBy("dim").agg(F.expr("sum(count) AS frequency")))
+        lists = join_lookup(lists.drop("count"), frequencies, ["dim"])
+        bars = at_home.where(f"place = {limit}").selectExpr("key", "rint(1e6 * cosine) AS bar")
+        vectors = self._in_blocks.join(bars, "key", "left").fillna(0, "bar")
+
+        vectors, lists = fan_out(vectors, "block"), fan_out(lists, "home")
+        sides = vectors.groupBy("block").cogroup(lists.groupBy("home"))
+        arrays = ", ".join(f"`{name}` binary" for name in _ARRAYS)
+        schema = f"block long, keys array<{self._key_type}>, {arrays}"
+        (n_entries,) = frequencies.selectExpr("coalesce(sum(frequency), 0)").first()
+        cores = at_home.sparkSession.sparkContext.defaultParallelism
+        n_parts = max(n_entries // _TASK_ENTRIES, math.isqrt(2 * cores)) + 1
+        blocks = materialize(sides.applyInArrow(_pack, schema).repartition(n_parts))
+        others = suffixed(blocks, "b").hint("shuffle_replicate_nl")
+        return suffixed(blocks, "a").join(others, F.expr("block_a < block_b"))
 
     def recall(self, found: DataFrame, limit: int, n_probes: int = 200) -> DataFrame:
         """One row: the share of true neighbours ``found``, for some keys compared with all."""
@@ -114,57 +143,163 @@ class NeighbourIndex:
         )
 
 
+@dataclass
 class _Block:
-    """Some vectors as inverted lists: the ``rows`` and ``weights`` of entries, by ``dims``."""
-
-    def __init__(self, vectors: pa.RecordBatch) -> None:
-        self.keys, dims, weights = vectors.columns[:3]
-        order = np.argsort(dims.flatten().to_numpy())
-        self.dims = dims.flatten().to_numpy()[order]
-        self.rows = np.repeat(np.arange(len(dims)), dims.value_lengths().to_numpy())[order]
-        self.weights = np.rint(weights.flatten().to_numpy()[order].astype(float) / _STEP) * _STEP
-
-    def products(self, other: "_Block") -> np.ndarray:
-        """The inner product of each vector with each of ``other``."""
-        starts = np.searchsorted(other.dims, self.dims)
-        lengths = np.searchsorted(other.dims, self.dims, "right") - starts
-        frequent = np.unique(self.dims[lengths > _SHORT_LIST])
-        lengths[lengths > _SHORT_LIST] = 0
-        own = np.repeat(np.arange(len(lengths)), lengths)
-        met = np.arange(len(own)) + (starts + lengths - lengths.cumsum())[own]
-
-        sums = np.zeros((len(self.keys), len(other.keys)))
-        pairs = self.rows[own] * len(other.keys) + other.rows[met]
-        np.add.at(sums.reshape(-1), pairs, self.weights[own] * other.weights[met])
-        for start in range(0, len(frequent), _BLOCK_DIMS):
-            dims = frequent[start : start + _BLOCK_DIMS]
-            sums += self._matrix(dims) @ other._matrix(dims).T
-        return sums
-
-    def _matrix(self, dims: np.ndarray) -> np.ndarray:
-        matrix, within = np.zeros((len(self.keys), len(dims))), np.isin(self.dims, dims)
-        matrix[self.rows[within], np.searchsorted(dims, self.dims[within])] = self.weights[within]
+    """Vectors in the order of their ``keys``, as an inverted list for each of their ``dims``.
+
+    Attributes:
+        lengths: How many entries each list has.
+        rows, steps: The vector and the weight of each entry, list after list.
+    """
+
+    keys: pa.Array
+    dims: np.ndarray
+    lengths: np.ndarray
+    rows: np.ndarray
+    steps: np.ndarray
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each list begins."""
+        return offsets_of(self.lengths)
+
+    def entries(self, lists: np.ndarray) -> np.ndarray:
+        """The positions of the entries of these lists."""
+        return ranges(self.offsets[lists], self.lengths[lists])
+
+    def shared_lists(self, other: "_Block") -> tuple[np.ndarray, np.ndarray]:
+        """The lists of the dimensions that both blocks have, in this block and in the other."""
+        return np.intersect1d(self.dims, other.dims, assume_unique=True, return_indices=True)[1:]
+
+    def millionths(self, other: "_Block", own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """The cosine of each vector with each of ``other``, given their shared lists."""
+        height, width = len(self.keys), len(other.keys)
+        n_pairs = self.lengths[own].astype(np.int64) * other.lengths[theirs]
+        is_short = n_pairs <= height * width / _CELLS_PER_PAIR + (height + width) / 8
+        left, facing = self.entries(own[is_short]), theirs[is_short]
+        facing = np.repeat(facing, self.lengths[own[is_short]])
+        right, counts = other.entries(facing), other.lengths[facing]
+
+        sums = np.zeros((height, width))
+        cells = np.repeat(self.rows[left].astype(np.int64) * width, counts) + other.rows[right]
+        products = np.repeat(self.steps[left].astype(float), counts) * other.steps[right]
+        np.add.at(sums.reshape(-1), cells, products)
+        own, theirs = own[~is_short], theirs[~is_short]
+        for start in range(0, len(own), _MATRIX_DIMS):
+            part = slice(start, start + _MATRIX_DIMS)
+            sums += self._matrix(own[part]).T @ other._matrix(theirs[part])
+        sums *= 1e6 * _STEP**2
+        return np.rint(sums, out=sums)
+
+    def _matrix(self, lists: np.ndarray) -> np.ndarray:
+        matrix, at = np.zeros((len(lists), len(self.keys))), self.entries(lists)
+        dims = np.repeat(np.arange(len(lists)), self.lengths[lists])
+        matrix[dims, self.rows[at]] = self.steps[at]
         return matrix
 
 
-def _best_in_tile(limit: int, asking: pa.Table, answering: pa.Table) -> pa.Table:
-    """For each asking vector, its closest ``limit`` in each block of the answering ones."""
-    no_keys = asking["key"][:0]
-    found = [pa.table({"key": no_keys, "neighbour": no_keys, "cosine": np.zeros(0)})]
-    for own, other in product(_blocks(asking), _blocks(answering.sort_by("key_b"))):
-        millionths = np.rint(1e6 * own.products(other))
-        itself = pc.index_in(own.keys, other.keys).fill_null(-1).to_numpy()
-        millionths[itself >= 0, itself[itself >= 0]] = 0
-        ranks = np.arange(len(other.keys)) - millionths * len(other.keys)
-        best = np.argpartition(ranks, min(limit, len(other.keys)) - 1)[:, :limit]
-        rows, columns = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-        pairs = [own.keys.take(rows), other.keys.take(columns), millionths[rows, columns] / 1e6]
-        found.append(pa.table(pairs, schema=found[0].schema))
-    return pa.concat_tables(found)
-
-
-def _blocks(vectors: pa.Table) -> list[_Block]:
-    return [_Block(part) for part in vectors.combine_chunks().to_batches(_BLOCK_ROWS) if len(part)]
+@dataclass
+class _StoredBlock(_Block):
+    """A block with its ``number``, and with what it takes to rule out visits.
+
+    Attributes:
+        bars: The bar of each vector, in millionths.
+        norms: For each entry, the norm of its vector from that dimension on.
+        best_norms: The highest of these in each list.
+    """
+
+    number: int
+    bars: np.ndarray
+    norms: np.ndarray
+    best_norms: np.ndarray
+
+    def visitors(self, other: "_StoredBlock", own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """Whether each vector may reach its bar in ``other``, given their shared lists."""
+        at, reach = self.entries(own), np.full(len(self.keys), -1, np.float32)
+        offers = np.repeat(other.best_norms[theirs], self.lengths[own])
+        np.maximum.at(reach, self.rows[at], self.norms[at] * offers)
+        return reach >= self.bars / 1e6 - _SLACK
+
+
+def _inverted(vectors: pa.Table) -> _Block:
+    """The block of vectors that are sorted by key."""
+    keys, dims, weights = (vectors[name].combine_chunks() for name in ("key", "dims", "weights"))
+    rows = np.repeat(np.arange(len(dims)), dims.value_lengths().to_numpy())
+    steps = np.rint(weights.flatten().to_numpy().astype(float) / _STEP)
+    order = np.argsort(dims := dims.flatten().to_numpy())
+    cuts = run_offsets(dims[order])
+    return _Block(keys, dims[order[cuts[:-1]]], np.diff(cuts), rows[order], steps[order])
+
+
+def _pack(vectors: pa.Table, lists: pa.Table) -> pa.Table:
+    """A block as one row, from its vectors and the ``frequency`` of each of their dimensions."""
+    block = _inverted(vectors := vectors.sort_by("key"))
+    frequencies = np.repeat(lists.sort_by("dim")["frequency"].to_numpy(), block.lengths)
+    order = np.lexsort([-frequencies, block.rows])
+    sums = np.append(0, np.cumsum((block.steps[order] * _STEP) ** 2))
+    cuts, norms = run_offsets(block.rows[order]), np.zeros(len(order))
+    norms[order] = np.sqrt(sums[1:] - np.repeat(sums[cuts[:-1]], np.diff(cuts)))
+    best_norms = np.maximum.reduceat(norms, block.offsets[:-1])
+    arrays = vars(block) | {"bars": vectors["bar"], "norms": norms, "best_norms": best_norms}
+    keys = pa.ListArray.from_arrays([0, len(block.keys)], block.keys)
+    packed = {name: [np.asarray(arrays[name], kind).tobytes()] for name, kind in _ARRAYS.items()}
+    return pa.table({"block": vectors["block"][:1], "keys": keys} | packed)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_StoredBlock, _StoredBlock]]:
+    def block(batch: pa.RecordBatch, row: int, side: str) -> _StoredBlock:
+        arrays = {
+            name: np.frombuffer(batch[f"{name}_{side}"][row].as_buffer(), kind)
+            for name, kind in _ARRAYS.items()
+        }
+        number, keys = batch[f"block_{side}"][row], batch[f"keys_{side}"][row]
+        return _StoredBlock(number=number.as_py(), keys=keys.values, **arrays)
+
+    for batch in batches:
+        for row in range(len(batch)):
+            yield block(batch, row, "a"), block(batch, row, "b")
+
+
+def _visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in _unpacked(batches):
+        for own, other in pair, pair[::-1]:
+            keys = pc.filter(own.keys, own.visitors(other, *own.shared_lists(other)))
+            yield pa.record_batch({"key": keys, "block": np.full(len(keys), other.number)})
+
+
+def _search_within(limit: int, vectors: pa.Table) -> pa.Table:
+    block = _inverted(vectors.sort_by("key"))
+    millionths = block.millionths(block, *block.shared_lists(block))
+    np.fill_diagonal(millionths, 0)
+    found = _improvements(block, block, millionths, np.zeros((len(millionths), limit)))
+    return pa.Table.from_batches([found])
+
+
+def _search(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Multiply two blocks if either has a visitor for the other. Bars rise as the task goes on."""
+    best: dict[int, np.ndarray] = {}
+    for one, two in _unpacked(batches):
+        lists = one.shared_lists(two)
+        if one.visitors(two, *lists).any() or two.visitors(one, *lists[::-1]).any():
+            millionths = one.millionths(two, *lists)
+            for own, other, cosines in (one, two, millionths), (two, one, millionths.T):
+                so_far = best.setdefault(own.number, np.tile(own.bars[:, None], limit))
+                yield _improvements(own, other, cosines, so_far)
+
+
+def _improvements(
+    own: _Block, other: _Block, millionths: np.ndarray, so_far: np.ndarray
+) -> pa.RecordBatch:
+    """The pairs that enter each vector's best cosines ``so_far``, which are brought up to date."""
+    limit, width = so_far.shape[1], len(other.keys)
+    rows = np.flatnonzero(millionths.max(axis=1) >= so_far.min(axis=1, initial=np.inf))
+    ranks = np.arange(width) - millionths[rows] * width
+    columns = np.argpartition(ranks, min(limit, width) - 1)[:, :limit]
+    found = millionths[rows[:, None], columns]
+    so_far[rows] = np.sort(np.hstack([so_far[rows], found]))[:, found.shape[1] :]
+    kept = np.nonzero(found >= so_far[rows, :1])
+    keys, neighbours = own.keys.take(rows[kept[0]]), other.keys.take(columns[kept])
+    return pa.record_batch({"key": keys, "neighbour": neighbours, "cosine": found[kept] / 1e6})
 
 
 def _cosines(met: DataFrame) -> DataFrame:

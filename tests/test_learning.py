@@ -15,6 +15,7 @@ from nosomine.sinks.tables import StoredTable
 from nosomine.storage import materialize
 from tests import small_corpus
 from tests.expected import Expected, assert_same_rows
+from tests.plans import shuffled_rows
 
 HELD_OUT_WORDS = """
     SELECT * FROM (
@@ -340,6 +341,19 @@ def test_a_vector_visits_few_blocks_although_all_share_a_dimension(spark, n_grou
     assert [row.cosine for row in found] == pytest.approx(fifth, abs=1e-6)
 
 
+def test_no_vector_is_copied_for_its_visits_where_no_neighbour_stands_out(spark):
+    chance, points = np.random.default_rng(0), np.zeros((240, 400))
+    for point, size in zip(points, [20, 100, 300] * 80):
+        point[chance.choice(400, size, replace=False)] = chance.normal(size=size)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    found = NeighbourIndex(sparse_vectors(spark, points), block_rows=16).nearest(5)
+    nearest = np.argsort(-points @ points.T)[:, 1:6]
+    wanted = {(f"{key:04d}", f"{other:04d}") for key, own in enumerate(nearest) for other in own}
+    assert {(row.key, row.neighbour) for row in found.collect()} == wanted
+    assert shuffled_rows(found, "weights") <= len(points)
+    assert shuffled_rows(found, "neighbour") <= 30 * len(points)
+
+
 def test_thousands_of_mined_diseases_get_their_true_neighbours(spark, data_dir, tmp_path):
     larger = f"{data_dir}/sf0.1"
     found = models.disease_embedding_neighbours(spark, larger, output_dir=str(tmp_path))
