@@ -1,31 +1,44 @@
 """Diseases that a gene's papers lack, but that accompany diseases which they have.
 
 A *bridge* is a well-supported disease of a gene, and a *path* leads over it to a partner disease.
-A common disease is a bridge for most genes and has most diseases as partners, so following every
-path would cost their product. Instead, each gene sets aside its two largest hubs. The paths over
-them are followed once for all genes with the same hubs, and only their best are handed on.
+A common disease is a bridge for most genes and has most diseases as partners, so paths are far too
+many to shuffle. A group of genes and a slice of the diseases form a *tile*, whose paths one task
+sums, and only each gene's best leave it. There, each gene sets aside its two largest hubs. The
+paths over them are followed once for all genes with the same hubs.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nosomine.operators.counting import count_by
+from nosomine.functions.arrays import offsets_of
 from nosomine.operators.evidence import FINDING
-from nosomine.operators.joins import join_lookup, join_tiled
-from nosomine.operators.ranking import number_rows, top_per_group
+from nosomine.operators.joins import join_lookup, measured, row_bound
+from nosomine.operators.ranking import top_per_group
 from nosomine.storage import materialize
 
 _BEST_FIRST = ["-n_bridges", "-support", "disease"]
 
+# A score counts bridges in this unit, and support below it.
+_BRIDGE = 1 << 36
+
 
 class Bridges:
     """An exact search for each gene's ``limit`` best-bridged diseases.
 
     Args:
         evidence: The ``n_papers`` of each gene and disease.
-        pairs: The ``n_papers`` of each ``disease_a`` and ``disease_b`` that go together.
+        pairs: The ``n_papers`` of each ``disease_a`` and ``disease_b`` that go together, once.
         min_papers: The support that makes a disease a bridge.
         hub_size: A bridge with more partners is a hub. It changes no result.
+        tile_rows: About how many findings, and how many partners, a task holds at most. It changes
+            no result either.
     """
 
     def __init__(
@@ -35,30 +48,19 @@ class Bridges:
         min_papers: int = 2,
         limit: int = 10,
         hub_size: int = 16,
+        tile_rows: int = 1_000_000,
     ) -> None:
-        self._limit = limit
-        self._known = materialize(evidence.select(*FINDING, "n_papers"))
-        self._partners = materialize(
+        self._min_papers, self._limit, self._hub_size = min_papers, limit, hub_size
+        self._known = measured(evidence.select(*FINDING, "n_papers"))
+        self._partners = measured(
             pairs.selectExpr(
                 "stack(2, disease_a, disease_b, disease_b, disease_a) AS (bridge, disease)",
-                "n_papers AS n_together",
+                "bigint(n_papers) AS n_together",
             )
         )
-        bridges = self._known.where(f"n_papers >= {min_papers}").toDF("gene_id", "bridge", "n")
-        hubs = (
-            self._partners.groupBy("bridge")
-            .agg(F.expr("count(*) AS degree"), F.expr("max(n_together) AS most"))
-            .where(f"degree > {hub_size}")
-        )
-        own_hubs = join_lookup(bridges, hubs, ["bridge"])
-        self._profiles = materialize(
-            top_per_group(own_hubs, ["gene_id"], ["-degree", "bridge"], 2)
-            .groupBy("gene_id")
-            .agg(F.expr("sort_array(collect_list(struct(bridge, least(n, most) AS n))) AS hubs"))
-            .join(count_by(self._known, "gene_id", "n_known"), "gene_id")
-        )
-        aside = self._profiles.selectExpr("gene_id", "explode(hubs.bridge) AS bridge")
-        self._other_bridges = materialize(bridges.join(aside, ["gene_id", "bridge"], "left_anti"))
+        cores = evidence.sparkSession.sparkContext.defaultParallelism
+        self._n_groups = max(cores, row_bound(self._known) // tile_rows + 1)
+        self._n_slices = row_bound(self._partners) // tile_rows + 1
 
     def best_diseases(self) -> DataFrame:
         """Each gene's new diseases by ``place``: most bridges first, then most ``support``."""
@@ -68,40 +70,103 @@ class Bridges:
         )
 
     def contenders(self) -> DataFrame:
-        """``n_bridges`` and ``support`` of every disease that may place for a gene."""
-        return (
-            self._over_other_bridges()
-            .union(self._best_over_hubs())
-            .groupBy(*FINDING)
-            .agg(F.expr("max(n_bridges) AS n_bridges"), F.expr("max(support) AS support"))
-        )
+        """``n_bridges`` and ``support`` of every disease that may place for a gene.
 
-    def _over_other_bridges(self) -> DataFrame:
-        """All diseases that the other bridges lead to, with what the hubs add looked up."""
-        paths = join_tiled(self._other_bridges, self._partners, ["bridge"])
-        reached = materialize(_summed(paths, "gene_id"))
-        questions = join_lookup(reached, self._profiles, ["gene_id"])
-        questions = questions.selectExpr(*FINDING, "inline(hubs)")
-        added = _summed(join_lookup(questions, self._partners, ["bridge", "disease"]), "gene_id")
-        return (
-            reached.union(added)
-            .groupBy(*FINDING)
-            .agg(F.expr("sum(n_bridges) AS n_bridges"), F.expr("sum(support) AS support"))
+        Those are its best of each slice, so many that enough of them are new to the gene.
+        """
+        in_slice = F.expr(f"pmod(xxhash64(disease), {self._n_slices}) AS slice")
+        lists = materialize(
+            self._partners.groupBy("bridge", in_slice).agg(
+                F.expr("collect_list(struct(disease, n_together)) AS partners"),
+                F.expr("count(*) AS degree"),
+                F.expr("max(n_together) AS most"),
+            )
         )
-
-    def _best_over_hubs(self) -> DataFrame:
-        """The best diseases by the hubs alone, so many that enough are new to the gene."""
-        shared = self._profiles.select("hubs").distinct().selectExpr("hubs", "inline(hubs)")
-        reached = materialize(_summed(join_tiled(shared, self._partners, ["bridge"]), "hubs"))
-        wanted = self._profiles.selectExpr(
-            "gene_id", "hubs", f"explode(sequence(1, n_known + {self._limit})) AS place"
+        bridges = self._known.toDF("gene_id", "bridge", "n").where(f"n >= {self._min_papers}")
+        step = "struct(degree, bridge, least(n, most) AS n)"
+        tile = f"int(pmod(xxhash64(gene_id), {self._n_groups}) * {self._n_slices} + slice) AS tile"
+        genes = materialize(
+            join_lookup(bridges, lists.drop("partners"), ["bridge"])
+            .groupBy("gene_id", "slice")
+            .agg(F.expr(f"sort_array(collect_list({step}), false) AS bridges"))
+            .join(self._known.groupBy("gene_id", in_slice).count(), ["gene_id", "slice"], "left")
+            .selectExpr("*", f"coalesce(count, 0) + {self._limit} AS n_wanted", tile)
+        )
+        needed = genes.selectExpr("tile", "slice", "explode(bridges.bridge) AS bridge").distinct()
+        lists = needed.join(lists, ["bridge", "slice"]).select("tile", "bridge", "partners")
+        # A column of its own keeps Spark from taking the two sides for an ambiguous self-join.
+        sides = genes.selectExpr("tile AS tile", "gene_id", "n_wanted", "bridges"), lists
+        n_tiles, hub_size = self._n_groups * self._n_slices, self._hub_size
+        asking, answering = (
+            side.repartitionById(n_tiles, "tile").groupBy(F.col("tile")) for side in sides
+        )
+        finding = ", ".join(f"{name} {kind}" for name, kind in self._known.select(*FINDING).dtypes)
+        return asking.cogroup(answering).applyInArrow(
+            lambda own, theirs: _best_in_tile(hub_size, own, theirs),
+            f"{finding}, n_bridges long, support long",
         )
-        ranked = number_rows(reached, ["hubs"], _BEST_FIRST, "place")
-        best = join_lookup(wanted, ranked, ["hubs", "place"])
-        return best.select(*FINDING, "n_bridges", "support")
 
 
-def _summed(paths: DataFrame, origin: str) -> DataFrame:
-    return paths.groupBy(origin, "disease").agg(
-        F.expr("count(*) AS n_bridges"), F.expr("sum(least(n, n_together)) AS support")
-    )
+class _Partners:
+    """The partner lists of a tile. Diseases are numbered in the order of their ``names``."""
+
+    def __init__(self, lists: pa.ListArray) -> None:
+        diseases, n_together = lists.flatten().flatten()
+        self.names = diseases.unique().sort()
+        self._diseases = pc.index_in(diseases, self.names).to_numpy().astype(np.intp)
+        self._n_together = n_together.to_numpy()
+        self._offsets = offsets_of(lists.value_lengths().to_numpy())
+
+    def follow(self, steps: Sequence[Sequence[int]], scores: np.ndarray) -> np.ndarray:
+        """Add the paths over lists, each with a gene's papers. Returns the new diseases."""
+        reached = [self._diseases[:0]]
+        for number, n_papers in steps:
+            span = slice(self._offsets[number], self._offsets[number + 1])
+            diseases = self._diseases[span]
+            before = scores[diseases]
+            scores[diseases] = before + np.minimum(self._n_together[span], n_papers) + _BRIDGE
+            reached.append(diseases[before == 0])
+        return np.concatenate(reached)
+
+
+def _best_in_tile(hub_size: int, genes: pa.Table, lists: pa.Table) -> pa.Table:
+    """Each gene's ``n_wanted`` best diseases. Its ``bridges`` come with the largest first."""
+    partners = _Partners(lists["partners"].combine_chunks())
+    bridges, n_wanted = genes["bridges"].combine_chunks(), genes["n_wanted"].to_numpy()
+    degrees, names, n_papers = bridges.flatten().flatten()
+    steps = np.column_stack([pc.index_in(names, lists["bridge"]), n_papers])
+    is_hub, by_hubs = degrees.to_numpy() > hub_size, defaultdict(list)
+    for gene, (start, stop) in enumerate(pairwise(offsets_of(bridges.value_lengths().to_numpy()))):
+        cut = start + np.count_nonzero(is_hub[start:stop][:2])
+        by_hubs[tuple(map(tuple, steps[start:cut].tolist()))].append((gene, cut, stop))
+
+    over_hubs, over_others = np.zeros((2, len(partners.names)), np.int64)
+    owners, diseases, scores = [], [], []
+    for hubs, members in by_hubs.items():
+        shared = partners.follow(hubs, over_hubs)
+        leaders = _best(shared, over_hubs[shared], max(n_wanted[gene] for gene, *_ in members))
+        leaders = leaders[np.lexsort([leaders, -over_hubs[leaders]])]
+        for gene, start, stop in members:
+            reached = partners.follow(steps[start:stop].tolist(), over_others)
+            ahead = leaders[: n_wanted[gene]]
+            hopeful = np.concatenate([reached, ahead[over_others[ahead] == 0]])
+            best = _best(hopeful, over_hubs[hopeful] + over_others[hopeful], n_wanted[gene])
+            owners.append(gene)
+            diseases.append(best)
+            scores.append(over_hubs[best] + over_others[best])
+            over_others[reached] = 0
+        over_hubs[shared] = 0
+
+    gene_ids = genes["gene_id"].take(np.repeat(owners, list(map(len, diseases))))
+    found = partners.names.take(np.concatenate(diseases))
+    columns = [gene_ids, found, *np.divmod(np.concatenate(scores), _BRIDGE)]
+    return pa.table(columns, [*FINDING, "n_bridges", "support"])
+
+
+def _best(diseases: np.ndarray, scores: np.ndarray, n_wanted: int) -> np.ndarray:
+    """The diseases of highest score, in any order. The lower number wins a tie."""
+    if len(diseases) <= n_wanted or not n_wanted:
+        return diseases[:n_wanted]
+    bar = np.partition(scores, -n_wanted)[-n_wanted]
+    above, tied = diseases[scores > bar], np.sort(diseases[scores == bar])
+    return np.concatenate([above, tied[: n_wanted - len(above)]])

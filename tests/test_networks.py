@@ -102,6 +102,24 @@ def test_a_gene_gets_only_the_best_partners_of_its_hubs(spark, size):
     assert bridges_of(spark, evidence, together).contenders().count() == 12 * size
 
 
+def test_the_paths_of_genes_with_many_hubs_stay_in_their_tasks(spark):
+    evidence = [(f"gene{number}", hub, 2) for number in range(200) for hub in "ABCD"]
+    together = [(hub, f"partner{number}", 2) for number in range(200) for hub in "ABCD"]
+    assert bridges_of(spark, evidence, together).contenders().count() == 14 * 200
+
+
+def test_small_tiles_give_the_same_bridged_diseases(spark):
+    chance = random.Random(2)
+    findings = [(gene, n) for gene in range(20) for n in chance.sample(range(40), 6)]
+    evidence = [(f"gene{gene}", str(n), chance.randint(1, 5)) for gene, n in findings]
+    pairs = [(a, b) for a, b in combinations(range(40), 2) if chance.random() < 2 / (a + 2)]
+    together = [(str(a), str(b), chance.randint(2, 6)) for a, b in pairs]
+    whole = bridges_of(spark, evidence, together, limit=3, hub_size=99).best_diseases().collect()
+    tiled = bridges_of(spark, evidence, together, limit=3, hub_size=1, tile_rows=100)
+    assert len(whole) == 60
+    assert_same_rows(tiled.best_diseases().collect(), whole)
+
+
 def test_similar_sets_exactly_and_approximately(spark, sets):
     large = {owner: items for owner, items in sets.items() if len(items) >= 3}
     wanted = {
