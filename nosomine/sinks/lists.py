@@ -1,7 +1,7 @@
 """Disease lists as CSV files, one per gene and kind.
 
-On a mounted file system they are ``FOLDER/KIND/gene-ID.csv``, and each task writes its own. Name
-and content of a file are fixed by the data, so a retried task writes the same bytes again.
+On a mounted file system they are ``FOLDER/KIND/gene-ID.csv``, and each task writes and reads
+its own. Name and content of a file are fixed by the data, so a retried task writes the same bytes.
 
 Any other store is reached only through Spark's writer, with its connectors and credentials. That
 makes a directory for each list, ``FOLDER/run-NUMBER/kind=KIND/gene_id=ID``, and the latest complete
@@ -10,12 +10,16 @@ run that has a list holds its present content.
 
 import csv
 import io
+import os
 import uuid
 from collections.abc import Iterable, Iterator
+from fnmatch import fnmatchcase
 from functools import partial
+from itertools import batched
 from pathlib import Path
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from nosomine.storage import matching_paths, qualified_path
 HEADER = "DiseaseName"
 KINDS = ("candidates", "matches")
 
+_FILES_AT_ONCE = 1000
+
 
 def write_lists(lists: DataFrame, genes: DataFrame, folder: str) -> None:
     """Replace both files of each of ``genes``, and leave the files of all other genes alone.
@@ -68,7 +74,13 @@ def read_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def _plain_files(spark: SparkSession, folder: str) -> DataFrame:
     kind_folders = matching_paths(spark, f"{folder}/{{{','.join(KINDS)}}}")
-    files = spark.read.load(kind_folders, format="binaryFile", pathGlobFilter="gene-*.csv")
+    if qualified_path(spark, folder).startswith("file:"):
+        # Spark's reader would inspect each file on the driver, and start a task for every 32.
+        paths = pa.array([path.removeprefix("file:") for path in kind_folders], pa.string())
+        listed = spark.createDataFrame(pa.table({"path": paths})).mapInArrow(_list, "path string")
+        files = fan_out(listed, "path").mapInArrow(_read_files, "path string, content binary")
+    else:
+        files = spark.read.load(kind_folders, format="binaryFile", pathGlobFilter="gene-*.csv")
     return files.selectExpr(
         r"url_decode(regexp_extract(path, r'/gene-([^/]*)\.csv$')) AS gene_id",
         "element_at(split(path, '/'), -2) AS kind",
@@ -89,14 +101,33 @@ def _latest_of_runs(spark: SparkSession, markers: list[str]) -> DataFrame:
     )
 
 
+def _list(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        with os.scandir(folder) as entries:
+            named = (entry for entry in entries if fnmatchcase(entry.name, "gene-*.csv"))
+            for paths in batched((own.path for own in named if own.is_file()), _FILES_AT_ONCE):
+                yield pa.record_batch({"path": paths})
+
+
+def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def content(path: str) -> bytes:
+        with open(path, "rb", buffering=0) as file:
+            return file.read()
+
+    for batch in batches:
+        for paths in batched(batch["path"].to_pylist(), _FILES_AT_ONCE):
+            yield pa.record_batch({"path": paths, "content": list(map(content, paths))})
+
+
 def _write_files(folder: str, files: Iterator[Row]) -> None:
     for kind in KINDS:
         Path(folder, kind).mkdir(parents=True, exist_ok=True)
+    # Readers skip the hidden draft, so they see the old list or the new one, never a part.
+    draft = f".{uuid.uuid4().hex}"
     for gene_id, kind, entries in files:
-        # Readers skip the hidden draft, so they see the old list or the new one, never a part.
-        draft = Path(folder, kind, f".{uuid.uuid4().hex}")
-        draft.write_bytes(_as_csv(entries))
-        draft.replace(draft.with_name(f"gene-{quote(gene_id, safe='')}.csv"))
+        with open(f"{folder}/{kind}/{draft}", "wb") as file:
+            file.write(_as_csv(entries))
+        os.replace(file.name, f"{folder}/{kind}/gene-{quote(gene_id, safe='')}.csv")
 
 
 def _write_run(files: DataFrame, folder: str) -> None:

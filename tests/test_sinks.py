@@ -70,6 +70,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [("a", 3)]
 
 
+def test_the_tasks_that_read_lists_do_not_grow_with_the_files(spark, tmp_path):
+    rows = [(str(number), "candidates", 1, f"disease {number}") for number in range(1200)]
+    assert_same_rows(export(spark, rows, [row[0] for row in rows], tmp_path), rows)
+    lists = read_lists(spark, str(tmp_path))
+    assert lists.rdd.getNumPartitions() == 2 and not lists.inputFiles()
+
+
 def test_lists_survive_the_trip_through_csv(spark, tmp_path):
     odd_entries = ['say "ah", twice', "β 𝛼", " padded ", "a\\b", "DiseaseName", "same", "same"]
     rows = [
