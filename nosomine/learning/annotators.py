@@ -1,18 +1,31 @@
 """A word-class tagger and a name recognizer, learned from hand-labelled sentences."""
 
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosomine.functions.arrays import offsets_of, run_offsets
 from nosomine.functions.text import without_repeated_words
-from nosomine.learning.word_classifier import WordClassifier, with_neighbours
+from nosomine.learning.word_classifier import WordClassifier, label_texts, with_neighbours
 from nosomine.operators.entities import join_adjacent_words
 from nosomine.operators.miner import Miner, Reader, Step
 from nosomine.operators.ranking import number_rows
-from nosomine.operators.text import keep_tags
+from nosomine.operators.text import WordForms, keep_tags
 from nosomine.storage import materialize
 
 ENTITY_LABELS = ("O", "B-DISEASE", "I-DISEASE", "B-CHEMICAL", "I-CHEMICAL")
 
+# A task labels whole papers of about so many words in all at a time.
+_WORDS_AT_ONCE = 100_000
+
 
 def split_sentences(sentences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The words to train on, and those of every fifth sentence to measure the result on."""
@@ -116,6 +129,73 @@ def as_recognizer(model: WordClassifier) -> Step:
     return recognize
 
 
+@dataclass(frozen=True)
+class LearnedMiner(Miner):
+    """A miner that applies both its ``models``, the tagger and the recognizer, in the scan.
+
+    A paper holds all the context of its words, so they need be neither shuffled nor sorted.
+    """
+
+    forms: WordForms
+    models: tuple[WordClassifier, WordClassifier]
+
+    def entities(self, papers: DataFrame) -> DataFrame:
+        if not self.forms.is_small:
+            return super().entities(papers)
+        # As plain values, the models can be read by workers that lack this package.
+        models = [(model.labels, model.weights) for model in self.models]
+        shared = papers.sparkSession.sparkContext.broadcast(models)
+        texts = self.forms.arrays(papers).selectExpr(
+            "paper_id", "size(title_tokens) AS n_title", "title_tokens || abstract_tokens AS words"
+        )
+        return texts.mapInArrow(
+            partial(_entities_in, shared, self.reader.settings.kept_tags),
+            f"paper_id {texts.dtypes[0][1]}, label string, start_word int, n_words int,"
+            " mention string",
+        )
+
+
+def _entities_in(
+    shared: Broadcast, tags: Sequence[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tagger, recognizer = (partial(label_texts, *model) for model in shared.value)
+    for batch in batches:
+        begins = offsets_of(batch["words"].value_lengths().to_numpy())
+        for start, stop in pairwise(run_offsets(begins[:-1] // _WORDS_AT_ONCE).tolist()):
+            papers, offsets = batch[start:stop], begins[start : stop + 1] - begins[start]
+            tokens = papers["words"].flatten()
+            fields = np.append(offsets, offsets[:-1] + papers["n_title"].to_numpy())
+            is_kept = pc.is_in(tagger(tokens, fields), pa.array(tags, pa.string()))
+            kept = np.flatnonzero(is_kept.to_numpy(zero_copy_only=False))
+            words, offsets = tokens.take(kept), np.searchsorted(kept, offsets)
+            guesses = recognizer(words, offsets).fill_null("O")
+            yield _names(papers["paper_id"], words, offsets, guesses)
+
+
+def _names(
+    ids: pa.Array, words: pa.Array, offsets: np.ndarray, guesses: pa.Array
+) -> pa.RecordBatch:
+    """The runs of a paper's words with one label, cut wherever a word begins a name."""
+    at = np.flatnonzero(pc.not_equal(guesses, "O").to_numpy(zero_copy_only=False))
+    labels = pc.utf8_slice_codeunits(guesses.take(at), 2)
+    papers = np.searchsorted(offsets, at, "right") - 1
+    begins = pc.starts_with(guesses.take(at), "B").to_numpy(zero_copy_only=False, writable=True)
+    changes = pc.not_equal(labels[1:], labels[:-1]).to_numpy(zero_copy_only=False)
+    begins[:1] = True
+    begins[1:] |= changes | (np.diff(at) > 1) | (np.diff(papers) > 0)
+    cuts = np.flatnonzero(np.append(begins, True)).astype(np.int32)
+    firsts = cuts[:-1]
+    return pa.record_batch(
+        {
+            "paper_id": ids.take(papers[firsts]),
+            "label": labels.take(firsts),
+            "start_word": (at - offsets[papers] + 1)[firsts].astype(np.int32),
+            "n_words": np.diff(cuts),
+            "mention": pc.binary_join(pa.ListArray.from_arrays(cuts, words.take(at)), " "),
+        }
+    )
+
+
 def unlisted_names(mentions: DataFrame, lexicon_miner: Miner) -> DataFrame:
     """Rank the mentioned names that the lexicon does not find whole, by their number of papers.
 

@@ -1,16 +1,18 @@
 """A classifier of words in context, on which the learned tagger and recognizer are built."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nosomine.functions.hashing import hash_ints, hash_texts
 from nosomine.sinks.tables import StoredTable
 
 _N_BUCKETS = 1 << 16
@@ -18,7 +20,7 @@ _MAX_LABELS = 256
 _ITERATIONS = 12
 _PENALTY = 0.3
 
-# Endings and shapes carry over to words that training never saw.
+# Endings and shapes carry over to words that training never saw. Keep ``_buckets`` in step.
 _FEATURES = (
     "token",
     "right(token, 2)",
@@ -115,6 +117,46 @@ class WordClassifier:
         return cls(rows["label"].to_pylist(), weights.reshape(-1, _N_BUCKETS))
 
 
+def label_texts(
+    labels: Sequence[str], weights: np.ndarray, tokens: pa.Array, offsets: np.ndarray
+) -> pa.Array:
+    """Inside a task, what a classifier predicts for the tokens of texts cut at ``offsets``."""
+    if not labels or not len(tokens):
+        return pa.nulls(len(tokens), pa.string())
+    by_bucket = np.ascontiguousarray(weights.T)
+    scores = np.zeros((len(tokens), len(labels)), weights.dtype)
+    for buckets in _buckets(tokens, offsets):
+        scores += by_bucket.take(buckets, axis=0)
+    return pa.array(labels).take(scores.argmax(axis=1))
+
+
+def _buckets(tokens: pa.Array, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """For one feature after the other, each token's bucket. Equal words are described once."""
+    encoded = pa.concat_arrays([pa.array([""], tokens.type), tokens]).dictionary_encode()
+    words, codes = encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
+    is_edge = np.zeros(len(codes), bool)
+    is_edge[offsets] = True
+    token = codes[1:]
+    before, after = codes[:-1] * ~is_edge[:-1], np.append(codes[2:], 0) * ~is_edge[1:]
+    two, three, four = (pc.utf8_slice_codeunits(words, -n) for n in (2, 3, 4))
+    kinds = hash_ints(np.arange(len(_FEATURES)))
+
+    def bucket(hashes: np.ndarray) -> np.ndarray:
+        return hash_ints(hashes) % _N_BUCKETS
+
+    def has(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+
+    for kind, part in enumerate([words, two, three, four]):
+        yield bucket(hash_texts(part, kinds[kind]))[token]
+    yield bucket(hash_ints(has("[a-z]"), hash_ints(has("[0-9]"), kinds[4])))[token]
+    beside = (words, before), (two, before), (words, after), (three, after)
+    for kind, (part, neighbour) in enumerate(beside, 5):
+        yield bucket(hash_texts(part, kinds[kind]))[neighbour]
+    yield bucket(hash_texts(two.take(token), hash_texts(two, kinds[9])[before]))
+    yield bucket(hash_texts(three.take(after), hash_texts(two, kinds[10])[token]))
+
+
 def _hashes(template: str) -> str:
     """An array with the hash of each feature put into the template."""
     hashes = (f"hash({kind}, {feature})" for kind, feature in enumerate(_FEATURES))

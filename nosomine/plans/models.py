@@ -12,6 +12,7 @@ from nosomine.learning.suffix_models import load_suffix_recognizer, load_suffix_
 from nosomine.learning.word_classifier import WordClassifier
 from nosomine.operators.miner import Miner, Reader
 from nosomine.operators.plugins import EntityModel, TagModel, plugged_recognizer, plugged_tagger
+from nosomine.operators.text import WordForms
 from nosomine.plans.corpus import Corpus
 from nosomine.plans.reports import deliver
 from nosomine.plans.study import Study
@@ -82,7 +83,8 @@ def learned_model_report(
     tagger = WordClassifier.train(annotators.sentence_words(corpus.sentences), "tag")
     reader = Reader(corpus.word_lists, annotators.as_tagger(tagger), settings)
     recognizer = _recognizer_for(reader, corpus.sentences)
-    miner = Miner(reader, annotators.as_recognizer(recognizer))
+    forms, models = WordForms(corpus.table("word_lists")), (tagger, recognizer)
+    miner = annotators.LearnedMiner(reader, annotators.as_recognizer(recognizer), forms, models)
     study = Study(corpus, corpus.genes_to_report(gene_ids), find_mentions=miner.mentions)
     report, _, _ = concurrently(
         spark,
