@@ -42,7 +42,10 @@ class LexiconRecognizer:
             return f"flatten(array_compact(transform({items}, {name} -> {results})))"
 
         def covered(find: Find) -> list[str]:
-            run = find("concat_ws(' ', slice(words, at + 1, n))")
+            run = find(
+                """CASE n WHEN 1 THEN word WHEN 2 THEN concat(word, ' ', words[at + 1])
+                          ELSE array_join(slice(words, at + 1, n), ' ') END"""
+            )
             numbers = "transform(sequence(at + 1, at + n), no -> (label AS label, no AS word_no))"
             of_run = each("label", f"IF(at + n <= size(words), {run}.labels, NULL)", numbers)
             of_text = each("(word, at)", "words", each("n", f"{find('word')}.lengths", of_run))

@@ -152,6 +152,9 @@ class WordForms:
 
         def lemmas(field: str, find: Find) -> str:
             lowered = f"transform(split({field}, r'{SEPARATORS}'), token -> lower(token))"
+            # In ASCII, no letter's lower case depends on its neighbours, and a plain class will do.
+            is_ascii = f"octet_length({field}) = length({field})"
+            lowered = rf"IF({is_ascii}, split(lower({field}), r'\W+'), {lowered})"
             lemma = f"coalesce({find('token')}, {if_kept('token', _TAG_BY_SHAPE)})"
             return f"array_remove(transform({lowered}, token -> {lemma}), '') AS {field}_tokens"
 

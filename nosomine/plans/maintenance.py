@@ -123,21 +123,14 @@ class Archive:
         """
         corpus, spark = self._corpus, self._corpus.spark
         keep_recipe(spark, corpus.recipe, self._folder)
-        _, articles, responses = concurrently(
-            spark,
-            self._start_report,
-            lambda: Feed(corpus, self._folder, "article", "paper_id", "title", "abstract"),
-            lambda: Feed(corpus, self._folder, "link", "gene_id", "paper_ids"),
-        )
-        papers, links, _ = concurrently(
-            spark,
-            lambda: self.upsert_papers(articles.pending),
-            lambda: self.replace_links(responses.pending),
-            lambda: self._mentions.merge(corpus.miner.mentions(articles.pending), articles.pending),
+        # The first report reads only the snapshot, so the merges need not wait for it.
+        _, (articles, responses, mentions, affected) = concurrently(
+            spark, self._start_report, self._merge_fetches
         )
+        self._mentions.merge(mentions, articles.pending)
 
         update = F.lit(f"{articles.digest}-{responses.digest}")
-        affected = self._affected(links, articles.pending, responses.pending)
+        papers, links = self._papers.read(), self._links.read()
         current = self._report.read().join(affected, "gene_id", "left_anti")
         stale = corpus.requested_genes.join(current, "gene_id", "left_anti")
         stored = self._mentions.lookup
@@ -152,10 +145,29 @@ class Archive:
         """On first use, store the mentions of the snapshot and the report that they give."""
         corpus = self._corpus
         if not self._report.exists():
-            self._mentions.write(corpus.mentions)
             study = Study(corpus, corpus.requested_genes, find_mentions=self._mentions.lookup)
+            concurrently(
+                corpus.spark, lambda: self._mentions.write(corpus.mentions), lambda: study.slots
+            )
             self._report.write(study.report.selectExpr("*", "string(NULL) AS last_update"))
 
+    def _merge_fetches(self) -> tuple["Feed", "Feed", DataFrame, DataFrame]:
+        """Merge new articles and links; return both feeds, the new mentions and affected genes."""
+        corpus = self._corpus
+        articles, responses = concurrently(
+            corpus.spark,
+            lambda: Feed(corpus, self._folder, "article", "paper_id", "title", "abstract"),
+            lambda: Feed(corpus, self._folder, "link", "gene_id", "paper_ids"),
+        )
+        texts, lists = articles.pending, responses.pending
+        _, mentions, affected = concurrently(
+            corpus.spark,
+            lambda: self.upsert_papers(texts),
+            lambda: materialize(corpus.miner.mentions(texts)),
+            lambda: self._affected(self.replace_links(lists), texts, lists),
+        )
+        return articles, responses, mentions, affected
+
     def _affected(self, links: DataFrame, articles: DataFrame, responses: DataFrame) -> DataFrame:
         """The genes with a new list, or with a new article among their chosen papers."""
         touched = materialize(resolved_links(links, articles).select("gene_id").distinct())

@@ -1,6 +1,7 @@
 """Streams and stored reports give the same rows after stops, repeats and any order of arrival."""
 
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -177,3 +178,20 @@ def test_applied_records_are_not_parsed_again(either_spark, tmp_path, n_applied)
     feed = arrive((-1, 0, "1"), (-2, 2, "2"), (-3, 0, "new"))
     assert feed.unseen.count() == 3
     assert_same_rows(feed.pending.select("gene_id").collect(), [("2",), ("new",)])
+
+
+def test_fetches_are_merged_without_waiting_for_the_first_report(spark, small, tmp_path):
+    merged = Event()
+
+    class SlowToReport(maintenance.Archive):
+        def _start_report(self):
+            assert merged.wait(600)
+            super()._start_report()
+
+        def upsert_papers(self, articles):
+            papers = super().upsert_papers(articles)
+            merged.set()
+            return papers
+
+    report = SlowToReport(Corpus(spark, small.folder), str(tmp_path)).refresh()
+    small.check(report, "incremental_report_refresh")
