@@ -2,14 +2,15 @@
 
 Each stage takes a session, the documents that the one before it kept, and the folder of tables. All
 but the last return the columns that they were given. In every stage, texts of any length are read
-whole, further columns pass through whatever their names, and an empty table stays empty.
+whole, further columns pass through whatever their names, and an empty table stays empty. To save
+the executors' memory, each stage also sets the session to ``prefer_plain_reads``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosomine.llm import bpe, queries
-from nosomine.llm.frames import store
+from nosomine.llm.frames import prefer_plain_reads, store
 from nosomine.llm.jaccard_join import JaccardJoin
 from nosomine.llm.line_dedup import drop_repeated_lines
 from nosomine.operators.joins import exclude
@@ -21,6 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text counts as empty. Each row is judged by its text alone, so repeated rows stay or go
     together, and a score that ties with the threshold goes.
     """
+    prefer_plain_reads(spark)
     scored = queries.fit_toxicity(spark, sf_dir).score(_with_whole_row(docs, "text"))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("row.*")
 
@@ -31,6 +33,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row stays, even if no line does. One that loses nothing is unchanged, a null text too.
     Rows that are repeated or tie on the id take no lines from each other.
     """
+    prefer_plain_reads(spark)
     cleaned = drop_repeated_lines(_with_whole_row(docs, "doc_id", "text"))
     rewritten = (
         F.col("row")
@@ -50,6 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text without words is a group of its own, and a row without an id stays. Of rows that are
     repeated or tie on the id, the one with the lowest text stays.
     """
+    prefer_plain_reads(spark)
     join, originals = JaccardJoin(), queries.read_table(spark, sf_dir, "documents")
     copies = store(join.later_members(originals, among=docs)).toDF("doc_id")
     return join.keep_one_per_group(exclude(docs, copies, "doc_id"))
@@ -61,6 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A text without tokens, such as a copy that has lost all its lines, adds to no share and goes.
     The draw is a hash of id and text, so it has no ties, and repeated rows stay or go together.
     """
+    prefer_plain_reads(spark)
     mixed = queries.draw_mixture(_with_whole_row(docs, "doc_id", "text", "source", "lang"))
     return mixed.where("selected AND n_tokens > 0").select("row.*")
 
@@ -71,6 +76,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     These two and ``n_tokens`` replace any columns of their names. A null text counts as empty, and
     each row is encoded by itself, a repeated one too.
     """
+    prefer_plain_reads(spark)
     rows = _with_whole_row(docs, "text")
     encoded = (
         F.col("row")

@@ -21,6 +21,7 @@ _LEAN = {
     # A batch is held twice outside the JVM's heap and again in Python, which needs only a part.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 _changing_settings = threading.Lock()
 _borrowed: dict[SparkSession, list[str]] = defaultdict(list)
 _n_borrowers: dict[SparkSession, int] = defaultdict(int)
@@ -65,6 +66,17 @@ def lean_settings(spark: SparkSession) -> Iterator[None]:
                     spark.conf.unset(name)
 
 
+def prefer_plain_reads(spark: SparkSession) -> None:
+    """Turn off Parquet's vectored reads, unless the session has its own value for that setting.
+
+    They pass each column chunk through a buffer outside the JVM's heap, on a thread of its own. The
+    setting stays, as it must still hold when the caller writes the rows that a step has returned.
+    """
+    names = _VECTORED_READS, f"spark.hadoop.{_VECTORED_READS}"
+    if all(spark.conf.get(name, None) is None for name in names):
+        spark.conf.set(_VECTORED_READS, "false")
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, *keys: str, salt: str, how: str = "inner"
 ) -> DataFrame:

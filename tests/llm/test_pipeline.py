@@ -55,6 +55,16 @@ def test_near_copies_go_although_line_removal_has_left_only_their_differences(sp
     assert kept == {key: texts[key] for key in (10, 21, 30, 40, 41)}
 
 
+@pytest.mark.parametrize("own", [None, "true"])
+def test_a_stage_turns_off_vectored_reads_unless_the_session_asks_for_them(spark, own):
+    session, setting = spark.newSession(), "parquet.hadoop.vectored.io.enabled"
+    if own:
+        session.conf.set(setting, own)
+    docs = session.createDataFrame([(1, prose(1), "en", "web", 0)], SCHEMA)
+    assert corpus_pipeline.tokenize(session, docs, "").first().decode_exactly
+    assert session.conf.get(setting, None) == (own or "false")
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1)]])
 def test_a_run_on_next_to_nothing(spark, tmp_path, texts):
     docs = spark.createDataFrame([(1, text, "en", "web", len(text)) for text in texts], SCHEMA)
